@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from clickrank.kernels.scoring import RANK_SCALE
 
 
+def sql_double(value: float | None) -> str:
+    """The number as a SQL literal that keeps every bit of it."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def rank_key(score: Column) -> Column:
     """The score at nine decimals, so that the order of a floating-point sum cannot break a tie."""
     return F.rint(score * RANK_SCALE) + 0.0
@@ -29,14 +34,14 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 def or_zero(column: str) -> Column:
     """The named count with 0 in place of null."""
-    return F.coalesce(column, F.lit(0)).alias(column)
+    return F.expr(f"coalesce({column}, 0) AS {column}")
 
 
 def total(column: str) -> Column:
     """The sum of the named count, under the same name; 0 over no rows."""
-    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+    return F.expr(f"coalesce(sum({column}), 0) AS {column}")
 
 
 def send_counts() -> list[Column]:
     """Aggregates of log rows: `imps`, the sends, and `clicks`, the clicked ones."""
-    return [F.count("*").alias("imps"), F.count_if(F.col("clicked") == 1).alias("clicks")]
+    return [F.expr("count(*) AS imps"), F.expr("count_if(clicked = 1) AS clicks")]

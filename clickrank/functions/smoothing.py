@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickrank.functions.scores import sql_double
+
 ZERO_CLICK_RULES = ("prior", "smooth")
 
 
@@ -25,10 +27,12 @@ class Smoothing:
         if self.zero_click not in ZERO_CLICK_RULES:
             raise ValueError(f"zero_click must be one of {ZERO_CLICK_RULES}")
 
-    def rate(self, imps: Column, clicks: Column, global_ctr: float | None) -> Column:
-        """The smoothed rate of a group; null where its counts are null."""
-        prior = F.lit(global_ctr).cast("double")
-        smoothed = F.try_divide(clicks + prior * self.beta, imps + self.beta)
-        if self.zero_click == "smooth":
-            return smoothed
-        return F.when(clicks == 0, prior).otherwise(smoothed)
+    def rate(self, imps: str, clicks: str, global_ctr: float | None) -> Column:
+        """The rate of a group with the named counts: global without sends, null if they are."""
+        return F.expr(self.rate_sql(imps, clicks, global_ctr))
+
+    def rate_sql(self, imps: str, clicks: str, global_ctr: float | None) -> str:
+        """`rate` as SQL, for use inside larger expressions."""
+        prior, beta = sql_double(global_ctr), sql_double(self.beta)
+        evidence = clicks if self.zero_click == "prior" else imps
+        return f"if({evidence} = 0, {prior}, ({clicks} + {beta} * {prior}) / ({imps} + {beta}))"

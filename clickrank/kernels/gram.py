@@ -26,11 +26,13 @@ def partial_gram(
             slots, counts = clicks.compact(span)
             down = slice(*np.searchsorted(slots, [top, top + width]))
             across = slice(*np.searchsorted(slots, [left, left + width]))
-            cells = np.ix_(slots[down] - top, slots[across] - left)
-            sums["dot"][cells] += counts[:, down].T @ counts[:, across]
+            products = counts[:, down].T @ counts[:, across]
+            filled = np.divmod(np.flatnonzero(products > 0), products.shape[1])
+            cells = slots[down][filled[0]] - top, slots[across][filled[1]] - left
+            sums["dot"][cells] += products[filled]
             if count_users:
                 flags = np.sign(counts)
-                sums["co_users"][cells] += flags[:, down].T @ flags[:, across]
+                sums["co_users"][cells] += (flags[:, down].T @ flags[:, across])[filled]
     rows, columns = np.nonzero(np.triu(sums["dot"], top - left))
     yield pa.record_batch(
         {

@@ -26,7 +26,7 @@ class Block(NamedTuple):
     item_ids: pa.Array
     slots: np.ndarray
     column_of_slot: np.ndarray
-    trait_names: pa.Array
+    trait_codes: pa.Array
     traits: np.ndarray
     similarity: np.ndarray | None
     factors: np.ndarray | None
@@ -58,9 +58,9 @@ def build_block(
     column_of_slot[slots] = np.arange(len(slots))
 
     lists = items["traits"].combine_chunks()
-    names = pc.unique(lists.flatten().field("name"))
-    item, trait, value = sparse_rows(lists, "name", "value", names).entries(slice(0, len(slots)))
-    traits = np.zeros((len(names) + 1, len(slots)))
+    codes = pc.unique(lists.flatten().field("code"))
+    item, trait, value = sparse_rows(lists, "code", "value", codes).entries(slice(0, len(slots)))
+    traits = np.zeros((len(codes) + 1, len(slots)))
     traits[trait, item] = value
 
     similarity = factors = None
@@ -77,18 +77,18 @@ def build_block(
 
     item_ids = items["item_id"].combine_chunks()
     return Block(
-        item_ids, slots, column_of_slot, names, traits, similarity, factors, cf_weight, svd_weight
+        item_ids, slots, column_of_slot, codes, traits, similarity, factors, cf_weight, svd_weight
     )
 
 
 def score_steps(block: Block, users: pa.RecordBatch) -> Iterator[Step]:
     """Score the users a few at a time, so that the matrices stay in the processor's cache."""
     clicks = sparse_rows(users["clicked"], "slot", "n")
-    traits = sparse_rows(users["traits"], "name", "value", block.trait_names)
+    traits = sparse_rows(users["traits"], "code", "value", block.trait_codes)
     loadings = None if block.factors is None else block.factors[block.slots].T.copy()
     for span in spans(users.num_rows, USERS_PER_STEP):
-        names, values = traits.compact(span)
-        score = values @ block.traits[names]
+        used, values = traits.compact(span)
+        score = values @ block.traits[used]
         cf_score = svd_score = np.broadcast_to(0.0, score.shape)
         slots, counts = clicks.compact(span)
         if block.similarity is not None:

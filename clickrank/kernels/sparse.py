@@ -35,17 +35,17 @@ class SparseRows(NamedTuple):
 
 
 def sparse_rows(
-    lists: pa.ListArray, key: str, value: str | None = None, names: pa.Array | None = None
+    lists: pa.ListArray, key: str, value: str | None = None, known: pa.Array | None = None
 ) -> SparseRows:
     """Read a list of structs whose field `key` is the column and whose field `value` is the cell.
 
-    With `names`, keys are texts to look up there; all unknown ones share one extra last column.
+    With `known`, a key's column is its place there; all unknown ones share one extra last column.
     """
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     entries = lists.flatten()
     keys = entries.field(key)
-    if names is not None:
-        keys = pc.index_in(keys, value_set=names).fill_null(len(names))
+    if known is not None:
+        keys = pc.index_in(keys, value_set=known).fill_null(len(known))
     values = entries.field(value).to_numpy(zero_copy_only=False) if value else np.ones(len(keys))
     return SparseRows(np.concatenate([[0], np.cumsum(lengths)]), keys.to_numpy(), values)
 

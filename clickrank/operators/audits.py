@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
 from clickrank.functions.lists import or_empty
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
 
 
@@ -29,7 +29,7 @@ def export_problems(
         .select("user_id", F.explode(found).alias("problem"))
     )
     listed = lists.select("user_id", F.explode("items").alias("item_id"))
-    unknown = lookup(listed, history.items.select("item_id"), ["item_id"], "left_anti")
+    unknown = join_small(listed, history.items.select("item_id"), "item_id", "left_anti")
     return per_user.union(unknown.select("user_id", F.lit("unknown_item")).distinct())
 
 

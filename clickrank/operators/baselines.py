@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
 from clickrank.functions.lists import or_empty
-from clickrank.functions.scores import or_zero
 from clickrank.operators.factors import Factors
 from clickrank.operators.grid import ScoreGrid
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ordering import number_rows
@@ -17,25 +16,25 @@ from clickrank.operators.similarity import cosine_similarity
 from clickrank.sources.scratch import materialize
 
 
-def item_popularity(items: DataFrame, item_counts: DataFrame) -> DataFrame:
-    """Every catalog item with its number of `clicks` in `item_counts` as `score`."""
-    counted = items.join(item_counts, "item_id", "left")
-    return counted.select("item_id", or_zero("clicks").alias("score"))
+def popularity_chart(items: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """Every item with its `clicks` in `item_counts` as `score`, and its `place` by that, from 0."""
+    counted = items.join(item_counts, "item_id", "left").selectExpr(
+        "item_id", "coalesce(clicks, 0) AS score", "-coalesce(clicks, 0) AS descending"
+    )
+    numbered = number_rows(counted, ["descending", "item_id"], "place", counted=items.count())
+    return materialize(numbered.drop("descending"), "chart")
 
 
 def most_popular(
-    popularity: DataFrame, history: SendLog, audience: DataFrame, k: int = LIST_LENGTH
+    chart: DataFrame, history: SendLog, audience: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Per user and `rank`, the most clicked items that the user has not clicked, with `score`.
 
     A user who clicked n items finds all `k` among the first k + n of the one shared chart, so the
     work per user does not depend on the size of the catalog.
     """
-    items = popularity.withColumn("descending", -F.col("score"))
-    numbered = number_rows(items, ["descending", "item_id"], "place", counted=history.items.count())
-    chart = materialize(numbered.drop("descending"), "chart")
     taken = (
-        lookup(history.clicks().complete(), chart, ["item_id"], "inner")
+        join_small(history.clicks().complete(), chart, "item_id", "inner")
         .groupBy("user_id")
         .agg(F.collect_set("place").alias("taken"))
     )
@@ -48,14 +47,14 @@ def most_popular(
             F.posexplode(F.slice(F.array_except(first_places, "taken"), 1, k)).alias("n", "place"),
         )
     )
-    return lookup(picks, chart, ["place"], "inner").select(
+    return join_small(picks, chart, "place", "inner").select(
         "user_id", (F.col("n") + 1).alias("rank"), "item_id", "score"
     )
 
 
-def sent_by_popularity(popularity: DataFrame, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def sent_by_popularity(chart: DataFrame, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rankings by popularity of the ads sent to each user, given as distinct pairs with `imps`."""
-    return rank_sent(lookup(pairs, popularity, ["item_id"], "inner"), k)
+    return rank_sent(join_small(pairs, chart, "item_id", "inner"), k)
 
 
 def by_item_similarity(matrix: ClickMatrix) -> ScoreGrid:

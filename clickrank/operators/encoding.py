@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small
 from clickrank.operators.ordering import number_rows
+from clickrank.schemas import FACETS, Facet
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
@@ -18,7 +19,11 @@ ITEM_ATTRIBUTES = ("category", "price_bucket")
 
 @dataclass(frozen=True)
 class Catalog:
-    """The items with their `slot`, a matrix position from 0 in id order, and their number."""
+    """The items and their number, with integers that stand in for their texts in bulk work.
+
+    `slot` is an item's matrix position, from 0 in id order. `category_code` and
+    `price_bucket_code` identify its labels; no two labels of either attribute share a code.
+    """
 
     items: DataFrame
     size: int
@@ -28,16 +33,27 @@ class Catalog:
         size = items.count()
         numbered = number_rows(items, ["item_id"], "slot", counted=size)
         slotted = numbered.withColumn("slot", F.col("slot").cast("int"))
-        return cls(materialize(slotted, "catalog"), size)
+        codes = {
+            facet.code: F.expr(
+                f"nvl2({facet.attribute}, min(slot) OVER (PARTITION BY {facet.attribute}), NULL)"
+            ) + n * size
+            for n, facet in enumerate(FACETS)
+        }
+        return cls(materialize(slotted.withColumns(codes), "catalog"), size)
+
+    def labels(self, facet: Facet) -> DataFrame:
+        """One row per label of the facet, with its `code`, which stems from its first item's slot."""
+        first_items = self.items.where(f"try_mod({facet.code}, {self.size}) = slot")
+        return first_items.selectExpr(f"{facet.code} AS code", facet.attribute)
 
     def with_slots(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add the slot and the named attributes of each row's item. Unknown items are dropped."""
-        return lookup(rows, self.items.select("item_id", "slot", *attributes), ["item_id"], "inner")
+        return join_small(rows, self.items.select("item_id", "slot", *attributes), "item_id", "inner")
 
     def with_ids(self, rows: DataFrame, slot: str = "slot", name: str = "item_id") -> DataFrame:
         """Replace the column `slot` by a column `name` that holds the item's id."""
         ids = self.items.select(F.col("slot").alias(slot), F.col("item_id").alias(name))
-        return lookup(rows, ids, [slot], "inner").drop(slot)
+        return join_small(rows, ids, slot, "inner").drop(slot)
 
 
 def indicator_name(attribute: Column | str, label: Column) -> Column:
@@ -105,7 +121,7 @@ class Vocabulary:
         codes = self.labels.where(F.col("attribute") == attribute).select(
             F.col("label").alias(attribute), code.alias(name)
         )
-        return lookup(rows, codes, [attribute], "left")
+        return join_small(rows, codes, attribute, "left")
 
 
 def one_hot(users: DataFrame, items: DataFrame) -> DataFrame:

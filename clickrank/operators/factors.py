@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.encoding import Catalog
-from clickrank.operators.joins import constant_table, lookup
+from clickrank.operators.joins import constant_table, join_small
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.similarity import column_products
 
@@ -51,7 +51,7 @@ class Factors:
         """user_id and `factors`, the rows of M @ V, for users with a click."""
         sums = [F.sum(F.col("n") * F.col("factors")[c]) for c in range(len(self.sigma))]
         return (
-            lookup(matrix.cells(), self.items, ["slot"], "inner")
+            join_small(matrix.cells(), self.items, "slot", "inner")
             .groupBy("user_id")
             .agg(F.array(*sums).cast("array<double>").alias("factors"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.encoding import ITEM_ATTRIBUTES
 from clickrank.operators.grid import ScoreGrid
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small, lookup
 from clickrank.operators.log import SendLog
 from clickrank.operators.statistics import Statistics
 from clickrank.schemas import ATTRIBUTES, FACETS, NUMERIC_FEATURES, PAIR, STATISTIC_KEYS
@@ -22,14 +22,14 @@ def attach_counts(profiled: DataFrame, stats: Statistics) -> DataFrame:
 
     Each struct is named after its statistic, and is null if the history has no such group.
     """
-    rows = stats.catalog.with_slots(profiled, *ITEM_ATTRIBUTES)
-    for name, counts in stats.shared_counts.items():
-        keys = STATISTIC_KEYS[name]
-        groups = counts.select(*keys, F.struct("imps", "clicks").alias(name))
-        rows = lookup(rows, groups, keys, "left")
-    user = F.struct(F.col("user_imps").alias("imps"), F.col("user_clicks").alias("clicks"))
-    own = {f.user_statistic: F.try_element_at(f.user_statistic, f.attribute) for f in FACETS}
-    return rows.withColumns({"user": F.when(F.col("user_imps") > 0, user), **own})
+    counts = [
+        f"if({own}_imps > 0, struct({own}_imps AS imps, {own}_clicks AS clicks), NULL) AS `{own}`"
+        for own in ("user", "item")
+    ]
+    for facet in FACETS:
+        counts.append(f"user_tastes[{facet.code}] AS {facet.user_statistic}")
+        counts.append(f"age_tastes[{facet.code}] AS {facet.age_statistic}")
+    return join_small(profiled, stats.catalog.items, "item_id", "inner").selectExpr("*", *counts)
 
 
 def attach_rates(profiled: DataFrame, stats: Statistics) -> DataFrame:
@@ -38,22 +38,15 @@ def attach_rates(profiled: DataFrame, stats: Statistics) -> DataFrame:
     A user's taste for a label backs off to their age group's and then to the global rate;
     `cat_source` and `price_source` tell which level answered.
     """
-
-    def rate(*statistics: str) -> Column:
-        return F.coalesce(*[stats.rate(F.col(name)) for name in statistics], stats.prior)
-
-    features = {
-        "user_ctr": rate("user"),
-        "item_ctr": rate("item"),
-        "item_imps": F.coalesce("item.imps", F.lit(0)),
-    }
+    rates = {name: stats.rate(f"`{name}`.imps", f"`{name}`.clicks") for name in STATISTIC_KEYS}
+    prior = stats.prior
+    features = {f"{own}_ctr": F.coalesce(rates[own], prior) for own in ("user", "item")}
     for facet in FACETS:
-        features[facet.user_feature] = rate(facet.user_statistic, facet.age_statistic)
-        features[facet.age_feature] = rate(facet.age_statistic)
-        features[facet.source] = (
-            F.when(F.col(facet.user_statistic).isNotNull(), "user")
-            .when(F.col(facet.age_statistic).isNotNull(), "age")
-            .otherwise("global")
+        own, age = rates[facet.user_statistic], rates[facet.age_statistic]
+        features[facet.user_feature] = F.coalesce(own, age, prior)
+        features[facet.age_feature] = F.coalesce(age, prior)
+        features[facet.source] = F.expr(
+            f"nvl2({facet.user_statistic}, 'user', nvl2({facet.age_statistic}, 'age', 'global'))"
         )
     return attach_counts(profiled, stats).withColumns(features)
 

@@ -31,14 +31,14 @@ from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 SCORES = ", ".join(f"{name} double" for name in scoring.SCORE_FIELDS)
-TRAITS = "array<struct<name: string, value: double>>"
+TRAITS = "array<struct<code: int, value: double>>"
 
 Reducer = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
 
 
-def trait(name: Column | str, value: Column | float) -> Column:
-    """One entry of `traits`. A user's and an item's entries of one name multiply."""
-    return F.struct(F.lit(name).alias("name"), F.lit(value).cast("double").alias("value"))
+def trait(code: str | int, value: str | int) -> str:
+    """SQL for one entry of `traits`. A user's and an item's entries of one code multiply."""
+    return f"struct({code} AS code, double({value}) AS value)"
 
 
 @dataclass(frozen=True)

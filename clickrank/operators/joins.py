@@ -42,6 +42,25 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_small(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """`lookup` in a table of items or labels, which is broadcast once its size has been checked."""
+    if _estimated_bytes(table) <= Limit.SMALL_TABLE_BYTES.of(table.sparkSession):
+        return facts.join(F.broadcast(table), key, how)
+    return lookup(facts, table, [key], how)
+
+
+def join_per_user(rows: DataFrame, per_user: DataFrame, how: str) -> DataFrame:
+    """Join a table with one row per user, for work that is heavy per row.
+
+    Adaptive execution sizes tasks by bytes. If the table is small enough to be broadcast it adds
+    none, and narrow rows would be packed into one task, so they are spread over the cores first.
+    """
+    if _fits_broadcast(per_user):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(cores, F.xxhash64("user_id"))
+    return rows.join(per_user, "user_id", how)
+
+
 def constant_table(spark: SparkSession, **columns: Sequence | pa.Array) -> DataFrame:
     """A small table from columns of values, with an exact size and no Python task behind it."""
     return spark.createDataFrame(pa.table(columns))
@@ -78,7 +97,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
 
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.scores import send_counts
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small, lookup
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,14 @@ class SendLog:
 
     def enriched(self) -> DataFrame:
         """Every row, valid or not, with the attributes of its user and item where known."""
-        with_items = lookup(self.rows, self.items, ["item_id"], "left")
-        joined = lookup(with_items, self.users, ["user_id"], "left")
+        joined = _join(_join(self.rows, self.items, "left"), self.users, "left")
         return joined.select(*self.rows.columns, "age_bucket", "category", "price_bucket")
 
     def complete(self) -> DataFrame:
         """Rows that pass every check but those of their ids, for callers that join them anyway."""
-        ids = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
-        return self.rows.where(ids & F.col("clicked").isin(0, 1) & F.col("ts").isNotNull())
+        return self.rows.where(
+            "clicked IN (0, 1) AND ts IS NOT NULL AND user_id IS NOT NULL AND item_id IS NOT NULL"
+        )
 
     def valid(self, *attributes: str) -> DataFrame:
         """The valid rows, with the named attributes of their user and item."""
@@ -102,6 +102,12 @@ class SendLog:
         self, rows: DataFrame, key: str, dimension: DataFrame, wanted: Sequence[str]
     ) -> DataFrame:
         attributes = [column for column in dimension.columns if column in wanted]
-        if attributes:
-            return lookup(rows, dimension.select(key, *attributes), [key], "inner")
-        return rows if self.validated else lookup(rows, dimension.select(key), [key], "left_semi")
+        if self.validated and not attributes:
+            return rows
+        return _join(rows, dimension.select(key, *attributes), "inner" if attributes else "left_semi")
+
+
+def _join(rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+    if "item_id" in dimension.columns:
+        return join_small(rows, dimension, "item_id", how)
+    return lookup(rows, dimension, ["user_id"], how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.encoding import Catalog
+from clickrank.operators.joins import join_per_user
 from clickrank.operators.log import SendLog
 from clickrank.schemas import PAIR
 from clickrank.sources.scratch import materialize
@@ -44,7 +45,7 @@ class ClickMatrix:
 
     def rows_of(self, users: DataFrame) -> DataFrame:
         """`users` with their matrix row, which is null for a user without clicks."""
-        return users.join(self.rows, "user_id", "left")
+        return join_per_user(users, self.rows, "left")
 
     def squared_norms(self) -> DataFrame:
         """slot and `squared_norm` of every column with a click."""

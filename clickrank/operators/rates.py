@@ -22,7 +22,7 @@ def with_rate(
     counts: DataFrame, global_ctr: float | None, smoothing: Smoothing, name: str = "ctr"
 ) -> DataFrame:
     """Add the smoothed rate to groups with `imps` and `clicks`."""
-    return counts.withColumn(name, smoothing.rate(F.col("imps"), F.col("clicks"), global_ctr))
+    return counts.withColumn(name, smoothing.rate("imps", "clicks", global_ctr))
 
 
 def smoothed_ctr(

@@ -9,7 +9,7 @@ from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.cohorts import user_profile
 from clickrank.operators.encoding import ITEM_ATTRIBUTES
-from clickrank.operators.joins import constant_table, lookup
+from clickrank.operators.joins import constant_table, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.features import for_each_send
 from clickrank.operators.ranking import as_lists, by_rank
@@ -96,14 +96,13 @@ def recommendation_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH
     """Each test user's top `k` with the items' labels, confidence, status and a `hit` flag."""
     clicks = test.clicks().activity().select("user_id", "clicked_items")
     rows = by_rank(model.recommend(test.audience(), k).join(clicks, "user_id", "left"))
-    items = test.items.join(model.stats.shared_counts["item"], "item_id", "left")
-    return lookup(rows, items, ["item_id"], "inner").select(
+    return join_small(rows, model.stats.catalog.items, "item_id", "inner").select(
         "user_id",
         "rank",
         "item_id",
         *ITEM_ATTRIBUTES,
         (100 * sigmoid(F.col("score"))).alias("confidence_pct"),
-        _status(F.col("imps")),
+        _status(F.col("item_imps")),
         F.array_contains(or_empty("clicked_items"), F.col("item_id")).alias("hit"),
     )
 
@@ -112,7 +111,7 @@ def clicked_item_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH)
     """Every test click with the rank that the model gave its item in the whole catalog."""
 
     def describe(pairs: DataFrame) -> DataFrame:
-        return lookup(model.catalog_rank(pairs), test.items, ["item_id"], "inner")
+        return join_small(model.catalog_rank(pairs), test.items, "item_id", "inner")
 
     in_top_k = F.coalesce(F.col("model_rank") <= k, F.lit(False)).alias("in_top_k")
     return for_each_send(test.clicks(), describe).select(
@@ -124,7 +123,7 @@ def user_drilldown(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> Da
     """Per test user: their profile, live list, signal shares, test clicks and hits."""
     rankings = materialize(model.recommend(test.audience(), k), "rankings")
     clicks = test.activity().select("user_id", "clicked_items", F.col("clicks").alias("test_clicks"))
-    users = user_profile(clicks.join(test.users, "user_id"), model.stats.profiles)
+    users = user_profile(clicks.join(test.users, "user_id"), model.stats.user_counts)
     hits = F.size(F.array_intersect(or_empty("items"), "clicked_items"))
     return (
         signal_shares(model, rankings, users)

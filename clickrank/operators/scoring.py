@@ -1,14 +1,15 @@
 """The click model: statistics and weights, and every way of scoring with them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
-from clickrank.functions.scores import or_zero, sigmoid
-from clickrank.operators.encoding import ITEM_ATTRIBUTES, Catalog, indicator_name
+from clickrank.functions.scores import or_zero, sigmoid, sql_double
+from clickrank.operators.encoding import ITEM_ATTRIBUTES, USER_ATTRIBUTES, Catalog
 from clickrank.operators.features import for_each_send
 from clickrank.operators.grid import ScoreGrid, trait
 from clickrank.operators.joins import lookup
@@ -16,14 +17,18 @@ from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.statistics import Statistics
 from clickrank.operators.weights import Weights
-from clickrank.schemas import ATTRIBUTES, FACETS, INTERCEPT, NUMERIC_FEATURES, PAIR, Facet
+from clickrank.schemas import ATTRIBUTES, FACETS, INTERCEPT, NUMERIC_FEATURES, PAIR
+
+# Trait codes: two that carry each side's own terms, and two for every label code.
+USER_TERMS, ITEM_TERMS = -1, -2
+AGE_LEAN, USER_LEAN = "2 * {}", "2 * {} + 1"
 
 
 def with_logit(features: DataFrame, weights: Weights, name: str = "logit") -> DataFrame:
     """Add the linear score to rows that have the labels and numeric features of a pair."""
-    numeric = sum(F.col(feature) * weights[feature] for feature in NUMERIC_FEATURES)
-    labels = sum(F.col(f"{attribute}_weight") for attribute in ATTRIBUTES)
-    logit = weights[INTERCEPT] + numeric + labels
+    numeric = [f"{sql_double(weights[feature])} * {feature}" for feature in NUMERIC_FEATURES]
+    labels = [f"{attribute}_weight" for attribute in ATTRIBUTES]
+    logit = F.expr(" + ".join([sql_double(weights[INTERCEPT]), *numeric, *labels]))
     return weights.attach(features, *ATTRIBUTES).select(*features.columns, logit.alias(name))
 
 
@@ -53,7 +58,7 @@ class ClickModel:
     def grid(self) -> ScoreGrid:
         return ScoreGrid(
             Catalog(self._items_with_traits(), self.stats.catalog.size),
-            lambda users: self._with_user_traits(self.stats.with_profiles(users)),
+            self._with_user_traits,
             self.stats.similarity,
             self.stats.factors,
             cf_weight=self.weights["cf_score"],
@@ -116,54 +121,52 @@ class ClickModel:
         )
 
     def _items_with_traits(self) -> DataFrame:
-        stats, weights = self.stats, self.weights
-        items = stats.catalog.items.join(stats.shared_counts["item"], "item_id", "left")
-        own_terms = (
-            weights["item_ctr"] * F.coalesce(stats.rate(F.struct("imps", "clicks")), stats.prior)
-            + weights["item_imps"] * or_zero("imps")
-            + sum(F.col(f"{attribute}_weight") for attribute in ITEM_ATTRIBUTES)
-        )
-        labels = [trait(indicator_name(name, F.col(name)), 1.0) for name in ITEM_ATTRIBUTES]
-        traits = F.array(trait("user", 1.0), trait("item", own_terms), *labels)
-        return weights.attach(items, *ITEM_ATTRIBUTES).select(
-            "item_id", "slot", F.filter(traits, lambda entry: entry["name"].isNotNull()).alias("traits")
+        weights = self.weights
+        traits = [trait(USER_TERMS, 1), trait(ITEM_TERMS, self._own_terms("item", ITEM_ATTRIBUTES))]
+        for facet in FACETS:
+            own, age = weights[facet.user_feature], weights[facet.age_feature]
+            traits.append(trait(AGE_LEAN.format(facet.code), sql_double(own + age)))
+            traits.append(trait(USER_LEAN.format(facet.code), sql_double(own)))
+        items = weights.attach(self.stats.catalog.items, *ITEM_ATTRIBUTES)
+        return items.selectExpr(
+            "*", f"filter(array({', '.join(traits)}), t -> t.code IS NOT NULL) AS traits"
         )
 
-    def _with_user_traits(self, profiled: DataFrame) -> DataFrame:
-        """The user's own terms count all four tastes at the global rate.
+    def _with_user_traits(self, users: DataFrame) -> DataFrame:
+        """A taste is the global rate, plus the age group's lean from it, plus the user's from that.
 
-        A label then needs a trait only where the user or their age group differs from it.
+        The global rate is among the user's own terms, so an unseen label needs no trait.
         """
-        stats, weights = self.stats, self.weights
-        users = weights.attach(profiled, "age_bucket")
-        for facet in FACETS:
-            users = lookup(users, self._age_rates(facet), ["age_bucket"], "left")
-        counts = F.struct(F.col("user_imps").alias("imps"), F.col("user_clicks").alias("clicks"))
+        weights, prior = self.weights, sql_double(self.stats.global_ctr)
+        taste_weight = sum(weights[f.user_feature] + weights[f.age_feature] for f in FACETS)
         own_terms = (
-            weights[INTERCEPT]
-            + weights["user_ctr"] * F.coalesce(stats.rate(counts), stats.prior)
-            + weights["user_imps"] * F.col("user_imps")
-            + F.col("age_bucket_weight")
-            + sum(weights[f.user_feature] + weights[f.age_feature] for f in FACETS) * stats.prior
+            f"{sql_double(weights[INTERCEPT])} + {sql_double(taste_weight)} * {prior}"
+            f" + {self._own_terms('user', USER_ATTRIBUTES)}"
         )
-        constant = F.array(trait("user", own_terms), trait("item", 1.0))
-        return users.withColumn("traits", F.concat(constant, *map(self._tastes, FACETS)))
-
-    def _age_rates(self, facet: Facet) -> DataFrame:
-        """One row per age group, with a map from label to rate."""
-        entry = F.struct(facet.attribute, self.stats.rate(F.struct("imps", "clicks")))
-        rates = F.map_from_entries(F.collect_list(entry)).alias(facet.age_statistic)
-        return self.stats.shared_counts[facet.age_statistic].groupBy("age_bucket").agg(rates)
-
-    def _tastes(self, facet: Facet) -> Column:
-        prior = self.stats.prior
-
-        def taste(label: Column, own_counts: Column, age_rate: Column) -> Column:
-            age_rate = F.coalesce(age_rate, prior)
-            user_rate = F.coalesce(self.stats.rate(own_counts), age_rate)
-            user_term = self.weights[facet.user_feature] * (user_rate - prior)
-            age_term = self.weights[facet.age_feature] * (age_rate - prior)
-            return trait(indicator_name(facet.attribute, label), user_term + age_term)
-
-        own, age = (F.coalesce(m, F.create_map()) for m in (facet.user_statistic, facet.age_statistic))
-        return F.map_values(F.map_zip_with(own, age, taste))
+        rate = self._rate("t.value.")
+        age_lean = trait(AGE_LEAN.format("t.key"), f"{rate} - {prior}")
+        user_lean = trait(USER_LEAN.format("t.key"), f"{rate} - coalesce(age_rates[t.key], {prior})")
+        ages = self.stats.ages.selectExpr(
+            "age_bucket",
+            f"transform_values(age_tastes, (code, n) -> {self._rate('n.')}) AS age_rates",
+            f"transform(map_entries(age_tastes), t -> {age_lean}) AS age_leans",
+        )
+        profiled = replace(self.stats, ages=ages).with_profiles(users)
+        return weights.attach(profiled, *USER_ATTRIBUTES).selectExpr(
+            "*",
+            f"""concat(
+                array({trait(USER_TERMS, own_terms)}, {trait(ITEM_TERMS, 1)}),
+                coalesce(age_leans, array()),
+                coalesce(transform(map_entries(user_tastes), t -> {user_lean}), array())
+            ) AS traits""",
+        )
+
+    def _own_terms(self, side: str, attributes: Sequence[str]) -> str:
+        """SQL for the terms of the logit that depend on the "user" alone or the "item" alone."""
+        rate = f"{sql_double(self.weights[f'{side}_ctr'])} * {self._rate(f'{side}_')}"
+        sends = f"{sql_double(self.weights[f'{side}_imps'])} * {side}_imps"
+        return " + ".join([rate, sends, *[f"{attribute}_weight" for attribute in attributes]])
+
+    def _rate(self, prefix: str) -> str:
+        stats = self.stats
+        return stats.smoothing.rate_sql(f"{prefix}imps", f"{prefix}clicks", stats.global_ctr)

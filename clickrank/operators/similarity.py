@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 from clickrank.config import LIST_LENGTH, Limit
 from clickrank.kernels.gram import partial_gram
 from clickrank.operators.encoding import Catalog
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ordering import rank_within
 from clickrank.sources.scratch import materialize
 
 
-def cosine_similarity(matrix: ClickMatrix, count_users: bool = False) -> DataFrame:
+def cosine_similarity(
+    matrix: ClickMatrix, count_users: bool = False, squared_norms: DataFrame | None = None
+) -> DataFrame:
     """The upper triangle, diagonal included: slot <= other_slot, their `dot` product and `sim`.
 
-    With `count_users` also `co_users`, the number of users who clicked both items.
+    With `count_users` also `co_users`, the number of users who clicked both items. Pass the
+    matrix's `squared_norms` if they are at hand.
     """
-    return _normalised(column_products(matrix, count_users), matrix.squared_norms())
+    norms = matrix.squared_norms() if squared_norms is None else squared_norms
+    return _normalised(column_products(matrix, count_users), norms)
 
 
 def both_directions(similarity: DataFrame, catalog: Catalog) -> DataFrame:
@@ -64,7 +68,7 @@ def sampled_similarity(
     # A hash rather than rand(), so that a retried task draws the same sample.
     draw = F.pmod(F.xxhash64("user_id", "slot"), F.lit(2**40)) / 2**40
     sample = (
-        lookup(matrix.cells(), norms, ["slot"], "inner")
+        join_small(matrix.cells(), norms, "slot", "inner")
         .where(draw < chance)
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("slot", (F.col("n") / chance).alias("n"))).alias("clicked"))

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, Limit, ModelConfig
 from clickrank.operators.log import SendLog
-from clickrank.operators.ordering import number_rows, sum_before
+from clickrank.operators.ordering import number_rows
 from clickrank.schemas import SEND_COLUMNS
 
 # Time order, made total so that the stored order of the rows never matters.
@@ -126,8 +126,8 @@ class Splits:
 def split_by_time(log: SendLog, config: ModelConfig = DEFAULTS) -> Splits:
     """Cut the valid rows at exact shares, rounded down, of their order across all users."""
     log = log.with_rows(log.rows.select(*SEND_COLUMNS))
-    days = _days_near_cuts(log, config)
-    size = days[0].log_size if days else 0
+    days = _positions_by_day(log)
+    size = sum(map(len, days.values()))
     test_start = _share_of(size, config.history_share)
     p2_start = _share_of(test_start, config.p1_share)
     periods = range(p2_start), range(p2_start, test_start), range(test_start, size)
@@ -144,45 +144,34 @@ def _share_of(size: int, share: float) -> int:
     return math.floor(size * Fraction(str(share)))
 
 
-def _days_near_cuts(log: SendLog, config: ModelConfig) -> list[Row]:
-    """The days that hold a cut or a row next to one, with the `first` position and `size` of each.
+def _positions_by_day(log: SendLog) -> dict[int, range]:
+    """The positions that each calendar day's sends take in time order."""
+    sizes = log.valid().groupBy(F.unix_date(F.to_date("ts"))).count().collect()
+    days, start = {}, 0
+    for day, size in sorted(sizes):
+        days[day] = range(start, start + size)
+        start += size
+    return days
 
-    The running sum is over one row per calendar day.
-    """
-    days = (
-        log.valid()
-        .groupBy(F.unix_date(F.to_date("ts")).alias("day"))
-        .agg(F.count("*").alias("size"))
-        .withColumn("first", sum_before("size", Window.orderBy("day")))
-        .withColumn("log_size", F.sum("size").over(Window.partitionBy()))
-    )
-    # Rounding down twice moves a cut by less than two rows from its exact share.
-    near = [
-        (F.col("log_size") * share).between(F.col("first") - 1, F.col("first") + F.col("size") + 2)
-        for share in (config.history_share, config.history_share * config.p1_share)
-    ]
-    return days.where(reduce(operator.or_, near)).collect()
-
-
-def _find_cuts(log: SendLog, days: list[Row], positions: set[int]) -> dict[int, Cut]:
-    """Order the days that hold the positions, and pick the send at each position."""
-    day_of = {p: day for p in positions for day in days if day.first <= p < day.first + day.size}
-    chosen = set(day_of.values())
+
+def _find_cuts(log: SendLog, days: dict[int, range], positions: set[int]) -> dict[int, Cut]:
+    """Order only the days that hold the positions, and pick the send at each position."""
+    day_of = {position: day for day, span in days.items() for position in positions if position in span}
+    chosen = sorted(set(day_of.values()))
     # The rows that lie before a position but on days that are not ordered.
     skipped = {
-        position: day.first - sum(other.size for other in chosen if other.day < day.day)
+        position: days[day].start - sum(len(days[other]) for other in chosen if other < day)
         for position, day in day_of.items()
     }
-    rows = log.where(reduce(operator.or_, [_sent_on(day.day) for day in chosen])).valid()
+    rows = log.where(reduce(operator.or_, map(_sent_on, chosen))).valid()
     sends = (
-        number_rows(rows, LOG_ORDER, "pos", counted=sum(day.size for day in chosen))
+        number_rows(rows, LOG_ORDER, "pos", counted=sum(len(days[day]) for day in chosen))
         .groupBy(*LOG_ORDER)
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+        .where(" OR ".join(f"{p - skipped[p]} BETWEEN first AND last" for p in positions))
     )
-    holds = [F.lit(p - skipped[p]).between(F.col("first"), F.col("last")) for p in positions]
-    found = sends.where(reduce(operator.or_, holds)).withColumn("ts", F.col("ts").cast("string"))
     cuts = {}
-    for *send, first, last in found.collect():
+    for *send, first, last in sends.withColumn("ts", F.col("ts").cast("string")).collect():
         for position, shift in skipped.items():
             if first <= position - shift <= last:
                 cuts[position] = Cut(*send, copies=range(first + shift, last + shift + 1))
@@ -190,5 +179,5 @@ def _find_cuts(log: SendLog, days: list[Row], positions: set[int]) -> dict[int,
 
 
 def _sent_on(day: int) -> Column:
-    start, stop = (F.date_from_unix_date(F.lit(d)).cast("timestamp_ntz") for d in (day, day + 1))
-    return (F.col("ts") >= start) & (F.col("ts") < stop)
+    start, stop = (f"CAST(date_from_unix_date({n}) AS timestamp_ntz)" for n in (day, day + 1))
+    return F.expr(f"ts >= {start} AND ts < {stop}")

@@ -7,46 +7,48 @@ Every rate table and both collaborative models are then derived from the profile
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS
-from clickrank.functions.lists import or_empty
 from clickrank.functions.scores import total
 from clickrank.functions.smoothing import Smoothing
-from clickrank.operators.encoding import ITEM_ATTRIBUTES, Catalog
+from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import Factors, factorize
+from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.rates import overall_rate, with_rate
 from clickrank.operators.similarity import cosine_similarity
 from clickrank.schemas import FACETS, PAIR, STATISTIC_KEYS
+from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
-# The statistics that are summed over users, and so are not part of any one profile.
-SHARED_STATISTICS = ("item", *[facet.age_statistic for facet in FACETS])
+USER_COLUMNS = ("user_id", "age_bucket")
 
 
 @dataclass(frozen=True)
 class Statistics:
     """Counts and collaborative structures fitted on one history.
 
+    "Tastes" map the code of every item label that was sent to a struct of `imps` and `clicks`.
+
     Attributes:
-        catalog: The items and their slots.
-        profiles: One row per registered user: age_bucket, `imps`, `clicks`, `clicked` as in
-            `ClickMatrix`, and the maps `user_category` and `user_price` from label to counts.
-        shared_counts: Keys, `imps` and `clicks` of each of the `SHARED_STATISTICS`.
+        profiles: One row per registered user: age_bucket, `user_imps`, `user_clicks`,
+            `user_tastes`, and `clicked` as in `ClickMatrix`.
+        catalog: The items, each with its `item_imps` and `item_clicks`.
+        ages: One row per age_bucket with history, with its `age_tastes`.
         global_ctr: The history's click rate; None if the history is empty.
         smoothing: How counts turn into rates.
         similarity: The triangle of `cosine_similarity`.
         factors: The latent factors, once `with_factors` has computed them.
     """
 
-    catalog: Catalog
     profiles: DataFrame
-    shared_counts: Mapping[str, DataFrame]
+    catalog: Catalog
+    ages: DataFrame
     global_ctr: float | None
     smoothing: Smoothing
     similarity: DataFrame
@@ -56,20 +58,33 @@ class Statistics:
     def matrix(self) -> ClickMatrix:
         return ClickMatrix(self.catalog, self.profiles.select("user_id", "clicked"))
 
+    @property
+    def user_counts(self) -> DataFrame:
+        """`imps` and `clicks` of every registered user."""
+        return self.profiles.selectExpr("user_id", "user_imps AS imps", "user_clicks AS clicks")
+
+    @property
+    def item_counts(self) -> DataFrame:
+        """`imps` and `clicks` of every catalog item."""
+        items = self.catalog.items
+        return items.selectExpr("item_id", "item_imps AS imps", "item_clicks AS clicks")
+
     @property
     def prior(self) -> Column:
         """The global rate as a column: the rate of anything that the history has not seen."""
         return F.lit(self.global_ctr).cast("double")
 
-    def rate(self, counts: Column) -> Column:
-        """The smoothed rate of a struct of `imps` and `clicks`; null for a null struct."""
-        return self.smoothing.rate(counts["imps"], counts["clicks"], self.global_ctr)
+    def rate(self, imps: str, clicks: str) -> Column:
+        """The smoothed rate of the group with these counts; null if they are null."""
+        return self.smoothing.rate(imps, clicks, self.global_ctr)
 
     def with_profiles(self, rows: DataFrame) -> DataFrame:
-        """Add each user's profile. Unknown users are dropped, and all if there is no history."""
+        """Add each user's profile and their age group's tastes.
+
+        Unknown users are dropped, and so is everyone if there is no history.
+        """
         profiles = self.profiles if self.global_ctr is not None else self.profiles.limit(0)
-        renamed = profiles.withColumnsRenamed({"imps": "user_imps", "clicks": "user_clicks"})
-        return rows.join(renamed, "user_id")
+        return join_small(join_per_user(rows, profiles, "inner"), self.ages, "age_bucket", "left")
 
     def with_stored_similarity(self) -> "Statistics":
         """Compute the similarities now, for jobs that read them more than once."""
@@ -83,14 +98,15 @@ class Statistics:
 
     def rate_tables(self) -> dict[str, DataFrame]:
         """The "global" row and the six tables of `STATISTIC_KEYS`, with imps, clicks and ctr."""
-        active = self.profiles.where(F.col("imps") > 0)
-        counts = {"user": active, **self.shared_counts}
+        counts = {"user": self.user_counts, "item": self.item_counts}
         for facet in FACETS:
-            counts[facet.user_statistic] = _by_label(active, facet.user_statistic, facet.attribute)
-        overall = active.agg(total("imps"), total("clicks")).where(F.col("imps") > 0)
-        tables = {"global": overall.withColumn("ctr", self.prior)}
+            labels = self.catalog.labels(facet)
+            counts[facet.user_statistic] = _by_label(self.profiles, "user_tastes", labels)
+            counts[facet.age_statistic] = _by_label(self.ages, "age_tastes", labels)
+        overall = self.item_counts.agg(total("imps"), total("clicks"))
+        tables = {"global": overall.where("imps > 0").withColumn("ctr", self.prior)}
         for name, keys in STATISTIC_KEYS.items():
-            groups = counts[name].select(*keys, "imps", "clicks")
+            groups = counts[name].select(*keys, "imps", "clicks").where("imps > 0")
             tables[name] = with_rate(groups, self.global_ctr, self.smoothing)
         return tables
 
@@ -105,96 +121,103 @@ def fit_statistics(
 def fit_periods(
     log: SendLog, catalog: Catalog, periods: Mapping[str, Column], smoothing: Smoothing
 ) -> dict[str, Statistics]:
-    """Fit statistics on several, possibly overlapping, selections of rows in one shuffle."""
-    counts = {}
+    """Fit statistics on several, possibly overlapping, selections of rows in one pass."""
+    counts, selections, fields = {}, [], []
     for period, inside in periods.items():
         counts[f"{period}_imps"] = F.count_if(inside)
         counts[f"{period}_clicks"] = F.count_if(inside & (F.col("clicked") == 1))
+        selections += [
+            f"filter(coalesce(pairs, array()), p -> p.{period}_imps > 0) AS {period}_sent",
+            f"filter(coalesce(pairs, array()), p -> p.{period}_clicks > 0) AS {period}_clicked",
+        ]
+        fields += [f"{sql} AS {period}_{name}" for name, sql in _profile_fields(period).items()]
+
+    codes = [facet.code for facet in FACETS]
     pairs = log.complete().groupBy(*PAIR).agg(*[n.alias(name) for name, n in counts.items()])
     per_user = (
-        catalog.with_slots(pairs, *ITEM_ATTRIBUTES)
+        catalog.with_slots(pairs, *codes)
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("slot", *ITEM_ATTRIBUTES, *counts)).alias("pairs"))
+        .agg(F.collect_list(F.struct("slot", *codes, *counts)).alias("pairs"))
     )
-    users = log.users.join(per_user, "user_id", "left").withColumn("pairs", or_empty("pairs"))
-    fields = {period: _profile_fields(F.col("pairs"), period) for period in periods}
-    columns = [
-        value.alias(f"{period}_{name}") for period in periods for name, value in fields[period].items()
-    ]
-    stored = materialize(users.select("user_id", "age_bucket", *columns), "profiles")
+    users = log.users.join(per_user, "user_id", "left").selectExpr(*USER_COLUMNS, *selections)
+    stored = materialize(users.selectExpr(*USER_COLUMNS, *fields), "profiles")
 
-    def profiles(period: str) -> DataFrame:
-        own = [F.col(f"{period}_{name}").alias(name) for name in fields[period]]
-        return stored.select("user_id", "age_bucket", *own)
+    def summarise(period: str) -> Statistics:
+        own = [f"{period}_{name} AS {name}" for name in _profile_fields(period)]
+        return _summarise(stored.selectExpr(*USER_COLUMNS, *own), catalog, smoothing)
 
-    return {period: _summarise(profiles(period), catalog, smoothing) for period in periods}
+    fitted = run_together(log.spark, *[partial(summarise, period) for period in periods])
+    return dict(zip(periods, fitted))
 
 
 def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `rate_tables` as one, keyed by `statistic`, `subject` and `label`."""
 
     def uniform(name: str, table: DataFrame) -> DataFrame:
-        subject, label, *_ = *map(F.col, STATISTIC_KEYS.get(name, ())), F.lit(""), F.lit("")
-        keys = F.lit(name).alias("statistic"), subject.alias("subject"), label.alias("label")
-        return table.select(*keys, "imps", "clicks", "ctr")
+        subject, label, *_ = *STATISTIC_KEYS.get(name, ()), "''", "''"
+        keys = f"'{name}' AS statistic", f"{subject} AS subject", f"{label} AS label"
+        return table.selectExpr(*keys, "imps", "clicks", "ctr")
 
     return reduce(DataFrame.unionByName, [uniform(name, table) for name, table in tables.items()])
 
 
-def _profile_fields(pairs: Column, period: str) -> dict[str, Column]:
-    """A user's profile for one period, from the array of their counts per item."""
-    imps, clicks = f"{period}_imps", f"{period}_clicks"
-    sent = F.filter(pairs, lambda pair: pair[imps] > 0)
+def _profile_fields(period: str) -> dict[str, str]:
+    """SQL for a user's profile in one period, from their arrays of sent and of clicked pairs."""
+    sent, clicked, imps, clicks = (f"{period}_{c}" for c in ("sent", "clicked", "imps", "clicks"))
 
-    def summed(count: str, among=lambda pair: F.lit(True)) -> Column:
-        return F.aggregate(
-            pairs,
-            F.lit(0).cast("long"),
-            lambda so_far, pair: F.when(among(pair), so_far + pair[count]).otherwise(so_far),
-        )
+    def tastes(code: str) -> str:
+        return f"""transform(array_compact(array_distinct({sent}.{code})), c -> struct(c, struct(
+            aggregate({sent}, 0L, (n, p) -> if(p.{code} = c, n + p.{imps}, n)) AS imps,
+            aggregate({clicked}, 0L, (n, p) -> if(p.{code} = c, n + p.{clicks}, n)) AS clicks
+        )))"""
 
-    def counts_by(attribute: str) -> Column:
-        def entry(label: Column) -> Column:
-            def matches(pair: Column) -> Column:
-                return pair[attribute] == label
+    return {
+        "user_imps": f"aggregate({sent}.{imps}, 0L, (n, more) -> n + more)",
+        "user_clicks": f"aggregate({clicked}.{clicks}, 0L, (n, more) -> n + more)",
+        "user_tastes": f"map_from_entries({' || '.join(tastes(f.code) for f in FACETS)})",
+        "sent": f"""CAST(arrays_zip({sent}.slot, {sent}.{imps}, {sent}.{clicks})
+                         AS array<struct<slot: int, imps: bigint, clicks: bigint>>)""",
+        "clicked": f"""CAST(arrays_zip({clicked}.slot, {clicked}.{clicks})
+                            AS array<struct<slot: int, n: bigint>>)""",
+    }
 
-            sums = summed(imps, matches).alias("imps"), summed(clicks, matches).alias("clicks")
-            return F.struct(label, F.struct(*sums))
 
-        labels = F.array_compact(F.array_distinct(sent[attribute]))
-        return F.map_from_entries(F.transform(labels, entry))
+def _summarise(profiles: DataFrame, catalog: Catalog, smoothing: Smoothing) -> Statistics:
+    """Sum the profiles over users. The sums are stored, so that their size decides their joins."""
+    items, ages, global_ctr = run_together(
+        profiles.sparkSession,
+        lambda: materialize(_with_item_counts(catalog.items, profiles), "items"),
+        lambda: materialize(_age_tastes(profiles), "ages"),
+        lambda: overall_rate(profiles.selectExpr("user_imps AS imps", "user_clicks AS clicks")),
+    )
+    norms = items.select("slot", "squared_norm")
+    similarity = cosine_similarity(ClickMatrix(catalog, profiles), squared_norms=norms)
+    counted = Catalog(items.drop("squared_norm"), catalog.size)
+    return Statistics(profiles.drop("sent"), counted, ages, global_ctr, smoothing, similarity)
+
+
+def _with_item_counts(items: DataFrame, profiles: DataFrame) -> DataFrame:
+    sums = {"item_imps": "imps", "item_clicks": "clicks", "squared_norm": "double(clicks) * clicks"}
+    counts = (
+        profiles.select(F.inline("sent"))
+        .groupBy("slot")
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
+    )
+    return items.join(counts, "slot", "left").fillna(0, list(sums))
 
-    def cells(count: str) -> Column:
-        return F.transform(
-            F.filter(pairs, lambda pair: pair[count] > 0),
-            lambda pair: F.struct(pair["slot"].alias("slot"), pair[count].alias("n")),
-        )
 
-    return {
-        "imps": summed(imps),
-        "clicks": summed(clicks),
-        "sent": cells(imps),
-        "clicked": cells(clicks),
-        **{facet.user_statistic: counts_by(facet.attribute) for facet in FACETS},
-    }
+def _age_tastes(profiles: DataFrame) -> DataFrame:
+    return (
+        profiles.dropna(subset="age_bucket")
+        .selectExpr("age_bucket", "explode(user_tastes) AS (code, counts)")
+        .groupBy("age_bucket", "code")
+        .agg(F.expr("struct(sum(counts.imps) AS imps, sum(counts.clicks) AS clicks) AS counts"))
+        .groupBy("age_bucket")
+        .agg(F.expr("map_from_entries(collect_list(struct(code, counts))) AS age_tastes"))
+    )
 
 
-def _summarise(profiles: DataFrame, catalog: Catalog, smoothing: Smoothing) -> Statistics:
-    sums = total("imps"), total("clicks")
-    sent = profiles.select(F.inline("sent")).toDF("slot", "imps")
-    clicked = profiles.select(F.inline("clicked")).toDF("slot", "clicks")
-    per_item = sent.unionByName(clicked, allowMissingColumns=True).groupBy("slot").agg(*sums)
-    shared = {"item": catalog.with_ids(per_item)}
-    with_age = profiles.dropna(subset="age_bucket")
-    for facet in FACETS:
-        per_user = _by_label(with_age, facet.user_statistic, facet.attribute)
-        shared[facet.age_statistic] = per_user.groupBy("age_bucket", facet.attribute).agg(*sums)
-    similarity = cosine_similarity(ClickMatrix(catalog, profiles))
-    global_ctr = overall_rate(profiles)
-    return Statistics(catalog, profiles.drop("sent"), shared, global_ctr, smoothing, similarity)
-
-
-def _by_label(profiles: DataFrame, counts: str, attribute: str) -> DataFrame:
-    """One row per user and label, from one of the profiles' maps."""
-    entries = profiles.select("user_id", "age_bucket", F.explode(counts).alias(attribute, "counts"))
-    return entries.select("user_id", "age_bucket", attribute, "counts.*")
+def _by_label(owners: DataFrame, tastes: str, labels: DataFrame) -> DataFrame:
+    """One row per owner and label, with `imps` and `clicks`."""
+    entries = owners.selectExpr("*", f"explode({tastes}) AS (code, counts)")
+    return join_small(entries, labels, "code", "inner").select("*", "counts.*")

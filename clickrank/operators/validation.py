@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.scores import total
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small, lookup
 from clickrank.operators.log import SendLog
 from clickrank.schemas import SEND_COLUMNS
 
@@ -13,11 +13,10 @@ LOG_RULES = ("null_user", "null_item", "null_ts", "unknown_user", "unknown_item"
 
 def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add `known_user` and `known_item`: whether each id is in its table, byte for byte."""
-    for kind, table in ("item", items), ("user", users):
-        key, flag = f"{kind}_id", f"known_{kind}"
-        ids = table.select(key).distinct().withColumn(flag, F.lit(True))
-        rows = lookup(rows, ids, [key], "left").withColumn(flag, F.col(flag).isNotNull())
-    return rows
+    item_ids = items.selectExpr("item_id", "true AS known_item").distinct()
+    user_ids = users.selectExpr("user_id", "true AS known_user").distinct()
+    flagged = lookup(join_small(rows, item_ids, "item_id", "left"), user_ids, ["user_id"], "left")
+    return flagged.fillna(False, ["known_user", "known_item"])
 
 
 def with_broken_rules(log: SendLog) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import join_small
 from clickrank.schemas import INTERCEPT, NUMERIC_FEATURES
 
 
@@ -24,12 +24,10 @@ class Weights:
         """Add `<attribute>_weight`, the weight of each row's label. A null label weighs 0."""
         for attribute in attributes:
             prefix, name = f"{attribute}_", f"{attribute}_weight"
-            labels = self.table.where(F.col("feature").startswith(prefix)).select(
-                F.substr("feature", F.lit(len(prefix) + 1)).alias(attribute),
-                F.col("weight").alias(name),
+            labels = self.table.where(f"startswith(feature, '{prefix}')").selectExpr(
+                f"substr(feature, {len(prefix) + 1}) AS {attribute}", f"weight AS {name}"
             )
-            rows = lookup(rows, labels, [attribute], "left")
-            rows = rows.withColumn(name, F.coalesce(name, F.lit(0.0)))
+            rows = join_small(rows, labels, attribute, "left").fillna(0.0, name)
         return rows
 
     @cached_property

@@ -45,5 +45,5 @@ def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
         shares = ", ".join(f"{name} int" for name in NEUTRAL_SHARES)
         return empty_table(holdout.test.spark, f"user_id string, segment string, {shares}")
     audience = holdout.test.audience()
-    segmented = cohorts.with_segment(audience, model.stats.profiles)
+    segmented = cohorts.with_segment(audience, model.stats.user_counts)
     return signal_shares(model, model.recommend(audience, k), segmented)

@@ -30,7 +30,7 @@ def evaluate_catalog(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) ->
     Users without a test click score 0 whatever their list, so none is computed for them.
     """
     lists = as_lists(model.recommend(test.clicks().audience(), k))
-    return mean_metrics_by_segment(user_metrics(lists, test.activity(), k), model.stats.profiles)
+    return mean_metrics_by_segment(user_metrics(lists, test.activity(), k), model.stats.user_counts)
 
 
 def evaluate_impressions(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
@@ -81,14 +81,14 @@ def compare_baselines(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     activity = materialize(test.activity().drop("sent_items"), "activity")
     clickers = activity.where(F.col("clicks") > 0).select("user_id")
     pairs = test.counts(*PAIR)
-    popularity = baselines.item_popularity(history.items, stats.shared_counts["item"])
+    chart = baselines.popularity_chart(history.items, stats.item_counts)
     latent = baselines.by_latent_factors(stats.matrix, stats.factors)
     rankings = {
         ("catalog", "hybrid"): model and model.recommend(clickers, k),
-        ("catalog", "popularity"): gather(baselines.most_popular(popularity, history, clickers, k)),
+        ("catalog", "popularity"): gather(baselines.most_popular(chart, history, clickers, k)),
         ("catalog", "svd"): latent.top_items(clickers, k),
         ("impressions", "hybrid"): model and rank_sent(model.score_pairs(pairs), k),
-        ("impressions", "popularity"): baselines.sent_by_popularity(popularity, pairs, k),
+        ("impressions", "popularity"): baselines.sent_by_popularity(chart, pairs, k),
     }
 
     def judged(strategy: str, name: str) -> DataFrame:

@@ -42,9 +42,7 @@ def tune_smoothing(holdout: Holdout, betas: Sequence[float] = (1, 2, 5, 10, 20))
     )
 
     def judged(beta: float, zero_click: str) -> Column:
-        rate = Smoothing(beta, zero_click).rate(
-            F.col("past_imps"), F.col("past_clicks"), stats.global_ctr
-        )
+        rate = Smoothing(beta, zero_click).rate("past_imps", "past_clicks", stats.global_ctr)
         rate = F.coalesce(rate, stats.prior)
         squares = F.col("clicks") * (1 - rate) ** 2 + (F.col("imps") - F.col("clicks")) * rate**2
         return F.struct(

@@ -105,4 +105,4 @@ def _latent_grid(holdout: Holdout) -> ScoreGrid:
 
 
 def _popularity(history: SendLog) -> DataFrame:
-    return baselines.item_popularity(history.items, history.clicks().counts("item_id"))
+    return baselines.popularity_chart(history.items, history.clicks().counts("item_id"))

@@ -27,6 +27,11 @@ class Facet(NamedTuple):
     age_feature: str
     source: str
 
+    @property
+    def code(self) -> str:
+        """The catalog's column of integer codes for the attribute's labels."""
+        return f"{self.attribute}_code"
+
 
 FACETS = (
     Facet("category", "user_category", "age_category", "user_cat_ctr", "age_cat_ctr", "cat_source"),

@@ -12,7 +12,7 @@ from clickrank.operators.factors import Factors
 from clickrank.operators.joins import constant_table
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.scoring import ClickModel
-from clickrank.operators.statistics import SHARED_STATISTICS, Statistics
+from clickrank.operators.statistics import Statistics
 from clickrank.operators.weights import Weights
 from clickrank.schemas import STATISTIC_KEYS, WEIGHTS
 from clickrank.session import run_together
@@ -105,6 +105,7 @@ def _statistics_tables(stats: Statistics) -> dict[str, DataFrame]:
         "settings": settings,
         "catalog": stats.catalog.items,
         "profiles": stats.profiles,
+        "ages": stats.ages,
         "click_matrix": clicks.select("user_id", "item_id", "n_clicks"),
         "similarity": stats.similarity,
         **{_rate_table(name): table for name, table in stats.rate_tables().items()},
@@ -113,14 +114,14 @@ def _statistics_tables(stats: Statistics) -> dict[str, DataFrame]:
 
 
 def _load_statistics(commit: Commit) -> Statistics:
-    settings, items, profiles, similarity, *rates = _read(
-        commit, "settings", "catalog", "profiles", "similarity", *map(_rate_table, SHARED_STATISTICS)
+    settings, profiles, items, ages, similarity = _read(
+        commit, "settings", "profiles", "catalog", "ages", "similarity"
     )
     settings = settings.first()
     return Statistics(
-        Catalog(items, settings.catalog_size),
         profiles,
-        {name: table.drop("ctr") for name, table in zip(SHARED_STATISTICS, rates)},
+        Catalog(items, settings.catalog_size),
+        ages,
         settings.global_ctr,
         Smoothing(settings.beta, settings.zero_click),
         similarity,
