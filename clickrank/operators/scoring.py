@@ -75,6 +75,9 @@ class ClickModel:
         A user is scored once, however often they are asked about.
         """
         rankings = self.recommend(requests.select("user_id").distinct(), k)
+        if self.stats.global_ctr is None:
+            nothing = F.array().cast(rankings.schema["ranked"].dataType)
+            rankings = self.users.withColumn("ranked", nothing)
         return lookup(requests, rankings, ["user_id"], "left")
 
     def cold_start(self, k: int = LIST_LENGTH) -> DataFrame:

@@ -17,6 +17,9 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Training repeats a few hundred generated stages, which overflow the default cache.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("clickrank").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -80,15 +80,20 @@ def read_sends(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, folder: str) -> SendLog:
-    """Read `interactions.csv`, `users.csv` and `items.csv`; each may be a file or a folder."""
-    return SendLog(
-        read_sends(spark, f"{folder}/{SENDS_CSV.file_name}"),
+def read_dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read `users.csv` and `items.csv`; each may be a file or a folder of files."""
+    return (
         USERS_CSV.read(spark, f"{folder}/{USERS_CSV.file_name}"),
         ITEMS_CSV.read(spark, f"{folder}/{ITEMS_CSV.file_name}"),
     )
 
 
+def read_delivery(spark: SparkSession, folder: str) -> SendLog:
+    """Read `interactions.csv` together with both dimensions."""
+    sends = read_sends(spark, f"{folder}/{SENDS_CSV.file_name}")
+    return SendLog(sends, *read_dimensions(spark, folder))
+
+
 def write_delivery(log: SendLog, folder: str) -> None:
     """Write the three files that `read_delivery` reads. None of them may exist yet."""
     run_together(
