@@ -103,8 +103,9 @@ def score_steps(block: Block, users: pa.RecordBatch) -> Iterator[Step]:
         yield Step(span, fields, (rows[columns >= 0], columns[columns >= 0]))
 
 
-def top_items(block: Block, users: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def top_items(block: Block, users: pa.RecordBatch, k: int) -> pa.ListArray:
     """Each user's `k` best unclicked items. `argmax` takes the first of equals: the smallest id."""
+    k = min(k, len(block.slots))
     best = np.zeros((users.num_rows, k), dtype=np.int64)
     found = np.zeros(best.shape, dtype=bool)
     fields = {name: np.zeros(best.shape) for name in SCORE_FIELDS}
@@ -117,13 +118,9 @@ def top_items(block: Block, users: pa.RecordBatch, k: int) -> pa.RecordBatch:
             keys[rows, columns] = -np.inf
         for name, matrix in step.fields.items():
             fields[name][step.span] = matrix[rows[:, None], best[step.span]]
-    entries = pa.StructArray.from_arrays(
-        [block.item_ids.take(best[found]), *(values[found] for values in fields.values())],
-        names=["item_id", *fields],
-    )
-    starts = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-    ranked = pa.ListArray.from_arrays(starts, entries)
-    return pa.record_batch({"user_id": users["user_id"], "ranked": ranked})
+    starts = np.concatenate([[0], found.sum(axis=1).cumsum()])
+    scores = {name: values[found] for name, values in fields.items()}
+    return _lists(starts, {"item_id": block.item_ids.take(best[found]), **scores})
 
 
 def top_users(block: Block, users: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -167,23 +164,25 @@ def item_totals(block: Block, users: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def scores_at(block: Block, users: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per entry of `targets` that lies in the block: its fields and its scores."""
+def scores_at(block: Block, users: pa.RecordBatch) -> pa.ListArray:
+    """The scores of each user's `targets` that lie in the block, with each one's place there."""
     targets = sparse_rows(users["targets"], "slot")
-    picked = {name: [] for name in SCORE_FIELDS}
+    picked = []
     for step in score_steps(block, users):
         rows, slots, _ = targets.entries(step.span)
-        for name, matrix in step.fields.items():
-            picked[name].append(matrix[rows, block.column_of_slot[slots]])
-    scored = _target_rows(users, {name: np.concatenate(parts) for name, parts in picked.items()})
-    return scored.filter(block.column_of_slot[targets.columns] >= 0)
+        picked.append([matrix[rows, block.column_of_slot[slots]] for matrix in step.fields.values()])
+    fields = {"target": targets.places(), **dict(zip(SCORE_FIELDS, np.hstack(picked)))}
+    inside = block.column_of_slot[targets.columns] >= 0
+    starts = np.concatenate([[0], inside.cumsum()])[targets.starts]
+    return _lists(starts, {name: values[inside] for name, values in fields.items()})
 
 
-def items_ahead(block: Block, users: pa.RecordBatch, scored: bool) -> pa.RecordBatch:
-    """One row per entry of `targets`: how many unclicked items of the block outrank it.
+def items_ahead(block: Block, users: pa.RecordBatch) -> pa.ListArray:
+    """For each of a user's `targets`, how many unclicked items of the block outrank it.
 
-    Targets that may lie outside the block must be `scored`, that is, bring their score along.
+    Targets that may lie outside the block must bring their `score` along.
     """
+    scored = users["targets"].type.value_type.get_field_index("score") >= 0
     targets = sparse_rows(users["targets"], "slot", "score" if scored else None)
     ahead = []
     for step in score_steps(block, users):
@@ -195,11 +194,9 @@ def items_ahead(block: Block, users: pa.RecordBatch, scored: bool) -> pa.RecordB
             rivals, own = keys[rows[part]], np.rint(scores[part, None] * RANK_SCALE)
             better = (rivals > own) | ((rivals == own) & (block.slots < slots[part, None]))
             ahead.append((better & (block.slots != slots[part, None])).sum(axis=1))
-    return _target_rows(users, {"ahead": np.concatenate(ahead)})
+    return _lists(targets.starts, {"target": targets.places(), "ahead": np.concatenate(ahead)})
 
 
-def _target_rows(users: pa.RecordBatch, results: dict[str, np.ndarray]) -> pa.RecordBatch:
-    targets = users["targets"].flatten()
-    owners = np.repeat(np.arange(users.num_rows), pc.list_value_length(users["targets"]).to_numpy())
-    fields = {field.name: targets.field(field.name) for field in targets.type}
-    return pa.record_batch({"user_id": users["user_id"].take(owners), **fields, **results})
+def _lists(starts: np.ndarray, fields: dict[str, np.ndarray | pa.Array]) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), entries)

@@ -21,6 +21,11 @@ class SparseRows(NamedTuple):
         rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         return rows, self.columns[starts[0] : starts[-1]], self.values[starts[0] : starts[-1]]
 
+    def places(self) -> np.ndarray:
+        """Every entry's place within its row."""
+        firsts = np.repeat(self.starts[:-1], np.diff(self.starts))
+        return (np.arange(len(firsts)) - firsts).astype(np.int32)
+
     def compact(self, span: slice) -> tuple[np.ndarray, np.ndarray]:
         """The columns that the rows use, and the rows as a dense matrix over just those.
 

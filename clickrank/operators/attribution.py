@@ -1,12 +1,24 @@
-"""Which signals drove a recommendation, measured as the size of each term of its logit."""
+"""Which signals drove a recommendation, measured as the size of each term of its logit.
 
-from pyspark.sql import Column, DataFrame
+Both operators take the rankings of `ClickModel.recommend_with_profiles`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.scores import sql_double
 from clickrank.operators.features import attach_rates
-from clickrank.operators.ranking import by_rank
 from clickrank.operators.scoring import ClickModel
-from clickrank.schemas import ATTRIBUTES, FACETS, INTERCEPT, NUMERIC_FEATURES, PAIR, SERVING_FEATURES
+from clickrank.schemas import (
+    ATTRIBUTES,
+    FACETS,
+    INTERCEPT,
+    NUMERIC_FEATURES,
+    PAIR,
+    SERVING_FEATURES,
+)
 
 COLLABORATIVE = ("svd_score", "cf_score")
 # The numeric features and attributes that make up each family of signals.
@@ -25,45 +37,44 @@ def feature_contributions(model: ClickModel, rankings: DataFrame) -> DataFrame:
     An attribute stands for its one active indicator. svd_score is listed if the model has factors.
     """
     numeric = SERVING_FEATURES if model.stats.factors is None else NUMERIC_FEATURES
-    return _term_sizes(model, rankings).unpivot(
-        PAIR, [*numeric, *ATTRIBUTES], "feature", "contribution"
-    )
+    sizes = _term_sizes(model)
+    terms = [f"{sizes[name]} AS {name}" for name in (*numeric, *ATTRIBUTES)]
+    pairs = _recommended_pairs(model, rankings).where("item_id IS NOT NULL")
+    return pairs.selectExpr(*PAIR, *terms).unpivot(PAIR, None, "feature", "contribution")
 
 
-def signal_shares(model: ClickModel, rankings: DataFrame, audience: DataFrame) -> DataFrame:
-    """`audience` with each family's share of the user's whole list, in percents that total 100.
+def signal_shares(model: ClickModel, rankings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per user: the columns to `keep`, and each family's share of the list, totalling 100 percent.
 
     A cold user's tastes are really their age group's, so they count as demographic and the user
     has no personal share. The intercept counts towards popularity, once per item.
     """
-    cold = F.col("is_cold")
-    sums = {family: sum(map(F.col, members)) for family, members in FAMILIES.items()}
-    borrowed = sum(F.col(facet.user_feature) for facet in FACETS)
-    personal = F.sum(F.when(cold, 0.0).otherwise(sums["personal"]))
-    demographic = F.sum(sums["demographic"] + F.when(cold, borrowed).otherwise(0.0))
-    popularity = F.sum(sums["popularity"] + abs(model.weights[INTERCEPT]))
+    sizes = _term_sizes(model)
+    sums = {name: " + ".join(sizes[term] for term in terms) for name, terms in FAMILIES.items()}
+    borrowed = " + ".join(sizes[facet.user_feature] for facet in FACETS)
+    per_pair = _recommended_pairs(model, rankings).selectExpr(
+        "user_id",
+        *keep,
+        f"if(user_imps > 0, {sums['personal']}, 0) AS personal",
+        f"{sums['demographic']} + if(user_imps > 0, 0, {borrowed}) AS demographic",
+        f"{sums['popularity']} + {sql_double(abs(model.weights[INTERCEPT]))} AS popularity",
+    )
+    parts = [F.sum(family) for family in FAMILIES]
+    personal, demographic, _ = (
+        F.rint(F.try_divide(part, sum(parts)) * 100).cast("int") for part in parts
+    )
+    shares = zip((personal, demographic, 100 - personal - demographic), NEUTRAL_SHARES)
+    per_user = per_pair.groupBy("user_id", *keep).agg(*[share.alias(name) for share, name in shares])
+    return per_user.fillna(NEUTRAL_SHARES)
 
-    def percent(part: Column) -> Column:
-        return F.rint(F.try_divide(part, personal + demographic + popularity) * 100).cast("int")
 
-    shares = (
-        _term_sizes(model, rankings)
-        .groupBy("user_id")
-        .agg(
-            percent(personal).alias("personal_pct"),
-            percent(demographic).alias("demographic_pct"),
-            (100 - percent(personal) - percent(demographic)).alias("popularity_pct"),
-        )
-    )
-    return audience.join(shares, "user_id", "left").fillna(NEUTRAL_SHARES)
+def _recommended_pairs(model: ClickModel, rankings: DataFrame) -> DataFrame:
+    """One row per recommended pair with all its inputs. An empty list leaves one row of nulls."""
+    pairs = rankings.selectExpr("*", "inline_outer(ranked)")
+    return model.weights.attach(attach_rates(pairs, model.stats), *ATTRIBUTES)
 
 
-def _term_sizes(model: ClickModel, rankings: DataFrame) -> DataFrame:
-    """One row per recommended pair, with each feature and attribute replaced by its term's size."""
-    features = attach_rates(by_rank(model.stats.with_profiles(rankings)), model.stats)
-    return model.weights.attach(features, *ATTRIBUTES).select(
-        *PAIR,
-        (F.col("user_imps") == 0).alias("is_cold"),
-        *[F.abs(F.col(name) * model.weights[name]).alias(name) for name in NUMERIC_FEATURES],
-        *[F.abs(f"{attribute}_weight").alias(attribute) for attribute in ATTRIBUTES],
-    )
+def _term_sizes(model: ClickModel) -> dict[str, str]:
+    """SQL for the size of each numeric feature's and each attribute's term."""
+    numeric = {name: f"abs({sql_double(model.weights[name])} * {name})" for name in NUMERIC_FEATURES}
+    return numeric | {attribute: f"abs({attribute}_weight)" for attribute in ATTRIBUTES}

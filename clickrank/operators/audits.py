@@ -57,12 +57,10 @@ def exposure_by_rank(lists: DataFrame, test: SendLog, k: int = LIST_LENGTH) -> D
     return test.activity().join(lists, "user_id").agg(rows.alias("rows")).select(F.inline("rows"))
 
 
-def list_drift(
-    old: DataFrame, live: DataFrame, audience: DataFrame, k: int = LIST_LENGTH
-) -> DataFrame:
-    """Per user of the audience: how far the first `k` ids of their two lists agree."""
+def list_drift(old: DataFrame, live: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per user with a `live` list: how far its first `k` ids agree with their `old` list's."""
     both = (
-        audience.join(live.withColumnRenamed("items", "live"), "user_id", "left")
+        live.withColumnRenamed("items", "live")
         .join(old.withColumnRenamed("items", "old"), "user_id", "left")
         .withColumns({side: F.slice(or_empty(side), 1, k) for side in ("old", "live")})
     )

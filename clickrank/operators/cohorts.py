@@ -22,16 +22,17 @@ def segment(history_imps: Column) -> Column:
     return F.when(history_imps > 0, "warm").otherwise("cold").alias("segment")
 
 
-def user_profile(users: DataFrame, history_counts: DataFrame) -> DataFrame:
-    """`users` with `segment`, `imps`, `clicks` and the unsmoothed `ctr_pct` of their history."""
-    imps, clicks = or_zero("imps"), or_zero("clicks")
-    return users.join(history_counts.select("user_id", "imps", "clicks"), "user_id", "left").select(
-        *users.columns,
-        segment(imps),
-        imps,
-        clicks,
-        ratio_or_zero(100 * clicks, imps).alias("ctr_pct"),
-    )
+def profile_columns(imps: Column, clicks: Column) -> dict[str, Column]:
+    """`segment`, `imps`, `clicks` and the unsmoothed `ctr_pct` of a user with such a history."""
+    ctr_pct = ratio_or_zero(100 * clicks, imps)
+    return {"segment": segment(imps), "imps": imps, "clicks": clicks, "ctr_pct": ctr_pct}
+
+
+def user_profile(history: SendLog) -> DataFrame:
+    """Every registered user with the `profile_columns` of their history."""
+    counted = history.users.join(history.counts("user_id"), "user_id", "left")
+    profile = profile_columns(or_zero("imps"), or_zero("clicks"))
+    return counted.select(*history.users.columns, *[c.alias(name) for name, c in profile.items()])
 
 
 def with_segment(users: DataFrame, history_counts: DataFrame) -> DataFrame:

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.joins import join_small
 from clickrank.operators.ordering import number_rows
-from clickrank.schemas import FACETS, Facet
+from clickrank.schemas import ATTRIBUTES, FACETS, ITEM_ATTRIBUTES, USER_ATTRIBUTES, Facet
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
-USER_ATTRIBUTES = ("age_bucket",)
-ITEM_ATTRIBUTES = ("category", "price_bucket")
-
 
 @dataclass(frozen=True)
 class Catalog:
@@ -51,9 +48,9 @@ class Catalog:
         return join_small(rows, self.items.select("item_id", "slot", *attributes), "item_id", "inner")
 
     def with_ids(self, rows: DataFrame, slot: str = "slot", name: str = "item_id") -> DataFrame:
-        """Replace the column `slot` by a column `name` that holds the item's id."""
+        """Add `name`, the id of the item whose slot is in the column `slot`."""
         ids = self.items.select(F.col("slot").alias(slot), F.col("item_id").alias(name))
-        return join_small(rows, ids, slot, "inner").drop(slot)
+        return join_small(rows, ids, slot, "inner")
 
 
 def indicator_name(attribute: Column | str, label: Column) -> Column:
@@ -102,7 +99,7 @@ class Vocabulary:
     def of(cls, users: DataFrame, items: DataFrame) -> "Vocabulary":
         labels = materialize(label_counts(users, items), "labels")
         found = dict(labels.groupBy("attribute").count().collect())
-        sizes = {name: found.get(name, 0) for name in (*USER_ATTRIBUTES, *ITEM_ATTRIBUTES)}
+        sizes = {name: found.get(name, 0) for name in ATTRIBUTES}
         numbered = number_rows(labels, ["attribute", "label"], "position", sum(sizes.values()))
         in_earlier_attributes = sum(
             F.when(F.col("attribute") > name, size).otherwise(0) for name, size in sizes.items()

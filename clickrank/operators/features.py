@@ -6,9 +6,9 @@ and are joined back to individual sends only where those are asked for.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from clickrank.functions.scores import sql_double
 from clickrank.operators.encoding import ITEM_ATTRIBUTES
 from clickrank.operators.grid import ScoreGrid
 from clickrank.operators.joins import join_small, lookup
@@ -29,7 +29,7 @@ def attach_counts(profiled: DataFrame, stats: Statistics) -> DataFrame:
     for facet in FACETS:
         counts.append(f"user_tastes[{facet.code}] AS {facet.user_statistic}")
         counts.append(f"age_tastes[{facet.code}] AS {facet.age_statistic}")
-    return join_small(profiled, stats.catalog.items, "item_id", "inner").selectExpr("*", *counts)
+    return join_small(profiled, stats.catalog.items, "item_id", "left").selectExpr("*", *counts)
 
 
 def attach_rates(profiled: DataFrame, stats: Statistics) -> DataFrame:
@@ -38,28 +38,33 @@ def attach_rates(profiled: DataFrame, stats: Statistics) -> DataFrame:
     A user's taste for a label backs off to their age group's and then to the global rate;
     `cat_source` and `price_source` tell which level answered.
     """
-    rates = {name: stats.rate(f"`{name}`.imps", f"`{name}`.clicks") for name in STATISTIC_KEYS}
-    prior = stats.prior
-    features = {f"{own}_ctr": F.coalesce(rates[own], prior) for own in ("user", "item")}
+
+    def rate(*statistics: str) -> str:
+        rates = [stats.rate_sql(f"`{name}`.") for name in statistics]
+        return f"coalesce({', '.join(rates)}, {sql_double(stats.global_ctr)})"
+
+    features = [f"{rate(side)} AS {side}_ctr" for side in ("user", "item")]
     for facet in FACETS:
-        own, age = rates[facet.user_statistic], rates[facet.age_statistic]
-        features[facet.user_feature] = F.coalesce(own, age, prior)
-        features[facet.age_feature] = F.coalesce(age, prior)
-        features[facet.source] = F.expr(
-            f"nvl2({facet.user_statistic}, 'user', nvl2({facet.age_statistic}, 'age', 'global'))"
-        )
-    return attach_counts(profiled, stats).withColumns(features)
+        own, age = facet.user_statistic, facet.age_statistic
+        features += [
+            f"{rate(own, age)} AS {facet.user_feature}",
+            f"{rate(age)} AS {facet.age_feature}",
+            f"nvl2({own}, 'user', nvl2({age}, 'age', 'global')) AS {facet.source}",
+        ]
+    return attach_counts(profiled, stats).selectExpr("*", *features)
 
 
-def collaborative_scores(pairs: DataFrame, stats: Statistics) -> DataFrame:
-    """The distinct rows of `pairs`, for known users and items, with cf_score and svd_score."""
-    grid = ScoreGrid(stats.catalog, stats.with_profiles, stats.similarity, stats.factors)
-    return grid.scores_at(pairs).drop("score")
+def profiled_pairs(log: SendLog, stats: Statistics) -> DataFrame:
+    """The log's distinct pairs with `imps`, `clicks` and profiles; none without a history."""
+    return stats.with_profiles(stats.if_fitted(log.counts(*PAIR)))
 
 
 def pair_features(pairs: DataFrame, stats: Statistics) -> DataFrame:
     """The distinct rows of `pairs`, for known users and items, with labels and all features."""
-    features = attach_rates(stats.with_profiles(collaborative_scores(pairs, stats)), stats)
+    grid = ScoreGrid(
+        stats.catalog, stats.with_profiles, similarity=stats.similarity, factors=stats.factors
+    )
+    features = attach_rates(grid.scores_at(stats.if_fitted(pairs)), stats)
     return features.select(*pairs.columns, *ATTRIBUTES, *NUMERIC_FEATURES)
 
 

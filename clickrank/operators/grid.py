@@ -1,9 +1,9 @@
 """Scoring users against a whole catalog without a row per user and item.
 
 Users stay one row each. A task multiplies its users with the item side and reduces the product at
-once, to a top-k, to totals, or to chosen cells. While the item side is within
-`Limit.DENSE_CELLS` it is broadcast and users are not shuffled. A larger catalog is cut into
-blocks of that size, and each block meets each shard of users in a cogroup.
+once, to a top-k, to totals, or to chosen cells. While the item side is within `Limit.DENSE_CELLS`
+it is broadcast and users are not shuffled. A larger catalog is cut into blocks of that size, and
+each block meets each shard of users in a cogroup.
 """
 
 import math
@@ -27,13 +27,16 @@ from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import Factors
 from clickrank.operators.ordering import rank_within
 from clickrank.operators.ranking import best_first
+from clickrank.schemas import PAIR
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 SCORES = ", ".join(f"{name} double" for name in scoring.SCORE_FIELDS)
 TRAITS = "array<struct<code: int, value: double>>"
+USER_SIDE = ("clicked", "traits")
 
-Reducer = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
+ListKernel = Callable[[Block, pa.RecordBatch], pa.ListArray]
+RowKernel = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
 
 
 def trait(code: str | int, value: str | int) -> str:
@@ -46,9 +49,11 @@ class ScoreGrid:
     """The score `user traits . item traits + cf_weight * cf_score + svd_weight * svd_score`.
 
     Attributes:
-        catalog: The items to score, optionally with a column of `traits`.
+        catalog: The items to score.
         describe_users: Adds `clicked`, as in `ClickMatrix`, and optionally `traits` to rows that
-            have a unique user_id. Users whom it drops are not scored.
+            have a unique user_id. Users whom it drops are not scored. Results with a row per user
+            or pair keep all the columns that it adds, so that callers need not join them again.
+        described_items: The catalog's items with their `traits`, if they have any.
         similarity: The triangle of `cosine_similarity`; without it cf_score is 0.
         factors: The item factors; without them svd_score is 0.
         shortlist: The slots of the only items to consider, if not the whole catalog.
@@ -58,6 +63,7 @@ class ScoreGrid:
 
     catalog: Catalog
     describe_users: Callable[[DataFrame], DataFrame]
+    described_items: DataFrame | None = None
     similarity: DataFrame | None = None
     factors: Factors | None = None
     cf_weight: float = 1.0
@@ -68,80 +74,100 @@ class ScoreGrid:
         return replace(self, shortlist=slots)
 
     def top_items(self, users: DataFrame, k: int) -> DataFrame:
-        """user_id and `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
-        best = self._reduce(
-            users.select("user_id"),
-            partial(scoring.top_items, k=k),
-            f"user_id string, ranked array<struct<item_id string, {SCORES}>>",
-        )
-        if self._block_count == 1:
-            return best
-        finalists = F.flatten(F.collect_list("ranked"))
-        return best.groupBy("user_id").agg(best_first(finalists, k).alias("ranked"))
+        """Add `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
+        best = self._per_user(users, [], partial(scoring.top_items, k=k), f"item_id string, {SCORES}")
+        ranked = F.col("entries") if self._block_count == 1 else best_first(F.col("entries"), k)
+        return best.withColumn("ranked", ranked).drop("entries")
+
+    def scores_at(self, pairs: DataFrame) -> DataFrame:
+        """The distinct rows of `pairs` with `score`, `cf_score` and `svd_score`.
+
+        Columns besides user_id and item_id must not vary within a pair.
+        """
+        return self._at_targets(pairs, ["slot"], scoring.scores_at, SCORES).drop("slot")
+
+    def ranks_at(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs with their `rank` in the user's whole ranking; null if clicked."""
+        pairs, known = pairs.select(*PAIR), ["slot"]
+        if self._block_count > 1:
+            pairs, known = self.scores_at(pairs).select(*PAIR, "score"), ["slot", "score"]
+        counts = self._at_targets(pairs, known, scoring.items_ahead, "ahead long")
+        rank = F.expr("int(1 + sum(if(array_contains(clicked.slot, slot), NULL, ahead))) AS rank")
+        return counts.groupBy(*PAIR).agg(rank)
 
     def top_users(self, users: DataFrame, k: int) -> DataFrame:
         """item_id, user_id, `score` and `rank` of each item's `k` best users."""
-        finalists = self._reduce(
-            users.select("user_id"),
-            partial(scoring.top_users, k=k),
-            "item_id string, user_id string, score double",
+        finalists = self._over_users(
+            users, partial(scoring.top_users, k=k), "item_id string, user_id string, score double"
         )
         return rank_within(finalists, "item_id", "score", "user_id", k)
 
     def item_totals(self, users: DataFrame) -> DataFrame:
         """Per item: its `candidates`, and `prob_sum` and `max_prob` of their scores as logits."""
-        shares = self._reduce(
-            users.select("user_id"),
-            scoring.item_totals,
-            "item_id string, candidates long, prob_sum double, max_prob double",
+        schema = "item_id string, candidates long, prob_sum double, max_prob double"
+        return (
+            self._over_users(users, scoring.item_totals, schema)
+            .groupBy("item_id")
+            .agg(total("candidates"), total("prob_sum"), F.max("max_prob").alias("max_prob"))
+        )
+
+    def _at_targets(
+        self, pairs: DataFrame, known: Sequence[str], kernel: ListKernel, results: str
+    ) -> DataFrame:
+        """Gather each user's pairs, at most one per item, and show the kernel `known` of each."""
+        target = F.struct("slot", *pairs.drop(*PAIR).columns)
+        users = (
+            self.catalog.with_slots(pairs)
+            .groupBy("user_id")
+            .agg(F.collect_set(target).alias("targets"))
         )
-        return shares.groupBy("item_id").agg(
-            total("candidates"), total("prob_sum"), F.max("max_prob").alias("max_prob")
+        shown = F.arrays_zip(*[f"targets.{name}" for name in known]).alias("targets")
+        entries = self._per_user(users, [shown], kernel, f"target int, {results}")
+        others = entries.drop("targets", "entries").columns
+        found = entries.selectExpr("*", "explode(entries) AS entry").selectExpr(
+            *others, "targets[entry.target] AS pair", "entry"
         )
+        return self.catalog.with_ids(found.select(*others, "pair.*", "entry.*").drop("target"))
 
-    def scores_at(self, pairs: DataFrame) -> DataFrame:
-        """The distinct rows of `pairs` with `score`, `cf_score` and `svd_score`.
+    def _per_user(
+        self, users: DataFrame, inputs: Sequence[Column], kernel: ListKernel, entry: str
+    ) -> DataFrame:
+        """Add `entries`: the lists that the kernel makes for a user from every block, joined."""
+        users, result = _with_traits(self.describe_users(users)), f"array<struct<{entry}>>"
+        if self._block_count == 1:
+            matrices = self._broadcast_block
 
-        Columns besides user_id and item_id are kept, and must not vary within a pair.
-        """
-        return self._at_targets(pairs, scoring.scores_at, SCORES)
+            @F.arrow_udf(result)
+            def score_users(rows: pa.Array) -> pa.Array:
+                return kernel(Block(*matrices.value), pa.RecordBatch.from_struct_array(rows))
 
-    def ranks_at(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs with `rank`: 1 plus the unclicked items that the user ranks higher."""
-        pairs = pairs.select("user_id", "item_id")
-        scored = self._block_count > 1
-        counts = self._at_targets(
-            self.scores_at(pairs) if scored else pairs,
-            partial(scoring.items_ahead, scored=scored),
-            "ahead long",
+            # The mark keeps the optimizer from copying the call into filters on its result.
+            entries = score_users.asNondeterministic()(F.struct(*USER_SIDE, *inputs))
+            return users.withColumn("entries", entries)
+
+        def with_ids(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.record_batch({"user_id": batch["user_id"], "entries": kernel(block, batch)})
+
+        users = materialize(users, "users")
+        parts = self._by_block(
+            users.select("user_id", *USER_SIDE, *inputs), with_ids, f"user_id string, entries {result}"
         )
-        rank = (F.sum("ahead") + 1).cast("int")
-        return counts.groupBy("user_id", "item_id").agg(rank.alias("rank"))
-
-    def _at_targets(self, pairs: DataFrame, reducer: Reducer, results: str) -> DataFrame:
-        """Gather each user's pairs, at most one per catalog item, and reduce at those cells."""
-        fields = ["slot", *pairs.drop("user_id").columns]
-        slotted = self.catalog.with_slots(pairs).select("user_id", *fields)
-        users = slotted.groupBy("user_id").agg(F.collect_set(F.struct(*fields)).alias("targets"))
-        kept = ", ".join(f"{name} {kind}" for name, kind in slotted.dtypes)
-        return self._reduce(users, reducer, f"{kept}, {results}").drop("slot")
-
-    def _reduce(self, users: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        described = _with_traits(self.describe_users(users))
-        users = described.select(*users.columns, "clicked", "traits")
+        entries = parts.groupBy("user_id").agg(F.flatten(F.collect_list("entries")).alias("entries"))
+        return users.join(entries, "user_id")
+
+    def _over_users(self, users: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
+        """The rows that the kernel makes from every block and every batch of users."""
+        users = _with_traits(self.describe_users(users)).select("user_id", *USER_SIDE)
         if self._block_count > 1:
-            return self._reduce_by_block(users, reducer, schema)
+            return self._by_block(materialize(users, "users"), kernel, schema)
         matrices = self._broadcast_block
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(*matrices.value)
-            if len(block.slots):
-                yield from (reducer(block, batch) for batch in batches if batch.num_rows)
+            return (kernel(Block(*matrices.value), batch) for batch in batches if batch.num_rows)
 
         return users.mapInArrow(reduce_partition, schema)
 
-    def _reduce_by_block(self, users: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        users = materialize(users, "users")
+    def _by_block(self, users: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
         shards = max(
             math.ceil(users.count() / Limit.TASK_ROWS.of(self._spark)),
             math.ceil(self._spark.sparkContext.defaultParallelism / self._block_count),
@@ -158,7 +184,7 @@ class ScoreGrid:
             if not users or not parts["items"]:
                 return nothing
             block = build(parts)
-            return pa.Table.from_batches([reducer(block, batch) for batch in users.to_batches()])
+            return pa.Table.from_batches([kernel(block, batch) for batch in users.to_batches()])
 
         tiles = user_side.groupBy("block", "shard").cogroup(item_side.groupBy("block", "shard"))
         return tiles.applyInArrow(reduce_tile, schema)
@@ -199,17 +225,20 @@ class ScoreGrid:
             rows.withColumns({"part": F.lit(name), "block": blocks[name]})
             for name, rows in self._item_parts().items()
         ]
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        stacked = reduce(lambda left, right: left.unionByName(right, True), parts)
         return materialize(stacked, "blocks")
 
     def _item_parts(self) -> dict[str, DataFrame]:
-        def candidate(slot: str) -> Column:
-            return F.lit(True) if self.shortlist is None else F.col(slot).isin(*self.shortlist)
-
-        items = _with_traits(self.catalog.items).where(candidate("slot"))
-        parts = {"items": items.select("slot", "item_id", "traits")}
+        def candidate(slot: str) -> str:
+            if self.shortlist is None:
+                return "true"
+            return f"{slot} IN ({', '.join(map(str, self.shortlist)) or 'NULL'})"
+
+        items = self.catalog.items if self.described_items is None else self.described_items
+        candidates = _with_traits(items).where(candidate("slot"))
+        parts = {"items": candidates.select("slot", "item_id", "traits")}
         if self.similarity is not None:
-            pairs = self.similarity.where(candidate("slot") | candidate("other_slot"))
+            pairs = self.similarity.where(f"{candidate('slot')} OR {candidate('other_slot')}")
             parts["similarity"] = pairs.select("slot", "other_slot", "sim")
         if self.factors is not None and self.factors.sigma:
             parts["factors"] = self.factors.items

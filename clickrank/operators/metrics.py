@@ -31,25 +31,27 @@ def ground_truth(test: SendLog) -> DataFrame:
     )
 
 
-def user_metrics(lists: DataFrame, activity: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """`list_length`, `test_clicks`, `recall` and `ndcg` at `k` for every user in `activity`.
+def judge_lists(per_user: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """`list_length`, `test_clicks`, `recall` and `ndcg` at `k` of each user's list.
 
-    `activity` comes from `SendLog.activity`. A user without a list or a click scores 0.
+    A row has the user's `items`, their `clicks` and their distinct `clicked_items`. A user without
+    a list or without a click scores 0.
     """
     items, clicked, clicks = F.col("items"), F.col("clicked_items"), F.col("clicks")
-    return (
-        activity.join(lists, "user_id", "left")
-        .withColumn("items", F.slice(or_empty("items"), 1, k))
-        .select(
-            "user_id",
-            F.size(items).alias("list_length"),
-            clicks.alias("test_clicks"),
-            recall(items, clicked, clicks).alias("recall"),
-            ndcg(items, clicked, clicks, k).alias("ndcg"),
-        )
+    return per_user.withColumn("items", F.slice(or_empty("items"), 1, k)).select(
+        "user_id",
+        F.size(items).alias("list_length"),
+        clicks.alias("test_clicks"),
+        recall(items, clicked, clicks).alias("recall"),
+        ndcg(items, clicked, clicks, k).alias("ndcg"),
     )
 
 
+def user_metrics(lists: DataFrame, activity: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """`judge_lists` for every user in the result of `SendLog.activity`."""
+    return judge_lists(activity.join(lists, "user_id", "left"), k)
+
+
 def mean_metrics(per_user: DataFrame) -> DataFrame:
     """One row: the number of `users` and their plain mean `recall` and `ndcg`."""
     return per_user.agg(*_means(F.lit(True)))

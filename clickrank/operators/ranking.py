@@ -24,8 +24,8 @@ def best_first(entries: Column, k: int) -> Column:
     return F.slice(F.sort_array(keyed), 1, k)["entry"]
 
 
-def rank_sent(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Rankings of the ads that each user was sent, from distinct pairs with `score` and `imps`.
+def best_sends(k: int) -> Column:
+    """Aggregates one user's distinct pairs, with `score` and `imps`, to their `k` best sends.
 
     An item sent several times takes several ranks.
     """
@@ -34,8 +34,12 @@ def rank_sent(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         return F.array_repeat(entry, F.least(entry["imps"], F.lit(k)).cast("int"))
 
     best = best_first(F.collect_list(F.struct("item_id", "score", "imps")), k)
-    ranked = F.slice(F.flatten(F.transform(best, once_per_send)), 1, k)
-    return pairs.groupBy("user_id").agg(ranked.alias("ranked"))
+    return F.slice(F.flatten(F.transform(best, once_per_send)), 1, k)
+
+
+def rank_sent(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Rankings of the ads that each user was sent, from distinct pairs with `score` and `imps`."""
+    return pairs.groupBy("user_id").agg(best_sends(k).alias("ranked"))
 
 
 def by_rank(rankings: DataFrame) -> DataFrame:

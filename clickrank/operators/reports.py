@@ -7,16 +7,14 @@ from clickrank.config import LIST_LENGTH
 from clickrank.functions.lists import join_ids, or_empty
 from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
-from clickrank.operators.cohorts import user_profile
-from clickrank.operators.encoding import ITEM_ATTRIBUTES
+from clickrank.operators.cohorts import profile_columns
+from clickrank.operators.features import for_each_send
 from clickrank.operators.joins import constant_table, join_small
 from clickrank.operators.log import SendLog
-from clickrank.operators.features import for_each_send
 from clickrank.operators.ranking import as_lists, by_rank
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import SPLIT_NAMES, Splits
-from clickrank.schemas import PAIR
-from clickrank.sources.scratch import materialize
+from clickrank.schemas import ITEM_ATTRIBUTES, PAIR
 
 
 def split_summary(splits: Splits) -> DataFrame:
@@ -94,8 +92,7 @@ def user_history(history: SendLog) -> DataFrame:
 
 def recommendation_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """Each test user's top `k` with the items' labels, confidence, status and a `hit` flag."""
-    clicks = test.clicks().activity().select("user_id", "clicked_items")
-    rows = by_rank(model.recommend(test.audience(), k).join(clicks, "user_id", "left"))
+    rows = by_rank(model.recommend(test.activity().select("user_id", "clicked_items"), k))
     return join_small(rows, model.stats.catalog.items, "item_id", "inner").select(
         "user_id",
         "rank",
@@ -121,21 +118,19 @@ def clicked_item_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH)
 
 def user_drilldown(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """Per test user: their profile, live list, signal shares, test clicks and hits."""
-    rankings = materialize(model.recommend(test.audience(), k), "rankings")
-    clicks = test.activity().select("user_id", "clicked_items", F.col("clicks").alias("test_clicks"))
-    users = user_profile(clicks.join(test.users, "user_id"), model.stats.user_counts)
-    hits = F.size(F.array_intersect(or_empty("items"), "clicked_items"))
-    return (
-        signal_shares(model, rankings, users)
-        .join(as_lists(rankings), "user_id", "left")
-        .select(
-            *("user_id", "age_bucket", "segment", "imps", "clicks", "ctr_pct"),
-            join_ids(F.col("items")).alias("recommended_items"),
-            *NEUTRAL_SHARES,
-            "test_clicks",
-            hits.cast("long").alias("n_hits"),
-        )
+    activity = test.activity().selectExpr("user_id", "clicked_items", "clicks AS test_clicks")
+    items = F.col("ranked.item_id")
+    profile = profile_columns(F.col("user_imps"), F.col("user_clicks"))
+    rankings = model.recommend_with_profiles(activity, k).withColumns(
+        {
+            **profile,
+            "recommended_items": join_ids(items),
+            "n_hits": F.size(F.array_intersect(items, "clicked_items")).cast("long"),
+        }
     )
+    about_user, about_test = ["age_bucket", *profile, "recommended_items"], ["test_clicks", "n_hits"]
+    shares = signal_shares(model, rankings, keep=about_user + about_test)
+    return shares.select("user_id", *about_user, *NEUTRAL_SHARES, *about_test)
 
 
 def _status(history_imps: Column) -> Column:

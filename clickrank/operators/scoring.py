@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
 from clickrank.functions.scores import or_zero, sigmoid, sql_double
-from clickrank.operators.encoding import ITEM_ATTRIBUTES, USER_ATTRIBUTES, Catalog
 from clickrank.operators.features import for_each_send
 from clickrank.operators.grid import ScoreGrid, trait
 from clickrank.operators.joins import lookup
@@ -17,7 +16,14 @@ from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.statistics import Statistics
 from clickrank.operators.weights import Weights
-from clickrank.schemas import ATTRIBUTES, FACETS, INTERCEPT, NUMERIC_FEATURES, PAIR
+from clickrank.schemas import (
+    ATTRIBUTES,
+    FACETS,
+    INTERCEPT,
+    ITEM_ATTRIBUTES,
+    NUMERIC_FEATURES,
+    USER_ATTRIBUTES,
+)
 
 # Trait codes: two that carry each side's own terms, and two for every label code.
 USER_TERMS, ITEM_TERMS = -1, -2
@@ -29,7 +35,7 @@ def with_logit(features: DataFrame, weights: Weights, name: str = "logit") -> Da
     numeric = [f"{sql_double(weights[feature])} * {feature}" for feature in NUMERIC_FEATURES]
     labels = [f"{attribute}_weight" for attribute in ATTRIBUTES]
     logit = F.expr(" + ".join([sql_double(weights[INTERCEPT]), *numeric, *labels]))
-    return weights.attach(features, *ATTRIBUTES).select(*features.columns, logit.alias(name))
+    return weights.attach(features, *ATTRIBUTES).withColumn(name, logit).drop(*labels)
 
 
 def with_probability(scored: DataFrame) -> DataFrame:
@@ -43,7 +49,10 @@ class ClickModel:
 
     Apart from the two collaborative scores, each input depends on the user alone, the item alone,
     or the user and one label of the item. Those terms are computed once per user and per item, as
-    the traits of a `ScoreGrid`. A model of an empty history scores nothing.
+    the traits of a `ScoreGrid`.
+
+    Unknown users and items get no rows. A model of an empty history scores nothing, and its lists
+    are empty.
     """
 
     stats: Statistics
@@ -57,8 +66,9 @@ class ClickModel:
     @cached_property
     def grid(self) -> ScoreGrid:
         return ScoreGrid(
-            Catalog(self._items_with_traits(), self.stats.catalog.size),
+            self.stats.catalog,
             self._with_user_traits,
+            self._items_with_traits(),
             self.stats.similarity,
             self.stats.factors,
             cf_weight=self.weights["cf_score"],
@@ -66,8 +76,12 @@ class ClickModel:
         )
 
     def recommend(self, audience: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Rankings of the `k` best unclicked items for distinct users; unknown ones get no row."""
-        return self.grid.top_items(audience, k)
+        """Add `ranked`, the `k` best unclicked items, to rows with a unique user_id."""
+        return self.recommend_with_profiles(audience, k).select(*audience.columns, "ranked")
+
+    def recommend_with_profiles(self, audience: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """`recommend`, keeping the columns of `Statistics.with_profiles` for explanations."""
+        return self.grid.top_items(audience, 0 if self.stats.global_ctr is None else k)
 
     def recommend_for_requests(self, requests: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Every request with its user's `ranked` items, null for an unknown user.
@@ -75,9 +89,6 @@ class ClickModel:
         A user is scored once, however often they are asked about.
         """
         rankings = self.recommend(requests.select("user_id").distinct(), k)
-        if self.stats.global_ctr is None:
-            nothing = F.array().cast(rankings.schema["ranked"].dataType)
-            rankings = self.users.withColumn("ranked", nothing)
         return lookup(requests, rankings, ["user_id"], "left")
 
     def cold_start(self, k: int = LIST_LENGTH) -> DataFrame:
@@ -91,9 +102,10 @@ class ClickModel:
         ranks = with_probability(by_rank(model.recommend(model.users, k)))
         return ranks.withColumnRenamed("user_id", "age_bucket")
 
-    def score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The distinct rows of `pairs`, for known users and items, with the logit as `score`."""
-        return self.grid.scores_at(pairs).select(*pairs.columns, "score")
+    def score_pairs(self, pairs: DataFrame, *profile_columns: str) -> DataFrame:
+        """The distinct rows of `pairs` with the logit as `score`, and any `profile_columns`."""
+        scored = self.grid.scores_at(self.stats.if_fitted(pairs))
+        return scored.select(*pairs.columns, "score", *profile_columns)
 
     def score_sends(self, log: SendLog) -> DataFrame:
         """Every valid send, repeats kept, with `logit` and `prob`."""
@@ -104,17 +116,16 @@ class ClickModel:
 
         It is null for an item that the user has clicked, which is not ranked.
         """
-        past = self.stats.catalog.with_ids(self.stats.matrix.cells())
-        ranks = self.grid.ranks_at(pairs).join(past, list(PAIR), "left")
-        return ranks.select(*PAIR, F.when(F.col("n").isNull(), F.col("rank")).alias("model_rank"))
+        ranks = self.grid.ranks_at(self.stats.if_fitted(pairs))
+        return ranks.withColumnRenamed("rank", "model_rank")
 
     def best_receivers(self, audience: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Per item and rank, the users most likely to click it who have not yet."""
-        return with_probability(self.grid.top_users(audience, k))
+        return with_probability(self.grid.top_users(self.stats.if_fitted(audience), k))
 
     def expected_clicks(self, audience: DataFrame) -> DataFrame:
         """Per item, what sending it to everyone in the audience who has not clicked it yields."""
-        items = self.stats.catalog.items.where(F.lit(self.stats.global_ctr is not None))
+        items = self.stats.if_fitted(self.stats.catalog.items)
         return items.join(self.grid.item_totals(audience), "item_id", "left").select(
             "item_id",
             or_zero("candidates"),
@@ -141,35 +152,30 @@ class ClickModel:
         The global rate is among the user's own terms, so an unseen label needs no trait.
         """
         weights, prior = self.weights, sql_double(self.stats.global_ctr)
+        rate = self.stats.rate_sql("t.value.")
+        age_lean = trait(AGE_LEAN.format("t.key"), f"{rate} - {prior}")
+        user_lean = trait(USER_LEAN.format("t.key"), f"{rate} - nvl(age_rates[t.key], {prior})")
+        ages = self.stats.ages.selectExpr(
+            "*",
+            f"transform_values(age_tastes, (code, n) -> {self.stats.rate_sql('n.')}) AS age_rates",
+            f"transform(map_entries(age_tastes), t -> {age_lean}) AS age_leans",
+        )
         taste_weight = sum(weights[f.user_feature] + weights[f.age_feature] for f in FACETS)
         own_terms = (
             f"{sql_double(weights[INTERCEPT])} + {sql_double(taste_weight)} * {prior}"
             f" + {self._own_terms('user', USER_ATTRIBUTES)}"
         )
-        rate = self._rate("t.value.")
-        age_lean = trait(AGE_LEAN.format("t.key"), f"{rate} - {prior}")
-        user_lean = trait(USER_LEAN.format("t.key"), f"{rate} - coalesce(age_rates[t.key], {prior})")
-        ages = self.stats.ages.selectExpr(
-            "age_bucket",
-            f"transform_values(age_tastes, (code, n) -> {self._rate('n.')}) AS age_rates",
-            f"transform(map_entries(age_tastes), t -> {age_lean}) AS age_leans",
-        )
+        traits = f"""concat(
+            array({trait(USER_TERMS, own_terms)}, {trait(ITEM_TERMS, 1)}),
+            coalesce(age_leans, array()),
+            coalesce(transform(map_entries(user_tastes), t -> {user_lean}), array())
+        )"""
         profiled = replace(self.stats, ages=ages).with_profiles(users)
-        return weights.attach(profiled, *USER_ATTRIBUTES).selectExpr(
-            "*",
-            f"""concat(
-                array({trait(USER_TERMS, own_terms)}, {trait(ITEM_TERMS, 1)}),
-                coalesce(age_leans, array()),
-                coalesce(transform(map_entries(user_tastes), t -> {user_lean}), array())
-            ) AS traits""",
-        )
+        weighted = weights.attach(profiled, *USER_ATTRIBUTES)
+        return weighted.selectExpr(*profiled.columns, f"{traits} AS traits")
 
     def _own_terms(self, side: str, attributes: Sequence[str]) -> str:
         """SQL for the terms of the logit that depend on the "user" alone or the "item" alone."""
-        rate = f"{sql_double(self.weights[f'{side}_ctr'])} * {self._rate(f'{side}_')}"
+        rate = f"{sql_double(self.weights[f'{side}_ctr'])} * {self.stats.rate_sql(f'{side}_')}"
         sends = f"{sql_double(self.weights[f'{side}_imps'])} * {side}_imps"
         return " + ".join([rate, sends, *[f"{attribute}_weight" for attribute in attributes]])
-
-    def _rate(self, prefix: str) -> str:
-        stats = self.stats
-        return stats.smoothing.rate_sql(f"{prefix}imps", f"{prefix}clicks", stats.global_ctr)

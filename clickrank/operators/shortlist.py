@@ -28,7 +28,7 @@ def recommend_from_shortlist(
     how often other users would need an item outside the shortlist (the Good-Turing estimate). If
     that exceeds `max_miss_rate`, tastes are too varied and the whole catalog is used instead.
     """
-    profiled = model.stats.with_profiles(audience.select("user_id"))
+    profiled = model.stats.with_profiles(model.stats.if_fitted(audience.select("user_id")))
     users = materialize(
         profiled.select("user_id", segment(F.col("user_imps")), F.size("clicked").alias("taken")),
         "audience",
@@ -38,25 +38,25 @@ def recommend_from_shortlist(
         seen_once = sum(counts[name] for counts in votes.values() if sum(counts.values()) == 1)
         if seen_once > max_miss_rate * pilot_size * k:
             logger.info("No shortlist covers the %s users; scoring the whole catalog", name)
-            return model.recommend(users, k)
+            return model.recommend(users.select("user_id"), k)
 
     # A user who has clicked much of the shortlist might not get a full list from it.
     enough_left = F.col("taken") <= len(votes) - k
     quick = model.grid.restricted_to(sorted(votes)).top_items(users.where(enough_left), k)
-    return quick.unionByName(model.recommend(users.where(~enough_left), k))
+    exact = model.recommend(users.where(~enough_left).select("user_id"), k)
+    return exact.union(quick.select(*exact.columns))
 
 
 def _pilot_votes(
     model: ClickModel, users: DataFrame, k: int, pilot_size: int
 ) -> dict[int, dict[str, int]]:
     """For each slot on a pilot list, at most 2 * pilot_size * k of them, its lists per segment."""
-    warm, cold = (
-        users.where(F.col("segment") == name).orderBy(F.xxhash64("user_id"), "user_id").limit(pilot_size)
-        for name in SEGMENTS
-    )
-    pilot = warm.union(cold)
-    listed = by_rank(model.recommend(pilot, k).join(pilot, "user_id"))
-    votes = model.stats.catalog.with_slots(listed).groupBy("slot").agg(
-        *[F.count_if(F.col("segment") == name) for name in SEGMENTS]
-    )
+
+    def sample_of(name: str) -> DataFrame:
+        members = users.where(F.col("segment") == name)
+        return members.orderBy(F.xxhash64("user_id"), "user_id").limit(pilot_size)
+
+    warm, cold = map(sample_of, SEGMENTS)
+    listed = model.stats.catalog.with_slots(by_rank(model.recommend(warm.union(cold), k)))
+    votes = listed.groupBy("slot").agg(*[F.count_if(F.col("segment") == name) for name in SEGMENTS])
     return {slot: dict(zip(SEGMENTS, counts)) for slot, *counts in votes.collect()}

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS
+from clickrank.functions.lists import or_empty
 from clickrank.functions.scores import total
 from clickrank.functions.smoothing import Smoothing
 from clickrank.operators.encoding import Catalog
@@ -74,17 +75,18 @@ class Statistics:
         """The global rate as a column: the rate of anything that the history has not seen."""
         return F.lit(self.global_ctr).cast("double")
 
-    def rate(self, imps: str, clicks: str) -> Column:
-        """The smoothed rate of the group with these counts; null if they are null."""
-        return self.smoothing.rate(imps, clicks, self.global_ctr)
+    def rate_sql(self, prefix: str) -> str:
+        """SQL for the smoothed rate of the counts `<prefix>imps` and `<prefix>clicks`."""
+        return self.smoothing.rate_sql(f"{prefix}imps", f"{prefix}clicks", self.global_ctr)
 
-    def with_profiles(self, rows: DataFrame) -> DataFrame:
-        """Add each user's profile and their age group's tastes.
+    def if_fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows; or none of them if the history is empty, since then no rate is defined."""
+        return rows.limit(0) if self.global_ctr is None else rows
 
-        Unknown users are dropped, and so is everyone if there is no history.
-        """
-        profiles = self.profiles if self.global_ctr is not None else self.profiles.limit(0)
-        return join_small(join_per_user(rows, profiles, "inner"), self.ages, "age_bucket", "left")
+    def with_profiles(self, rows: DataFrame) -> DataFrame:
+        """Add each user's profile and their age group's tastes. Unknown users are dropped."""
+        profiled = join_per_user(rows, self.profiles, "inner")
+        return join_small(profiled, self.ages, "age_bucket", "left")
 
     def with_stored_similarity(self) -> "Statistics":
         """Compute the similarities now, for jobs that read them more than once."""
@@ -122,14 +124,10 @@ def fit_periods(
     log: SendLog, catalog: Catalog, periods: Mapping[str, Column], smoothing: Smoothing
 ) -> dict[str, Statistics]:
     """Fit statistics on several, possibly overlapping, selections of rows in one pass."""
-    counts, selections, fields = {}, [], []
+    counts, fields = {}, []
     for period, inside in periods.items():
         counts[f"{period}_imps"] = F.count_if(inside)
         counts[f"{period}_clicks"] = F.count_if(inside & (F.col("clicked") == 1))
-        selections += [
-            f"filter(coalesce(pairs, array()), p -> p.{period}_imps > 0) AS {period}_sent",
-            f"filter(coalesce(pairs, array()), p -> p.{period}_clicks > 0) AS {period}_clicked",
-        ]
         fields += [f"{sql} AS {period}_{name}" for name, sql in _profile_fields(period).items()]
 
     codes = [facet.code for facet in FACETS]
@@ -139,7 +137,11 @@ def fit_periods(
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("slot", *codes, *counts)).alias("pairs"))
     )
-    users = log.users.join(per_user, "user_id", "left").selectExpr(*USER_COLUMNS, *selections)
+    users = (
+        log.users.join(per_user, "user_id", "left")
+        .withColumn("pairs", or_empty("pairs"))
+        .withColumn("by_label", F.expr(" || ".join(map(_grouped_by_label, codes))))
+    )
     stored = materialize(users.selectExpr(*USER_COLUMNS, *fields), "profiles")
 
     def summarise(period: str) -> Statistics:
@@ -161,24 +163,29 @@ def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [uniform(name, table) for name, table in tables.items()])
 
 
+def _grouped_by_label(code: str) -> str:
+    """SQL for a user's `pairs`, parted by one of the label codes."""
+    group = f"struct(c AS code, filter(pairs, p -> p.{code} = c) AS pairs)"
+    return f"transform(array_compact(array_distinct(pairs.{code})), c -> {group})"
+
+
 def _profile_fields(period: str) -> dict[str, str]:
-    """SQL for a user's profile in one period, from their arrays of sent and of clicked pairs."""
-    sent, clicked, imps, clicks = (f"{period}_{c}" for c in ("sent", "clicked", "imps", "clicks"))
+    """SQL for a user's profile in one period, from their `pairs` and those `by_label`."""
+    imps, clicks = f"{period}_imps", f"{period}_clicks"
 
-    def tastes(code: str) -> str:
-        return f"""transform(array_compact(array_distinct({sent}.{code})), c -> struct(c, struct(
-            aggregate({sent}, 0L, (n, p) -> if(p.{code} = c, n + p.{imps}, n)) AS imps,
-            aggregate({clicked}, 0L, (n, p) -> if(p.{code} = c, n + p.{clicks}, n)) AS clicks
-        )))"""
+    def summed(counts: str) -> str:
+        return f"aggregate(array_remove({counts}, 0L), 0L, (n, more) -> n + more)"
 
+    counts = f"struct({summed(f'g.pairs.{imps}')} AS imps, {summed(f'g.pairs.{clicks}')} AS clicks)"
+    tastes = f"transform(by_label, g -> struct(g.code, {counts} AS counts))"
     return {
-        "user_imps": f"aggregate({sent}.{imps}, 0L, (n, more) -> n + more)",
-        "user_clicks": f"aggregate({clicked}.{clicks}, 0L, (n, more) -> n + more)",
-        "user_tastes": f"map_from_entries({' || '.join(tastes(f.code) for f in FACETS)})",
-        "sent": f"""CAST(arrays_zip({sent}.slot, {sent}.{imps}, {sent}.{clicks})
+        "user_imps": summed(f"pairs.{imps}"),
+        "user_clicks": summed(f"pairs.{clicks}"),
+        "user_tastes": f"map_from_entries(filter({tastes}, t -> t.counts.imps > 0))",
+        "sent": f"""CAST(arrays_zip(pairs.slot, pairs.{imps}, pairs.{clicks})
                          AS array<struct<slot: int, imps: bigint, clicks: bigint>>)""",
-        "clicked": f"""CAST(arrays_zip({clicked}.slot, {clicked}.{clicks})
-                            AS array<struct<slot: int, n: bigint>>)""",
+        "clicked": f"""transform(filter(pairs, p -> p.{clicks} > 0),
+                                 p -> struct(p.slot AS slot, p.{clicks} AS n))""",
     }
 
 

@@ -8,7 +8,15 @@ from clickrank.operators.joins import join_small, lookup
 from clickrank.operators.log import SendLog
 from clickrank.schemas import SEND_COLUMNS
 
-LOG_RULES = ("null_user", "null_item", "null_ts", "unknown_user", "unknown_item", "bad_label")
+# Each rule for a send, with the condition under which it is broken.
+LOG_RULES = {
+    "null_user": "user_id IS NULL",
+    "null_item": "item_id IS NULL",
+    "null_ts": "ts IS NULL",
+    "unknown_user": "user_id IS NOT NULL AND NOT known_user",
+    "unknown_item": "item_id IS NOT NULL AND NOT known_item",
+    "bad_label": "clicked IS NULL OR clicked NOT IN (0, 1)",
+}
 
 
 def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -20,19 +28,10 @@ def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataF
 
 
 def with_broken_rules(log: SendLog) -> DataFrame:
-    """Every row of the log with `rules`, the `LOG_RULES` that it breaks; empty for a valid row."""
-    user, item = F.col("user_id"), F.col("item_id")
-    broken = {
-        "null_user": user.isNull(),
-        "null_item": item.isNull(),
-        "null_ts": F.col("ts").isNull(),
-        "unknown_user": user.isNotNull() & ~F.col("known_user"),
-        "unknown_item": item.isNotNull() & ~F.col("known_item"),
-        "bad_label": F.col("clicked").isNull() | ~F.col("clicked").isin(0, 1),
-    }
-    names = [F.when(broken[rule], F.array(F.lit(rule))).otherwise(F.array()) for rule in LOG_RULES]
-    flagged = with_known_ids(log.rows, log.users, log.items)
-    return flagged.select(*SEND_COLUMNS, F.concat(*names).alias("rules"))
+    """Every row of the log with `rules`, the `LOG_RULES` that it breaks; null for a valid row."""
+    names = ", ".join(f"if({broken}, array('{rule}'), array())" for rule, broken in LOG_RULES.items())
+    rules = f"if({' OR '.join(LOG_RULES.values())}, concat({names}), NULL) AS rules"
+    return with_known_ids(log.rows, log.users, log.items).selectExpr(*SEND_COLUMNS, rules)
 
 
 def log_violations(rows: DataFrame, invalid: DataFrame) -> DataFrame:

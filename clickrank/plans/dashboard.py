@@ -44,6 +44,6 @@ def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     if model is None:
         shares = ", ".join(f"{name} int" for name in NEUTRAL_SHARES)
         return empty_table(holdout.test.spark, f"user_id string, segment string, {shares}")
-    audience = holdout.test.audience()
-    segmented = cohorts.with_segment(audience, model.stats.user_counts)
-    return signal_shares(model, model.recommend(audience, k), segmented)
+    rankings = model.recommend_with_profiles(holdout.test.audience(), k)
+    segmented = rankings.withColumn("segment", cohorts.segment(F.col("user_imps")))
+    return signal_shares(model, segmented, keep=["segment"])

@@ -14,8 +14,13 @@ from clickrank.operators import baselines
 from clickrank.operators.auc import binned_roc_auc, roc_auc
 from clickrank.operators.cohorts import SEGMENTS, segment
 from clickrank.operators.log import SendLog
-from clickrank.operators.metrics import mean_metrics, mean_metrics_by_segment, user_metrics
-from clickrank.operators.ranking import as_lists, gather, rank_sent
+from clickrank.operators.metrics import (
+    judge_lists,
+    mean_metrics,
+    mean_metrics_by_segment,
+    user_metrics,
+)
+from clickrank.operators.ranking import as_lists, best_sends, gather, rank_sent
 from clickrank.operators.scoring import ClickModel
 from clickrank.plans.training import Holdout, train
 from clickrank.schemas import PAIR
@@ -36,17 +41,18 @@ def evaluate_catalog(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) ->
 def evaluate_impressions(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """One row: users, mean recall and NDCG of ranking each user's sends, and the pooled AUC."""
     pairs = materialize(model.score_pairs(test.counts(*PAIR)), "scores")
-    activity = pairs.groupBy("user_id").agg(
+    per_user = pairs.groupBy("user_id").agg(
+        best_sends(k)["item_id"].alias("items"),
         F.sum("clicks").alias("clicks"),
         F.collect_list(F.when(F.col("clicks") > 0, F.col("item_id"))).alias("clicked_items"),
     )
-    means = mean_metrics(user_metrics(as_lists(rank_sent(pairs, k)), activity, k))
+    means = mean_metrics(judge_lists(per_user, k))
     return means.withColumn("auc", roc_auc(pairs).select("auc").scalar())
 
 
 def estimate_auc_by_segment(model: ClickModel, test: SendLog) -> DataFrame:
     """Exact class sizes and the AUC, within 0.001, for the sends to all, warm and cold users."""
-    pairs = model.stats.with_profiles(model.score_pairs(test.counts(*PAIR)))
+    pairs = model.score_pairs(test.counts(*PAIR), "user_imps")
     segments = F.explode(F.array(F.lit("all"), segment(F.col("user_imps"))))
     return binned_roc_auc(pairs.withColumn("segment", segments), "segment", ["all", *SEGMENTS])
 

@@ -15,7 +15,7 @@ from clickrank.operators.auc import roc_auc_by_column
 from clickrank.operators.baselines import by_latent_factors
 from clickrank.operators.classifier import Variant, fit_click_models
 from clickrank.operators.factors import factorize, supports_rank
-from clickrank.operators.features import attach_counts, pair_features
+from clickrank.operators.features import attach_counts, pair_features, profiled_pairs
 from clickrank.operators.joins import empty_table
 from clickrank.operators.metrics import mean_metrics, user_metrics
 from clickrank.operators.ranking import as_lists
@@ -33,7 +33,7 @@ def tune_smoothing(holdout: Holdout, betas: Sequence[float] = (1, 2, 5, 10, 20))
     A send is predicted by its own group's rate, or by the global rate if p1 has no such group.
     """
     stats = holdout.statistics(holdout.splits.p1)
-    pairs = attach_counts(stats.with_profiles(holdout.splits.p2.counts(*PAIR)), stats)
+    pairs = attach_counts(profiled_pairs(holdout.splits.p2, stats), stats)
     # Groups with equal counts get equal rates, so they are merged before the settings fan out.
     outcomes = (
         pairs.unpivot(["imps", "clicks"], list(STATISTIC_KEYS), "statistic", "seen")

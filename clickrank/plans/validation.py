@@ -10,7 +10,7 @@ from clickrank.operators.validation import dimension_violations, log_violations,
 from clickrank.schemas import SENDS
 from clickrank.sources.commits import CommitLog
 
-CHECKED_ROWS = f"{SENDS}, rules array<string>, status string"
+CHECKED_ROWS = f"{SENDS}, rules array<string>, valid boolean"
 
 
 class InvalidInput(ValueError):
@@ -33,22 +33,21 @@ class Validated:
 
 
 def validate(log: SendLog, folder: str, strict: bool = False) -> Validated:
-    """Write the log, in one pass, to `sends/status=valid` and `sends/status=quarantined`.
+    """Write the log, in one pass, to the folders `sends/valid=true` and `sends/valid=false`.
 
     In `strict` mode any invalid row or bad key raises `InvalidInput`, and nothing is published.
     """
-    status = F.when(F.size("rules") == 0, "valid").otherwise("quarantined")
     with CommitLog(log.spark, folder).commit(replace=True) as commit:
-        checked = with_broken_rules(log).withColumn("status", status)
-        checked.write.partitionBy("status").parquet(commit.path("sends"))
+        checked = with_broken_rules(log).withColumn("valid", F.col("rules").isNull())
+        checked.write.partitionBy("valid").parquet(commit.path("sends"))
         stored = commit.read("sends", CHECKED_ROWS)
-        quarantine = stored.where(F.col("status") == "quarantined").drop("status")
+        quarantine = stored.where("NOT valid").drop("valid")
         violations = log_violations(log.rows, quarantine).union(
             dimension_violations(log.users, log.items)
         )
         if strict:
             _require_none(violations, "invalid", "bad_key")
-    valid = stored.where(F.col("status") == "valid").drop("status", "rules")
+    valid = stored.where("valid").drop("valid", "rules")
     return Validated(replace(log, rows=valid, validated=True), quarantine, violations)
 
 

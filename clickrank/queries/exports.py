@@ -67,8 +67,8 @@ def cohort_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each test user's exported list disagrees with the one the model gives now."""
     model, test = serving_model(spark, data_dir)
-    old, audience = unpack(Tables(spark, data_dir).read("exported_lists")), test.audience()
-    return audits.list_drift(old, as_lists(model.recommend(audience)), audience)
+    old = unpack(Tables(spark, data_dir).read("exported_lists"))
+    return audits.list_drift(old, as_lists(model.recommend(test.audience())))
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ListTable(spark, scratch_folder(spark, "lists"))
     table.replace(Tables(spark, data_dir).read("exported_lists"))
     model, test = serving_model(spark, data_dir)
-    audience = test.audience()
-    table.upsert(pack(as_lists(model.recommend(audience)), audience))
+    table.upsert(pack(as_lists(model.recommend(test.audience()))))
     return table.read()
 
 

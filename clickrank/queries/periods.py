@@ -49,8 +49,7 @@ def item_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered user's age group, segment, sends, clicks and plain click rate."""
-    history = split_by_time(Tables(spark, data_dir).log()).history
-    return cohorts.user_profile(history.users, history.counts("user_id"))
+    return cohorts.user_profile(split_by_time(Tables(spark, data_dir).log()).history)
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

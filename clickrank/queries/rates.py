@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import sketches
-from clickrank.operators.features import attach_rates, send_features
+from clickrank.operators.features import attach_rates, profiled_pairs, send_features
 from clickrank.operators.rates import preferences_by_age, smoothed_ctr
 from clickrank.operators.statistics import stack_rate_tables
 from clickrank.plans.training import Holdout
@@ -69,7 +69,7 @@ def attach_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's category and price affinity, and whether user, age or global gave it."""
     holdout = Holdout.of(Tables(spark, data_dir).log())
     stats = holdout.statistics()
-    rates = attach_rates(stats.with_profiles(holdout.test.counts(*PAIR)), stats)
+    rates = attach_rates(profiled_pairs(holdout.test, stats), stats)
     return rates.select(*PAIR, *[name for f in FACETS for name in (f.user_feature, f.source)])
 
 

@@ -89,14 +89,13 @@ def clicked_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each feature's term in every recommendation."""
     model, test = serving_model(spark, data_dir)
-    return attribution.feature_contributions(model, model.recommend(test.audience()))
+    return attribution.feature_contributions(model, model.recommend_with_profiles(test.audience()))
 
 
 def signal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal, demographic and popularity shares of each test user's top ten."""
     model, test = serving_model(spark, data_dir)
-    audience = test.audience()
-    return attribution.signal_shares(model, model.recommend(audience), audience)
+    return attribution.signal_shares(model, model.recommend_with_profiles(test.audience()))
 
 
 def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

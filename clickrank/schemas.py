@@ -65,4 +65,6 @@ RATE_FEATURES = (
 SERVING_FEATURES = (*RATE_FEATURES, "cf_score")
 NUMERIC_FEATURES = (*SERVING_FEATURES, "svd_score")
 # Each label of these attributes is a 0/1 input named `<attribute>_<label>`.
-ATTRIBUTES = ("age_bucket", "category", "price_bucket")
+USER_ATTRIBUTES = ("age_bucket",)
+ITEM_ATTRIBUTES = ("category", "price_bucket")
+ATTRIBUTES = (*USER_ATTRIBUTES, *ITEM_ATTRIBUTES)

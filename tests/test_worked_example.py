@@ -163,14 +163,14 @@ def test_the_grid_equals_the_weighted_sum_of_the_features(model, every_pair):
 
 
 def test_signal_shares(model):
-    shares = signal_shares(model, model.recommend(model.users, k=2), model.users)
+    shares = signal_shares(model, model.recommend_with_profiles(model.users, k=2))
     warm = [("u1", 26, 8, 66), ("u2", 25, 8, 67), ("u3", 22, 7, 71)]
     assert_rows(shares, [*warm, ("u4", 0, 29, 71), ("u5", 0, 24, 76)])
 
 
 def test_zero_weights_give_neutral_shares(spark, stats):
     model = ClickModel(stats, Weights(frame(spark, schemas.WEIGHTS, [])))
-    shares = signal_shares(model, model.recommend(model.users), model.users)
+    shares = signal_shares(model, model.recommend_with_profiles(model.users))
     assert_rows(shares, [(user, 0, 50, 50) for user, _ in USERS])
 
 
