@@ -147,6 +147,4 @@ def _config(args: argparse.Namespace) -> ModelConfig:
 
 
 def _delivered_log(spark: SparkSession, args: argparse.Namespace) -> SendLog:
-    log = csv_files.read_delivery(spark, args.delivery)
-    validation.require_unique_ids(log.users, log.items)
-    return log
+    return validation.with_usable_dimensions(csv_files.read_delivery(spark, args.delivery))

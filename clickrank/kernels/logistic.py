@@ -7,7 +7,10 @@ import pyarrow as pa
 
 
 def partial_derivatives(
-    batches: Iterable[pa.RecordBatch], numeric: list[str], indicators: list[str], weights: np.ndarray
+    batches: Iterable[pa.RecordBatch],
+    numeric: list[str],
+    indicators: list[str],
+    weights: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     """Evaluate one model per row of `weights` on the batches, and emit the sums as numbered cells.
 

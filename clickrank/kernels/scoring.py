@@ -132,9 +132,9 @@ def top_users(block: Block, users: pa.RecordBatch, k: int) -> pa.RecordBatch:
     best = np.full((k, len(block.slots)), -np.inf)
     contenders = []
     for step in score_steps(block, users):
-        keys = step.rank_keys()
+        keys, scores = step.rank_keys(), step.fields["score"]
         rows, columns = cells = np.nonzero(keys > best[0])
-        contenders.append((rows + step.span.start, columns, keys[cells], step.fields["score"][cells]))
+        contenders.append((rows + step.span.start, columns, keys[cells], scores[cells]))
         changed = np.unique(columns)
         best[:, changed] = np.sort(np.vstack([best[:, changed], keys[:, changed]]), axis=0)[-k:]
     rows, columns, keys, scores = map(np.concatenate, zip(*contenders))
@@ -170,7 +170,8 @@ def scores_at(block: Block, users: pa.RecordBatch) -> pa.ListArray:
     picked = []
     for step in score_steps(block, users):
         rows, slots, _ = targets.entries(step.span)
-        picked.append([matrix[rows, block.column_of_slot[slots]] for matrix in step.fields.values()])
+        columns = block.column_of_slot[slots]
+        picked.append([matrix[rows, columns] for matrix in step.fields.values()])
     fields = {"target": targets.places(), **dict(zip(SCORE_FIELDS, np.hstack(picked)))}
     inside = block.column_of_slot[targets.columns] >= 0
     starts = np.concatenate([[0], inside.cumsum()])[targets.starts]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.scores import sql_double
 from clickrank.operators.features import attach_rates
 from clickrank.operators.scoring import ClickModel
+from clickrank.operators.weights import Weights
 from clickrank.schemas import (
     ATTRIBUTES,
     FACETS,
@@ -37,7 +38,7 @@ def feature_contributions(model: ClickModel, rankings: DataFrame) -> DataFrame:
     An attribute stands for its one active indicator. svd_score is listed if the model has factors.
     """
     numeric = SERVING_FEATURES if model.stats.factors is None else NUMERIC_FEATURES
-    sizes = _term_sizes(model)
+    sizes = _term_sizes(model.weights)
     terms = [f"{sizes[name]} AS {name}" for name in (*numeric, *ATTRIBUTES)]
     pairs = _recommended_pairs(model, rankings).where("item_id IS NOT NULL")
     return pairs.selectExpr(*PAIR, *terms).unpivot(PAIR, None, "feature", "contribution")
@@ -49,7 +50,7 @@ def signal_shares(model: ClickModel, rankings: DataFrame, keep: Sequence[str] =
     A cold user's tastes are really their age group's, so they count as demographic and the user
     has no personal share. The intercept counts towards popularity, once per item.
     """
-    sizes = _term_sizes(model)
+    sizes = _term_sizes(model.weights)
     sums = {name: " + ".join(sizes[term] for term in terms) for name, terms in FAMILIES.items()}
     borrowed = " + ".join(sizes[facet.user_feature] for facet in FACETS)
     per_pair = _recommended_pairs(model, rankings).selectExpr(
@@ -64,8 +65,8 @@ def signal_shares(model: ClickModel, rankings: DataFrame, keep: Sequence[str] =
         F.rint(F.try_divide(part, sum(parts)) * 100).cast("int") for part in parts
     )
     shares = zip((personal, demographic, 100 - personal - demographic), NEUTRAL_SHARES)
-    per_user = per_pair.groupBy("user_id", *keep).agg(*[share.alias(name) for share, name in shares])
-    return per_user.fillna(NEUTRAL_SHARES)
+    named = [share.alias(name) for share, name in shares]
+    return per_pair.groupBy("user_id", *keep).agg(*named).fillna(NEUTRAL_SHARES)
 
 
 def _recommended_pairs(model: ClickModel, rankings: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _recommended_pairs(model: ClickModel, rankings: DataFrame) -> DataFrame:
     return model.weights.attach(attach_rates(pairs, model.stats), *ATTRIBUTES)
 
 
-def _term_sizes(model: ClickModel) -> dict[str, str]:
+def _term_sizes(weights: Weights) -> dict[str, str]:
     """SQL for the size of each numeric feature's and each attribute's term."""
-    numeric = {name: f"abs({sql_double(model.weights[name])} * {name})" for name in NUMERIC_FEATURES}
+    numeric = {name: f"abs({sql_double(weights[name])} * {name})" for name in NUMERIC_FEATURES}
     return numeric | {attribute: f"abs({attribute}_weight)" for attribute in ATTRIBUTES}

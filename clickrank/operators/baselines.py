@@ -21,7 +21,7 @@ def popularity_chart(items: DataFrame, item_counts: DataFrame) -> DataFrame:
     counted = items.join(item_counts, "item_id", "left").selectExpr(
         "item_id", "coalesce(clicks, 0) AS score", "-coalesce(clicks, 0) AS descending"
     )
-    numbered = number_rows(counted, ["descending", "item_id"], "place", counted=items.count())
+    numbered = number_rows(counted, ["descending", "item_id"], "place", at_most=items.count())
     return materialize(numbered.drop("descending"), "chart")
 
 

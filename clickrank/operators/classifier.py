@@ -47,7 +47,7 @@ class Variant:
     def uses(self, vocabulary: Vocabulary) -> np.ndarray:
         """A flag for each place in the weight vector: intercept, numeric features, then labels."""
         labels = [name for name in sorted(ATTRIBUTES) for _ in range(vocabulary.sizes[name])]
-        return np.array([name not in self.dropped for name in (INTERCEPT, *NUMERIC_FEATURES, *labels)])
+        return np.isin([INTERCEPT, *NUMERIC_FEATURES, *labels], self.dropped, invert=True)
 
 
 def fit_click_models(
@@ -65,7 +65,8 @@ def fit_click_models(
         place = F.col("position") + FIRST_INDICATOR
         examples = vocabulary.encode(examples, attribute, place, f"{attribute}_input")
     indicators = [F.col(f"{attribute}_input").alias(attribute) for attribute in ATTRIBUTES]
-    encoded = materialize(examples.select("imps", "clicks", *NUMERIC_FEATURES, *indicators), "examples")
+    encoded = examples.select("imps", "clicks", *NUMERIC_FEATURES, *indicators)
+    encoded = materialize(encoded, "examples")
     imps, clicks = encoded.agg(total("imps"), total("clicks")).first()
     if not 0 < clicks < imps:
         return []
@@ -149,7 +150,10 @@ def _fit_by_mllib(
     )
     # A null label gets the last place, which the encoder leaves out.
     places = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-    codes = [F.coalesce(name, F.lit(width)).cast("double").alias(name, metadata=places) for name in attributes]
+    codes = [
+        F.coalesce(name, F.lit(width)).cast("double").alias(name, metadata=places)
+        for name in attributes
+    ]
     rows = encoded.select(*numeric, *codes, F.inline(outcomes)).where(F.col("sends") > 0)
     for name in attributes:
         rows = OneHotEncoder(inputCol=name, outputCol=f"{name}_vector").fit(rows).transform(rows)

@@ -38,7 +38,8 @@ def user_profile(history: SendLog) -> DataFrame:
 def with_segment(users: DataFrame, history_counts: DataFrame) -> DataFrame:
     """Add `segment` to rows with a unique user_id, given the `imps` of each in history."""
     past = history_counts.select("user_id", F.col("imps").alias("history_imps"))
-    return users.join(past, "user_id", "left").select(*users.columns, segment(F.col("history_imps")))
+    counted = users.join(past, "user_id", "left")
+    return counted.select(*users.columns, segment(F.col("history_imps")))
 
 
 def matched_items(lists: DataFrame, test: SendLog) -> DataFrame:
@@ -53,11 +54,11 @@ def matched_items(lists: DataFrame, test: SendLog) -> DataFrame:
     )
 
 
-def assign_cohorts(lists: DataFrame, history: SendLog, test: SendLog) -> DataFrame:
+def assign_cohorts(lists: DataFrame, history_counts: DataFrame, test: SendLog) -> DataFrame:
     """Per test user: `segment`, `outcome` ("hit" or "miss") of their whole list, `is_clicker`."""
     hit = F.arrays_overlap(or_empty("items"), "clicked_items")
     users = test.activity().join(lists, "user_id", "left")
-    return with_segment(users, history.counts("user_id")).select(
+    return with_segment(users, history_counts).select(
         "user_id",
         "segment",
         F.when(hit, "hit").otherwise("miss").alias("outcome"),

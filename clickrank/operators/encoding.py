@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.joins import join_small
@@ -28,24 +28,23 @@ class Catalog:
     @classmethod
     def of(cls, items: DataFrame) -> "Catalog":
         size = items.count()
-        numbered = number_rows(items, ["item_id"], "slot", counted=size)
+        numbered = number_rows(items, ["item_id"], "slot", at_most=size)
         slotted = numbered.withColumn("slot", F.col("slot").cast("int"))
-        codes = {
-            facet.code: F.expr(
-                f"nvl2({facet.attribute}, min(slot) OVER (PARTITION BY {facet.attribute}), NULL)"
-            ) + n * size
-            for n, facet in enumerate(FACETS)
-        }
-        return cls(materialize(slotted.withColumns(codes), "catalog"), size)
+        for n, facet in enumerate(FACETS):
+            first_slot = F.min("slot").over(Window.partitionBy(facet.attribute))
+            code = F.when(F.col(facet.attribute).isNotNull(), first_slot + n * size)
+            slotted = slotted.withColumn(facet.code, code)
+        return cls(materialize(slotted, "catalog"), size)
 
     def labels(self, facet: Facet) -> DataFrame:
-        """One row per label of the facet, with its `code`, which stems from its first item's slot."""
+        """The facet's labels with their `code`, each taken from the item that it stems from."""
         first_items = self.items.where(f"try_mod({facet.code}, {self.size}) = slot")
         return first_items.selectExpr(f"{facet.code} AS code", facet.attribute)
 
     def with_slots(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add the slot and the named attributes of each row's item. Unknown items are dropped."""
-        return join_small(rows, self.items.select("item_id", "slot", *attributes), "item_id", "inner")
+        slots = self.items.select("item_id", "slot", *attributes)
+        return join_small(rows, slots, "item_id", "inner")
 
     def with_ids(self, rows: DataFrame, slot: str = "slot", name: str = "item_id") -> DataFrame:
         """Add `name`, the id of the item whose slot is in the column `slot`."""
@@ -53,11 +52,6 @@ class Catalog:
         return join_small(rows, ids, slot, "inner")
 
 
-def indicator_name(attribute: Column | str, label: Column) -> Column:
-    """The name of a label's 0/1 input; null for a null label."""
-    return F.concat(F.lit(attribute), F.lit("_"), label)
-
-
 def id_index(users: DataFrame, items: DataFrame) -> DataFrame:
     """`kind`, `id` and `idx`: every id's position from 0 within its kind, in byte order."""
 
@@ -80,7 +74,7 @@ def label_counts(users: DataFrame, items: DataFrame) -> DataFrame:
         labels.where(F.col("label").isNotNull())
         .groupBy("attribute", "label")
         .agg(F.count("*").alias("members"))
-        .withColumn("feature", indicator_name(F.col("attribute"), F.col("label")))
+        .withColumn("feature", F.concat_ws("_", "attribute", "label"))
     )
 
 

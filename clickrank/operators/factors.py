@@ -17,6 +17,8 @@ from clickrank.operators.similarity import column_products
 
 # Singular values below this share of the largest are rounding noise.
 NEGLIGIBLE = 1e-6
+# Eigenvalues below this share of the largest lose digits that matter.
+DWARFED = 1e-5
 
 
 @dataclass(frozen=True)
@@ -97,14 +99,29 @@ def _from_products(products: DataFrame, size: int, rank: int) -> tuple[np.ndarra
     gram[slot, other] = gram[other, slot] = dot
     # Leaving out the items without a click keeps their loadings at exactly 0.
     clicked = np.flatnonzero(gram.diagonal())
-    squares, vectors = np.linalg.eigh(gram[np.ix_(clicked, clicked)])
-    sigma = np.sqrt(np.maximum(squares[::-1][:rank], 0))
+    squares, vectors = _eigenpairs(gram[np.ix_(clicked, clicked)], rank)
+    sigma = np.sqrt(np.maximum(squares, 0))
     sigma = sigma[sigma >= NEGLIGIBLE * sigma.max(initial=0)]
     loadings = np.zeros((size, len(sigma)))
-    loadings[clicked] = vectors[:, ::-1][:, : len(sigma)]
+    loadings[clicked] = vectors[:, : len(sigma)]
     return sigma, loadings
 
 
+def _eigenpairs(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `rank` largest eigenvalues and their vectors.
+
+    The solver's error is relative to the largest value, which one endlessly repeated click can
+    make enormous. Values that it dwarfs are solved for again in the space of their own vectors.
+    """
+    squares, vectors = np.linalg.eigh(gram)
+    dwarfed = np.count_nonzero(squares < DWARFED * squares.max(initial=0))
+    if dwarfed > len(squares) - rank:
+        basis = vectors[:, :dwarfed]
+        squares[:dwarfed], rotation = np.linalg.eigh(basis.T @ gram @ basis)
+        vectors[:, :dwarfed] = basis @ rotation
+    return squares[::-1][:rank], vectors[:, ::-1][:, :rank]
+
+
 def _by_lanczos(matrix: ClickMatrix, rank: int) -> tuple[np.ndarray, np.ndarray]:
     size = matrix.catalog.size
     rows = matrix.rows.where(F.size("clicked") > 0).select("clicked")

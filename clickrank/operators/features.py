@@ -9,12 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clickrank.functions.scores import sql_double
-from clickrank.operators.encoding import ITEM_ATTRIBUTES
 from clickrank.operators.grid import ScoreGrid
 from clickrank.operators.joins import join_small, lookup
 from clickrank.operators.log import SendLog
 from clickrank.operators.statistics import Statistics
-from clickrank.schemas import ATTRIBUTES, FACETS, NUMERIC_FEATURES, PAIR, STATISTIC_KEYS
+from clickrank.schemas import ATTRIBUTES, FACETS, NUMERIC_FEATURES, PAIR
 
 
 def attach_counts(profiled: DataFrame, stats: Statistics) -> DataFrame:

@@ -75,7 +75,8 @@ class ScoreGrid:
 
     def top_items(self, users: DataFrame, k: int) -> DataFrame:
         """Add `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
-        best = self._per_user(users, [], partial(scoring.top_items, k=k), f"item_id string, {SCORES}")
+        kernel = partial(scoring.top_items, k=k)
+        best = self._per_user(users, [], kernel, f"item_id string, {SCORES}")
         ranked = F.col("entries") if self._block_count == 1 else best_first(F.col("entries"), k)
         return best.withColumn("ranked", ranked).drop("entries")
 
@@ -149,11 +150,10 @@ class ScoreGrid:
             return pa.record_batch({"user_id": batch["user_id"], "entries": kernel(block, batch)})
 
         users = materialize(users, "users")
-        parts = self._by_block(
-            users.select("user_id", *USER_SIDE, *inputs), with_ids, f"user_id string, entries {result}"
-        )
-        entries = parts.groupBy("user_id").agg(F.flatten(F.collect_list("entries")).alias("entries"))
-        return users.join(entries, "user_id")
+        shown = users.select("user_id", *USER_SIDE, *inputs)
+        parts = self._by_block(shown, with_ids, f"user_id string, entries {result}")
+        entries = F.flatten(F.collect_list("entries")).alias("entries")
+        return users.join(parts.groupBy("user_id").agg(entries), "user_id")
 
     def _over_users(self, users: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
         """The rows that the kernel makes from every block and every batch of users."""

@@ -46,7 +46,7 @@ def well_formed_sends(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """`parse_lines` with the ids checked too, and each line's `outcome`, one of `OUTCOMES`."""
     parsed = parse_lines(lines)
-    unknown = F.when(~F.col("known_user"), "unknown_user").when(~F.col("known_item"), "unknown_item")
+    unknown = F.expr("if(known_user, if(known_item, NULL, 'unknown_item'), 'unknown_user')")
     outcome = (
         F.when(F.col("reason").isin(*SKIP_REASONS), "skipped")
         .when(F.col("reason").isNotNull(), "malformed")

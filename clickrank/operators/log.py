@@ -104,7 +104,8 @@ class SendLog:
         attributes = [column for column in dimension.columns if column in wanted]
         if self.validated and not attributes:
             return rows
-        return _join(rows, dimension.select(key, *attributes), "inner" if attributes else "left_semi")
+        how = "inner" if attributes else "left_semi"
+        return _join(rows, dimension.select(key, *attributes), how)
 
 
 def _join(rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:

@@ -21,7 +21,7 @@ def ground_truth(test: SendLog) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("imps").alias("imps"), F.sort_array(F.collect_list(clicked)).alias("clicked"))
     )
-    repeats = F.transform("clicked", lambda c: F.array_repeat(c["item_id"], c["clicks"].cast("int")))
+    repeats = F.expr("transform(clicked, pair -> array_repeat(pair.item_id, int(pair.clicks)))")
     return per_user.select(
         "user_id",
         "imps",
@@ -60,7 +60,7 @@ def mean_metrics(per_user: DataFrame) -> DataFrame:
 def mean_metrics_by_segment(per_user: DataFrame, history_counts: DataFrame) -> DataFrame:
     """`mean_metrics` for the segments "all", "warm" and "cold", even if they are empty."""
     members = {"all": F.lit(True)} | {name: F.col("segment") == name for name in SEGMENTS}
-    rows = [F.struct(F.lit(name).alias("segment"), *_means(inside)) for name, inside in members.items()]
+    rows = [F.struct(F.lit(name).alias("segment"), *_means(members[name])) for name in members]
     segmented = with_segment(per_user, history_counts)
     return segmented.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 

@@ -11,36 +11,35 @@ from clickrank.sources.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, counted: int | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    at_most: int | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add `name`, each row's position from 0 in ascending `order`, without gaps.
 
     Ranges of the order are sorted in parallel and shifted by the sizes of the ranges before them.
-    Rows that were `counted` and found to be few are numbered in one task instead.
+    If `at_most` shows that the rows are few, one task does it all. With `copies`, a row takes as
+    many positions as that column says, and gets the first of them.
     """
-    if counted is not None and counted <= Limit.TASK_ROWS.of(rows.sparkSession):
-        ordered = rows.repartition(1).sortWithinPartitions(*order)
-        return ordered.withColumn(name, F.monotonically_increasing_id())
+    if at_most is not None and at_most <= Limit.TASK_ROWS.of(rows.sparkSession):
+        return _count_within_partitions(rows.coalesce(1), order, name, copies).drop("_range")
 
     # The input partition breaks ties, so a flood of identical rows spans several ranges. Range
     # bounds come from a sample, so the ranges are stored before they are read twice.
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        ),
-        "ranges",
-    )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    shift = sum_before("size", Window.orderBy("_range")) - F.col("first")
-    one_row_per_range = sizes.select("_range", shift.alias("_shift"))
-    return ranged.join(F.broadcast(one_row_per_range), "_range").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    ranged = materialize(_count_within_partitions(ranged, order, name, copies), "ranges")
+    size = F.sum(copies) if copies else F.count("*")
+    one_row_per_range = (
+        ranged.groupBy("_range")
+        .agg(size.alias("size"), F.min(name).alias("first"))
+        .withColumn("_shift", sum_before("size", Window.orderBy("_range")) - F.col("first"))
+        .select("_range", "_shift")
     )
+    shifted = ranged.join(F.broadcast(one_row_per_range), "_range")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def sum_before(column: str, window: WindowSpec) -> Column:
@@ -59,3 +58,14 @@ def rank_within(
     window = Window.partitionBy(group).orderBy(rank_key(F.col(score)).desc(), tie_break)
     ranked = rows.withColumn("rank", F.row_number().over(window))
     return ranked if k is None else ranked.where(F.col("rank") <= k)
+
+
+def _count_within_partitions(
+    rows: DataFrame, order: Sequence[str], name: str, copies: str | None
+) -> DataFrame:
+    """Add `_range`, the partition, and `name`, which runs without gaps within each partition."""
+    rows = rows.withColumn("_range", F.spark_partition_id())
+    if copies:
+        window = Window.partitionBy("_range").orderBy(*order)
+        return rows.withColumn(name, sum_before(copies, window))
+    return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
-from clickrank.functions.lists import join_ids, or_empty
+from clickrank.functions.lists import join_ids
 from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.cohorts import profile_columns
 from clickrank.operators.features import for_each_send
 from clickrank.operators.joins import constant_table, join_small
 from clickrank.operators.log import SendLog
-from clickrank.operators.ranking import as_lists, by_rank
+from clickrank.operators.ranking import by_rank
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import SPLIT_NAMES, Splits
 from clickrank.schemas import ITEM_ATTRIBUTES, PAIR
@@ -73,7 +73,9 @@ def item_status(splits: Splits) -> DataFrame:
     """Every item with its sends in history and in test. It is "new" until history has one."""
     in_test = F.col("split") == "test"
     sends = splits.labelled().aggregate(
-        ["item_id"], F.count_if(~in_test).alias("history_imps"), F.count_if(in_test).alias("test_imps")
+        ["item_id"],
+        F.count_if(~in_test).alias("history_imps"),
+        F.count_if(in_test).alias("test_imps"),
     )
     return splits.log.items.join(sends, "item_id", "left").select(
         "item_id",
@@ -100,7 +102,7 @@ def recommendation_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH
         *ITEM_ATTRIBUTES,
         (100 * sigmoid(F.col("score"))).alias("confidence_pct"),
         _status(F.col("item_imps")),
-        F.array_contains(or_empty("clicked_items"), F.col("item_id")).alias("hit"),
+        F.array_contains("clicked_items", F.col("item_id")).alias("hit"),
     )
 
 
@@ -128,7 +130,8 @@ def user_drilldown(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> Da
             "n_hits": F.size(F.array_intersect(items, "clicked_items")).cast("long"),
         }
     )
-    about_user, about_test = ["age_bucket", *profile, "recommended_items"], ["test_clicks", "n_hits"]
+    about_user = ["age_bucket", *profile, "recommended_items"]
+    about_test = ["test_clicks", "n_hits"]
     shares = signal_shares(model, rankings, keep=about_user + about_test)
     return shares.select("user_id", *about_user, *NEUTRAL_SHARES, *about_test)
 

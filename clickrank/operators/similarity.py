@@ -35,10 +35,9 @@ def cosine_similarity(
 
 def both_directions(similarity: DataFrame, catalog: Catalog) -> DataFrame:
     """The triangle of `cosine_similarity` as ordered pairs of item_id and other_id."""
-    slot, other = F.col("slot"), F.col("other_slot")
-    directions = F.array(F.struct(slot, other), F.struct(other.alias("slot"), slot.alias("other_slot")))
-    pairs = similarity.select(
-        F.inline(F.slice(directions, 1, F.when(slot == other, 1).otherwise(2))),
+    forward, mirrored = "struct(slot, other_slot)", "struct(other_slot AS slot, slot AS other_slot)"
+    pairs = similarity.selectExpr(
+        f"inline(if(slot = other_slot, array({forward}), array({forward}, {mirrored})))",
         *similarity.drop("slot", "other_slot").columns,
     )
     return _with_ids(pairs, catalog)

@@ -1,6 +1,6 @@
 """Estimates from fixed-size, mergeable summaries, in one pass and without a wide shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, ModelConfig
@@ -8,8 +8,10 @@ from clickrank.operators.log import SendLog
 
 # 2 ** 13 HyperLogLog registers give a relative standard error of about 1.1%.
 REGISTER_BITS = 13
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within about 0.02% of its true rank.
+QUANTILE_K = 16_384
+MERGE_SHARDS = 1024
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def reach(log: SendLog) -> DataFrame:
@@ -40,9 +42,24 @@ def reach(log: SendLog) -> DataFrame:
 
 
 def split_cutoffs(log: SendLog, config: ModelConfig = DEFAULTS) -> DataFrame:
-    """The estimated times at which "p2" and "test" start, and the exact number of valid rows."""
+    """The estimated times at which "p2" and "test" start, and the exact number of valid rows.
+
+    The tasks' sketches are merged in two steps, so that no task has to read all of them.
+    """
     shares = {"p2": config.history_share * config.p1_share, "test": config.history_share}
-    times = F.percentile_approx("ts", list(shares.values()), QUANTILE_ACCURACY)
-    summary = log.valid().agg(times.alias("times"), F.count("*").alias("n_valid"))
-    cutoffs = F.explode(F.map_from_arrays(F.lit(list(shares)), "times"))
-    return summary.select(cutoffs.alias("split", "starts_at"), "n_valid")
+    micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, ts)")
+    shards = (
+        log.valid()
+        .withColumn("shard", F.spark_partition_id() % MERGE_SHARDS)
+        .groupBy("shard")
+        .agg(F.kll_sketch_agg_bigint(micros, QUANTILE_K).alias("times"), F.count("*").alias("n"))
+    )
+    times = F.kll_merge_agg_bigint("times", QUANTILE_K).alias("times")
+    merged = shards.agg(times, F.sum("n").alias("n_valid")).where("n_valid > 0")
+
+    def cutoff(split: str, share: float) -> Column:
+        quantile = F.kll_sketch_get_quantile_bigint("times", F.lit(share))
+        starts_at = F.timestamp_add("MICROSECOND", quantile, F.expr(EPOCH))
+        return F.struct(F.lit(split).alias("split"), starts_at.alias("starts_at"))
+
+    return merged.select(F.inline(F.array(*[cutoff(*item) for item in shares.items()])), "n_valid")

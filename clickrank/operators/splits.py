@@ -1,7 +1,7 @@
 """Exact cuts of the log by time, found without sorting it.
 
 A count per day locates the day of each cut, and only those days are ordered to find the row at
-the cut. A period is then a filter on the unsorted log, which reaches the Parquet scan.
+the cut. A period is then a plain filter on the unsorted log.
 """
 
 import math
@@ -86,7 +86,8 @@ class Splits:
         """The named periods in one scan, with each row's period in the column `split`."""
         filters = {name: self._filter(self.positions[name]) for name in names}
         label = F.coalesce(*[F.when(inside, name) for name, inside in filters.items()])
-        rows = self.log.rows.where(reduce(operator.or_, filters.values())).withColumn("split", label)
+        rows = self.log.rows.where(reduce(operator.or_, filters.values()))
+        rows = rows.withColumn("split", label)
         for name in names:
             for copies in self._divided_copies(self.positions[name]):
                 rows = rows.unionByName(copies.withColumn("split", F.lit(name)))
@@ -156,25 +157,29 @@ def _positions_by_day(log: SendLog) -> dict[int, range]:
 
 def _find_cuts(log: SendLog, days: dict[int, range], positions: set[int]) -> dict[int, Cut]:
     """Order only the days that hold the positions, and pick the send at each position."""
-    day_of = {position: day for day, span in days.items() for position in positions if position in span}
+    day_of = {p: day for day, span in days.items() for p in positions if p in span}
     chosen = sorted(set(day_of.values()))
     # The rows that lie before a position but on days that are not ordered.
     skipped = {
         position: days[day].start - sum(len(days[other]) for other in chosen if other < day)
         for position, day in day_of.items()
     }
-    rows = log.where(reduce(operator.or_, map(_sent_on, chosen))).valid()
-    sends = (
-        number_rows(rows, LOG_ORDER, "pos", counted=sum(len(days[day]) for day in chosen))
-        .groupBy(*LOG_ORDER)
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-        .where(" OR ".join(f"{p - skipped[p]} BETWEEN first AND last" for p in positions))
+    sends = log.where(reduce(operator.or_, map(_sent_on, chosen))).valid()
+    numbered = number_rows(
+        sends.groupBy(*LOG_ORDER).agg(F.count("*").alias("copies")),
+        LOG_ORDER,
+        "first",
+        at_most=sum(len(days[day]) for day in chosen),
+        copies="copies",
     )
+    at_a_cut = " OR ".join(f"{p - skipped[p]} - first BETWEEN 0 AND copies - 1" for p in positions)
+    found = numbered.where(at_a_cut).withColumn("ts", F.col("ts").cast("string"))
     cuts = {}
-    for *send, first, last in sends.withColumn("ts", F.col("ts").cast("string")).collect():
+    for *send, copies, first in found.collect():
         for position, shift in skipped.items():
-            if first <= position - shift <= last:
-                cuts[position] = Cut(*send, copies=range(first + shift, last + shift + 1))
+            filled = range(first + shift, first + shift + copies)
+            if position in filled:
+                cuts[position] = Cut(*send, copies=filled)
     return cuts
 
 

@@ -29,8 +29,8 @@ def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataF
 
 def with_broken_rules(log: SendLog) -> DataFrame:
     """Every row of the log with `rules`, the `LOG_RULES` that it breaks; null for a valid row."""
-    names = ", ".join(f"if({broken}, array('{rule}'), array())" for rule, broken in LOG_RULES.items())
-    rules = f"if({' OR '.join(LOG_RULES.values())}, concat({names}), NULL) AS rules"
+    names = [f"if({broken}, array('{rule}'), array())" for rule, broken in LOG_RULES.items()]
+    rules = f"if({' OR '.join(LOG_RULES.values())}, {' || '.join(names)}, NULL) AS rules"
     return with_known_ids(log.rows, log.users, log.items).selectExpr(*SEND_COLUMNS, rules)
 
 
@@ -62,7 +62,10 @@ def _check_dimension(table: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def _one_row_per_rule(tallies: DataFrame, table_name: str, counts: dict[str, Column]) -> DataFrame:
-    rules = [F.struct(F.lit(rule).alias("rule"), n.alias("violations")) for rule, n in counts.items()]
+    rules = [
+        F.struct(F.lit(rule).alias("rule"), count.alias("violations"))
+        for rule, count in counts.items()
+    ]
     return tallies.agg(F.array(*rules).alias("counts"), total("n_rows")).select(
         F.lit(table_name).alias("table_name"), F.inline("counts"), "n_rows"
     )

@@ -10,7 +10,7 @@ from clickrank.operators.joins import empty_table
 from clickrank.operators.ranking import as_lists, pack
 from clickrank.plans.evaluation import METRICS_SCHEMA, holdout_metrics
 from clickrank.plans.training import Holdout, train
-from clickrank.plans.validation import require_unique_ids, validate
+from clickrank.plans.validation import validate, with_usable_dimensions
 from clickrank.schemas import PACKED_LISTS
 from clickrank.sources.csv_files import LISTS_CSV, read_delivery, write_export
 from clickrank.sources.scratch import materialize
@@ -40,8 +40,7 @@ def train_recommend_export(
     replace the previous ones together, and only once both are written. If no model can be trained,
     both are empty.
     """
-    delivery = read_delivery(spark, input_folder)
-    require_unique_ids(delivery.users, delivery.items)
+    delivery = with_usable_dimensions(read_delivery(spark, input_folder))
     checked = validate(delivery, f"{output_folder}/validation")
     logger.info("Set aside %d invalid sends", checked.quarantine.count())
 
@@ -56,4 +55,5 @@ def train_recommend_export(
 
     export = write_export(packed, output_folder, metrics=metrics)
     csv_path = export.path(LISTS_CSV.file_name)
-    return BatchResult(csv_path, LISTS_CSV.read(spark, csv_path), export.read("metrics", METRICS_SCHEMA))
+    stored_metrics = export.read("metrics", METRICS_SCHEMA)
+    return BatchResult(csv_path, LISTS_CSV.read(spark, csv_path), stored_metrics)

@@ -10,7 +10,7 @@ from clickrank.operators import cohorts, reports
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.joins import empty_table
 from clickrank.operators.log import SendLog
-from clickrank.operators.ranking import unpack
+from clickrank.operators.ranking import as_lists, unpack
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout, train
@@ -26,7 +26,20 @@ def cohort_dashboard(
     """Hit rate and lift, for warm and cold test users, of the exported CSV at `export_path`."""
     lists = unpack(read_export(log.spark, export_path))
     splits = split_by_time(log, config)
-    return cohorts.hit_rates(cohorts.assign_cohorts(lists, splits.history, splits.test), baselines)
+    members = cohorts.assign_cohorts(lists, splits.history.counts("user_id"), splits.test)
+    return cohorts.hit_rates(members, baselines)
+
+
+def live_hit_rates(
+    model: ClickModel,
+    test: SendLog,
+    k: int = LIST_LENGTH,
+    baselines: Mapping[str, float] = cohorts.LIFT_BASELINES,
+) -> DataFrame:
+    """`cohort_dashboard` for the lists that the model gives now, before any are exported."""
+    lists = as_lists(model.recommend(test.clicks().audience(), k))
+    members = cohorts.assign_cohorts(lists, model.stats.user_counts, test)
+    return cohorts.hit_rates(members, baselines)
 
 
 def customer_view(

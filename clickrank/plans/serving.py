@@ -16,17 +16,21 @@ from clickrank.sources.model_store import has_model, load_model, save_model
 
 
 def ensure_serving_model(
-    log: SendLog, weights: Weights, folder: str, config: ModelConfig = DEFAULTS
+    log: SendLog,
+    weights: Weights,
+    folder: str,
+    config: ModelConfig = DEFAULTS,
+    with_factors: bool = False,
 ) -> None:
     """Save statistics of the whole log with the weights, unless the folder has a complete model.
 
     A job that stopped after saving therefore resumes without refitting. Use a new folder for each
-    refresh of the model.
+    refresh of the model. Trained weights include svd_score, and so need `with_factors`.
     """
     if has_model(log.spark, folder):
         return
     stats = fit_statistics(log, Catalog.of(log.items), config.smoothing)
-    if weights["svd_score"]:
+    if with_factors:
         stats = stats.with_factors(config.svd_rank)
     save_model(ClickModel(stats, weights), folder)
 
@@ -61,7 +65,8 @@ class ListTable:
             .otherwise("updated")
         )
         latest = F.coalesce("new", "old")["recommended_items"].alias("recommended_items")
-        self._store(old.join(new, "user_id", "full").select("user_id", latest, action.alias("action")))
+        both = old.join(new, "user_id", "full")
+        self._store(both.select("user_id", latest, action.alias("action")))
 
     def read(self) -> DataFrame:
         """The lists, with the `action` that the last change took on each."""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, ModelConfig
@@ -62,11 +61,8 @@ class Holdout:
         return ClickMatrix.of(period or self.history, self.catalog)
 
     def model_with(self, weights: Weights) -> ClickModel:
-        """A model from the history and given weights, which needs no training."""
-        stats, svd_weight = run_together(
-            self.history.spark, self.statistics, lambda: weights["svd_score"]
-        )
-        return ClickModel(stats.with_factors(self.config.svd_rank) if svd_weight else stats, weights)
+        """A model of the history with given weights, which needs no training and no factors."""
+        return ClickModel(self.statistics(), weights)
 
 
 def train_variants(holdout: Holdout, variants: Sequence[Variant]) -> list[ClickModel]:

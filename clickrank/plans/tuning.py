@@ -37,7 +37,8 @@ def tune_smoothing(holdout: Holdout, betas: Sequence[float] = (1, 2, 5, 10, 20))
     # Groups with equal counts get equal rates, so they are merged before the settings fan out.
     outcomes = (
         pairs.unpivot(["imps", "clicks"], list(STATISTIC_KEYS), "statistic", "seen")
-        .groupBy("statistic", F.col("seen.imps").alias("past_imps"), F.col("seen.clicks").alias("past_clicks"))
+        .selectExpr("*", "seen.imps AS past_imps", "seen.clicks AS past_clicks")
+        .groupBy("statistic", "past_imps", "past_clicks")
         .agg(F.sum("imps").alias("imps"), F.sum("clicks").alias("clicks"))
     )
 
@@ -52,7 +53,8 @@ def tune_smoothing(holdout: Holdout, betas: Sequence[float] = (1, 2, 5, 10, 20))
         )
 
     results = F.array(*[judged(*setting) for setting in product(betas, ZERO_CLICK_RULES)])
-    return outcomes.groupBy("statistic").agg(results.alias("results")).select("statistic", F.inline("results"))
+    errors = outcomes.groupBy("statistic").agg(results.alias("results"))
+    return errors.select("statistic", F.inline("results"))
 
 
 def tune_regularization(
@@ -78,14 +80,14 @@ def tune_regularization(
         F.count_if(held & clicked).alias("held_clicks"),
     )
     examples = materialize(pair_features(pairs, stats), "examples")
+    fitting, validation = examples.where("imps > 0"), examples.where("held_imps > 0")
     variants = [Variant(c) for c in strengths]
-    fitted = fit_click_models(examples.where("imps > 0"), vocabulary, variants, config.max_iterations)
+    fitted = fit_click_models(fitting, vocabulary, variants, config.max_iterations)
     if not fitted:
-        return empty_table(
-            spark, "c double, train_rows bigint, validation_rows bigint, log_loss double, best boolean"
-        )
+        sizes = "train_rows bigint, validation_rows bigint"
+        return empty_table(spark, f"c double, {sizes}, log_loss double, best boolean")
 
-    validation, results = examples.where("held_imps > 0"), []
+    results = []
     for n, (c, weights) in enumerate(zip(strengths, fitted)):
         validation = with_logit(validation, weights, f"logit_{n}")
         loss = log_loss(F.col(f"logit_{n}"), F.col("held_imps"), F.col("held_clicks"))
@@ -147,4 +149,4 @@ def _with_best(candidates: DataFrame, *lowest_wins: Column) -> DataFrame:
     """Add `best` to one row per candidate setting; it is true for exactly one."""
     entry = F.struct(F.struct(*lowest_wins), F.struct(*candidates.columns).alias("candidate"))
     ordered = candidates.agg(F.sort_array(F.collect_list(entry))["candidate"].alias("ordered"))
-    return ordered.select(F.posexplode("ordered")).select("col.*", (F.col("pos") == 0).alias("best"))
+    return ordered.select(F.posexplode("ordered")).selectExpr("col.*", "pos = 0 AS best")

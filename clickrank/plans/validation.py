@@ -51,14 +51,18 @@ def validate(log: SendLog, folder: str, strict: bool = False) -> Validated:
     return Validated(replace(log, rows=valid, validated=True), quarantine, violations)
 
 
-def require_unique_ids(users: DataFrame, items: DataFrame) -> None:
-    """Raise `InvalidInput` on a null or repeated id, which would multiply rows in every join."""
+def with_usable_dimensions(log: SendLog) -> SendLog:
+    """Leave out users and items without an id, which no send can refer to.
+
+    A repeated id would multiply rows in every join, and raises `InvalidInput`.
+    """
+    users, items = log.users.dropna(subset="user_id"), log.items.dropna(subset="item_id")
     _require_none(dimension_violations(users, items), "bad_key")
+    return replace(log, users=users, items=items)
 
 
 def _require_none(violations: DataFrame, *rules: str) -> None:
     broken = violations.where(F.col("rule").isin(*rules) & (F.col("violations") > 0)).collect()
     if broken:
-        raise InvalidInput(
-            "; ".join(f"{row.table_name}: {row.violations} rows break '{row.rule}'" for row in broken)
-        )
+        problems = [f"{row.table_name}: {row.violations} rows break '{row.rule}'" for row in broken]
+        raise InvalidInput("; ".join(problems))

@@ -54,7 +54,7 @@ def matched_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test user's cohort, warm or cold and hit or miss, with that cohort's size."""
     lists, splits = _lists_and_splits(spark, data_dir)
-    members = cohort_operators.assign_cohorts(lists, splits.history, splits.test)
+    members = cohort_operators.assign_cohorts(lists, splits.history.counts("user_id"), splits.test)
     return cohort_operators.with_cohort_size(members)
 
 

@@ -1,6 +1,13 @@
 """What the queries about exported lists return, in SQL."""
 
-from clickrank.queries.shared_sql import EXPORTED, SERVING, SPLITS, metrics_of
+from clickrank.queries.shared_sql import (
+    EXPORTED,
+    HIT_RATES,
+    SERVING,
+    SPLITS,
+    members_by,
+    metrics_of,
+)
 
 READ_RECOMMENDATIONS = f"WITH {EXPORTED} FROM exported"
 
@@ -37,28 +44,11 @@ SELECT user_id, list(item_id ORDER BY item_id) AS matched, count(*) AS n_hits
 FROM test_clicks SEMI JOIN exported USING (user_id, item_id) GROUP BY user_id
 """
 
-_MEMBERS = f"""{SPLITS}, {EXPORTED},
-winners AS (SELECT user_id FROM test_clicks JOIN exported USING (user_id, item_id)),
-members AS (
-    SELECT user_id, segment, if(user_id IN (FROM winners), 'hit', 'miss') AS outcome,
-           clicks > 0 AS is_clicker
-    FROM audience
-)"""
-
-COHORTS = f"""{_MEMBERS}
+COHORTS = f"""{SPLITS}, {EXPORTED}, {members_by("exported")}
 SELECT *, count(*) OVER (PARTITION BY segment, outcome) AS cohort_size FROM members
 """
 
-COHORT_DASHBOARD = f"""{_MEMBERS}
-SELECT clickers_only, name AS segment, count(user_id) AS users,
-       count(*) FILTER (outcome = 'hit') AS hits, users - hits AS misses,
-       if(users > 0, 100 * hits / users, 0) AS hit_rate_pct,
-       hit_rate_pct / if(name = 'warm', 3.16, 1.0)::DOUBLE AS lift
-FROM (VALUES (false, 'warm'), (false, 'cold'), (true, 'warm'), (true, 'cold'))
-    cells(clickers_only, name)
-LEFT JOIN members ON members.segment = name AND (is_clicker OR NOT clickers_only)
-GROUP BY clickers_only, name
-"""
+COHORT_DASHBOARD = f"{SPLITS}, {EXPORTED}, {members_by('exported')} {HIT_RATES}"
 
 EXPORT_DRIFT = f"""{SERVING}, {EXPORTED},
 live AS (SELECT user_id, list(item_id ORDER BY rank) AS items FROM recommended GROUP BY user_id),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators.auc import roc_auc_by_column
 from clickrank.operators.features import pair_features
-from clickrank.plans import evaluation
+from clickrank.plans import dashboard, evaluation
 from clickrank.plans.training import Holdout
 from clickrank.queries.shared import serving_model
 from clickrank.schemas import PAIR, SERVING_FEATURES
@@ -21,6 +21,11 @@ def evaluate_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_impressions(*serving_model(spark, data_dir))
 
 
+def cohort_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate and lift of the model's live lists, to set beside those of an export."""
+    return dashboard.live_hit_rates(*serving_model(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC for all, warm and cold users, from a histogram of the scores."""
     areas = evaluation.estimate_auc_by_segment(*serving_model(spark, data_dir))

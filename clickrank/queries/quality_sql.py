@@ -1,6 +1,13 @@
 """What the evaluation queries return, in SQL."""
 
-from clickrank.queries.shared_sql import FEATURE_NAMES, SERVING, auc_of, metrics_of
+from clickrank.queries.shared_sql import (
+    FEATURE_NAMES,
+    HIT_RATES,
+    SERVING,
+    auc_of,
+    members_by,
+    metrics_of,
+)
 
 EVALUATE_CATALOG = f"""{SERVING}
 SELECT name AS segment, count(user_id) AS users, avg(recall) AS recall, avg(ndcg) AS ndcg
@@ -15,6 +22,8 @@ SELECT count(*) AS users, avg(recall) AS recall, avg(ndcg) AS ndcg,
 FROM {metrics_of("sent_ranked")} WHERE list_length > 0
 """
 
+COHORT_HIT_RATE = f"{SERVING}, {members_by('recommended')} {HIT_RATES}"
+
 _AUC_OF_EACH_FEATURE = " UNION ALL ".join(
     f"SELECT '{feature}' AS feature, auc, positives, negatives FROM {auc_of('sends', feature)}"
     for feature in FEATURE_NAMES.split(", ")

@@ -158,6 +158,29 @@ def metrics_of(ranks: str) -> str:
     )"""
 
 
+def members_by(ranks: str) -> str:
+    """`members`: every test user's cohort, judged by a table of user_id and item_id."""
+    return f"""
+    winners AS (SELECT user_id FROM test_clicks JOIN {ranks} USING (user_id, item_id)),
+    members AS (
+        SELECT user_id, segment, if(user_id IN (FROM winners), 'hit', 'miss') AS outcome,
+               clicks > 0 AS is_clicker
+        FROM audience
+    )"""
+
+
+HIT_RATES = """
+SELECT clickers_only, name AS segment, count(user_id) AS users,
+       count(*) FILTER (outcome = 'hit') AS hits, users - hits AS misses,
+       if(users > 0, 100 * hits / users, 0) AS hit_rate_pct,
+       hit_rate_pct / if(name = 'warm', 3.16, 1.0)::DOUBLE AS lift
+FROM (VALUES (false, 'warm'), (false, 'cold'), (true, 'warm'), (true, 'cold'))
+    cells(clickers_only, name)
+LEFT JOIN members ON members.segment = name AND (is_clicker OR NOT clickers_only)
+GROUP BY clickers_only, name
+"""
+
+
 def auc_of(sends: str, score: str) -> str:
     """A one-row subquery of auc, positives and negatives, by the rank-sum formula."""
     return f"""(

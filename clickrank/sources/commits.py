@@ -85,12 +85,12 @@ class CommitLog:
         yield Commit(self.spark, self.root, name)
         self._markers.touch(name)
 
-    def read(self, tables: str | Sequence[str], schema: str) -> DataFrame:
-        """The rows of the named tables in all current commits; empty before the first commit."""
-        tables = [tables] if isinstance(tables, str) else tables
-        paths = [commit.path(table) for commit in self.current() for table in tables]
-        written = [path for path in paths if Folder(self.spark, path).exists()]
-        return self.spark.read.schema(schema).parquet(*written)
+    def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The table's rows in those of the `commits`, by default the current ones, that have it."""
+        commits = self.current() if commits is None else commits
+        folder = Folder(self.spark, self.root)
+        paths = [commit.path(table) for commit in commits if folder.has(f"{commit.name}/{table}")]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def obsolete(self) -> list[str]:
         """Subfolders that were replaced or abandoned, for a retention job to remove."""

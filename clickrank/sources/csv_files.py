@@ -54,7 +54,7 @@ class CsvLayout:
         self, spark: SparkSession, path: str, extra: list[str], **options: str | bool
     ) -> DataFrame:
         schema = ", ".join(f"{head} string" for head in [*self.headings.values(), *extra])
-        return spark.read.schema(schema).options(**DIALECT, **options).csv(path, enforceSchema=False)
+        return spark.read.options(**DIALECT, **options).csv(path, schema, enforceSchema=False)
 
 
 USERS_CSV = CsvLayout("users.csv", {"user_id": "USER_ID", "age_bucket": "AGE_BUCKET"})

@@ -7,18 +7,25 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, relative_path: str) -> bool:
+        return self._fs.exists(self._to_path(self._path, relative_path))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, because a long-running stream lists thousands of entries per batch.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears either whole or not at all. It must be new."""

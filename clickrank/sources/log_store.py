@@ -33,8 +33,9 @@ class LogStore:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their raw text and the `reason`."""
-        folders = ["lines/outcome=malformed", "lines/outcome=unknown_ids"]
-        return self.commits.read(folders, f"{schemas.LOG_LINES}, reason string")
+        schema, current = f"{schemas.LOG_LINES}, reason string", self.commits.current()
+        malformed = self.commits.read("lines/outcome=malformed", schema, current)
+        return malformed.union(self.commits.read("lines/outcome=unknown_ids", schema, current))
 
     def accounts(self) -> DataFrame:
         """Per file_name: `n_lines`, and how many of them had each outcome."""

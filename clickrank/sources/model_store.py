@@ -35,6 +35,7 @@ def save_statistics(stats: Statistics, folder: str) -> None:
 
 
 def load_statistics(spark: SparkSession, folder: str) -> Statistics:
+    """The statistics in a folder of statistics or of a model, ready to be paired with weights."""
     return _load_statistics(CommitLog(spark, folder).latest())
 
 

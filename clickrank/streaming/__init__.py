@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current, with every row counted exactly once."""
+"""Structured Streaming jobs that keep stored tables current, counting every row exactly once."""

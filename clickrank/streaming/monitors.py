@@ -52,7 +52,7 @@ def daily_rates(users: DataFrame, items: DataFrame, folder: str) -> StreamJob:
         merges={"imps": F.sum, "clicks": F.sum},
         max_pending=0,
     )
-    return StreamJob(count, table, lambda days: days.withColumn("ctr", F.try_divide("clicks", "imps")))
+    return StreamJob(count, table, lambda days: days.selectExpr("*", "clicks / imps AS ctr"))
 
 
 def click_counts(users: DataFrame, items: DataFrame, folder: str) -> StreamJob:

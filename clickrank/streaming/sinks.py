@@ -38,8 +38,8 @@ class AppendTable:
 class UpsertTable:
     """One row per key, whose other columns combine by `merges`, such as sum, min or max.
 
-    A batch writes only its own changes, so its cost does not grow with the table, and readers
-    merge what is pending. Once more than `max_pending` batches would be, they are folded in.
+    A batch brings at most one row per key and writes only those, so its cost does not grow with
+    the table. Readers merge the pending batches; beyond `max_pending` they are folded in.
     """
 
     commits: CommitLog
@@ -56,7 +56,9 @@ class UpsertTable:
             commit.write({"rows": rows})
 
     def read(self) -> DataFrame:
-        return self._merged(self.commits.read("rows", self.schema))
+        current = self.commits.current()
+        rows = self.commits.read("rows", self.schema, current)
+        return self._merged(rows) if len(current) > 1 else rows
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         columns = [merge(name).alias(name) for name, merge in self.merges.items()]

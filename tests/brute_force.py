@@ -145,8 +145,8 @@ def mean_metrics(lists: dict[int, list], sends: np.ndarray) -> tuple[float, floa
         wanted = sends[(sends[:, 0] == user) & (sends[:, 2] == 1), 1]
         if len(wanted) and items:
             gains = np.array([1 / math.log2(place + 2) for place in range(len(items))])
-            found = len(np.intersect1d(items, wanted))
-            totals += found / len(wanted), gains @ np.isin(items, wanted) / gains[: len(wanted)].sum()
+            recall = len(np.intersect1d(items, wanted)) / len(wanted)
+            totals += recall, gains @ np.isin(items, wanted) / gains[: len(wanted)].sum()
     return tuple(totals / len(lists))
 
 

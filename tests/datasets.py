@@ -68,16 +68,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     users = [(user, rng.choice(AGES)) for user in user_ids]
     users += [("monitor", "18-24"), ("collector", "25-34"), ("ignorer", None), ("idle", "60-74")]
     users += [("new0", "75+"), ("new1", "18-24"), ("new2", None), ("new3", "18-24")]
-    sends = _sends(rng, user_ids, item_ids)
+    asked_about = [*user_ids[:12], *["monitor"] * 9, None, "U07", "idle", "new2"]
     return {
-        "interactions": sends,
+        "interactions": _sends(rng, user_ids, item_ids),
         "ad_users": users,
         "ad_items": items,
         "log_lines": _log_lines(rng, user_ids, item_ids),
         "exported_lists": _lists(rng, user_ids, item_ids),
         "user_requests": [
             (3 * n, user, None if n % 7 == 0 else START - timedelta(hours=n))
-            for n, user in enumerate([*user_ids[:12], *["monitor"] * 9, None, "U07", "idle", "new2"])
+            for n, user in enumerate(asked_about)
         ],
         "serving_weights": [
             ("intercept", -3.0),

@@ -1,6 +1,7 @@
-"""Past each size limit another method takes over. Tiny limits show that the results are the same."""
+"""Past each size limit another method takes over. Tiny limits show that results stay the same."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from clickrank.operators.factors import factorize
 from clickrank.operators.joins import lookup
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ordering import number_rows
-from clickrank.schemas import ATTRIBUTES, NUMERIC_FEATURES, PAIR
+from clickrank.schemas import ATTRIBUTES, ITEMS, NUMERIC_FEATURES, PAIR
 from tests import brute_force as slow
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import frame
@@ -54,7 +55,9 @@ def test_factors_of_a_catalog_too_large_for_one_matrix(odd, odd_dir, override):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("name", ["enrich_impressions", "temporal_split", "one_hot", "item_cf_scores"])
+@pytest.mark.parametrize(
+    "name", ["enrich_impressions", "temporal_split", "one_hot", "item_cf_scores"]
+)
 def test_tables_too_large_to_broadcast_or_sort_in_one_task(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
@@ -63,7 +66,8 @@ def test_tables_too_large_to_broadcast_or_sort_in_one_task(spark, odd_dir, name)
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_spread_over_tasks(spark, override, hot_key):
     override(Limit.TASK_ROWS, 500)
-    facts = spark.range(24_000, numPartitions=24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    key = f"if(id % 3 = 0, {hot_key}, id) AS key"
+    facts = spark.range(24_000, numPartitions=24).selectExpr(key)
     table = spark.range(12_000).selectExpr("id AS key", "-id AS value")
     joined = lookup(facts, table, ["key"], "left")
     assert_rows(joined, facts.join(table, "key", "left"))
@@ -80,7 +84,8 @@ def test_a_flood_of_identical_rows_is_numbered_without_gaps(spark):
 
 def test_mllib_finds_the_same_weights_as_newton(spark, override):
     rng = np.random.default_rng(5)
-    columns = [f"{name} string" for name in ATTRIBUTES] + [f"{name} double" for name in NUMERIC_FEATURES]
+    columns = [f"{name} string" for name in ATTRIBUTES]
+    columns += [f"{name} double" for name in NUMERIC_FEATURES]
     rows = []
     for values in rng.normal(size=(300, len(NUMERIC_FEATURES))):
         labels = rng.choice(np.array(["a", "b", None]), size=len(ATTRIBUTES))
@@ -96,3 +101,19 @@ def test_mllib_finds_the_same_weights_as_newton(spark, override):
     assert_rows(by_mllib.table, by_newton.table, 1e-5)
     assert by_newton["item_ctr"] == 0
     assert by_newton["user_ctr"] == pytest.approx(1, abs=0.3)
+
+
+def test_one_endlessly_repeated_click_does_not_blur_the_other_factors(spark):
+    clicks = np.random.default_rng(2).poisson(0.3, size=(400, 60))
+    clicks[5, 30] = 5_000_000
+    items = [(f"i{n:02}", None, None) for n in range(clicks.shape[1])]
+    rows = [
+        {"user_id": str(user), "clicked": [{"slot": s, "n": n} for s, n in enumerate(row) if n]}
+        for user, row in enumerate(clicks.tolist())
+    ]
+    schema = "user_id string, clicked array<struct<slot int, n bigint>>"
+    catalog = Catalog.of(frame(spark, ITEMS, items))
+    matrix = ClickMatrix(catalog, spark.createDataFrame(pa.Table.from_pylist(rows), schema))
+    factors = sorted(factorize(matrix, matrix.rows, rank=20).items.collect())
+    vectors = np.array([row.factors for row in factors])
+    assert np.allclose(clicks @ vectors @ vectors.T, slow.low_rank(clicks, 20), rtol=0, atol=1e-7)

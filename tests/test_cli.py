@@ -27,23 +27,26 @@ def run(spark, capsys):
 
 
 def test_a_saved_model_lists_what_the_batch_run_exported(spark, delivery, tmp_path, run):
+    export, model, lists = (f"{tmp_path}/{name}" for name in ("export", "model", "lists"))
     settings = "--svd-rank", 4, "--beta", 2, "--zero-click", "smooth"
-    assert "|impressions|auc" in run("recommend", delivery, tmp_path / "export", "-k", 3, *settings)
-    assert "|warm" in run("cohorts", delivery, tmp_path / "export")
-    assert "|intercept" in run("fit", delivery, tmp_path / "model", *settings)
-    run("publish", tmp_path / "model", tmp_path / "lists", "-k", 3)
-    view = run("customers", delivery, tmp_path / "model", tmp_path / "view", "-k", 3, "--user", "new1")
+    assert "|impressions|auc" in run("recommend", delivery, export, "-k", 3, *settings)
+    assert "|warm" in run("cohorts", delivery, export)
+    assert "|intercept" in run("fit", delivery, model, *settings)
+    run("publish", model, lists, "-k", 3)
+    view = run("customers", delivery, model, tmp_path / "view", "-k", 3, "--user", "new1")
 
-    exported = dict(rows_of(read_export(spark, f"{tmp_path}/export")))
+    exported = dict(rows_of(read_export(spark, export)))
     published = defaultdict(list)
-    for user, _, item, _ in rows_of(CommitLog(spark, f"{tmp_path}/lists").latest().read("recommendations")):
+    for user, _, item, _ in rows_of(CommitLog(spark, lists).latest().read("recommendations")):
         published[user].append(item)
     assert exported == {user: " ".join(published[user]) for user in exported}
     assert exported["new1"] in view
 
 
 @pytest.mark.parametrize("command", ["ingest", "watch"])
-def test_files_are_loaded_once_as_they_arrive(spark, odd_rows, odd_dir, delivery, tmp_path, run, command):
+def test_files_are_loaded_once_as_they_arrive(
+    spark, odd_rows, odd_dir, delivery, tmp_path, run, command
+):
     files = defaultdict(str)
     for name, _, line in odd_rows["log_lines"]:
         files[name] += line + "\n"

@@ -29,8 +29,8 @@ def file_with(folder: Path, text: str, name: str = "input.csv") -> str:
 
 
 def test_values_come_back_byte_for_byte(spark, tmp_path):
-    texts = ["007", "1e3", " a ", "a,b", 'a"b', '"', '""', "a\\", '\\"', "#x", "é文", "\t", "null"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "ITEM_ID", "x" * 5000, None]
+    texts = ["007", "1e3", " a ", "a,b", 'a"b', '"', '""', "a\\", '\\"', "#x", "é文", "\t"]
+    texts += ["null", "a\nb", "a\r\nb", "a\rb", "ITEM_ID", "x" * 5000, None]
     rows = [(text, text, text) for text in texts]
     ITEMS_CSV.write(frame(spark, schemas.ITEMS, rows), f"{tmp_path}/items")
     assert_rows(ITEMS_CSV.read(spark, f"{tmp_path}/items"), rows)
@@ -39,7 +39,8 @@ def test_values_come_back_byte_for_byte(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, multiline):
     path = file_with(tmp_path, '\ufeffUSER_ID,AGE_BUCKET\r\n007,18-24\r\n8,""\r\n9,\r\n')
-    assert_rows(USERS_CSV.read(spark, path, multiline), [("007", "18-24"), ("8", None), ("9", None)])
+    users = USERS_CSV.read(spark, path, multiline)
+    assert_rows(users, [("007", "18-24"), ("8", None), ("9", None)])
 
 
 @pytest.mark.parametrize("text", ["AGE_BUCKET,USER_ID\n18-24,7\n", "USER_ID,AGE\n7,18-24\n"])

@@ -30,7 +30,8 @@ def test_reach(spark, data_dir):
         SELECT 'item', item_id, {measures} FROM valid GROUP BY item_id UNION ALL
         SELECT 'category', category, {measures} FROM valid WHERE category NOTNULL GROUP BY category
         UNION ALL SELECT 'all', '', {measures} FROM valid"""
-    estimated, counted = rows_of(rates.approx_item_reach(spark, data_dir)), rows_of(run_sql(exact, data_dir))
+    estimated = rows_of(rates.approx_item_reach(spark, data_dir))
+    counted = rows_of(run_sql(exact, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in counted]
     estimates, truths = (np.array([row[3:] for row in rows]) for rows in (estimated, counted))
     assert np.all(np.abs(estimates - truths) <= 0.05 * truths)
@@ -39,8 +40,9 @@ def test_reach(spark, data_dir):
 def test_split_cutoffs(spark, data_dir):
     times = np.array(slow.DenseData(data_dir).times)
     cutoffs = rows_of(periods.approx_split_cutoffs(spark, data_dir))
-    assert [(split, size) for split, _, size in cutoffs] == [("p2", len(times)), ("test", len(times))]
-    for (_, starts_at, _), share in zip(cutoffs, (0.81, 0.9)):
+    assert [row[0] for row in cutoffs] == ["p2", "test"]
+    for (_, starts_at, n_valid), share in zip(cutoffs, (0.81, 0.9)):
+        assert n_valid == len(times) and starts_at in times
         assert (times < starts_at).mean() <= share + 0.001
         assert (times <= starts_at).mean() >= share - 0.001
 

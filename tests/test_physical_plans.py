@@ -27,7 +27,7 @@ def model(odd):
     return Holdout.of(odd.log()).model_with(odd.weights())
 
 
-def test_a_period_is_a_filter_that_reaches_the_scan(odd, plan_of):
+def test_a_period_is_a_filter_on_the_unsorted_log(odd, plan_of):
     plan = plan_of(split_by_time(odd.log()).test.rows)
     assert "GreaterThanOrEqual(ts," in plan
     assert "Exchange" not in plan

@@ -56,7 +56,8 @@ def test_on_a_full_catalog(spark, sample_dir, override, name):
     ],
 )
 def test_without_valid_sends(spark, odd_rows, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, odd_rows | {"interactions": [("gone", "2", 1, START)]}))
+    tables = odd_rows | {"interactions": [("gone", "2", 1, START)]}
+    check(spark, name, write_tables(tmp_path, tables))
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,8 @@ def test_without_valid_sends(spark, odd_rows, tmp_path, name):
     ],
 )
 def test_with_a_test_send_but_no_history(spark, odd_rows, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, odd_rows | {"interactions": [("7", "2", 1, START)]}))
+    tables = odd_rows | {"interactions": [("7", "2", 1, START)]}
+    check(spark, name, write_tables(tmp_path, tables))
 
 
 @pytest.mark.parametrize(

@@ -78,9 +78,10 @@ def test_upserting_lists(spark, tmp_path, stopped_before_commit):
         table.upsert(fresh)
     assert_rows(table.read().drop("action"), old)
     table.upsert(fresh)
-    assert_rows(table.read(), [("a", " x\t", "kept"), ("b", None, "updated"), ("c", "z", "inserted")])
+    expected = [("a", " x\t", "kept"), ("b", None, "updated"), ("c", "z", "inserted")]
+    assert_rows(table.read(), expected)
     table.upsert(fresh)
-    assert_rows(table.read().drop("action"), [("a", " x\t"), ("b", None), ("c", "z")])
+    assert_rows(table.read().drop("action"), [row[:2] for row in expected])
 
 
 def test_only_a_completely_saved_model_is_used(spark, odd, tmp_path, stopped_before_commit):
@@ -119,6 +120,7 @@ def test_repeated_ids_are_counted_and_stop_the_batch_run(spark, odd, tmp_path):
     assert ("ad_users", "bad_key", 3, 70) in rows_of(checked.violations)
     assert checked.training_log.rows.count() == 2000
 
+    # The batch run leaves out the row without an id, but cannot choose between the other two.
     write_delivery(log, f"{tmp_path}/delivery")
-    with pytest.raises(InvalidInput, match="ad_users: 3 rows break 'bad_key'"):
+    with pytest.raises(InvalidInput, match="ad_users: 2 rows break 'bad_key'"):
         train_recommend_export(spark, f"{tmp_path}/delivery", f"{tmp_path}/output")

@@ -130,7 +130,8 @@ def test_signal_shares_of_the_trained_model(spark, odd_dir, data, inputs, weight
         demographic = size(user, slow.DEMOGRAPHIC + borrowed)
         total = personal + demographic + size(user, [*slow.POPULARITY, "intercept"])
         shares = [round(100 * part / total) for part in (personal, demographic)]
-        expected.append((data.user_ids[user], "warm" if warm else "cold", *shares, 100 - sum(shares)))
+        segment = "warm" if warm else "cold"
+        expected.append((data.user_ids[user], segment, *shares, 100 - sum(shares)))
     assert_rows(training.train_and_explain(spark, odd_dir), expected)
 
 

@@ -7,19 +7,18 @@ import pytest
 from clickrank import schemas
 from clickrank.functions.smoothing import Smoothing
 from clickrank.operators.attribution import signal_shares
-from clickrank.operators.cohorts import assign_cohorts, hit_rates
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import factorize
 from clickrank.operators.features import pair_features
 from clickrank.operators.log import SendLog
-from clickrank.operators.ranking import as_lists, by_rank
+from clickrank.operators.ranking import by_rank
 from clickrank.operators.scoring import ClickModel, with_logit
 from clickrank.operators.similarity import both_directions
 from clickrank.operators.statistics import fit_statistics, stack_rate_tables
 from clickrank.operators.weights import Weights
-from clickrank.plans.dashboard import customer_view
+from clickrank.plans.dashboard import customer_view, live_hit_rates
 from clickrank.plans.evaluation import holdout_metrics
-from clickrank.sources.model_store import load_model, save_model
+from clickrank.sources.model_store import load_model, load_statistics, save_model
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import START, frame
 
@@ -152,7 +151,8 @@ def test_top_two_before_and_after_saving(spark, model, tmp_path):
         ("u5", 2, "i3", -0.432381),
     ]
     save_model(model, str(tmp_path))
-    for version in model, load_model(spark, str(tmp_path)):
+    reweighted = ClickModel(load_statistics(spark, str(tmp_path)), model.weights)
+    for version in model, load_model(spark, str(tmp_path)), reweighted:
         ranks = by_rank(version.recommend(version.users, k=2))
         assert_rows(ranks.select("user_id", "rank", "item_id", "score"), expected, 1e-6)
 
@@ -186,8 +186,7 @@ def test_metrics(model, logs):
 
 
 def test_hit_rates(model, logs):
-    members = assign_cohorts(as_lists(model.recommend(model.users, k=2)), *logs)
-    rates = hit_rates(members, baselines={"warm": 10.0, "cold": 25.0})
+    rates = live_hit_rates(model, logs[1], k=2, baselines={"warm": 10.0, "cold": 25.0})
     assert_rows(
         rates.select("clickers_only", "segment", "users", "hits", "lift"),
         [
