@@ -76,7 +76,7 @@ FROM recommended JOIN ad_items USING (item_id) LEFT JOIN test_clicks USING (user
 CLICKED_ITEM_REPORT = f"""{SERVING}
 SELECT user_id, item_id, rank AS model_rank, coalesce(rank <= 10, false) AS in_top_k,
        category, price_bucket, ts
-FROM test LEFT JOIN ranked USING (user_id, item_id) WHERE clicked = 1
+FROM test LEFT JOIN ranked USING (user_id, item_id) WHERE clicked = 1 AND {PRIOR} IS NOT NULL
 """
 
 _TERM_SIZES = f"""{SERVING},

@@ -119,4 +119,6 @@ def write_export(packed_lists: DataFrame, folder: str, **notes: DataFrame) -> Co
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Packed lists from a CSV file, a folder of them, or the current export of an output folder."""
     commits = CommitLog(spark, path).current()
-    return LISTS_CSV.read(spark, commits[-1].path(LISTS_CSV.file_name) if commits else path)
+    lists = LISTS_CSV.read(spark, commits[-1].path(LISTS_CSV.file_name) if commits else path)
+    # Every list has a user, so an empty first field is an empty id and not a missing one.
+    return lists.fillna("", "user_id")
