@@ -8,6 +8,11 @@ import pyarrow as pa
 from clickrank.kernels.sparse import spans, sparse_rows
 
 USERS_PER_STEP = 32
+# Cells gathered before equal ones are added up.
+MAX_PENDING = 2_000_000
+
+# Cell numbers within the tile, and one row of values per measure.
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 def partial_gram(
@@ -15,29 +20,43 @@ def partial_gram(
 ) -> Iterator[pa.RecordBatch]:
     """Sum the users' outer products over the square tile of side `width` that starts at `corner`.
 
-    The sum is kept in place and emitted once, upper triangle only, so a task's output is bounded
-    by the tile however many users it reads and however many items each of them clicked.
+    The sum is emitted once, upper triangle only, so a task's output is bounded by the tile
+    however many users it reads and however many items each of them clicked.
     """
-    top, left = corner
-    sums = {name: np.zeros((width, width)) for name in ["dot", "co_users"][: 1 + count_users]}
+    parts, pending = [], 0
     for batch in batches:
         clicks = sparse_rows(batch["clicked"], "slot", "n")
         for span in spans(batch.num_rows, USERS_PER_STEP):
-            slots, counts = clicks.compact(span)
-            down = slice(*np.searchsorted(slots, [top, top + width]))
-            across = slice(*np.searchsorted(slots, [left, left + width]))
-            products = counts[:, down].T @ counts[:, across]
-            filled = np.divmod(np.flatnonzero(products > 0), products.shape[1])
-            cells = slots[down][filled[0]] - top, slots[across][filled[1]] - left
-            sums["dot"][cells] += products[filled]
-            if count_users:
-                flags = np.sign(counts)
-                sums["co_users"][cells] += (flags[:, down].T @ flags[:, across])[filled]
-    rows, columns = np.nonzero(np.triu(sums["dot"], top - left))
-    yield pa.record_batch(
-        {
-            "slot": (rows + top).astype(np.int32),
-            "other_slot": (columns + left).astype(np.int32),
-            **{name: matrix[rows, columns] for name, matrix in sums.items()},
-        }
-    )
+            parts.append(_products(*clicks.compact(span), width, corner, count_users))
+            pending += len(parts[-1][0])
+            if pending > max(MAX_PENDING, len(parts[0][0])):
+                parts, pending = [_added_up(parts, width)], 0
+    if parts:
+        cells, sums = _added_up(parts, width)
+        slots = (np.array(np.divmod(cells, width)).T + corner).astype(np.int32)
+        measures = dict(zip(("dot", "co_users"), sums))
+        yield pa.record_batch({"slot": slots[:, 0], "other_slot": slots[:, 1], **measures})
+
+
+def _products(
+    slots: np.ndarray, counts: np.ndarray, width: int, corner: tuple[int, int], count_users: bool
+) -> Cells:
+    """The non-zeros that a few users add to the tile, given their counts at the sorted `slots`."""
+    down, across = (slice(*np.searchsorted(slots, [edge, edge + width])) for edge in corner)
+    matrices = [counts, np.sign(counts)] if count_users else [counts]
+    products = [matrix[:, down].T @ matrix[:, across] for matrix in matrices]
+    filled = np.flatnonzero((products[0] > 0) & (slots[down, None] <= slots[across]))
+    rows, columns = np.unravel_index(filled, products[0].shape)
+    cells = (slots[down][rows] - corner[0]) * np.int64(width) + slots[across][columns] - corner[1]
+    return cells, np.array([product.ravel()[filled] for product in products])
+
+
+def _added_up(parts: list[Cells], width: int) -> Cells:
+    """One entry per cell: by direct addressing if they are many, and by sorting if they are few."""
+    cells, values = (np.concatenate(side, axis=-1) for side in zip(*parts))
+    if 20 * len(cells) > width * width:
+        distinct, places = np.arange(width * width), cells
+    else:
+        distinct, places = np.unique(cells, return_inverse=True)
+    sums = np.array([np.bincount(places, row, len(distinct)) for row in values])
+    return distinct[sums[0] > 0], sums[:, sums[0] > 0]

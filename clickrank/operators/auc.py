@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.scores import or_zero, rank_key, total
 from clickrank.kernels.scoring import RANK_SCALE
-from clickrank.operators.joins import constant_table
+from clickrank.operators.literals import constant_table
 from clickrank.operators.ordering import sum_before
 from clickrank.sources.scratch import materialize
 

@@ -8,10 +8,8 @@ from clickrank.functions.lists import or_empty
 from clickrank.operators.factors import Factors
 from clickrank.operators.grid import ScoreGrid
 from clickrank.operators.joins import join_small
-from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ordering import number_rows
-from clickrank.operators.ranking import rank_sent
 from clickrank.operators.similarity import cosine_similarity
 from clickrank.sources.scratch import materialize
 
@@ -26,21 +24,22 @@ def popularity_chart(items: DataFrame, item_counts: DataFrame) -> DataFrame:
 
 
 def most_popular(
-    chart: DataFrame, history: SendLog, audience: DataFrame, k: int = LIST_LENGTH
+    chart: DataFrame, clicks: DataFrame, audience: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Per user and `rank`, the most clicked items that the user has not clicked, with `score`.
+    """Per user and `rank`, the top items of the chart, with `score`, that are not in `clicks`.
 
     A user who clicked n items finds all `k` among the first k + n of the one shared chart, so the
     work per user does not depend on the size of the catalog.
     """
     taken = (
-        join_small(history.clicks().complete(), chart, "item_id", "inner")
+        join_small(clicks, chart, "item_id", "inner")
         .groupBy("user_id")
         .agg(F.collect_set("place").alias("taken"))
     )
     first_places = F.sequence(F.lit(0).cast("long"), F.size("taken") + k - 1)
     picks = (
-        audience.join(taken, "user_id", "left")
+        audience.select("user_id")
+        .join(taken, "user_id", "left")
         .withColumn("taken", or_empty("taken"))
         .select(
             "user_id",
@@ -52,9 +51,9 @@ def most_popular(
     )
 
 
-def sent_by_popularity(chart: DataFrame, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Rankings by popularity of the ads sent to each user, given as distinct pairs with `imps`."""
-    return rank_sent(join_small(pairs, chart, "item_id", "inner"), k)
+def with_popularity(pairs: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add the `score` that each pair's item has in the chart."""
+    return join_small(pairs, chart.drop("place"), "item_id", "inner")
 
 
 def by_item_similarity(matrix: ClickMatrix) -> ScoreGrid:

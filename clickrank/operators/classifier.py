@@ -20,7 +20,7 @@ from clickrank.config import DEFAULTS, Limit
 from clickrank.functions.scores import total
 from clickrank.kernels.logistic import partial_derivatives
 from clickrank.operators.encoding import Vocabulary
-from clickrank.operators.joins import constant_table
+from clickrank.operators.literals import constant_table
 from clickrank.operators.weights import Weights
 from clickrank.schemas import ATTRIBUTES, INTERCEPT, NUMERIC_FEATURES
 from clickrank.sources.scratch import materialize

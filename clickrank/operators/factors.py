@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.encoding import Catalog
-from clickrank.operators.joins import constant_table, join_small
+from clickrank.operators.joins import join_small
+from clickrank.operators.literals import constant_table
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.similarity import column_products
 

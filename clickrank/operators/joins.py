@@ -1,14 +1,13 @@
-"""Joins and small constant tables that stay safe when one key holds much of the data."""
+"""Joins that stay safe when one key holds much of the data."""
 
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.config import Limit
+from clickrank.operators.literals import constant_table
 
 # A key with just enough rows to fill one task shows up this often in the sample.
 SAMPLES_PER_TASK = 100
@@ -61,17 +60,6 @@ def join_per_user(rows: DataFrame, per_user: DataFrame, how: str) -> DataFrame:
     return rows.join(per_user, "user_id", how)
 
 
-def constant_table(spark: SparkSession, **columns: Sequence | pa.Array) -> DataFrame:
-    """A small table from columns of values, with an exact size and no Python task behind it."""
-    return spark.createDataFrame(pa.table(columns))
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, with the given columns."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-
-
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys with too many rows for one task, and the number of tasks each needs."""
     spark = facts.sparkSession

@@ -38,6 +38,16 @@ class SendLog:
         """The clicked sends."""
         return self.where(F.col("clicked") == 1)
 
+    def pooled_by_age(self) -> "SendLog":
+        """The valid rows with each age group as a single user.
+
+        Item, age and global counts stay the same, and nothing has to be shuffled per user for them.
+        """
+        pool = F.expr("coalesce(concat('age ', age_bucket), 'no age') AS user_id")
+        rows = self.valid("age_bucket").withColumn("user_id", pool).drop("age_bucket")
+        pools = self.users.select(pool, "age_bucket").distinct()
+        return SendLog(rows, pools, self.items, validated=True)
+
     def enriched(self) -> DataFrame:
         """Every row, valid or not, with the attributes of its user and item where known."""
         joined = _join(_join(self.rows, self.items, "left"), self.users, "left")

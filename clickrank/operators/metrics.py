@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
 from clickrank.functions.lists import ndcg, or_empty, recall
-from clickrank.operators.cohorts import SEGMENTS, with_segment
+from clickrank.operators.cohorts import SEGMENTS
 from clickrank.operators.log import SendLog
 from clickrank.schemas import PAIR
 
@@ -31,38 +31,48 @@ def ground_truth(test: SendLog) -> DataFrame:
     )
 
 
+def click_totals() -> list[Column]:
+    """Aggregates one user's distinct pairs to their `clicks` and distinct `clicked_items`."""
+    clicked = F.when(F.col("clicks") > 0, F.col("item_id"))
+    return [F.sum("clicks").alias("clicks"), F.collect_list(clicked).alias("clicked_items")]
+
+
 def judge_lists(per_user: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """`list_length`, `test_clicks`, `recall` and `ndcg` at `k` of each user's list.
+    """Add `list_length`, `recall` and `ndcg` at `k` to lists with the user's `click_totals`.
 
-    A row has the user's `items`, their `clicks` and their distinct `clicked_items`. A user without
-    a list or without a click scores 0.
+    A user without a list or without a click scores 0.
     """
     items, clicked, clicks = F.col("items"), F.col("clicked_items"), F.col("clicks")
-    return per_user.withColumn("items", F.slice(or_empty("items"), 1, k)).select(
-        "user_id",
-        F.size(items).alias("list_length"),
-        clicks.alias("test_clicks"),
-        recall(items, clicked, clicks).alias("recall"),
-        ndcg(items, clicked, clicks, k).alias("ndcg"),
+    return per_user.withColumn("items", F.slice(or_empty("items"), 1, k)).withColumns(
+        {
+            "list_length": F.size(items),
+            "recall": recall(items, clicked, clicks),
+            "ndcg": ndcg(items, clicked, clicks, k),
+        }
     )
 
 
+def judge_rankings(per_user: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """`judge_lists` for rankings."""
+    return judge_lists(per_user.withColumn("items", F.col("ranked.item_id")), k)
+
+
 def user_metrics(lists: DataFrame, activity: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """`judge_lists` for every user in the result of `SendLog.activity`."""
-    return judge_lists(activity.join(lists, "user_id", "left"), k)
+    """The list length, test clicks, recall and NDCG of every user in a `SendLog.activity`."""
+    judged = judge_lists(activity.join(lists, "user_id", "left"), k)
+    return judged.selectExpr("user_id", "list_length", "clicks AS test_clicks", "recall", "ndcg")
 
 
-def mean_metrics(per_user: DataFrame) -> DataFrame:
+def mean_metrics(judged: DataFrame) -> DataFrame:
     """One row: the number of `users` and their plain mean `recall` and `ndcg`."""
-    return per_user.agg(*_means(F.lit(True)))
+    return judged.agg(*_means(F.lit(True)))
 
 
-def mean_metrics_by_segment(per_user: DataFrame, history_counts: DataFrame) -> DataFrame:
-    """`mean_metrics` for the segments "all", "warm" and "cold", even if they are empty."""
+def mean_metrics_by_segment(judged: DataFrame) -> DataFrame:
+    """`mean_metrics` for "all" users and for each `segment`, even an empty one."""
     members = {"all": F.lit(True)} | {name: F.col("segment") == name for name in SEGMENTS}
     rows = [F.struct(F.lit(name).alias("segment"), *_means(members[name])) for name in members]
-    segmented = with_segment(per_user, history_counts)
-    return segmented.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return judged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def upper_bounds(test: SendLog, k: int = LIST_LENGTH) -> DataFrame:

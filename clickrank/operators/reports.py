@@ -9,7 +9,8 @@ from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.cohorts import profile_columns
 from clickrank.operators.features import for_each_send
-from clickrank.operators.joins import constant_table, join_small
+from clickrank.operators.joins import join_small
+from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.scoring import ClickModel

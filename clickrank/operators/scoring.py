@@ -98,7 +98,10 @@ class ClickModel:
         newcomers = profiles.limit(0).unionByName(
             ages.withColumn("user_id", F.col("age_bucket")), allowMissingColumns=True
         )
-        model = replace(self, stats=replace(self.stats, profiles=newcomers.fillna(0)))
+        # Without clicks both collaborative scores are 0, so no similarity has to be computed.
+        unused = self.stats.similarity.limit(0)
+        stats = replace(self.stats, profiles=newcomers.fillna(0), similarity=unused, factors=None)
+        model = ClickModel(stats, self.weights)
         ranks = with_probability(by_rank(model.recommend(model.users, k)))
         return ranks.withColumnRenamed("user_id", "age_bucket")
 

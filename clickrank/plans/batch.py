@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
-from clickrank.operators.joins import empty_table
+from clickrank.operators.literals import empty_table
 from clickrank.operators.ranking import as_lists, pack
 from clickrank.plans.evaluation import METRICS_SCHEMA, holdout_metrics
 from clickrank.plans.training import Holdout, train
@@ -50,8 +50,9 @@ def train_recommend_export(
         logger.warning("No model: p2 needs both clicked and ignored sends")
         packed, metrics = empty_table(spark, PACKED_LISTS), empty_table(spark, METRICS_SCHEMA)
     else:
-        lists = materialize(as_lists(model.recommend(holdout.test.audience(), k)), "lists")
-        packed, metrics = pack(lists, k=k), holdout_metrics(model, holdout.test, lists, k)
+        rankings = materialize(model.recommend(holdout.test.audience(), k), "rankings")
+        packed = pack(as_lists(rankings), k=k)
+        metrics = holdout_metrics(model, holdout.test, rankings, k)
 
     export = write_export(packed, output_folder, metrics=metrics)
     csv_path = export.path(LISTS_CSV.file_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.operators import cohorts, reports
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
-from clickrank.operators.joins import empty_table
+from clickrank.operators.literals import empty_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import as_lists, unpack
 from clickrank.operators.scoring import ClickModel

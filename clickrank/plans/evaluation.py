@@ -4,7 +4,7 @@
 click. "impressions" judges the order of the ads that were sent, and is free of that bias.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,39 +15,30 @@ from clickrank.operators.auc import binned_roc_auc, roc_auc
 from clickrank.operators.cohorts import SEGMENTS, segment
 from clickrank.operators.log import SendLog
 from clickrank.operators.metrics import (
-    judge_lists,
+    click_totals,
+    judge_rankings,
     mean_metrics,
     mean_metrics_by_segment,
-    user_metrics,
 )
-from clickrank.operators.ranking import as_lists, best_sends, gather, rank_sent
+from clickrank.operators.ranking import best_sends, gather
 from clickrank.operators.scoring import ClickModel
 from clickrank.plans.training import Holdout, train
 from clickrank.schemas import PAIR
+from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 METRICS_SCHEMA = "strategy string, metric string, value double, users bigint"
 
 
 def evaluate_catalog(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
-    """Mean recall and NDCG of the model's lists for all, warm and cold test users.
-
-    Users without a test click score 0 whatever their list, so none is computed for them.
-    """
-    lists = as_lists(model.recommend(test.clicks().audience(), k))
-    return mean_metrics_by_segment(user_metrics(lists, test.activity(), k), model.stats.user_counts)
+    """Mean recall and NDCG of the model's lists for all, warm and cold test users."""
+    judged = judge_rankings(model.recommend_with_profiles(test.activity(), k), k)
+    return mean_metrics_by_segment(judged.withColumn("segment", segment(F.col("user_imps"))))
 
 
 def evaluate_impressions(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """One row: users, mean recall and NDCG of ranking each user's sends, and the pooled AUC."""
-    pairs = materialize(model.score_pairs(test.counts(*PAIR)), "scores")
-    per_user = pairs.groupBy("user_id").agg(
-        best_sends(k)["item_id"].alias("items"),
-        F.sum("clicks").alias("clicks"),
-        F.collect_list(F.when(F.col("clicks") > 0, F.col("item_id"))).alias("clicked_items"),
-    )
-    means = mean_metrics(judge_lists(per_user, k))
-    return means.withColumn("auc", roc_auc(pairs).select("auc").scalar())
+    return _impression_metrics(_scored_pairs(model, test), k)
 
 
 def estimate_auc_by_segment(model: ClickModel, test: SendLog) -> DataFrame:
@@ -58,14 +49,15 @@ def estimate_auc_by_segment(model: ClickModel, test: SendLog) -> DataFrame:
 
 
 def holdout_metrics(
-    model: ClickModel, test: SendLog, lists: DataFrame | None = None, k: int = LIST_LENGTH
+    model: ClickModel, test: SendLog, rankings: DataFrame | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """The five metrics of both strategies, one per row. Pass `lists` if they already exist."""
-    if lists is None:
-        lists = as_lists(model.recommend(test.clicks().audience(), k))
+    """The five metrics of both strategies, one per row. Pass `rankings` if they already exist."""
+    pairs = _scored_pairs(model, test)
+    users = pairs.groupBy("user_id").agg(*click_totals())
+    listed = model.recommend(users, k) if rankings is None else _with_rankings(users, rankings)
     results = {
-        "catalog": mean_metrics(user_metrics(lists, test.activity(), k)),
-        "impressions": evaluate_impressions(model, test, k),
+        "catalog": mean_metrics(judge_rankings(listed, k)),
+        "impressions": _impression_metrics(pairs, k),
     }
     rows = [
         result.unpivot("users", None, "metric", "value").select(
@@ -81,28 +73,48 @@ def compare_baselines(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
 
     If no model can be trained, its metrics are null and the baselines are still reported.
     """
-    history, test = holdout.history, holdout.test
-    model = train(holdout)
+    model, pairs = run_together(
+        holdout.test.spark,
+        lambda: train(holdout),
+        lambda: materialize(holdout.test.counts(*PAIR), "pairs"),
+    )
     stats = model.stats if model else holdout.statistics().with_factors(holdout.config.svd_rank)
-    activity = materialize(test.activity().drop("sent_items"), "activity")
-    clickers = activity.where(F.col("clicks") > 0).select("user_id")
-    pairs = test.counts(*PAIR)
-    chart = baselines.popularity_chart(history.items, stats.item_counts)
+    users = pairs.groupBy("user_id").agg(*click_totals())
+    chart = baselines.popularity_chart(holdout.catalog.items, stats.item_counts)
+    popular = baselines.most_popular(chart, stats.catalog.with_ids(stats.matrix.cells()), users, k)
     latent = baselines.by_latent_factors(stats.matrix, stats.factors)
     rankings = {
-        ("catalog", "hybrid"): model and model.recommend(clickers, k),
-        ("catalog", "popularity"): gather(baselines.most_popular(chart, history, clickers, k)),
-        ("catalog", "svd"): latent.top_items(clickers, k),
-        ("impressions", "hybrid"): model and rank_sent(model.score_pairs(pairs), k),
-        ("impressions", "popularity"): baselines.sent_by_popularity(chart, pairs, k),
+        ("catalog", "hybrid"): model and model.recommend(users, k),
+        ("catalog", "popularity"): _with_rankings(users, gather(popular)),
+        ("catalog", "svd"): latent.top_items(users, k),
+        ("impressions", "hybrid"): model and _ranked_sends(model.score_pairs(pairs), k),
+        ("impressions", "popularity"): _ranked_sends(baselines.with_popularity(pairs, chart), k),
     }
 
     def judged(strategy: str, name: str) -> DataFrame:
         if rankings[strategy, name] is None:
-            means = activity.agg(F.count("*").alias("users"))
+            means = users.agg(F.count("*").alias("users"))
         else:
-            means = mean_metrics(user_metrics(as_lists(rankings[strategy, name]), activity, k))
+            means = mean_metrics(judge_rankings(rankings[strategy, name], k))
         return means.select(F.lit(strategy).alias("strategy"), F.lit(name).alias("model"), "*")
 
     rows = [judged(strategy, name) for strategy, name in rankings]
-    return reduce(lambda table, row: table.unionByName(row, allowMissingColumns=True), rows)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+
+
+def _scored_pairs(model: ClickModel, test: SendLog) -> DataFrame:
+    """The one pass over the log that every metric of the test period is derived from."""
+    return materialize(model.score_pairs(test.counts(*PAIR)), "scores")
+
+
+def _with_rankings(users: DataFrame, rankings: DataFrame) -> DataFrame:
+    return users.join(rankings, "user_id", "left")
+
+
+def _ranked_sends(scored_pairs: DataFrame, k: int) -> DataFrame:
+    return scored_pairs.groupBy("user_id").agg(best_sends(k).alias("ranked"), *click_totals())
+
+
+def _impression_metrics(scored_pairs: DataFrame, k: int) -> DataFrame:
+    means = mean_metrics(judge_rankings(_ranked_sends(scored_pairs, k), k))
+    return means.withColumn("auc", roc_auc(scored_pairs).select("auc").scalar())

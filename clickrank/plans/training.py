@@ -11,7 +11,7 @@ from clickrank.config import DEFAULTS, ModelConfig
 from clickrank.operators.classifier import Variant, fit_click_models
 from clickrank.operators.encoding import Catalog, Vocabulary
 from clickrank.operators.features import pair_features
-from clickrank.operators.joins import constant_table
+from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.scoring import ClickModel

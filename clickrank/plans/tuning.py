@@ -16,7 +16,7 @@ from clickrank.operators.baselines import by_latent_factors
 from clickrank.operators.classifier import Variant, fit_click_models
 from clickrank.operators.factors import factorize, supports_rank
 from clickrank.operators.features import attach_counts, pair_features, profiled_pairs
-from clickrank.operators.joins import empty_table
+from clickrank.operators.literals import empty_table
 from clickrank.operators.metrics import mean_metrics, user_metrics
 from clickrank.operators.ranking import as_lists
 from clickrank.operators.scoring import with_logit

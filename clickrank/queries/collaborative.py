@@ -10,7 +10,7 @@ from clickrank.operators.factors import factorize
 from clickrank.operators.grid import ScoreGrid
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix, click_counts
-from clickrank.operators.ranking import by_rank
+from clickrank.operators.ranking import by_rank, rank_sent
 from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout
 from clickrank.schemas import PAIR
@@ -82,16 +82,16 @@ def svd_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test user, the ten most clicked items that they have not clicked."""
     splits = split_by_time(Tables(spark, data_dir).log())
-    history = splits.history
-    ranks = baselines.most_popular(_popularity(history), history, splits.test.audience())
+    history, audience = splits.history, splits.test.audience()
+    ranks = baselines.most_popular(_popularity(history), history.clicks().complete(), audience)
     return ranks.select(*RANKED, F.col("score").alias("popularity"))
 
 
 def popularity_impression_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads sent to each test user, ranked by their items' clicks in history."""
     splits = split_by_time(Tables(spark, data_dir).log())
-    rankings = baselines.sent_by_popularity(_popularity(splits.history), splits.test.counts(*PAIR))
-    return by_rank(rankings).select(*RANKED, F.col("score").alias("popularity"))
+    pairs = baselines.with_popularity(splits.test.counts(*PAIR), _popularity(splits.history))
+    return by_rank(rank_sent(pairs)).select(*RANKED, F.col("score").alias("popularity"))
 
 
 def _whole_matrix(log: SendLog) -> ClickMatrix:

@@ -8,6 +8,7 @@ from clickrank.operators.scoring import ClickModel, with_probability
 from clickrank.operators.shortlist import recommend_from_shortlist
 from clickrank.plans.dashboard import customer_view
 from clickrank.plans.serving import ensure_serving_model, publish_recommendations
+from clickrank.plans.training import Holdout
 from clickrank.queries.shared import serving_model
 from clickrank.schemas import PAIR
 from clickrank.sources.scratch import scratch_folder
@@ -47,7 +48,9 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback top ten for a brand-new user of each age group."""
-    model, _ = serving_model(spark, data_dir)
+    tables = Tables(spark, data_dir)
+    holdout = Holdout.of(tables.log())
+    model = ClickModel(holdout.statistics(holdout.history.pooled_by_age()), tables.weights())
     return model.cold_start().select("age_bucket", "rank", "item_id", "prob")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.operators.joins import empty_table
+from clickrank.operators.literals import empty_table
 from clickrank.plans import batch, dashboard, evaluation, tuning
 from clickrank.plans.training import Holdout, train, train_and_save
 from clickrank.schemas import SEND_COLUMNS, SENDS, WEIGHTS

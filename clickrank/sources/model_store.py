@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.functions.smoothing import Smoothing
 from clickrank.operators.encoding import Catalog, label_counts
 from clickrank.operators.factors import Factors
-from clickrank.operators.joins import constant_table
+from clickrank.operators.literals import constant_table
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.statistics import Statistics

@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "user_requests": schemas.REQUESTS,
     "serving_weights": schemas.WEIGHTS,
 }
+# A stream that catches up with a huge table commits its progress after this many bytes.
+BATCH_BYTES = 2**40
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Tables:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
     def stream(self, table: str, **options: str | int) -> DataFrame:
-        """The table's files as a stream. Options such as `maxBytesPerTrigger` size the batches."""
+        """The table's files as a stream. Options such as `maxFilesPerTrigger` size the batches."""
+        options = options or {"maxBytesPerTrigger": BATCH_BYTES}
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
         # A stream's plain path must be a folder, but a glob pattern may also match a single file.
         return reader.parquet(self._path("{" + table + "}"))
