@@ -77,5 +77,5 @@ def _recommended_pairs(model: ClickModel, rankings: DataFrame) -> DataFrame:
 
 def _term_sizes(weights: Weights) -> dict[str, str]:
     """SQL for the size of each numeric feature's and each attribute's term."""
-    numeric = {name: f"abs({sql_double(weights[name])} * {name})" for name in NUMERIC_FEATURES}
+    numeric = {name: f"abs({weights.term(name)})" for name in NUMERIC_FEATURES}
     return numeric | {attribute: f"abs({attribute}_weight)" for attribute in ATTRIBUTES}

@@ -16,28 +16,13 @@ from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.statistics import Statistics
 from clickrank.operators.weights import Weights
-from clickrank.schemas import (
-    ATTRIBUTES,
-    FACETS,
-    INTERCEPT,
-    ITEM_ATTRIBUTES,
-    NUMERIC_FEATURES,
-    USER_ATTRIBUTES,
-)
+from clickrank.schemas import FACETS, INTERCEPT, ITEM_ATTRIBUTES, USER_ATTRIBUTES
 
 # Trait codes: two that carry each side's own terms, and two for every label code.
 USER_TERMS, ITEM_TERMS = -1, -2
 AGE_LEAN, USER_LEAN = "2 * {}", "2 * {} + 1"
 
 
-def with_logit(features: DataFrame, weights: Weights, name: str = "logit") -> DataFrame:
-    """Add the linear score to rows that have the labels and numeric features of a pair."""
-    numeric = [f"{sql_double(weights[feature])} * {feature}" for feature in NUMERIC_FEATURES]
-    labels = [f"{attribute}_weight" for attribute in ATTRIBUTES]
-    logit = F.expr(" + ".join([sql_double(weights[INTERCEPT]), *numeric, *labels]))
-    return weights.attach(features, *ATTRIBUTES).withColumn(name, logit).drop(*labels)
-
-
 def with_probability(scored: DataFrame) -> DataFrame:
     """Rename a click model's `score` to `logit` and add `prob`, the click probability."""
     return scored.withColumnRenamed("score", "logit").withColumn("prob", sigmoid(F.col("logit")))
@@ -180,5 +165,5 @@ class ClickModel:
     def _own_terms(self, side: str, attributes: Sequence[str]) -> str:
         """SQL for the terms of the logit that depend on the "user" alone or the "item" alone."""
         rate = f"{sql_double(self.weights[f'{side}_ctr'])} * {self.stats.rate_sql(f'{side}_')}"
-        sends = f"{sql_double(self.weights[f'{side}_imps'])} * {side}_imps"
+        sends = self.weights.term(f"{side}_imps")
         return " + ".join([rate, sends, *[f"{attribute}_weight" for attribute in attributes]])

@@ -1,13 +1,15 @@
 """Coefficients of the linear click score."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.scores import sql_double, total
 from clickrank.operators.joins import join_small
-from clickrank.schemas import INTERCEPT, NUMERIC_FEATURES
+from clickrank.schemas import ATTRIBUTES, INTERCEPT, NUMERIC_FEATURES
 
 
 @dataclass(frozen=True)
@@ -20,18 +22,46 @@ class Weights:
         """The weight of a numeric feature or of the intercept."""
         return self._numeric[feature]
 
+    def term(self, feature: str) -> str:
+        """SQL for a numeric feature's column times its weight."""
+        return f"{sql_double(self[feature])} * {feature}"
+
     def attach(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add `<attribute>_weight`, the weight of each row's label. A null label weighs 0."""
         for attribute in attributes:
-            prefix, name = f"{attribute}_", f"{attribute}_weight"
-            labels = self.table.where(f"startswith(feature, '{prefix}')").selectExpr(
-                f"substr(feature, {len(prefix) + 1}) AS {attribute}", f"weight AS {name}"
-            )
-            rows = join_small(rows, labels, attribute, "left").fillna(0.0, name)
-        return rows
+            rows = _with_label_weight(rows, self.table, attribute)
+        return rows.fillna(0.0, [f"{attribute}_weight" for attribute in attributes])
 
     @cached_property
     def _numeric(self) -> dict[str, float]:
         names = [INTERCEPT, *NUMERIC_FEATURES]
         stored = self.table.where(F.col("feature").isin(names)).select("feature", "weight")
         return dict.fromkeys(names, 0.0) | dict(stored.collect())
+
+
+def with_logits(features: DataFrame, models: Mapping[str, Weights]) -> DataFrame:
+    """Add each model's logit, under its name, to rows with a pair's labels and numeric features."""
+    tables = [own.table.withColumnRenamed("weight", name) for name, own in models.items()]
+    side_by_side = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        .groupBy("feature")
+        .agg(F.struct(*map(total, models)).alias("weight"))
+    )
+    rows = features
+    for attribute in ATTRIBUTES:
+        rows = _with_label_weight(rows, side_by_side, attribute)
+
+    def logit(name: str, weights: Weights) -> str:
+        labels = [f"coalesce({attribute}_weight.{name}, 0)" for attribute in ATTRIBUTES]
+        terms = [sql_double(weights[INTERCEPT]), *map(weights.term, NUMERIC_FEATURES), *labels]
+        return f"{' + '.join(terms)} AS {name}"
+
+    return rows.selectExpr(*features.columns, *[logit(*model) for model in models.items()])
+
+
+def _with_label_weight(rows: DataFrame, table: DataFrame, attribute: str) -> DataFrame:
+    prefix = f"{attribute}_"
+    labels = table.where(f"startswith(feature, '{prefix}')").selectExpr(
+        f"substr(feature, {len(prefix) + 1}) AS {attribute}", f"weight AS {attribute}_weight"
+    )
+    return join_small(rows, labels, attribute, "left")

@@ -19,8 +19,8 @@ from clickrank.operators.features import attach_counts, pair_features, profiled_
 from clickrank.operators.literals import empty_table
 from clickrank.operators.metrics import mean_metrics, user_metrics
 from clickrank.operators.ranking import as_lists
-from clickrank.operators.scoring import with_logit
 from clickrank.operators.splits import split_by_time
+from clickrank.operators.weights import with_logits
 from clickrank.plans.training import Holdout, train_variants
 from clickrank.schemas import PAIR, STATISTIC_KEYS
 from clickrank.session import run_together
@@ -87,19 +87,18 @@ def tune_regularization(
         sizes = "train_rows bigint, validation_rows bigint"
         return empty_table(spark, f"c double, {sizes}, log_loss double, best boolean")
 
-    results = []
-    for n, (c, weights) in enumerate(zip(strengths, fitted)):
-        validation = with_logit(validation, weights, f"logit_{n}")
-        loss = log_loss(F.col(f"logit_{n}"), F.col("held_imps"), F.col("held_clicks"))
-        results.append(
-            F.struct(
-                F.lit(float(c)).alias("c"),
-                F.lit(parts.positions["test"].start).cast("long").alias("train_rows"),
-                F.sum("held_imps").alias("validation_rows"),
-                (F.sum(loss) / F.sum("held_imps")).alias("log_loss"),
-            )
+    def judged(c: float, logit: str) -> Column:
+        loss = log_loss(F.col(logit), F.col("held_imps"), F.col("held_clicks"))
+        return F.struct(
+            F.lit(float(c)).alias("c"),
+            F.lit(parts.positions["test"].start).cast("long").alias("train_rows"),
+            F.sum("held_imps").alias("validation_rows"),
+            (F.sum(loss) / F.sum("held_imps")).alias("log_loss"),
         )
-    table = validation.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+    models = {f"logit_{n}": weights for n, weights in enumerate(fitted)}
+    results = F.array(*map(judged, strengths, models)).alias("results")
+    table = with_logits(validation, models).agg(results).select(F.inline("results"))
     return _with_best(table, F.col("log_loss"), F.col("c"))
 
 
@@ -134,9 +133,8 @@ def signal_ablation(holdout: Holdout) -> DataFrame:
     if not models:
         return empty_table(holdout.test.spark, "dropped string, n_inputs int, auc double")
 
-    pairs = pair_features(holdout.test.counts(*PAIR), models[0].stats)
-    for name, model in zip(variants, models):
-        pairs = with_logit(pairs, model.weights, name)
+    features = materialize(pair_features(holdout.test.counts(*PAIR), models[0].stats), "features")
+    pairs = with_logits(features, {name: model.weights for name, model in zip(variants, models)})
     inputs = [
         F.when(F.col("dropped") == name, variant.input_count(holdout.vocabulary))
         for name, variant in variants.items()

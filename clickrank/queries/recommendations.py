@@ -1,5 +1,7 @@
 """Scores, lists and explanations under the stored serving weights, which need no training."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import attribution, reports
@@ -101,6 +103,8 @@ def signal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.signal_shares(model, model.recommend_with_profiles(test.audience()))
 
 
-def user_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test user's profile, live top ten, signal shares and matches."""
-    return customer_view(*serving_model(spark, data_dir))
+def user_drilldown(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Profile, live top ten, signal shares and matches of every test user, or of the given ones."""
+    return customer_view(*serving_model(spark, data_dir), user_ids)

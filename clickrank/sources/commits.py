@@ -6,6 +6,7 @@ Nothing is overwritten or deleted, so readers of an earlier commit are never dis
 folder takes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.session import run_together
 from clickrank.sources.folders import Folder
 
+COMMIT_NAME = re.compile(r"\d{10}-(full|added)-[0-9a-f]+")
+STREAM_CHECKPOINT = "_checkpoint"
+
+
+class ConflictingWriter(RuntimeError):
+    """Another job writes to the same folder, and going on could lose or double rows."""
+
 
 class NothingCommitted(FileNotFoundError):
     """The folder is missing, or no write to it has finished."""
@@ -57,11 +65,12 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folder = Folder(spark, self.root)
         self._markers = Folder(spark, f"{self.root}/_commits")
 
     def current(self) -> list[Commit]:
         """The commits that make up the content: the last replacement and all additions since."""
-        commits = [Commit(self.spark, self.root, name) for name in self._markers.names()]
+        commits = self._listed_in(self._markers)
         replacements = [n for n, commit in enumerate(commits) if commit.replaces_earlier]
         return commits[max(replacements, default=0) :]
 
@@ -78,24 +87,38 @@ class CommitLog:
     def commit(self, *, replace: bool, number: int | None = None) -> Iterator[Commit]:
         """A new subfolder to write to, which is published if the block ends without an error.
 
-        It either replaces everything committed before it or adds to it.
+        It either replaces everything committed before it or adds to it. Only a stream passes
+        `number`, that of its batch.
         """
-        number = self.next_number() if number is None else number
+        if number is None:
+            if self._folder.has(STREAM_CHECKPOINT):
+                raise ConflictingWriter(f"{self.root} belongs to a stream")
+            number = self.next_number()
         name = f"{number:010d}-{'full' if replace else 'added'}-{uuid.uuid4().hex[:12]}"
         yield Commit(self.spark, self.root, name)
+        if self.next_number() > number:
+            raise ConflictingWriter(f"Another job has written to {self.root} in the meantime")
         self._markers.touch(name)
 
+    def stream_checkpoint(self) -> str:
+        """Where the stream that fills this folder records which batch it has reached."""
+        if self.current() and not self._folder.has(STREAM_CHECKPOINT):
+            raise ConflictingWriter(f"{self.root} has commits, but no checkpoint to resume from")
+        return f"{self.root}/{STREAM_CHECKPOINT}"
+
     def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table's rows in those of the `commits`, by default the current ones, that have it."""
         commits = self.current() if commits is None else commits
-        folder = Folder(self.spark, self.root)
-        paths = [commit.path(table) for commit in commits if folder.has(f"{commit.name}/{table}")]
-        return self.spark.read.schema(schema).parquet(*paths)
+        holders = [commit for commit in commits if self._folder.has(f"{commit.name}/{table}")]
+        return self.spark.read.schema(schema).parquet(*[commit.path(table) for commit in holders])
 
     def obsolete(self) -> list[str]:
         """Subfolders that were replaced or abandoned, for a retention job to remove."""
-        kept = {commit.name for commit in self.current()}
-        newest = max(kept, default="")
-        names = Folder(self.spark, self.root).names()
-        older = [name for name in names if name[:10].isdigit() and name[:10] <= newest[:10]]
-        return [f"{self.root}/{name}" for name in older if name not in kept]
+        kept = self.current()
+        newest = max((commit.number for commit in kept), default=-1)
+        unused = set(self._listed_in(self._folder)) - set(kept)
+        return sorted(f"{self.root}/{commit.name}" for commit in unused if commit.number <= newest)
+
+    def _listed_in(self, folder: Folder) -> list[Commit]:
+        names = filter(COMMIT_NAME.fullmatch, folder.names())
+        return [Commit(self.spark, self.root, name) for name in names]

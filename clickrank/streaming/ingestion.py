@@ -10,10 +10,7 @@ from clickrank.streaming.job import StreamJob
 
 
 def line_ingestion(users: DataFrame, items: DataFrame, folder: str) -> StreamJob:
-    """Fills the `LogStore` in `folder` from a stream of lines, and reports it by date of sending.
-
-    The stream must be the folder's only writer, because it numbers its commits by batch.
-    """
+    """Fills the `LogStore` in `folder` from a stream of lines, and reports it by day."""
     store = LogStore(users.sparkSession, folder)
     return StreamJob(lambda lines: classify_lines(lines, users, items), store, _sends_per_day)
 

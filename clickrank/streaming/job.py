@@ -36,7 +36,7 @@ class StreamJob:
         """Start or resume the stream, for example with `processingTime="1 minute"`."""
         writer = source.writeStream.foreachBatch(self.process)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.sink.commits.root}/_checkpoint")
+        return writer.start(checkpointLocation=self.sink.commits.stream_checkpoint())
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return `result`."""

@@ -13,7 +13,7 @@ from clickrank.plans.serving import ListTable, ensure_serving_model
 from clickrank.plans.validation import InvalidInput, validate
 from clickrank.queries import inputs_sql
 from clickrank.queries.shared_sql import LINES
-from clickrank.sources.commits import CommitLog, NothingCommitted
+from clickrank.sources.commits import CommitLog, ConflictingWriter, NothingCommitted
 from clickrank.sources.csv_files import write_delivery
 from clickrank.sources.model_store import load_model
 from clickrank.sources.scratch import CHECKPOINT_DIR, scratch_folder
@@ -44,6 +44,14 @@ def test_replaced_and_abandoned_commits_are_listed_but_kept(spark, tmp_path, sto
     assert all(Path(path).is_dir() for path in paths)
 
 
+def test_of_two_overlapping_writers_only_the_first_to_finish_publishes(spark, tmp_path):
+    commits = CommitLog(spark, str(tmp_path))
+    with pytest.raises(ConflictingWriter), commits.commit(replace=False):
+        with commits.commit(replace=False) as faster:
+            faster.write({"rows": spark.range(1)})
+    assert commits.current() == [faster]
+
+
 def test_ingestion_neither_loses_nor_doubles_rows(odd, odd_dir, tmp_path, stopped_before_commit):
     lines = odd.read("log_lines")
     ingest_lines(lines.where("file_name = 'tuesday.csv'"), *odd.dimensions(), str(tmp_path))

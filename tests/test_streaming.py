@@ -7,8 +7,10 @@ import pytest
 
 from clickrank.operators.lines import well_formed_sends
 from clickrank.operators.ranking import unpack
+from clickrank.plans.ingestion import ingest_lines
 from clickrank.plans.serving import ensure_serving_model
 from clickrank.queries import streams_sql
+from clickrank.sources.commits import ConflictingWriter
 from clickrank.sources.folders import Folder
 from clickrank.sources.model_store import load_model
 from clickrank.sources.tables import Tables
@@ -86,6 +88,18 @@ def test_line_ingestion(odd, folder, assert_survives_stops):
     assert job.sink.quarantine().count() == 10
 
 
+def test_a_stream_and_a_batch_job_cannot_share_a_folder(odd, tmp_path):
+    lines, stream = odd.read("log_lines"), odd.stream("log_lines")
+    ingest_lines(lines, *odd.dimensions(), f"{tmp_path}/batch")
+    with pytest.raises(ConflictingWriter):
+        line_ingestion(*odd.dimensions(), f"{tmp_path}/batch").catch_up(stream)
+
+    line_ingestion(*odd.dimensions(), f"{tmp_path}/stream").catch_up(stream)
+    renamed = lines.replace("monday.csv", "friday.csv")
+    with pytest.raises(ConflictingWriter):
+        ingest_lines(renamed, *odd.dimensions(), f"{tmp_path}/stream")
+
+
 def test_send_scoring(model, folder, assert_survives_stops):
     job = send_scoring(model, folder).after(well_formed_sends)
     assert_survives_stops(job, "log_lines", streams_sql.STREAM_SCORE_IMPRESSIONS)

@@ -12,10 +12,10 @@ from clickrank.operators.factors import factorize
 from clickrank.operators.features import pair_features
 from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import by_rank
-from clickrank.operators.scoring import ClickModel, with_logit
+from clickrank.operators.scoring import ClickModel
 from clickrank.operators.similarity import both_directions
 from clickrank.operators.statistics import fit_statistics, stack_rate_tables
-from clickrank.operators.weights import Weights
+from clickrank.operators.weights import Weights, with_logits
 from clickrank.plans.dashboard import customer_view, live_hit_rates
 from clickrank.plans.evaluation import holdout_metrics
 from clickrank.sources.model_store import load_model, load_statistics, save_model
@@ -158,7 +158,7 @@ def test_top_two_before_and_after_saving(spark, model, tmp_path):
 
 
 def test_the_grid_equals_the_weighted_sum_of_the_features(model, every_pair):
-    summed = with_logit(pair_features(every_pair, model.stats), model.weights)
+    summed = with_logits(pair_features(every_pair, model.stats), {"logit": model.weights})
     assert_rows(model.score_pairs(every_pair), summed.select("user_id", "item_id", "logit"))
 
 
