@@ -50,11 +50,11 @@ class Limit(Enum):
     # Cells of an item-by-item matrix held in one process: 128 MB, or a catalog of 4,096 items.
     DENSE_CELLS = ("spark.clickrank.maxDenseCells", 4096 * 4096)
     # Rows that one task may sort, or receive for one join key.
-    TASK_ROWS = ("spark.clickrank.maxTaskRows", 500_000)
+    TASK_ROWS = ("spark.clickrank.maxTaskRows", 200_000)
     # Stored size of a catalog or label table that is broadcast whatever the session's threshold.
     SMALL_TABLE_BYTES = ("spark.clickrank.maxSmallTableBytes", 16 * 1024 * 1024)
     # Input size up to which no key can be hot enough to be worth looking for.
-    UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 32 * 1024 * 1024)
+    UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 4 * 1024 * 1024)
     # Classifier inputs for which every task can hold a Hessian.
     NEWTON_INPUTS = ("spark.clickrank.maxNewtonInputs", 512)
 

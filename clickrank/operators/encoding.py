@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.joins import join_small
@@ -30,14 +30,16 @@ class Catalog:
         size = items.count()
         numbered = number_rows(items, ["item_id"], "slot", at_most=size)
         slotted = numbered.withColumn("slot", F.col("slot").cast("int"))
+        coded = slotted
         for n, facet in enumerate(FACETS):
-            first_slot = F.min("slot").over(Window.partitionBy(facet.attribute))
-            code = F.when(F.col(facet.attribute).isNotNull(), first_slot + n * size)
-            slotted = slotted.withColumn(facet.code, code)
-        return cls(materialize(slotted, "catalog"), size)
+            # A label's code is the slot of its first item, moved into the attribute's own range.
+            code = (F.min("slot") + n * size).alias(facet.code)
+            codes = slotted.groupBy(facet.attribute).agg(code)
+            coded = join_small(coded, codes, facet.attribute, "left")
+        return cls(materialize(coded, "catalog"), size)
 
     def labels(self, facet: Facet) -> DataFrame:
-        """The facet's labels with their `code`, each taken from the item that it stems from."""
+        """The facet's labels with their `code`, each read from its first item."""
         first_items = self.items.where(f"try_mod({facet.code}, {self.size}) = slot")
         return first_items.selectExpr(f"{facet.code} AS code", facet.attribute)
 

@@ -13,6 +13,9 @@ from clickrank.operators.literals import constant_table
 SAMPLES_PER_TASK = 100
 # Any further hot keys hold under 0.01% of the rows each, and are left to adaptive execution.
 MAX_SALTED_KEYS = 10_000
+MAX_SALTS = 100_000
+# How many times larger than the facts a table must be for filtering it first to pay.
+LOPSIDED = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,22 +26,15 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     spread over as many tasks as they need, and only their table rows are copied to match.
     """
     keys = list(keys)
-    few_facts = _input_bytes(facts) <= Limit.UNSALTED_BYTES.of(facts.sparkSession)
-    hot = None if few_facts or _fits_broadcast(table) else _hot_keys(facts, keys)
-    if hot is None:
+    if _fits_broadcast(table):
         return facts.join(table, keys, how)
-
-    def with_spread(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-
-    # Salting by input partition also splits identical rows, and gives a retried task the same
-    # salts whatever order it reads its rows in.
-    spread = F.coalesce("_spread", F.lit(1))
-    salt = (F.spark_partition_id() % spread).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
-    salted = with_spread(facts).select(*facts.columns, salt)
-    copies = with_spread(table).select(*table.columns, every_salt)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    fact_bytes = _input_bytes(facts)
+    if _fits_broadcast(facts) and _input_bytes(table) > LOPSIDED * fact_bytes:
+        # For a micro-batch, the table is cut down while it is scanned rather than shuffled whole.
+        table = table.join(facts.select(*keys), keys, "left_semi")
+    many_facts = fact_bytes > Limit.UNSALTED_BYTES.of(facts.sparkSession)
+    hot = _hot_keys(facts, keys) if many_facts else None
+    return facts.join(table, keys, how) if hot is None else _salted(facts, table, keys, how, hot)
 
 
 def join_small(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
@@ -60,6 +56,22 @@ def join_per_user(rows: DataFrame, per_user: DataFrame, how: str) -> DataFrame:
     return rows.join(per_user, "user_id", how)
 
 
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
+    def with_spread(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+
+    # Salting by input partition also splits identical rows, and gives a retried task the same
+    # salts whatever order it reads its rows in.
+    spread = F.coalesce("_spread", F.lit(1))
+    salt = (F.spark_partition_id() % spread).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
+    salted = with_spread(facts).select(*facts.columns, salt)
+    copies = with_spread(table).select(*table.columns, every_salt)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys with too many rows for one task, and the number of tasks each needs."""
     spark = facts.sparkSession
@@ -79,7 +91,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     return constant_table(
         spark,
         _key_hash=[key.key_hash for key in found],
-        _spread=[math.ceil(key.samples / samples_per_task) for key in found],
+        _spread=[min(math.ceil(key.samples / samples_per_task), MAX_SALTS) for key in found],
     )
 
 

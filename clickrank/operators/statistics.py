@@ -1,8 +1,7 @@
 """Stage one of training: everything that the history says about users, items and age groups.
 
-The log is reduced once, to one profile row per user. Sends are counted per user and item before a
-row is assembled, so no profile can outgrow the catalog, however much of the log one user holds.
-Every rate table and both collaborative models are then derived from the profiles.
+The log is reduced once, to one profile row per user. Every rate table and both collaborative
+models are then derived from the profiles.
 """
 
 from collections.abc import Mapping
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS
-from clickrank.functions.lists import or_empty
 from clickrank.functions.scores import total
 from clickrank.functions.smoothing import Smoothing
 from clickrank.operators.encoding import Catalog
@@ -21,26 +19,22 @@ from clickrank.operators.factors import Factors, factorize
 from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
+from clickrank.operators.profiles import build_profiles
 from clickrank.operators.rates import overall_rate, with_rate
 from clickrank.operators.similarity import cosine_similarity
-from clickrank.schemas import FACETS, PAIR, STATISTIC_KEYS
+from clickrank.schemas import FACETS, STATISTIC_KEYS
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
-USER_COLUMNS = ("user_id", "age_bucket")
-
 
 @dataclass(frozen=True)
 class Statistics:
     """Counts and collaborative structures fitted on one history.
 
-    "Tastes" map the code of every item label that was sent to a struct of `imps` and `clicks`.
-
     Attributes:
-        profiles: One row per registered user: age_bucket, `user_imps`, `user_clicks`,
-            `user_tastes`, and `clicked` as in `ClickMatrix`.
+        profiles: One row per registered user, as from `build_profiles` but without `sent`.
         catalog: The items, each with its `item_imps` and `item_clicks`.
-        ages: One row per age_bucket with history, with its `age_tastes`.
+        ages: One row per age_bucket with history, with `age_tastes`, the sum of its `user_tastes`.
         global_ctr: The history's click rate; None if the history is empty.
         smoothing: How counts turn into rates.
         similarity: The triangle of `cosine_similarity`.
@@ -124,71 +118,22 @@ def fit_periods(
     log: SendLog, catalog: Catalog, periods: Mapping[str, Column], smoothing: Smoothing
 ) -> dict[str, Statistics]:
     """Fit statistics on several, possibly overlapping, selections of rows in one pass."""
-    counts, fields = {}, []
-    for period, inside in periods.items():
-        counts[f"{period}_imps"] = F.count_if(inside)
-        counts[f"{period}_clicks"] = F.count_if(inside & (F.col("clicked") == 1))
-        fields += [f"{sql} AS {period}_{name}" for name, sql in _profile_fields(period).items()]
-
-    codes = [facet.code for facet in FACETS]
-    pairs = log.complete().groupBy(*PAIR).agg(*[n.alias(name) for name, n in counts.items()])
-    per_user = (
-        catalog.with_slots(pairs, *codes)
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("slot", *codes, *counts)).alias("pairs"))
-    )
-    users = (
-        log.users.join(per_user, "user_id", "left")
-        .withColumn("pairs", or_empty("pairs"))
-        .withColumn("by_label", F.expr(" || ".join(map(_grouped_by_label, codes))))
-    )
-    stored = materialize(users.selectExpr(*USER_COLUMNS, *fields), "profiles")
-
-    def summarise(period: str) -> Statistics:
-        own = [f"{period}_{name} AS {name}" for name in _profile_fields(period)]
-        return _summarise(stored.selectExpr(*USER_COLUMNS, *own), catalog, smoothing)
-
-    fitted = run_together(log.spark, *[partial(summarise, period) for period in periods])
-    return dict(zip(periods, fitted))
+    profiles = build_profiles(log, catalog, periods)
+    steps = [partial(_summarise, rows, catalog, smoothing) for rows in profiles.values()]
+    return dict(zip(profiles, run_together(log.spark, *steps)))
 
 
 def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `rate_tables` as one, keyed by `statistic`, `subject` and `label`."""
 
     def uniform(name: str, table: DataFrame) -> DataFrame:
-        subject, label, *_ = *STATISTIC_KEYS.get(name, ()), "''", "''"
-        keys = f"'{name}' AS statistic", f"{subject} AS subject", f"{label} AS label"
-        return table.selectExpr(*keys, "imps", "clicks", "ctr")
+        subject, label = [*map(F.col, STATISTIC_KEYS.get(name, ())), F.lit(""), F.lit("")][:2]
+        keys = F.lit(name).alias("statistic"), subject.alias("subject"), label.alias("label")
+        return table.select(*keys, "imps", "clicks", "ctr")
 
     return reduce(DataFrame.unionByName, [uniform(name, table) for name, table in tables.items()])
 
 
-def _grouped_by_label(code: str) -> str:
-    """SQL for a user's `pairs`, parted by one of the label codes."""
-    group = f"struct(c AS code, filter(pairs, p -> p.{code} = c) AS pairs)"
-    return f"transform(array_compact(array_distinct(pairs.{code})), c -> {group})"
-
-
-def _profile_fields(period: str) -> dict[str, str]:
-    """SQL for a user's profile in one period, from their `pairs` and those `by_label`."""
-    imps, clicks = f"{period}_imps", f"{period}_clicks"
-
-    def summed(counts: str) -> str:
-        return f"aggregate(array_remove({counts}, 0L), 0L, (n, more) -> n + more)"
-
-    counts = f"struct({summed(f'g.pairs.{imps}')} AS imps, {summed(f'g.pairs.{clicks}')} AS clicks)"
-    tastes = f"transform(by_label, g -> struct(g.code, {counts} AS counts))"
-    return {
-        "user_imps": summed(f"pairs.{imps}"),
-        "user_clicks": summed(f"pairs.{clicks}"),
-        "user_tastes": f"map_from_entries(filter({tastes}, t -> t.counts.imps > 0))",
-        "sent": f"""CAST(arrays_zip(pairs.slot, pairs.{imps}, pairs.{clicks})
-                         AS array<struct<slot: int, imps: bigint, clicks: bigint>>)""",
-        "clicked": f"""transform(filter(pairs, p -> p.{clicks} > 0),
-                                 p -> struct(p.slot AS slot, p.{clicks} AS n))""",
-    }
-
-
 def _summarise(profiles: DataFrame, catalog: Catalog, smoothing: Smoothing) -> Statistics:
     """Sum the profiles over users. The sums are stored, so that their size decides their joins."""
     items, ages, global_ctr = run_together(

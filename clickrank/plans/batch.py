@@ -56,7 +56,7 @@ def train_recommend_export(
 
     export = write_export(packed, output_folder, metrics=metrics)
     csv_path = export.path(LISTS_CSV.file_name)
-    stored_metrics = export.read("metrics", METRICS_SCHEMA)
+    stored_metrics = export.read("metrics", METRICS_SCHEMA).orderBy("strategy", "metric")
     for metric in stored_metrics.collect():
         logger.info("%s %s: %s over %d test users", *metric)
     return BatchResult(csv_path, LISTS_CSV.read(spark, csv_path), stored_metrics)

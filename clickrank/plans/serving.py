@@ -32,7 +32,7 @@ def ensure_serving_model(
     stats = fit_statistics(log, Catalog.of(log.items), config.smoothing)
     if with_factors:
         stats = stats.with_factors(config.svd_rank)
-    save_model(ClickModel(stats, weights), folder)
+    save_model(ClickModel(stats, weights), folder, flat=False)
 
 
 def publish_recommendations(

@@ -1,4 +1,9 @@
-"""Statistics and models saved as Parquet tables. A save replaces the previous one all at once."""
+"""Statistics and models saved as Parquet tables. A save replaces the previous one all at once.
+
+Scoring reads only the compact tables: `settings`, `profiles`, `catalog`, `ages`, `similarity`,
+`item_factors`, `singular_values` and `weights`. The flat tables spell the same statistics out by
+id and label for other tools: the seven `*_ctr` tables, `click_matrix` and `user_factors`.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -21,7 +26,7 @@ from clickrank.sources.commits import Commit, CommitLog
 
 def save_factors(factors: Factors, matrix: ClickMatrix, folder: str) -> None:
     """Store the tables `item_factors`, `user_factors` and `singular_values`."""
-    _save(_factor_tables(factors, matrix), folder)
+    _save(_factor_tables(factors, matrix.catalog) | {"user_factors": factors.users(matrix)}, folder)
 
 
 def load_factors(spark: SparkSession, folder: str) -> Factors:
@@ -30,8 +35,8 @@ def load_factors(spark: SparkSession, folder: str) -> Factors:
 
 
 def save_statistics(stats: Statistics, folder: str) -> None:
-    """Store the rate tables, click counts, similarities and factors, and the user profiles."""
-    _save(_statistics_tables(stats), folder)
+    """Store the rates, click counts, similarities and factors, both compact and flat."""
+    _save(_compact_tables(stats) | _flat_tables(stats), folder)
 
 
 def load_statistics(spark: SparkSession, folder: str) -> Statistics:
@@ -42,14 +47,21 @@ def load_statistics(spark: SparkSession, folder: str) -> Statistics:
 def load_rate_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored result of `Statistics.rate_tables`."""
     names = ["global", *STATISTIC_KEYS]
-    return dict(zip(names, _read(CommitLog(spark, folder).latest(), *map(_rate_table, names))))
-
-
-def save_model(model: ClickModel, folder: str, **notes: DataFrame) -> None:
-    """Store everything that scoring needs, and any further tables as `notes`."""
-    labels = label_counts(model.stats.profiles, model.stats.catalog.items)
-    own = {"weights": model.weights.table, "labels": labels}
-    _save({**_statistics_tables(model.stats), **own, **notes}, folder)
+    tables = _read(CommitLog(spark, folder).latest(), *[f"{name}_ctr" for name in names])
+    return dict(zip(names, tables))
+
+
+def save_model(model: ClickModel, folder: str, flat: bool = True, **notes: DataFrame) -> None:
+    """Store the weights, the labels, the statistics, and any further tables given as `notes`."""
+    stats = model.stats
+    tables = {
+        "weights": model.weights.table,
+        "labels": label_counts(stats.profiles, stats.catalog.items),
+        **_compact_tables(stats),
+        **(_flat_tables(stats) if flat else {}),
+        **notes,
+    }
+    _save(tables, folder)
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
@@ -73,26 +85,14 @@ def _read(commit: Commit, *tables: str) -> list[DataFrame]:
     return run_together(commit.spark, *[partial(commit.read, table) for table in tables])
 
 
-def _rate_table(statistic: str) -> str:
-    return f"{statistic}_ctr"
-
-
-def _factor_tables(factors: Factors, matrix: ClickMatrix) -> dict[str, DataFrame]:
-    ids = matrix.catalog.items.select("item_id", "slot")
+def _factor_tables(factors: Factors, catalog: Catalog) -> dict[str, DataFrame]:
     return {
         "singular_values": factors.singular_values(),
-        "item_factors": ids.join(factors.items, "slot"),
-        "user_factors": factors.users(matrix),
+        "item_factors": catalog.with_ids(factors.items),
     }
 
 
-def _load_factors(commit: Commit) -> Factors:
-    values = commit.read("singular_values", "component int, sigma double").collect()
-    items = commit.read("item_factors", "slot int, factors array<double>")
-    return Factors(tuple(value.sigma for value in sorted(values)), items)
-
-
-def _statistics_tables(stats: Statistics) -> dict[str, DataFrame]:
+def _compact_tables(stats: Statistics) -> dict[str, DataFrame]:
     settings = constant_table(
         stats.profiles.sparkSession,
         catalog_size=[stats.catalog.size],
@@ -101,24 +101,36 @@ def _statistics_tables(stats: Statistics) -> dict[str, DataFrame]:
         zero_click=[stats.smoothing.zero_click],
         has_factors=[stats.factors is not None],
     )
-    clicks = stats.catalog.with_ids(stats.matrix.cells()).withColumnRenamed("n", "n_clicks")
     return {
         "settings": settings,
-        "catalog": stats.catalog.items,
         "profiles": stats.profiles,
+        "catalog": stats.catalog.items,
         "ages": stats.ages,
-        "click_matrix": clicks.select("user_id", "item_id", "n_clicks"),
         "similarity": stats.similarity,
-        **{_rate_table(name): table for name, table in stats.rate_tables().items()},
-        **({} if stats.factors is None else _factor_tables(stats.factors, stats.matrix)),
+        **(_factor_tables(stats.factors, stats.catalog) if stats.factors else {}),
     }
 
 
+def _flat_tables(stats: Statistics) -> dict[str, DataFrame]:
+    tables = {f"{name}_ctr": table for name, table in stats.rate_tables().items()}
+    cells = stats.catalog.with_ids(stats.matrix.cells())
+    tables["click_matrix"] = cells.selectExpr("user_id", "item_id", "n AS n_clicks")
+    if stats.factors:
+        tables["user_factors"] = stats.factors.users(stats.matrix)
+    return tables
+
+
+def _load_factors(commit: Commit) -> Factors:
+    values = commit.read("singular_values", "component int, sigma double").collect()
+    items = commit.read("item_factors", "slot int, factors array<double>")
+    return Factors(tuple(value.sigma for value in sorted(values)), items)
+
+
 def _load_statistics(commit: Commit) -> Statistics:
-    settings, profiles, items, ages, similarity = _read(
+    stored_settings, profiles, items, ages, similarity = _read(
         commit, "settings", "profiles", "catalog", "ages", "similarity"
     )
-    settings = settings.first()
+    settings = stored_settings.first()
     return Statistics(
         profiles,
         Catalog(items, settings.catalog_size),

@@ -75,6 +75,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, override, hot_key):
     assert max(task_sizes) < 24_000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_facts_against_a_large_table(spark, how):
+    facts = frame(spark, "key bigint", [(1,), (1,), (-5,), (None,)])
+    table = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
+    matches = frame(spark, "key bigint, value bigint", [(1, -1)])
+    assert_rows(lookup(facts, table, ["key"], how), facts.join(matches, "key", how))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_flood_of_identical_rows_is_numbered_without_gaps(spark):
     rows = spark.range(3000, numPartitions=12).selectExpr("if(id % 3 = 0, id, 1500) AS key")
