@@ -12,6 +12,7 @@ from clickrank.functions.smoothing import ZERO_CLICK_RULES, Smoothing
 from clickrank.operators.log import SendLog
 from clickrank.operators.splits import split_by_time
 from clickrank.plans import batch, dashboard, ingestion, serving, training, validation
+from clickrank.queries.listing import all_queries, takes_store
 from clickrank.session import build_session
 from clickrank.sources import csv_files, log_files
 from clickrank.sources.commits import CommitLog, ConflictingWriter, NothingCommitted
@@ -63,9 +64,7 @@ def customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the profile, list, signal shares and hits of test users under a saved model."""
     test = split_by_time(_delivered_log(spark, args)).test
     view = dashboard.customer_view(load_model(spark, args.model), test, args.user, args.k)
-    with CommitLog(spark, args.output).commit(replace=True) as commit:
-        commit.write({"customers": view})
-    return commit.read("customers")
+    return _stored(view, args.output, "customers")
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,6 +83,15 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of Parquet tables."""
+    run = all_queries()[args.name]
+    if args.store and not takes_store(run):
+        raise validation.InvalidInput(f"{args.name} has nothing to store; use --output")
+    result = run(spark, args.tables, store=args.store) if args.store else run(spark, args.tables)
+    return _stored(result, args.output, args.name) if args.output else result
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickrank", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -124,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(watch, "files", "dimensions", "output").add_argument(
         "--every", help="keep running at this interval, such as '1 minute'"
     )
+    _add_query_arguments(command(query))
     return parser
 
 
@@ -141,6 +150,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _add_query_arguments(parser: argparse.ArgumentParser) -> None:
+    queries = all_queries()
+    parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    parser.add_argument("tables", help="folder of Parquet tables")
+    parser.add_argument("--output", help="folder to write the whole result to")
+    parser.add_argument("--store", help="for queries marked *: folder to keep their state in")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(
+        f"  {name}{'*' if takes_store(run) else ''}: {run.__doc__}" for name, run in queries.items()
+    )
+
+
+def _stored(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    with CommitLog(rows.sparkSession, folder).commit(replace=True) as commit:
+        commit.write({table: rows})
+    print(f"Stored in {commit.path(table)}")
+    return commit.read(table)
+
+
 def _config(args: argparse.Namespace) -> ModelConfig:
     smoothing = Smoothing(args.beta, args.zero_click)
     return ModelConfig(smoothing=smoothing, svd_rank=args.svd_rank, c=args.c)

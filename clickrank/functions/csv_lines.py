@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 FIELD_COUNT = 4
 # A quoted field with inner quotes doubled, or a bare one. The quantifiers are possessive, so a
 # long line of junk is rejected in linear time.
-FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
+FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 RECORD = r"\A" + ",".join([FIELD] * FIELD_COUNT) + r"\z"
 # yyyy-MM-dd HH:mm:ss. The calendar has no year 0.
 WHOLE_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"

@@ -36,6 +36,9 @@ class RunningStatistics:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._commits = CommitLog(spark, folder)
 
+    def exists(self) -> bool:
+        return bool(self._commits.current())
+
     def start_from(self, log: SendLog) -> None:
         """Replace whatever is stored with the counts of this log."""
         counts = _counts_per_id(log).withColumn("new_imps", F.lit(0).cast("long"))

@@ -52,6 +52,9 @@ class ListTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._commits = CommitLog(spark, folder)
 
+    def exists(self) -> bool:
+        return bool(self._commits.current())
+
     def replace(self, packed_lists: DataFrame) -> None:
         self._store(packed_lists.withColumn("action", F.lit("inserted")))
 

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of Parquet tables; each is a function of (spark, data_dir).
 
-Queries that store something do so in a scratch folder and return what they read back. To keep the
-output, call the job in `clickrank.plans` or `clickrank.streaming` with a folder of your own.
+Queries that store something return what they read back. They use a scratch folder unless they are
+given a `store`: a folder that is kept, and that a later run replaces or resumes from.
 
 A module named `*_sql` states the results of its neighbour in plain DuckDB SQL. Those statements
 are written to be read, not to scale, and the tests compare the queries with them.

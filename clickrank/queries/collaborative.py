@@ -57,10 +57,10 @@ def item_cf_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_rank(grid.top_items(holdout.test.audience(), LIST_LENGTH)).select(*RANKED, "cf_score")
 
 
-def svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def svd_factors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Factorise the click matrix, store the factors, and return every item's stored loadings."""
     log = Tables(spark, data_dir).log()
-    matrix, folder = _whole_matrix(log), scratch_folder(spark, "factors")
+    matrix, folder = _whole_matrix(log), store or scratch_folder(spark, "factors")
     save_factors(factorize(matrix, log.users, DEFAULTS.svd_rank), matrix, folder)
     return load_factors(spark, folder).loadings(matrix.catalog)
 

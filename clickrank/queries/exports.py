@@ -21,10 +21,12 @@ def read_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_items(unpack(read_export(spark, folder)))
 
 
-def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_recommendations(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Export one CSV row of up to ten ids per test user, and return the rows as read back."""
     lists, splits = _lists_and_splits(spark, data_dir)
-    return read_export(spark, _export(pack(lists, splits.test.audience())))
+    return read_export(spark, _export(pack(lists, splits.test.audience()), store))
 
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +73,13 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.list_drift(old, as_lists(model.recommend(test.audience())))
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the exported lists, upsert fresh ones for the test users, and return the table."""
-    table = ListTable(spark, scratch_folder(spark, "lists"))
-    table.replace(Tables(spark, data_dir).read("exported_lists"))
+    table = ListTable(spark, store or scratch_folder(spark, "lists"))
+    if not table.exists():
+        table.replace(Tables(spark, data_dir).read("exported_lists"))
     model, test = serving_model(spark, data_dir)
     table.upsert(pack(as_lists(model.recommend(test.audience()))))
     return table.read()
@@ -85,7 +90,7 @@ def _lists_and_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sp
     return unpack(tables.read("exported_lists")), split_by_time(tables.log())
 
 
-def _export(packed_lists: DataFrame) -> str:
-    folder = scratch_folder(packed_lists.sparkSession, "export")
+def _export(packed_lists: DataFrame, store: str | None = None) -> str:
+    folder = store or scratch_folder(packed_lists.sparkSession, "export")
     write_export(packed_lists, folder)
     return folder

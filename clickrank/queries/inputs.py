@@ -26,23 +26,27 @@ def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed_sends(Tables(spark, data_dir).read("log_lines"))
 
 
-def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Part the valid sends from the invalid ones, and count the violations of every rule."""
-    return validate(Tables(spark, data_dir).log(), scratch_folder(spark, "validation")).violations
+    folder = store or scratch_folder(spark, "validation")
+    return validate(Tables(spark, data_dir).log(), folder).violations
 
 
-def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_log_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the delivered files into a log table, and account for every line of each."""
     tables = Tables(spark, data_dir)
-    folder = scratch_folder(spark, "log")
+    folder = store or scratch_folder(spark, "log")
     return ingest_lines(tables.read("log_lines"), *tables.dimensions(), folder).accounts()
 
 
-def merge_new_log_into_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_log_into_stats(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """User and item click statistics, stored from the log and then updated with new deliveries."""
     tables = Tables(spark, data_dir)
-    statistics = RunningStatistics(spark, scratch_folder(spark, "statistics"))
-    statistics.start_from(tables.log())
+    statistics = RunningStatistics(spark, store or scratch_folder(spark, "statistics"))
+    if not statistics.exists():
+        statistics.start_from(tables.log())
     statistics.merge(tables.read("log_lines"), *tables.dimensions())
     return statistics.read()
 

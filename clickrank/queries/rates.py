@@ -58,9 +58,9 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.reach(Tables(spark, data_dir).log())
 
 
-def fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and store all statistics of the history, and return the stored rates."""
-    folder = scratch_folder(spark, "statistics")
+    folder = store or scratch_folder(spark, "statistics")
     save_statistics(Holdout.of(Tables(spark, data_dir).log()).statistics().with_factors(), folder)
     return stack_rate_tables(load_rate_tables(spark, folder))
 

@@ -41,9 +41,11 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_probability(by_rank(answers)).select("request_id", *RANKED, "prob")
 
 
-def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_saved_model(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Save a model of the whole log, then list ten items for every user from that model alone."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "serving")
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "serving")
     ensure_serving_model(tables.log(), tables.weights(), f"{folder}/model")
     return publish_recommendations(spark, f"{folder}/model", f"{folder}/lists")
 

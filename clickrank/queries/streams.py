@@ -14,57 +14,62 @@ from clickrank.streaming.ingestion import line_ingestion
 from clickrank.streaming.serving import request_answering, send_scoring
 
 
-def stream_ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_log_files(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Append the valid lines of arriving files to a log table, and summarise it by date."""
     tables = Tables(spark, data_dir)
-    job = line_ingestion(*tables.dimensions(), scratch_folder(spark, "log"))
+    job = line_ingestion(*tables.dimensions(), store or scratch_folder(spark, "log"))
     return job.catch_up(tables.stream("log_lines"))
 
 
-def stream_item_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_ctr(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every item's smoothed click rate, kept current as sends stream in."""
     tables = Tables(spark, data_dir)
-    job = monitors.item_rates(*tables.dimensions(), scratch_folder(spark, "items"))
+    job = monitors.item_rates(*tables.dimensions(), store or scratch_folder(spark, "items"))
     return job.catch_up(tables.stream("interactions"))
 
 
-def stream_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ctr(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily click rates by age group and category, late sends included."""
     tables = Tables(spark, data_dir)
-    job = monitors.daily_rates(*tables.dimensions(), scratch_folder(spark, "days"))
+    job = monitors.daily_rates(*tables.dimensions(), store or scratch_folder(spark, "days"))
     return job.catch_up(tables.stream("interactions"))
 
 
-def stream_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_matrix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Clicks per user and item, kept current by upserts from the stream."""
     tables = Tables(spark, data_dir)
-    job = monitors.click_counts(*tables.dimensions(), scratch_folder(spark, "clicks"))
+    job = monitors.click_counts(*tables.dimensions(), store or scratch_folder(spark, "clicks"))
     return job.catch_up(tables.stream("interactions"))
 
 
-def stream_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_list_hits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The users who have clicked an item from their exported list, tracked as sends stream in."""
     tables = Tables(spark, data_dir)
     lists = unpack(tables.read("exported_lists"))
-    job = monitors.list_hits(*tables.dimensions(), lists, scratch_folder(spark, "hits"))
+    job = monitors.list_hits(*tables.dimensions(), lists, store or scratch_folder(spark, "hits"))
     return job.catch_up(tables.stream("interactions"))
 
 
-def stream_score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_impressions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The sends in arriving files, scored with a saved model of the whole log."""
-    tables = Tables(spark, data_dir)
-    job = send_scoring(_saved_model(tables), scratch_folder(spark, "scores"))
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "scoring")
+    job = send_scoring(_saved_model(tables, f"{folder}/model"), f"{folder}/scores")
     return job.after(well_formed_sends).catch_up(tables.stream("log_lines"))
 
 
-def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommend_requests(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """One answer for each streamed request, from a saved model of the whole log."""
-    tables = Tables(spark, data_dir)
-    job = request_answering(_saved_model(tables), scratch_folder(spark, "answers"))
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "requests")
+    job = request_answering(_saved_model(tables, f"{folder}/model"), f"{folder}/answers")
     return job.catch_up(tables.stream("user_requests"))
 
 
-def _saved_model(tables: Tables) -> ClickModel:
-    folder = scratch_folder(tables.spark, "model")
+def _saved_model(tables: Tables, folder: str) -> ClickModel:
     ensure_serving_model(tables.log(), tables.weights(), folder)
     return load_model(tables.spark, folder)

@@ -12,9 +12,9 @@ from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 
 
-def fit_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_recommender(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save the model, and return its weights as loaded again."""
-    folder = scratch_folder(spark, "model")
+    folder = store or scratch_folder(spark, "model")
     if not train_and_save(Tables(spark, data_dir).log(), folder):
         return empty_table(spark, WEIGHTS)
     return load_model(spark, folder).weights.table
@@ -29,11 +29,13 @@ def predict_test_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_sends(holdout.test).select(*SEND_COLUMNS, "prob")
 
 
-def train_recommend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_recommend_export(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The whole batch run on the tables delivered as CSV; returns the export as read back."""
-    folder = scratch_folder(spark, "batch")
-    write_delivery(Tables(spark, data_dir).log(), f"{folder}/input")
-    return batch.train_recommend_export(spark, f"{folder}/input", f"{folder}/output").lists
+    delivery, output = scratch_folder(spark, "delivery"), store or scratch_folder(spark, "export")
+    write_delivery(Tables(spark, data_dir).log(), delivery)
+    return batch.train_recommend_export(spark, delivery, output).lists
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,15 @@ def test_files_are_loaded_once_as_they_arrive(
     assert_matches_sql(accounts, inputs_sql.INGEST_LOG_FILES, odd_dir)
 
 
+def test_a_query_resumes_from_its_store(spark, odd_dir, tmp_path, run):
+    name, store, output = "merge_new_log_into_stats", f"{tmp_path}/store", f"{tmp_path}/output"
+    for _ in range(2):
+        run("query", name, odd_dir, "--store", store, "--output", output)
+    assert CommitLog(spark, store).next_number() == 2
+    result = CommitLog(spark, output).latest().read(name)
+    assert_matches_sql(result, inputs_sql.MERGE_NEW_LOG_INTO_STATS, odd_dir)
+
+
 def test_a_missing_model_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["publish", f"{tmp_path}/model", f"{tmp_path}/lists"]) == 1
     assert "no completely written output" in capsys.readouterr().err

@@ -1,39 +1,27 @@
 """Every query that has a SQL statement returns what that statement does."""
 
 import importlib
-import inspect
-import pkgutil
 from datetime import timedelta
 
 import pytest
 
-from clickrank import queries
+from clickrank.queries.listing import all_queries
 from tests.comparison import assert_matches_sql
 from tests.datasets import START, write_tables
 
+QUERIES = all_queries()
 
-def stated_queries() -> dict:
-    """Each query function by name, with the constant of the same name in its SQL module."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(f"{queries.__name__}.{module.name}")
-            functions = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, function in inspect.getmembers(functions, inspect.isfunction):
-                if hasattr(statements, name.upper()):
-                    found[name] = function, getattr(statements, name.upper())
-    return found
 
-
-STATED = stated_queries()
+def statement_of(name: str) -> str | None:
+    """The constant of the query's name in the SQL module beside it."""
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_on_odd_rows(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
