@@ -12,7 +12,7 @@ from clickrank.operators.ordering import sum_before
 from clickrank.sources.scratch import materialize
 
 # The last width is the precision at which scores are compared, and so is exact.
-BIN_WIDTHS = (1e-4, 1e-7, 1 / RANK_SCALE)
+BIN_WIDTHS = (1e-5, 1e-7, 1 / RANK_SCALE)
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

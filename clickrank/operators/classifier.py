@@ -2,7 +2,7 @@
 
 The weights minimise `0.5 * sum(weight ** 2) + c * sum(log loss)`, the intercept unpenalised.
 Rates, raw counts and redundant indicators make this problem badly scaled, and MLlib's L-BFGS needs
-hundreds of passes over the data for it. Newton's method needs about seven, and the same passes
+about a hundred passes over the data for it. Newton's method needs about six, and the same passes
 serve any number of model variants. MLlib takes over when there are too many inputs for a Hessian.
 """
 
