@@ -226,7 +226,7 @@ class ScoreGrid:
             for name, rows in self._item_parts().items()
         ]
         stacked = reduce(lambda left, right: left.unionByName(right, True), parts)
-        return materialize(stacked, "blocks")
+        return materialize(stacked, "blocks", lasting=True)
 
     def _item_parts(self) -> dict[str, DataFrame]:
         def candidate(slot: str) -> str:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,18 @@ class Folder:
         """Create an empty file, which appears either whole or not at all. It must be new."""
         self._fs.create(self._to_path(self._path, name), False).close()
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_for_this_run(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return remove

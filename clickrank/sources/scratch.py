@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,22 +12,40 @@ from clickrank.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach and that lasts as long as the application."""
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends.
+
+    For work that is repeated and stores its own results, such as a stream's batches.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A new folder that all executors can reach.
+
+    It is removed when the application ends or, unless `lasting`, when its `scratch_scope` does.
+    """
     path = f"{_shared_root(spark).rstrip('/')}/clickrank-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
+    remove, scope = Folder(spark, path).create_for_this_run(), _scope.get()
+    if scope is not None and not lasting:
+        scope.callback(remove)
     return path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute the rows once and return them as a table in a scratch folder.
 
     Unlike a cache, the table survives lost executors, and gives the optimizer a true size and
     columns to prune.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = f"{scratch_folder(spark, purpose, lasting)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickrank.sources.scratch import scratch_scope
 from clickrank.streaming.sinks import Sink
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,7 +31,8 @@ class StreamJob:
 
     def process(self, batch: DataFrame, number: int) -> None:
         if number >= self.sink.commits.next_number():
-            self.sink.add(self.transform(batch), number)
+            with scratch_scope():
+                self.sink.add(self.transform(batch), number)
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with `processingTime="1 minute"`."""

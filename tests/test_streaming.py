@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from clickrank.config import Limit
 from clickrank.operators.lines import well_formed_sends
 from clickrank.operators.ranking import unpack
+from clickrank.operators.scoring import ClickModel
 from clickrank.plans.ingestion import ingest_lines
 from clickrank.plans.serving import ensure_serving_model
 from clickrank.queries import streams_sql
 from clickrank.sources.commits import ConflictingWriter
 from clickrank.sources.folders import Folder
 from clickrank.sources.model_store import load_model
+from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 from clickrank.streaming import monitors
 from clickrank.streaming.ingestion import line_ingestion
@@ -108,3 +111,15 @@ def test_send_scoring(model, folder, assert_survives_stops):
 def test_request_answering(model, folder, assert_survives_stops):
     job = request_answering(model, folder)
     assert_survives_stops(job, "user_requests", streams_sql.STREAM_RECOMMEND_REQUESTS)
+
+
+def test_a_large_catalog_leaves_no_scratch_table_per_batch(
+    spark, model, folder, override, assert_survives_stops
+):
+    override(Limit.DENSE_CELLS, 30 * 30)
+    scratch = Folder(spark, scratch_folder(spark, "trial").rpartition("/")[0])
+    before = set(scratch.names())
+    job = request_answering(ClickModel(model.stats, model.weights), folder)
+    assert_survives_stops(job, "user_requests", streams_sql.STREAM_RECOMMEND_REQUESTS)
+    left = [name.split("-")[1] for name in set(scratch.names()) - before]
+    assert "blocks" in left and "users" not in left

@@ -87,6 +87,21 @@ def test_saved_weights_are_the_optimum(spark, odd_dir, weights):
     assert_rows(training.fit_recommender(spark, odd_dir), weights.items(), TOLERANCE)
 
 
+def test_held_out_labels_influence_no_prediction(spark, odd_rows, data, logits, tmp_path):
+    cut_time = data.times[len(data.history)]
+    flipped = [
+        (user, item, 1 - clicked if ts and ts > cut_time else clicked, ts)
+        for user, item, clicked, ts in odd_rows["interactions"]
+    ]
+    changed_dir = write_tables(tmp_path, odd_rows | {"interactions": flipped})
+    expected = [
+        (data.user_ids[user], data.item_ids[item], slow.sigmoid(logits[user, item]))
+        for user, item, _ in data.test
+    ]
+    predictions = training.predict_test_clicks(spark, changed_dir)
+    assert_rows(predictions.select("user_id", "item_id", "prob"), expected, TOLERANCE)
+
+
 def test_predictions_use_statistics_of_the_whole_history(spark, odd_dir, data, logits):
     expected = [
         (data.user_ids[user], data.item_ids[item], clicked, ts, slow.sigmoid(logits[user, item]))
