@@ -15,7 +15,7 @@ from clickrank.plans import batch, dashboard, ingestion, serving, training, vali
 from clickrank.queries.listing import all_queries, takes_store
 from clickrank.session import build_session
 from clickrank.sources import csv_files, log_files
-from clickrank.sources.commits import CommitLog, ConflictingWriter, NothingCommitted
+from clickrank.sources.commits import CommitLog, ConflictingWriter
 from clickrank.sources.model_store import load_model
 from clickrank.streaming.ingestion import line_ingestion
 
@@ -143,7 +143,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("clickrank").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (validation.InvalidInput, ConflictingWriter, NothingCommitted) as problem:
+    except (validation.InvalidInput, ConflictingWriter, FileNotFoundError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     result.show(PREVIEW_ROWS, truncate=False)

@@ -1,6 +1,6 @@
 """Checks of an exported set of lists: its format, its exposure, and its drift from the model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH
@@ -39,7 +39,7 @@ def exposure_by_rank(lists: DataFrame, test: SendLog, k: int = LIST_LENGTH) -> D
     A listed item that was never sent cannot be clicked, which is why catalog metrics look low.
     """
 
-    def tally(rank: int):
+    def tally(rank: int) -> Column:
         item = F.get("items", rank - 1)
         listed = F.count(item)
         sent = F.count_if(F.array_contains("sent_items", item))

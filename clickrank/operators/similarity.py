@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import LIST_LENGTH, Limit
@@ -58,7 +58,7 @@ def sampled_similarity(
     """item_id < other_id and `sim_estimate` of the pairs estimated at `threshold` or above.
 
     A cell is kept with a probability in proportion to its share of its column's norm, and scaled
-    up to make good for the dropped ones (after Zadeh and Carlsson, "Dimension Independent Matrix
+    up to make up for the dropped ones (after Zadeh and Carlsson, "Dimension Independent Matrix
     Square using MapReduce"). The estimate is unbiased, with a relative standard error of about
     1 / sqrt(sim * oversampling), and the products per item pair stop growing with the users.
     """
@@ -110,7 +110,7 @@ def _shares_by_tile(rows: DataFrame, width: int, count_users: bool, schema: str)
     ) -> Iterator[pa.RecordBatch]:
         return partial_gram(batches, width, (key[0].as_py(), key[1].as_py()), count_users)
 
-    def edge(cell):
+    def edge(cell: Column) -> Column:
         return cell["slot"] - cell["slot"] % width
 
     shards = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.config import Limit
 from clickrank.functions.csv_lines import parse_time
 from clickrank.operators.log import SendLog
 from clickrank.session import run_together
@@ -34,13 +35,18 @@ class CsvLayout:
         fields = [F.col(name).cast("string").alias(head) for name, head in self.headings.items()]
         rows.select(*fields).write.options(**DIALECT).csv(path)
 
-    def read(self, spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or a folder of files as text. Another header or a damaged record fails.
 
-        `multiline` allows line breaks inside quotes, at the price of one task per file. Turn it
-        off for a single huge file that has none.
+        Line breaks inside quotes need one task per file. If a file is too large for that, all are
+        split among tasks at line ends, and must have one record per line.
         """
-        records = self._scan(spark, path, [], mode="FAILFAST", multiLine=multiline)
+        files = spark.read.format("binaryFile").load(path)
+        largest = files.agg(F.max("length")).first()[0]
+        if largest is None:
+            raise FileNotFoundError(f"{path} holds no completely written CSV file")
+        whole = largest <= Limit.WHOLE_FILE_BYTES.of(spark)
+        records = self._scan(spark, path, [], mode="FAILFAST", multiLine=whole)
         return records.toDF(*self.headings)
 
     def read_leniently(self, spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from clickrank import schemas
+from clickrank.config import Limit
 from clickrank.operators.lines import parse_lines
 from clickrank.sources.csv_files import (
     ITEMS_CSV,
@@ -36,13 +37,24 @@ def test_values_come_back_byte_for_byte(spark, tmp_path):
     assert_rows(ITEMS_CSV.read(spark, f"{tmp_path}/items"), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, multiline):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["split", "whole"])
+def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, override, limit):
+    override(Limit.WHOLE_FILE_BYTES, limit)
     path = file_with(tmp_path, '\ufeffUSER_ID,AGE_BUCKET\r\n007,18-24\r\n8,""\r\n9,\r\n')
-    users = USERS_CSV.read(spark, path, multiline)
+    users = USERS_CSV.read(spark, path)
     assert_rows(users, [("007", "18-24"), ("8", None), ("9", None)])
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, override):
+    override(Limit.WHOLE_FILE_BYTES, 1000)
+    override("spark.sql.files.maxPartitionBytes", 1000)
+    rows = [(f"{n:04}", "18-24") for n in range(500)]
+    text = "\n".join(map(",".join, [("USER_ID", "AGE_BUCKET"), *rows]))
+    users = USERS_CSV.read(spark, file_with(tmp_path, text))
+    assert users.rdd.getNumPartitions() > 1
+    assert_rows(users, rows)
+
+
 @pytest.mark.parametrize("text", ["AGE_BUCKET,USER_ID\n18-24,7\n", "USER_ID,AGE\n7,18-24\n"])
 def test_another_header_fails(spark, tmp_path, text):
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
@@ -82,6 +94,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
         assert_rows(read_export(spark, str(tmp_path)), rows)
 
 
+def test_an_unfinished_export_is_not_mistaken_for_an_empty_one(
+    spark, tmp_path, stopped_before_commit
+):
+    with stopped_before_commit():
+        write_export(frame(spark, schemas.PACKED_LISTS, [("a", "x")]), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, str(tmp_path))
+
+
 def test_each_line_is_parsed_on_its_own(spark):
     well_formed = {
         f"007, i ,0,{TIME}": ("007", " i ", 0),
