@@ -55,8 +55,6 @@ class Limit(Enum):
     SMALL_TABLE_BYTES = ("spark.clickrank.maxSmallTableBytes", 16 * 1024 * 1024)
     # Input size up to which no key can be hot enough to be worth looking for.
     UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 4 * 1024 * 1024)
-    # Size of a CSV file that one task may read whole, as quoted line breaks require.
-    WHOLE_FILE_BYTES = ("spark.clickrank.maxWholeFileBytes", 1024 * 1024 * 1024)
     # Classifier inputs for which every task can hold a Hessian.
     NEWTON_INPUTS = ("spark.clickrank.maxNewtonInputs", 512)
 

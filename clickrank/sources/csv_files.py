@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.config import Limit
 from clickrank.functions.csv_lines import parse_time
 from clickrank.operators.log import SendLog
 from clickrank.session import run_together
@@ -21,6 +20,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 DAMAGED = "damaged_record"
+# A file with a quoted line break is read by one task, so written files are kept this short.
+RECORDS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -31,36 +32,51 @@ class CsvLayout:
     headings: dict[str, str]
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder with one CSV file per partition, each starting with the header."""
+        """Write a new folder of CSV files, each starting with the header."""
         fields = [F.col(name).cast("string").alias(head) for name, head in self.headings.items()]
-        rows.select(*fields).write.options(**DIALECT).csv(path)
+        rows.select(*fields).write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a file or a folder of files as text. Another header or a damaged record fails.
-
-        Line breaks inside quotes need one task per file. If a file is too large for that, all are
-        split among tasks at line ends, and must have one record per line.
-        """
-        files = spark.read.format("binaryFile").load(path)
-        largest = files.agg(F.max("length")).first()[0]
-        if largest is None:
-            raise FileNotFoundError(f"{path} holds no completely written CSV file")
-        whole = largest <= Limit.WHOLE_FILE_BYTES.of(spark)
-        records = self._scan(spark, path, [], mode="FAILFAST", multiLine=whole)
-        return records.toDF(*self.headings)
+        """Read a file or a folder of files as text. Another header or a damaged record fails."""
+        return self._records(spark, path, [], mode="FAILFAST").toDF(*self.headings)
 
     def read_leniently(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read one record per line, in parallel within a file. A damaged one is all nulls."""
-        records = self._scan(spark, path, [DAMAGED], columnNameOfCorruptRecord=DAMAGED)
-        intact = F.col(DAMAGED).isNull()
-        fields = [F.when(intact, F.col(head)).alias(name) for name, head in self.headings.items()]
+        """As `read`, but a damaged record is a row of nulls.
+
+        One that runs over several lines still fails: an unclosed quote may hide any number of rows.
+        """
+        records = self._records(spark, path, [DAMAGED], columnNameOfCorruptRecord=DAMAGED)
+        runs_on = F.concat_ws("", *self.headings.values()).rlike("[\r\n].")
+        unclosed = F.raise_error(f"{path} has a damaged record with an unclosed quote")
+        fields = [
+            F.when(F.col(DAMAGED).isNull(), F.col(head)).when(runs_on, unclosed).alias(name)
+            for name, head in self.headings.items()
+        ]
         return records.select(*fields)
 
-    def _scan(
-        self, spark: SparkSession, path: str, extra: list[str], **options: str | bool
+    def _records(
+        self, spark: SparkSession, path: str, extra: list[str], **options: str
     ) -> DataFrame:
+        """The same records whatever the files' sizes.
+
+        A quoted line break leaves a line with an odd number of quotes. Files without such a line
+        are split among tasks at line ends, and only the others are each read by one task.
+        """
+        lines = spark.read.text(path)
+        if not lines.inputFiles():
+            raise FileNotFoundError(f"{path} holds no completely written CSV file")
+        file = F.col("_metadata.file_path")
+        unbalanced = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+        whole = [name for (name,) in lines.where(unbalanced).select(file).distinct().collect()]
         schema = ", ".join(f"{head} string" for head in [*self.headings.values(), *extra])
-        return spark.read.options(**DIALECT, **options).csv(path, schema, enforceSchema=False)
+
+        def scan(multi_line: bool) -> DataFrame:
+            reader = spark.read.options(**DIALECT, **options, multiLine=multi_line)
+            return reader.csv(path, schema, enforceSchema=False)
+
+        if not whole:
+            return scan(False)
+        return scan(False).where(~file.isin(whole)).union(scan(True).where(file.isin(whole)))
 
 
 USERS_CSV = CsvLayout("users.csv", {"user_id": "USER_ID", "age_bucket": "AGE_BUCKET"})

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from clickrank import schemas
-from clickrank.config import Limit
 from clickrank.operators.lines import parse_lines
+from clickrank.operators.log import SendLog
 from clickrank.sources.csv_files import (
     ITEMS_CSV,
     LISTS_CSV,
     USERS_CSV,
+    read_delivery,
     read_export,
     read_sends,
+    write_delivery,
     write_export,
 )
 from clickrank.sources.log_files import read_log_lines
@@ -37,16 +39,40 @@ def test_values_come_back_byte_for_byte(spark, tmp_path):
     assert_rows(ITEMS_CSV.read(spark, f"{tmp_path}/items"), rows)
 
 
-@pytest.mark.parametrize("limit", [0, 1000], ids=["split", "whole"])
-def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, override, limit):
-    override(Limit.WHOLE_FILE_BYTES, limit)
-    path = file_with(tmp_path, '\ufeffUSER_ID,AGE_BUCKET\r\n007,18-24\r\n8,""\r\n9,\r\n')
+@pytest.mark.parametrize("label", ["18-24", "18\n24"], ids=["split", "whole"])
+def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path, label):
+    path = file_with(tmp_path, f'\ufeffUSER_ID,AGE_BUCKET\r\n007,"{label}"\r\n8,""\r\n9,\r\n')
     users = USERS_CSV.read(spark, path)
-    assert_rows(users, [("007", "18-24"), ("8", None), ("9", None)])
+    assert_rows(users, [("007", label), ("8", None), ("9", None)])
+
+
+@pytest.mark.parametrize("task_bytes", [100, 1 << 20])
+def test_quoted_line_breaks_survive_however_files_are_split(spark, tmp_path, override, task_bytes):
+    override("spark.sql.files.maxPartitionBytes", task_bytes)
+    values = {"feed": "a\nb,c d", "return": "a\rb", "both": "a\r\n\r\nb", "plain 100%": "a,b"}
+    for name, value in values.items():
+        lines = ["USER_ID,RECOMMENDED_ITEMS", *[f'{name}{n},"{value}"' for n in range(30)]]
+        file_with(tmp_path, "\n".join(lines), f"{name} é.csv")
+    lists = LISTS_CSV.read(spark, str(tmp_path))
+    assert_rows(lists, [(f"{name}{n}", value) for name, value in values.items() for n in range(30)])
+    assert (lists.rdd.getNumPartitions() > len(values)) == (task_bytes == 100)
+
+
+def test_a_send_whose_ids_hold_line_breaks_is_still_valid_after_delivery(spark, tmp_path):
+    sends = [("u\n1", "i\r1", 1, PARSED_TIME)]
+    users = frame(spark, schemas.USERS, [("u\n1", None)])
+    items = frame(spark, schemas.ITEMS, [("i\r1", None, None)])
+    write_delivery(SendLog(frame(spark, schemas.SENDS, sends), users, items), str(tmp_path))
+    assert_rows(read_delivery(spark, str(tmp_path)).valid(), sends)
+
+
+def test_an_unclosed_quote_cannot_swallow_sends_unnoticed(spark, tmp_path):
+    path = file_with(tmp_path, "\n".join([HEADER, f'u,"i,1,{TIME}', f"u,i,1,{TIME}"]))
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_sends(spark, path).collect()
 
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, override):
-    override(Limit.WHOLE_FILE_BYTES, 1000)
     override("spark.sql.files.maxPartitionBytes", 1000)
     rows = [(f"{n:04}", "18-24") for n in range(500)]
     text = "\n".join(map(",".join, [("USER_ID", "AGE_BUCKET"), *rows]))
