@@ -43,7 +43,8 @@ DEFAULTS = ModelConfig()
 class Limit(Enum):
     """Sizes up to which work fits one task or one broadcast.
 
-    Beyond each limit the operator switches to a fully distributed method with the same result.
+    Beyond a limit the operator switches to a distributed method with the same result. The last two
+    bound the fitted model itself, and a job that would exceed them fails instead.
     A limit is overridden by setting its key in the Spark configuration.
     """
 
@@ -57,6 +58,10 @@ class Limit(Enum):
     UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 4 * 1024 * 1024)
     # Classifier inputs for which every task can hold a Hessian.
     NEWTON_INPUTS = ("spark.clickrank.maxNewtonInputs", 512)
+    # Cells of the block of item vectors that the factorisation of a large catalog refines: 512 MB.
+    FACTOR_CELLS = ("spark.clickrank.maxFactorCells", 1 << 26)
+    # Distinct labels that the classifier keeps a weight for.
+    MODEL_LABELS = ("spark.clickrank.maxModelLabels", 2_000_000)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key
@@ -65,3 +70,10 @@ class Limit(Enum):
     def of(self, spark: SparkSession) -> int:
         """The value in force for the session."""
         return int(spark.conf.get(self.key, str(self.default)))
+
+    def require(self, spark: SparkSession, size: int) -> None:
+        """Fail, before any memory is taken, if the size exceeds the limit."""
+        if size > self.of(spark):
+            raise ValueError(
+                f"This job needs {self.key} to be at least {size}, and memory to match"
+            )

@@ -10,6 +10,8 @@ from clickrank.kernels.sparse import spans, sparse_rows
 USERS_PER_STEP = 32
 # Cells gathered before equal ones are added up.
 MAX_PENDING = 2_000_000
+USERS_PER_PRODUCT = 32
+CELLS_PER_SHARE = 1 << 16
 
 # Cell numbers within the tile, and one row of values per measure.
 Cells = tuple[np.ndarray, np.ndarray]
@@ -60,3 +62,26 @@ def _added_up(parts: list[Cells], width: int) -> Cells:
         distinct, places = np.unique(cells, return_inverse=True)
     sums = np.array([np.bincount(places, row, len(distinct)) for row in values])
     return distinct[sums[0] > 0], sums[:, sums[0] > 0]
+
+
+def partial_product(
+    batches: Iterator[pa.RecordBatch], basis: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """These users' share of M.T @ M @ basis, flattened and cut into rows of (start, cells)."""
+    product = np.zeros_like(basis)
+    for batch in batches:
+        clicks = sparse_rows(batch["clicked"], "slot", "n")
+        for span in spans(batch.num_rows, USERS_PER_PRODUCT):
+            slots, counts = clicks.compact(span)
+            product[slots] += counts.T @ (counts @ basis[slots])
+    for span in spans(product.size, CELLS_PER_SHARE):
+        yield pa.record_batch({"start": [span.start], "cells": [product.ravel()[span]]})
+
+
+def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all tasks' rows of `partial_product` that have one `start`."""
+    total = 0
+    for batch in batches:
+        start = batch["start"][:1]
+        total += batch["cells"].flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0)
+    yield pa.record_batch({"start": start, "cells": [total]})

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.config import Limit
 from clickrank.operators.joins import join_small
 from clickrank.operators.ordering import number_rows
 from clickrank.schemas import ATTRIBUTES, FACETS, ITEM_ATTRIBUTES, USER_ATTRIBUTES, Facet
@@ -106,6 +107,7 @@ class Vocabulary:
     @cached_property
     def features(self) -> list[str]:
         """The names of the model's 0/1 inputs, by position."""
+        Limit.MODEL_LABELS.require(self.labels.sparkSession, sum(self.sizes.values()))
         names = self.labels.select("position", "feature").toArrow().sort_by("position")
         return names["feature"].to_pylist()
 

@@ -1,25 +1,29 @@
 """Truncated singular value decomposition of the uncentred click matrix."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.config import Limit
+from clickrank.kernels.gram import partial_product, sum_shares
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.joins import join_small
 from clickrank.operators.literals import constant_table
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.similarity import column_products
 
-# Singular values below this share of the largest are rounding noise.
+# Singular values below this share of the largest are left out of reports.
 NEGLIGIBLE = 1e-6
 # Eigenvalues below this share of the largest lose digits that matter.
 DWARFED = 1e-5
+# The iteration for large catalogs: spare vectors that speed it up, and when it ends.
+SPARE_VECTORS = 12
+RESIDUAL = 1e-10
+MAX_PASSES = 500
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,10 @@ class Factors:
         leading = self.items.withColumn("factors", F.slice("factors", 1, rank))
         return Factors(self.sigma[:rank], leading)
 
+    def significant(self) -> "Factors":
+        """Without the components that are `NEGLIGIBLE` beside the largest. Scoring needs them all."""
+        return self.truncated(sum(value >= NEGLIGIBLE * self.sigma[0] for value in self.sigma))
+
     def singular_values(self) -> DataFrame:
         """`component`, from 1, and `sigma`."""
         return constant_table(
@@ -81,31 +89,35 @@ def factorize(
     """The `rank` leading components of the matrix over all `users`; none if it is too small.
 
     While an item-by-item matrix fits in memory, Spark sums M.T @ M in one pass and its
-    eigenvectors are the exact answer. Pass `products` if that sum already exists. Larger catalogs
-    go to MLlib's distributed Lanczos solver, which makes one pass per iteration.
+    eigenvectors are the exact answer. Pass `products` if that sum already exists. For larger
+    catalogs a block of vectors is refined instead, by one pass over the users per iteration.
     """
     spark, size = matrix.rows.sparkSession, matrix.catalog.size
     if not supports_rank(users, matrix.catalog, rank):
         return Factors.none(spark)
+    # Both methods leave out the items without a click, which keeps their loadings at exactly 0.
     if size * size <= Limit.DENSE_CELLS.of(spark):
-        products = column_products(matrix) if products is None else products
-        return _as_tables(spark, *_from_products(products, size, rank))
-    return _as_tables(spark, *_by_lanczos(matrix, rank))
+        clicked, gram = _dense_gram(column_products(matrix) if products is None else products, size)
+        squares, vectors = _eigenpairs(gram, rank)
+    else:
+        Limit.FACTOR_CELLS.require(spark, size * 3 * (rank + SPARE_VECTORS))
+        slots = matrix.cells().select("slot").distinct().toArrow()["slot"]
+        clicked = np.sort(slots.to_numpy())
+        squares, vectors = _iterate(
+            lambda basis: _gram_times(matrix, clicked, basis), len(clicked), rank
+        )
+    loadings = np.zeros((size, len(squares)))
+    loadings[clicked] = vectors
+    return _as_tables(spark, np.sqrt(np.maximum(squares, 0)), loadings)
 
 
-def _from_products(products: DataFrame, size: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def _dense_gram(products: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     cells = products.select("slot", "other_slot", "dot").toArrow()
     slot, other, dot = (column.to_numpy() for column in cells.columns)
     gram = np.zeros((size, size))
     gram[slot, other] = gram[other, slot] = dot
-    # Leaving out the items without a click keeps their loadings at exactly 0.
     clicked = np.flatnonzero(gram.diagonal())
-    squares, vectors = _eigenpairs(gram[np.ix_(clicked, clicked)], rank)
-    sigma = np.sqrt(np.maximum(squares, 0))
-    sigma = sigma[sigma >= NEGLIGIBLE * sigma.max(initial=0)]
-    loadings = np.zeros((size, len(sigma)))
-    loadings[clicked] = vectors[:, : len(sigma)]
-    return sigma, loadings
+    return clicked, gram[np.ix_(clicked, clicked)]
 
 
 def _eigenpairs(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,17 +135,46 @@ def _eigenpairs(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     return squares[::-1][:rank], vectors[:, ::-1][:, :rank]
 
 
-def _by_lanczos(matrix: ClickMatrix, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    size = matrix.catalog.size
-    rows = matrix.rows.where(F.size("clicked") > 0).select("clicked")
-    if rows.isEmpty():
-        return np.zeros(0), np.zeros((size, 0))
-    vectors = rows.rdd.map(lambda row: (Vectors.sparse(size, dict(row.clicked)),)).toDF().persist()
-    try:
-        result = RowMatrix(vectors, numCols=size).computeSVD(rank, rCond=NEGLIGIBLE)
-        return result.s.toArray(), result.V.toArray()
-    finally:
-        vectors.unpersist()
+def _iterate(
+    gram_times: Callable[[np.ndarray], np.ndarray], size: int, rank: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_eigenpairs` from products alone (LOBPCG).
+
+    Each pass takes the best vectors in the span of the current ones, their residuals and the last.
+    """
+    width = rank + SPARE_VECTORS
+    trial = np.random.default_rng(0).normal(size=(size, 3 * width))
+    for _ in range(MAX_PASSES):
+        basis = np.linalg.qr(trial)[0]
+        products = gram_times(basis)
+        squares, rotation = _eigenpairs(basis.T @ products, width)
+        vectors, images = basis @ rotation, products @ rotation
+        couplings = vectors.T @ images
+        residuals = images - vectors @ couplings
+        # What a vector's image has of larger components is rounding error, blown up by their size.
+        errors = np.vstack([residuals, np.tril(couplings, -1)])
+        if (np.linalg.norm(errors, axis=0) <= RESIDUAL * np.maximum(squares, 1))[:rank].all():
+            return squares[:rank], vectors[:, :rank]
+        trial = np.hstack([vectors, residuals, basis[:, :width]])
+    raise ArithmeticError(f"The factors have not converged after {MAX_PASSES} passes")
+
+
+def _gram_times(matrix: ClickMatrix, slots: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """M.T @ M @ basis, where the basis has a row for each of the slots. Users are not shuffled."""
+    context = matrix.rows.sparkSession.sparkContext
+    padded = np.zeros((matrix.catalog.size, basis.shape[1]))
+    padded[slots] = basis
+    shared = context.broadcast(padded)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return partial_product(batches, shared.value)
+
+    schema = "start long, cells array<double>"
+    rows = matrix.rows.select("clicked").coalesce(context.defaultParallelism)
+    sums = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(sum_shares, schema)
+    cells = sums.toArrow().sort_by("start")["cells"].combine_chunks().flatten().to_numpy()
+    shared.destroy()
+    return cells.reshape(padded.shape)[slots]
 
 
 def _as_tables(spark: SparkSession, sigma: np.ndarray, loadings: np.ndarray) -> Factors:

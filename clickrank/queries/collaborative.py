@@ -61,7 +61,7 @@ def svd_factors(spark: SparkSession, data_dir: str, store: str | None = None) ->
     """Factorise the click matrix, store the factors, and return every item's stored loadings."""
     log = Tables(spark, data_dir).log()
     matrix, folder = _whole_matrix(log), store or scratch_folder(spark, "factors")
-    save_factors(factorize(matrix, log.users, DEFAULTS.svd_rank), matrix, folder)
+    save_factors(factorize(matrix, log.users, DEFAULTS.svd_rank).significant(), matrix, folder)
     return load_factors(spark, folder).loadings(matrix.catalog)
 
 

@@ -111,10 +111,15 @@ def test_mllib_finds_the_same_weights_as_newton(spark, override):
     assert by_newton["user_ctr"] == pytest.approx(1, abs=0.3)
 
 
-def test_one_endlessly_repeated_click_does_not_blur_the_other_factors(spark):
-    clicks = np.random.default_rng(2).poisson(0.3, size=(400, 60))
-    clicks[5, 30] = 5_000_000
-    items = [(f"i{n:02}", None, None) for n in range(clicks.shape[1])]
+@pytest.mark.parametrize("repeats", [5_000_000, 50_000_000])
+@pytest.mark.parametrize("n_items, dense_cells", [(60, 3600), (60, 0), (150, 0)])
+def test_one_endlessly_repeated_click_does_not_blur_the_other_factors(
+    spark, override, repeats, n_items, dense_cells
+):
+    override(Limit.DENSE_CELLS, dense_cells)
+    clicks = np.random.default_rng(2).poisson(0.3, size=(400, n_items))
+    clicks[5, 30] = repeats
+    items = [(f"i{n:03}", None, None) for n in range(n_items)]
     rows = [
         {"user_id": str(user), "clicked": [{"slot": s, "n": n} for s, n in enumerate(row) if n]}
         for user, row in enumerate(clicks.tolist())
@@ -125,3 +130,20 @@ def test_one_endlessly_repeated_click_does_not_blur_the_other_factors(spark):
     factors = sorted(factorize(matrix, matrix.rows, rank=20).items.collect())
     vectors = np.array([row.factors for row in factors])
     assert np.allclose(clicks @ vectors @ vectors.T, slow.low_rank(clicks, 20), rtol=0, atol=1e-7)
+
+
+def test_a_model_too_large_to_hold_fails_instead_of_being_cut(odd, override):
+    log = odd.log()
+    matrix = ClickMatrix.of(log, Catalog.of(log.items))
+    for limit in Limit.DENSE_CELLS, Limit.FACTOR_CELLS, Limit.MODEL_LABELS:
+        override(limit, 10)
+    with pytest.raises(ValueError, match="maxFactorCells"):
+        factorize(matrix, log.users, rank=6)
+    with pytest.raises(ValueError, match="maxModelLabels"):
+        assert Vocabulary.of(log.users, log.items).features
+
+
+def test_a_large_catalog_without_clicks_has_no_factors(odd, override):
+    override(Limit.DENSE_CELLS, 0)
+    log = odd.log().where(F.col("clicked") == 0)
+    assert factorize(ClickMatrix.of(log, Catalog.of(log.items)), log.users, rank=6).sigma == ()

@@ -134,7 +134,7 @@ def test_collaborative_scores(features, user, cf_scores, svd_scores):
 
 @pytest.mark.parametrize(("rank", "sigma"), [(1, [6**0.5]), (4, [6**0.5, 1]), (5, [])])
 def test_components_are_limited_by_the_rank_and_shape_of_the_matrix(stats, rank, sigma):
-    assert factorize(stats.matrix, stats.profiles, rank).sigma == pytest.approx(sigma)
+    assert factorize(stats.matrix, stats.profiles, rank).significant().sigma == pytest.approx(sigma)
 
 
 def test_top_two_before_and_after_saving(spark, model, tmp_path):
