@@ -43,6 +43,13 @@ class ClickModel:
     stats: Statistics
     weights: Weights
 
+    @classmethod
+    def of(cls, stats: Statistics, weights: Weights, svd_rank: int) -> "ClickModel":
+        """The model, after fitting any latent factors that the weights need."""
+        if weights["svd_score"] and stats.factors is None:
+            stats = stats.with_factors(svd_rank)
+        return cls(stats, weights)
+
     @property
     def users(self) -> DataFrame:
         """Every registered user, with or without history."""
@@ -50,6 +57,8 @@ class ClickModel:
 
     @cached_property
     def grid(self) -> ScoreGrid:
+        if self.weights["svd_score"] and self.stats.factors is None:
+            raise ValueError("A weight for svd_score needs statistics with factors")
         return ScoreGrid(
             self.stats.catalog,
             self._with_user_traits,
@@ -86,7 +95,7 @@ class ClickModel:
         # Without clicks both collaborative scores are 0, so no similarity has to be computed.
         unused = self.stats.similarity.limit(0)
         stats = replace(self.stats, profiles=newcomers.fillna(0), similarity=unused, factors=None)
-        model = ClickModel(stats, self.weights)
+        model = ClickModel(stats, self.weights.without("svd_score"))
         ranks = with_probability(by_rank(model.recommend(model.users, k)))
         return ranks.withColumnRenamed("user_id", "age_bucket")
 

@@ -22,6 +22,10 @@ class Weights:
         """The weight of a numeric feature or of the intercept."""
         return self._numeric[feature]
 
+    def without(self, feature: str) -> "Weights":
+        """The same weights, but with 0 for one feature."""
+        return Weights(self.table.where(F.col("feature") != feature))
+
     def term(self, feature: str) -> str:
         """SQL for a numeric feature's column times its weight."""
         return f"{sql_double(self[feature])} * {feature}"

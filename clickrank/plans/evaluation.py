@@ -4,7 +4,7 @@
 click. "impressions" judges the order of the ads that were sent, and is free of that bias.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +22,20 @@ from clickrank.operators.metrics import (
 )
 from clickrank.operators.ranking import best_sends, gather
 from clickrank.operators.scoring import ClickModel
+from clickrank.operators.statistics import Statistics
 from clickrank.plans.training import Holdout, train
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 METRICS_SCHEMA = "strategy string, metric string, value double, users bigint"
+CONTENDERS = (
+    ("catalog", "hybrid"),
+    ("catalog", "popularity"),
+    ("catalog", "svd"),
+    ("impressions", "hybrid"),
+    ("impressions", "popularity"),
+)
 
 
 def evaluate_catalog(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
@@ -71,35 +79,44 @@ def holdout_metrics(
 def compare_baselines(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     """Mean recall and NDCG of the trained model and of the baselines, on the same test users.
 
-    If no model can be trained, its metrics are null and the baselines are still reported.
+    If no model can be trained there is nothing to compare, and all metrics are null.
     """
     model, pairs = run_together(
         holdout.test.spark,
         lambda: train(holdout),
         lambda: materialize(holdout.test.counts(*PAIR), "pairs"),
     )
-    stats = model.stats if model else holdout.statistics().with_factors(holdout.config.svd_rank)
     users = pairs.groupBy("user_id").agg(*click_totals())
-    chart = baselines.popularity_chart(holdout.catalog.items, stats.item_counts)
-    popular = baselines.most_popular(chart, stats.catalog.with_ids(stats.matrix.cells()), users, k)
-    latent = baselines.by_latent_factors(stats.matrix, stats.factors)
-    rankings = {
-        ("catalog", "hybrid"): model and model.recommend(users, k),
-        ("catalog", "popularity"): _with_rankings(users, gather(popular)),
-        ("catalog", "svd"): latent.top_items(users, k),
-        ("impressions", "hybrid"): model and _ranked_sends(model.score_pairs(pairs), k),
-        ("impressions", "popularity"): _ranked_sends(baselines.with_popularity(pairs, chart), k),
-    }
+    if model is None:
+        unjudged = users.selectExpr(
+            "count(*) AS users", "double(NULL) AS recall", "double(NULL) AS ndcg"
+        )
+        means = dict.fromkeys(CONTENDERS, unjudged)
+    else:
+        chart = baselines.popularity_chart(holdout.catalog.items, model.stats.item_counts)
+        rankings = (
+            model.recommend(users, k),
+            *_baseline_rankings(model.stats, chart, users, k),
+            _ranked_sends(model.score_pairs(pairs), k),
+            _ranked_sends(baselines.with_popularity(pairs, chart), k),
+        )
+        means = {
+            name: mean_metrics(judge_rankings(own, k)) for name, own in zip(CONTENDERS, rankings)
+        }
+    rows = [
+        row.select(F.lit(strategy).alias("strategy"), F.lit(name).alias("model"), "*")
+        for (strategy, name), row in means.items()
+    ]
+    return reduce(DataFrame.union, rows)
 
-    def judged(strategy: str, name: str) -> DataFrame:
-        if rankings[strategy, name] is None:
-            means = users.agg(F.count("*").alias("users"))
-        else:
-            means = mean_metrics(judge_rankings(rankings[strategy, name], k))
-        return means.select(F.lit(strategy).alias("strategy"), F.lit(name).alias("model"), "*")
 
-    rows = [judged(strategy, name) for strategy, name in rankings]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+def _baseline_rankings(
+    stats: Statistics, chart: DataFrame, users: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The users' catalog rankings by popularity and by latent factors."""
+    popular = baselines.most_popular(chart, stats.catalog.with_ids(stats.matrix.cells()), users, k)
+    latent = baselines.by_latent_factors(stats.matrix, stats.factors)
+    return _with_rankings(users, gather(popular)), latent.top_items(users, k)
 
 
 def _scored_pairs(model: ClickModel, test: SendLog) -> DataFrame:

@@ -16,23 +16,17 @@ from clickrank.sources.model_store import has_model, load_model, save_model
 
 
 def ensure_serving_model(
-    log: SendLog,
-    weights: Weights,
-    folder: str,
-    config: ModelConfig = DEFAULTS,
-    with_factors: bool = False,
+    log: SendLog, weights: Weights, folder: str, config: ModelConfig = DEFAULTS
 ) -> None:
     """Save statistics of the whole log with the weights, unless the folder has a complete model.
 
     A job that stopped after saving therefore resumes without refitting. Use a new folder for each
-    refresh of the model. Trained weights include svd_score, and so need `with_factors`.
+    refresh of the model.
     """
     if has_model(log.spark, folder):
         return
     stats = fit_statistics(log, Catalog.of(log.items), config.smoothing)
-    if with_factors:
-        stats = stats.with_factors(config.svd_rank)
-    save_model(ClickModel(stats, weights), folder, flat=False)
+    save_model(ClickModel.of(stats, weights, config.svd_rank), folder, flat=False)
 
 
 def publish_recommendations(

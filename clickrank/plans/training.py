@@ -61,8 +61,8 @@ class Holdout:
         return ClickMatrix.of(period or self.history, self.catalog)
 
     def model_with(self, weights: Weights) -> ClickModel:
-        """A model of the history with given weights, which needs no training and no factors."""
-        return ClickModel(self.statistics(), weights)
+        """A model of the history with given weights, which needs no training."""
+        return ClickModel.of(self.statistics(), weights, self.config.svd_rank)
 
 
 def train_variants(holdout: Holdout, variants: Sequence[Variant]) -> list[ClickModel]:

@@ -46,7 +46,8 @@ class Tables:
         return SendLog(self.read("interactions"), *self.dimensions())
 
     def weights(self) -> Weights:
-        return Weights(self.read("serving_weights"))
+        """The serving weights. They score without training, and so without latent factors."""
+        return Weights(self.read("serving_weights")).without("svd_score")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -218,7 +218,7 @@ def test_without_clicks_there_is_no_model_and_no_row(spark, unclicked_dir, query
     assert query(spark, unclicked_dir).isEmpty()
 
 
-def test_without_a_model_the_baselines_are_still_compared(spark, unclicked_dir):
+def test_without_a_model_nothing_is_compared(spark, unclicked_dir):
     rows = rows_of(training.compare_baselines(spark, unclicked_dir))
-    recalls = {(model, recall) for _, model, _, recall, _ in rows}
-    assert recalls == {("hybrid", None), ("popularity", 0.0), ("svd", 0.0)}
+    users = len(set(slow.DenseData(unclicked_dir).test[:, 0]))
+    assert [row[2:] for row in rows] == [(users, None, None)] * 5

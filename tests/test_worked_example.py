@@ -162,6 +162,14 @@ def test_the_grid_equals_the_weighted_sum_of_the_features(model, every_pair):
     assert_rows(model.score_pairs(every_pair), summed.select("user_id", "item_id", "logit"))
 
 
+def test_a_latent_weight_is_never_ignored(model, every_pair):
+    plain = replace(model.stats, factors=None)
+    with pytest.raises(ValueError, match="svd_score"):
+        ClickModel(plain, model.weights).score_pairs(every_pair)
+    completed = ClickModel.of(plain, model.weights, svd_rank=1)
+    assert_rows(completed.score_pairs(every_pair), model.score_pairs(every_pair))
+
+
 def test_signal_shares(model):
     shares = signal_shares(model, model.recommend_with_profiles(model.users, k=2))
     warm = [("u1", 26, 8, 66), ("u2", 25, 8, 67), ("u3", 22, 7, 71)]
