@@ -56,6 +56,8 @@ class Limit(Enum):
     SMALL_TABLE_BYTES = ("spark.clickrank.maxSmallTableBytes", 16 * 1024 * 1024)
     # Input size up to which no key can be hot enough to be worth looking for.
     UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 4 * 1024 * 1024)
+    # Input size up to which its distinct keys may be broadcast to filter a far larger table.
+    FILTER_BYTES = ("spark.clickrank.maxFilterBytes", 32 * 1024 * 1024)
     # Classifier inputs for which every task can hold a Hessian.
     NEWTON_INPUTS = ("spark.clickrank.maxNewtonInputs", 512)
     # Cells of the block of item vectors that the factorisation of a large catalog refines: 512 MB.

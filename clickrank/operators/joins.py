@@ -1,7 +1,7 @@
 """Joins that stay safe when one key holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +18,43 @@ MAX_SALTS = 100_000
 LOPSIDED = 100
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join fact rows, whose keys may be hot, to a table that has one row per key.
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    known_hot: Callable[[], DataFrame | None] | None = None,
+) -> DataFrame:
+    """Join fact rows, whose keys may be hot, to a table that has one or a few rows per key.
 
     `how` is "inner", "left", "left_semi" or "left_anti". A table under the session's broadcast
-    threshold is broadcast by Spark. Otherwise hot keys are found in a sample; their fact rows are
-    spread over as many tasks as they need, and only their table rows are copied to match.
+    threshold is broadcast by Spark. Otherwise hot keys are found in a sample, unless `known_hot`
+    supplies those `hot_keys`; their fact rows are spread over as many tasks as they need, and only
+    their table rows are copied to match.
     """
     keys = list(keys)
     if _fits_broadcast(table):
         return facts.join(table, keys, how)
-    fact_bytes = _input_bytes(facts)
-    if _fits_broadcast(facts) and _input_bytes(table) > LOPSIDED * fact_bytes:
-        # For a micro-batch, the table is cut down while it is scanned rather than shuffled whole.
-        table = table.join(facts.select(*keys), keys, "left_semi")
-    many_facts = fact_bytes > Limit.UNSALTED_BYTES.of(facts.sparkSession)
-    hot = _hot_keys(facts, keys) if many_facts else None
+    table, hot = narrowed(table, facts, keys), None
+    if _input_bytes(facts) > Limit.UNSALTED_BYTES.of(facts.sparkSession):
+        hot = known_hot() if known_hot else hot_keys(facts, keys)
     return facts.join(table, keys, how) if hot is None else _salted(facts, table, keys, how, hot)
 
 
+def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table, or at least its rows whose keys are among the facts'.
+
+    If the facts come from little input, as a micro-batch does, their keys are broadcast and a far
+    larger table is cut down while it is scanned rather than shuffled whole.
+    """
+    fact_bytes = _input_bytes(facts)
+    if fact_bytes > Limit.FILTER_BYTES.of(facts.sparkSession):
+        return table
+    if _input_bytes(table) <= LOPSIDED * fact_bytes or _fits_broadcast(table):
+        return table
+    return table.join(F.broadcast(facts.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def join_small(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """`lookup` in a table of items or labels, which is broadcast once its size has been checked."""
     if _estimated_bytes(table) <= Limit.SMALL_TABLE_BYTES.of(table.sparkSession):
@@ -53,6 +71,8 @@ def join_per_user(rows: DataFrame, per_user: DataFrame, how: str) -> DataFrame:
     if _fits_broadcast(per_user):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows = rows.repartition(cores, F.xxhash64("user_id"))
+    else:
+        per_user = narrowed(per_user, rows, ["user_id"])
     return rows.join(per_user, "user_id", how)
 
 
@@ -72,7 +92,7 @@ def _salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Hashes of the keys with too many rows for one task, and the number of tasks each needs."""
     spark = facts.sparkSession
     task_rows = Limit.TASK_ROWS.of(spark)

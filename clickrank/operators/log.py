@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.scores import send_counts
-from clickrank.operators.joins import join_small, lookup
+from clickrank.operators.joins import hot_keys, join_small, lookup, narrowed
 
 
 @dataclass(frozen=True)
@@ -17,23 +18,35 @@ class SendLog:
     A row is valid if `clicked` is 0 or 1, it has a time, and its user and item are known.
     Repeated rows all count. Every method but `enriched` sees valid rows only. Ids must be unique
     in `users` and `items`. Set `validated` when the rows are known to be valid, to skip the checks.
+    `whole` is the log that the rows were taken from, if any.
     """
 
     rows: DataFrame
     users: DataFrame
     items: DataFrame
     validated: bool = False
+    whole: "SendLog | None" = None
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @cached_property
+    def hot_users(self) -> DataFrame | None:
+        """The `hot_keys` among the users. They are sampled once for a log and all its parts."""
+        return self.whole.hot_users if self.whole else hot_keys(self.rows, ["user_id"])
+
     def with_rows(self, rows: DataFrame) -> "SendLog":
-        return replace(self, rows=rows)
+        """A log of some of these rows, perhaps with further columns."""
+        return replace(self, rows=rows, whole=self.whole or self)
 
     def where(self, condition: Column) -> "SendLog":
         return self.with_rows(self.rows.where(condition))
 
+    def of_users(self, user_ids: Sequence[str] | None) -> "SendLog":
+        """The sends to the given users; with None, to everyone."""
+        return self if user_ids is None else self.where(F.col("user_id").isin(list(user_ids)))
+
     def clicks(self) -> "SendLog":
         """The clicked sends."""
         return self.where(F.col("clicked") == 1)
@@ -50,7 +63,7 @@ class SendLog:
 
     def enriched(self) -> DataFrame:
         """Every row, valid or not, with the attributes of its user and item where known."""
-        joined = _join(_join(self.rows, self.items, "left"), self.users, "left")
+        joined = self._join(self._join(self.rows, self.items, "left"), self.users, "left")
         return joined.select(*self.rows.columns, "age_bucket", "category", "price_bucket")
 
     def complete(self) -> DataFrame:
@@ -82,7 +95,8 @@ class SendLog:
         groups = rows.groupBy(*row_keys).agg(*measures)
         results = groups.columns[len(row_keys) :]
         for key, dimension in deferred.items():
-            groups = groups.join(dimension, key)
+            if len(dimension.columns) > 1 or not self.validated:
+                groups = groups.join(narrowed(dimension, self.rows, [key]), key)
         return groups.select(*keys, *results)
 
     def counts(self, *keys: str) -> DataFrame:
@@ -115,10 +129,9 @@ class SendLog:
         if self.validated and not attributes:
             return rows
         how = "inner" if attributes else "left_semi"
-        return _join(rows, dimension.select(key, *attributes), how)
-
+        return self._join(rows, dimension.select(key, *attributes), how)
 
-def _join(rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
-    if "item_id" in dimension.columns:
-        return join_small(rows, dimension, "item_id", how)
-    return lookup(rows, dimension, ["user_id"], how)
+    def _join(self, rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        if "item_id" in dimension.columns:
+            return join_small(rows, dimension, "item_id", how)
+        return lookup(rows, dimension, ["user_id"], how, lambda: self.hot_users)

@@ -1,7 +1,8 @@
 """Exact cuts of the log by time, found without sorting it.
 
-A count per day locates the day of each cut, and only those days are ordered to find the row at
-the cut. A period is then a plain filter on the unsorted log.
+A count per day locates the day of each cut. The valid rows from the first such day onwards, about
+a fifth of the log, are then stored, and only the days with a cut are ordered to find the row at it.
+A period is a plain filter: on the stored rows if it starts at a cut, and otherwise on the log.
 """
 
 import math
@@ -18,6 +19,7 @@ from clickrank.config import DEFAULTS, Limit, ModelConfig
 from clickrank.operators.log import SendLog
 from clickrank.operators.ordering import number_rows
 from clickrank.schemas import SEND_COLUMNS
+from clickrank.sources.scratch import materialize
 
 # Time order, made total so that the stored order of the rows never matters.
 LOG_ORDER = ("ts", "user_id", "item_id", "clicked")
@@ -26,13 +28,17 @@ SPLIT_NAMES = ("p1", "p2", "test")
 
 @dataclass(frozen=True)
 class Cut:
-    """The send at which a period starts. Its identical copies fill the positions `copies`."""
+    """The send at which a period starts.
+
+    Its identical copies fill the positions `copies`, and lie in this `stretch` of the stored rows.
+    """
 
     ts: str
     user_id: str
     item_id: str
     clicked: int
     copies: range
+    stretch: int
 
     def values(self) -> dict[str, Column]:
         ids = {name: F.lit(getattr(self, name)) for name in LOG_ORDER[1:]}
@@ -58,12 +64,14 @@ class Splits:
     """The three periods of a log: `p1` fits statistics, `p2` the classifier, and `test` judges.
 
     `positions` holds each period's range among the valid rows in time order, and `cuts` the
-    sends at which p2 and test start.
+    sends at their ends. `recent` has the valid rows from the day of the first cut, stored by
+    `stretch`: each day with a cut is one, and so are the days from there to the next.
     """
 
     log: SendLog
     positions: dict[str, range]
     cuts: dict[int, Cut]
+    recent: DataFrame | None
 
     @property
     def p1(self) -> SendLog:
@@ -94,10 +102,14 @@ class Splits:
         return self.log.with_rows(rows)
 
     def _period(self, positions: range) -> SendLog:
-        rows = self.log.rows.where(self._filter(positions))
-        return self.log.with_rows(
-            reduce(DataFrame.unionByName, self._divided_copies(positions), rows)
-        )
+        log = self.log
+        if start := self.cuts.get(positions.start):
+            stored = self.recent.where(F.col("stretch") >= start.stretch)
+            if stop := self.cuts.get(positions.stop):
+                stored = stored.where(F.col("stretch") <= stop.stretch)
+            log = SendLog(stored.drop("stretch"), log.users, log.items, validated=True)
+        rows = log.rows.where(self._filter(positions))
+        return log.with_rows(reduce(DataFrame.unionByName, self._divided_copies(positions), rows))
 
     def _filter(self, positions: range) -> Column:
         """Selects the rows of a period, except the copies of a send that a cut divides."""
@@ -126,14 +138,23 @@ class Splits:
 
 def split_by_time(log: SendLog, config: ModelConfig = DEFAULTS) -> Splits:
     """Cut the valid rows at exact shares, rounded down, of their order across all users."""
+    return rolling_splits(log, [(config.history_share, 1)], config.p1_share)[0]
+
+
+def rolling_splits(
+    log: SendLog, test_shares: Sequence[tuple[float, float]], p1_share: float
+) -> list[Splits]:
+    """Splits whose test periods lie between the given shares of the log, all cut at once."""
     log = log.with_rows(log.rows.select(*SEND_COLUMNS))
     days = _positions_by_day(log)
-    size = sum(map(len, days.values()))
-    test_start = _share_of(size, config.history_share)
-    p2_start = _share_of(test_start, config.p1_share)
-    periods = range(p2_start), range(p2_start, test_start), range(test_start, size)
-    cuts = _find_cuts(log, days, {p2_start, test_start}) if size else {}
-    return Splits(log, dict(zip(SPLIT_NAMES, periods)), cuts)
+    size, folds = sum(map(len, days.values())), []
+    for shares in test_shares:
+        test = range(*[_share_of(size, share) for share in shares])
+        p2_start = _share_of(test.start, p1_share)
+        folds.append((range(p2_start), range(p2_start, test.start), test))
+    ends = {period.stop for periods in folds for period in periods} - {size}
+    cuts, recent = _find_cuts(log, days, ends) if ends else ({}, None)
+    return [Splits(log, dict(zip(SPLIT_NAMES, periods)), cuts, recent) for periods in folds]
 
 
 def chronological_position(log: SendLog) -> DataFrame:
@@ -155,8 +176,10 @@ def _positions_by_day(log: SendLog) -> dict[int, range]:
     return days
 
 
-def _find_cuts(log: SendLog, days: dict[int, range], positions: set[int]) -> dict[int, Cut]:
-    """Order only the days that hold the positions, and pick the send at each position."""
+def _find_cuts(
+    log: SendLog, days: dict[int, range], positions: set[int]
+) -> tuple[dict[int, Cut], DataFrame]:
+    """The send at each position, from ordering only its day, and the recent rows."""
     day_of = {p: day for day, span in days.items() for p in positions if p in span}
     chosen = sorted(set(day_of.values()))
     # The rows that lie before a position but on days that are not ordered.
@@ -164,7 +187,10 @@ def _find_cuts(log: SendLog, days: dict[int, range], positions: set[int]) -> dic
         position: days[day].start - sum(len(days[other]) for other in chosen if other < day)
         for position, day in day_of.items()
     }
-    sends = log.where(reduce(operator.or_, map(_sent_on, chosen))).valid()
+    stretch = sum(_sent_since(edge).cast("int") for day in chosen for edge in (day, day + 1))
+    recent = log.where(_sent_since(chosen[0])).valid().withColumn("stretch", stretch)
+    recent = materialize(recent, "recent", by="stretch")
+    sends = recent.where(F.col("stretch") % 2 == 1)
     numbered = number_rows(
         sends.groupBy(*LOG_ORDER).agg(F.count("*").alias("copies")),
         LOG_ORDER,
@@ -179,10 +205,9 @@ def _find_cuts(log: SendLog, days: dict[int, range], positions: set[int]) -> dic
         for position, shift in skipped.items():
             filled = range(first + shift, first + shift + copies)
             if position in filled:
-                cuts[position] = Cut(*send, copies=filled)
-    return cuts
+                cuts[position] = Cut(*send, filled, 2 * chosen.index(day_of[position]) + 1)
+    return cuts, recent
 
 
-def _sent_on(day: int) -> Column:
-    start, stop = (f"CAST(date_from_unix_date({n}) AS timestamp_ntz)" for n in (day, day + 1))
-    return F.expr(f"ts >= {start} AND ts < {stop}")
+def _sent_since(day: int) -> Column:
+    return F.expr(f"ts >= CAST(date_from_unix_date({day}) AS timestamp_ntz)")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -38,18 +38,44 @@ def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) ->
     return path
 
 
-def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
-    """Compute the rows once and return them as a table in a scratch folder.
+def materialize(
+    rows: DataFrame, purpose: str, lasting: bool = False, by: str | None = None
+) -> DataFrame:
+    """Compute the rows once and return them as a table in a scratch folder, parted `by` a column.
 
     Unlike a cache, the table survives lost executors, and gives the optimizer a true size and
     columns to prune.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose, lasting)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
+    """One scratch table of one or more parts, each written before the next is asked for."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    for part in parts:
+        part.write.parquet(path, mode="append")
+    return spark.read.schema(part.schema).parquet(path)
+
+
+def materialize_steps(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], purpose: str
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, which is then removed."""
+    spark = rows.sparkSession
+    folder, removals = scratch_folder(spark, purpose), []
+    for number, step in enumerate(steps):
+        removals.append(Folder(spark, f"{folder}/{number}").create_for_this_run())
+        result, path = step(rows), f"{folder}/{number}/rows"
+        result.write.parquet(path)
+        rows = spark.read.schema(result.schema).parquet(path)
+        if len(removals) > 1:
+            removals.pop(0)()
+    return rows
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from clickrank.config import Limit
 from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout
+from clickrank.queries.recommendations import recommend_top_k, score_impressions
+from clickrank.queries.training import train_and_evaluate
+from clickrank.sources.tables import Tables
 
 QUADRATIC_OR_ROW_WISE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -27,10 +31,34 @@ def model(odd):
     return Holdout.of(odd.log()).model_with(odd.weights())
 
 
-def test_a_period_is_a_filter_on_the_unsorted_log(odd, plan_of):
-    plan = plan_of(split_by_time(odd.log()).test.rows)
-    assert "GreaterThanOrEqual(ts," in plan
-    assert "Exchange" not in plan
+def test_periods_are_filters_and_the_later_ones_do_not_read_the_log(odd, plan_of):
+    splits = split_by_time(odd.log())
+    assert "Exchange" not in plan_of(splits.p1.rows)
+    for period in splits.p2, splits.test:
+        plan = plan_of(period.valid())
+        assert re.search(r"PartitionFilters: \[[^\]]*stretch", plan)
+        assert not re.search("Exchange|interactions", plan)
+
+
+@pytest.mark.parametrize("query", [score_impressions, recommend_top_k, train_and_evaluate])
+def test_the_log_is_scanned_at_most_four_times(spark, odd_dir, override, monkeypatch, query):
+    override("spark.sql.autoBroadcastJoinThreshold", -1)
+    override(Limit.UNSALTED_BYTES, 0)
+    rows_read, read = spark.sparkContext.accumulator(0), Tables.read
+    n_rows = Tables(spark, odd_dir).read("interactions").count()
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_counting(tables, name):
+        rows = read(tables, name)
+        return rows.mapInArrow(counted, rows.schema) if name == "interactions" else rows
+
+    monkeypatch.setattr(Tables, "read", read_counting)
+    assert query(spark, odd_dir).collect()
+    assert n_rows <= rows_read.value <= 4 * n_rows
 
 
 def test_users_are_joined_only_after_their_sends_are_counted(odd, plan_of, override):
