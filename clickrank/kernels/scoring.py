@@ -165,17 +165,26 @@ def item_totals(block: Block, users: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def scores_at(block: Block, users: pa.RecordBatch) -> pa.ListArray:
-    """The scores of each user's `targets` that lie in the block, with each one's place there."""
-    targets = sparse_rows(users["targets"], "slot")
-    picked = []
-    for step in score_steps(block, users):
-        rows, slots, _ = targets.entries(step.span)
-        columns = block.column_of_slot[slots]
-        picked.append([matrix[rows, columns] for matrix in step.fields.values()])
-    fields = {"target": targets.places(), **dict(zip(SCORE_FIELDS, np.hstack(picked)))}
-    inside = block.column_of_slot[targets.columns] >= 0
-    starts = np.concatenate([[0], inside.cumsum()])[targets.starts]
-    return _lists(starts, {name: values[inside] for name, values in fields.items()})
+    """The scores of each user's `targets`, which must lie in the block, and of nothing else."""
+    clicks, targets = (
+        sparse_rows(users["clicked"], "slot", "n"), sparse_rows(users["targets"], "slot")
+    )
+    traits = sparse_rows(users["traits"], "code", "value", block.trait_codes)
+    rows, slots, _ = targets.entries(slice(0, users.num_rows))
+    columns = block.column_of_slot[slots]
+    cf_score, svd_score = np.zeros((2, len(rows)))
+    if block.similarity is not None:
+        cf_score = clicks.cells_of_product(block.similarity, rows, columns)
+    if block.factors is not None:
+        for span in spans(users.num_rows, USERS_PER_STEP):
+            used, counts = clicks.compact(span)
+            own = slice(targets.starts[span.start], targets.starts[span.stop])
+            tastes = (counts @ block.factors[used])[rows[own] - span.start]
+            svd_score[own] = (tastes * block.factors[slots[own]]).sum(axis=1)
+    score = traits.cells_of_product(block.traits, rows, columns)
+    score += block.cf_weight * cf_score + block.svd_weight * svd_score
+    scores = dict(zip(SCORE_FIELDS, (score, cf_score, svd_score)))
+    return _lists(targets.starts, {"target": targets.places(), **scores})
 
 
 def items_ahead(block: Block, users: pa.RecordBatch) -> pa.ListArray:

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+PRODUCTS_PER_STEP = 1 << 16
+
 
 class SparseRows(NamedTuple):
     """Compressed rows: entry `n` of row `r` lies at `starts[r] + n`."""
@@ -38,6 +40,20 @@ class SparseRows(NamedTuple):
         dense[rows, position] = values
         return used, dense
 
+    def cells_of_product(
+        self, matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
+        """`(self @ matrix)[rows, columns]`, at the cost of one product per entry of each row."""
+        sizes, cells = np.diff(self.starts)[rows], np.zeros(len(rows))
+        cuts = np.flatnonzero(np.diff(sizes.cumsum() // PRODUCTS_PER_STEP)) + 1
+        for part in np.split(np.arange(len(rows)), cuts):
+            cell = np.repeat(np.arange(len(part)), sizes[part])
+            shifts = self.starts[rows[part] + 1] - sizes[part].cumsum()
+            entries = np.arange(len(cell)) + shifts[cell]
+            products = self.values[entries] * matrix[self.columns[entries], columns[part][cell]]
+            cells[part] = np.bincount(cell, products, len(part))
+        return cells
+
 
 def sparse_rows(
     lists: pa.ListArray, key: str, value: str | None = None, known: pa.Array | None = None

@@ -1,23 +1,20 @@
 """Scoring users against a whole catalog without a row per user and item.
 
 Users stay one row each. A task multiplies its users with the item side and reduces the product at
-once, to a top-k, to totals, or to chosen cells. While the item side is within `Limit.DENSE_CELLS`
-it is broadcast and users are not shuffled. A larger catalog is cut into blocks of that size, and
-each block meets each shard of users in a cogroup.
+once, to a top-k or to totals; chosen pairs are scored without the rest of the product. The item
+side is broadcast, so users are not shuffled. If it exceeds `Limit.DENSE_CELLS` it is cut into
+blocks of that size, which are broadcast one at a time over the stored users.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from clickrank.config import Limit
 from clickrank.functions.scores import total
@@ -29,7 +26,7 @@ from clickrank.operators.ordering import rank_within
 from clickrank.operators.ranking import best_first
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
+from clickrank.sources.scratch import materialize, materialize_all, materialize_steps
 
 SCORES = ", ".join(f"{name} double" for name in scoring.SCORE_FIELDS)
 TRAITS = "array<struct<code: int, value: double>>"
@@ -44,15 +41,36 @@ def trait(code: str | int, value: str | int) -> str:
     return f"struct({code} AS code, double({value}) AS value)"
 
 
+@dataclass(frozen=True)
+class _ListCall:
+    """A kernel, the fields of each entry that it lists, and those of `targets` that it sees."""
+
+    kernel: ListKernel
+    entry: str
+    target_fields: Sequence[str] = ()
+
+    def __call__(self, matrices: Broadcast) -> Column:
+        kernel = self.kernel
+
+        @F.arrow_udf(f"array<struct<{self.entry}>>")
+        def score_users(rows: pa.Array) -> pa.Array:
+            return kernel(Block(*matrices.value), pa.RecordBatch.from_struct_array(rows))
+
+        fields = [f"targets.{name}" for name in self.target_fields]
+        targets = [F.arrays_zip(*fields).alias("targets")] if fields else []
+        # The mark keeps the optimizer from copying the call into filters on its result.
+        return score_users.asNondeterministic()(F.struct(*USER_SIDE, *targets))
+
+
 @dataclass(frozen=True)
 class ScoreGrid:
     """The score `user traits . item traits + cf_weight * cf_score + svd_weight * svd_score`.
 
     Attributes:
         catalog: The items to score.
-        describe_users: Adds `clicked`, as in `ClickMatrix`, and optionally `traits` to rows that
-            have a unique user_id. Users whom it drops are not scored. Results with a row per user
-            or pair keep all the columns that it adds, so that callers need not join them again.
+        describe_users: Adds `clicked`, as in `ClickMatrix`, and optionally `traits` to rows with
+            a user_id. Users whom it drops are not scored. Results with a row per user or pair keep
+            all the columns that it adds, so that callers need not join them again.
         described_items: The catalog's items with their `traits`, if they have any.
         similarity: The triangle of `cosine_similarity`; without it cf_score is 0.
         factors: The item factors; without them svd_score is 0.
@@ -75,158 +93,177 @@ class ScoreGrid:
 
     def top_items(self, users: DataFrame, k: int) -> DataFrame:
         """Add `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
-        kernel = partial(scoring.top_items, k=k)
-        best = self._per_user(users, [], kernel, f"item_id string, {SCORES}")
-        ranked = F.col("entries") if self._block_count == 1 else best_first(F.col("entries"), k)
-        return best.withColumn("ranked", ranked).drop("entries")
+        kernel = _ListCall(partial(scoring.top_items, k=k), f"item_id string, {SCORES}")
+
+        def merge(best: Column, new: Column) -> Column:
+            return best_first(F.concat(best, new), k)
+
+        return self._over_blocks(users, kernel, merge).withColumnRenamed("entries", "ranked")
 
     def scores_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct rows of `pairs` with `score`, `cf_score` and `svd_score`.
 
-        Columns besides user_id and item_id must not vary within a pair.
+        Columns besides user_id and item_id must not vary within a pair. A user meets only the
+        blocks that hold their items.
         """
-        return self._at_targets(pairs, ["slot"], scoring.scores_at, SCORES).drop("slot")
+        kernel = _ListCall(scoring.scores_at, f"target int, {SCORES}", ["slot"])
+        block = (F.col("slot") % self.block_count).alias("block")
+        users = self._described(self._with_targets(pairs, block))
+        users = materialize(users, "users", by="block") if self.block_count > 1 else users
+
+        def score(number: int, matrices: Broadcast) -> DataFrame:
+            own = users.where(F.col("block") == number)
+            return own.withColumn("entries", kernel(matrices)).drop("block")
+
+        return self._by_target(self._from_each_block(score)).drop("slot")
 
     def ranks_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with their `rank` in the user's whole ranking; null if clicked."""
         pairs, known = pairs.select(*PAIR), ["slot"]
-        if self._block_count > 1:
+        if self.block_count > 1:
             pairs, known = self.scores_at(pairs).select(*PAIR, "score"), ["slot", "score"]
-        counts = self._at_targets(pairs, known, scoring.items_ahead, "ahead long")
-        rank = F.expr("int(1 + sum(if(array_contains(clicked.slot, slot), NULL, ahead))) AS rank")
-        return counts.groupBy(*PAIR).agg(rank)
+        kernel = _ListCall(scoring.items_ahead, "target int, ahead long", known)
+
+        def merge(counts: Column, new: Column) -> Column:
+            return F.zip_with(
+                counts, new, lambda a, b: a.withField("ahead", a["ahead"] + b["ahead"])
+            )
+
+        counts = self._by_target(self._over_blocks(self._with_targets(pairs), kernel, merge))
+        rank = "int(if(array_contains(clicked.slot, slot), NULL, 1 + ahead)) AS rank"
+        return counts.selectExpr(*PAIR, rank)
 
     def top_users(self, users: DataFrame, k: int) -> DataFrame:
         """item_id, user_id, `score` and `rank` of each item's `k` best users."""
-        finalists = self._over_users(
-            users, partial(scoring.top_users, k=k), "item_id string, user_id string, score double"
+        return self._per_item(
+            users,
+            partial(scoring.top_users, k=k),
+            "item_id string, user_id string, score double",
+            lambda finalists: rank_within(finalists, "item_id", "score", "user_id", k),
         )
-        return rank_within(finalists, "item_id", "score", "user_id", k)
 
     def item_totals(self, users: DataFrame) -> DataFrame:
         """Per item: its `candidates`, and `prob_sum` and `max_prob` of their scores as logits."""
-        schema = "item_id string, candidates long, prob_sum double, max_prob double"
-        return (
-            self._over_users(users, scoring.item_totals, schema)
-            .groupBy("item_id")
-            .agg(total("candidates"), total("prob_sum"), F.max("max_prob").alias("max_prob"))
+        totals = total("candidates"), total("prob_sum"), F.max("max_prob").alias("max_prob")
+        return self._per_item(
+            users,
+            scoring.item_totals,
+            "item_id string, candidates long, prob_sum double, max_prob double",
+            lambda shares: shares.groupBy("item_id").agg(*totals),
         )
 
-    def _at_targets(
-        self, pairs: DataFrame, known: Sequence[str], kernel: ListKernel, results: str
-    ) -> DataFrame:
-        """Gather each user's pairs, at most one per item, and show the kernel `known` of each."""
+    @cached_property
+    def block_count(self) -> int:
+        """Blocks have a column per candidate, and are as tall as the tallest matrix in use."""
+        candidates = self.catalog.size if self.shortlist is None else len(self.shortlist)
+        factors_only = self.similarity is None and self.described_items is None
+        height = scoring.USERS_PER_STEP if factors_only else max(self.catalog.size, 1)
+        width = max(Limit.DENSE_CELLS.of(self._spark) // height, 1)
+        return max(math.ceil(candidates / width), 1)
+
+    def _described(self, users: DataFrame) -> DataFrame:
+        return _with_traits(self.describe_users(users))
+
+    def _with_targets(self, pairs: DataFrame, *keys: Column) -> DataFrame:
+        """Gather each user's pairs, at most one per item, as `targets`."""
         target = F.struct("slot", *pairs.drop(*PAIR).columns)
-        users = (
-            self.catalog.with_slots(pairs)
-            .groupBy("user_id")
-            .agg(F.collect_set(target).alias("targets"))
-        )
-        shown = F.arrays_zip(*[f"targets.{name}" for name in known]).alias("targets")
-        entries = self._per_user(users, [shown], kernel, f"target int, {results}")
-        others = entries.drop("targets", "entries").columns
-        found = entries.selectExpr("*", "explode(entries) AS entry").selectExpr(
+        per_user = self.catalog.with_slots(pairs).groupBy("user_id", *keys)
+        return per_user.agg(F.collect_set(target).alias("targets"))
+
+    def _by_target(self, users: DataFrame) -> DataFrame:
+        """A row for each of the `targets`, with the fields of its entry among the `entries`."""
+        others = users.drop("targets", "entries").columns
+        found = users.selectExpr("*", "explode(entries) AS entry").selectExpr(
             *others, "targets[entry.target] AS pair", "entry"
         )
         return self.catalog.with_ids(found.select(*others, "pair.*", "entry.*").drop("target"))
 
-    def _per_user(
-        self, users: DataFrame, inputs: Sequence[Column], kernel: ListKernel, entry: str
+    def _over_blocks(
+        self, users: DataFrame, kernel: _ListCall, merge: Callable[[Column, Column], Column]
     ) -> DataFrame:
-        """Add `entries`: the lists that the kernel makes for a user from every block, joined."""
-        users, result = _with_traits(self.describe_users(users)), f"array<struct<{entry}>>"
-        if self._block_count == 1:
-            matrices = self._broadcast_block
-
-            @F.arrow_udf(result)
-            def score_users(rows: pa.Array) -> pa.Array:
-                return kernel(Block(*matrices.value), pa.RecordBatch.from_struct_array(rows))
-
-            # The mark keeps the optimizer from copying the call into filters on its result.
-            entries = score_users.asNondeterministic()(F.struct(*USER_SIDE, *inputs))
-            return users.withColumn("entries", entries)
-
-        def with_ids(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch({"user_id": batch["user_id"], "entries": kernel(block, batch)})
-
-        users = materialize(users, "users")
-        shown = users.select("user_id", *USER_SIDE, *inputs)
-        parts = self._by_block(shown, with_ids, f"user_id string, entries {result}")
-        entries = F.flatten(F.collect_list("entries")).alias("entries")
-        return users.join(parts.groupBy("user_id").agg(entries), "user_id")
-
-    def _over_users(self, users: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
-        """The rows that the kernel makes from every block and every batch of users."""
-        users = _with_traits(self.describe_users(users)).select("user_id", *USER_SIDE)
-        if self._block_count > 1:
-            return self._by_block(materialize(users, "users"), kernel, schema)
-        matrices = self._broadcast_block
-
-        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernel(Block(*matrices.value), batch) for batch in batches if batch.num_rows)
-
-        return users.mapInArrow(reduce_partition, schema)
-
-    def _by_block(self, users: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
-        shards = max(
-            math.ceil(users.count() / Limit.TASK_ROWS.of(self._spark)),
-            math.ceil(self._spark.sparkContext.defaultParallelism / self._block_count),
-        )
-        user_side = users.withColumns(
-            {"shard": F.pmod(F.hash("user_id"), F.lit(shards)), "block": _each(self._block_count)}
-        )
-        item_side = self._stored_blocks.withColumn("shard", _each(shards))
-        build, names = self._builder, list(self._item_parts())
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        """Add `entries`: the kernel's lists from all blocks, each merged into those before it."""
+        users = self._described(users)
+        if self.block_count == 1:
+            return users.withColumn("entries", kernel(self._only_block))
+
+        def meet(matrices: Broadcast, rows: DataFrame) -> DataFrame:
+            new = F.col("new_entries")
+            merged = merge(F.col("entries"), new) if "entries" in rows.columns else new
+            return rows.withColumn(
+                "new_entries", kernel(matrices)
+            ).withColumn("entries", merged).drop(new)
+
+        steps = (partial(meet, matrices) for matrices in self._blocks_in_turn())
+        return materialize_steps(users, steps, "users")
+
+    def _per_item(
+        self,
+        users: DataFrame,
+        kernel: RowKernel,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """For each block, `combine` the rows that the kernel makes from every batch of users."""
+        users = self._described(users).select("user_id", *USER_SIDE)
+        users = materialize(users, "users") if self.block_count > 1 else users
+
+        def summarise(_: int, matrices: Broadcast) -> DataFrame:
+            def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return (kernel(Block(*matrices.value), batch) for batch in batches if len(batch))
 
-        def reduce_tile(users: pa.Table, items: pa.Table) -> pa.Table:
-            parts = {name: items.filter(pc.field("part") == name) for name in names}
-            if not users or not parts["items"]:
-                return nothing
-            block = build(parts)
-            return pa.Table.from_batches([kernel(block, batch) for batch in users.to_batches()])
+            return combine(users.mapInArrow(reduce_partition, schema))
 
-        tiles = user_side.groupBy("block", "shard").cogroup(item_side.groupBy("block", "shard"))
-        return tiles.applyInArrow(reduce_tile, schema)
+        return self._from_each_block(summarise)
+
+    def _from_each_block(self, rows_of: Callable[[int, Broadcast], DataFrame]) -> DataFrame:
+        if self.block_count == 1:
+            return rows_of(0, self._only_block)
+        parts = (rows_of(*block) for block in enumerate(self._blocks_in_turn()))
+        return materialize_all(self._spark, parts, "scores")
 
     @property
     def _spark(self) -> SparkSession:
         return self.catalog.items.sparkSession
 
-    @property
-    def _builder(self) -> Callable[[dict[str, pa.Table]], Block]:
-        weights = {"cf_weight": self.cf_weight, "svd_weight": self.svd_weight}
-        return partial(build_block, catalog_size=self.catalog.size, **weights)
-
-    @cached_property
-    def _block_count(self) -> int:
-        """A block's largest matrix has a row per catalog item and a column per candidate."""
-        candidates = self.catalog.size if self.shortlist is None else len(self.shortlist)
-        width = max(Limit.DENSE_CELLS.of(self._spark) // max(self.catalog.size, 1), 1)
-        return max(math.ceil(candidates / width), 1)
-
     @cached_property
-    def _broadcast_block(self) -> Broadcast:
-        parts = self._item_parts()
+    def _only_block(self) -> Broadcast:
+        return self._broadcast(self._item_parts())
+
+    def _blocks_in_turn(self) -> Iterator[Broadcast]:
+        """Each block is freed when the next is asked for, so its results must be stored by then."""
+        for number in range(self.block_count):
+            own = {
+                name: rows.where(F.col("block") == number) for name, rows in self._stored.items()
+            }
+            matrices = self._broadcast(self._item_parts() | own)
+            yield matrices
+            matrices.destroy()
+
+    def _broadcast(self, parts: dict[str, DataFrame]) -> Broadcast:
         tables = run_together(self._spark, *[rows.toArrow for rows in parts.values()])
-        return self._spark.sparkContext.broadcast(tuple(self._builder(dict(zip(parts, tables)))))
+        block = build_block(
+            dict(zip(parts, tables)), self.catalog.size, self.cf_weight, self.svd_weight
+        )
+        return self._spark.sparkContext.broadcast(tuple(block))
 
     @cached_property
-    def _stored_blocks(self) -> DataFrame:
-        """The rows of all parts, each under the blocks that need it."""
-        count = self._block_count
-        home, other_home = F.col("slot") % count, F.col("other_slot") % count
+    def _stored(self) -> dict[str, DataFrame]:
+        """The items and similarities, in one folder for each block that needs them."""
+        home, other_home = (F.col(name) % self.block_count for name in ("slot", "other_slot"))
         blocks = {
             "items": home,
             "similarity": F.explode(F.array_distinct(F.array(home, other_home))),
-            "factors": _each(count),
         }
-        parts = [
-            rows.withColumns({"part": F.lit(name), "block": blocks[name]})
+        return {
+            name: materialize(
+                rows.withColumn("block", blocks[name]).repartition("block"),
+                "blocks",
+                lasting=True,
+                by="block",
+            )
             for name, rows in self._item_parts().items()
-        ]
-        stacked = reduce(lambda left, right: left.unionByName(right, True), parts)
-        return materialize(stacked, "blocks", lasting=True)
+            if name in blocks
+        }
 
     def _item_parts(self) -> dict[str, DataFrame]:
         def candidate(slot: str) -> str:
@@ -247,7 +284,3 @@ class ScoreGrid:
 
 def _with_traits(rows: DataFrame) -> DataFrame:
     return rows if "traits" in rows.columns else rows.withColumn("traits", F.array().cast(TRAITS))
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

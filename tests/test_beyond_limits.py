@@ -9,7 +9,7 @@ from clickrank.config import Limit
 from clickrank.operators.baselines import by_latent_factors
 from clickrank.operators.classifier import Variant, fit_click_models
 from clickrank.operators.encoding import Catalog, Vocabulary
-from clickrank.operators.factors import factorize
+from clickrank.operators.factors import Factors, factorize
 from clickrank.operators.joins import lookup
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ordering import number_rows
@@ -37,6 +37,7 @@ def nothing_is_small(override):
         "top_users_per_item",
         "score_catalog_by_item",
         "clicked_item_report",
+        "score_impressions",
     ],
 )
 def test_a_catalog_too_large_to_broadcast(spark, odd_dir, override, name):
@@ -44,6 +45,11 @@ def test_a_catalog_too_large_to_broadcast(spark, odd_dir, override, name):
     check(spark, name, odd_dir)
 
 
+def test_latent_factors_of_a_large_catalog_fit_one_block(spark):
+    matrix = ClickMatrix(Catalog(spark.range(0), size=100_000), spark.range(0))
+    assert by_latent_factors(matrix, Factors.none(spark)).block_count == 1
+
+
 def test_factors_of_a_catalog_too_large_for_one_matrix(odd, odd_dir, override):
     override(Limit.DENSE_CELLS, 20 * 20)
     data, log = slow.DenseData(odd_dir), odd.log()

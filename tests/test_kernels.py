@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from clickrank.kernels import gram, logistic, scoring
+from clickrank.kernels import gram, logistic, scoring, sparse
 
 CLICKED = pa.list_(pa.struct([("slot", pa.int32()), ("n", pa.int64())]))
 TRAITS = pa.list_(pa.struct([("code", pa.int32()), ("value", pa.float64())]))
@@ -74,6 +74,17 @@ def test_top_items(clicks, k):
         assert [(entry["item_id"], entry["score"]) for entry in ranked] == expected
 
 
+@random_cases
+@given(click_matrices())
+def test_scores_of_chosen_pairs_need_no_grid(clicks):
+    block, scores = block_and_scores(clicks)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(scoring, "score_steps")
+        patch.setattr(sparse, "PRODUCTS_PER_STEP", 50)
+        found = scoring.scores_at(block, users_of(clicks)).to_pylist()
+    assert [[entry["score"] for entry in user] for user in found] == scores.tolist()
+
+
 @random_cases
 @given(click_matrices())
 def test_items_ahead(clicks):
