@@ -47,7 +47,7 @@ class Factors:
         return Factors(self.sigma[:rank], leading)
 
     def significant(self) -> "Factors":
-        """Without the components that are `NEGLIGIBLE` beside the largest. Scoring needs them all."""
+        """Without the components that are `NEGLIGIBLE` beside the largest; not for scoring."""
         return self.truncated(sum(value >= NEGLIGIBLE * self.sigma[0] for value in self.sigma))
 
     def singular_values(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.scores import total
-from clickrank.operators.joins import join_small, lookup
+from clickrank.operators.joins import join_small, lookup, narrowed
 from clickrank.operators.log import SendLog
 from clickrank.schemas import SEND_COLUMNS
 
@@ -22,6 +22,7 @@ LOG_RULES = {
 def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add `known_user` and `known_item`: whether each id is in its table, byte for byte."""
     item_ids = items.selectExpr("item_id", "true AS known_item").distinct()
+    users = narrowed(users, rows, ["user_id"])
     user_ids = users.selectExpr("user_id", "true AS known_user").distinct()
     flagged = lookup(join_small(rows, item_ids, "item_id", "left"), user_ids, ["user_id"], "left")
     return flagged.fillna(False, ["known_user", "known_item"])

@@ -4,8 +4,12 @@ Each write goes to a new numbered subfolder and counts only once an empty marker
 exists in `_commits`. A job that stops midway leaves an unmarked subfolder that no reader sees.
 Nothing is overwritten or deleted, so readers of an earlier commit are never disturbed. An output
 folder takes one writer at a time.
+
+A commit may stand in for a run of commits before it, which is how a stream's small batches are
+folded together. Markers are filed in pages, so finding the content lists only the pages it is on.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.session import run_together
 from clickrank.sources.folders import Folder
 
-COMMIT_NAME = re.compile(r"\d{10}-(full|added)-[0-9a-f]+")
+COMMIT_NAME = re.compile(r"\d{10}-from-\d+-[0-9a-f]+")
+MARKERS_PER_PAGE = 500
+# A commit is rewritten only together with later ones that hold at least this share of its bytes.
+FOLD_SHARE = 0.5
+MAX_PENDING = 16
+# Appended rows gain nothing from being folded into commits larger than this.
+FULL_BYTES = 1 << 30
 STREAM_CHECKPOINT = "_checkpoint"
 
 
@@ -32,7 +42,7 @@ class NothingCommitted(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One subfolder, named `<number>-<kind>-<random>`, that holds any number of tables."""
+    """One subfolder, named `<number>-from-<first>-<random>`, that holds any number of tables."""
 
     spark: SparkSession
     root: str
@@ -43,8 +53,9 @@ class Commit:
         return int(self.name.split("-")[0])
 
     @property
-    def replaces_earlier(self) -> bool:
-        return self.name.split("-")[1] == "full"
+    def first(self) -> int:
+        """The commit replaces the earlier ones from this number on."""
+        return int(self.name.split("-")[2])
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.name}/{table}"
@@ -69,36 +80,54 @@ class CommitLog:
         self._markers = Folder(spark, f"{self.root}/_commits")
 
     def current(self) -> list[Commit]:
-        """The commits that make up the content: the last replacement and all additions since."""
-        commits = self._listed_in(self._markers)
-        replacements = [n for n, commit in enumerate(commits) if commit.replaces_earlier]
-        return commits[max(replacements, default=0) :]
+        """The commits that make up the content, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def latest(self) -> Commit:
-        commits = self.current()
-        if not commits:
+        commit = next(self._newest_first(), None)
+        if commit is None:
             raise NothingCommitted(f"{self.root} holds no completely written output")
-        return commits[-1]
+        return commit
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.current()), default=0)
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
+
+    def due_for_folding(self, max_pending: int, full_bytes: float = math.inf) -> list[Commit]:
+        """The latest commits, once more than `max_pending` are worth rewriting as one; else none.
+
+        A row is rewritten only when its commit can grow by `FOLD_SHARE`, and so a logarithmic
+        number of times. Commits of `full_bytes`, and those before them, are left alone.
+        """
+        run, worthwhile, later_bytes = [], 0, 0
+        for commit in self._newest_first():
+            size = Folder(self.spark, f"{self.root}/{commit.name}").size()
+            if size >= full_bytes:
+                break
+            run.append(commit)
+            if later_bytes >= FOLD_SHARE * size:
+                worthwhile = len(run)
+            later_bytes += size
+        return run[:worthwhile][::-1] if worthwhile > max_pending else []
 
     @contextmanager
-    def commit(self, *, replace: bool, number: int | None = None) -> Iterator[Commit]:
+    def commit(
+        self, *, replace: bool | Sequence[Commit], number: int | None = None
+    ) -> Iterator[Commit]:
         """A new subfolder to write to, which is published if the block ends without an error.
 
-        It either replaces everything committed before it or adds to it. Only a stream passes
-        `number`, that of its batch.
+        It replaces everything committed before it, nothing, or the given latest commits. Only a
+        stream passes `number`, that of its batch.
         """
         if number is None:
             if self._folder.has(STREAM_CHECKPOINT):
                 raise ConflictingWriter(f"{self.root} belongs to a stream")
             number = self.next_number()
-        name = f"{number:010d}-{'full' if replace else 'added'}-{uuid.uuid4().hex[:12]}"
+        first = 0 if replace is True else replace[0].first if replace else number
+        name = f"{number:010d}-from-{first}-{uuid.uuid4().hex[:12]}"
         yield Commit(self.spark, self.root, name)
         if self.next_number() > number:
             raise ConflictingWriter(f"Another job has written to {self.root} in the meantime")
-        self._markers.touch(name)
+        self._markers.touch(f"{number - number % MARKERS_PER_PAGE:010d}/{name}")
 
     def stream_checkpoint(self) -> str:
         """Where the stream that fills this folder records which batch it has reached."""
@@ -119,6 +148,16 @@ class CommitLog:
         unused = set(self._listed_in(self._folder)) - set(kept)
         return sorted(f"{self.root}/{commit.name}" for commit in unused if commit.number <= newest)
 
+    def _newest_first(self) -> Iterator[Commit]:
+        replaced_from = math.inf
+        for page in reversed(self._markers.names()):
+            if int(page) < replaced_from:
+                markers = Folder(self.spark, f"{self.root}/_commits/{page}")
+                for commit in reversed(self._listed_in(markers)):
+                    if commit.number < replaced_from:
+                        replaced_from = commit.first
+                        yield commit
+
     def _listed_in(self, folder: Folder) -> list[Commit]:
         names = filter(COMMIT_NAME.fullmatch, folder.names())
         return [Commit(self.spark, self.root, name) for name in names]

@@ -20,11 +20,15 @@ class Folder:
     def has(self, relative_path: str) -> bool:
         return self._fs.exists(self._to_path(self._path, relative_path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        # Joined in the JVM, because a long-running stream lists thousands of entries per batch.
+        # Joined in the JVM, because a long-running stream lists hundreds of entries per batch.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())

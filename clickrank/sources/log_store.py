@@ -1,27 +1,34 @@
 """The stored log of ingested sends, with its quarantine and an account of every line."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.functions.scores import total
 from clickrank.operators.lines import OUTCOMES, count_outcomes
-from clickrank.sources.commits import CommitLog
+from clickrank.sources.commits import FULL_BYTES, MAX_PENDING, CommitLog
 
 COUNTS = ("n_lines", *OUTCOMES)
+LINES = f"{schemas.LOG_LINES}, {schemas.SENDS}, reason string, outcome string"
 
 
 class LogStore:
     """Sends, rejects and accounts are committed together, so they always agree."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_pending: int = MAX_PENDING) -> None:
         self.commits = CommitLog(spark, folder)
+        self._max_pending = max_pending
 
     def add(self, classified: DataFrame, number: int | None = None) -> None:
         """Store the result of `classify_lines` in one pass, with one folder per outcome."""
         rejected_text = F.when(F.col("outcome") != "accepted", F.col("line"))
-        with self.commits.commit(replace=False, number=number) as commit:
-            lines = classified.withColumn("line", rejected_text)
+        lines = classified.withColumn("line", rejected_text)
+        if folded := self.commits.due_for_folding(self._max_pending, FULL_BYTES):
+            earlier = [commit.read("lines", LINES) for commit in folded]
+            lines = reduce(DataFrame.unionByName, earlier, lines).hint("rebalance", "outcome")
+        with self.commits.commit(replace=folded, number=number) as commit:
             lines.write.partitionBy("outcome").parquet(commit.path("lines"))
             stored = commit.read("lines", "file_name string, outcome string")
             commit.write({"accounts": count_outcomes(stored)})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickrank.config import DEFAULTS
 from clickrank.functions.scores import send_counts
 from clickrank.functions.smoothing import Smoothing
+from clickrank.operators.joins import narrowed
 from clickrank.operators.log import SendLog
 from clickrank.operators.rates import overall_rate, with_rate
 from clickrank.schemas import PAIR
@@ -32,7 +33,6 @@ def item_rates(
         "item_id string, imps bigint, clicks bigint, last_ts timestamp_ntz",
         keys=["item_id"],
         merges={"imps": F.sum, "clicks": F.sum, "last_ts": F.max},
-        max_pending=0,
     )
     return StreamJob(count, table, with_rates)
 
@@ -50,7 +50,6 @@ def daily_rates(users: DataFrame, items: DataFrame, folder: str) -> StreamJob:
         "send_date date, age_bucket string, category string, imps bigint, clicks bigint",
         keys,
         merges={"imps": F.sum, "clicks": F.sum},
-        max_pending=0,
     )
     return StreamJob(count, table, lambda days: days.selectExpr("*", "clicks / imps AS ctr"))
 
@@ -80,7 +79,7 @@ def list_hits(users: DataFrame, items: DataFrame, lists: DataFrame, folder: str)
         clicks = SendLog(sends, users, items).clicks()
         return (
             clicks.aggregate(PAIR, F.count("*").alias("clicks"), F.min("ts").alias("ts"))
-            .join(lists, "user_id")
+            .join(narrowed(lists, sends, ["user_id"]), "user_id")
             .where(F.array_contains("items", F.col("item_id")))
             .groupBy("user_id")
             .agg(

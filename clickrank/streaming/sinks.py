@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 
-from clickrank.sources.commits import CommitLog
+from clickrank.sources.commits import FULL_BYTES, MAX_PENDING, CommitLog
 
 
 class Sink(Protocol):
@@ -21,13 +21,18 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Keeps every batch's rows."""
+    """Keeps every batch's rows. Runs of small batches are compacted."""
 
     commits: CommitLog
     schema: str
+    max_pending: int = MAX_PENDING
 
     def add(self, rows: DataFrame, number: int) -> None:
-        with self.commits.commit(replace=False, number=number) as commit:
+        if folded := self.commits.due_for_folding(self.max_pending, FULL_BYTES):
+            rows = (
+                self.commits.read("rows", self.schema, folded).unionByName(rows).hint("rebalance")
+            )
+        with self.commits.commit(replace=folded, number=number) as commit:
             commit.write({"rows": rows})
 
     def read(self) -> DataFrame:
@@ -39,20 +44,19 @@ class UpsertTable:
     """One row per key, whose other columns combine by `merges`, such as sum, min or max.
 
     A batch brings at most one row per key and writes only those, so its cost does not grow with
-    the table. Readers merge the pending batches; beyond `max_pending` they are folded in.
+    the table. Readers merge the commits, and those of comparable size are folded together.
     """
 
     commits: CommitLog
     schema: str
     keys: Sequence[str]
     merges: Mapping[str, Callable[[str], Column]]
-    max_pending: int = 16
+    max_pending: int = MAX_PENDING
 
     def add(self, rows: DataFrame, number: int) -> None:
-        fold = len(self.commits.current()) > self.max_pending
-        if fold:
-            rows = self._merged(self.commits.read("rows", self.schema).unionByName(rows))
-        with self.commits.commit(replace=fold, number=number) as commit:
+        if folded := self.commits.due_for_folding(self.max_pending):
+            rows = self._merged(self.commits.read("rows", self.schema, folded).unionByName(rows))
+        with self.commits.commit(replace=folded, number=number) as commit:
             commit.write({"rows": rows})
 
     def read(self) -> DataFrame:

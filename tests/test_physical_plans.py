@@ -1,8 +1,10 @@
 """The shapes of plan that the jobs depend on at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.splits import split_by_time
@@ -10,6 +12,9 @@ from clickrank.plans.training import Holdout
 from clickrank.queries.recommendations import recommend_top_k, score_impressions
 from clickrank.queries.training import train_and_evaluate
 from clickrank.sources.tables import Tables
+from clickrank.streaming import monitors
+from clickrank.streaming.ingestion import line_ingestion
+from clickrank.streaming.serving import request_answering, send_scoring
 
 QUADRATIC_OR_ROW_WISE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -79,3 +84,35 @@ def test_similarity_never_joins_users_with_themselves(model, plan_of):
 
 def test_an_items_finalists_are_cut_down_before_the_shuffle(model, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(model.best_receivers(model.users)))
+
+
+def shuffles_unfiltered(plan, in_shuffle: bool = False) -> bool:
+    """Whether a generated table reaches an exchange without first passing a broadcast join."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "Range":
+        return in_shuffle
+    in_shuffle = "Exchange" in name or in_shuffle and name != "BroadcastHashJoin"
+    return any(shuffles_unfiltered(children.apply(n), in_shuffle) for n in range(children.size()))
+
+
+def test_no_stream_shuffles_a_huge_user_table_for_a_small_batch(spark, odd, model, tmp_path):
+    ids = spark.range(2_000_000_000).selectExpr("string(id) AS user_id")
+    dimensions = ids.selectExpr("*", "left(user_id, 1) AS age_bucket"), odd.read("ad_items")
+    lists, folder = ids.selectExpr("*", "array(user_id) AS items"), str(tmp_path)
+    profile = {
+        name: F.from_json("user_id", f"v {kind}")["v"]
+        for name, kind in model.stats.profiles.dtypes[1:]
+    }
+    huge = replace(model, stats=replace(model.stats, profiles=ids.withColumns(profile)))
+    jobs = [
+        (monitors.item_rates(*dimensions, folder), "interactions"),
+        (monitors.daily_rates(*dimensions, folder), "interactions"),
+        (monitors.click_counts(*dimensions, folder), "interactions"),
+        (monitors.list_hits(*dimensions, lists, folder), "interactions"),
+        (line_ingestion(*dimensions, folder), "log_lines"),
+        (send_scoring(huge, folder), "interactions"),
+        (request_answering(huge, folder), "user_requests"),
+    ]
+    results = [ids.distinct(), *[job.transform(odd.read(table)) for job, table in jobs]]
+    plans = [rows._jdf.queryExecution().executedPlan().initialPlan() for rows in results]
+    assert [shuffles_unfiltered(plan) for plan in plans] == [True] + [False] * len(jobs)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.lines import well_formed_sends
@@ -12,8 +13,10 @@ from clickrank.operators.scoring import ClickModel
 from clickrank.plans.ingestion import ingest_lines
 from clickrank.plans.serving import ensure_serving_model
 from clickrank.queries import streams_sql
-from clickrank.sources.commits import ConflictingWriter
+from clickrank.sources import commits
+from clickrank.sources.commits import CommitLog, ConflictingWriter
 from clickrank.sources.folders import Folder
+from clickrank.sources.log_store import LogStore
 from clickrank.sources.model_store import load_model
 from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
@@ -21,6 +24,7 @@ from clickrank.streaming import monitors
 from clickrank.streaming.ingestion import line_ingestion
 from clickrank.streaming.job import StreamJob
 from clickrank.streaming.serving import request_answering, send_scoring
+from clickrank.streaming.sinks import AppendTable, UpsertTable
 from tests.comparison import assert_matches_sql
 from tests.datasets import write_part
 
@@ -80,14 +84,46 @@ def test_click_counts_fold_their_pending_batches(odd, folder, assert_survives_st
     assert len(job.sink.commits.current()) == 1
 
 
+@pytest.mark.parametrize(
+    "kind, merging", [(AppendTable, ()), (UpsertTable, (["id"], {"n": F.sum}))]
+)
+def test_small_batches_are_folded_without_rewriting_a_large_table(
+    spark, folder, monkeypatch, kind, merging
+):
+    monkeypatch.setattr(commits, "MARKERS_PER_PAGE", 3)
+    table = kind(CommitLog(spark, folder), "id bigint, n bigint", *merging, max_pending=2)
+    for number, size in enumerate([100_000, *[5] * 9]):
+        table.add(spark.range(size, numPartitions=1).selectExpr("id", "1L AS n"), number)
+    current = table.commits.current()
+    assert current[0].number == 0 and len(current) <= 4
+    assert table.read().agg(F.sum("n")).first()[0] == 100_045
+
+
+def test_finding_the_content_does_not_list_every_marker(spark, folder, monkeypatch):
+    monkeypatch.setattr(commits, "MARKERS_PER_PAGE", 10)
+    log, listed, names = CommitLog(spark, folder), [], Folder.names
+    for number in range(100):
+        with log.commit(replace=number == 88):
+            pass
+
+    def names_noted(place: Folder) -> list[str]:
+        listed.extend(names(place))
+        return names(place)
+
+    monkeypatch.setattr(Folder, "names", names_noted)
+    assert [commit.number for commit in log.current()] == list(range(88, 100))
+    assert len(listed) == 30
+
+
 def test_list_hits(odd, folder, assert_survives_stops):
     job = monitors.list_hits(*odd.dimensions(), unpack(odd.read("exported_lists")), folder)
     assert_survives_stops(job, "interactions", streams_sql.STREAM_LIST_HITS)
 
 
 def test_line_ingestion(odd, folder, assert_survives_stops):
-    job = line_ingestion(*odd.dimensions(), folder)
+    job = replace(line_ingestion(*odd.dimensions(), folder), sink=LogStore(odd.spark, folder, 1))
     assert_survives_stops(job, "log_lines", streams_sql.STREAM_INGEST_LOG_FILES)
+    assert len(job.sink.commits.current()) == 1
     assert job.sink.quarantine().count() == 10
 
 
