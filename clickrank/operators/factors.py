@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from clickrank.operators.similarity import column_products
 NEGLIGIBLE = 1e-6
 # Eigenvalues below this share of the largest lose digits that matter.
 DWARFED = 1e-5
+# Beyond this ratio of eigenvalues, the rounding in M.T @ M itself blurs the smaller ones.
+WIDEST_SPREAD = 1e8
 # The iteration for large catalogs: spare vectors that speed it up, and when it ends.
 SPARE_VECTORS = 12
 RESIDUAL = 1e-10
@@ -90,22 +93,21 @@ def factorize(
 
     While an item-by-item matrix fits in memory, Spark sums M.T @ M in one pass and its
     eigenvectors are the exact answer. Pass `products` if that sum already exists. For larger
-    catalogs a block of vectors is refined instead, by one pass over the users per iteration.
+    catalogs, or counts too unequal to be squared, a block of vectors is refined pass by pass.
     """
     spark, size = matrix.rows.sparkSession, matrix.catalog.size
     if not supports_rank(users, matrix.catalog, rank):
         return Factors.none(spark)
     # Both methods leave out the items without a click, which keeps their loadings at exactly 0.
-    if size * size <= Limit.DENSE_CELLS.of(spark):
+    solved = size * size <= Limit.DENSE_CELLS.of(spark)
+    if solved:
         clicked, gram = _dense_gram(column_products(matrix) if products is None else products, size)
         squares, vectors = _eigenpairs(gram, rank)
-    else:
+        solved = all(squares[:1] <= WIDEST_SPREAD * np.maximum(squares[-1:], 1))
+    if not solved:
         Limit.FACTOR_CELLS.require(spark, size * 3 * (rank + SPARE_VECTORS))
-        slots = matrix.cells().select("slot").distinct().toArrow()["slot"]
-        clicked = np.sort(slots.to_numpy())
-        squares, vectors = _iterate(
-            lambda basis: _gram_times(matrix, clicked, basis), len(clicked), rank
-        )
+        clicked = np.sort(matrix.cells().select("slot").distinct().toArrow()["slot"].to_numpy())
+        squares, vectors = _iterate(partial(_gram_times, matrix, clicked), len(clicked), rank)
     loadings = np.zeros((size, len(squares)))
     loadings[clicked] = vectors
     return _as_tables(spark, np.sqrt(np.maximum(squares, 0)), loadings)

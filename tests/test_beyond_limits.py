@@ -135,7 +135,9 @@ def test_one_endlessly_repeated_click_does_not_blur_the_other_factors(
     matrix = ClickMatrix(catalog, spark.createDataFrame(pa.Table.from_pylist(rows), schema))
     factors = sorted(factorize(matrix, matrix.rows, rank=20).items.collect())
     vectors = np.array([row.factors for row in factors])
-    assert np.allclose(clicks @ vectors @ vectors.T, slow.low_rank(clicks, 20), rtol=0, atol=1e-7)
+    # The relative term is for the repeated click's own cell, whose last digit is worth 1e-8.
+    scores = clicks @ vectors @ vectors.T
+    assert np.allclose(scores, slow.low_rank(clicks, 20), rtol=1e-14, atol=1e-7)
 
 
 def test_a_model_too_large_to_hold_fails_instead_of_being_cut(odd, override):
