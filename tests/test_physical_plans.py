@@ -99,10 +99,7 @@ def test_no_stream_shuffles_a_huge_user_table_for_a_small_batch(spark, odd, mode
     ids = spark.range(2_000_000_000).selectExpr("string(id) AS user_id")
     dimensions = ids.selectExpr("*", "left(user_id, 1) AS age_bucket"), odd.read("ad_items")
     lists, folder = ids.selectExpr("*", "array(user_id) AS items"), str(tmp_path)
-    profile = {
-        name: F.from_json("user_id", f"v {kind}")["v"]
-        for name, kind in model.stats.profiles.dtypes[1:]
-    }
+    profile = {name: F.lit(None).cast(kind) for name, kind in model.stats.profiles.dtypes[1:]}
     huge = replace(model, stats=replace(model.stats, profiles=ids.withColumns(profile)))
     jobs = [
         (monitors.item_rates(*dimensions, folder), "interactions"),
