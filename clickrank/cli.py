@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.functions.smoothing import ZERO_CLICK_RULES, Smoothing
+from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.splits import split_by_time
-from clickrank.plans import batch, dashboard, ingestion, serving, training, validation
-from clickrank.queries.listing import all_queries, takes_store
+from clickrank.plans import batch, dashboard, ingestion, retraining, serving, training, validation
+from clickrank.queries.listing import all_queries, takes
 from clickrank.session import build_session
 from clickrank.sources import csv_files, log_files
 from clickrank.sources.commits import CommitLog, ConflictingWriter
@@ -67,6 +68,32 @@ def customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _stored(view, args.output, "customers")
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the lists, ranked test clicks and histories of test users under a saved model."""
+    splits = split_by_time(_delivered_log(spark, args))
+    return dashboard.customer_report(args.model, splits, args.output, args.user, args.k)
+
+
+def preferences(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the categories and prices that a saved model assumes cold test users to prefer."""
+    test = split_by_time(_delivered_log(spark, args)).test
+    panels = dashboard.cold_user_preferences(args.model, test, args.user)
+    return _stored(panels, args.output, "preferences")
+
+
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every term behind the chosen users' lists, from a saved model alone."""
+    terms = dashboard.explain_users(args.model, constant_table(spark, user_id=args.user), args.k)
+    return _stored(terms, args.output, "terms")
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain with new files, and publish that model or the saved one's weights, whichever wins."""
+    log, lines = _delivered_log(spark, args), log_files.read_log_lines(spark, args.files)
+    serving = load_model(spark, args.model).weights
+    return retraining.retrain_and_promote(log, lines, serving, args.output, _config(args))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files not seen before into a log table, and print an account of each file."""
     lines = log_files.read_log_lines(spark, args.files)
@@ -86,9 +113,11 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     run = all_queries()[args.name]
-    if args.store and not takes_store(run):
-        raise validation.InvalidInput(f"{args.name} has nothing to store; use --output")
-    result = run(spark, args.tables, store=args.store) if args.store else run(spark, args.tables)
+    given = {"store": args.store, "user_ids": args.user}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := [name for name in options if not takes(run, name)]:
+        raise validation.InvalidInput(f"{args.name} takes no {' or '.join(unknown)}")
+    result = run(spark, args.tables, **options)
     return _stored(result, args.output, args.name) if args.output else result
 
 
@@ -107,6 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     length = argparse.ArgumentParser(add_help=False)
     length.add_argument("-k", type=int, default=LIST_LENGTH, help="items per list")
+    users = argparse.ArgumentParser(add_help=False)
+    users.add_argument("--user", action="append", help="only this user; may be repeated")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--beta", type=float, default=DEFAULTS.smoothing.beta, help="smoothing")
     model.add_argument(
@@ -125,9 +156,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(fit, "delivery", "model", options=[model])
     command(publish, "model", "output", options=[length])
     command(cohorts, "delivery", "export")
-    command(customers, "delivery", "model", "output", options=[length]).add_argument(
-        "--user", action="append", help="only this user; may be repeated"
-    )
+    command(customers, "delivery", "model", "output", options=[length, users])
+    command(report, "delivery", "model", "output", options=[length, users])
+    command(preferences, "delivery", "model", "output", options=[users])
+    command(explain, "model", "output", options=[length]).add_argument("user", nargs="+")
+    command(retrain, "delivery", "files", "model", "output", options=[model])
     command(ingest, "files", "dimensions", "output")
     command(watch, "files", "dimensions", "output").add_argument(
         "--every", help="keep running at this interval, such as '1 minute'"
@@ -156,9 +189,11 @@ def _add_query_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("tables", help="folder of Parquet tables")
     parser.add_argument("--output", help="folder to write the whole result to")
     parser.add_argument("--store", help="for queries marked *: folder to keep their state in")
+    parser.add_argument("--user", action="append", help="for reports on users: only this one")
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "queries:\n" + "\n".join(
-        f"  {name}{'*' if takes_store(run) else ''}: {run.__doc__}" for name, run in queries.items()
+        f"  {name}{'*' if takes(run, 'store') else ''}: {run.__doc__}"
+        for name, run in queries.items()
     )
 
 

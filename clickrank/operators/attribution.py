@@ -1,6 +1,6 @@
 """Which signals drove a recommendation, measured as the size of each term of its logit.
 
-Both operators take the rankings of `ClickModel.recommend_with_profiles`.
+The operators take the rankings of `ClickModel.recommend_with_profiles`.
 """
 
 from collections.abc import Sequence
@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.scores import sql_double
+from clickrank.functions.scores import sigmoid, sql_double
 from clickrank.operators.features import attach_rates
+from clickrank.operators.ranking import by_rank
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.weights import Weights
 from clickrank.schemas import (
@@ -44,6 +45,27 @@ def feature_contributions(model: ClickModel, rankings: DataFrame) -> DataFrame:
     return pairs.selectExpr(*PAIR, *terms).unpivot(PAIR, None, "feature", "contribution")
 
 
+def logit_terms(model: ClickModel, rankings: DataFrame) -> DataFrame:
+    """Each recommendation's logit spelled out: a row per term, with its `value` and `weight`.
+
+    An attribute has the value 1 and the weight of its label, or 0 for both if it has none.
+    """
+    weights = model.weights
+    terms = {name: (name, sql_double(weights[name])) for name in NUMERIC_FEATURES}
+    terms |= {name: (f"nvl2({name}, 1, 0)", f"{name}_weight") for name in ATTRIBUTES}
+    terms[INTERCEPT] = ("1", sql_double(weights[INTERCEPT]))
+    rows = [
+        f"struct('{name}' AS feature, double({value}) AS value, {weight} AS weight)"
+        for name, (value, weight) in terms.items()
+    ]
+    pairs = weights.attach(attach_rates(by_rank(rankings), model.stats), *ATTRIBUTES)
+    return (
+        pairs.withColumn("prob", sigmoid(F.col("score")))
+        .selectExpr("user_id", "rank", "item_id", "prob", f"inline(array({', '.join(rows)}))")
+        .withColumn("contribution", F.abs(F.col("weight") * F.col("value")))
+    )
+
+
 def signal_shares(model: ClickModel, rankings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per user: the columns to `keep`, and each family's share of the list, totalling 100 percent.
 

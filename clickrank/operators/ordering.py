@@ -49,7 +49,7 @@ def sum_before(column: str, window: WindowSpec) -> Column:
 
 
 def rank_within(
-    rows: DataFrame, group: str, score: str, tie_break: str, k: int | None = None
+    rows: DataFrame, group: str | Column, score: str, tie_break: str, k: int | None = None
 ) -> DataFrame:
     """Add `rank` from 1 within each group, best score first, and keep the best `k` if given.
 

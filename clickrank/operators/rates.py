@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickrank.config import DEFAULTS
 from clickrank.functions.scores import total
 from clickrank.functions.smoothing import Smoothing
+from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
-from clickrank.operators.ordering import rank_within
+from clickrank.operators.ordering import number_rows, rank_within
+from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 
@@ -44,13 +46,8 @@ def preferences_by_age(
     """Rank every label of an item attribute, sent or not, for every age group by smoothed rate."""
     keys = ["age_bucket", attribute]
     counts = materialize(log.counts(*keys), "counts")
-    labels = log.items.agg(F.collect_set(attribute)).scalar()
-    every_cell = (
-        log.users.select("age_bucket")
-        .distinct()
-        .withColumn("labels", labels)
-        .select("age_bucket", F.explode("labels").alias(attribute))
-    )
+    ages, labels = log.users.select("age_bucket"), log.items.select(attribute)
+    every_cell = every_combination(ages.dropna(), labels.dropna())
     cells = (
         counts.unionByName(every_cell, allowMissingColumns=True)
         .dropna(subset=keys)
@@ -59,3 +56,24 @@ def preferences_by_age(
     )
     rates = with_rate(cells, overall_rate(counts), smoothing)
     return rank_within(rates, "age_bucket", "ctr", attribute)
+
+
+def every_combination(ages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The cells of a report with a line for each distinct row of `ages` and of `labels`.
+
+    Cells are generated as numbers and looked up on both sides, so neither has to fit one task.
+    """
+
+    def numbered(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        rows = materialize(rows.distinct(), "labels")
+        size = rows.count()
+        return number_rows(rows, rows.columns, name, at_most=size), size
+
+    (ages, n_ages), (labels, n_labels) = run_together(
+        ages.sparkSession, lambda: numbered(ages, "line"), lambda: numbered(labels, "column")
+    )
+    cells = ages.sparkSession.range(n_ages * n_labels).selectExpr(
+        f"id div {max(n_labels, 1)} AS line", f"id % {max(n_labels, 1)} AS column"
+    )
+    cells = join_small(join_small(cells, ages, "line", "inner"), labels, "column", "inner")
+    return cells.drop("line", "column")

@@ -1,5 +1,7 @@
 """Tables for people: profiles of the data, and drill-downs into users and their lists."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,17 @@ from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.cohorts import profile_columns
 from clickrank.operators.features import for_each_send
-from clickrank.operators.joins import join_small
+from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
+from clickrank.operators.ordering import rank_within
 from clickrank.operators.ranking import by_rank
+from clickrank.operators.rates import every_combination
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import SPLIT_NAMES, Splits
-from clickrank.schemas import ITEM_ATTRIBUTES, PAIR
+from clickrank.operators.statistics import Statistics
+from clickrank.schemas import FACETS, ITEM_ATTRIBUTES, PAIR
+from clickrank.sources.scratch import materialize
 
 
 def split_summary(splits: Splits) -> DataFrame:
@@ -96,15 +102,9 @@ def user_history(history: SendLog) -> DataFrame:
 def recommendation_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """Each test user's top `k` with the items' labels, confidence, status and a `hit` flag."""
     rows = by_rank(model.recommend(test.activity().select("user_id", "clicked_items"), k))
-    return join_small(rows, model.stats.catalog.items, "item_id", "inner").select(
-        "user_id",
-        "rank",
-        "item_id",
-        *ITEM_ATTRIBUTES,
-        (100 * sigmoid(F.col("score"))).alias("confidence_pct"),
-        _status(F.col("item_imps")),
-        F.array_contains("clicked_items", F.col("item_id")).alias("hit"),
-    )
+    hit = F.array_contains("clicked_items", F.col("item_id")).alias("hit")
+    described = join_small(rows, model.stats.catalog.items, "item_id", "inner")
+    return described.select("user_id", "rank", "item_id", *_about_scored_item(), hit)
 
 
 def clicked_item_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
@@ -137,5 +137,60 @@ def user_drilldown(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> Da
     return shares.select("user_id", *about_user, *NEUTRAL_SHARES, *about_test)
 
 
+def ranked_clicks(model: ClickModel, test: SendLog) -> DataFrame:
+    """Every test click with its item's labels, status, catalog rank and the model's confidence."""
+
+    def describe(pairs: DataFrame) -> DataFrame:
+        ranked = model.score_pairs(model.catalog_rank(pairs))
+        described = join_small(ranked, model.stats.catalog.items, "item_id", "inner")
+        return described.select(*PAIR, "model_rank", *_about_scored_item())
+
+    return for_each_send(test.clicks(), describe).drop("clicked")
+
+
+def lists_with_clicks(lists: DataFrame, clicks: DataFrame) -> DataFrame:
+    """One row per pair of `recommendation_report` or `ranked_clicks`, with its `test_clicks`."""
+    shared = [*ITEM_ATTRIBUTES, "status", "model_rank", "confidence_pct"]
+    listed = lists.withColumnRenamed("rank", "model_rank").withColumn("listed", F.lit(True))
+    rows = listed.unionByName(clicks.withColumn("listed", F.lit(False)), allowMissingColumns=True)
+    pairs = rows.groupBy(*PAIR).agg(
+        F.max_by(F.struct(*shared), "listed").alias("about"),
+        F.count_if(~F.col("listed")).alias("test_clicks"),
+        F.coalesce(F.max("hit"), F.lit(False)).alias("hit"),
+    )
+    return pairs.select(*PAIR, "about.*", "test_clicks", "hit")
+
+
+def cold_preferences(stats: Statistics, test: SendLog) -> DataFrame:
+    """For each cold test user, every item label ranked by their age group's `ctr` in history."""
+    profiled = join_per_user(stats.if_fitted(test.audience()), stats.profiles, "inner")
+    # Users without an age get a panel too, so the key that panels are joined by is never null.
+    panel = F.coalesce(F.concat(F.lit("age "), "age_bucket"), F.lit("no age")).alias("panel")
+    cold = materialize(
+        profiled.where("user_imps = 0").select("user_id", "age_bucket", panel), "cold"
+    )
+    labels = [
+        stats.catalog.labels(facet)
+        .toDF("code", "label")
+        .withColumn("attribute", F.lit(facet.attribute))
+        for facet in FACETS
+    ]
+    tastes = stats.ages.select(panel, F.explode("age_tastes").alias("code", "counts"))
+    rates = (
+        every_combination(cold.select("panel"), reduce(DataFrame.union, labels))
+        .join(tastes, ["panel", "code"], "left")
+        .withColumn("ctr", F.coalesce(F.expr(stats.rate_sql("counts.")), stats.prior))
+    )
+    shown = ["attribute", "label", "ctr", "rank"]
+    ranked = rank_within(rates, F.struct("panel", "attribute"), "ctr", "label")
+    panels = materialize(ranked.select("panel", *shown), "panels")
+    return join_small(cold, panels, "panel", "inner").select("user_id", "age_bucket", *shown)
+
+
+def _about_scored_item() -> list[Column | str]:
+    confidence = (100 * sigmoid(F.col("score"))).alias("confidence_pct")
+    return [*ITEM_ATTRIBUTES, confidence, _status(F.col("item_imps"))]
+
+
 def _status(history_imps: Column) -> Column:
     return F.when(history_imps > 0, "active").otherwise("new").alias("status")

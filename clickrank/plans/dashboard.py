@@ -1,20 +1,24 @@
 """The tables behind a dashboard of cohort performance and per-customer explanations."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.operators import cohorts, reports
-from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
+from clickrank.operators.attribution import NEUTRAL_SHARES, logit_terms, signal_shares
 from clickrank.operators.literals import empty_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import as_lists, unpack
 from clickrank.operators.scoring import ClickModel
-from clickrank.operators.splits import split_by_time
+from clickrank.operators.splits import Splits, split_by_time
 from clickrank.plans.training import Holdout, train
+from clickrank.sources.commits import CommitLog
 from clickrank.sources.csv_files import read_export
+from clickrank.sources.model_store import load_model, load_statistics
+from clickrank.sources.scratch import materialize
 
 
 def cohort_dashboard(
@@ -46,9 +50,46 @@ def customer_view(
     model: ClickModel, test: SendLog, user_ids: Sequence[str] | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Profile, live list, signal shares and matches of the given test users, or of all of them."""
-    if user_ids is not None:
-        test = test.where(F.col("user_id").isin(*user_ids))
-    return reports.user_drilldown(model, test, k)
+    return reports.user_drilldown(model, test.of_users(user_ids), k)
+
+
+def customer_report(
+    model_folder: str,
+    splits: Splits,
+    output_folder: str,
+    user_ids: Sequence[str] | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """The customer page of the given test users, or of all, under a saved model. Nothing is fitted.
+
+    The tables `lists`, `test_clicks` and `history` replace the folder's earlier ones together. The
+    result has a row per item that a user was recommended or clicked in the test period.
+    """
+    spark, test = splits.log.spark, splits.test.of_users(user_ids)
+    model = load_model(spark, model_folder)
+    reported = materialize(test.audience(), "audience")
+    history = replace(splits.history.of_users(user_ids), users=reported, validated=False)
+    tables = {
+        "lists": reports.recommendation_report(model, test, k),
+        "test_clicks": reports.ranked_clicks(model, test),
+        "history": reports.user_history(history),
+    }
+    with CommitLog(spark, output_folder).commit(replace=True) as commit:
+        commit.write(tables)
+    return reports.lists_with_clicks(commit.read("lists"), commit.read("test_clicks"))
+
+
+def explain_users(model_folder: str, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Every term of the top `k` of each known user_id among `users`, from a saved model alone."""
+    model = load_model(users.sparkSession, model_folder)
+    return logit_terms(model, model.recommend_with_profiles(users.select("user_id").distinct(), k))
+
+
+def cold_user_preferences(
+    folder: str, test: SendLog, user_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The preference panels of the given cold test users, or of all, from saved statistics."""
+    return reports.cold_preferences(load_statistics(test.spark, folder), test.of_users(user_ids))
 
 
 def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:

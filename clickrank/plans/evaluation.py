@@ -4,15 +4,18 @@
 click. "impressions" judges the order of the ads that were sent, and is free of that bias.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.config import LIST_LENGTH
+from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.operators import baselines
 from clickrank.operators.auc import binned_roc_auc, roc_auc
 from clickrank.operators.cohorts import SEGMENTS, segment
+from clickrank.operators.diagnostics import coverage
+from clickrank.operators.encoding import Catalog
 from clickrank.operators.log import SendLog
 from clickrank.operators.metrics import (
     click_totals,
@@ -22,6 +25,7 @@ from clickrank.operators.metrics import (
 )
 from clickrank.operators.ranking import best_sends, gather
 from clickrank.operators.scoring import ClickModel
+from clickrank.operators.splits import Splits, rolling_splits
 from clickrank.operators.statistics import Statistics
 from clickrank.plans.training import Holdout, train
 from clickrank.schemas import PAIR
@@ -29,6 +33,7 @@ from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 METRICS_SCHEMA = "strategy string, metric string, value double, users bigint"
+HEADLINE_METRICS = ("recall", "ndcg", "auc")
 CONTENDERS = (
     ("catalog", "hybrid"),
     ("catalog", "popularity"),
@@ -110,6 +115,71 @@ def compare_baselines(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
+def catalog_coverage(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
+    """`coverage` of the test users' lists under the trained model, if any, and both baselines."""
+    model = train(holdout)
+    stats = model.stats if model else holdout.statistics().with_factors(holdout.config.svd_rank)
+    users = materialize(holdout.test.audience(), "audience")
+    chart = baselines.popularity_chart(holdout.catalog.items, stats.item_counts)
+    popular, latent = _baseline_rankings(stats, chart, users, k)
+    hybrid = model.recommend(users, k) if model else latent.limit(0)
+    rows = [
+        coverage(rankings, stats.catalog).select(F.lit(name).alias("model"), "*")
+        for name, rankings in {"hybrid": hybrid, "popularity": popular, "svd": latent}.items()
+    ]
+    return reduce(DataFrame.union, rows)
+
+
+def headline_metrics(model: ClickModel | None, holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
+    """One row: the periods' sizes, the test users, catalog recall and NDCG, and the pooled AUC.
+
+    The three metrics are null without a model or a history.
+    """
+    test = holdout.splits.positions["test"]
+    if model is None or not test.start:
+        unknown = [f"double(NULL) AS {name}" for name in HEADLINE_METRICS]
+        metrics = holdout.test.audience().selectExpr("count(*) AS users", *unknown)
+    else:
+        pairs = _scored_pairs(model, holdout.test)
+        listed = model.recommend(pairs.groupBy("user_id").agg(*click_totals()), k)
+        auc = roc_auc(pairs).select("auc").scalar()
+        metrics = mean_metrics(judge_rankings(listed, k)).withColumn("auc", auc)
+    return metrics.selectExpr(f"{test.start}L AS history_rows", f"{len(test)}L AS test_rows", "*")
+
+
+def rolling_backtest(
+    log: SendLog,
+    starts: Sequence[int] = (60, 70, 80, 90),
+    step: int = 10,
+    config: ModelConfig = DEFAULTS,
+) -> DataFrame:
+    """Train on the first `history_pct` percent of the log and judge on the next `step`, per start.
+
+    The folds share the search for their cuts and the catalog. Each fits on its own history alone.
+    """
+    shares = [(start / 100, (start + step) / 100) for start in starts]
+    folds, catalog = run_together(
+        log.spark,
+        lambda: rolling_splits(log, shares, config.p1_share),
+        lambda: Catalog.of(log.items),
+    )
+
+    def judged(start: int, splits: Splits) -> DataFrame:
+        holdout, test = Holdout(splits, catalog, config), splits.positions["test"]
+        test_from = F.lit(splits.cuts[test.start].ts if test else None).cast("timestamp_ntz")
+        return headline_metrics(train(holdout) if test else None, holdout).select(
+            F.lit(start).alias("history_pct"),
+            "history_rows",
+            "test_rows",
+            test_from.alias("test_from"),
+            "users",
+            *HEADLINE_METRICS,
+        )
+
+    rows = run_together(log.spark, *[partial(judged, *fold) for fold in zip(starts, folds)])
+    return reduce(DataFrame.union, rows)
+
+
 def _baseline_rankings(
     stats: Statistics, chart: DataFrame, users: DataFrame, k: int
 ) -> tuple[DataFrame, DataFrame]:

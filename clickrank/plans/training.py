@@ -20,7 +20,7 @@ from clickrank.operators.statistics import Statistics, fit_periods, fit_statisti
 from clickrank.operators.weights import Weights
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
-from clickrank.sources.model_store import save_model
+from clickrank.sources.model_store import has_model, save_model
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +96,13 @@ def train(holdout: Holdout) -> ClickModel | None:
     return next(iter(train_variants(holdout, [Variant(holdout.config.c)])), None)
 
 
+def ensure_trained_model(holdout: Holdout, folder: str) -> bool:
+    """Train and save a model unless the folder has one. Returns whether it has one now."""
+    if not has_model(holdout.test.spark, folder) and (model := train(holdout)):
+        save_model(model, folder, flat=False)
+    return has_model(holdout.test.spark, folder)
+
+
 def train_and_save(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> bool:
     """Train on the valid rows and save the model, with a table of the rows used and left out.
 

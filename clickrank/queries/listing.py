@@ -30,6 +30,6 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def takes_store(query: Callable[..., DataFrame]) -> bool:
-    """Whether the query stores a model, a table or a stream's state that can be kept."""
-    return "store" in inspect.signature(query).parameters
+def takes(query: Callable[..., DataFrame], option: str) -> bool:
+    """Whether it has the option: `store` to keep its state in, or `user_ids` to report on."""
+    return option in inspect.signature(query).parameters

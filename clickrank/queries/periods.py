@@ -1,5 +1,7 @@
 """The log in time order, its three splits, and what they hold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import cohorts, metrics, reports, sketches, splits
@@ -52,6 +54,9 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.user_profile(split_by_time(Tables(spark, data_dir).log()).history)
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Every send in history with its item's labels, marked as clicked or ignored."""
-    return reports.user_history(split_by_time(Tables(spark, data_dir).log()).history)
+    history = split_by_time(Tables(spark, data_dir).log()).history
+    return reports.user_history(history.of_users(user_ids))

@@ -1,11 +1,14 @@
 """Click rates and reach, and the model inputs that are built from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import sketches
 from clickrank.operators.features import attach_rates, profiled_pairs, send_features
 from clickrank.operators.rates import preferences_by_age, smoothed_ctr
 from clickrank.operators.statistics import stack_rate_tables
+from clickrank.plans import dashboard
 from clickrank.plans.training import Holdout
 from clickrank.schemas import FACETS, PAIR, SEND_COLUMNS, SERVING_FEATURES
 from clickrank.sources.model_store import load_rate_tables, save_statistics
@@ -53,6 +56,19 @@ def top_prices_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferences_by_age(Tables(spark, data_dir).log(), "price_bucket")
 
 
+def cold_user_preferences(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    user_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each cold test user's categories and price buckets, ranked by their age group's history."""
+    holdout = Holdout.of(Tables(spark, data_dir).log())
+    folder = store or scratch_folder(spark, "statistics")
+    save_statistics(holdout.statistics(), folder, flat=False)
+    return dashboard.cold_user_preferences(folder, holdout.test, user_ids)
+
+
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users were sent, and clicked, each item, each category and anything."""
     return sketches.reach(Tables(spark, data_dir).log())

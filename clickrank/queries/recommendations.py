@@ -83,25 +83,33 @@ def top_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.best_receivers(model.users).select("item_id", "rank", "user_id", "logit", "prob")
 
 
-def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_report(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Each test user's top ten with item labels, confidence, status and a hit flag."""
-    return reports.recommendation_report(*serving_model(spark, data_dir))
+    return reports.recommendation_report(*serving_model(spark, data_dir, user_ids))
 
 
-def clicked_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicked_item_report(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
     """For every test click, the rank of its item in the user's whole catalog ranking."""
-    return reports.clicked_item_report(*serving_model(spark, data_dir))
+    return reports.clicked_item_report(*serving_model(spark, data_dir, user_ids))
 
 
-def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contributions(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
     """The size of each feature's term in every recommendation."""
-    model, test = serving_model(spark, data_dir)
+    model, test = serving_model(spark, data_dir, user_ids)
     return attribution.feature_contributions(model, model.recommend_with_profiles(test.audience()))
 
 
-def signal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_attribution(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> DataFrame:
     """The personal, demographic and popularity shares of each test user's top ten."""
-    model, test = serving_model(spark, data_dir)
+    model, test = serving_model(spark, data_dir, user_ids)
     return attribution.signal_shares(model, model.recommend_with_profiles(test.audience()))
 
 

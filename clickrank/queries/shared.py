@@ -1,5 +1,7 @@
 """The starting point of every query that scores with the serving weights."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from clickrank.operators.log import SendLog
@@ -8,8 +10,10 @@ from clickrank.plans.training import Holdout
 from clickrank.sources.tables import Tables
 
 
-def serving_model(spark: SparkSession, data_dir: str) -> tuple[ClickModel, SendLog]:
+def serving_model(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None = None
+) -> tuple[ClickModel, SendLog]:
     """The serving weights over statistics of the history, and the test period to try them on."""
     tables = Tables(spark, data_dir)
     holdout = Holdout.of(tables.log())
-    return holdout.model_with(tables.weights()), holdout.test
+    return holdout.model_with(tables.weights()), holdout.test.of_users(user_ids)

@@ -1,16 +1,30 @@
 """Jobs that train the two-stage click model, and experiments on its settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.operators.diagnostics import calibration
 from clickrank.operators.literals import empty_table
-from clickrank.plans import batch, dashboard, evaluation, tuning
-from clickrank.plans.training import Holdout, train, train_and_save
-from clickrank.schemas import SEND_COLUMNS, SENDS, WEIGHTS
+from clickrank.plans import batch, dashboard, evaluation, retraining, tuning
+from clickrank.plans.training import Holdout, ensure_trained_model, train, train_and_save
+from clickrank.schemas import PAIR, SEND_COLUMNS, SENDS, WEIGHTS
 from clickrank.sources.csv_files import write_delivery
-from clickrank.sources.model_store import load_model
+from clickrank.sources.model_store import has_model, load_model
 from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 
+# The columns of the reports that have no rows if no model can be trained.
+CUSTOMER_REPORT = (
+    "user_id string, item_id string, category string, price_bucket string, status string, "
+    "model_rank int, confidence_pct double, test_clicks bigint, hit boolean"
+)
+LOGIT_TERMS = (
+    "user_id string, rank int, item_id string, prob double, "
+    "feature string, value double, weight double, contribution double"
+)
+CALIBRATION = "segment string, band int, imps bigint, clicks bigint, mean_prob double, ctr double"
+
 
 def fit_recommender(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save the model, and return its weights as loaded again."""
@@ -57,6 +71,58 @@ def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_baselines(Holdout.of(Tables(spark, data_dir).log()))
 
 
+def trained_customer_report(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    user_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Train and save the model, then report each test user's top ten and clicks from it."""
+    holdout = Holdout.of(Tables(spark, data_dir).log())
+    folder = store or scratch_folder(spark, "report")
+    if not ensure_trained_model(holdout, f"{folder}/model"):
+        return empty_table(spark, CUSTOMER_REPORT)
+    return dashboard.customer_report(
+        f"{folder}/model", holdout.splits, f"{folder}/report", user_ids
+    )
+
+
+def explain_requested_users(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Train and save the model, then spell out every term of each requested user's top ten."""
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "model")
+    if not has_model(spark, folder) and not ensure_trained_model(Holdout.of(tables.log()), folder):
+        return empty_table(spark, LOGIT_TERMS)
+    return dashboard.explain_users(folder, tables.read("user_requests"))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's predicted and observed click rate, by segment and band of probability."""
+    holdout = Holdout.of(Tables(spark, data_dir).log())
+    model = train(holdout)
+    if model is None:
+        return empty_table(spark, CALIBRATION)
+    return calibration(model.score_pairs(holdout.test.counts(*PAIR), "user_imps"))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalog the trained model and both baselines promote, and how evenly."""
+    return evaluation.catalog_coverage(Holdout.of(Tables(spark, data_dir).log()))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of models trained at four successive points of the log, each on what follows."""
+    return evaluation.rolling_backtest(Tables(spark, data_dir).log())
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Retrain with the new deliveries, and publish that model if it beats the serving weights."""
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "retraining")
+    lines = tables.read("log_lines")
+    return retraining.retrain_and_promote(tables.log(), lines, tables.weights(), folder)
+
+
 def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test AUC of the classifier retrained without each family of signals."""
     return tuning.signal_ablation(Holdout.of(Tables(spark, data_dir).log()))

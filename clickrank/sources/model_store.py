@@ -34,9 +34,9 @@ def load_factors(spark: SparkSession, folder: str) -> Factors:
     return _load_factors(CommitLog(spark, folder).latest())
 
 
-def save_statistics(stats: Statistics, folder: str) -> None:
-    """Store the rates, click counts, similarities and factors, both compact and flat."""
-    _save(_compact_tables(stats) | _flat_tables(stats), folder)
+def save_statistics(stats: Statistics, folder: str, flat: bool = True) -> None:
+    """Store the rates, click counts, similarities and factors, compact and by default also flat."""
+    _save(_compact_tables(stats) | (_flat_tables(stats) if flat else {}), folder)
 
 
 def load_statistics(spark: SparkSession, folder: str) -> Statistics:

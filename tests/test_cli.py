@@ -41,6 +41,9 @@ def test_a_saved_model_lists_what_the_batch_run_exported(spark, delivery, tmp_pa
         published[user].append(item)
     assert exported == {user: " ".join(published[user]) for user in exported}
     assert exported["new1"] in view
+    assert "|svd_score" in run("explain", model, tmp_path / "terms", "new1")
+    assert "|new1" in run("report", delivery, model, tmp_path / "report", "--user", "new1")
+    assert "|Garden" in run("preferences", delivery, model, tmp_path / "panel", "--user", "new1")
 
 
 @pytest.mark.parametrize("command", ["ingest", "watch"])

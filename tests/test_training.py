@@ -3,11 +3,16 @@
 import numpy as np
 import pytest
 
+from clickrank.operators.lines import well_formed_sends
+from clickrank.operators.weights import Weights
+from clickrank.plans.retraining import retrain_and_promote
 from clickrank.queries import collaborative, rates, training
-from clickrank.schemas import NUMERIC_FEATURES
+from clickrank.schemas import ATTRIBUTES, FACETS, NUMERIC_FEATURES, WEIGHTS
+from clickrank.sources.commits import CommitLog
+from clickrank.sources.model_store import load_model
 from tests import brute_force as slow
 from tests.comparison import assert_rows, rows_of
-from tests.datasets import write_tables
+from tests.datasets import START, frame, write_tables
 
 TOLERANCE = 1e-6
 
@@ -204,6 +209,146 @@ def test_rank_is_chosen_on_p2(spark, odd_dir, data):
     assert_rows(training.tune_svd_rank(spark, odd_dir), expected, TOLERANCE)
 
 
+def test_customer_report_from_the_saved_model(
+    spark, odd_dir, data, logits, lists, tmp_path, monkeypatch
+):
+    (sent, past), clicks = data.counts(data.history), data.clicks(data.test)
+    expected = []
+    for user, listed in lists.items():
+        order = [n for n in np.argsort(-logits[user].round(9), kind="stable") if not past[user, n]]
+        for item in {*listed, *np.flatnonzero(clicks[user])}:
+            about = (
+                data.categories[item], data.prices[item], "active" if sent[:, item].any() else "new"
+            )
+            scored = (
+                order.index(item) + 1 if item in order else None,
+                100 * slow.sigmoid(logits[user, item]),
+            )
+            outcome = int(clicks[user, item]), bool(item in listed and clicks[user, item])
+            expected.append((data.user_ids[user], data.item_ids[item], *about, *scored, *outcome))
+    assert_rows(
+        training.trained_customer_report(spark, odd_dir, str(tmp_path)), expected, TOLERANCE
+    )
+
+    monkeypatch.delattr("clickrank.plans.training.train")
+    chosen = training.trained_customer_report(spark, odd_dir, str(tmp_path), ["monitor", "idle"])
+    assert_rows(chosen, [row for row in expected if row[0] == "monitor"], TOLERANCE)
+    stored, user = CommitLog(spark, f"{tmp_path}/report").latest(), data.user_at["monitor"]
+    sizes = [stored.read(table).count() for table in ("lists", "test_clicks", "history")]
+    assert sizes == [len(lists[user]), clicks[user].sum(), sent[user].sum()]
+
+
+def test_requested_users_get_every_term_of_their_lists(
+    spark, odd_rows, odd_dir, data, inputs, weights, logits
+):
+    asked = [
+        [data.user_at[user]] for _, user, _ in odd_rows["user_requests"] if user in data.user_at
+    ]
+    expected = []
+    for user, items in slow.catalog_lists(
+        logits, data.clicks(data.history), np.array(asked)
+    ).items():
+        for rank, item in enumerate(items, start=1):
+            names = "intercept", *NUMERIC_FEATURES
+            terms = {name: (float(inputs[name][user, item]), weights[name]) for name in names}
+            for name, label in zip(
+                ATTRIBUTES, (data.ages[user], data.categories[item], data.prices[item])
+            ):
+                terms[name] = (1.0, weights[f"{name}_{label}"]) if label else (0.0, 0.0)
+            entry = data.user_ids[user], rank, data.item_ids[item], slow.sigmoid(logits[user, item])
+            expected += [(*entry, name, x, w, abs(w * x)) for name, (x, w) in terms.items()]
+    assert_rows(training.explain_requested_users(spark, odd_dir), expected, TOLERANCE)
+
+
+def test_cold_users_get_the_preferences_of_their_age_group(spark, odd_dir, data, inputs):
+    expected = []
+    for user in set(data.test[:, 0]) - set(data.history[:, 0]):
+        for facet, labels in zip(FACETS, (data.categories, data.prices)):
+            ctr = {
+                label: rate for label, rate in zip(labels, inputs[facet.age_feature][user]) if label
+            }
+            order = sorted(ctr, key=lambda label: (-round(ctr[label], 9), label))
+            panel = data.user_ids[user], data.ages[user], facet.attribute
+            expected += [(*panel, label, ctr[label], rank) for rank, label in enumerate(order, 1)]
+    assert_rows(rates.cold_user_preferences(spark, odd_dir), expected)
+    chosen = rates.cold_user_preferences(spark, odd_dir, user_ids=["new2", "monitor"])
+    assert_rows(chosen, [row for row in expected if row[0] == "new2"])
+
+
+def test_calibration_by_segment_and_band(spark, odd_dir, data, logits):
+    prob, labels = slow.sigmoid(slow.at(logits, data.test)), data.test[:, 2]
+    segments = np.where(np.isin(data.test[:, 0], data.history[:, 0]), "warm", "cold")
+    expected = []
+    for name in "warm", "cold":
+        for band in range(10):
+            inside = (segments == name) & (np.floor(10 * prob).clip(max=9) == band)
+            means = (prob[inside].mean(), labels[inside].mean()) if inside.any() else (None, None)
+            expected.append((name, band, inside.sum(), labels[inside].sum(), *means))
+    assert_rows(training.calibration_report(spark, odd_dir), expected, TOLERANCE)
+
+
+def test_coverage_of_the_model_and_both_baselines(spark, odd_dir, data, inputs, logits):
+    sent, clicks = data.counts(data.history)
+    popularity = np.broadcast_to(clicks.sum(axis=0), clicks.shape)
+    expected = []
+    for name, scores in {
+        "hybrid": logits,
+        "popularity": popularity,
+        "svd": inputs["svd_score"],
+    }.items():
+        listed = sum(slow.catalog_lists(scores, clicks, data.test).values(), [])
+        exposure = np.bincount(listed, minlength=len(data.item_ids))
+        gini = abs(exposure[:, None] - exposure).sum() / (2 * len(exposure) * len(listed))
+        new_share = exposure[~sent.any(axis=0)].sum() / len(listed)
+        expected.append(
+            (name, len(listed), len(set(listed)), np.mean(exposure > 0), gini, new_share)
+        )
+    assert_rows(training.catalog_coverage(spark, odd_dir), expected, TOLERANCE)
+
+
+def judged(data: slow.DenseData, history: np.ndarray, test: np.ndarray, weights=None) -> tuple:
+    """Users, recall, NDCG and AUC of the weights, or else of a model trained on the history."""
+    p1, p2 = slow.split(history)
+    scores = slow.logits(data.inputs(history), weights or slow.fit_logistic(data.inputs(p1), p2))
+    lists = slow.catalog_lists(scores, data.clicks(history), test)
+    return len(lists), *slow.mean_metrics(lists, test), slow.auc(slow.at(scores, test), test[:, 2])
+
+
+def test_each_fold_of_the_backtest_learns_from_its_own_history(spark, odd_dir, data):
+    expected = []
+    for percent in 60, 70, 80, 90:
+        start, stop = (len(data.sends) * share // 100 for share in (percent, percent + 10))
+        metrics = judged(data, data.sends[:start], data.sends[start:stop])
+        expected.append((percent, start, stop - start, data.times[start], *metrics))
+    assert_rows(training.rolling_backtest(spark, odd_dir), expected, TOLERANCE)
+
+
+def test_retraining_publishes_the_better_model_and_counts_no_send_twice(
+    spark, odd, odd_rows, tmp_path
+):
+    sends = odd_rows["interactions"] + rows_of(well_formed_sends(odd.read("log_lines")))
+    grown = slow.DenseData(write_tables(tmp_path / "grown", odd_rows | {"interactions": sends}))
+    models = {"current": dict(odd_rows["serving_weights"]), "retrained": None}
+    metrics = {name: judged(grown, grown.history, grown.test, own) for name, own in models.items()}
+    winner, sizes = max(metrics, key=lambda name: metrics[name][1]), (
+        len(grown.history),
+        len(grown.test),
+    )
+    expected = [(name, *sizes, *metrics[name], name == winner) for name in models]
+    assert_rows(
+        training.retrain_and_promote(spark, odd.folder, f"{tmp_path}/store"), expected, TOLERANCE
+    )
+    published = load_model(spark, f"{tmp_path}/store/model")
+    assert (published.weights["intercept"] == -3.0) == (winner == "current")
+
+    backwards = Weights(frame(spark, WEIGHTS, [("item_imps", -1.0)]))
+    again = retrain_and_promote(odd.log(), odd.read("log_lines"), backwards, f"{tmp_path}/store")
+    assert_rows(
+        again.where("published"), [("retrained", *sizes, *metrics["retrained"], True)], TOLERANCE
+    )
+    assert load_model(spark, f"{tmp_path}/store/model").weights["svd_score"] != 0
+
+
 @pytest.fixture(scope="module")
 def unclicked_dir(odd_rows, tmp_path_factory):
     sends = [send for send in odd_rows["interactions"] if send[2] != 1]
@@ -212,7 +357,12 @@ def unclicked_dir(odd_rows, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "query",
-    [training.train_recommend_export, training.tune_regularization, collaborative.svd_factors],
+    [
+        training.train_recommend_export,
+        training.tune_regularization,
+        training.trained_customer_report,
+        collaborative.svd_factors,
+    ],
 )
 def test_without_clicks_there_is_no_model_and_no_row(spark, unclicked_dir, query):
     assert query(spark, unclicked_dir).isEmpty()
@@ -222,3 +372,16 @@ def test_without_a_model_nothing_is_compared(spark, unclicked_dir):
     rows = rows_of(training.compare_baselines(spark, unclicked_dir))
     users = len(set(slow.DenseData(unclicked_dir).test[:, 0]))
     assert [row[2:] for row in rows] == [(users, None, None)] * 5
+
+
+@pytest.mark.parametrize("n_sends", [0, 1])
+def test_without_a_history_the_reports_keep_their_rows(spark, odd_rows, tmp_path, n_sends):
+    changes = {"interactions": [("7", "2", 1, START)] * n_sends, "log_lines": []}
+    folder = write_tables(tmp_path, odd_rows | changes)
+    unjudged = (0, n_sends, n_sends, None, None, None)
+    promoted = training.retrain_and_promote(spark, folder)
+    assert_rows(promoted, [("retrained", *unjudged, False), ("current", *unjudged, True)])
+    folds = training.rolling_backtest(spark, folder).select("history_pct", "test_rows", "recall")
+    assert_rows(folds, [(60, 0, None), (70, 0, None), (80, 0, None), (90, n_sends, None)])
+    slots = training.catalog_coverage(spark, folder).select("model", "slots")
+    assert_rows(slots, [("hybrid", 0), ("popularity", 10 * n_sends), ("svd", 10 * n_sends)])
