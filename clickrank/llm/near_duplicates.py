@@ -33,8 +33,8 @@ from clickrank.llm.kernels.shingles import (
 )
 from clickrank.operators.joins import lookup
 
-# The commonest shingles are broadcast with their counts, 12 MB at most. Any beyond these are
-# counted in their buckets like the rest.
+# Shingles with more than one in this many of the common occurrences are broadcast with their
+# counts, which makes 12 MB at most. Any others are counted in their buckets like the rest.
 MAX_COMMON_SHINGLES = 1 << 20
 
 
@@ -98,12 +98,13 @@ def _shared_shingles(
     packs in which they were common, so that no bucket has to receive all their documents.
     """
     spark = texts.sparkSession
+    counted = packs.select(F.inline("common"))
+    least = (counted.agg(F.sum("count")).first()[0] or 0) // MAX_COMMON_SHINGLES + 1
     known = (
-        packs.select(F.inline("common"))
-        .groupBy("shingle")
-        .agg(F.least(F.sum("count"), F.lit(2**31 - 1)).cast("int").alias("count"))
-        .orderBy(F.desc("count"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
+        counted.groupBy("shingle")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= least)
+        .withColumn("count", F.least("count", F.lit(2**31 - 1)).cast("int"))
         .toArrow()
     )
     hashes = known["shingle"].to_numpy().view(np.uint64)

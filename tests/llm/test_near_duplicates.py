@@ -68,7 +68,7 @@ def test_dense_overlaps_in_tiny_tiles_and_salted_joins(
     override("spark.sql.autoBroadcastJoinThreshold", -1)
     override(Limit.UNSALTED_BYTES, 0)
     override(Limit.TASK_ROWS, 50)
-    monkeypatch.setattr(near_duplicates, "MAX_COMMON_SHINGLES", 5)
+    monkeypatch.setattr(near_duplicates, "MAX_COMMON_SHINGLES", n_words**width)
     chance = random.Random(width)
     texts = [" ".join(chance.choices(WORDS[:n_words], k=chance.randint(3, 16))) for _ in range(400)]
     expected = brute_force(texts, width, percent)
