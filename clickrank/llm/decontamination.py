@@ -60,6 +60,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int
     return marked.where(F.size(leaks) == 0).drop(leaks)
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items and, under the same ids, their lines of at least `min_words`.
+
+    For corpora whose repeated lines have been removed, which may have left only part of an item.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_enough = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words
+    return benchmark.select("item_id", "text").union(lines.where(long_enough))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in tables that exceed `block_bytes` by at most their last item."""
     items = (

@@ -3,18 +3,23 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given. An empty table
 passes through as an empty table, and each operator states what it does with nulls and repeats.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.llm.decontamination import drop_contaminated
+from clickrank.llm.decontamination import drop_contaminated, with_long_lines
 from clickrank.llm.frames import store
 from clickrank.llm.line_dedup import drop_repeated_lines
 from clickrank.llm.mixing import mixed_documents
 from clickrank.llm.near_duplicates import drop_near_duplicates
 from clickrank.llm.quality import drop_low_quality
 from clickrank.llm.queries import quality_model, read_table, standard_mix
+from clickrank.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +41,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or a long line that is left of one."""
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write the mix as Parquet, in shard order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

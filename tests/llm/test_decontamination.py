@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clickrank.llm import queries
-from clickrank.llm.decontamination import drop_contaminated, with_leaks
+from clickrank.llm.decontamination import drop_contaminated, with_leaks, with_long_lines
 from clickrank.llm.kernels.edit_search import closest_match
 from tests.llm.corpus import (
     COPIED_TEXT,
@@ -72,6 +72,13 @@ def test_case_and_punctuation_do_not_hide_an_item_and_documents_do_not_join_up(s
     ]
 
 
+def test_a_long_line_of_an_item_can_count_on_its_own(spark):
+    items = benchmark(spark, [(1, f"{LONG_TEXT[:600]}\n{COPIED_TEXT}\nChoose one answer")])
+    docs = documents(spark, [f"It said: {COPIED_TEXT}", "Choose one answer"])
+    assert sorted(by_id(drop_contaminated(docs, items))) == [0, 1]
+    assert sorted(by_id(drop_contaminated(docs, with_long_lines(items)))) == [1]
+
+
 def test_odd_rows_and_odd_items(spark):
     docs, tail = odd_documents(spark), " ".join(LONG_TEXT.split()[-30:])
     items = benchmark(
