@@ -47,10 +47,10 @@ def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFra
     If the facts come from little input, as a micro-batch does, their keys are broadcast and a far
     larger table is cut down while it is scanned rather than shuffled whole.
     """
-    fact_bytes = _input_bytes(facts)
-    if fact_bytes > Limit.FILTER_BYTES.of(facts.sparkSession):
+    if _fits_broadcast(table):
         return table
-    if _input_bytes(table) <= LOPSIDED * fact_bytes or _fits_broadcast(table):
+    worthwhile = min(Limit.FILTER_BYTES.of(facts.sparkSession), _input_bytes(table) / LOPSIDED)
+    if _input_bytes(facts) >= worthwhile:
         return table
     return table.join(F.broadcast(facts.select(*keys).distinct()), list(keys), "left_semi")
 
