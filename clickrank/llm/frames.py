@@ -62,12 +62,9 @@ def bounded_sample(
     therefore does not depend on how the input is partitioned.
     """
     drawn = rows.select(F.xxhash64(key).alias("draw"), F.struct("*").alias("row"))
-    last = (
-        drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
-    )
-    chosen = (
-        drawn.where(F.col("draw") <= F.lit(last[0])).groupBy("draw").agg(F.max("row").alias("row"))
-    )
+    first_draws = drawn.select("draw").distinct().orderBy("draw").limit(max_rows)
+    early = F.col("draw") <= F.lit(first_draws.agg(F.max("draw")).first()[0])
+    chosen = drawn.where(early).groupBy("draw").agg(F.max("row").alias("row"))
     sample = store(chosen.select("draw", "row.*"), "sample")
 
     size = F.coalesce(F.octet_length(content), F.lit(0))

@@ -32,12 +32,8 @@ def descend(node: Node, levels: int, seed: int) -> Iterator[Node]:
     middle = (low + high) // 2
     share = (int(counts.sum()) * (middle - low) + int(random.integers(high - low))) // (high - low)
     left = random.multivariate_hypergeometric(counts, share)
-    for start, stop, at, taken in (low, middle, firsts, left), (
-        middle,
-        high,
-        firsts + left,
-        counts - left,
-    ):
+    halves = (low, middle, firsts, left), (middle, high, firsts + left, counts - left)
+    for start, stop, at, taken in halves:
         if taken.any():
             child = Node(tree, start, stop, at[taken > 0], taken[taken > 0])
             yield from descend(child, levels - 1, seed)

@@ -57,9 +57,8 @@ def scan_licenses(
     n_tokens, last_pair = tokens.agg(F.count("*"), F.coalesce(F.max("at"), F.lit(0))).first()
 
     vocabulary = store(tokens.select("token").distinct(), "template-vocabulary")
-    found = store(
-        _scan(unique_documents(docs.select("doc_id", "text")), vocabulary, names), "tokens"
-    )
+    docs = unique_documents(docs.select("doc_id", "text"))
+    found = store(_scan(docs, vocabulary, names), "tokens")
     hits = found.select("doc_id", "at", "token").dropna()
     frequencies = hits.select("token").union(vocabulary).groupBy("token").count()
     ranks = store(number_rows(frequencies, ["count", "token"], "rank", n_tokens), "token-ranks")
@@ -85,9 +84,8 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
     """A row for each of the `words`, or one if there are none; the last has a null `token`."""
     following = F.get("words", F.col("at") + 1)
     token = F.when(following.isNotNull(), F.xxhash64("word", following))
-    return (
-        rows.select("*", F.posexplode_outer("words").alias("at", "word")).withColumn("token", token)
-    )
+    words = rows.select("*", F.posexplode_outer("words").alias("at", "word"))
+    return words.withColumn("token", token)
 
 
 def _scan(texts: DataFrame, vocabulary: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -142,17 +140,13 @@ def _contained(templates: DataFrame, blocks: DataFrame, percent: int) -> DataFra
         "*", F.posexplode(F.slice("held", 1, n_held - least + 1)).alias("position", "rank")
     )
     common = F.array_intersect("held", "wanted")
+    within_reach = n_held - F.col("position") >= needed
+    containment = (F.size(common) / F.size("wanted")).alias("containment")
+    # A pair may meet on several tokens, and counts only where it meets on its first.
     return (
-        # A join on a template's rarest tokens; the pair counts where it meets on its first.
         join_small(probes, index, "rank", "inner")
-        .where((n_held - F.col("position") >= needed) & (F.array_min(common) == F.col("rank")))
-        .where(F.size(common) >= needed)
-        .select(
-            "doc_id",
-            "start_word",
-            "label",
-            (F.size(common) / F.size("wanted")).alias("containment"),
-        )
+        .where(within_reach & (F.array_min(common) == F.col("rank")) & (F.size(common) >= needed))
+        .select("doc_id", "start_word", "label", containment)
     )
 
 
@@ -160,6 +154,7 @@ def _report(summaries: DataFrame, matches: DataFrame) -> DataFrame:
     match = F.struct("start_word", "label", "containment")
     matches = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("matches"))
     n_named = F.size("named").cast("long")
+    score = F.greatest(F.array_max("matches.containment"), (n_named > 0).cast("double"))
     return (
         summaries.join(matches, "doc_id", "left")
         .withColumn("matches", F.coalesce("matches", F.array()))
@@ -172,8 +167,6 @@ def _report(summaries: DataFrame, matches: DataFrame) -> DataFrame:
             F.sort_array(F.array_distinct("named.label")).alias("named_labels"),
             "matches",
             F.sort_array(F.array_union("named.label", "matches.label")).alias("labels"),
-            F.greatest(
-                F.array_max("matches.containment"), (n_named > 0).cast("double")
-            ).alias("score"),
+            score.alias("score"),
         )
     )

@@ -102,9 +102,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sources = sources.withColumn("target", _target(sources, budget, settings.max_epochs))
     targets = lookup(sized, sources, ["key"], "inner")
     block_words = max(settings.block_words, math.ceil(budget / MAX_BLOCKS))
-    block = F.pmod(
-        F.xxhash64("doc_id", F.lit(settings.seed)), F.ceil(F.col("source_size") / block_words)
-    )
+    n_blocks = F.ceil(F.col("source_size") / block_words)
+    block = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.greatest(n_blocks, F.lit(1)))
     members = targets.where((F.col("size") > 0) & (F.col("target") > 0)).withColumn("block", block)
 
     at_most = settings.max_epochs * (words // block_words + n_sources)
@@ -137,9 +136,8 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
     level = 0.0
     while True:
         full = ceiling <= weight * level
-        spent, open_weight = (
-            sources.agg(F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))).first()
-        )
+        sums = F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))
+        spent, open_weight = sources.agg(*sums).first()
         raised = (budget - (spent or 0)) / open_weight if open_weight else level
         if raised <= level:
             return F.least(ceiling, weight * level)

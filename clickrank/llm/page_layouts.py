@@ -111,14 +111,12 @@ class _Page:
         return f'<div class="{name if is_named else ""}">{inner}</div>'
 
     def advert(self, probability: float) -> str:
-        return self.maybe(
-            probability, self.part("div", "ad", self.chance.choice([self.link(9), self.blurb()]))
-        )
+        offer = self.chance.choice([self.link(9), self.blurb()])
+        return self.maybe(probability, self.part("div", "ad", offer))
 
     def blurb(self) -> str:
-        return self.chance.choice(["{} {}", "<p>{} {}</p>"]).format(
-            self.words(25), self.maybe(0.6, self.link(3))
-        )
+        frame = self.chance.choice(["{} {}", "<p>{} {}</p>"])
+        return frame.format(self.words(25), self.maybe(0.6, self.link(3)))
 
     def links(self, most_words: int = 2) -> str:
         links = [self.link(most_words) for _ in range(self.chance.randint(2, 7))]
