@@ -129,9 +129,12 @@ def _eigenpairs(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     make enormous. Values that it dwarfs are solved for again in the space of their own vectors.
     """
     squares, vectors = np.linalg.eigh(gram)
-    dwarfed = np.count_nonzero(squares < DWARFED * squares.max(initial=0))
-    if dwarfed > len(squares) - rank:
-        basis = vectors[:, :dwarfed]
+    unsure = len(squares)
+    while True:
+        dwarfed = np.count_nonzero(squares[:unsure] < DWARFED * squares[:unsure].max(initial=0))
+        if not len(squares) - rank < dwarfed < unsure:
+            break
+        basis, unsure = vectors[:, :dwarfed], dwarfed
         squares[:dwarfed], rotation = np.linalg.eigh(basis.T @ gram @ basis)
         vectors[:, :dwarfed] = basis @ rotation
     return squares[::-1][:rank], vectors[:, ::-1][:, :rank]

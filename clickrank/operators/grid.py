@@ -189,9 +189,8 @@ class ScoreGrid:
         def meet(matrices: Broadcast, rows: DataFrame) -> DataFrame:
             new = F.col("new_entries")
             merged = merge(F.col("entries"), new) if "entries" in rows.columns else new
-            return rows.withColumn(
-                "new_entries", kernel(matrices)
-            ).withColumn("entries", merged).drop(new)
+            rows = rows.withColumn("new_entries", kernel(matrices))
+            return rows.withColumn("entries", merged).drop("new_entries")
 
         steps = (partial(meet, matrices) for matrices in self._blocks_in_turn())
         return materialize_steps(users, steps, "users")
