@@ -36,14 +36,13 @@ def fit_extractor(
 def starter_labels(pages: DataFrame, max_pages: int = 200, n_layouts: int = 360) -> DataFrame:
     """(html, main_text) to train on when nobody has labelled any of the `pages` (page_id, html).
 
-    Of a sample of `max_pages`, those that mark their article with `<article>` or `<main>` are
+    Of a sample of `max_pages`, those that mark one article with `<article>` or `<main>` are
     labelled by that markup. `n_layouts` made-up pages stand in for those that do not.
     """
 
     @F.arrow_udf("string")
     def marked_text(markup: pa.Array) -> pa.Array:
-        forest = Forest(markup.to_pylist())
-        texts = forest.per_page(forest.in_landmark & ~forest.in_furniture)
+        texts = Forest(markup.to_pylist()).marked_articles()
         return pa.array([text or None for text in texts], pa.string())
 
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", "html", max_pages, 8 << 20)

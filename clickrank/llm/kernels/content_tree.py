@@ -37,11 +37,15 @@ class Forest:
         by_depth = np.argsort(depth, kind="stable")
         self.levels = np.split(by_depth, run_bounds(depth[by_depth])[1:-1])[1:]
 
-        # An element around the headline and most of the text is a frame, whatever it is called.
+        # An article with the headline, or anything with it and most of the text, is no furniture,
+        # whatever it is called.
         unlinked = self.below(self.chars - self.link_chars)
-        framed = self.below((self.tag == dom.BLOCKS["h1"]) | (self.tag == dom.BLOCKS["main"])) > 0
-        is_frame = framed & (2 * unlinked > unlinked[self.root]) & (hint == dom.FURNITURE)
-        self.hint = np.where(is_frame, dom.PLAIN, hint)
+        framed = self.below(np.isin(self.tag, [dom.BLOCKS["h1"], dom.BLOCKS["main"]])) > 0
+        landmark = np.isin(self.tag, [dom.BLOCKS["article"], dom.BLOCKS["main"]])
+        misnamed = (
+            framed & (landmark | (2 * unlinked > unlinked[self.root])) & (hint == dom.FURNITURE)
+        )
+        self.hint = np.select([~misnamed, landmark], [hint, dom.LANDMARK], dom.PLAIN)
         self.in_furniture = self.inside(self.hint == dom.FURNITURE)
         self.in_landmark = self.inside((self.hint == dom.LANDMARK) & ~self.in_furniture)
 
@@ -70,6 +74,12 @@ class Forest:
         lines = [self.texts[run] for run in runs.tolist()]
         return ["\n".join(lines[start:stop]) for start, stop in zip(cuts, cuts[1:])]
 
+    def marked_articles(self) -> list[str]:
+        """Each page's text by its markup alone; empty unless that points to a single article."""
+        articles = self.innermost((self.hint == dom.LANDMARK) & ~self.in_furniture)
+        single = self.below(articles)[self.root] == 1
+        return self.per_page(self.inside(articles) & single & ~self.in_furniture)
+
     def features(self) -> np.ndarray:
         """For each node, the index of one weight per feature."""
         chars, links = self.below(self.chars), self.below(self.link_chars)

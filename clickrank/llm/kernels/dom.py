@@ -29,11 +29,13 @@ HINTS = {
     **dict.fromkeys("main article".split(), LANDMARK),
     **dict.fromkeys("header masthead".split(), HEADER),
     **dict.fromkeys(
-        "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar footer contentinfo "
-        "copyright aside sidebar side complementary widget related share social notice cookie "
-        "cookies consent alert banner dialog modal popup ad ads advert adverts advertisement promo "
-        "sponsor sponsored form button label search login newsletter subscribe signup comment "
-        "comments reply replies".split(),
+        "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar "
+        "footer foot contentinfo copyright legal disclaimer byline meta tags "
+        "aside sidebar side rail complementary widget related recommended teaser share social "
+        "notice cookie cookies consent gdpr alert banner dialog modal popup "
+        "ad ads advert adverts advertisement promo sponsor sponsored "
+        "form button label search login newsletter subscribe signup "
+        "comment comments discussion reply replies".split(),
         FURNITURE,
     ),
 }

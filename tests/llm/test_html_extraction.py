@@ -102,6 +102,12 @@ def test_a_handwritten_page_with_and_without_helpful_markup(spark, model):
     )
 
 
+def test_only_a_page_with_a_single_article_labels_itself():
+    marked = PAGE.format("article class='tag-social'", "article")
+    forest = Forest([marked, PAGE.format("div", "div"), "<article>a</article><article>b</article>"])
+    assert forest.marked_articles() == ["\n".join(STORY), "", ""]
+
+
 def test_held_out_layouts_of_every_style(spark, model):
     markups, truths = zip(*example_pages(240, seed=1))
     found = extracted(spark, model, markups)
