@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickrank.sources.scratch import materialize
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ID_BITMAP_WORDS = 1 << 20
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,6 +54,20 @@ def unique_documents(docs: DataFrame, key: str = "doc_id", content: str = "text"
     return docs.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among `ids`, and some others, found without a shuffle.
+
+    For use before a join that wants few of the texts. The ids are broadcast as a bitmap of their
+    hashes, whose size is fixed; the more ids there are, the more other documents it lets through.
+    """
+    index, bits = spare_name(), spare_name()
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = ids.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
+    marked = (word == F.col(index)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return docs.join(F.broadcast(bitmap), marked, "left_semi")
+
+
 def bounded_sample(
     rows: DataFrame, key: str, content: str, max_rows: int, max_bytes: int
 ) -> DataFrame:

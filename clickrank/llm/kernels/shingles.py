@@ -56,11 +56,10 @@ def describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         halves = [row_sums(h, bounds).view(np.int64) for h in (hashes, mix(hashes + GOLDEN))]
         shingles, counts = np.unique(hashes.view(np.int64), return_counts=True)
         common = counts >= COMMON_IN_PACK
+        sets = {"doc_id": doc_ids, "home": _home(doc_ids), "size": np.diff(bounds)}
         yield pa.record_batch(
             {
-                "sets": _one_list(
-                    doc_id=doc_ids, size=np.diff(bounds), high=halves[0], low=halves[1]
-                ),
+                "sets": _one_list(**sets, high=halves[0], low=halves[1]),
                 "common": _one_list(shingle=shingles[common], count=counts[common]),
             }
         )
@@ -72,22 +71,16 @@ def scatter(
     """A row of (document, shingle) pairs per pack and bucket. Common shingles go by document."""
     for doc_ids, hashes, bounds in _packs(batches, width):
         holders = np.repeat(doc_ids, np.diff(bounds))
-        buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-        spread, _ = common.matches(hashes)
-        buckets[spread] = mix(holders[spread].view(np.uint64)) % np.uint64(n_buckets)
-        order = np.argsort(buckets, kind="stable")
-        cuts = run_bounds(buckets[order])
-        yield pa.record_batch(
-            {
-                "bucket": buckets[order[cuts[:-1]]].astype(np.int32),
-                "holders": as_lists(cuts, holders[order]),
-                "shingles": as_lists(cuts, hashes.view(np.int64)[order]),
-            }
-        )
+        shingles = hashes.view(np.int64)
+        buckets, (spread, _) = shingles % n_buckets, common.matches(hashes)
+        buckets[spread] = _home(holders[spread]) % n_buckets
+        yield _by_bucket(buckets, holders=holders, shingles=shingles)
 
 
-def count_bucket(bucket: pa.Table, common: KeySet, common_counts: np.ndarray) -> pa.Table:
-    """Per document, its shingles of this bucket that others hold too, with their frequencies."""
+def count_bucket(
+    bucket: pa.Table, common: KeySet, common_counts: np.ndarray, n_buckets: int
+) -> pa.Table:
+    """The pairs whose shingle several documents hold, with its count, by the document's bucket."""
     holders, shingles = (pc.list_flatten(bucket[n]).to_numpy() for n in ("holders", "shingles"))
     order = np.argsort(shingles)
     sizes = np.diff(run_bounds(shingles[order])).astype(np.int32)
@@ -97,44 +90,47 @@ def count_bucket(bucket: pa.Table, common: KeySet, common_counts: np.ndarray) ->
     counts[spread] = common_counts[known]
 
     shared = np.flatnonzero(counts > 1)
-    shared = shared[np.argsort(holders[shared], kind="stable")]
-    cuts = run_bounds(holders[shared])
-    columns = {
-        "shingles": as_lists(cuts, shingles[shared]),
-        "counts": as_lists(cuts, counts[shared]),
-    }
-    return pa.table({"doc_id": holders[shared[cuts[:-1]]]} | columns)
+    pairs = {"holders": holders[shared], "shingles": shingles[shared], "counts": counts[shared]}
+    return pa.table(_by_bucket(_home(holders[shared]) % n_buckets, **pairs))
 
 
-def sign(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """From a document's shared shingles: their sorted array, their bitmap, and the rarest of them.
+def sign(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """A signature for each of the `sets` (doc_id, size) that shares enough to be linked.
 
-    A set can lack only so many shingles of a similar one. The `prefix` has one more than that,
-    less those that are lacking anyway because no other document holds them.
+    It has the shared shingles as a sorted array and as a bitmap, and the rarest of them. A set can
+    lack only so many shingles of a similar one. The `prefix` has one more than that, less those
+    that are lacking anyway because no other document holds them.
     """
-    for batch in batches:
-        bounds = bounds_of(batch["shingles"].value_lengths().to_numpy())
-        shingles, counts = (batch[name].flatten().to_numpy() for name in ("shingles", "counts"))
-        lengths = np.diff(bounds) - (batch["size"].to_numpy() * percent + 99) // 100 + 1
-        in_order, prefixes = np.empty_like(shingles), [shingles[:0]]
-        for start, stop, length in zip(bounds[:-1].tolist(), bounds[1:].tolist(), lengths.tolist()):
-            order = start + np.argsort(shingles[start:stop])
-            in_order[start:stop] = shingles[order]
-            prefixes.append(shingles[order[np.argsort(counts[order], kind="stable")[:length]]])
-        # Every shingle flips one bit, so bitmaps differ in no more bits than sets in shingles.
-        bitmaps = np.zeros((len(batch), BITMAP_WORDS), np.int64)
-        np.bitwise_xor.at(
-            bitmaps, (owners(bounds), (shingles >> 6) % BITMAP_WORDS), 1 << (shingles & 63)
-        )
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "size": batch["size"],
-                "shingles": as_lists(bounds, in_order),
-                "bitmap": as_lists(np.arange(len(batch) + 1) * BITMAP_WORDS, bitmaps.ravel()),
-                "prefix": as_lists(bounds_of(lengths), np.concatenate(prefixes)),
-            }
-        )
+    holders, shingles, counts = (
+        pc.list_flatten(pairs[name]).to_numpy() for name in ("holders", "shingles", "counts")
+    )
+    by_holder = np.argsort(holders, kind="stable")
+    starts, stops = (
+        np.searchsorted(holders, sets["doc_id"], side, by_holder) for side in ("left", "right")
+    )
+    lengths = stops - starts - (sets["size"].to_numpy() * percent + 99) // 100 + 1
+    linkable = lengths > 0
+    in_order, prefixes = [shingles[:0]], [shingles[:0]]
+    for start, stop, length in zip(starts[linkable], stops[linkable], lengths[linkable]):
+        own = by_holder[start:stop]
+        own = own[np.argsort(shingles[own])]
+        in_order.append(shingles[own])
+        prefixes.append(shingles[own[np.argsort(counts[own], kind="stable")[:length]]])
+    shingles, bounds = np.concatenate(in_order), bounds_of((stops - starts)[linkable])
+
+    # Every shingle flips one bit, so bitmaps differ in no more bits than sets in shingles.
+    bitmaps = np.zeros((len(bounds) - 1, BITMAP_WORDS), np.int64)
+    words, bits = (shingles >> 6) % BITMAP_WORDS, 1 << (shingles & 63)
+    np.bitwise_xor.at(bitmaps, (owners(bounds), words), bits)
+    return pa.table(
+        {
+            "doc_id": sets["doc_id"].filter(linkable),
+            "size": sets["size"].filter(linkable),
+            "shingles": as_lists(bounds, shingles),
+            "bitmap": as_lists(np.arange(len(bounds)) * BITMAP_WORDS, bitmaps.ravel()),
+            "prefix": as_lists(bounds_of(lengths[linkable]), np.concatenate(prefixes)),
+        }
+    )
 
 
 def intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -156,6 +152,19 @@ def _packs(
             yield batch["doc_id"][step].to_numpy(), *shingle_sets(batch["text"][step], width)
 
 
+def _home(doc_ids: np.ndarray) -> np.ndarray:
+    """A hash of each id, whose remainder is the document's bucket."""
+    return mix(doc_ids.view(np.uint64)).view(np.int64)
+
+
+def _by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of arrays per bucket, which Spark moves far faster than a row per value."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    cuts = run_bounds(buckets[order])
+    lists = {name: as_lists(cuts, values[order]) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[cuts[:-1]]].astype(np.int32)} | lists)
+
+
 def _one_list(**columns: np.ndarray) -> pa.ListArray:
     rows = pa.record_batch(columns).to_struct_array()
     return as_lists(np.array([0, len(rows)]), rows)

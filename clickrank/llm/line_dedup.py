@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickrank.llm.frames import (
     digest,
     integers,
+    possibly_among,
     spare_name,
     store,
     unique_documents,
@@ -129,14 +130,16 @@ def _suspect_blocks(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = halves.withColumns(
         {"surplus": F.shiftright("slot", 1), "half": F.col("slot").bitwiseAND(1)}
     )
-    wanted = (
+    wanted = store(
         _with_partner(halves.drop("slot"))
         .groupBy("place.doc_id")
-        .agg(F.collect_list(F.struct("place", "surplus", "half")).alias("wanted"))
+        .agg(F.collect_list(F.struct("place", "surplus", "half")).alias("wanted")),
+        "suspect-lines",
     )
     line, surplus = F.get("lines", F.col("place.line_no")), F.col("surplus")
     blocks = (
-        texts.join(wanted, "doc_id")
+        possibly_among(texts, wanted)
+        .join(wanted, "doc_id")
         .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.inline("wanted"))
         .select(

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickrank.llm.components import connected_components
@@ -61,20 +61,26 @@ def near_duplicate_groups(
     packs = store(
         texts.mapInArrow(
             partial(describe_sets, width=shingle_words),
-            "sets array<struct<doc_id: long, size: long, high: long, low: long>>, "
+            "sets array<struct<doc_id: long, home: long, size: long, high: long, low: long>>, "
             "common array<struct<shingle: long, count: long>>",
         ),
         "shingle-packs",
     )
     identity = ["size", "high", "low"]
     sets = packs.select(F.inline("sets"))
-    distinct = sets.where(F.col("size") > 0).groupBy(*identity).agg(F.min("doc_id").alias("doc_id"))
-    distinct = store(distinct, "distinct-sets")
+    distinct = store(
+        sets.where(F.col("size") > 0)
+        .groupBy(*identity)
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("home", "doc_id").alias("home")),
+        "distinct-sets",
+    )
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, total // bucket_shingles + 1)
 
-    shared = _shared_shingles(texts, packs, shingle_words, bucket_shingles)
-    signed = store(_signed(shared, distinct, percent), "signatures")
-    classes = store(_with_component(distinct, _link(signed, percent, tile_rows)), "classes")
-    return lookup(sets, classes.drop("doc_id"), identity, "left").select(
+    shared = _shared_shingles(texts, packs, shingle_words, n_buckets)
+    signed = store(_signed(shared, distinct, n_buckets, percent), "signatures")
+    classes = _with_component(distinct, _link(signed, percent, tile_rows)).drop("doc_id", "home")
+    return lookup(sets, store(classes, "classes"), identity, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -89,10 +95,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return docs.join(store(later, "near-duplicates"), "doc_id", "left_anti")
 
 
-def _shared_shingles(
-    texts: DataFrame, packs: DataFrame, width: int, bucket_shingles: int
-) -> DataFrame:
-    """(doc_id, shingles, counts) of the shingles that several documents hold, a row per bucket.
+def _shared_shingles(texts: DataFrame, packs: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """Arrays of `holders`, `shingles` that several documents hold, and their `counts`.
 
     The counts only put shingles in one order, rarest first. Those of common shingles come from the
     packs in which they were common, so that no bucket has to receive all their documents.
@@ -110,41 +114,42 @@ def _shared_shingles(
     hashes = known["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     common = broadcast(spark, (KeySet(hashes[order]), known["count"].to_numpy()[order]))
-    total = packs.select(F.inline("sets")).agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(spark.sparkContext.defaultParallelism, total // bucket_shingles + 1)
 
     def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return scatter(batches, width, common.value[0], n_buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
-        return count_bucket(bucket, *common.value)
+        return count_bucket(bucket, *common.value, n_buckets)
 
-    return (
-        texts.mapInArrow(to_buckets, "bucket int, holders array<long>, shingles array<long>")
-        .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count, "doc_id long, shingles array<long>, counts array<int>")
-    )
+    schema = "bucket int, holders array<long>, shingles array<long>"
+    pairs = _buckets(texts.mapInArrow(to_buckets, schema), n_buckets)
+    return pairs.applyInArrow(count, f"{schema}, counts array<int>")
 
 
-def _signed(shared: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+def _signed(shared: DataFrame, distinct: DataFrame, n_buckets: int, percent: int) -> DataFrame:
     """The representatives that share enough shingles to be linked, with their signatures."""
+
+    def sign_bucket(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        return sign(pairs, sets, percent)
+
+    sets = distinct.select(
+        "doc_id", "size", F.pmod("home", F.lit(n_buckets)).cast("int").alias("bucket")
+    )
     return (
-        shared.join(distinct.select("doc_id", "size"), "doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.collect_list(F.struct("shingles", "counts")).alias("parts"))
-        .select(
-            "doc_id", "size", *[F.flatten(f"parts.{n}").alias(n) for n in ("shingles", "counts")]
-        )
-        .where(F.size("shingles").cast("long") * 100 >= F.col("size") * percent)
-        .mapInArrow(
-            partial(sign, percent=percent),
+        _buckets(shared, n_buckets)
+        .cogroup(_buckets(sets, n_buckets))
+        .applyInArrow(
+            sign_bucket,
             "doc_id long, size long, shingles array<long>, bitmap array<long>, prefix array<long>",
         )
         .withColumn("n_shared", F.size("shingles").cast("long"))
     )
 
 
+def _buckets(rows: DataFrame, n_buckets: int) -> GroupedData:
+    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
 def _link(signed: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     """(node, root) of the components that the signed documents form."""
     members = store(_cell_members(signed, percent), "cells")
