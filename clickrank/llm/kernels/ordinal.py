@@ -10,6 +10,8 @@ from clickrank.llm.kernels.fitting import minimise, sigmoid
 from clickrank.llm.kernels.words import spaced_words
 
 FEATURE_BITS = 18
+# Examples multiplied at once, so that a fit needs little memory besides the sample itself.
+BLOCK_ROWS = 1024
 
 
 def _kind(byte: int) -> int:
@@ -30,6 +32,11 @@ class Features(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def rows(self, block: slice) -> "Features":
+        bounds = self.bounds[block.start : block.stop + 1]
+        cells = slice(bounds[0], bounds[-1])
+        return Features(bounds - bounds[0], self.columns[cells], self.values[cells])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         filled, totals = np.flatnonzero(np.diff(self.bounds)), np.zeros(len(self.bounds) - 1)
         totals[filled] = np.add.reduceat(weights[self.columns] * self.values, self.bounds[filled])
@@ -91,8 +98,10 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> Ordi
     weights, cuts = np.zeros(1 << FEATURE_BITS), len(grades) - 1
     if not cuts:
         return OrdinalModel(grades, np.zeros(0), weights)
-    used = np.bincount(features.columns, minlength=len(weights)) > 0
-    features = features._replace(columns=(np.cumsum(used) - 1)[features.columns])
+    used = np.zeros(len(weights), bool)
+    used[features.columns] = True
+    features = features._replace(columns=(np.cumsum(used, dtype=np.int32) - 1)[features.columns])
+    blocks = [slice(start, start + BLOCK_ROWS) for start in range(0, len(levels), BLOCK_ROWS)]
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         # The first threshold is free and the gaps are exponentials, which keeps the order.
@@ -101,14 +110,16 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> Ordi
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         edges = np.concatenate([[-np.inf], thresholds(point), [np.inf]])
         shared = point[cuts:]
-        scores = features.times(shared)
+        scores = np.concatenate([features.rows(block).times(shared) for block in blocks])
         over, under = scores - edges[levels], edges[levels + 1] - scores
         within = -np.expm1(-np.diff(edges))[levels]
         value = np.sum(np.logaddexp(0, -over) + np.logaddexp(0, -under) - np.log(within))
         by_lower, by_upper = sigmoid(-over) + 1 / within - 1, sigmoid(-under) + 1 / within - 1
         by_edge = np.bincount(levels, by_lower)[1:] - np.bincount(levels, by_upper)[:-1]
         by_cut = np.cumsum(by_edge[::-1])[::-1] * np.concatenate([[1], np.exp(point[1:cuts])])
-        by_weight = features.transposed_times(by_upper - by_lower, len(shared)) + penalty * shared
+        by_score, by_weight = by_upper - by_lower, penalty * shared
+        for block in blocks:
+            by_weight += features.rows(block).transposed_times(by_score[block], len(shared))
         return value + penalty / 2 * (shared @ shared), np.concatenate([by_cut, by_weight])
 
     best = minimise(loss, np.zeros(cuts + used.sum()), max_steps=80, tolerance=1e-4)
