@@ -68,7 +68,8 @@ def _cleaned(docs: DataFrame, name: str, max_edits: int, min_chars: int) -> Data
     )
     # Exploding a one-element array keeps the optimizer from splitting the text anew for each line.
     split = F.explode(F.array(F.split("text", "\n")))
-    joined = docs.join(per_document, "doc_id", "left")
+    # The line numbers grow with the corpus, and take many times their stored size in memory.
+    joined = docs.join(per_document.hint("merge"), "doc_id", "left")
     return joined.withColumn(lines, split).withColumn(name, result).drop(lines)
 
 
