@@ -52,10 +52,9 @@ def fit_toxicity(
     sample = bounded_sample(labelled, "doc_id", "text", max_examples, max_bytes)
     examples = store(
         sample.select(_valid_text().alias("text"), "toxic")
-        .withColumn("id", digest(F.col("text")))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "id")
-        .groupBy("id")
+        .groupBy(digest(F.col("text")).alias("id"))
         .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "id")
         .select("text", "toxic", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).alias("fold")),
         "examples",
     )
