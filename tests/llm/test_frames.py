@@ -4,7 +4,13 @@ import pyarrow as pa
 import pytest
 
 from clickrank.llm.components import connected_components
-from clickrank.llm.frames import RELEASE_SHUFFLES, bounded_sample, store, unique_documents
+from clickrank.llm.frames import (
+    RELEASE_SHUFFLES,
+    bounded_sample,
+    possibly_among,
+    store,
+    unique_documents,
+)
 from tests.llm.corpus import ODD_IDS, by_id, documents, odd_documents, table
 
 
@@ -28,6 +34,15 @@ def test_a_sample_keeps_both_bounds_however_the_rows_are_partitioned(spark):
     assert ids(docs, 1000, 255) == ids(docs.union(docs).repartition(5), 1000, 255)
 
 
+def test_the_id_bitmap_passes_every_wanted_document_and_few_others(spark):
+    docs = spark.range(-50_000, 50_000).toDF("doc_id")
+    wanted = docs.where("doc_id % 10 = 0")
+    passed = set(by_id(possibly_among(docs, wanted.union(wanted))))
+    assert passed >= set(range(-50_000, 50_000, 10))
+    assert len(passed) < 10_100
+    assert possibly_among(docs, wanted.limit(0)).isEmpty()
+
+
 def test_storing_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(RELEASE_SHUFFLES)
     assert store(spark.range(10).repartition(2), "test").count() == 10
