@@ -50,35 +50,34 @@ class HashFamily:
         self.shifts = random.uniform(size=(n_tables, n_hashes))
         # A bucket's key is linear in its slots, so crossing an edge adds or takes one multiplier.
         self.multipliers = random.integers(1 << 62, size=(n_tables, n_hashes))
+        # Each table counts from its own origin, so one directory can hold the keys of them all.
+        self.origins = random.integers(1 << 62, size=n_tables)
         self.crossings = perturbations(n_hashes).T
 
     def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
         """Each stored vector's key in each table. An extra coordinate lifts it onto the sphere."""
         points = vectors / self.radius
         lift = np.sqrt(np.maximum(1 - (points * points).sum(axis=1), 0))
-        return (
-            (np.floor(self._project(points, lift)).astype(np.int64) * self.multipliers).sum(axis=2)
-        )
-
-    def probes(self, queries: np.ndarray, n_probes: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The tables and keys of each query's likeliest buckets, over all tables, best first."""
-        points = queries / np.abs(queries).max(axis=1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        slots, inside = np.divmod(self._project(points, np.zeros(len(points))), 1)
+        return self._keys(np.floor(self._project(points, lift)))
+
+    def probes(self, queries: np.ndarray, n_probes: int | None) -> np.ndarray:
+        """The keys of each query's likeliest buckets, over all tables, best first."""
+        slots, inside = np.divmod(self._project(_unit(queries), np.zeros(len(queries))), 1)
         distances = np.concatenate([inside, 1 - inside], axis=2)
         nearest = np.argsort(distances, axis=2)
         moves = np.concatenate([-self.multipliers, self.multipliers], axis=1)[None]
-        home = (slots.astype(np.int64) * self.multipliers).sum(axis=2, keepdims=True)
-        keys = home + np.take_along_axis(moves, nearest, 2) @ self.crossings
+        keys = self._keys(slots)[:, :, None] + np.take_along_axis(moves, nearest, 2) @ self.crossings
         costs = np.take_along_axis(distances, nearest, 2) ** 2 @ self.crossings
-        best = np.argsort(costs.reshape(len(points), -1), axis=1, kind="stable")[:, :n_probes]
-        return best // keys.shape[2], np.take_along_axis(keys.reshape(len(points), -1), best, 1)
+        best = np.argsort(costs.reshape(len(queries), -1), axis=1)[:, :n_probes]
+        return np.take_along_axis(keys.reshape(len(queries), -1), best, 1)
 
     def probes_needed(self, query: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """After how many probes the query meets each neighbour; infinite if it never does."""
-        (tables,), (keys,) = self.probes(query[None], None)
-        met = self.bucket_keys(neighbours)[:, tables] == keys
-        return np.where(met.any(axis=1), met.argmax(axis=1) + 1, np.inf)
+        turns = _positions(self.bucket_keys(neighbours), self.probes(query[None], None)[0])
+        return np.where(turns >= 0, turns + 1, np.inf).min(axis=1)
+
+    def _keys(self, slots: np.ndarray) -> np.ndarray:
+        return self.origins + (slots.astype(np.int64) * self.multipliers).sum(axis=2)
 
     def _project(self, points: np.ndarray, lift: np.ndarray) -> np.ndarray:
         projected = np.column_stack([points, lift]) @ self.directions
@@ -116,8 +115,11 @@ class Search(NamedTuple):
                 part = queries.slice(start, QUERIES_AT_ONCE)
                 points = self.matrix(part["embedding"])
                 buckets = zip(*index.locate(points, self.n_probes))
-                for own_id, query, bucket in zip(part["vec_id"].to_numpy(), points, buckets):
-                    rows = index.members(*bucket)
+                for own_id, query, direction, bucket in zip(
+                    part["vec_id"].to_numpy(), points, _unit(points), buckets
+                ):
+                    # One more than is wanted, as the query itself may be among them.
+                    rows = index.contenders(index.members(*bucket), direction, self.k + 1)
                     rows = rows[ids[rows] != own_id]
                     # Unlike a matrix product, this gives equal vectors exactly equal scores.
                     scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
@@ -127,37 +129,55 @@ class Search(NamedTuple):
 
 
 class ShardIndex:
-    """For each table, the rows of a shard in the order of their bucket keys."""
+    """The rows of a shard, once for each table, in the order of their bucket keys."""
 
     def __init__(self, family: HashFamily, vectors: np.ndarray) -> None:
-        parts = np.array_split(vectors, len(vectors) // 4096 + 1)
-        keys = np.concatenate([family.bucket_keys(part) for part in parts]).T
+        parts = np.array_split(vectors, len(vectors) // 1024 + 1)
+        keys = np.concatenate([family.bucket_keys(part) for part in parts])
+        order = np.argsort(keys, axis=None)
         self.family = family
-        self.rows = np.argsort(keys, axis=1)
-        self.buckets = []
-        for in_order in np.take_along_axis(keys, self.rows, 1):
-            bounds = run_bounds(in_order)
-            self.buckets.append((in_order[bounds[:-1]], bounds))
+        self.rows = order // keys.shape[1]
+        self.bounds = run_bounds(keys.take(order))
+        self.keys = keys.take(order[self.bounds[:-1]])
+        self.rough = (vectors / family.radius).astype(np.float32)
 
     def locate(self, queries: np.ndarray, n_probes: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each query's probed buckets start among the rows, and their sizes."""
-        tables, keys = self.family.probes(queries, n_probes)
-        starts, sizes = np.zeros_like(keys), np.zeros_like(keys)
-        for table, (known, bounds) in enumerate(self.buckets):
-            here = tables == table
-            at = np.minimum(np.searchsorted(known, keys[here]), len(known) - 1)
-            starts[here] = table * self.rows.shape[1] + bounds[at]
-            sizes[here] = (bounds[at + 1] - bounds[at]) * (known[at] == keys[here])
-        return starts, sizes
+        at = _positions(self.family.probes(queries, n_probes), self.keys)
+        return self.bounds[at], (self.bounds[at + 1] - self.bounds[at]) * (at >= 0)
 
     def members(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The rows in any of the buckets, once each."""
-        seen = np.zeros(self.rows.shape[1], bool)
+        seen = np.zeros(len(self.rough), bool)
         seen[self.rows.take(ranges(starts, sizes))] = True
         return np.flatnonzero(seen)
 
+    def contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """Those rows that may be among the `k` best for a query of this unit direction.
+
+        They are judged in single precision, which reads half the memory. No vector is longer than
+        1 here, so the margin covers any rounding and none of the best is lost.
+        """
+        scores = self.rough.take(rows, axis=0) @ direction.astype(np.float32)
+        margin = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[scores >= _kth_largest(scores, k) - margin]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each of the keys first stands among the known ones, or -1."""
+    found = pc.index_in(pa.array(keys.ravel()), pa.array(known))
+    return found.fill_null(-1).to_numpy().reshape(keys.shape)
+
+
+def _kth_largest(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    close = np.flatnonzero(scores >= floor)
+    close = np.flatnonzero(scores >= _kth_largest(scores, k))
     return close[np.lexsort((ids[close], -scores[close]))[:k]]

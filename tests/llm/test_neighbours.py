@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.llm import queries
-from clickrank.llm.kernels.stable_hashing import HashFamily, ShardIndex, perturbations
+from clickrank.llm.kernels.stable_hashing import HashFamily, Search, ShardIndex, perturbations
 from clickrank.llm.neighbours import SearchSettings, nearest_neighbours
 from tests.llm.corpus import stored, table
 
@@ -64,6 +64,15 @@ def test_more_probes_find_more_of_a_cluster_and_still_skip_most_vectors():
     assert many > few + 0.3 and read < 0.1
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
+def test_vectors_that_single_precision_cannot_tell_apart_are_ranked_exactly(scale):
+    chance = np.random.default_rng(0)
+    vectors = (chance.normal(size=48) + 1e-7 * chance.normal(size=(500, 48))) * scale
+    rows = pa.table({"vec_id": range(500), "embedding": list(vectors)})
+    found = Search(10, 48, np.linalg.norm(vectors, axis=1).max()).nearest(rows.slice(0, 1), rows)
+    assert found["vec_id"].to_pylist() == list(np.argsort(-vectors[1:] @ vectors[0])[:10] + 1)
+
+
 @pytest.mark.parametrize("task_cells", [1 << 22, 24 * 70])
 def test_recall_with_unequal_lengths_and_a_third_of_the_vectors_equal(spark, task_cells):
     vectors = (
