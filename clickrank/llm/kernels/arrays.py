@@ -52,11 +52,16 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of rows whose sizes exceed `limit` by at most that of their last row."""
+    bounds = run_bounds(bounds_of(sizes)[:-1] // limit).tolist()
+    return map(slice, bounds[:-1], bounds[1:])
+
+
 def steps(texts: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[slice]:
     """Consecutive slices of rows with about `step_bytes` of text. A longer text stays whole."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    bounds = run_bounds(bounds_of(sizes)[:-1] // step_bytes).tolist()
-    return map(slice, bounds[:-1], bounds[1:]) if len(texts) else iter([slice(0, 0)])
+    return portions(sizes, step_bytes) if len(texts) else iter([slice(0, 0)])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +113,13 @@ class KeySet:
         self.present = np.zeros(1 << bits, bool)
         self.present[sorted_keys >> self.shift] = True
 
-    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions in `hashes` and in the keys of every equal pair."""
+    def runs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions in `hashes` that may be keys, with the start and size of their runs."""
         likely = np.flatnonzero(self.present[(hashes >> self.shift).view(np.int64)])
         first = np.searchsorted(self.keys, hashes[likely], "left")
-        found = np.searchsorted(self.keys, hashes[likely], "right") - first
-        return np.repeat(likely, found), ranges(first, found)
+        return likely, first, np.searchsorted(self.keys, hashes[likely], "right") - first
+
+    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in `hashes` and in the keys of every equal pair."""
+        at, first, found = self.runs(hashes)
+        return np.repeat(at, found), ranges(first, found)

@@ -2,6 +2,9 @@
 
 An item that may have `k` edits is cut into `k + 1` pieces. The edits cannot touch them all, so
 every match contains one piece unchanged, and only the surroundings of such hits are compared.
+
+A phrase that many items share hits them all. Hits are therefore expanded in bounded portions, and
+their surroundings are compared only if they hold enough of the item's words.
 """
 
 from collections.abc import Iterator
@@ -9,11 +12,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from clickrank.llm.kernels.arrays import GOLDEN, KeySet, as_lists, ranges, run_bounds, steps
+from clickrank.llm.kernels.arrays import (
+    GOLDEN,
+    KeySet,
+    as_lists,
+    bounds_of,
+    portions,
+    ranges,
+    row_sums,
+    run_bounds,
+    steps,
+)
 from clickrank.llm.kernels.words import Words, plain_words
 
 # A longer piece is looked up by this many words, which finds every place that the whole would.
 KEY_WORDS = 8
+# Hits, or words around them, that are held at once.
+AT_ONCE = 1 << 16
+# Flags per word of an item, in the table that tells which words the item may have.
+FLAGS_PER_WORD = 8
 
 
 def closest_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
@@ -65,18 +82,20 @@ class PieceIndex:
         order = np.argsort(keys)
         self.keys, self.items, self.offsets = KeySet(keys[order]), items[order], offsets[order]
         self.lengths = set(np.unique(lengths).tolist())
+        self.flags = np.zeros(len(self.words) * FLAGS_PER_WORD, bool)
+        self.flags[self._flag_numbers(self.words, np.arange(len(pieces)), self.sizes)] = True
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the closest match of every item that it holds within the item's budget."""
         words = plain_words(texts)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, start, stop in self._surroundings(words):
+        for row, item, start, stop in self._candidates(words):
             pattern = self.words[self.starts[item] :][: self.sizes[item]]
             distance, end = closest_match(pattern.tolist(), words.hashes[start:stop].tolist())
             if distance <= self.budgets[item]:
                 match = (distance, start + end - words.bounds[row])
                 best[row, item] = min(match, best.get((row, item), match))
-        found = np.array([(*pair, *match) for pair, match in best.items()], np.int32).reshape(-1, 4)
+        found = np.array([(*pair, *best[pair]) for pair in sorted(best)], np.int32).reshape(-1, 4)
         rows, items, distances, ends = found.T
         matches = pa.StructArray.from_arrays(
             [self.item_ids.take(pa.array(items)), pa.array(distances), pa.array(ends)],
@@ -84,15 +103,39 @@ class PieceIndex:
         )
         return as_lists(np.searchsorted(rows, np.arange(len(texts) + 1)), matches)
 
-    def _surroundings(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, start, stop) of the stretches around piece hits, with overlaps merged."""
-        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    def _candidates(self, words: Words) -> Iterator[list[int]]:
+        """The surroundings with as many of the item's words as a match must leave unedited."""
+        for hits in self._hits(words):
+            stretches = self._surroundings(words, *hits)
+            _, items, starts, stops = stretches.T
+            sizes, needed = stops - starts, self.sizes[items] - self.budgets[items]
+            for part in portions(sizes, AT_ONCE):
+                around = words.hashes[ranges(starts[part], sizes[part])]
+                known = self.flags[self._flag_numbers(around, items[part], sizes[part])]
+                held = row_sums(known.astype(np.int64), bounds_of(sizes[part]))
+                yield from stretches[part][held >= needed[part]].tolist()
+
+    def _flag_numbers(self, hashes: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the words fall in the items' tables; `sizes` says how many go with each item."""
+        first, count = (
+            np.repeat(column[items] * FLAGS_PER_WORD, sizes) for column in (self.starts, self.sizes)
+        )
+        return first + ((hashes >> np.uint64(40)).view(np.int64) * count >> 24)
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of (word at which a piece starts, that piece)."""
+        runs = [np.zeros((3, 0), np.int64)]
         keys = np.zeros(len(words.hashes) + 1, np.uint64)
         for length in range(1, max(self.lengths, default=0) + 1):
             keys = keys[:-1] * GOLDEN + words.hashes[length - 1 :]
             if length in self.lengths:
-                hits.append(self.keys.matches(keys))
-        at, pieces = (np.concatenate(column) for column in zip(*hits))
+                runs.append(np.stack(self.keys.runs(keys)))
+        at, first, found = np.hstack(runs)
+        for part in portions(found, AT_ONCE):
+            yield np.repeat(at[part], found[part]), ranges(first[part], found[part])
+
+    def _surroundings(self, words: Words, at: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Rows of (text, item, start, stop) for the stretches around hits, with overlaps merged."""
         rows = np.searchsorted(words.bounds, at, "right") - 1
         hits = np.column_stack([rows, self.items[pieces], at - self.offsets[pieces]])
         rows, items, aligned = hits[np.lexsort(hits.T[::-1])].T
@@ -102,4 +145,4 @@ class PieceIndex:
         )
         bounds = run_bounds(rows, items, np.cumsum(starts > np.roll(stops, 1)))
         first, last = bounds[:-1], bounds[1:] - 1
-        return zip(*(a.tolist() for a in (rows[first], items[first], starts[first], stops[last])))
+        return np.column_stack([rows[first], items[first], starts[first], stops[last]])

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import strategies as st
 
 from clickrank.llm import queries
 from clickrank.llm.decontamination import drop_contaminated, with_leaks, with_long_lines
-from clickrank.llm.kernels.edit_search import closest_match
+from clickrank.llm.kernels import edit_search
+from clickrank.llm.kernels.edit_search import PieceIndex, closest_match
 from tests.llm.corpus import (
     COPIED_TEXT,
     LONG_TEXT,
@@ -15,6 +17,7 @@ from tests.llm.corpus import (
     documents,
     edited,
     odd_documents,
+    prose,
     stored,
     table,
 )
@@ -60,6 +63,33 @@ def test_leaks_equal_brute_force(spark, percent, block_bytes):
         assert [tuple(leak) for leak in found[doc_id].leaks] == expected
 
 
+@pytest.mark.parametrize("at_once", [1, 7, edit_search.AT_ONCE])
+def test_the_portions_of_hits_do_not_change_the_result(monkeypatch, at_once):
+    monkeypatch.setattr(edit_search, "AT_ONCE", at_once)
+    chance = random.Random(0)
+    items, texts = (
+        [chance.choices("abc", k=chance.randint(1, longest)) for _ in range(25)]
+        for longest in (16, 60)
+    )
+    index = PieceIndex(pa.array(range(25)), pa.array(map(" ".join, items)), 30)
+    for text, leaks in zip(texts, index.search(pa.array(map(" ".join, texts))).to_pylist()):
+        matches = [(n, *closest_by_table(item, text)) for n, item in enumerate(items)]
+        expected = [match for match in matches if match[1] <= len(items[match[0]]) * 30 // 100]
+        assert [tuple(leak.values()) for leak in leaks] == expected
+
+
+def test_an_opening_that_all_items_share_does_not_send_them_all_to_verification(monkeypatch):
+    chance, opening = random.Random(0), "which of the following statements is true of"
+    items = [f"{opening} {prose(chance, 25)}" for _ in range(3000)]
+    texts = [f"{prose(chance, 40)} {opening} {prose(chance, 40)}" for _ in range(100)]
+    verified = Mock(wraps=closest_match)
+    monkeypatch.setattr(edit_search, "closest_match", verified)
+    index = PieceIndex(pa.array(range(3000)), pa.array(items), 20)
+    found = index.search(pa.array([*texts, items[7]])).to_pylist()
+    assert found == [[]] * 100 + [[{"item_id": 7, "distance": 0, "end_word": 33}]]
+    assert verified.call_count < 100
+
+
 def test_case_and_punctuation_do_not_hide_an_item_and_documents_do_not_join_up(spark):
     items = benchmark(spark, [(1, "What's the capital of Éire?"), (2, "中国的首都是哪里")])
     texts = ["«WHAT’S\nthe  capital—of éire»", "what's the", "capital of Éire", "请问中国的首都在哪里。"]
