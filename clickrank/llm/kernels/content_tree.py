@@ -20,7 +20,7 @@ CODES = 64
 
 
 class Forest:
-    """The nodes of several pages, as arrays."""
+    """The nodes of several pages, as arrays. A node's descendants follow it, up to its `stop`."""
 
     def __init__(self, pages: Iterable[str | None]) -> None:
         trees = [dom.parse(page) for page in pages]
@@ -36,6 +36,9 @@ class Forest:
         )
         by_depth = np.argsort(depth, kind="stable")
         self.levels = np.split(by_depth, run_bounds(depth[by_depth])[1:-1])[1:]
+        self.stop = np.arange(len(nodes)) + 1
+        for level in reversed(self.levels):
+            np.maximum.at(self.stop, self.parent[level], self.stop[level])
 
         # An article with the headline, or anything with it and most of the text, is no furniture,
         # whatever it is called.
@@ -51,17 +54,12 @@ class Forest:
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
-        totals = values.astype(np.int64)
-        for level in reversed(self.levels):
-            np.add.at(totals, self.parent[level], totals[level])
-        return totals
+        before = bounds_of(values)
+        return before[self.stop] - before[:-1]
 
     def inside(self, marked: np.ndarray) -> np.ndarray:
         """Whether each node, or one of its ancestors, is marked."""
-        marked = marked.copy()
-        for level in self.levels:
-            marked[level] |= marked[self.parent[level]]
-        return marked
+        return np.maximum.accumulate(self.stop * marked) > np.arange(len(marked))
 
     def innermost(self, marked: np.ndarray) -> np.ndarray:
         """The marked nodes without a marked descendant."""

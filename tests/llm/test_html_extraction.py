@@ -34,6 +34,9 @@ PAGE = f"""<!doctype html><title>News</title><body class="has-sidebar">
 <section id="comments"><article><p>{COMMENT}</p></article></section>
 <aside><h3>About us</h3><p>We are a small team of writers who love this valley.</p></aside></div>
 <form><label>Your address</label><button>Send</button></form><footer>&copy; The Daily</footer>"""
+TAG_SOUP = st.lists(
+    st.sampled_from('< > </ <p> </p> <div> </div> <b> </b> <li> <button> x =" <!-- &'.split())
+)
 
 
 def pages(spark, markups):
@@ -69,16 +72,26 @@ def test_blocks_of_broken_markup(markup, blocks):
     assert [node.text for node in parse(markup) if node.text] == blocks
 
 
-@given(
-    st.lists(
-        st.sampled_from("< > </ <p> </p> <div> </div> <b> </b> <li> <button> x =\" <!-- &".split())
-    )
-)
+@given(TAG_SOUP)
 def test_any_markup_gives_a_tree(parts):
     nodes = parse("".join(parts))
     assert all(nodes[node.parent].depth == node.depth - 1 for node in nodes[1:])
 
 
+@given(st.lists(TAG_SOUP, max_size=3), st.randoms())
+def test_sums_and_marks_over_subtrees_equal_a_walk_along_the_parents(soups, chance):
+    forest = Forest(map("".join, soups))
+    marked = np.array([chance.random() < 0.3 for _ in forest.parent], bool)
+    totals, inside = marked.astype(int), marked.copy()
+    for node in range(len(marked)):
+        ancestor = node
+        while ancestor != forest.parent[ancestor]:
+            ancestor = forest.parent[ancestor]
+            totals[ancestor] += marked[node]
+            inside[node] |= marked[ancestor]
+    assert (forest.below(marked) == totals).all() and (forest.inside(marked) == inside).all()
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     forest = Forest(["<div><p>a</p><p>b<br>c</p></div>d", "e"])
     own, coupling = np.random.default_rng(0).normal(size=(2, len(forest.parent))) * 2
