@@ -17,6 +17,8 @@ from clickrank.llm.kernels.fitting import minimise, sigmoid
 RUN, PARAGRAPH, CONTAINER = KINDS = range(3)
 # Every feature is one code below this, and has its own weights for each kind of node.
 CODES = 64
+# Less prose than this is not taken for an article when deciding what is furniture.
+ARTICLE_CHARS = 80
 
 
 class Forest:
@@ -40,15 +42,11 @@ class Forest:
         for level in reversed(self.levels):
             np.maximum.at(self.stop, self.parent[level], self.stop[level])
 
-        # An article with the headline, or anything with it and most of the text, is no furniture,
-        # whatever it is called.
-        unlinked = self.below(self.chars - self.link_chars)
-        framed = self.below(np.isin(self.tag, [dom.BLOCKS["h1"], dom.BLOCKS["main"]])) > 0
         landmark = np.isin(self.tag, [dom.BLOCKS["article"], dom.BLOCKS["main"]])
-        misnamed = (
-            framed & (landmark | (2 * unlinked > unlinked[self.root])) & (hint == dom.FURNITURE)
-        )
+        misnamed = self._misnamed(hint == dom.FURNITURE, landmark)
         self.hint = np.select([~misnamed, landmark], [hint, dom.LANDMARK], dom.PLAIN)
+        announced = self._announced(self.hint == dom.FURNITURE)
+        self.hint[announced & ~announced[self.parent]] = dom.FURNITURE
         self.in_furniture = self.inside(self.hint == dom.FURNITURE)
         self.in_landmark = self.inside((self.hint == dom.LANDMARK) & ~self.in_furniture)
 
@@ -105,6 +103,7 @@ class Forest:
             self.tag,
             self.hint,
             together(),
+            together(self.in_furniture[self.parent]),
             together(in_header, in_headline, self.in_landmark | in_headed),
             together(self.in_landmark, has_landmark, in_story, has_story),
             together(in_core, in_headed, headed[self.root], in_article, in_headline),
@@ -132,6 +131,45 @@ class Forest:
         smallest = self.innermost((self.kind == CONTAINER) & (held == held[self.root]))
         return self.inside(smallest) & (held > 0)
 
+    def _misnamed(self, furniture: np.ndarray, landmark: np.ndarray) -> np.ndarray:
+        """The supposed furniture that frames the article, as a form around the whole page does.
+
+        That is an article with the headline, or anything with the headline and most of the text.
+        A lesser heading will do for a form or a plain box that holds the page's only prose.
+        """
+        own = self.chars - self.link_chars
+        unlinked = self.below(own)
+        most = 2 * unlinked > unlinked[self.root]
+        framed = self.below(np.isin(self.tag, [dom.BLOCKS["h1"], dom.BLOCKS["main"]])) > 0
+        elsewhere = self.below(own * ~self.inside(furniture))[self.root]
+        announces = self.below(furniture & (self.kind == RUN))
+        headings = self.below(np.isin(self.tag, dom.HEADINGS) & (self.kind == RUN))
+        alone = (
+            np.isin(self.tag, [dom.BLOCKS["form"], dom.BLOCKS["div"]])
+            & (headings == headings[self.root])
+            & (headings > announces)
+            & (unlinked >= np.maximum(20 * elsewhere, 2 * ARTICLE_CHARS))
+        )
+        return furniture & (framed & landmark | most & (framed | alone))
+
+    def _announced(self, furniture: np.ndarray) -> np.ndarray:
+        """Each heading such as "12 comments" and, if it follows some prose, the nodes under it.
+
+        A heading reaches to the next one of at least its rank, or to the end of its parent.
+        """
+        is_heading = np.isin(self.tag, dom.HEADINGS)
+        before = bounds_of((self.chars - self.link_chars) * ~(self.inside(furniture) | is_heading))
+        starts = self.parent[furniture & (self.kind == RUN)]
+        reach = np.zeros_like(self.stop)
+        reach[starts] = self.stop[starts]
+        starts = starts[before[starts] - before[self.root[starts]] >= ARTICLE_CHARS]
+        for rank in np.unique(self.tag[starts]):
+            own = starts[self.tag[starts] == rank]
+            peers = np.flatnonzero(is_heading & (self.tag <= rank) & (self.kind != RUN))
+            following = np.append(peers, len(reach))[np.searchsorted(peers, own, "right")]
+            reach[own] = np.minimum(following, self.stop[self.parent[own]])
+        return np.maximum.accumulate(reach) >= self.stop
+
     def _match(self, lines: list[str], nodes: range) -> list[int]:
         present, matched = {self.texts[node] for node in nodes}, []
         lines = [line for line in lines if line in present]

@@ -15,6 +15,7 @@ CONTAINERS = (
     "summary figure center table thead tbody tfoot tr th td"
 ).split()
 BLOCKS = {tag: code for code, tag in enumerate(PARAGRAPHS + CONTAINERS)}
+HEADINGS = range(BLOCKS["h1"], BLOCKS["h6"] + 1)
 # Elements without content, and those whose content is not text of the page.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNREADABLE = set("script style title noscript template textarea select iframe svg".split())
@@ -31,7 +32,7 @@ HINTS = {
     **dict.fromkeys(
         "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar "
         "footer foot contentinfo copyright legal disclaimer byline meta tags "
-        "aside sidebar side rail complementary widget related recommended teaser share social "
+        "aside sidebar side rail complementary related recommended teaser share social "
         "notice cookie cookies consent gdpr alert banner dialog modal popup "
         "ad ads advert adverts advertisement promo sponsor sponsored "
         "form button label search login newsletter subscribe signup "
@@ -39,6 +40,16 @@ HINTS = {
         FURNITURE,
     ),
 }
+# Names that describe an element's surroundings or topic, such as "has-sidebar", and not its part.
+INDIRECT_NAME = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_A-Z]\S*")
+# Headings that announce reader comments or other pages.
+FURNITURE_HEADING = re.compile(
+    r"""(\d+\ )?((reader|user|visitor)\S{0,2}\ )?
+        (comments?|responses|replies|kommentare?|comentarios?|commentaires?)[\W\d]*
+      | (leave|add|post|write)\ a\ (reply|comment)\W*
+      | (related|popular|recent|more)\ (articles|posts|stories)\W*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -107,12 +118,13 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's hint, and whether it is hidden."""
     hint, hidden = HINTS.get(tag, PLAIN), False
+    # A heading's id is usually made from its text.
+    naming = ("class", "role") if BLOCKS.get(tag) in HEADINGS else ("class", "role", "id")
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role") and tag not in ("html", "body"):
-            named = max(
-                (HINTS.get(word.lower(), PLAIN) for word in NAME_WORD.findall(value)), default=0
-            )
+        if name in naming and tag not in ("html", "body"):
+            words = NAME_WORD.findall(INDIRECT_NAME.sub("", value))
+            named = max((HINTS.get(word.lower(), PLAIN) for word in words), default=PLAIN)
             hint = max(hint, STORY if named == LANDMARK and name != "role" else named)
         hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "")
     return hint, hidden
@@ -137,7 +149,9 @@ class _Builder:
         if self.run and (text := " ".join("".join(self.run).split())):
             at = self.stack[-1].node
             parent, links = self.nodes[at], min(self.link_chars, len(text))
-            self.nodes.append(Node(at, parent.depth + 1, parent.tag, PLAIN, len(text), links, text))
+            announces = parent.tag in HEADINGS[1:] and FURNITURE_HEADING.fullmatch(text)
+            hint = FURNITURE if announces and not links else PLAIN
+            self.nodes.append(Node(at, parent.depth + 1, parent.tag, hint, len(text), links, text))
         self.run, self.link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:

@@ -2,6 +2,7 @@
 
 Pages that label themselves all have good markup. These add the other kinds: layouts told only by
 class names, by nothing at all, or by a table, with comments and adverts next to or in the article.
+A few pages have no article.
 """
 
 import random
@@ -35,11 +36,16 @@ class _Page:
         sidebar = self.part(
             "aside", "sidebar", self.title() + self.maybe(0.5, self.blurb()) + self.links(8)
         )
-        form = f"<form><p>{self.words(12)}</p><input><button>{self.words(2)}</button></form>"
+        controls = f"<p>{self.words(12)}</p><input><button>{self.words(2)}</button>"
+        form = f"<form>{self.title()}{controls}</form>"
         footer = self.part("footer", "footer", self.blurb() + self.maybe(0.5, self.links()))
+        if self.style == "tags" and self.chance.random() < 0.15:
+            parts = [top, menu, sidebar, form, footer]
+            return "".join(self.chance.sample(parts, self.chance.choice([1, 1, 2, 4])))
         column = (
             self.advert(0.3)
             + self.article()
+            + self.maybe(0.3, self.teasers())
             + self.maybe(0.5, self.comments())
             + self.maybe(0.3, form)
         )
@@ -66,6 +72,7 @@ class _Page:
         headline = self.line("h1", 10) if self.chance.random() < 0.85 else ""
         if self.style == "tags" and self.chance.random() < 0.3:
             headline = f"<header>{headline}</header>"
+        headline += self.maybe(0.1, self.heading("2 comments"))
         tag = self.chance.choice(["p"] * 6 + ["div", "br"])
         sections = [
             "".join(self.block(tag) for _ in range(self.chance.randint(1, 7))) + self.advert(0.2)
@@ -75,6 +82,7 @@ class _Page:
         text = "".join(map(wrapper.format, sections))
         text = self.chance.choice([text, text, self.part("div", "text", text)])
         text += self.maybe(0.3, self.part("div", "share", self.links()))
+        text += self.maybe(0.2, self.comments(announced=1))
         if self.chance.random() < 0.1:
             return f"<div>{headline}{self.part('article', 'post', text)}</div>"
         return self.part("article", "post", headline + text)
@@ -90,13 +98,24 @@ class _Page:
             return f"<table>{''.join(rows)}</table>"
         return self.line(kind, 8 if kind in ("h2", "h3") else self.chance.choice([4, 30, 80, 200]))
 
-    def comments(self) -> str:
+    def comments(self, announced: float = 0.3) -> str:
         tag = self.chance.choice(["div", "article"])
         posts = [
             self.part(tag, "", f"<div>{self.link(2)}</div><p>{self.words(60)}</p>")
             for _ in range(self.chance.randint(1, 6))
         ]
-        return self.part("div", "comments", self.title() + "".join(posts))
+        if self.chance.random() >= announced:
+            return self.part("div", "comments", self.title() + "".join(posts))
+        thread = self.heading(f"{len(posts)} comments") + "".join(posts)
+        frames = ["{}", "<section>{}</section>", self.part("div", "comments", "{}")]
+        return self.chance.choice(frames).format(thread)
+
+    def teasers(self) -> str:
+        others = [
+            self.part("article", "", f"{self.heading(self.link(8))}<p>{self.words(30)}</p>")
+            for _ in range(self.chance.randint(2, 5))
+        ]
+        return self.part("section", "related", self.title() + "".join(others))
 
     def line(self, tag: str, most_words: int) -> str:
         text, linked = self.words(most_words), self.maybe(0.15 * (tag != "h1"), self.words(4))
@@ -112,7 +131,8 @@ class _Page:
 
     def advert(self, probability: float) -> str:
         offer = self.chance.choice([self.link(9), self.blurb()])
-        return self.maybe(probability, self.part("div", "ad", offer))
+        forms = [self.part("div", "ad", offer)] * 3 + [f'<p class="ad">{self.words(20)}</p>']
+        return self.maybe(probability, self.chance.choice(forms))
 
     def blurb(self) -> str:
         frame = self.chance.choice(["{} {}", "<p>{} {}</p>"])
@@ -126,7 +146,11 @@ class _Page:
         return f'<a href="/">{self.words(most_words)}</a>'
 
     def title(self) -> str:
-        return self.maybe(0.6, f"<h3>{self.words(3)}</h3>")
+        return self.maybe(0.6, self.heading(self.words(3)))
+
+    def heading(self, text: str) -> str:
+        tag = self.chance.choice(["h2", "h3", "h3", "h4"])
+        return f"<{tag}>{text}</{tag}>"
 
     def words(self, most: int) -> str:
         lengths = [self.chance.randint(2, 9) for _ in range(self.chance.randint(1, most))]

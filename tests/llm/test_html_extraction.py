@@ -115,6 +115,40 @@ def test_a_handwritten_page_with_and_without_helpful_markup(spark, model):
     )
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page>{menu}<div><h2>{title}</h2>{story}</div></form>",
+        "<div class='page has-sidebar'>{menu}<article><h2>{title}</h2>{story}</article>{aside}",
+        "{menu}<main><div class=widget><h1>{title}</h1></div><div class=widget>{story}</div></main>",
+        "{menu}<article><h2 id=social-history>{title}</h2>{story}</article>",
+        "{menu}<article><h1>{title}</h1>{story}<div><h3>Reader comments (3)</h3>{posts}</article>",
+        "{menu}<main><h1>{title}</h1>{story}<h2>Leave a reply</h2>{posts}</main>",
+        "{menu}<article><h1>{title}</h1><h4>3 comments</h4>{story}</article>{aside}",
+    ],
+    ids=range(7),
+)
+def test_misleading_names_lose_no_article_and_unnamed_comments_still_go(spark, model, layout):
+    markup = layout.format(
+        menu="<nav><a href=/a>World</a> <a href=/b>Sport</a></nav>",
+        title=html.escape(STORY[0]),
+        story="".join(f"<p>{line}</p>" for line in STORY[1:]),
+        posts=f"<div><b>Sam</b><p>{COMMENT}</p></div>" * 3,
+        aside=f"<aside><p>{COMMENT}</p></aside>",
+    )
+    assert extracted(spark, model, [markup]) == ["\n".join(STORY)]
+
+
+def test_a_page_of_furniture_alone_has_no_text(spark, model):
+    markups = [
+        "<form><h2>Sign in</h2><label>Your address</label><button>Send</button></form>",
+        f"<div id=comments><h2>Comments</h2><p>{COMMENT}</p></div>",
+        f"<div class=cookie-notice><p>{COMMENT}</p></div><footer>The Daily</footer>",
+        f"<aside><h3>About us</h3><p>{COMMENT}</p></aside>",
+    ]
+    assert extracted(spark, model, markups) == [""] * 4
+
+
 def test_only_a_page_with_a_single_article_labels_itself():
     marked = PAGE.format("article class='tag-social'", "article")
     forest = Forest([marked, PAGE.format("div", "div"), "<article>a</article><article>b</article>"])
