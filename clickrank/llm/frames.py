@@ -3,13 +3,16 @@
 import itertools
 import pickle
 import uuid
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickrank.sources.scratch import materialize
+from clickrank.operators.ordering import number_rows
+from clickrank.sources.scratch import materialize, materialize_all
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ID_BITMAP_WORDS = 1 << 20
@@ -39,6 +42,37 @@ def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(ByValue())
 
 
+def gather_by_block(
+    rows: DataFrame,
+    order: Sequence[str],
+    block_size: int,
+    prepare: Callable[[pa.Table], Any],
+    results_of: Callable[[Broadcast], DataFrame],
+) -> DataFrame:
+    """One stored table of the results for all blocks of `rows`, broadcast one block at a time.
+
+    The column `size` of a block's rows sums to less than `block_size` plus that of its last row.
+    """
+    spark = rows.sparkSession
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    rows = store(number_rows(rows, order, "offset", n_rows, copies="size"), "blocks")
+
+    def results() -> Iterator[DataFrame]:
+        for start in range(0, max(total, 1), block_size):
+            block = rows.where(F.col("offset").between(start, start + block_size - 1))
+            shared = broadcast(spark, prepare(block.toArrow()))
+            yield results_of(shared)
+            shared.destroy()
+
+    return materialize_all(spark, results(), "block-results")
+
+
+def best_per_query(found: DataFrame, query: str, candidate: str, k: int) -> DataFrame:
+    """(query, rank, candidate, score) of each query's `k` highest scores; ties by smaller id."""
+    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), candidate))
+    return found.select(query, rank.alias("rank"), candidate, "score").where(F.col("rank") <= k)
+
+
 def unique_documents(docs: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row per id.
 

@@ -27,6 +27,12 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(data, bounds, (data != 32) & ((data < 9) | (data > 13)), bounds)
 
 
+def search_terms(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, digits and non-ASCII characters, with only A to Z lowered."""
+    data, bounds = text_bytes(pc.ascii_lower(texts))
+    return _words(data, bounds, ALPHANUMERIC[data], bounds)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. The texts must be valid UTF-8.
 
