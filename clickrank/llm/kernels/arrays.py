@@ -52,6 +52,14 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type) -> np.ndarray:
+    """The lists as the rows of a matrix, with zeros after the end of a short one."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    rows = np.zeros((len(lists), width), kind)
+    rows[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
+    return rows
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows whose sizes exceed `limit` by at most that of their last row."""
     bounds = run_bounds(bounds_of(sizes)[:-1] // limit).tolist()

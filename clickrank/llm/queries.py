@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.decontamination import with_leaks
+from clickrank.llm.exact_search import largest_products, quantise
 from clickrank.llm.html_extraction import extract_main_text, fit_extractor, starter_labels
 from clickrank.llm.kernels.ordinal import OrdinalModel
+from clickrank.llm.lexical_search import search_documents
 from clickrank.llm.licenses import scan_licenses
 from clickrank.llm.line_dedup import remove_repeated_lines
 from clickrank.llm.mixing import Mix, cycling_weights, plan_mix
@@ -17,6 +19,7 @@ from clickrank.llm.toxicity import fit_toxicity, score_toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 QUERY_EVERY = 20
+EXACT_QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -136,6 +139,18 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best under BM25."""
+    tables = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return search_documents(*tables)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector id, the five largest inner products, in steps of 1/256 a side."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
+    return largest_products(vectors.where(F.col("vec_id") % EXACT_QUERY_EVERY == 0), vectors)
+
+
 def _held_out() -> Column:
     """A fixed fifth of the documents, whose labels no model sees."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -91,7 +91,8 @@ def stored(folder, name):
 def sql_result(folder, name):
     """The rows of one of the package's SQL statements, in order."""
     with duckdb.connect() as database:
-        database.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for view in "documents", "benchmark", "embeddings":
+            database.sql(f"CREATE VIEW {view} AS FROM '{folder}/{view}.parquet'")
         return sorted(
             database.sql(Path(llm.__file__).with_name(f"{name}.sql").read_text()).fetchall()
         )
