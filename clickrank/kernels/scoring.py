@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickrank.kernels.sparse import spans, sparse_rows
+from clickrank.kernels.sparse import SparseMatrix, spans, sparse_rows
 
 # Scores are compared at nine decimals.
 RANK_SCALE = 1e9
@@ -28,7 +28,7 @@ class Block(NamedTuple):
     column_of_slot: np.ndarray
     trait_codes: pa.Array
     traits: np.ndarray
-    similarity: np.ndarray | None
+    similarity: np.ndarray | SparseMatrix | None
     factors: np.ndarray | None
     cf_weight: float
     svd_weight: float
@@ -63,17 +63,13 @@ def build_block(
     traits = np.zeros((len(codes) + 1, len(slots)))
     traits[trait, item] = value
 
-    similarity = factors = None
+    similarity, factors = None, factor_matrix(parts.get("factors"), catalog_size)
     if pairs := parts.get("similarity"):
         first, second, sim = (pairs[name].to_numpy() for name in ("slot", "other_slot", "sim"))
         similarity = np.zeros((catalog_size, len(slots)))
         for rows, columns in (first, column_of_slot[second]), (second, column_of_slot[first]):
             inside = columns >= 0
             similarity[rows[inside], columns[inside]] = sim[inside]
-    if vectors := parts.get("factors"):
-        loadings = pc.list_flatten(vectors["factors"]).to_numpy().reshape(len(vectors), -1)
-        factors = np.zeros((catalog_size, loadings.shape[1]))
-        factors[vectors["slot"].to_numpy()] = loadings
 
     item_ids = items["item_id"].combine_chunks()
     return Block(
@@ -81,6 +77,16 @@ def build_block(
     )
 
 
+def factor_matrix(vectors: pa.Table | None, catalog_size: int) -> np.ndarray | None:
+    """Rows of slot and `factors`, if there are any, as a matrix with a row per slot."""
+    if not vectors:
+        return None
+    loadings = pc.list_flatten(vectors["factors"]).to_numpy().reshape(len(vectors), -1)
+    factors = np.zeros((catalog_size, loadings.shape[1]))
+    factors[vectors["slot"].to_numpy()] = loadings
+    return factors
+
+
 def score_steps(block: Block, users: pa.RecordBatch) -> Iterator[Step]:
     """Score the users a few at a time, so that the matrices stay in the processor's cache."""
     clicks = sparse_rows(users["clicked"], "slot", "n")
@@ -92,7 +98,8 @@ def score_steps(block: Block, users: pa.RecordBatch) -> Iterator[Step]:
         cf_score = svd_score = np.broadcast_to(0.0, score.shape)
         slots, counts = clicks.compact(span)
         if block.similarity is not None:
-            cf_score = counts @ block.similarity[slots]
+            similarity, is_dense = block.similarity, isinstance(block.similarity, np.ndarray)
+            cf_score = counts @ similarity[slots] if is_dense else clicks.times(span, similarity)
             score += block.cf_weight * cf_score
         if loadings is not None:
             svd_score = counts @ block.factors[slots] @ loadings
@@ -165,25 +172,27 @@ def item_totals(block: Block, users: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def scores_at(block: Block, users: pa.RecordBatch) -> pa.ListArray:
-    """The scores of each user's `targets`, which must lie in the block, and of nothing else."""
+    """The scores of those of each user's `targets` that lie in the block, and of nothing else."""
     clicks = sparse_rows(users["clicked"], "slot", "n")
     targets = sparse_rows(users["targets"], "slot")
     traits = sparse_rows(users["traits"], "code", "value", block.trait_codes)
     rows, slots, _ = targets.entries(slice(0, users.num_rows))
-    columns = block.column_of_slot[slots]
+    inside = block.column_of_slot[slots] >= 0
+    rows, slots = rows[inside], slots[inside]
+    columns, starts = block.column_of_slot[slots], np.searchsorted(rows, np.arange(len(users) + 1))
     cf_score, svd_score = np.zeros((2, len(rows)))
     if block.similarity is not None:
         cf_score = clicks.cells_of_product(block.similarity, rows, columns)
     if block.factors is not None:
         for span in spans(users.num_rows, USERS_PER_STEP):
             used, counts = clicks.compact(span)
-            own = slice(targets.starts[span.start], targets.starts[span.stop])
+            own = slice(starts[span.start], starts[span.stop])
             tastes = (counts @ block.factors[used])[rows[own] - span.start]
             svd_score[own] = (tastes * block.factors[slots[own]]).sum(axis=1)
     score = traits.cells_of_product(block.traits, rows, columns)
     score += block.cf_weight * cf_score + block.svd_weight * svd_score
     scores = dict(zip(SCORE_FIELDS, (score, cf_score, svd_score)))
-    return _lists(targets.starts, {"target": targets.places(), **scores})
+    return _lists(starts, {"target": targets.places()[inside], **scores})
 
 
 def items_ahead(block: Block, users: pa.RecordBatch) -> pa.ListArray:

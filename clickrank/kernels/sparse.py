@@ -40,20 +40,53 @@ class SparseRows(NamedTuple):
         dense[rows, position] = values
         return used, dense
 
-    def cells_of_product(
-        self, matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray
-    ) -> np.ndarray:
-        """`(self @ matrix)[rows, columns]`, at the cost of one product per entry of each row."""
-        sizes, cells = np.diff(self.starts)[rows], np.zeros(len(rows))
+    def entries_of(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For all entries of the `rows`, some at a time: their place in `rows`, and their index."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
         cuts = np.flatnonzero(np.diff(sizes.cumsum() // PRODUCTS_PER_STEP)) + 1
         for part in np.split(np.arange(len(rows)), cuts):
-            cell = np.repeat(np.arange(len(part)), sizes[part])
+            places = np.repeat(part, sizes[part])
             shifts = self.starts[rows[part] + 1] - sizes[part].cumsum()
-            entries = np.arange(len(cell)) + shifts[cell]
-            products = self.values[entries] * matrix[self.columns[entries], columns[part][cell]]
-            cells[part] = np.bincount(cell, products, len(part))
+            yield places, np.arange(len(places)) + np.repeat(shifts, sizes[part])
+
+    def cells_of_product(
+        self, matrix: "np.ndarray | SparseMatrix", rows: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
+        """`(self @ matrix)[rows, columns]`, at the cost of one product per entry of each row."""
+        cells = np.zeros(len(rows))
+        for places, entries in self.entries_of(rows):
+            factors = matrix[self.columns[entries], columns[places]]
+            np.add.at(cells, places, self.values[entries] * factors)
         return cells
 
+    def times(self, span: slice, matrix: "SparseMatrix") -> np.ndarray:
+        """`self[span] @ matrix` as a dense matrix, at the cost of the non-zeros that meet."""
+        owners, rows, values = self.entries(span)
+        product, firsts = np.zeros((span.stop - span.start) * matrix.width), owners * matrix.width
+        for places, entries in matrix.rows.entries_of(rows):
+            cells = firsts[places] + matrix.rows.columns[entries]
+            np.add.at(product, cells, values[places] * matrix.rows.values[entries])
+        return product.reshape(-1, matrix.width)
+
+
+class SparseMatrix:
+    """A matrix of one or more non-zeros, whose cells are read like those of an array."""
+
+    def __init__(
+        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+    ) -> None:
+        height, self.width = shape
+        cells = rows.astype(np.int64) * self.width + columns
+        order = np.argsort(cells, kind="stable")
+        self._cells = cells[order]
+        starts = np.searchsorted(self._cells, np.arange(height + 1) * self.width)
+        self.rows = SparseRows(starts, columns[order], values[order])
+
+    def __getitem__(self, at: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        wanted = at[0].astype(np.int64) * self.width + at[1]
+        found = np.minimum(np.searchsorted(self._cells, wanted), len(self._cells) - 1)
+        return np.where(self._cells[found] == wanted, self.rows.values[found], 0.0)
+
 
 def sparse_rows(
     lists: pa.ListArray, key: str, value: str | None = None, known: pa.Array | None = None

@@ -2,11 +2,10 @@
 
 Users stay one row each. A task multiplies its users with the item side and reduces the product at
 once, to a top-k or to totals; chosen pairs are scored without the rest of the product. The item
-side is broadcast, so users are not shuffled. If it exceeds `Limit.DENSE_CELLS` it is cut into
-blocks of that size, which are broadcast one at a time over the stored users.
+side is broadcast, so users are not shuffled. If it exceeds `Limit.DENSE_CELLS` it stays on the
+executors as `ItemBlocks`, which stream past each shard of users while its task keeps their results.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -18,23 +17,21 @@ from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.functions.scores import total
-from clickrank.kernels import scoring
-from clickrank.kernels.scoring import Block, build_block
+from clickrank.kernels import blocks, scoring
+from clickrank.kernels.blocks import BlockReader, ListKernel, Merge, Reduction, RowKernel
+from clickrank.kernels.scoring import Block, build_block, factor_matrix
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import Factors
+from clickrank.operators.item_blocks import ItemBlocks
 from clickrank.operators.ordering import rank_within
-from clickrank.operators.ranking import best_first
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize, materialize_all, materialize_steps
+from clickrank.sources.scratch import materialize
 
 SCORES = ", ".join(f"{name} double" for name in scoring.SCORE_FIELDS)
 TRAITS = "array<struct<code: int, value: double>>"
 USER_SIDE = ("clicked", "traits")
 
-ListKernel = Callable[[Block, pa.RecordBatch], pa.ListArray]
-RowKernel = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
-
 
 def trait(code: str | int, value: str | int) -> str:
     """SQL for one entry of `traits`. A user's and an item's entries of one code multiply."""
@@ -43,23 +40,26 @@ def trait(code: str | int, value: str | int) -> str:
 
 @dataclass(frozen=True)
 class _ListCall:
-    """A kernel, the fields of each entry that it lists, and those of `targets` that it sees."""
+    """A kernel, how two blocks' lists merge, their fields, and those of `targets` that it sees."""
 
     kernel: ListKernel
+    merge: Merge
     entry: str
     target_fields: Sequence[str] = ()
 
-    def __call__(self, matrices: Broadcast) -> Column:
+    def inputs(self) -> list[Column | str]:
+        fields = [f"targets.{name}" for name in self.target_fields]
+        return [*USER_SIDE, *([F.arrays_zip(*fields).alias("targets")] if fields else [])]
+
+    def against(self, matrices: Broadcast) -> Column:
         kernel = self.kernel
 
         @F.arrow_udf(f"array<struct<{self.entry}>>")
         def score_users(rows: pa.Array) -> pa.Array:
             return kernel(Block(*matrices.value), pa.RecordBatch.from_struct_array(rows))
 
-        fields = [f"targets.{name}" for name in self.target_fields]
-        targets = [F.arrays_zip(*fields).alias("targets")] if fields else []
         # The mark keeps the optimizer from copying the call into filters on its result.
-        return score_users.asNondeterministic()(F.struct(*USER_SIDE, *targets))
+        return score_users.asNondeterministic()(F.struct(*self.inputs()))
 
 
 @dataclass(frozen=True)
@@ -93,43 +93,25 @@ class ScoreGrid:
 
     def top_items(self, users: DataFrame, k: int) -> DataFrame:
         """Add `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
-        kernel = _ListCall(partial(scoring.top_items, k=k), f"item_id string, {SCORES}")
-
-        def merge(best: Column, new: Column) -> Column:
-            return best_first(F.concat(best, new), k)
-
-        return self._over_blocks(users, kernel, merge).withColumnRenamed("entries", "ranked")
+        kernel, merge = partial(scoring.top_items, k=k), partial(blocks.best_of, k=k)
+        call = _ListCall(kernel, merge, f"item_id string, {SCORES}")
+        return self._with_entries(users, call).withColumnRenamed("entries", "ranked")
 
     def scores_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct rows of `pairs` with `score`, `cf_score` and `svd_score`.
 
-        Columns besides user_id and item_id must not vary within a pair. A user meets only the
-        blocks that hold their items.
+        Columns besides user_id and item_id must not vary within a pair.
         """
-        kernel = _ListCall(scoring.scores_at, f"target int, {SCORES}", ["slot"])
-        block = (F.col("slot") % self.block_count).alias("block")
-        users = self._described(self._with_targets(pairs, block))
-        users = materialize(users, "users", by="block") if self.block_count > 1 else users
-
-        def score(number: int, matrices: Broadcast) -> DataFrame:
-            own = users.where(F.col("block") == number)
-            return own.withColumn("entries", kernel(matrices)).drop("block")
-
-        return self._by_target(self._from_each_block(score)).drop("slot")
+        call = _ListCall(scoring.scores_at, blocks.all_of, f"target int, {SCORES}", ["slot"])
+        return self._by_target(self._with_entries(self._with_targets(pairs), call)).drop("slot")
 
     def ranks_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with their `rank` in the user's whole ranking; null if clicked."""
         pairs, known = pairs.select(*PAIR), ["slot"]
-        if self.block_count > 1:
+        if not self.fits_broadcast:
             pairs, known = self.scores_at(pairs).select(*PAIR, "score"), ["slot", "score"]
-        kernel = _ListCall(scoring.items_ahead, "target int, ahead long", known)
-
-        def merge(counts: Column, new: Column) -> Column:
-            return F.zip_with(
-                counts, new, lambda a, b: a.withField("ahead", a["ahead"] + b["ahead"])
-            )
-
-        counts = self._by_target(self._over_blocks(self._with_targets(pairs), kernel, merge))
+        call = _ListCall(scoring.items_ahead, blocks.ahead_in_both, "target int, ahead long", known)
+        counts = self._by_target(self._with_entries(self._with_targets(pairs), call))
         rank = "int(if(array_contains(clicked.slot, slot), NULL, 1 + ahead)) AS rank"
         return counts.selectExpr(*PAIR, rank)
 
@@ -153,21 +135,20 @@ class ScoreGrid:
         )
 
     @cached_property
-    def block_count(self) -> int:
-        """Blocks have a column per candidate, and are as tall as the tallest matrix in use."""
+    def fits_broadcast(self) -> bool:
+        """Whether the tallest matrix in use, with a column per candidate, is small enough."""
         candidates = self.catalog.size if self.shortlist is None else len(self.shortlist)
         factors_only = self.similarity is None and self.described_items is None
-        height = scoring.USERS_PER_STEP if factors_only else max(self.catalog.size, 1)
-        width = max(Limit.DENSE_CELLS.of(self._spark) // height, 1)
-        return max(math.ceil(candidates / width), 1)
+        height = scoring.USERS_PER_STEP if factors_only else self.catalog.size
+        return height * candidates <= Limit.DENSE_CELLS.of(self._spark)
 
     def _described(self, users: DataFrame) -> DataFrame:
         return _with_traits(self.describe_users(users))
 
-    def _with_targets(self, pairs: DataFrame, *keys: Column) -> DataFrame:
+    def _with_targets(self, pairs: DataFrame) -> DataFrame:
         """Gather each user's pairs, at most one per item, as `targets`."""
         target = F.struct("slot", *pairs.drop(*PAIR).columns)
-        per_user = self.catalog.with_slots(pairs).groupBy("user_id", *keys)
+        per_user = self.catalog.with_slots(pairs).groupBy("user_id")
         return per_user.agg(F.collect_set(target).alias("targets"))
 
     def _by_target(self, users: DataFrame) -> DataFrame:
@@ -178,22 +159,16 @@ class ScoreGrid:
         )
         return self.catalog.with_ids(found.select(*others, "pair.*", "entry.*").drop("target"))
 
-    def _over_blocks(
-        self, users: DataFrame, kernel: _ListCall, merge: Callable[[Column, Column], Column]
-    ) -> DataFrame:
-        """Add `entries`: the kernel's lists from all blocks, each merged into those before it."""
+    def _with_entries(self, users: DataFrame, call: _ListCall) -> DataFrame:
+        """Add `entries`, the call's list over the whole catalog, to rows with a unique user_id."""
         users = self._described(users)
-        if self.block_count == 1:
-            return users.withColumn("entries", kernel(self._only_block))
-
-        def meet(matrices: Broadcast, rows: DataFrame) -> DataFrame:
-            new = F.col("new_entries")
-            merged = merge(F.col("entries"), new) if "entries" in rows.columns else new
-            rows = rows.withColumn("new_entries", kernel(matrices))
-            return rows.withColumn("entries", merged).drop("new_entries")
-
-        steps = (partial(meet, matrices) for matrices in self._blocks_in_turn())
-        return materialize_steps(users, steps, "users")
+        if self.fits_broadcast:
+            return users.withColumn("entries", call.against(self._only_block))
+        users = materialize(users, "users")
+        merged = partial(blocks.per_user, kernel=call.kernel, merge=call.merge)
+        schema = f"user_id string, entries array<struct<{call.entry}>>"
+        entries = self._over_blocks(users.select("user_id", *call.inputs()), merged, schema)
+        return users.join(entries.hint("merge"), "user_id")
 
     def _per_item(
         self,
@@ -202,23 +177,25 @@ class ScoreGrid:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """For each block, `combine` the rows that the kernel makes from every batch of users."""
+        """`combine` the rows that the kernel makes from every batch of users and every block."""
         users = self._described(users).select("user_id", *USER_SIDE)
-        users = materialize(users, "users") if self.block_count > 1 else users
+        if not self.fits_broadcast:
+            each = partial(blocks.per_block, kernel=kernel)
+            return combine(self._over_blocks(materialize(users, "users"), each, schema))
+        matrices = self._only_block
+
+        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (kernel(Block(*matrices.value), batch) for batch in batches if len(batch))
 
-        def summarise(_: int, matrices: Broadcast) -> DataFrame:
-            def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return (kernel(Block(*matrices.value), batch) for batch in batches if len(batch))
+        return combine(users.mapInArrow(reduce_partition, schema))
 
-            return combine(users.mapInArrow(reduce_partition, schema))
+    def _over_blocks(self, users: DataFrame, reduction: Reduction, schema: str) -> DataFrame:
+        size, factors, weights = self.catalog.size, self._factors, (self.cf_weight, self.svd_weight)
 
-        return self._from_each_block(summarise)
+        def score_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return BlockReader(size, factors.value, *weights).reduce(batches, reduction)
 
-    def _from_each_block(self, rows_of: Callable[[int, Broadcast], DataFrame]) -> DataFrame:
-        if self.block_count == 1:
-            return rows_of(0, self._only_block)
-        parts = (rows_of(*block) for block in enumerate(self._blocks_in_turn()))
-        return materialize_all(self._spark, parts, "scores")
+        return self._item_blocks.after(users).mapInArrow(score_shard, schema)
 
     @property
     def _spark(self) -> SparkSession:
@@ -226,19 +203,7 @@ class ScoreGrid:
 
     @cached_property
     def _only_block(self) -> Broadcast:
-        return self._broadcast(self._item_parts())
-
-    def _blocks_in_turn(self) -> Iterator[Broadcast]:
-        """Each block is freed when the next is asked for, so its results must be stored by then."""
-        for number in range(self.block_count):
-            own = {
-                name: rows.where(F.col("block") == number) for name, rows in self._stored.items()
-            }
-            matrices = self._broadcast(self._item_parts() | own)
-            yield matrices
-            matrices.destroy()
-
-    def _broadcast(self, parts: dict[str, DataFrame]) -> Broadcast:
+        parts = self._item_parts()
         tables = run_together(self._spark, *[rows.toArrow for rows in parts.values()])
         block = build_block(
             dict(zip(parts, tables)), self.catalog.size, self.cf_weight, self.svd_weight
@@ -246,23 +211,18 @@ class ScoreGrid:
         return self._spark.sparkContext.broadcast(tuple(block))
 
     @cached_property
-    def _stored(self) -> dict[str, DataFrame]:
-        """The items and similarities, in one folder for each block that needs them."""
-        home, other_home = (F.col(name) % self.block_count for name in ("slot", "other_slot"))
-        blocks = {
-            "items": home,
-            "similarity": F.explode(F.array_distinct(F.array(home, other_home))),
-        }
-        return {
-            name: materialize(
-                rows.withColumn("block", blocks[name]).repartition("block"),
-                "blocks",
-                lasting=True,
-                by="block",
-            )
-            for name, rows in self._item_parts().items()
-            if name in blocks
-        }
+    def _item_blocks(self) -> ItemBlocks:
+        parts = self._item_parts()
+        return ItemBlocks.of(parts["items"], parts.get("similarity"), self.catalog.size)
+
+    @cached_property
+    def _factors(self) -> Broadcast:
+        """The latent factors of all items, which every block needs for its users' tastes."""
+        matrix = None
+        if (vectors := self._item_parts().get("factors")) is not None:
+            Limit.FACTOR_CELLS.require(self._spark, self.catalog.size * len(self.factors.sigma))
+            matrix = factor_matrix(vectors.toArrow(), self.catalog.size)
+        return self._spark.sparkContext.broadcast(matrix)
 
     def _item_parts(self) -> dict[str, DataFrame]:
         def candidate(slot: str) -> str:

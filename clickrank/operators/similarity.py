@@ -33,14 +33,18 @@ def cosine_similarity(
     return _normalised(column_products(matrix, count_users), norms)
 
 
-def both_directions(similarity: DataFrame, catalog: Catalog) -> DataFrame:
-    """The triangle of `cosine_similarity` as ordered pairs of item_id and other_id."""
-    forward, mirrored = "struct(slot, other_slot)", "struct(other_slot AS slot, slot AS other_slot)"
-    pairs = similarity.selectExpr(
-        f"inline(if(slot = other_slot, array({forward}), array({forward}, {mirrored})))",
+def mirrored(similarity: DataFrame) -> DataFrame:
+    """The triangle of `cosine_similarity` as the whole symmetric matrix."""
+    forward, backward = "struct(slot, other_slot)", "struct(other_slot AS slot, slot AS other_slot)"
+    return similarity.selectExpr(
+        f"inline(if(slot = other_slot, array({forward}), array({forward}, {backward})))",
         *similarity.drop("slot", "other_slot").columns,
     )
-    return _with_ids(pairs, catalog)
+
+
+def both_directions(similarity: DataFrame, catalog: Catalog) -> DataFrame:
+    """The triangle of `cosine_similarity` as ordered pairs of item_id and other_id."""
+    return _with_ids(mirrored(similarity), catalog)
 
 
 def nearest_items(matrix: ClickMatrix, k: int = LIST_LENGTH) -> DataFrame:

@@ -47,7 +47,7 @@ def test_a_catalog_too_large_to_broadcast(spark, odd_dir, override, name):
 
 def test_latent_factors_of_a_large_catalog_fit_one_block(spark):
     matrix = ClickMatrix(Catalog(spark.range(0), size=100_000), spark.range(0))
-    assert by_latent_factors(matrix, Factors.none(spark)).block_count == 1
+    assert by_latent_factors(matrix, Factors.none(spark)).fits_broadcast
 
 
 def test_factors_of_a_catalog_too_large_for_one_matrix(odd, odd_dir, override):

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from clickrank.kernels import gram, logistic, scoring, sparse
+from clickrank.kernels import blocks, gram, logistic, scoring, sparse
 
 CLICKED = pa.list_(pa.struct([("slot", pa.int32()), ("n", pa.int64())]))
 TRAITS = pa.list_(pa.struct([("code", pa.int32()), ("value", pa.float64())]))
@@ -94,6 +95,28 @@ def test_items_ahead(clicks):
         assert [counts[slot]["ahead"] for slot in order] == list(range(len(order)))
 
 
+@random_cases
+@given(click_matrices(), st.integers(1, 9), st.integers(0, 12))
+def test_sparse_blocks_in_turn_give_the_lists_of_one_dense_block(clicks, width, k):
+    size, users = clicks.shape[1], users_of(clicks)
+    sections = [pa.table({"block": [blocks.USERS] * len(users), "user": users.to_struct_array()})]
+    for first in range(0, size, width):
+        own = range(first, min(first + width, size))
+        traits = pa.array([[(0, float(slot % 3))] for slot in own], TRAITS)
+        items = pa.table({"slot": own, "item_id": [f"i{n:02}" for n in own], "traits": traits})
+        links = [[{"slot": n, "sim": 0.5} for n in own if abs(n - m) == 1] for m in range(size)]
+        links = pa.table({"block": [first] * size, "slot": range(size), "neighbours": links})
+        sections.append(pa.table({"block": [first] * len(own), "item": items.to_struct_array()}))
+        sections.append(links.filter([len(own) > 0 for own in links["neighbours"]]))
+    batches = pa.concat_tables(sections, promote_options="default").combine_chunks().to_batches(7)
+
+    reader, whole = blocks.BlockReader(size, None, -2, 1), block_and_scores(clicks)[0]
+    best = partial(scoring.top_items, k=k), partial(blocks.best_of, k=k)
+    for kernel, merge in best, (scoring.scores_at, blocks.all_of):
+        (found,) = reader.reduce(batches, partial(blocks.per_user, kernel=kernel, merge=merge))
+        assert found["entries"].to_pylist() == kernel(whole, users).to_pylist()
+
+
 @random_cases
 @given(click_matrices(), st.integers(1, 5))
 def test_finalists_include_the_best_users_and_stay_few(clicks, k):
@@ -137,6 +160,6 @@ def test_derivatives_are_those_of_the_loss():
 
 
 def test_kernels_load_where_the_package_is_missing():
-    task = cloudpickle.dumps((scoring.build_block, scoring.top_items, gram.partial_gram))
+    task = cloudpickle.dumps((blocks.BlockReader, scoring.top_items, gram.partial_gram))
     load = "import pickle, sys; sys.modules['clickrank'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=task, check=True)
