@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.csv_lines import FIELD_COUNT, parse_time, split_fields
+from clickrank.operators.joins import lookup
 from clickrank.operators.validation import with_known_ids
 from clickrank.schemas import SEND_COLUMNS
 
@@ -38,6 +39,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def from_new_files(lines: DataFrame, known_files: DataFrame) -> DataFrame:
+    """The lines whose file_name is not among the known ones."""
+    return lookup(lines, known_files.select("file_name"), ["file_name"], "left_anti")
+
+
 def well_formed_sends(lines: DataFrame) -> DataFrame:
     """The sends in the well-formed lines, whether or not their ids are known."""
     return parse_lines(lines).where(F.col("reason").isNull()).select(*SEND_COLUMNS)

@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.scores import send_counts
 from clickrank.operators.joins import hot_keys, join_small, lookup, narrowed
+from clickrank.sources.scratch import materialize
+
+
+def send_day() -> Column:
+    """The calendar day of a send, counted from 1970-01-01."""
+    return F.unix_date(F.to_date("ts"))
+
+
+@dataclass(frozen=True)
+class Days:
+    """A log as it is stored by day: `rows` with their `day`, each day's count, and its version."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    version: int
 
 
 @dataclass(frozen=True)
@@ -18,7 +33,7 @@ class SendLog:
     A row is valid if `clicked` is 0 or 1, it has a time, and its user and item are known.
     Repeated rows all count. Every method but `enriched` sees valid rows only. Ids must be unique
     in `users` and `items`. Set `validated` when the rows are known to be valid, to skip the checks.
-    `whole` is the log that the rows were taken from, if any.
+    `whole` is the log that the rows were taken from, if any. A log read from an archive has `days`.
     """
 
     rows: DataFrame
@@ -26,6 +41,7 @@ class SendLog:
     items: DataFrame
     validated: bool = False
     whole: "SendLog | None" = None
+    days: Days | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -38,14 +54,21 @@ class SendLog:
 
     def with_rows(self, rows: DataFrame) -> "SendLog":
         """A log of some of these rows, perhaps with further columns."""
-        return replace(self, rows=rows, whole=self.whole or self)
+        return replace(self, rows=rows, whole=self.whole or self, days=None)
 
     def where(self, condition: Column) -> "SendLog":
         return self.with_rows(self.rows.where(condition))
 
     def of_users(self, user_ids: Sequence[str] | None) -> "SendLog":
-        """The sends to the given users; with None, to everyone."""
-        return self if user_ids is None else self.where(F.col("user_id").isin(list(user_ids)))
+        """The given users and their sends; with None, everyone."""
+        if user_ids is None:
+            return self
+        chosen = F.col("user_id").isin(list(user_ids))
+        return replace(self.where(chosen), users=self.users.where(chosen))
+
+    def stored(self) -> "SendLog":
+        """The same log, read once and kept in a scratch table. For small parts of a large one."""
+        return SendLog(materialize(self.rows, "sends"), self.users, self.items, self.validated)
 
     def clicks(self) -> "SendLog":
         """The clicked sends."""

@@ -3,20 +3,23 @@
 A count per day locates the day of each cut. The valid rows from the first such day onwards, about
 a fifth of the log, are then stored, and only the days with a cut are ordered to find the row at it.
 A period is a plain filter: on the stored rows if it starts at a cut, and otherwise on the log.
+
+A log from an archive is already stored and counted by day, so only the days with a cut are read.
 """
 
 import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, Limit, ModelConfig
-from clickrank.operators.log import SendLog
+from clickrank.operators.log import SendLog, send_day
 from clickrank.operators.ordering import number_rows
 from clickrank.schemas import SEND_COLUMNS
 from clickrank.sources.scratch import materialize
@@ -24,6 +27,18 @@ from clickrank.sources.scratch import materialize
 # Time order, made total so that the stored order of the rows never matters.
 LOG_ORDER = ("ts", "user_id", "item_id", "clicked")
 SPLIT_NAMES = ("p1", "p2", "test")
+BOUNDARIES = pa.schema(
+    {
+        "split": pa.string(),
+        "stop": pa.int64(),
+        "ts": pa.string(),
+        "user_id": pa.string(),
+        "item_id": pa.string(),
+        "clicked": pa.int32(),
+        "first_copy": pa.int64(),
+        "copies": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +53,7 @@ class Cut:
     item_id: str
     clicked: int
     copies: range
-    stretch: int
+    stretch: int | None = None
 
     def values(self) -> dict[str, Column]:
         ids = {name: F.lit(getattr(self, name)) for name in LOG_ORDER[1:]}
@@ -64,14 +79,40 @@ class Splits:
     """The three periods of a log: `p1` fits statistics, `p2` the classifier, and `test` judges.
 
     `positions` holds each period's range among the valid rows in time order, and `cuts` the
-    sends at their ends. `recent` has the valid rows from the day of the first cut, stored by
-    `stretch`: each day with a cut is one, and so are the days from there to the next.
+    sends at their ends. `recent`, if any, has at least the valid rows from the day of the first
+    cut, stored by `stretch`: a number that rises with time, and that a day with a cut has to itself.
     """
 
     log: SendLog
     positions: dict[str, range]
     cuts: dict[int, Cut]
-    recent: DataFrame | None
+    recent: DataFrame | None = None
+
+    @classmethod
+    def at(cls, log: SendLog, boundaries: DataFrame) -> "Splits":
+        """The log under the `boundaries` of an earlier split. Nothing of it is read.
+
+        No row changes its period if the log has grown, and added rows fall where their time does.
+        """
+        ends = {row.split: row for row in boundaries.collect()}
+        positions, cuts, start = {}, {}, 0
+        for name in SPLIT_NAMES:
+            end = ends[name]
+            positions[name], start = range(start, end.stop), end.stop
+            if end.copies:
+                copies = range(end.first_copy, end.first_copy + end.copies)
+                cuts[end.stop] = Cut(*[end[column] for column in LOG_ORDER], copies)
+        return cls(_bare(log), positions, cuts)
+
+    def boundaries(self) -> DataFrame:
+        """A row per period with the position at which it stops and the send there, if any."""
+        rows = []
+        for name, positions in self.positions.items():
+            rows.append({"split": name, "stop": positions.stop})
+            if cut := self.cuts.get(positions.stop):
+                rows[-1] |= {column: getattr(cut, column) for column in LOG_ORDER}
+                rows[-1] |= {"first_copy": cut.copies.start, "copies": len(cut.copies)}
+        return self.log.spark.createDataFrame(pa.Table.from_pylist(rows, BOUNDARIES))
 
     @property
     def p1(self) -> SendLog:
@@ -101,9 +142,14 @@ class Splits:
                 rows = rows.unionByName(copies.withColumn("split", F.lit(name)))
         return self.log.with_rows(rows)
 
+    def sliced(self, ends: Sequence[int]) -> SendLog:
+        """The rows before the last of some ascending cuts, with the next cut in the column `split`."""
+        slices = {end: range(start, end) for start, end in zip([0, *ends], ends)}
+        return replace(self, positions=slices).labelled(ends)
+
     def _period(self, positions: range) -> SendLog:
         log = self.log
-        if start := self.cuts.get(positions.start):
+        if (start := self.cuts.get(positions.start)) and self.recent is not None:
             stored = self.recent.where(F.col("stretch") >= start.stretch)
             if stop := self.cuts.get(positions.stop):
                 stored = stored.where(F.col("stretch") <= stop.stretch)
@@ -145,7 +191,7 @@ def rolling_splits(
     log: SendLog, test_shares: Sequence[tuple[float, float]], p1_share: float
 ) -> list[Splits]:
     """Splits whose test periods lie between the given shares of the log, all cut at once."""
-    log = log.with_rows(log.rows.select(*SEND_COLUMNS))
+    log = _bare(log)
     days = _positions_by_day(log)
     size, folds = sum(map(len, days.values())), []
     for shares in test_shares:
@@ -162,15 +208,19 @@ def chronological_position(log: SendLog) -> DataFrame:
     return number_rows(log.valid(), LOG_ORDER, "pos").select("pos", *SEND_COLUMNS)
 
 
+def _bare(log: SendLog) -> SendLog:
+    return log if log.days else log.with_rows(log.rows.select(*SEND_COLUMNS))
+
+
 def _share_of(size: int, share: float) -> int:
     return math.floor(size * Fraction(str(share)))
 
 
 def _positions_by_day(log: SendLog) -> dict[int, range]:
     """The positions that each calendar day's sends take in time order."""
-    sizes = log.valid().groupBy(F.unix_date(F.to_date("ts"))).count().collect()
+    sizes = log.days.sizes if log.days else log.valid().groupBy(send_day()).count()
     days, start = {}, 0
-    for day, size in sorted(sizes):
+    for day, size in sorted(sizes.collect()):
         days[day] = range(start, start + size)
         start += size
     return days
@@ -187,10 +237,8 @@ def _find_cuts(
         position: days[day].start - sum(len(days[other]) for other in chosen if other < day)
         for position, day in day_of.items()
     }
-    stretch = sum(_sent_since(edge).cast("int") for day in chosen for edge in (day, day + 1))
-    recent = log.where(_sent_since(chosen[0])).valid().withColumn("stretch", stretch)
-    recent = materialize(recent, "recent", by="stretch")
-    sends = recent.where(F.col("stretch") % 2 == 1)
+    recent, stretch_of = _in_stretches(log, chosen)
+    sends = recent.where(F.col("stretch").isin(*stretch_of.values()))
     numbered = number_rows(
         sends.groupBy(*LOG_ORDER).agg(F.count("*").alias("copies")),
         LOG_ORDER,
@@ -205,9 +253,19 @@ def _find_cuts(
         for position, shift in skipped.items():
             filled = range(first + shift, first + shift + copies)
             if position in filled:
-                cuts[position] = Cut(*send, filled, 2 * chosen.index(day_of[position]) + 1)
+                cuts[position] = Cut(*send, filled, stretch_of[day_of[position]])
     return cuts, recent
 
 
+def _in_stretches(log: SendLog, days: list[int]) -> tuple[DataFrame, dict[int, int]]:
+    """The recent rows, stored by `stretch`, and the stretch of each of the ascending days."""
+    if log.days:
+        return log.days.rows.withColumnRenamed("day", "stretch"), dict(zip(days, days))
+    stretch = sum(_sent_since(edge).cast("int") for day in days for edge in (day, day + 1))
+    recent = log.where(_sent_since(days[0])).valid().withColumn("stretch", stretch)
+    stretch_of = {day: 2 * n + 1 for n, day in enumerate(days)}
+    return materialize(recent, "recent", by="stretch"), stretch_of
+
+
 def _sent_since(day: int) -> Column:
     return F.expr(f"ts >= CAST(date_from_unix_date({day}) AS timestamp_ntz)")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from clickrank.config import DEFAULTS
 from clickrank.functions.scores import send_counts, total
 from clickrank.functions.smoothing import Smoothing
-from clickrank.operators.joins import lookup
-from clickrank.operators.lines import classify_lines, well_formed_sends
+from clickrank.operators.lines import classify_lines, from_new_files, well_formed_sends
 from clickrank.operators.log import SendLog
 from clickrank.operators.rates import overall_rate, with_rate
 from clickrank.schemas import PAIR
@@ -20,7 +19,7 @@ COUNTS_SCHEMA = "kind string, id string, imps bigint, clicks bigint, new_imps bi
 def ingest_lines(lines: DataFrame, users: DataFrame, items: DataFrame, folder: str) -> LogStore:
     """Add the lines of the files that the store in `folder` has not seen yet."""
     store = LogStore(lines.sparkSession, folder)
-    fresh = _from_new_files(lines, store.accounts())
+    fresh = from_new_files(lines, store.accounts())
     if not fresh.isEmpty():
         store.add(classify_lines(fresh, users, items))
     return store
@@ -48,7 +47,7 @@ class RunningStatistics:
     def merge(self, lines: DataFrame, users: DataFrame, items: DataFrame) -> None:
         """Add the valid sends of files not merged before. The old log is not read."""
         merged_files = self._commits.read("files", "file_name string")
-        fresh = _from_new_files(lines, merged_files)
+        fresh = from_new_files(lines, merged_files)
         if fresh.isEmpty():
             return
         additions = _counts_per_id(SendLog(well_formed_sends(fresh), users, items))
@@ -68,10 +67,6 @@ class RunningStatistics:
         return with_rate(counts, overall_rate(counts.where(F.col("kind") == "item")), smoothing)
 
 
-def _from_new_files(lines: DataFrame, known_files: DataFrame) -> DataFrame:
-    return lookup(lines, known_files.select("file_name"), ["file_name"], "left_anti")
-
-
 def _counts_per_id(log: SendLog) -> DataFrame:
     groups = log.valid().groupingSets([["user_id"], ["item_id"]], *PAIR).agg(*send_counts())
     kind = F.when(F.col("item_id").isNull(), "user").otherwise("item")

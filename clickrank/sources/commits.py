@@ -60,6 +60,9 @@ class Commit:
     def path(self, table: str) -> str:
         return f"{self.root}/{self.name}/{table}"
 
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the tables as Parquet, side by side."""
         writes = [partial(rows.write.parquet, self.path(table)) for table, rows in tables.items()]
