@@ -9,15 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.functions.smoothing import ZERO_CLICK_RULES, Smoothing
-from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
-from clickrank.operators.splits import split_by_time
-from clickrank.plans import batch, dashboard, ingestion, retraining, serving, training, validation
+from clickrank.plans import (
+    batch,
+    dashboard,
+    ingestion,
+    retraining,
+    serving,
+    training,
+    upkeep,
+    validation,
+)
 from clickrank.queries.listing import all_queries, takes
 from clickrank.session import build_session
 from clickrank.sources import csv_files, log_files
+from clickrank.sources.archive import SendArchive
 from clickrank.sources.commits import CommitLog, ConflictingWriter
-from clickrank.sources.model_store import load_model
+from clickrank.sources.model_store import SavedModel, load_model
 from clickrank.streaming.ingestion import line_ingestion
 
 PREVIEW_ROWS = 50
@@ -26,6 +34,7 @@ PATH_HELP = {
     "dimensions": "folder with users.csv and items.csv",
     "files": "folder of delivered CSV files of sends",
     "export": "CSV file of lists, or the output folder of `recommend`",
+    "archive": "folder of the log as stored by `archive`",
     "model": "model folder",
     "output": "output folder",
 }
@@ -46,7 +55,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save a model, and print its weights."""
-    if not training.train_and_save(_delivered_log(spark, args), args.model, _config(args)):
+    log = _archived_log(spark, args) if args.archive else _delivered_log(spark, args)
+    if not training.train_and_save(log, args.model, _config(args)):
         raise validation.InvalidInput("the classifier's period needs clicked and ignored sends")
     return load_model(spark, args.model).weights.table
 
@@ -63,27 +73,26 @@ def cohorts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the profile, list, signal shares and hits of test users under a saved model."""
-    test = split_by_time(_delivered_log(spark, args)).test
-    view = dashboard.customer_view(load_model(spark, args.model), test, args.user, args.k)
+    saved = SavedModel.latest(spark, args.model, args.user)
+    view = dashboard.customer_view(saved.model, saved.test, k=args.k)
     return _stored(view, args.output, "customers")
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the lists, ranked test clicks and histories of test users under a saved model."""
-    splits = split_by_time(_delivered_log(spark, args))
-    return dashboard.customer_report(args.model, splits, args.output, args.user, args.k)
+    log = _delivered_log(spark, args)
+    return dashboard.customer_report(args.model, log, args.output, args.user, args.k)
 
 
 def preferences(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the categories and prices that a saved model assumes cold test users to prefer."""
-    test = split_by_time(_delivered_log(spark, args)).test
-    panels = dashboard.cold_user_preferences(args.model, test, args.user)
+    panels = dashboard.cold_user_preferences(spark, args.model, args.user)
     return _stored(panels, args.output, "preferences")
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store every term behind the chosen users' lists, from a saved model alone."""
-    terms = dashboard.explain_users(args.model, constant_table(spark, user_id=args.user), args.k)
+    terms = dashboard.explain_users(spark, args.model, args.user, args.k)
     return _stored(terms, args.output, "terms")
 
 
@@ -94,6 +103,43 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return retraining.retrain_and_promote(log, lines, serving, args.output, _config(args))
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the log by day once, add any files not seen before, and print the sends per day."""
+    store = SendArchive(spark, args.archive)
+    if not store.version:
+        store.start_from(_delivered_log(spark, args))
+    if args.files:
+        log = _archived_log(spark, args)
+        store.add_lines(log_files.read_log_lines(spark, args.files), log.users, log.items)
+    sizes = _archived_log(spark, args).days.sizes.orderBy("day", ascending=False)
+    return sizes.selectExpr("date_from_unix_date(day) AS send_date", "count AS sends")
+
+
+def lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the chosen users' sends in an archive, under the split of the model trained on it."""
+    sends = dashboard.customer_sends(args.model, SendArchive(spark, args.archive), args.user)
+    return _stored(sends, args.output, "sends")
+
+
+def monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Judge a saved model day by day on the archive's sends that it has not seen."""
+    daily = upkeep.monitor_model(args.model, SendArchive(spark, args.archive), args.output, args.k)
+    return daily.orderBy("send_date", "segment", ascending=False)
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold unseen sends into a saved model, keeping its weights, and print its global rate."""
+    users = _archived_log(spark, args).users
+    upkeep.update_model(args.model, SendArchive(spark, args.archive), users)
+    return load_model(spark, args.model).stats.rate_tables()["global"]
+
+
+def promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain on an archive, and replace the saved model's weights if the new ones recall more."""
+    serving = load_model(spark, args.model).weights
+    return retraining.promote_better(_archived_log(spark, args), serving, args.model, _config(args))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files not seen before into a log table, and print an account of each file."""
     lines = log_files.read_log_lines(spark, args.files)
@@ -153,14 +199,21 @@ def build_parser() -> argparse.ArgumentParser:
     command(validate, "delivery", "output").add_argument(
         "--strict", action="store_true", help="fail on any invalid row or bad key"
     )
-    command(fit, "delivery", "model", options=[model])
+    command(fit, "delivery", "model", options=[model]).add_argument(
+        "--archive", help="read the sends from this archive, not from the delivery"
+    )
     command(publish, "model", "output", options=[length])
     command(cohorts, "delivery", "export")
-    command(customers, "delivery", "model", "output", options=[length, users])
+    command(customers, "model", "output", options=[length, users])
     command(report, "delivery", "model", "output", options=[length, users])
-    command(preferences, "delivery", "model", "output", options=[users])
+    command(preferences, "model", "output", options=[users])
     command(explain, "model", "output", options=[length]).add_argument("user", nargs="+")
     command(retrain, "delivery", "files", "model", "output", options=[model])
+    command(archive, "delivery", "archive").add_argument("--files", help=PATH_HELP["files"])
+    command(lookup, "archive", "model", "output").add_argument("user", nargs="+")
+    command(monitor, "archive", "model", "output", options=[length])
+    command(update, "delivery", "archive", "model")
+    command(promote, "delivery", "archive", "model", options=[model])
     command(ingest, "files", "dimensions", "output")
     command(watch, "files", "dimensions", "output").add_argument(
         "--every", help="keep running at this interval, such as '1 minute'"
@@ -211,3 +264,8 @@ def _config(args: argparse.Namespace) -> ModelConfig:
 
 def _delivered_log(spark: SparkSession, args: argparse.Namespace) -> SendLog:
     return validation.with_usable_dimensions(csv_files.read_delivery(spark, args.delivery))
+
+
+def _archived_log(spark: SparkSession, args: argparse.Namespace) -> SendLog:
+    dimensions = csv_files.read_dimensions(spark, args.delivery)
+    return validation.with_usable_dimensions(SendArchive(spark, args.archive).read(*dimensions))

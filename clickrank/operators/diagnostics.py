@@ -1,13 +1,25 @@
-"""What accuracy does not tell: whether probabilities hold, and how widely lists range."""
+"""What one figure of accuracy hides: true probabilities, changes by day, and the lists' range."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.config import LIST_LENGTH
 from clickrank.functions.scores import or_zero, sigmoid, total
+from clickrank.operators.auc import roc_auc
 from clickrank.operators.cohorts import SEGMENTS, segment
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.literals import constant_table
+from clickrank.operators.log import SendLog
+from clickrank.operators.metrics import click_totals, judge_rankings
 from clickrank.operators.ordering import sum_before
+from clickrank.operators.scoring import ClickModel
+from clickrank.schemas import PAIR
+from clickrank.sources.scratch import materialize
+
+DAILY_QUALITY = (
+    "send_date date, segment string, users bigint, imps bigint, clicks bigint, "
+    "mean_prob double, recall double, ndcg double, auc double"
+)
 
 
 def calibration(pairs: DataFrame, bands: int = 10) -> DataFrame:
@@ -30,6 +42,32 @@ def calibration(pairs: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def daily_quality(model: ClickModel, log: SendLog, k: int = LIST_LENGTH) -> DataFrame:
+    """`DAILY_QUALITY`: the model judged on each day's sends to warm and to cold users.
+
+    Recall and NDCG are those of the catalog lists, averaged over the day's users. `auc` is null if
+    all sends were clicked or none. A pair is scored, and a user ranked, once for all days.
+    """
+    dated = log.with_rows(log.rows.withColumn("send_date", F.to_date("ts")))
+    counts = materialize(dated.counts(*PAIR, "send_date"), "daily-pairs")
+    scores = model.score_pairs(counts.select(*PAIR), "user_imps")
+    scores = scores.select(*PAIR, "score", segment(F.col("user_imps")))
+    pairs, group = materialize(counts.join(scores, list(PAIR)), "scores"), ["send_date", "segment"]
+
+    expected = F.sum(F.col("imps") * sigmoid(F.col("score"))).alias("expected")
+    users = pairs.groupBy(*group, "user_id").agg(total("imps"), *click_totals(), expected)
+    rankings = model.recommend(pairs.select("user_id").distinct(), k)
+    judged = judge_rankings(users.join(rankings, "user_id"), k)
+    days = judged.groupBy(*group).agg(
+        F.count("*").alias("users"),
+        total("imps"),
+        total("clicks"),
+        (F.sum("expected") / F.sum("imps")).alias("mean_prob"),
+        *[F.avg(name).alias(name) for name in ("recall", "ndcg")],
+    )
+    return days.join(roc_auc(pairs, group).select(*group, "auc"), group)
+
+
 def coverage(rankings: DataFrame, catalog: Catalog) -> DataFrame:
     """One row on how the `slots` of all lists are spread over a catalog with `item_imps`.
 

@@ -26,11 +26,9 @@ def number_rows(
     if at_most is not None and at_most <= Limit.TASK_ROWS.of(rows.sparkSession):
         return _count_within_partitions(rows.coalesce(1), order, name, copies).drop("_range")
 
-    # The input partition breaks ties, so a flood of identical rows spans several ranges. Range
-    # bounds come from a sample, so the ranges are stored before they are read twice.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
-    ranged = materialize(_count_within_partitions(ranged, order, name, copies), "ranges")
+    # Range bounds come from a sample, so the ranges are stored before they are read twice.
+    ranged = _count_within_partitions(_in_ranges(rows, order), order, name, copies)
+    ranged = materialize(ranged, "ranges")
     size = F.sum(copies) if copies else F.count("*")
     one_row_per_range = (
         ranged.groupBy("_range")
@@ -42,6 +40,11 @@ def number_rows(
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
+def clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows laid out for writing, so that each file and page holds a narrow range of `order`."""
+    return _in_ranges(rows, order).sortWithinPartitions(*order)
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum of the column over the rows before the current one."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,6 +63,12 @@ def rank_within(
     return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The input partition breaks ties, so a flood of identical rows spans several ranges."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def _count_within_partitions(
     rows: DataFrame, order: Sequence[str], name: str, copies: str | None
 ) -> DataFrame:

@@ -49,6 +49,31 @@ def build_profiles(
     return {period: of_period(period) for period in periods}
 
 
+def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The profiles, without `sent`, of two slices of a log together. A user may be in just one.
+
+    A user keeps the attributes of the later profile. If that has a click, `former_clicked` holds
+    the user's earlier row of the click matrix; otherwise it is null.
+    """
+
+    def added(a: str, b: str) -> str:
+        return f"nvl({a}, 0L) + nvl({b}, 0L)"
+
+    counts = f"struct({added('a.imps', 'b.imps')} imps, {added('a.clicks', 'b.clicks')} clicks)"
+    tastes = f"map_zip_with(old.user_tastes, new.user_tastes, (code, a, b) -> {counts})"
+    rows = "map_from_entries(old.clicked), map_from_entries(new.clicked)"
+    cells = f"map_values(map_zip_with({rows}, (s, a, b) -> struct(s slot, {added('a', 'b')} n)))"
+    both = earlier.alias("old").join(later.alias("new"), "user_id", "full")
+    return both.selectExpr(
+        "user_id",
+        *[f"nvl2(new.user_imps, new.{name}, old.{name}) AS {name}" for name in USER_ATTRIBUTES],
+        *[f"{added(f'old.{n}', f'new.{n}')} AS {n}" for n in ("user_imps", "user_clicks")],
+        f"coalesce({tastes}, old.user_tastes, new.user_tastes) AS user_tastes",
+        f"coalesce({cells}, old.clicked, new.clicked) AS clicked",
+        "if(new.user_clicks > 0, coalesce(old.clicked, array()), NULL) AS former_clicked",
+    )
+
+
 def _pairs_per_user(log: SendLog, catalog: Catalog, periods: Mapping[str, Column]) -> DataFrame:
     """user_id and `pairs`: per item sent, its slot, its label codes and each period's counts."""
     counts = {}

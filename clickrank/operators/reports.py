@@ -10,17 +10,17 @@ from clickrank.functions.lists import join_ids
 from clickrank.functions.scores import or_zero, send_counts, sigmoid, total
 from clickrank.operators.attribution import NEUTRAL_SHARES, signal_shares
 from clickrank.operators.cohorts import profile_columns
-from clickrank.operators.features import for_each_send
+from clickrank.operators.features import attach_rates, for_each_send
 from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.ordering import rank_within
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.rates import every_combination
-from clickrank.operators.scoring import ClickModel
+from clickrank.operators.scoring import ClickModel, with_probability
 from clickrank.operators.splits import SPLIT_NAMES, Splits
 from clickrank.operators.statistics import Statistics
-from clickrank.schemas import FACETS, ITEM_ATTRIBUTES, PAIR
+from clickrank.schemas import FACETS, ITEM_ATTRIBUTES, NUMERIC_FEATURES, PAIR
 from clickrank.sources.scratch import materialize
 
 
@@ -107,6 +107,13 @@ def recommendation_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH
     return described.select("user_id", "rank", "item_id", *_about_scored_item(), hit)
 
 
+def lists_with_features(model: ClickModel, audience: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's top `k` with the click probability and all numeric features of every pair."""
+    ranks = with_probability(by_rank(model.recommend_with_profiles(audience, k)))
+    described = attach_rates(ranks, model.stats)
+    return described.select("user_id", "rank", "item_id", "prob", *NUMERIC_FEATURES)
+
+
 def clicked_item_report(model: ClickModel, test: SendLog, k: int = LIST_LENGTH) -> DataFrame:
     """Every test click with the rank that the model gave its item in the whole catalog."""
 

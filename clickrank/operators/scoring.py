@@ -59,6 +59,8 @@ class ClickModel:
     def grid(self) -> ScoreGrid:
         if self.weights["svd_score"] and self.stats.factors is None:
             raise ValueError("A weight for svd_score needs statistics with factors")
+        if self.weights["cf_score"] and self.stats.similarity is None:
+            raise ValueError("A weight for cf_score needs statistics with similarities")
         return ScoreGrid(
             self.stats.catalog,
             self._with_user_traits,
@@ -93,9 +95,8 @@ class ClickModel:
             ages.withColumn("user_id", F.col("age_bucket")), allowMissingColumns=True
         )
         # Without clicks both collaborative scores are 0, so no similarity has to be computed.
-        unused = self.stats.similarity.limit(0)
-        stats = replace(self.stats, profiles=newcomers.fillna(0), similarity=unused, factors=None)
-        model = ClickModel(stats, self.weights.without("svd_score"))
+        stats = replace(self.stats.rates_only(), profiles=newcomers.fillna(0))
+        model = ClickModel(stats, self.weights.without("svd_score").without("cf_score"))
         ranks = with_probability(by_rank(model.recommend(model.users, k)))
         return ranks.withColumnRenamed("user_id", "age_bucket")
 

@@ -33,6 +33,20 @@ def cosine_similarity(
     return _normalised(column_products(matrix, count_users), norms)
 
 
+def revised_similarity(similarity: DataFrame, former: ClickMatrix, now: ClickMatrix) -> DataFrame:
+    """`cosine_similarity` once some users' `former` rows have gained clicks and become these.
+
+    Only those users are multiplied. Their old share of each dot product gives way to the new one,
+    which is exact because the products are whole numbers.
+    """
+    cell = ["slot", "other_slot"]
+    withdrawn = column_products(former).withColumn("dot", -F.col("dot"))
+    shares = similarity.select(*cell, "dot").union(withdrawn).union(column_products(now))
+    products = materialize(shares.groupBy(*cell).agg(F.sum("dot").alias("dot")), "products")
+    diagonal = products.where("slot = other_slot").selectExpr("slot", "dot AS squared_norm")
+    return _normalised(products, materialize(diagonal, "norms"))
+
+
 def mirrored(similarity: DataFrame) -> DataFrame:
     """The triangle of `cosine_similarity` as the whole symmetric matrix."""
     forward, backward = "struct(slot, other_slot)", "struct(other_slot AS slot, slot AS other_slot)"

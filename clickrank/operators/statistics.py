@@ -1,7 +1,8 @@
 """Stage one of training: everything that the history says about users, items and age groups.
 
 The log is reduced once, to one profile row per user. Every rate table and both collaborative
-models are then derived from the profiles.
+models are then derived from the profiles. Profiles of different slices of time add up, so newer
+sends can be taken in without the older ones.
 """
 
 from collections.abc import Mapping
@@ -19,9 +20,9 @@ from clickrank.operators.factors import Factors, factorize
 from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
-from clickrank.operators.profiles import build_profiles
+from clickrank.operators.profiles import build_profiles, merge_profiles
 from clickrank.operators.rates import overall_rate, with_rate
-from clickrank.operators.similarity import cosine_similarity
+from clickrank.operators.similarity import cosine_similarity, revised_similarity
 from clickrank.schemas import FACETS, STATISTIC_KEYS
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
@@ -37,8 +38,9 @@ class Statistics:
         ages: One row per age_bucket with history, with `age_tastes`, the sum of its `user_tastes`.
         global_ctr: The history's click rate; None if the history is empty.
         smoothing: How counts turn into rates.
-        similarity: The triangle of `cosine_similarity`.
+        similarity: The triangle of `cosine_similarity`, unless it was left out.
         factors: The latent factors, once `with_factors` has computed them.
+        svd_rank: The number of factors that was asked for; a small history may have fewer.
     """
 
     profiles: DataFrame
@@ -46,8 +48,9 @@ class Statistics:
     ages: DataFrame
     global_ctr: float | None
     smoothing: Smoothing
-    similarity: DataFrame
+    similarity: DataFrame | None
     factors: Factors | None = None
+    svd_rank: int = 0
 
     @property
     def matrix(self) -> ClickMatrix:
@@ -82,6 +85,10 @@ class Statistics:
         profiled = join_per_user(rows, self.profiles, "inner")
         return join_small(profiled, self.ages, "age_bucket", "left")
 
+    def rates_only(self) -> "Statistics":
+        """Without the collaborative structures, which are then never computed."""
+        return replace(self, similarity=None, factors=None, svd_rank=0)
+
     def with_stored_similarity(self) -> "Statistics":
         """Compute the similarities now, for jobs that read them more than once."""
         return replace(self, similarity=materialize(self.similarity, "similarity"))
@@ -90,7 +97,7 @@ class Statistics:
         """Add the latent factors, which reuse the sums behind the similarities."""
         stored = self.with_stored_similarity()
         factors = factorize(self.matrix, self.profiles, rank, products=stored.similarity)
-        return replace(stored, factors=factors)
+        return replace(stored, factors=factors, svd_rank=rank)
 
     def rate_tables(self) -> dict[str, DataFrame]:
         """The "global" row and the six tables of `STATISTIC_KEYS`, with imps, clicks and ctr."""
@@ -123,6 +130,37 @@ def fit_periods(
     return dict(zip(profiles, run_together(log.spark, *steps)))
 
 
+def with_sends(stats: Statistics, log: SendLog) -> Statistics:
+    """The statistics that fitting on their history and the valid rows of `log` would give.
+
+    The history is not read, and the result does not depend on how additions are batched or ordered.
+    """
+    catalog = stats.catalog
+    added = build_profiles(log, catalog, {"added": F.lit(True)})["added"]
+    merged = materialize(merge_profiles(stats.profiles, added), "profiles")
+    changed = merged.where(F.col("former_clicked").isNotNull())
+    former = ClickMatrix(catalog, changed.selectExpr("user_id", "former_clicked AS clicked"))
+
+    def similarity() -> DataFrame | None:
+        if stats.similarity is not None:
+            return revised_similarity(stats.similarity, former, ClickMatrix(catalog, changed))
+
+    so_far = catalog.items.select("slot", "item_imps", "item_clicks")
+    counts = so_far.union(added.select(F.inline("sent"))).groupBy("slot")
+    counts = counts.agg(total("item_imps"), total("item_clicks"))
+    items = catalog.items.drop("item_imps", "item_clicks").join(counts, "slot")
+    items, ages, revised = run_together(
+        log.spark,
+        lambda: materialize(items, "items"),
+        lambda: materialize(_age_tastes(merged), "ages"),
+        similarity,
+    )
+    global_ctr = overall_rate(items.selectExpr("item_imps AS imps", "item_clicks AS clicks"))
+    profiles, counted = merged.drop("former_clicked"), Catalog(items, catalog.size)
+    updated = Statistics(profiles, counted, ages, global_ctr, stats.smoothing, revised)
+    return updated if stats.factors is None else updated.with_factors(stats.svd_rank)
+
+
 def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `rate_tables` as one, keyed by `statistic`, `subject` and `label`."""
 

@@ -3,23 +3,29 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, LIST_LENGTH, ModelConfig
 from clickrank.operators import cohorts, reports
 from clickrank.operators.attribution import NEUTRAL_SHARES, logit_terms, signal_shares
+from clickrank.operators.joins import lookup
 from clickrank.operators.literals import empty_table
 from clickrank.operators.log import SendLog
 from clickrank.operators.ranking import as_lists, unpack
 from clickrank.operators.scoring import ClickModel
-from clickrank.operators.splits import Splits, split_by_time
+from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout, train
+from clickrank.schemas import ITEM_ATTRIBUTES, PAIR, SEND_COLUMNS
+from clickrank.sources.archive import SendArchive
 from clickrank.sources.commits import CommitLog
 from clickrank.sources.csv_files import read_export
-from clickrank.sources.model_store import load_model, load_statistics
+from clickrank.sources.model_store import NoSavedSplit, SavedModel
 from clickrank.sources.scratch import materialize
 
+# Chosen users: a list of ids, or any table with a user_id. Unknown ids and repeats are ignored.
+Users = Sequence[str] | DataFrame
+
 
 def cohort_dashboard(
     log: SendLog,
@@ -55,20 +61,24 @@ def customer_view(
 
 def customer_report(
     model_folder: str,
-    splits: Splits,
+    log: SendLog,
     output_folder: str,
     user_ids: Sequence[str] | None = None,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
-    """The customer page of the given test users, or of all, under a saved model. Nothing is fitted.
+    """The customer page of the given test users, or of all, under a saved model and its split.
+
+    Nothing is fitted or cut. The log is read only for the users' history: for given users once,
+    with the filter pushed into the scan.
 
     The tables `lists`, `test_clicks` and `history` replace the folder's earlier ones together. The
     result has a row per item that a user was recommended or clicked in the test period.
     """
-    spark, test = splits.log.spark, splits.test.of_users(user_ids)
-    model = load_model(spark, model_folder)
+    spark, saved = log.spark, SavedModel.latest(log.spark, model_folder, user_ids)
+    model, test = saved.model, saved.test
+    own_sends = log if user_ids is None else log.of_users(user_ids).stored()
     reported = materialize(test.audience(), "audience")
-    history = replace(splits.history.of_users(user_ids), users=reported, validated=False)
+    history = replace(saved.splits(own_sends).history, users=reported, validated=False)
     tables = {
         "lists": reports.recommendation_report(model, test, k),
         "test_clicks": reports.ranked_clicks(model, test),
@@ -79,17 +89,45 @@ def customer_report(
     return reports.lists_with_clicks(commit.read("lists"), commit.read("test_clicks"))
 
 
-def explain_users(model_folder: str, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Every term of the top `k` of each known user_id among `users`, from a saved model alone."""
-    model = load_model(users.sparkSession, model_folder)
-    return logit_terms(model, model.recommend_with_profiles(users.select("user_id").distinct(), k))
+def customer_sends(model_folder: str, archive: SendArchive, users: Users) -> DataFrame:
+    """Every valid send of the chosen users in the archive that the saved model was trained on.
+
+    Each has its item's labels, the user's `segment`, and the `split` that it had in training, or
+    "new" if it was added later, whatever its time. A click that the model has not seen gets the
+    item's `model_rank` for the user, unless they had clicked that item before.
+    """
+    saved, chosen = _saved_for(archive.spark, model_folder, users)
+    if not saved.log_version:
+        raise NoSavedSplit(f"The model in {model_folder} was not trained on an archive")
+    segments = saved.statistics.profiles.select("user_id", cohorts.segment(F.col("user_imps")))
+    dimensions = materialize(segments.join(chosen, "user_id", "left_semi"), "chosen"), saved.items
+
+    old = saved.splits(archive.read(*dimensions, until=saved.log_version)).labelled().rows
+    new = archive.read(*dimensions, since=saved.log_version).rows.withColumn("split", F.lit("new"))
+    log = SendLog(old.unionByName(new), *dimensions, validated=True).of_users(saved.user_ids)
+    sends = materialize(log.valid(*ITEM_ATTRIBUTES, "segment"), "sends")
+
+    unseen_click = (F.col("clicked") == 1) & F.col("split").isin("test", "new")
+    ranks = materialize(saved.model.catalog_rank(sends.where(unseen_click)), "ranks")
+    rank = F.when(unseen_click, F.col("model_rank")).alias("model_rank")
+    ranked = lookup(sends, ranks, PAIR, "left")
+    return ranked.select(*SEND_COLUMNS, *ITEM_ATTRIBUTES, "split", "segment", rank)
+
+
+def explain_users(
+    spark: SparkSession, model_folder: str, users: Users, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Every term of the top `k` of each of the chosen users, from a saved model alone."""
+    saved, chosen = _saved_for(spark, model_folder, users)
+    return logit_terms(saved.model, saved.model.recommend_with_profiles(chosen, k))
 
 
 def cold_user_preferences(
-    folder: str, test: SendLog, user_ids: Sequence[str] | None = None
+    spark: SparkSession, folder: str, user_ids: Sequence[str] | None = None
 ) -> DataFrame:
-    """The preference panels of the given cold test users, or of all, from saved statistics."""
-    return reports.cold_preferences(load_statistics(test.spark, folder), test.of_users(user_ids))
+    """The preference panels of the given cold test users, or of all, from saved statistics alone."""
+    saved = SavedModel.latest(spark, folder, user_ids)
+    return reports.cold_preferences(saved.statistics, saved.test)
 
 
 def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
@@ -101,3 +139,11 @@ def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     rankings = model.recommend_with_profiles(holdout.test.audience(), k)
     segmented = rankings.withColumn("segment", cohorts.segment(F.col("user_imps")))
     return signal_shares(model, segmented, keep=["segment"])
+
+
+def _saved_for(spark: SparkSession, folder: str, users: Users) -> tuple[SavedModel, DataFrame]:
+    """The saved model, narrowed to the users if they are a list, and their distinct ids."""
+    if isinstance(users, DataFrame):
+        return SavedModel.latest(spark, folder), users.select("user_id").distinct()
+    saved = SavedModel.latest(spark, folder, users)
+    return saved, saved.model.users

@@ -25,9 +25,9 @@ from clickrank.operators.metrics import (
 )
 from clickrank.operators.ranking import best_sends, gather
 from clickrank.operators.scoring import ClickModel
-from clickrank.operators.splits import Splits, rolling_splits
+from clickrank.operators.splits import rolling_splits
 from clickrank.operators.statistics import Statistics
-from clickrank.plans.training import Holdout, train
+from clickrank.plans.training import Fold, Holdout, fit_folds, train
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
@@ -155,19 +155,20 @@ def rolling_backtest(
 ) -> DataFrame:
     """Train on the first `history_pct` percent of the log and judge on the next `step`, per start.
 
-    The folds share the search for their cuts and the catalog. Each fits on its own history alone.
+    The folds share the search for their cuts, the catalog and one pass that counts all their
+    periods. Each fits on its own history alone.
     """
     shares = [(start / 100, (start + step) / 100) for start in starts]
-    folds, catalog = run_together(
+    all_splits, catalog = run_together(
         log.spark,
         lambda: rolling_splits(log, shares, config.p1_share),
         lambda: Catalog.of(log.items),
     )
 
-    def judged(start: int, splits: Splits) -> DataFrame:
-        holdout, test = Holdout(splits, catalog, config), splits.positions["test"]
+    def judged(start: int, holdout: Holdout, fold: Fold) -> DataFrame:
+        splits, test = holdout.splits, holdout.splits.positions["test"]
         test_from = F.lit(splits.cuts[test.start].ts if test else None).cast("timestamp_ntz")
-        return headline_metrics(train(holdout) if test else None, holdout).select(
+        return headline_metrics(train(holdout, fold) if test else None, holdout).select(
             F.lit(start).alias("history_pct"),
             "history_rows",
             "test_rows",
@@ -176,8 +177,9 @@ def rolling_backtest(
             *HEADLINE_METRICS,
         )
 
-    rows = run_together(log.spark, *[partial(judged, *fold) for fold in zip(starts, folds)])
-    return reduce(DataFrame.union, rows)
+    holdouts = [Holdout(splits, catalog, config) for splits in all_splits]
+    steps = [partial(judged, *fold) for fold in zip(starts, holdouts, fit_folds(holdouts))]
+    return reduce(DataFrame.union, run_together(log.spark, *steps))
 
 
 def _baseline_rankings(

@@ -12,7 +12,7 @@ from clickrank.operators.weights import Weights
 from clickrank.plans.evaluation import headline_metrics
 from clickrank.plans.ingestion import ingest_lines
 from clickrank.plans.training import Holdout, train
-from clickrank.plans.validation import validate
+from clickrank.plans.validation import set_aside
 from clickrank.schemas import SEND_COLUMNS
 from clickrank.session import run_together
 from clickrank.sources.commits import CommitLog
@@ -25,17 +25,30 @@ logger = logging.getLogger(__name__)
 def retrain_and_promote(
     log: SendLog, lines: DataFrame, serving: Weights, folder: str, config: ModelConfig = DEFAULTS
 ) -> DataFrame:
-    """Retrain on the log plus the delivered `lines`, and publish whichever model recalls more.
+    """`promote_better` on the log plus the delivered `lines`. The log is read where it lies.
 
-    Both models use the same history and are judged on the same test period; a tie keeps the
-    `serving` weights. Under `folder` lie `deliveries`, which takes each file once, `validation`,
-    with the rejected sends, and `model`. The winner and the returned comparison replace the
-    earlier model together, and only once both are written.
+    Under `folder` lie `deliveries`, which takes each file once, `validation`, with the log's
+    rejected sends, and `model`.
     """
-    delivered = ingest_lines(lines, log.users, log.items, f"{folder}/deliveries").read()
-    sends = log.rows.select(*SEND_COLUMNS).union(delivered.select(*SEND_COLUMNS))
-    checked = validate(SendLog(sends, log.users, log.items), f"{folder}/validation")
-    holdout = Holdout.of(checked.training_log, config)
+    deliveries, _ = run_together(
+        log.spark,
+        lambda: ingest_lines(lines, log.users, log.items, f"{folder}/deliveries"),
+        lambda: set_aside(log, f"{folder}/validation"),
+    )
+    sends = log.rows.select(*SEND_COLUMNS).union(deliveries.read().select(*SEND_COLUMNS))
+    return promote_better(SendLog(sends, log.users, log.items), serving, f"{folder}/model", config)
+
+
+def promote_better(
+    log: SendLog, serving: Weights, model_folder: str, config: ModelConfig = DEFAULTS
+) -> DataFrame:
+    """Train on the log, and publish that model or the `serving` weights, whichever recalls more.
+
+    Both use the same history and are judged on the same test period; a tie keeps the serving
+    weights. The winner and the returned comparison replace the earlier model together, and only
+    once both are written.
+    """
+    holdout = Holdout.of(log, config)
     retrained = train(holdout)
     current = ClickModel(retrained.stats, serving) if retrained else holdout.model_with(serving)
     models = {"retrained": retrained, "current": current}
@@ -50,5 +63,5 @@ def retrain_and_promote(
     winner = "retrained" if better else "current"
     logger.info("Publishing the %s model; recall: %s", winner, recall)
     comparison = comparison.withColumn("published", F.col("model") == winner)
-    save_model(models[winner], f"{folder}/model", flat=False, comparison=comparison)
-    return CommitLog(log.spark, f"{folder}/model").latest().read("comparison")
+    save_model(models[winner], model_folder, False, holdout.splits, comparison=comparison)
+    return CommitLog(log.spark, model_folder).latest().read("comparison")

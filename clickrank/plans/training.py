@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from clickrank.operators.statistics import Statistics, fit_periods, fit_statisti
 from clickrank.operators.weights import Weights
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
-from clickrank.sources.model_store import has_model, save_model
+from clickrank.sources.model_store import has_model, save_model, save_statistics
 
 logger = logging.getLogger(__name__)
 
@@ -65,46 +66,77 @@ class Holdout:
         return ClickModel.of(self.statistics(), weights, self.config.svd_rank)
 
 
-def train_variants(holdout: Holdout, variants: Sequence[Variant]) -> list[ClickModel]:
+class Fold(NamedTuple):
+    """The statistics, without factors, of one holdout's p1 and of its whole history."""
+
+    p1: Statistics
+    history: Statistics
+
+
+def fit_folds(holdouts: Sequence[Holdout]) -> list[Fold]:
+    """A fold for each of some holdouts that were cut together, all from one pass over their log.
+
+    Sends are labelled with the slice between two cuts that they lie in, and every period sums the
+    slices before its end.
+    """
+    ends = [[own.splits.positions[name].stop for name in ("p1", "p2")] for own in holdouts]
+    periods = {f"first{end}": F.col("split") <= end for pair in ends for end in pair}
+    first = holdouts[0]
+    slices = first.splits.sliced(sorted({end for pair in ends for end in pair}))
+    fitted = fit_periods(slices, first.catalog, periods, first.config.smoothing)
+    return [Fold(*[fitted[f"first{end}"] for end in pair]) for pair in ends]
+
+
+def train_variants(
+    holdout: Holdout, variants: Sequence[Variant], fold: Fold | None = None
+) -> list[ClickModel]:
     """One model per variant, or none at all if p2 lacks clicks or ignored sends.
 
     The classifier learns from p2 sends described by p1 statistics, so no send's label leaks into
-    its own features. The models pair those weights with statistics of the whole history.
+    its own features. The models pair those weights with statistics of the whole history. Pass the
+    holdout's `fold` if it has been fitted.
     """
     splits, config, spark = holdout.splits, holdout.config, holdout.splits.log.spark
-    periods = {"p1": F.col("split") == "p1", "history": F.lit(True)}
-    history = splits.labelled(["p1", "p2"])
     fitted, vocabulary = run_together(
-        spark,
-        lambda: fit_periods(history, holdout.catalog, periods, config.smoothing),
-        lambda: holdout.vocabulary,
+        spark, lambda: fold or fit_folds([holdout])[0], lambda: holdout.vocabulary
     )
 
     def fit_classifiers() -> list[Weights]:
-        early = fitted["p1"].with_factors(config.svd_rank)
-        examples = pair_features(splits.p2.counts(*PAIR), early)
+        examples = pair_features(splits.p2.counts(*PAIR), fitted.p1.with_factors(config.svd_rank))
         return fit_click_models(examples, vocabulary, variants, config.max_iterations)
 
     all_weights, stats = run_together(
-        spark, fit_classifiers, lambda: fitted["history"].with_factors(config.svd_rank)
+        spark, fit_classifiers, lambda: fitted.history.with_factors(config.svd_rank)
     )
     return [ClickModel(stats, weights) for weights in all_weights]
 
 
-def train(holdout: Holdout) -> ClickModel | None:
+def train(holdout: Holdout, fold: Fold | None = None) -> ClickModel | None:
     """The model with every input; None if p2 lacks clicks or ignored sends."""
-    return next(iter(train_variants(holdout, [Variant(holdout.config.c)])), None)
+    return next(iter(train_variants(holdout, [Variant(holdout.config.c)], fold)), None)
+
+
+def ensure_trained_model(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> bool:
+    """Train a model and save it with its split, unless the folder has one; then no send is read.
+
+    Returns whether the folder has a model now.
+    """
+    if not has_model(log.spark, folder):
+        holdout = Holdout.of(log, config)
+        if model := train(holdout):
+            save_model(model, folder, flat=False, splits=holdout.splits)
+    return has_model(log.spark, folder)
 
 
-def ensure_trained_model(holdout: Holdout, folder: str) -> bool:
-    """Train and save a model unless the folder has one. Returns whether it has one now."""
-    if not has_model(holdout.test.spark, folder) and (model := train(holdout)):
-        save_model(model, folder, flat=False)
-    return has_model(holdout.test.spark, folder)
+def ensure_rates(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> None:
+    """Save the history's click rates with the split, unless the folder has statistics or a model."""
+    if not has_model(log.spark, folder):
+        holdout = Holdout.of(log, config)
+        save_statistics(holdout.statistics().rates_only(), folder, flat=False, splits=holdout.splits)
 
 
 def train_and_save(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> bool:
-    """Train on the valid rows and save the model, with a table of the rows used and left out.
+    """Train on the valid rows and save the model with its split and a count of the rows left out.
 
     Returns False, and leaves the folder as it is, if no model can be trained.
     """
@@ -117,5 +149,5 @@ def train_and_save(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) ->
         logger.warning("No model: p2 needs both clicked and ignored sends")
         return False
     summary = constant_table(log.spark, split=list(rows), n_rows=list(rows.values()))
-    save_model(model, folder, training_rows=summary)
+    save_model(model, folder, splits=holdout.splits, training_rows=summary)
     return True

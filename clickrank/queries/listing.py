@@ -15,9 +15,21 @@ from clickrank.queries import (
     recommendations,
     streams,
     training,
+    upkeep,
 )
 
-TOPICS = inputs, periods, rates, collaborative, recommendations, quality, exports, training, streams
+TOPICS = (
+    inputs,
+    periods,
+    rates,
+    collaborative,
+    recommendations,
+    quality,
+    exports,
+    training,
+    upkeep,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -9,7 +9,7 @@ from clickrank.operators.features import attach_rates, profiled_pairs, send_feat
 from clickrank.operators.rates import preferences_by_age, smoothed_ctr
 from clickrank.operators.statistics import stack_rate_tables
 from clickrank.plans import dashboard
-from clickrank.plans.training import Holdout
+from clickrank.plans.training import Holdout, ensure_rates
 from clickrank.schemas import FACETS, PAIR, SEND_COLUMNS, SERVING_FEATURES
 from clickrank.sources.model_store import load_rate_tables, save_statistics
 from clickrank.sources.scratch import scratch_folder
@@ -63,10 +63,9 @@ def cold_user_preferences(
     user_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each cold test user's categories and price buckets, ranked by their age group's history."""
-    holdout = Holdout.of(Tables(spark, data_dir).log())
     folder = store or scratch_folder(spark, "statistics")
-    save_statistics(holdout.statistics(), folder, flat=False)
-    return dashboard.cold_user_preferences(folder, holdout.test, user_ids)
+    ensure_rates(Tables(spark, data_dir).log(), folder)
+    return dashboard.cold_user_preferences(spark, folder, user_ids)
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from clickrank.plans import batch, dashboard, evaluation, retraining, tuning
 from clickrank.plans.training import Holdout, ensure_trained_model, train, train_and_save
 from clickrank.schemas import PAIR, SEND_COLUMNS, SENDS, WEIGHTS
 from clickrank.sources.csv_files import write_delivery
-from clickrank.sources.model_store import has_model, load_model
+from clickrank.sources.model_store import load_model
 from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 
@@ -78,13 +78,10 @@ def trained_customer_report(
     user_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Train and save the model, then report each test user's top ten and clicks from it."""
-    holdout = Holdout.of(Tables(spark, data_dir).log())
-    folder = store or scratch_folder(spark, "report")
-    if not ensure_trained_model(holdout, f"{folder}/model"):
+    log, folder = Tables(spark, data_dir).log(), store or scratch_folder(spark, "report")
+    if not ensure_trained_model(log, f"{folder}/model"):
         return empty_table(spark, CUSTOMER_REPORT)
-    return dashboard.customer_report(
-        f"{folder}/model", holdout.splits, f"{folder}/report", user_ids
-    )
+    return dashboard.customer_report(f"{folder}/model", log, f"{folder}/report", user_ids)
 
 
 def explain_requested_users(
@@ -92,9 +89,9 @@ def explain_requested_users(
 ) -> DataFrame:
     """Train and save the model, then spell out every term of each requested user's top ten."""
     tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "model")
-    if not has_model(spark, folder) and not ensure_trained_model(Holdout.of(tables.log()), folder):
+    if not ensure_trained_model(tables.log(), folder):
         return empty_table(spark, LOGIT_TERMS)
-    return dashboard.explain_users(folder, tables.read("user_requests"))
+    return dashboard.explain_users(spark, folder, tables.read("user_requests"))
 
 
 def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:

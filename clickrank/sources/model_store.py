@@ -3,27 +3,136 @@
 Scoring reads only the compact tables: `settings`, `profiles`, `catalog`, `ages`, `similarity`,
 `item_factors`, `singular_values` and `weights`. The flat tables spell the same statistics out by
 id and label for other tools: the seven `*_ctr` tables, `click_matrix` and `user_factors`.
+
+A model of a split log also keeps the split's `boundaries` and its held-out `test_sends`, so that no
+report has to cut the log again. Those and the profiles are ordered by user, which lets a filter on
+a few users skip nearly all of them.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.functions.smoothing import Smoothing
 from clickrank.operators.encoding import Catalog, label_counts
 from clickrank.operators.factors import Factors
 from clickrank.operators.literals import constant_table
+from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
+from clickrank.operators.ordering import clustered
+from clickrank.operators.profiles import USER_COLUMNS
 from clickrank.operators.scoring import ClickModel
+from clickrank.operators.splits import Splits
 from clickrank.operators.statistics import Statistics
 from clickrank.operators.weights import Weights
-from clickrank.schemas import STATISTIC_KEYS, WEIGHTS
+from clickrank.schemas import ITEM_ATTRIBUTES, SENDS, STATISTIC_KEYS, WEIGHTS
 from clickrank.session import run_together
 from clickrank.sources.commits import Commit, CommitLog
 
 
+class NoSavedSplit(FileNotFoundError):
+    """The model was fitted on a whole log or has been updated, and so holds nothing out."""
+
+
+@dataclass(frozen=True)
+class SavedModel:
+    """One complete save, whose parts are read when they are first used.
+
+    With `user_ids`, every table about users is filtered to those as it is scanned.
+    """
+
+    commit: Commit
+    user_ids: Sequence[str] | None = None
+
+    @classmethod
+    def latest(
+        cls, spark: SparkSession, folder: str, user_ids: Sequence[str] | None = None
+    ) -> "SavedModel":
+        """Raises `NothingCommitted` if no save to the folder has finished."""
+        return cls(CommitLog(spark, folder).latest(), user_ids)
+
+    @property
+    def name(self) -> str:
+        """Tells this save from every other."""
+        return self.commit.name
+
+    @property
+    def log_version(self) -> int:
+        """The version of its archive that the model has taken in; 0 if it has seen none."""
+        return self._settings.log_version
+
+    @property
+    def has_split(self) -> bool:
+        return self.commit.has("boundaries")
+
+    @property
+    def is_flat(self) -> bool:
+        return self.commit.has("click_matrix")
+
+    @cached_property
+    def model(self) -> ClickModel:
+        return ClickModel(self.statistics, self.weights)
+
+    @cached_property
+    def weights(self) -> Weights:
+        return Weights(self.commit.read("weights", WEIGHTS))
+
+    @cached_property
+    def statistics(self) -> Statistics:
+        commit = self.commit
+        settings, profiles, items, ages, similarity, factors = run_together(
+            commit.spark,
+            lambda: self._settings,
+            *[partial(commit.read, table) for table in ("profiles", "catalog", "ages")],
+            lambda: commit.read("similarity") if commit.has("similarity") else None,
+            lambda: _load_factors(commit) if commit.has("item_factors") else None,
+        )
+        return Statistics(
+            self._of_chosen_users(profiles),
+            Catalog(items, settings.catalog_size),
+            ages,
+            settings.global_ctr,
+            Smoothing(settings.beta, settings.zero_click),
+            similarity,
+            factors,
+            settings.svd_rank,
+        )
+
+    @property
+    def users(self) -> DataFrame:
+        return self.statistics.profiles.select(*USER_COLUMNS)
+
+    @property
+    def items(self) -> DataFrame:
+        return self.statistics.catalog.items.select("item_id", *ITEM_ATTRIBUTES)
+
+    @cached_property
+    def test(self) -> SendLog:
+        """The sends that were held out, without reading the log."""
+        rows = self._of_chosen_users(self._about_split("test_sends", SENDS))
+        return SendLog(rows, self.users, self.items, validated=True)
+
+    def splits(self, log: SendLog) -> Splits:
+        """The log under the cuts that the model was trained with."""
+        return Splits.at(log, self._about_split("boundaries"))
+
+    @cached_property
+    def _settings(self) -> Row:
+        return self.commit.read("settings").first()
+
+    def _about_split(self, table: str, schema: str | None = None) -> DataFrame:
+        if not self.has_split:
+            raise NoSavedSplit(f"The model in {self.commit.root} has no test period")
+        return self.commit.read(table, schema)
+
+    def _of_chosen_users(self, rows: DataFrame) -> DataFrame:
+        return rows if self.user_ids is None else rows.where(F.col("user_id").isin(*self.user_ids))
+
+
 def save_factors(factors: Factors, matrix: ClickMatrix, folder: str) -> None:
     """Store the tables `item_factors`, `user_factors` and `singular_values`."""
     _save(_factor_tables(factors, matrix.catalog) | {"user_factors": factors.users(matrix)}, folder)
@@ -34,34 +143,51 @@ def load_factors(spark: SparkSession, folder: str) -> Factors:
     return _load_factors(CommitLog(spark, folder).latest())
 
 
-def save_statistics(stats: Statistics, folder: str, flat: bool = True) -> None:
-    """Store the rates, click counts, similarities and factors, compact and by default also flat."""
-    _save(_compact_tables(stats) | (_flat_tables(stats) if flat else {}), folder)
+def save_statistics(
+    stats: Statistics,
+    folder: str,
+    flat: bool = True,
+    splits: Splits | None = None,
+    log_version: int = 0,
+    **notes: DataFrame,
+) -> None:
+    """Store the rates, click counts, similarities and factors, compact and by default also flat.
+
+    Pass the `splits` whose history they describe, or else the `log_version` of the archive that
+    they have taken in. Any further tables go along as `notes`.
+    """
+    if splits is not None:
+        notes["boundaries"] = splits.boundaries()
+        notes["test_sends"] = clustered(splits.test.valid(), "user_id")
+        log_version = splits.log.days.version if splits.log.days else 0
+    flat_tables = _flat_tables(stats) if flat else {}
+    _save(_compact_tables(stats, log_version) | flat_tables | notes, folder)
 
 
 def load_statistics(spark: SparkSession, folder: str) -> Statistics:
     """The statistics in a folder of statistics or of a model, ready to be paired with weights."""
-    return _load_statistics(CommitLog(spark, folder).latest())
+    return SavedModel.latest(spark, folder).statistics
 
 
 def load_rate_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored result of `Statistics.rate_tables`."""
-    names = ["global", *STATISTIC_KEYS]
-    tables = _read(CommitLog(spark, folder).latest(), *[f"{name}_ctr" for name in names])
+    names, commit = ["global", *STATISTIC_KEYS], CommitLog(spark, folder).latest()
+    tables = run_together(spark, *[partial(commit.read, f"{name}_ctr") for name in names])
     return dict(zip(names, tables))
 
 
-def save_model(model: ClickModel, folder: str, flat: bool = True, **notes: DataFrame) -> None:
-    """Store the weights, the labels, the statistics, and any further tables given as `notes`."""
-    stats = model.stats
-    tables = {
-        "weights": model.weights.table,
-        "labels": label_counts(stats.profiles, stats.catalog.items),
-        **_compact_tables(stats),
-        **(_flat_tables(stats) if flat else {}),
-        **notes,
-    }
-    _save(tables, folder)
+def save_model(
+    model: ClickModel,
+    folder: str,
+    flat: bool = True,
+    splits: Splits | None = None,
+    log_version: int = 0,
+    **notes: DataFrame,
+) -> None:
+    """`save_statistics`, together with the weights and the labels."""
+    labels = label_counts(model.stats.profiles, model.stats.catalog.items)
+    notes |= {"weights": model.weights.table, "labels": labels}
+    save_statistics(model.stats, folder, flat, splits, log_version, **notes)
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
@@ -71,8 +197,7 @@ def has_model(spark: SparkSession, folder: str) -> bool:
 
 def load_model(spark: SparkSession, folder: str) -> ClickModel:
     """The last completely saved model. Raises `NothingCommitted` if there is none."""
-    commit = CommitLog(spark, folder).latest()
-    return ClickModel(_load_statistics(commit), Weights(commit.read("weights", WEIGHTS)))
+    return SavedModel.latest(spark, folder).model
 
 
 def _save(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -81,10 +206,6 @@ def _save(tables: Mapping[str, DataFrame], folder: str) -> None:
         commit.write(tables)
 
 
-def _read(commit: Commit, *tables: str) -> list[DataFrame]:
-    return run_together(commit.spark, *[partial(commit.read, table) for table in tables])
-
-
 def _factor_tables(factors: Factors, catalog: Catalog) -> dict[str, DataFrame]:
     return {
         "singular_values": factors.singular_values(),
@@ -92,21 +213,22 @@ def _factor_tables(factors: Factors, catalog: Catalog) -> dict[str, DataFrame]:
     }
 
 
-def _compact_tables(stats: Statistics) -> dict[str, DataFrame]:
+def _compact_tables(stats: Statistics, log_version: int) -> dict[str, DataFrame]:
     settings = constant_table(
         stats.profiles.sparkSession,
         catalog_size=[stats.catalog.size],
         global_ctr=pa.array([stats.global_ctr], pa.float64()),
         beta=[float(stats.smoothing.beta)],
         zero_click=[stats.smoothing.zero_click],
-        has_factors=[stats.factors is not None],
+        svd_rank=[stats.svd_rank],
+        log_version=[log_version],
     )
     return {
         "settings": settings,
-        "profiles": stats.profiles,
+        "profiles": clustered(stats.profiles, "user_id"),
         "catalog": stats.catalog.items,
         "ages": stats.ages,
-        "similarity": stats.similarity,
+        **({} if stats.similarity is None else {"similarity": stats.similarity}),
         **(_factor_tables(stats.factors, stats.catalog) if stats.factors else {}),
     }
 
@@ -124,19 +246,3 @@ def _load_factors(commit: Commit) -> Factors:
     values = commit.read("singular_values", "component int, sigma double").collect()
     items = commit.read("item_factors", "slot int, factors array<double>")
     return Factors(tuple(value.sigma for value in sorted(values)), items)
-
-
-def _load_statistics(commit: Commit) -> Statistics:
-    stored_settings, profiles, items, ages, similarity = _read(
-        commit, "settings", "profiles", "catalog", "ages", "similarity"
-    )
-    settings = stored_settings.first()
-    return Statistics(
-        profiles,
-        Catalog(items, settings.catalog_size),
-        ages,
-        settings.global_ctr,
-        Smoothing(settings.beta, settings.zero_click),
-        similarity,
-        _load_factors(commit) if settings.has_factors else None,
-    )

@@ -8,6 +8,7 @@ from clickrank.sources.commits import CommitLog
 from clickrank.sources.csv_files import read_export, write_delivery
 from clickrank.sources.log_store import LogStore
 from tests.comparison import assert_matches_sql, rows_of
+from tests.datasets import HEADER
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def test_a_saved_model_lists_what_the_batch_run_exported(spark, delivery, tmp_pa
     assert "|warm" in run("cohorts", delivery, export)
     assert "|intercept" in run("fit", delivery, model, *settings)
     run("publish", model, lists, "-k", 3)
-    view = run("customers", delivery, model, tmp_path / "view", "-k", 3, "--user", "new1")
+    view = run("customers", model, tmp_path / "view", "-k", 3, "--user", "new1")
 
     exported = dict(rows_of(read_export(spark, export)))
     published = defaultdict(list)
@@ -43,7 +44,21 @@ def test_a_saved_model_lists_what_the_batch_run_exported(spark, delivery, tmp_pa
     assert exported["new1"] in view
     assert "|svd_score" in run("explain", model, tmp_path / "terms", "new1")
     assert "|new1" in run("report", delivery, model, tmp_path / "report", "--user", "new1")
-    assert "|Garden" in run("preferences", delivery, model, tmp_path / "panel", "--user", "new1")
+    assert "|Garden" in run("preferences", model, tmp_path / "panel", "--user", "new1")
+
+
+def test_a_model_is_looked_after_while_its_archive_grows(delivery, tmp_path, run):
+    archive, model, inbox = (tmp_path / name for name in ("archive", "model", "inbox"))
+    inbox.mkdir()
+    (inbox / "friday.csv").write_text(f"{HEADER}\nidle,i01,1,2025-04-04 10:00:00\n")
+    assert "|2025-03-29|5 " in run("archive", delivery, archive)
+    run("fit", delivery, model, "--archive", archive)
+    assert "|2025-04-04|1 " in run("archive", delivery, archive, "--files", inbox)
+    assert "|new  |cold" in run("lookup", archive, model, tmp_path / "sends", "idle")
+    assert "|2025-04-04|cold" in run("monitor", archive, model, tmp_path / "quality")
+    assert "|2001|" in run("update", delivery, archive, model)
+    assert cli.main(["preferences", str(model), str(tmp_path / "panel")]) == 1
+    assert "|retrained|1800 " in run("promote", delivery, archive, model)
 
 
 @pytest.mark.parametrize("command", ["ingest", "watch"])

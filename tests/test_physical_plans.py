@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.config import Limit
+from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout
+from clickrank.queries.rates import cold_user_preferences
 from clickrank.queries.recommendations import recommend_top_k, score_impressions
-from clickrank.queries.training import train_and_evaluate
+from clickrank.queries.training import rolling_backtest, train_and_evaluate, trained_customer_report
+from clickrank.sources.model_store import load_statistics
 from clickrank.sources.tables import Tables
 from clickrank.streaming import monitors
 from clickrank.streaming.ingestion import line_ingestion
@@ -45,8 +48,9 @@ def test_periods_are_filters_and_the_later_ones_do_not_read_the_log(odd, plan_of
         assert not re.search("Exchange|interactions", plan)
 
 
-@pytest.mark.parametrize("query", [score_impressions, recommend_top_k, train_and_evaluate])
-def test_the_log_is_scanned_at_most_four_times(spark, odd_dir, override, monkeypatch, query):
+@pytest.fixture
+def scans_of(spark, odd_dir, override, monkeypatch):
+    """Runs a query as if no table were small, and tells how many times it read the log."""
     override("spark.sql.autoBroadcastJoinThreshold", -1)
     override(Limit.UNSALTED_BYTES, 0)
     rows_read, read = spark.sparkContext.accumulator(0), Tables.read
@@ -61,9 +65,33 @@ def test_the_log_is_scanned_at_most_four_times(spark, odd_dir, override, monkeyp
         rows = read(tables, name)
         return rows.mapInArrow(counted, rows.schema) if name == "interactions" else rows
 
+    def scans(query, *options) -> float:
+        rows_read.value = 0
+        assert query(spark, odd_dir, *options).collect()
+        return rows_read.value / n_rows
+
     monkeypatch.setattr(Tables, "read", read_counting)
-    assert query(spark, odd_dir).collect()
-    assert n_rows <= rows_read.value <= 4 * n_rows
+    return scans
+
+
+@pytest.mark.parametrize(
+    "query", [score_impressions, recommend_top_k, train_and_evaluate, rolling_backtest]
+)
+def test_the_log_is_scanned_at_most_four_times(scans_of, query):
+    assert 1 <= scans_of(query) <= 4
+
+
+def test_reports_from_a_saved_model_scan_the_log_once_or_not_at_all(scans_of, tmp_path):
+    scans_of(trained_customer_report, str(tmp_path), ["u01"])
+    assert scans_of(trained_customer_report, str(tmp_path), ["monitor"]) == 1
+    assert scans_of(cold_user_preferences, f"{tmp_path}/model") == 0
+
+
+def test_preferences_are_fitted_once_and_without_similarities(spark, scans_of, odd, tmp_path):
+    assert [scans_of(cold_user_preferences, str(tmp_path)) > 0 for _ in range(2)] == [True, False]
+    stats = load_statistics(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="needs statistics with similarities"):
+        ClickModel(stats, odd.weights()).recommend(stats.profiles.select("user_id"))
 
 
 def test_users_are_joined_only_after_their_sends_are_counted(odd, plan_of, override):

@@ -1,6 +1,7 @@
 """The queries that factorise or train, against dense brute force."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from clickrank.operators.lines import well_formed_sends
@@ -340,6 +341,13 @@ def test_retraining_publishes_the_better_model_and_counts_no_send_twice(
     )
     published = load_model(spark, f"{tmp_path}/store/model")
     assert (published.weights["intercept"] == -3.0) == (winner == "current")
+    sizes_on_disk = [
+        (file.parent.name, pq.read_metadata(file).num_rows)
+        for file in (tmp_path / "store").rglob("*.parquet")
+        if {"clicked", "ts"} <= set(pq.read_schema(file).names)
+    ]
+    assert sum(n for table, n in sizes_on_disk if table == "quarantine") == 11
+    assert sum(n for _, n in sizes_on_disk) < len(grown.sends) / 5
 
     backwards = Weights(frame(spark, WEIGHTS, [("item_imps", -1.0)]))
     again = retrain_and_promote(odd.log(), odd.read("log_lines"), backwards, f"{tmp_path}/store")
