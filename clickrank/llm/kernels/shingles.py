@@ -13,6 +13,7 @@ from clickrank.llm.kernels.arrays import (
     bounds_of,
     mix,
     owners,
+    portions,
     ranges,
     row_sums,
     run_bounds,
@@ -20,11 +21,13 @@ from clickrank.llm.kernels.arrays import (
 )
 from clickrank.llm.kernels.words import spaced_words
 
+# The narrowest bitmap. A larger set gets a power of two with at least one bit for each shingle.
 BITMAP_WORDS = 8
 # Text whose shingles are counted, or packed for the shuffle, together.
 PACK_BYTES = 8 << 20
 # A shingle in this many documents of one pack is too common to be sent to a single bucket.
 COMMON_IN_PACK = 8
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,29 +122,39 @@ def sign(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
     shingles, bounds = np.concatenate(in_order), bounds_of((stops - starts)[linkable])
 
     # Every shingle flips one bit, so bitmaps differ in no more bits than sets in shingles.
-    bitmaps = np.zeros((len(bounds) - 1, BITMAP_WORDS), np.int64)
-    words, bits = (shingles >> 6) % BITMAP_WORDS, 1 << (shingles & 63)
-    np.bitwise_xor.at(bitmaps, (owners(bounds), words), bits)
+    needed = np.maximum(sets["size"].to_numpy()[linkable] / 64, BITMAP_WORDS)
+    widths, holders = 1 << np.ceil(np.log2(needed)).astype(np.int64), owners(bounds)
+    bitmaps, firsts = np.zeros(widths.sum(), np.int64), bounds_of(widths)
+    words, bits = firsts[holders] + (shingles >> 6) % widths[holders], 1 << (shingles & 63)
+    np.bitwise_xor.at(bitmaps, words, bits)
     return pa.table(
         {
             "doc_id": sets["doc_id"].filter(linkable),
             "size": sets["size"].filter(linkable),
             "shingles": as_lists(bounds, shingles),
-            "bitmap": as_lists(np.arange(len(bounds)) * BITMAP_WORDS, bitmaps.ravel()),
+            "bitmap": as_lists(firsts, bitmaps),
             "prefix": as_lists(bounds_of(lengths[linkable]), np.concatenate(prefixes)),
         }
     )
 
 
-def intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Per row, how many values two sorted, non-empty arrays of distinct values have in common."""
-    sizes = []
-    for ours, theirs in zip(left, right):
-        ours, theirs = ours.values.to_numpy(), theirs.values.to_numpy()
-        sizes.append(
-            np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)
-        )
-    return pa.array(sizes, pa.int64())
+def similar_pairs(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The pairs (a_id, b_id) that reach the threshold, given each one's size and sorted shingles.
+
+    All partners of one set are looked up in it together.
+    """
+    pairs, sets = pairs.select(["a_id", "b_id"]).sort_by("a_id"), sets.sort_by("doc_id")
+    a, b = (np.searchsorted(sets["doc_id"], side) for side in pairs.columns)
+    shingles, sizes = pc.list_flatten(sets["shingles"]).to_numpy(), sets["size"].to_numpy()
+    lengths = pc.list_value_length(sets["shingles"]).to_numpy()
+    starts, overlaps, groups = bounds_of(lengths), np.zeros(len(a), np.int64), run_bounds(a)
+    for first, stop in zip(groups, groups[1:]):
+        own, partners = shingles[starts[a[first]] : starts[a[first] + 1]], b[first:stop]
+        for part in portions(lengths[partners], SHINGLES_AT_ONCE):
+            theirs = shingles[ranges(starts[partners[part]], lengths[partners[part]])]
+            held = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+            overlaps[first:stop][part] = row_sums(1 * held, bounds_of(lengths[partners[part]]))
+    return pairs.filter(overlaps * (100 + percent) >= (sizes[a] + sizes[b]) * percent)
 
 
 def _packs(

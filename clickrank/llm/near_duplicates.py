@@ -4,8 +4,10 @@
 2. Shingles are counted over the corpus. A document with too many of its own cannot be linked.
 3. Similar sets have similar sizes and share one of their rarest shingles. Each such shingle and
    band of sizes is a *cell*, which is cut into tiles of bounded size.
-4. In a tile, the bit count of two bitmaps' difference bounds the overlap from above. Only pairs
-   that can still reach the threshold have their sorted shingle arrays intersected.
+4. In a tile, the bit count of two bitmaps' difference bounds the overlap from above. Bitmaps widen
+   with the sets, so the bound is as sharp for a book as for a paragraph.
+5. Only pairs that can still reach the threshold have their sorted shingle arrays intersected. An
+   array is sent once to a tile, however many of its pairs lie there.
 
 A large family of near copies would fill its cells with pairs that add nothing to its component.
 The first tile of every cell therefore holds just its most typical member against the others, and
@@ -27,9 +29,9 @@ from clickrank.llm.kernels.shingles import (
     BITMAP_WORDS,
     count_bucket,
     describe_sets,
-    intersection_sizes,
     scatter,
     sign,
+    similar_pairs,
 )
 from clickrank.operators.joins import lookup
 
@@ -51,7 +53,7 @@ def near_duplicate_groups(
     runs of `shingle_words` words, or its whole sequence if that is shorter. Two documents are
     linked if their intersection is at least `percent` of their union, and `component_id` is the
     smallest doc_id that links lead to. A null or wordless text has an empty set and no link.
-    Shingles are compared by 64-bit hashes.
+    Texts of any length are read whole, and shingles are compared by 64-bit hashes.
 
     `tile_rows` and `bucket_shingles` size the tasks and do not change the result.
     """
@@ -79,7 +81,8 @@ def near_duplicate_groups(
 
     shared = _shared_shingles(texts, packs, shingle_words, n_buckets)
     signed = store(_signed(shared, distinct, n_buckets, percent), "signatures")
-    classes = _with_component(distinct, _link(signed, percent, tile_rows)).drop("doc_id", "home")
+    roots = _link(signed, percent, tile_rows, bucket_shingles)
+    classes = _with_component(distinct, roots).drop("doc_id", "home")
     return lookup(sets, store(classes, "classes"), identity, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -150,22 +153,23 @@ def _buckets(rows: DataFrame, n_buckets: int) -> GroupedData:
     return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
 
-def _link(signed: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+def _link(signed: DataFrame, percent: int, tile_rows: int, bucket_shingles: int) -> DataFrame:
     """(node, root) of the components that the signed documents form."""
     members = store(_cell_members(signed, percent), "cells")
-    first_tiles = members.select("doc_id", "typical").where(F.col("doc_id") != F.col("typical"))
-    roots = connected_components(_similar(first_tiles, signed, percent))
-    candidates = _tile_candidates(members, signed, roots, percent, tile_rows)
-    return connected_components(roots.union(_similar(candidates, signed, percent)))
+    first = _first_candidates(members, signed, percent, bucket_shingles)
+    roots = connected_components(_similar(first, signed, percent, bucket_shingles))
+    rest = _tile_candidates(members, signed, roots, percent, tile_rows, bucket_shingles)
+    return connected_components(roots.union(_similar(rest, signed, percent, bucket_shingles)))
 
 
 def _cell_members(signed: DataFrame, percent: int) -> DataFrame:
-    """(cell, doc_id, reach, is_home, typical) for the cells in which a pair is possible.
+    """(cell, doc_id, size, typical, reach, is_home) for the cells in which a pair is possible.
 
     A pair is looked for under the rarest shingle that it shares, in the band of its smaller set.
     All rarer shingles of either set are then unmatched, which limits a partner's size to `reach`.
     A member `is_home` if it can be the smaller set, and the home member with the fewest rarer
-    shingles is the cell's `typical` one.
+    shingles is the cell's `typical` one. Cells with the same members, such as those of the shingles
+    of one shared paragraph, are merged.
     """
 
     def band(size: Column) -> Column:
@@ -191,6 +195,7 @@ def _cell_members(signed: DataFrame, percent: int) -> DataFrame:
     )
     cells = entries.groupBy("cell").agg(
         F.count("*").alias("n_members"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
         F.min(F.when(home, F.struct("unmatched", "doc_id")))["doc_id"].alias("typical"),
         F.min(F.when(home, size)).alias("least_size"),
         F.max(F.when(home, reach)).alias("most_reach"),
@@ -201,18 +206,42 @@ def _cell_members(signed: DataFrame, percent: int) -> DataFrame:
     return (
         lookup(entries, cells, ["cell"], "inner")
         .where((reach >= F.col("least_size")) & (size <= F.col("most_reach")))
-        .select("cell", "doc_id", "reach", "is_home", "typical")
+        .groupBy(F.xxhash64("membership", "typical").alias("cell"), "doc_id", "size", "typical")
+        .agg(F.max(reach).alias("reach"), F.max(home).alias("is_home"))
     )
 
 
+def _first_candidates(
+    members: DataFrame, signed: DataFrame, percent: int, tile_shingles: int
+) -> DataFrame:
+    """The pairs of a typical member and another that pass the bound on overlap, with their tile."""
+    pairs = members.selectExpr("typical AS a_id", "doc_id AS b_id").where("a_id != b_id")
+    pairs = store(pairs.distinct(), "first-pairs")
+    for name in "ab":
+        described = F.struct("size", "n_shared", "bitmap").alias(name)
+        sets = signed.select(F.col("doc_id").alias(f"{name}_id"), described)
+        pairs = lookup(pairs, sets, [f"{name}_id"], "inner")
+    a, b = F.col("a"), F.col("b")
+    possible = pairs.where(_may_be_enough(a, b, percent)).select("a_id", "b_id", "b.n_shared")
+    possible = store(possible, "possible-pairs")
+    strips = possible.groupBy("a_id").agg(F.ceil(F.sum("n_shared") / tile_shingles).alias("strips"))
+    tile = F.xxhash64("a_id", F.pmod(F.xxhash64("b_id"), "strips")).alias("tile")
+    return lookup(possible, strips, ["a_id"], "inner").select(tile, "a_id", "b_id")
+
+
 def _tile_candidates(
-    members: DataFrame, signed: DataFrame, roots: DataFrame, percent: int, tile_rows: int
+    members: DataFrame,
+    signed: DataFrame,
+    roots: DataFrame,
+    percent: int,
+    tile_rows: int,
+    tile_shingles: int,
 ) -> DataFrame:
     """The pairs of a cell that are not yet connected and pass the bounds on size and overlap.
 
     Members outside the typical one's component are cut into strips 0, 1, ..., the others into
     strips -1, -2, ... A tile is a strip of home members against a strip of all members, and there
-    is none for two negative strips.
+    is none for two negative strips. A strip has about `tile_rows` or `tile_shingles` at most.
     """
     home, outside = F.col("is_home"), F.col("outside")
     typical_roots = roots.select(F.col("node").alias("typical"), "root")
@@ -221,13 +250,15 @@ def _tile_candidates(
     members = store(members.drop("root", "typical"), "cell-members")
 
     def strips(chosen: Column) -> Column:
-        counts = [F.ceil(F.count_if(chosen & part) / tile_rows) for part in (outside, ~outside)]
+        room = F.greatest(F.col("size") * tile_rows, F.lit(tile_shingles))
+        taken = [F.sum(F.when(chosen & part, room).otherwise(0)) for part in (outside, ~outside)]
+        counts = [F.ceil(own / (tile_rows * tile_shingles)) for own in taken]
         return F.struct(counts[0].alias("outer"), counts[1].alias("inner"))
 
     grids = members.groupBy("cell").agg(strips(home).alias("row"), strips(F.lit(True)).alias("col"))
     grids = store(grids.where(F.col("col.outer") > 0), "grids")
     members = lookup(members, grids, ["cell"], "inner").join(
-        signed.drop("shingles", "prefix"), "doc_id"
+        signed.drop("size", "shingles", "prefix"), "doc_id"
     )
     members = store(members, "open-cells")
 
@@ -252,34 +283,51 @@ def _tile_candidates(
             & (a["size"] <= b["reach"])
             & (b["size"] <= a["reach"])
         )
-        .where(_is_enough(_overlap_bound(a, b), a, b, percent))
-        .select(b["doc_id"], a["doc_id"])
+        .where(_may_be_enough(a, b, percent))
+        .selectExpr("xxhash64(cell, row, col) AS tile", "a.doc_id AS a_id", "b.doc_id AS b_id")
     )
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of ids whose sets reach the threshold."""
-    pairs = store(pairs.toDF("a_id", "b_id").distinct(), "pairs")
-    for name in "ab":
-        described = F.struct("size", "n_shared", "bitmap", "shingles").alias(name)
-        sets = signed.select(F.col("doc_id").alias(f"{name}_id"), described)
-        pairs = lookup(pairs, sets, [f"{name}_id"], "inner")
-    a, b = F.col("a"), F.col("b")
-    overlap = F.arrow_udf(intersection_sizes, "long")(a["shingles"], b["shingles"])
-    possible = pairs.where(_is_enough(_overlap_bound(a, b), a, b, percent))
-    return possible.where(_is_enough(overlap, a, b, percent)).select("a_id", "b_id")
+def _similar(pairs: DataFrame, signed: DataFrame, percent: int, bucket_shingles: int) -> DataFrame:
+    """Those pairs whose sets reach the threshold. Small tiles are checked a bucket at a time."""
+    pairs = store(pairs.groupBy("a_id", "b_id").agg(F.min("tile").alias("tile")), "pairs")
+    ends = pairs.select("tile", F.explode(F.array("a_id", "b_id")).alias("doc_id"))
+    sent = ends.groupBy("tile", "doc_id").count().join(signed, "doc_id")
+    load = sent.agg(F.sum(F.col("n_shared") + F.col("count"))).first()[0] or 0
+    n_buckets = max(pairs.sparkSession.sparkContext.defaultParallelism, load // bucket_shingles + 1)
 
+    def intersect(own_pairs: pa.Table, own_sets: pa.Table) -> pa.Table:
+        return similar_pairs(own_pairs, own_sets, percent)
 
-def _overlap_bound(a: Column, b: Column) -> Column:
-    """Each bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
-    differing = [
-        F.bit_count(a["bitmap"][n].bitwiseXOR(b["bitmap"][n])) for n in range(BITMAP_WORDS)
-    ]
-    return whole_division(a["n_shared"] + b["n_shared"] - sum(differing), 2)
+    bucket = F.pmod(F.xxhash64("tile"), F.lit(n_buckets)).cast("int").alias("bucket")
+    arrays = signed.select("doc_id", "size", "shingles")
+    sets = ends.select(bucket, "doc_id").distinct().join(arrays, "doc_id")
+    pairs = _buckets(pairs.select(bucket, "a_id", "b_id"), n_buckets)
+    return pairs.cogroup(_buckets(sets, n_buckets)).applyInArrow(intersect, "a_id long, b_id long")
 
 
-def _is_enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
-    return overlap * (100 + percent) >= (a["size"] + b["size"]) * percent
+def _may_be_enough(a: Column, b: Column, percent: int) -> Column:
+    """Each bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
+    widths = F.size(a["bitmap"]), F.size(b["bitmap"])
+
+    def differences(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y))
+
+    def folded(bitmap: Column) -> Column:
+        def word(first: Column) -> Column:
+            places = F.sequence(first, F.size(bitmap) - 1, F.least(*widths))
+            return F.aggregate(places, F.lit(0).cast("long"), lambda x, n: x.bitwiseXOR(bitmap[n]))
+
+        narrowed = F.transform(integers(0, F.least(*widths)), word)
+        return F.when(F.size(bitmap) == F.least(*widths), bitmap).otherwise(narrowed)
+
+    # Most pairs have the narrowest bitmaps, for which the sum is spelled out and so compiled.
+    narrowest = sum(differences(a["bitmap"][n], b["bitmap"][n]) for n in range(BITMAP_WORDS))
+    words = F.zip_with(folded(a["bitmap"]), folded(b["bitmap"]), differences)
+    any_width = F.aggregate(words, F.lit(0), lambda so_far, n: so_far + n)
+    differing = F.when(F.greatest(*widths) == BITMAP_WORDS, narrowest).otherwise(any_width)
+    most_overlap = whole_division(a["n_shared"] + b["n_shared"] - differing, 2)
+    return most_overlap * (100 + percent) >= (a["size"] + b["size"]) * percent
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

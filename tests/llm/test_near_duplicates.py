@@ -76,6 +76,25 @@ def test_dense_overlaps_in_tiny_tiles_and_salted_joins(
     assert groups(spark, texts, width, percent, tile_rows=4, bucket_shingles=300) == expected
 
 
+def test_few_pairs_of_long_texts_from_shared_paragraphs_are_intersected(spark, monkeypatch):
+    chance, checked, similar = random.Random(0), [], near_duplicates._similar
+    paragraphs = [chance.choices(WORDS, k=100) for _ in range(200)]
+    texts = [sum(chance.sample(paragraphs, 30), []) for _ in range(250)]
+    texts += [edited(chance, text, 5 * n, WORDS) for n, text in enumerate(texts[:20])]
+    # These two lie on either side of a size at which bitmaps double.
+    texts += [texts[30][:2000], texts[30][:2200]]
+    texts = list(map(" ".join, texts))
+
+    def counting(pairs, *rest):
+        checked.append(pairs.select("a_id", "b_id").distinct().count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counting)
+    expected = brute_force(texts)
+    assert groups(spark, texts, bucket_shingles=50_000) == expected and expected[-1][2] == 270
+    assert 10 < sum(checked) < 50
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = by_id(near_duplicate_groups(docs))
@@ -83,6 +102,7 @@ def test_odd_rows(spark):
     assert [found[n].n_shingles for n in ODD_IDS] == [149_996, 0, 0, 0, 56, 2, 56]
     kept = drop_near_duplicates(docs)
     assert (kept.columns, sorted(by_id(kept))) == (docs.columns, ODD_IDS[:-1])
+    assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
 def test_the_sample_tables_equal_brute_force(spark, sample_dir):
