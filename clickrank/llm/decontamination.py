@@ -1,20 +1,18 @@
 """Finding the documents that hold a benchmark's test items, verbatim or lightly edited.
 
 Texts are compared as sequences of words, without case or punctuation. The items' pieces are
-broadcast and each document is searched where it lies, so the corpus is never shuffled.
+broadcast and each document is searched where it lies.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.frames import broadcast, spare_name, store, whole_division
+from clickrank.llm.frames import broadcast, digest, gather_by_block, spare_name, store
 from clickrank.llm.kernels.arrays import steps
 from clickrank.llm.kernels.edit_search import PieceIndex
-from clickrank.operators.ordering import number_rows
+from clickrank.operators.joins import lookup
 
 LEAKS = "array<struct<item_id: long, distance: int, end_word: int>>"
 # What an item takes in an index besides its text.
@@ -34,23 +32,39 @@ def with_leaks(
     inserted, deleted or replaced words away from it. Each entry has `item_id`, the smallest such
     `distance`, and `end_word`, the number of words up to the end of the first closest stretch.
 
-    Texts and items without words match nothing, and repeated items count once. Even an item of one
-    word is searched for, so leave out those too short to be evidence. A benchmark of more than
-    `block_bytes` is broadcast a block at a time, each with its own pass over the documents.
+    Texts and items without words match nothing, and equal entries count once. Texts of any length
+    are searched whole. Even an item of one word is searched for, so leave out those too short to be
+    evidence. A benchmark of more than `block_bytes` is broadcast a block at a time. Each block's
+    pass over the documents stores only its hits, and those are joined to the rows once.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must lie between 0 and 99")
-    found = spare_name()
-    docs = docs.withColumn(found, F.array().cast(LEAKS))
-    index = None
-    for block in _blocks(benchmark, block_bytes):
-        if index is not None:
-            docs = store(docs, "leaks")
-            index.destroy()
+    items = (
+        benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        .where(F.col("text").isNotNull())
+        .distinct()
+        .withColumn("size", F.octet_length("text").cast("long") + ITEM_BYTES)
+    )
+
+    def indexed(block: pa.Table) -> PieceIndex:
         item_ids, texts = (block[column].combine_chunks() for column in ("item_id", "text"))
-        index = broadcast(docs.sparkSession, PieceIndex(item_ids, texts, error_percent))
-        docs = docs.withColumn(found, F.concat(found, _search(index)))
-    return docs.withColumn(name, F.sort_array(found)).drop(found)
+        return PieceIndex(item_ids, texts, error_percent)
+
+    if (items.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
+        index = broadcast(docs.sparkSession, indexed(items.toArrow()))
+        return docs.withColumn(name, F.sort_array(F.array_distinct(_search(index))))
+
+    # Hits go by a digest of the text, since a row need not have an id of its own.
+    key = digest(F.col("text")).alias("key")
+
+    def hits_of(index: Broadcast) -> DataFrame:
+        return docs.select(key, F.explode(_search(index)).alias("leak"))
+
+    hits = gather_by_block(items, ["item_id", "text"], block_bytes, indexed, hits_of)
+    leaks = hits.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    rows = lookup(docs.select(key, F.struct("*").alias("row")), store(leaks, "leaks"), ["key"], "left")
+    found = F.coalesce("leaks", F.array().cast(LEAKS))
+    return rows.select(F.col("row").withField(f"`{name}`", found).alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
@@ -70,23 +84,6 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     return benchmark.select("item_id", "text").union(lines.where(long_enough))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in tables that exceed `block_bytes` by at most their last item."""
-    items = (
-        benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        .where(F.col("text").isNotNull())
-        .distinct()
-        .withColumn("size", F.octet_length("text").cast("long") + ITEM_BYTES)
-    )
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    items = store(number_rows(items, ["item_id", "text"], "offset", copies="size"), "items")
-    for block in range(-(-total // block_bytes)):
-        yield items.where(whole_division(F.col("offset"), block_bytes) == block).toArrow()
-
-
 def _search(index: Broadcast) -> Column:
     @F.arrow_udf(LEAKS)
     def search(texts: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from clickrank.llm import queries
 from clickrank.llm.decontamination import drop_contaminated, with_leaks, with_long_lines
@@ -126,6 +127,21 @@ def test_odd_rows_and_odd_items(spark):
     assert drop_contaminated(docs.limit(0), items).collect() == []
 
 
+def test_a_benchmark_of_many_blocks_gives_the_same_rows_and_stores_no_document(spark, monkeypatch):
+    docs, texts = odd_documents(spark), [COPIED_TEXT, "row without an id", COPIED_TEXT.upper()]
+    items, written, write = benchmark(spark, list(enumerate(texts))), [], DataFrameWriter.parquet
+
+    def noting_columns(writer, *arguments, **options):
+        written.append(set(writer._df.columns))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_columns)
+    in_blocks, at_once = with_leaks(docs, items, block_bytes=400), with_leaks(docs, items)
+    assert sorted(map(str, in_blocks.collect())) == sorted(map(str, at_once.collect()))
+    assert written.count({"key", "leak"}) > 2
+    assert all("item_id" in columns for columns in written if {"text", "row"} & columns)
+
+
 def test_every_verbatim_item_in_the_sample_tables_is_found_and_little_else(spark, sample_dir):
     items = [row["text"] for row in stored(sample_dir, "benchmark")]
     verbatim = {
