@@ -17,6 +17,19 @@ class Node(NamedTuple):
     counts: np.ndarray
 
 
+def hypergeometric(random: np.random.Generator, counts: np.ndarray, size: int) -> np.ndarray:
+    """How many of each kind a draw of `size` without replacement takes, from counts of any size.
+
+    Every block is taken on the toss of a coin, and the surplus or shortfall is then settled in the
+    same way until none is left. No step favours any block, so all subsets are equally likely.
+    """
+    taken = np.zeros_like(counts)
+    while missing := size - int(taken.sum()):
+        pool = counts - taken if missing > 0 else taken
+        taken = taken + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+    return taken
+
+
 def descend(node: Node, levels: int, seed: int) -> Iterator[Node]:
     """The non-empty nodes `levels` further down, or the leaves where those come sooner.
 
@@ -31,7 +44,7 @@ def descend(node: Node, levels: int, seed: int) -> Iterator[Node]:
     random = np.random.default_rng([seed, tree, low, high])
     middle = (low + high) // 2
     share = (int(counts.sum()) * (middle - low) + int(random.integers(high - low))) // (high - low)
-    left = random.multivariate_hypergeometric(counts, share)
+    left = hypergeometric(random, counts, share)
     halves = (low, middle, firsts, left), (middle, high, firsts + left, counts - left)
     for start, stop, at, taken in halves:
         if taken.any():

@@ -21,10 +21,6 @@ from clickrank.operators.joins import lookup
 from clickrank.operators.ordering import number_rows, sum_before
 
 WORD = r"[^\x20\x09-\x0D]+"
-# NumPy draws from fewer than 10^9 blocks, so blocks are enlarged until this many make the mix.
-MAX_BLOCKS = 1 << 28
-# A node is one row with an entry per source. More sources than this are divided among trees.
-SOURCES_PER_TREE = 1 << 14
 LEVELS_PER_TASK = 8
 
 
@@ -39,6 +35,10 @@ class MixSettings:
         shard_words: Size that shards are kept near once there are more than `min_shards`.
         min_shards: Fewest shards, unless there are fewer blocks than that.
         seed: Chooses the mix. The same seed and documents give the same mix on any cluster.
+        n_trees: Splitting trees that the sources are divided among. Changes which shard a block
+            goes to, but not which documents are taken.
+        max_tree_sources: Most sources per tree, whose root is one row with 16 bytes for each. A mix
+            with more fails, and needs more trees.
     """
 
     share: float = 1.0
@@ -47,9 +47,11 @@ class MixSettings:
     shard_words: int = 1 << 24
     min_shards: int = 256
     seed: int = 0
+    n_trees: int = 1
+    max_tree_sources: int = 1 << 22
 
     def __post_init__(self) -> None:
-        sizes = (self.max_epochs, self.block_words, self.shard_words, self.min_shards)
+        sizes = (self.max_epochs, self.block_words, self.shard_words, self.min_shards, self.n_trees)
         if min(sizes) < 1 or min(self.share, self.seed) < 0:
             raise ValueError("sizes must be positive; share and seed must not be negative")
 
@@ -87,7 +89,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     none is used again before all of its source have been.
 
     Null is a source like any other. One without a positive weight gives nothing, and of several
-    weights the largest counts. Documents without words are not placed.
+    weights the largest counts. Documents without words are not placed, and one of any length is
+    placed whole. Equal texts are separate documents; wherever documents tie, a seeded hash of their
+    ids decides.
     """
     docs = unique_documents(docs)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -98,18 +102,20 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sources = store(sources.join(weights, "key", "left").fillna({"weight": 0.0}), "sources")
     n_sources, words = sources.agg(F.count("*"), F.coalesce(F.sum("source_size"), F.lit(0))).first()
 
+    if n_sources > settings.n_trees * settings.max_tree_sources:
+        raise ValueError(f"{n_sources} sources need a larger n_trees or max_tree_sources")
+
     budget = words * settings.share
     sources = sources.withColumn("target", _target(sources, budget, settings.max_epochs))
     targets = lookup(sized, sources, ["key"], "inner")
-    block_words = max(settings.block_words, math.ceil(budget / MAX_BLOCKS))
-    n_blocks = F.ceil(F.col("source_size") / block_words)
+    n_blocks = F.ceil(F.col("source_size") / settings.block_words)
     block = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.greatest(n_blocks, F.lit(1)))
     members = targets.where((F.col("size") > 0) & (F.col("target") > 0)).withColumn("block", block)
 
-    at_most = settings.max_epochs * (words // block_words + n_sources)
+    at_most = settings.max_epochs * (words // settings.block_words + n_sources)
     draws = store(_draws(members, settings.seed, at_most), "draws")
     wanted = max(settings.min_shards, math.ceil(budget / settings.shard_words))
-    shards = _deal(draws, max(1, min(wanted, draws.count())), n_sources, settings.seed)
+    shards = _deal(draws, max(1, min(wanted, draws.count())), settings.n_trees, settings.seed)
     return Mix(
         docs,
         targets.select("doc_id", "source", "size", "source_size", "target"),
@@ -165,9 +171,9 @@ def _draws(members: DataFrame, seed: int, at_most: int) -> DataFrame:
     return number_rows(needed, ["before"], "draw", at_most).drop("before")
 
 
-def _deal(draws: DataFrame, n_shards: int, n_sources: int, seed: int) -> DataFrame:
+def _deal(draws: DataFrame, n_shards: int, n_trees: int, seed: int) -> DataFrame:
     """(draw, shard) from the splitting tree, of which each task descends a few levels."""
-    tree = F.pmod(F.xxhash64("key"), F.lit(n_sources // SOURCES_PER_TREE + 1))
+    tree = F.pmod(F.xxhash64("key"), F.lit(n_trees))
     nodes = (
         draws.groupBy("key")
         .agg(F.struct(F.min("draw").alias("first"), F.count("*").alias("count")).alias("quota"))

@@ -38,7 +38,8 @@ def remove_repeated_passages(
     anywhere else, in the same document or another. Every place goes, the first too; places may
     overlap, and never cross from one document into the next. `removed_spans` lists the maximal
     removed runs as (start, stop). `kept` is the rest, as bytes, since a run may end inside a
-    character. Null and short texts lose nothing. A task sorts about `bucket_bytes` of suffixes.
+    character. Null and short texts lose nothing, and texts of any length are searched whole. A task
+    sorts about `bucket_bytes` of suffixes.
     """
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}")

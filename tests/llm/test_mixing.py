@@ -1,13 +1,16 @@
+import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank.config import Limit
-from clickrank.llm import mixing, queries
-from clickrank.llm.kernels.splitting import Node, descend
+from clickrank.llm import queries
+from clickrank.llm.kernels.splitting import Node, descend, hypergeometric
 from clickrank.llm.mixing import MixSettings, cycling_weights, mixed_documents, plan_mix
 from tests.llm.corpus import ODD_IDS, by_id, odd_documents, sql_result, table
 
@@ -54,6 +57,28 @@ def test_the_tree_deals_every_draw_once_with_hypergeometric_spread():
     assert np.var(from_first) == pytest.approx(100 * 0.75 * 0.25, rel=0.2)
 
 
+def test_a_draw_is_as_likely_as_its_share_of_all_subsets_and_counts_may_be_huge():
+    chance, blocks = np.random.default_rng(0), [0, 0, 0, 1, 1, 2]
+    subsets = [tuple(np.bincount(own, minlength=3)) for own in itertools.combinations(blocks, 3)]
+    drawn = Counter(tuple(hypergeometric(chance, np.bincount(blocks), 3)) for _ in range(20_000))
+    assert drawn == pytest.approx(Counter(subsets * 1000), rel=0.1)
+    huge = hypergeometric(chance, np.array([3 * 10**12, 10**12]), 10**12)
+    assert huge.sum() == 10**12 and huge[1] == pytest.approx(10**12 / 4, rel=1e-4)
+
+
+def test_the_mix_equals_a_walk_through_each_sources_shuffled_documents(mix):
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(0)), F.ceil(F.col("source_size") / 12))
+    uses = mix.targets.where("size > 0").withColumn("epoch", F.explode(F.lit([0, 1, 2])))
+    order = "epoch", F.xxhash64(key, block, "epoch", F.lit(0)), F.xxhash64(F.lit(0), "doc_id")
+    words, expected = Counter(), []
+    for use in uses.orderBy(*order).collect():
+        if words[use.source] + use.size / 2 <= use.target:
+            expected.append((use.doc_id, use.epoch))
+        words[use.source] += use.size
+    assert sorted(mix.placements.select("doc_id", "epoch").collect()) == sorted(expected)
+
+
 def test_full_sources_pass_their_excess_on_by_weight(mix):
     sizes = dict(mix.targets.select("source", "source_size").collect())
     unit = (sum(sizes.values()) - 3 * sizes["rare"]) / 4
@@ -96,11 +121,11 @@ def test_only_the_seed_changes_the_mix(corpus, mix, override):
     assert set(plan_mix(docs.repartition(7), weights, SETTINGS).placements.collect()) == placements
 
 
-def test_several_trees_take_the_same_documents(corpus, mix, monkeypatch):
-    monkeypatch.setattr(mixing, "SOURCES_PER_TREE", 2)
-    uses = [
-        m.placements.select("doc_id", "epoch").collect() for m in (mix, plan_mix(*corpus, SETTINGS))
-    ]
+def test_too_many_sources_need_more_trees_which_take_the_same_documents(corpus, mix):
+    with pytest.raises(ValueError, match="n_trees"):
+        plan_mix(*corpus, replace(SETTINGS, max_tree_sources=2))
+    forest = plan_mix(*corpus, replace(SETTINGS, max_tree_sources=2, n_trees=3))
+    uses = [own.placements.select("doc_id", "epoch").collect() for own in (mix, forest)]
     assert sorted(uses[0]) == sorted(uses[1])
 
 
@@ -112,6 +137,7 @@ def test_odd_rows(spark):
     rows = mixed_documents(planned).collect()
     assert Counter(row.doc_id for row in rows) == {-6: 1, 4: 3, 5: 3, 2**62: 3}
     assert {(row.size, row.epoch) for row in rows} == {("mine", 0), ("mine", 1), ("mine", 2)}
+    assert mixed_documents(queries.standard_mix(docs.limit(0))).collect() == []
 
 
 def test_the_sample_tables_have_the_targets_that_sql_gives(spark, sample_dir):
