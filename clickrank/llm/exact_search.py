@@ -75,7 +75,7 @@ def largest_products(
         rows, ids, scores = search(asked, floors, Vectors.of(shard, dimension), wanted).settle()
         return pa.table({"query_id": asked.ids[rows], "vec_id": ids, "score": scores})
 
-    visits = _visits(queries, shards, n_shards, dimension, wanted)
+    visits = _visits(queries, shards, dimension, wanted)
     schema = "query_id long, vec_id long, score long"
     found = search_shards(visits, shards.drop("length"), task_rows, best, schema)
     return best_per_query(found.where("query_id != vec_id"), "query_id", "vec_id", k)
@@ -87,13 +87,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors).withColumn("embedding", F.col("embedding").cast("array<long>"))
 
 
-def _visits(
-    queries: DataFrame, shards: DataFrame, n_shards: int, dimension: int, k: int
-) -> DataFrame:
+def _visits(queries: DataFrame, shards: DataFrame, dimension: int, k: int) -> DataFrame:
     """A row for each query and each `shard` that may reach its `floor`, its k-th score so far."""
-    tops = np.full(n_shards, -math.inf)
-    for shard, length in shards.groupBy("shard").agg(F.max("length")).collect():
-        tops[shard] = length
+    filled = dict(shards.groupBy("shard").agg(F.max("length")).collect())
+    tops = [filled.get(shard, -math.inf) for shard in range(max(filled, default=0) + 1)]
     leading = shards.where(F.col("shard") == 0).orderBy(F.desc("length"), "vec_id")
     leading = Vectors.of(leading.limit(LEADING_VECTORS).toArrow(), dimension)
     # An empty shard takes the length of the next, so that the lengths never rise.
@@ -110,5 +107,5 @@ def _visits(
     schema = "vec_id long, embedding array<long>, floor long, reach int"
     floored = store(queries.mapInArrow(with_reach, schema), "floors")
     # Spread out first, because each row is about to become as many as the shards that it visits.
-    spread = floored.repartition(n_shards, "vec_id")
+    spread = floored.repartition(len(tops), "vec_id")
     return spread.withColumn("shard", F.explode(integers(0, F.col("reach")))).drop("reach")
