@@ -1,26 +1,31 @@
 """Hash tables of Gaussian (2-stable) projections, probed in order of estimated success.
 
-Vectors are first placed on a sphere, where the largest inner product is the smallest distance.
-The probing order follows Lv et al., "Multi-Probe LSH".
+Vectors are parted into narrow bands of length. Within a band the largest inner products are about
+the nearest directions, so directions are what is hashed, and every band has its own buckets and its
+own number of probes. The probing order follows Lv et al., "Multi-Probe LSH".
 """
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickrank.llm.kernels.arrays import ranges, run_bounds
+from clickrank.llm.kernels.arrays import as_lists, as_matrix, mix, portions, ranges, run_bounds
+from clickrank.llm.kernels.leaders import Leaders
 
 # Length of a projection's slots, for points on the unit sphere.
 SLOT_WIDTH = 3.0
-PROBES_PER_TABLE = 48
-QUERIES_AT_ONCE = 256
+# The key of the one bucket for the few longest vectors, which every query probes.
+OPEN_BUCKET = 0
+ROWS_AT_ONCE = 256
+CELLS_AT_ONCE = 1 << 19
 
 
-def perturbations(n_hashes: int) -> np.ndarray:
-    """The likeliest sets of slot edges for a neighbour to lie beyond, as rows of 0 and 1.
+def perturbations(n_hashes: int, count: int) -> np.ndarray:
+    """The `count` likeliest sets of slot edges for a neighbour to lie beyond, as rows of 0 and 1.
 
     Columns are a query's edges from the nearest to the farthest. Sets come from a heap, by the
     expected squares of their edges' distances, and never hold both edges of one slot.
@@ -28,7 +33,7 @@ def perturbations(n_hashes: int) -> np.ndarray:
     n_edges = 2 * n_hashes
     expected = ((np.arange(n_edges) + 1) / (n_edges + 1)) ** 2
     chosen, heap = [()], [(expected[0], (0,))] if n_hashes else []
-    while heap and len(chosen) < PROBES_PER_TABLE:
+    while heap and len(chosen) < count:
         _, edges = heapq.heappop(heap)
         if all(n_edges - 1 - edge not in edges for edge in edges):
             chosen.append(edges)
@@ -39,145 +44,155 @@ def perturbations(n_hashes: int) -> np.ndarray:
 
 
 class HashFamily:
-    """Seeded projections for `n_tables` tables. With no hashes, one bucket holds everything."""
+    """Seeded projections for `n_tables` tables. With no hashes, a table is a single bucket."""
 
     def __init__(
-        self, dimension: int, radius: float, n_tables: int, n_hashes: int, seed: int
+        self, dimension: int, n_tables: int, n_hashes: int, probes_per_table: int, seed: int
     ) -> None:
         random = np.random.default_rng(seed)
-        self.radius = radius
-        self.directions = random.normal(size=(dimension + 1, n_tables * n_hashes)) / SLOT_WIDTH
+        self.dimension = dimension
+        self.directions = random.normal(size=(dimension, n_tables * n_hashes)) / SLOT_WIDTH
         self.shifts = random.uniform(size=(n_tables, n_hashes))
         # A bucket's key is linear in its slots, so crossing an edge adds or takes one multiplier.
         self.multipliers = random.integers(1 << 62, size=(n_tables, n_hashes))
-        # Each table counts from its own origin, so one directory can hold the keys of them all.
+        # Each table counts from its own origin, so one index can hold the keys of them all.
         self.origins = random.integers(1 << 62, size=n_tables)
-        self.crossings = perturbations(n_hashes).T
+        self.crossings = perturbations(n_hashes, probes_per_table).T
 
     def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each stored vector's key in each table. An extra coordinate lifts it onto the sphere."""
-        points = vectors / self.radius
-        lift = np.sqrt(np.maximum(1 - (points * points).sum(axis=1), 0))
-        return self._keys(np.floor(self._project(points, lift)))
+        """The key of each vector's direction in each table."""
+        return self._keys(np.floor(self._project(vectors)))
 
-    def probes(self, queries: np.ndarray, n_probes: int | None) -> np.ndarray:
+    def probes(self, queries: np.ndarray) -> np.ndarray:
         """The keys of each query's likeliest buckets, over all tables, best first."""
-        slots, inside = np.divmod(self._project(_unit(queries), np.zeros(len(queries))), 1)
+        slots, inside = np.divmod(self._project(queries), 1)
         distances = np.concatenate([inside, 1 - inside], axis=2)
         nearest = np.argsort(distances, axis=2)
         moves = np.concatenate([-self.multipliers, self.multipliers], axis=1)[None]
-        keys = self._keys(slots)[:, :, None] + np.take_along_axis(moves, nearest, 2) @ self.crossings
+        keys = self._keys(slots)[..., None] + np.take_along_axis(moves, nearest, 2) @ self.crossings
         costs = np.take_along_axis(distances, nearest, 2) ** 2 @ self.crossings
-        best = np.argsort(costs.reshape(len(queries), -1), axis=1)[:, :n_probes]
+        best = np.argsort(costs.reshape(len(queries), -1), axis=1, kind="stable")
         return np.take_along_axis(keys.reshape(len(queries), -1), best, 1)
 
-    def probes_needed(self, query: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        """After how many probes the query meets each neighbour; infinite if it never does."""
-        turns = _positions(self.bucket_keys(neighbours), self.probes(query[None], None)[0])
-        return np.where(turns >= 0, turns + 1, np.inf).min(axis=1)
-
     def _keys(self, slots: np.ndarray) -> np.ndarray:
         return self.origins + (slots.astype(np.int64) * self.multipliers).sum(axis=2)
 
-    def _project(self, points: np.ndarray, lift: np.ndarray) -> np.ndarray:
-        projected = np.column_stack([points, lift]) @ self.directions
-        return projected.reshape(len(points), *self.shifts.shape) + self.shifts
-
-
-class Search(NamedTuple):
-    """The few numbers from which every task builds the same tables and probes them alike."""
-
-    k: int
-    dimension: int
-    radius: float
-    n_tables: int = 1
-    n_hashes: int = 0
-    n_probes: int = 1
-    seed: int = 0
-
-    def family(self) -> HashFamily:
-        return HashFamily(self.dimension, self.radius, self.n_tables, self.n_hashes, self.seed)
-
-    def matrix(self, vectors: pa.ChunkedArray) -> np.ndarray:
-        """The vectors as rows of doubles, with zeros after the end of a short one."""
-        lengths = pc.list_value_length(vectors).to_numpy()
-        rows = np.zeros((len(vectors), self.dimension))
-        rows[np.arange(self.dimension) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-        return rows
-
-    def nearest(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
-        """Index the shard, and give each query the `k` best vectors in its probed buckets."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard):
-            ids, vectors = shard["vec_id"].to_numpy(), self.matrix(shard["embedding"])
-            index = ShardIndex(self.family(), vectors)
-            for start in range(0, len(queries), QUERIES_AT_ONCE):
-                part = queries.slice(start, QUERIES_AT_ONCE)
-                points = self.matrix(part["embedding"])
-                buckets = zip(*index.locate(points, self.n_probes))
-                for own_id, query, direction, bucket in zip(
-                    part["vec_id"].to_numpy(), points, _unit(points), buckets
-                ):
-                    # One more than is wanted, as the query itself may be among them.
-                    rows = index.contenders(index.members(*bucket), direction, self.k + 1)
-                    rows = rows[ids[rows] != own_id]
-                    # Unlike a matrix product, this gives equal vectors exactly equal scores.
-                    scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-                    best = _best(scores, ids[rows], self.k)
-                    found.append((np.full(len(best), own_id), ids[rows[best]], scores[best]))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-class ShardIndex:
-    """The rows of a shard, once for each table, in the order of their bucket keys."""
-
-    def __init__(self, family: HashFamily, vectors: np.ndarray) -> None:
-        parts = np.array_split(vectors, len(vectors) // 1024 + 1)
-        keys = np.concatenate([family.bucket_keys(part) for part in parts])
-        order = np.argsort(keys, axis=None)
-        self.family = family
-        self.rows = order // keys.shape[1]
-        self.bounds = run_bounds(keys.take(order))
-        self.keys = keys.take(order[self.bounds[:-1]])
-        self.rough = (vectors / family.radius).astype(np.float32)
-
-    def locate(self, queries: np.ndarray, n_probes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each query's probed buckets start among the rows, and their sizes."""
-        at = _positions(self.family.probes(queries, n_probes), self.keys)
-        return self.bounds[at], (self.bounds[at + 1] - self.bounds[at]) * (at >= 0)
-
-    def members(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The rows in any of the buckets, once each."""
-        seen = np.zeros(len(self.rough), bool)
-        seen[self.rows.take(ranges(starts, sizes))] = True
-        return np.flatnonzero(seen)
-
-    def contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
-        """Those rows that may be among the `k` best for a query of this unit direction.
-
-        They are judged in single precision, which reads half the memory. No vector is longer than
-        1 here, so the margin covers any rounding and none of the best is lost.
-        """
-        scores = self.rough.take(rows, axis=0) @ direction.astype(np.float32)
-        margin = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
-        return rows[scores >= _kth_largest(scores, k) - margin]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    def _project(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        projected = scaled / np.linalg.norm(scaled, axis=1, keepdims=True) @ self.directions
+        return projected.reshape(len(vectors), *self.shifts.shape) + self.shifts
+
+
+class ProbePlan(NamedTuple):
+    """How vectors are filed, and how many buckets a query probes in each band from `lowest` up.
+
+    Shorter vectors are filed with the lowest band, and longer ones than the last band's in the open
+    bucket. `candidates` estimates how many entries a query's probes hold.
+    """
+
+    family: HashFamily
+    lowest: int
+    n_probes: tuple[int, ...]
+    candidates: float = np.inf
+
+    @classmethod
+    def exhaustive(cls, dimension: int) -> "ProbePlan":
+        """A plan under which every query meets every vector."""
+        return cls(HashFamily(dimension, 1, 0, 1, 0), 0, (1,))
+
+    def filing_keys(self, embeddings: pa.Array, bands: pa.Array) -> pa.Array:
+        """Each vector's key in each table."""
+        vectors = as_matrix(embeddings, self.family.dimension, np.float64)
+        levels = np.maximum(bands.to_numpy() - self.lowest, 0)
+        keys = self.family.bucket_keys(vectors) + _offsets(levels)[:, None]
+        keys[levels >= len(self.n_probes)] = OPEN_BUCKET
+        return as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
+
+    def probe_keys(self, embeddings: pa.Array) -> np.ndarray:
+        """The keys that each query probes, over all bands."""
+        order = self.family.probes(as_matrix(embeddings, self.family.dimension, np.float64))
+        offsets = _offsets(np.arange(len(self.n_probes)))
+        bands = [order[:, :count] + offset for count, offset in zip(self.n_probes, offsets)]
+        return np.column_stack([np.full(len(order), OPEN_BUCKET), *bands])
+
+
+class Routes(NamedTuple):
+    """A bucket lies in the shard of its key. A `crowded` one also lies in the following shards."""
+
+    n_shards: int
+    crowded: np.ndarray
+    pieces: np.ndarray
+
+    def visits(self, batches: Iterator[pa.RecordBatch], plan: ProbePlan) -> Iterator[pa.RecordBatch]:
+        """Each query's row once for every `shard` that it probes, with its `keys` there."""
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                queries = batch.slice(first, ROWS_AT_ONCE)
+                keys = plan.probe_keys(queries["embedding"])
+                pieces = np.append(self.pieces, 1)[positions(keys, self.crowded)]
+                for part in portions(pieces.sum(axis=1) * plan.family.dimension, 8 * CELLS_AT_ONCE):
+                    yield self._routed(queries[part], keys[part], pieces[part])
+
+    def _routed(
+        self, queries: pa.RecordBatch, keys: np.ndarray, pieces: np.ndarray
+    ) -> pa.RecordBatch:
+        rows = np.repeat(np.arange(len(keys)), pieces.sum(axis=1))
+        shards = ranges(keys.ravel() % self.n_shards, pieces.ravel()) % self.n_shards
+        order = np.lexsort((shards, rows))
+        bounds = run_bounds(rows, shards[order])
+        probed = as_lists(bounds, np.repeat(keys.ravel(), pieces.ravel())[order])
+        routed = queries.take(rows[bounds[:-1]]).append_column("keys", probed)
+        return routed.append_column("shard", shards[order[bounds[:-1]]].astype(np.int32))
+
+
+class Reranker:
+    """The `k` largest exact inner products of each query among the vectors that it is shown."""
+
+    def __init__(self, queries: pa.Table, dimension: int, k: int) -> None:
+        self.ids, self.dimension = queries["vec_id"].to_numpy(), dimension
+        self.queries = as_matrix(queries["embedding"], dimension, np.float64)
+        self.leaders = Leaders(np.full(len(queries), -np.inf), k)
+        # Per unit of a vector's largest component, a bound on the rounding of two products.
+        self.errors = 4 * dimension * np.finfo(np.float64).eps * np.abs(self.queries).sum(axis=1)
+
+    def show_all(self, entries: pa.RecordBatch) -> None:
+        """Show the vectors to every query."""
+        vectors = as_matrix(entries["embedding"], self.dimension, np.float64)
+        self._show(np.arange(len(self.ids)), entries["vec_id"].to_numpy(), vectors)
+
+    def show_buckets(self, probed: pa.ChunkedArray, entries: pa.Table) -> None:
+        """Show the vectors of each `key` to the queries that have it among their probed keys."""
+        entries, wanted = entries.sort_by("key"), pc.list_flatten(probed).to_numpy()
+        ids, keys, order = entries["vec_id"].to_numpy(), entries["key"].to_numpy(), wanted.argsort()
+        vectors = as_matrix(entries["embedding"], self.dimension, np.float64)
+        askers, bounds = pc.list_parent_indices(probed).to_numpy()[order], run_bounds(keys)
+        spans = (np.searchsorted(wanted[order], keys[bounds[:-1]], end) for end in ("left", "right"))
+        for start, stop, first, last in zip(bounds, bounds[1:], *spans):
+            if first < last:
+                self._show(askers[first:last], ids[start:stop], vectors[start:stop])
+
+    def found(self) -> pa.RecordBatch:
+        """(query_id, vec_id, score) of the best so far."""
+        queries, ids, scores = self.leaders.settle()
+        return pa.record_batch({"query_id": self.ids[queries], "vec_id": ids, "score": scores})
+
+    def _show(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        largest = np.abs(vectors).max()
+        for own in np.array_split(askers, len(askers) * len(ids) // CELLS_AT_ONCE + 1):
+            rough, margins = self.queries[own] @ vectors.T, self.errors[own] * largest
+            cells = np.column_stack(self.leaders.contenders(own, rough, margins))
+            for part in np.array_split(cells, len(cells) * self.dimension // CELLS_AT_ONCE + 1):
+                rows, columns = own[part[:, 0]], part[:, 1]
+                # Unlike a matrix product, this gives equal vectors exactly equal scores.
+                scores = np.einsum("ij,ij->i", self.queries[rows], vectors[columns])
+                self.leaders.add(rows, ids[columns], scores)
+
+
+def positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each of the keys first stands among the known ones, or -1."""
     found = pc.index_in(pa.array(keys.ravel()), pa.array(known))
     return found.fill_null(-1).to_numpy().reshape(keys.shape)
 
 
-def _kth_largest(scores: np.ndarray, k: int) -> float:
-    return np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    close = np.flatnonzero(scores >= _kth_largest(scores, k))
-    return close[np.lexsort((ids[close], -scores[close]))[:k]]
+def _offsets(levels: np.ndarray) -> np.ndarray:
+    return mix(levels.astype(np.uint64)).view(np.int64)

@@ -1,26 +1,45 @@
 """Approximate search for the largest inner products, by multiprobe p-stable hashing.
 
-Vectors are dealt to shards by id, so copies of one vector cannot crowd a task. Every shard builds
-the same hash tables over its rows. Queries visit it in blocks, probe their likeliest buckets, and
-score what they find exactly; Spark then merges the shards' lists.
+Every vector is hashed once and filed in one bucket of each table. Buckets are partitioned into
+shards by their keys, and a crowded one is split over as many as it needs. A query travels only to
+the shards of the buckets that it probes, where it scores their vectors exactly; Spark then merges
+what the tables found.
 
 How selective the tables can be depends on the data. That is settled by comparing with an exact
 search for a small sample of the queries, over all vectors.
 """
 
-import math
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.frames import store, unique_documents
-from clickrank.llm.kernels.arrays import run_bounds
-from clickrank.llm.kernels.stable_hashing import Search
-
-MAX_HASHES = 24
+from clickrank.llm.frames import best_per_query, broadcast, store
+from clickrank.llm.kernels.arrays import as_matrix, run_bounds
+from clickrank.llm.kernels.probe_tuning import Trial, cost_of
+from clickrank.llm.kernels.stable_hashing import HashFamily, ProbePlan, Reranker, Routes
+from clickrank.llm.vectors import (
+    euclidean_length,
+    finite_vectors,
+    first_copies,
+    search_shards,
+    shape,
+    shard_count,
+)
+from clickrank.operators.joins import join_small
+
+logger = logging.getLogger(__name__)
+
+# The longest vector of a band is at most this many times as long as its shortest.
+BAND_RATIO = 1.25
+HASH_COUNTS = (1, 2, 3, 4, 6, 8, 10, 12, 16, 20, 24, 32)
+# A bucket is split once it would fill this share of a shard.
+PIECE_SHARE = 0.25
+FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -29,25 +48,30 @@ class SearchSettings:
 
     Attributes:
         k: Neighbours per query.
+        exact: Whether to compare every query with every vector, and not to hash at all.
         recall: Share of the sampled queries' true neighbours that the probes must reach.
-        sample_queries: Most queries in that sample. They and their neighbours leave the executors.
-        n_tables: Hash tables per shard.
-        task_cells: Components of all vectors in one shard, or in one block of queries.
+        sample_queries: Most queries in that sample. They, their neighbours and ten times as many
+            other vectors leave the executors.
+        n_tables: Hash tables, and so copies of every vector in the index.
+        probes_per_table: Most buckets that a query may probe in one table and band. A search that
+            cannot reach its recall within them fails.
+        task_cells: Components of all vectors in one task, and of all its queries.
         seed: Chooses the projections.
     """
 
     k: int = 20
+    exact: bool = False
     recall: float = 0.96
     sample_queries: int = 200
-    n_tables: int = 32
+    n_tables: int = 4
+    probes_per_table: int = 256
     task_cells: int = 1 << 22
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.k, self.sample_queries, self.n_tables, self.task_cells) < 1:
-            raise ValueError("k, sample_queries, n_tables and task_cells must be positive")
-        if not 0 < self.recall <= 1:
-            raise ValueError("recall must lie above 0 and up to 1")
+        sizes = self.k, self.sample_queries, self.n_tables, self.probes_per_table, self.task_cells
+        if min(sizes) < 1 or not 0 < self.recall <= 1:
+            raise ValueError("counts must be positive, and recall must lie above 0 and up to 1")
 
 
 def nearest_neighbours(
@@ -57,91 +81,148 @@ def nearest_neighbours(
 
     Both tables have `vec_id` and `embedding`. The score is the exact inner product in double
     precision, and ties go to the smaller id. A query never finds its own id. It gets `k` rows
-    whenever that many other vectors exist, by a full scan if its buckets hold too few.
+    whenever that many other vectors exist: if its buckets hold too few, it is compared with all
+    vectors, and the added column `exhaustive` says so.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, take no part. A
     short vector counts as padded with zeros. Ids are made unique as those of documents are.
     """
-    queries, vectors = store(_usable(queries), "queries"), _usable(vectors)
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
-    n_vectors, dimension, radius = (
-        vectors.agg(F.count("*"), longest, F.sqrt(F.max(squares))).first()
-    )
-    n_queries, query_dimension = queries.agg(F.count("*"), longest).first()
-    exact = Search(settings.k, max(dimension, query_dimension), radius or 1.0)
-    shards = _Shards(vectors, n_vectors, max(1, settings.task_cells // exact.dimension))
-
-    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_queries)
-    truth = shards.search(sample, settings.sample_queries, exact)
-    tuned = _tune(exact, settings, sample, store(truth, "true-neighbours"), vectors)
-    found = store(shards.search(queries, n_queries, tuned), "neighbours")
+    queries = store(_usable(queries), "queries")
+    n_queries, dimension = shape(queries)
+    index = VectorIndex.of(vectors, settings, dimension)
+    if settings.exact or not n_queries or not index.size:
+        return index.scan(queries, n_queries)
+    found = store(index.search(queries, index.tune(queries, n_queries)), "neighbours")
 
     served = found.where(F.col("rank") == settings.k).select("query_id")
     short = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short-queries")
     if not (n_short := short.count()):
         return found
-    return found.join(served, "query_id", "left_semi").union(shards.search(short, n_short, exact))
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    non_zero = F.exists("embedding", lambda x: x != 0)
-    return unique_documents(vectors, "vec_id", "embedding").where(finite & non_zero)
+    logger.info("%d of %d queries found too few vectors and scan them all", n_short, n_queries)
+    return found.join(served, "query_id", "left_semi").union(index.scan(short, n_short))
 
 
 @dataclass(frozen=True)
-class _Shards:
+class VectorIndex:
+    """`size` stored vectors, each with the `band` of its length, and the ways to search them."""
+
     vectors: DataFrame
-    n_vectors: int
-    task_rows: int
-
-    def search(self, queries: DataFrame, n_queries: int, search: Search) -> DataFrame:
-        """Bring each block of the queries to each shard, and merge what they find there."""
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_blocks = n_queries // self.task_rows + 1
-        n_shards = max(self.n_vectors // self.task_rows + 1, math.ceil(cores / n_blocks))
-
-        def dealt(rows: DataFrame, parts: int, stride: int, copies: int, step: int) -> DataFrame:
-            first = (F.pmod(F.xxhash64("vec_id"), F.lit(parts)) * stride).cast("int")
-            tasks = F.explode(F.sequence(first, first + (copies - 1) * step, F.lit(step)))
-            rows = rows.select("vec_id", "embedding", tasks.alias("task"))
-            return rows.repartitionById(n_blocks * n_shards, "task")
-
-        def nearest(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return search.nearest(block, shard)
-
-        blocks = dealt(queries, n_blocks, n_shards, n_shards, 1).groupBy("task")
-        shards = dealt(self.vectors, n_shards, 1, n_blocks, n_shards).groupBy("task")
-        rank = F.row_number().over(
-            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        )
-        return (
-            blocks.cogroup(shards)
-            .applyInArrow(nearest, "query_id long, vec_id long, score double")
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= search.k)
+    size: int
+    dimension: int
+    settings: SearchSettings
+
+    @classmethod
+    def of(cls, vectors: DataFrame, settings: SearchSettings, dimension: int = 1) -> "VectorIndex":
+        """Prepare the vectors for queries of up to `dimension` components, or as many as theirs."""
+        band = F.round(F.log(BAND_RATIO, euclidean_length())).cast("int")
+        kept = first_copies(_usable(vectors), settings.k + 1)
+        stored = store(kept.withColumn("band", band), "vectors")
+        size, widest = shape(stored)
+        return cls(stored, size, max(dimension, widest), settings)
+
+    def tune(self, queries: DataFrame, n_queries: int) -> ProbePlan:
+        """The cheapest plan that reaches the recall on a sample of the queries."""
+        settings, trial = self.settings, self._trial(queries, n_queries)
+        if trial is None:
+            return ProbePlan.exhaustive(self.dimension)
+        sizes = settings.probes_per_table, settings.seed
+        families = (HashFamily(self.dimension, settings.n_tables, n, *sizes) for n in HASH_COUNTS)
+        plans = [plan for family in families if (plan := trial.plan(family, settings.recall))]
+        if not plans:
+            raise ValueError("The recall is out of reach: raise probes_per_table or set exact")
+        plan = min(plans, key=cost_of)
+        logger.info("A query probes %d buckets of %d entries", sum(plan.n_probes), plan.candidates)
+        return plan
+
+    def search(self, queries: DataFrame, plan: ProbePlan, exhaustive: bool = False) -> DataFrame:
+        """Each query's best vectors in the buckets that the plan has it probe."""
+        spark, dimension, wanted = queries.sparkSession, self.dimension, self.settings.k + 1
+        entries, routes = self._filed(plan)
+        shared = broadcast(spark, routes)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return shared.value.visits(batches, plan)
+
+        def rerank(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+            reranker = Reranker(visitors, dimension, wanted)
+            reranker.show_buckets(visitors["keys"], shard)
+            return pa.table(reranker.found())
+
+        # Spread out first, because each row is about to become as many as the shards that it visits.
+        spread = queries.repartition(routes.n_shards, "vec_id")
+        visits = spread.mapInArrow(route, f"{queries.schema.toDDL()}, keys array<long>, shard int")
+        found = search_shards(store(visits, "visits"), entries, self._task_rows, rerank, FOUND)
+        merged = found.repartition("query_id").groupBy("query_id", "vec_id")
+        return self._ranked(merged.agg(F.max("score").alias("score")), exhaustive)
+
+    def scan(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        """The exact result. Queries that fit one task are broadcast, and then no vector moves."""
+        if n_queries > self._task_rows:
+            return self.search(queries, ProbePlan.exhaustive(self.dimension), exhaustive=True)
+        shared = broadcast(queries.sparkSession, queries.toArrow())
+        dimension, wanted = self.dimension, self.settings.k + 1
+
+        def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reranker = Reranker(shared.value, dimension, wanted)
+            for batch in filter(len, batches):
+                reranker.show_all(batch)
+            yield reranker.found()
+
+        return self._ranked(self.vectors.mapInArrow(rerank, FOUND), exhaustive=True)
+
+    @property
+    def _task_rows(self) -> int:
+        return max(1, self.settings.task_cells // self.dimension)
+
+    def _ranked(self, found: DataFrame, exhaustive: bool) -> DataFrame:
+        others = found.where("query_id != vec_id")
+        ranked = best_per_query(others, "query_id", "vec_id", self.settings.k)
+        return ranked.withColumn("exhaustive", F.lit(exhaustive))
+
+    def _filed(self, plan: ProbePlan) -> tuple[DataFrame, Routes]:
+        """A row per vector and table with its `key` and `shard`, and the way to those shards."""
+        n_entries = self.size * len(plan.family.origins)
+        n_shards = shard_count(self.vectors.sparkSession, n_entries, self._task_rows)
+
+        @F.arrow_udf("array<long>")
+        def keys_of(embeddings: pa.Array, bands: pa.Array) -> pa.Array:
+            return plan.filing_keys(embeddings, bands)
+
+        keys = F.array_distinct(keys_of("embedding", "band")).alias("keys")
+        hashed = store(self.vectors.select("vec_id", "embedding", keys), "hashed")
+        entries = hashed.select("vec_id", "embedding", F.explode("keys").alias("key"))
+        # Crowded buckets are at most 1 / PIECE_SHARE per shard, which bounds their list.
+        needed = F.ceil(F.count("*") * (n_shards / PIECE_SHARE / max(n_entries, 1)))
+        pieces = entries.groupBy("key").agg(F.least(needed, F.lit(n_shards)).alias("pieces"))
+        crowded = store(pieces.where(F.col("pieces") > 1), "crowded")
+        piece = F.pmod(F.xxhash64("vec_id"), F.coalesce("pieces", F.lit(1)))
+        shard = ((F.pmod("key", F.lit(n_shards)) + piece) % n_shards).cast("int")
+        filed = join_small(entries, crowded, "key", "left").withColumn("shard", shard)
+        listed = (column.to_numpy() for column in crowded.toArrow().columns)
+        return filed.drop("pieces"), Routes(n_shards, *listed)
+
+    def _trial(self, queries: DataFrame, n_queries: int) -> Trial | None:
+        """What tuning needs; None if no sampled query has a vector to find."""
+
+        def drawn(rows: DataFrame, n_rows: int, count: int) -> DataFrame:
+            early = F.pmod(F.xxhash64("vec_id"), F.lit(n_rows)) < 2 * count + 20
+            return rows.where(early).orderBy(F.xxhash64("vec_id"), "vec_id").limit(count)
+
+        count = min(self.settings.sample_queries, n_queries)
+        sample = store(drawn(queries, n_queries, count), "sampled-queries")
+        truth = store(self.scan(sample, count), "true-neighbours")
+        pairs = truth.join(self.vectors, "vec_id").join(sample.toDF("query_id", "query"), "query_id")
+        if not (pairs := pairs.toArrow().sort_by("query_id")):
+            return None
+        others = drawn(self.vectors, self.size, 10 * self.settings.sample_queries).toArrow()
+        bounds = run_bounds(pairs["query_id"].to_numpy())
+        asked, neighbours, others = (
+            as_matrix(lists, self.dimension, np.float64)
+            for lists in (pairs["query"].take(bounds[:-1]), pairs["embedding"], others["embedding"])
         )
+        band_sizes = dict(self.vectors.groupBy("band").count().collect())
+        return Trial(asked, bounds, neighbours, pairs["band"].to_numpy(), others, band_sizes)
 
 
-def _tune(
-    exact: Search, settings: SearchSettings, sample: DataFrame, truth: DataFrame, vectors: DataFrame
-) -> Search:
-    """The most hashes per table, then the fewest probes, that reach the recall on the sample."""
-    pairs = truth.join(vectors, "vec_id").join(sample.toDF("query_id", "query"), "query_id")
-    pairs = pairs.toArrow().sort_by("query_id")
-    if not len(pairs):
-        return exact
-    queries, neighbours = exact.matrix(pairs["query"]), exact.matrix(pairs["embedding"])
-    bounds = run_bounds(pairs["query_id"].to_numpy())
-    for n_hashes in range(MAX_HASHES, 0, -2):
-        search = exact._replace(n_tables=settings.n_tables, n_hashes=n_hashes, seed=settings.seed)
-        family = search.family()
-        needed = [
-            family.probes_needed(queries[a], neighbours[a:b]) for a, b in zip(bounds, bounds[1:])
-        ]
-        enough = np.sort(np.concatenate(needed))[math.ceil(settings.recall * len(pairs)) - 1]
-        if enough < math.inf:
-            return search._replace(n_probes=max(int(enough), settings.n_tables))
-    return exact
+def _usable(vectors: DataFrame) -> DataFrame:
+    return finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))

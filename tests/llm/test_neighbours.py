@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.llm import queries
-from clickrank.llm.kernels.stable_hashing import HashFamily, Search, ShardIndex, perturbations
+from clickrank.llm import neighbours, queries
+from clickrank.llm.kernels.stable_hashing import HashFamily, Reranker, perturbations
 from clickrank.llm.neighbours import SearchSettings, nearest_neighbours
 from tests.llm.corpus import stored, table
 
@@ -24,12 +24,12 @@ def clustered(n_vectors, spread):
     ).astype("f")
 
 
-def recall(found, vectors, k):
+def recall(found, vectors, k, every=20):
     """The share of true neighbours that were found, once the lists have been checked."""
     lists, vectors, hits = defaultdict(list), np.array(vectors, float), 0
     for row in sorted(found.collect()):
         lists[row.query_id].append(row)
-    assert list(lists) == list(range(0, len(vectors), 20))
+    assert list(lists) == list(range(0, len(vectors), every))
     for query_id, rows in lists.items():
         scores = (vectors * vectors[query_id]).sum(axis=1)
         scores[query_id] = -math.inf
@@ -43,7 +43,7 @@ def recall(found, vectors, k):
 
 
 def test_probes_start_at_home_and_never_cross_both_edges_of_a_slot():
-    sets = perturbations(6)
+    sets = perturbations(6, 48)
     assert [list(np.flatnonzero(edges)) for edges in sets[:5]] == [[], [0], [1], [0, 1], [2]]
     assert not (sets & sets[:, ::-1]).any() and len(np.unique(sets, axis=0)) == len(sets)
 
@@ -51,12 +51,11 @@ def test_probes_start_at_home_and_never_cross_both_edges_of_a_slot():
 def test_more_probes_find_more_of_a_cluster_and_still_skip_most_vectors():
     vectors = clustered(4000, 0.5).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, nearest = (
-        ShardIndex(HashFamily(24, 1.0, 4, 16, 0), vectors), np.argsort(-vectors[:50] @ vectors.T)
-    )
+    family, nearest = HashFamily(24, 4, 16, 48, 0), np.argsort(-vectors[:50] @ vectors.T)
+    keys, probes = family.bucket_keys(vectors), family.probes(vectors[:50])
 
     def share_found_and_read(n_probes):
-        found = [index.members(*buckets) for buckets in zip(*index.locate(vectors[:50], n_probes))]
+        found = [np.flatnonzero(np.isin(keys, own[:n_probes]).any(axis=1)) for own in probes]
         hits = [np.isin(best[:20], rows) for best, rows in zip(nearest, found)]
         return np.mean(hits), np.mean([len(rows) for rows in found]) / len(vectors)
 
@@ -69,7 +68,9 @@ def test_vectors_that_single_precision_cannot_tell_apart_are_ranked_exactly(scal
     chance = np.random.default_rng(0)
     vectors = (chance.normal(size=48) + 1e-7 * chance.normal(size=(500, 48))) * scale
     rows = pa.table({"vec_id": range(500), "embedding": list(vectors)})
-    found = Search(10, 48, np.linalg.norm(vectors, axis=1).max()).nearest(rows.slice(0, 1), rows)
+    reranker = Reranker(rows.slice(0, 1), 48, 10)
+    reranker.show_all(rows.slice(1))
+    found = reranker.found()
     assert found["vec_id"].to_pylist() == list(np.argsort(-vectors[1:] @ vectors[0])[:10] + 1)
 
 
@@ -86,14 +87,47 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_vectors_equal(spark, tas
     assert recall(found, vectors, 10) >= 0.95
 
 
+def test_work_on_clusters_grows_in_proportion_and_one_long_vector_adds_little(spark, monkeypatch):
+    measured, search_shards = [], neighbours.search_shards
+
+    def measuring(visits, entries, *rest):
+        probes = visits.select(F.explode("keys").alias("key"))
+        measured.append((probes.count() + entries.count(), probes.join(entries, "key").count()))
+        return search_shards(visits, entries, *rest)
+
+    monkeypatch.setattr(neighbours, "search_shards", measuring)
+    small, large = clustered(3000, 0.2), clustered(12_000, 0.2)
+    stretched = small * np.where(np.arange(3000) == 7, 10, 1).astype("f")[:, None]
+    for vectors in small, large, stretched:
+        # Tuning sees at most a sixth of the queries, and the shards multiply with the table.
+        rows = embeddings(spark, enumerate(vectors))
+        settings = SearchSettings(10, sample_queries=100, task_cells=24 * 750)
+        found = nearest_neighbours(rows.where("vec_id % 5 = 0"), rows, settings)
+        assert recall(found, vectors, 10, every=5) >= 0.92
+        assert found.where("exhaustive").count() < len(vectors) / 20
+    (moved, read), (moved_of_large, _), (_, read_of_stretched) = measured
+    assert moved_of_large < 5 * moved and read_of_stretched < 2 * read < 0.3 * 600 * 3000
+
+
+def test_an_unreachable_recall_fails_and_the_exact_setting_finds_everything(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 24)).astype("f")
+    rows = embeddings(spark, enumerate(vectors))
+    asked = rows.where("vec_id % 20 = 0")
+    with pytest.raises(ValueError, match="probes_per_table or set exact"):
+        nearest_neighbours(asked, rows, SearchSettings(recall=1, n_tables=1, probes_per_table=1))
+    found = nearest_neighbours(asked, rows, SearchSettings(exact=True, task_cells=24 * 20))
+    assert recall(found, vectors, 20) == 1
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     usable = [(10, [1, 0]), (10, [1, 0]), (11, [2]), (12, [2, 5]), (13, [-1, 0]), (None, [9, 9])]
     rows = embeddings(spark, [*enumerate(unusable), *usable]).withColumns(
-        {"task": F.lit(1), "score": F.lit(1)}
+        {"shard": F.lit(1), "band": F.lit(1), "score": F.lit(1)}
     )
     found = nearest_neighbours(rows.where("vec_id <= 10"), rows)
-    assert sorted(map(tuple, found.collect())) == [(10, 1, 11, 2), (10, 2, 12, 2), (10, 3, 13, -1)]
+    expected = [(10, 1, 11, 2, True), (10, 2, 12, 2, True), (10, 3, 13, -1, True)]
+    assert sorted(map(tuple, found.collect())) == expected
     assert nearest_neighbours(rows.limit(0), rows).collect() == []
     assert nearest_neighbours(rows, rows.limit(0)).collect() == []
 
