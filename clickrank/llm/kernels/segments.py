@@ -13,8 +13,8 @@ from clickrank.llm.kernels.words import plain_words
 
 # Lengths of the word beginnings that let evidence carry over to other forms of a word.
 STEM_BYTES = (4, 5, 6, 7)
-# What each word without evidence takes from a passage's score.
-WORD_COST = 0.02
+# The log-odds that a word must exceed to add to a passage. One never seen has log-odds of 0.
+MARGIN = 1.5
 
 
 class Segment(NamedTuple):
@@ -67,7 +67,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 
 class Lexicon(NamedTuple):
-    """Tokens, and the evidence in each. A word counts with its strongest token."""
+    """Tokens with their log-odds less the margin. A word counts with its highest known token."""
 
     tokens: KeySet
     scores: np.ndarray
@@ -75,11 +75,12 @@ class Lexicon(NamedTuple):
     def segments(self, texts: pa.Array) -> Iterator[tuple[int, list[Segment]]]:
         """Each text's number of words and its maximal segments."""
         tokens, bounds = word_tokens(texts)
-        scores = np.zeros(tokens.shape[1])
-        for variant in tokens:
-            words, known = self.tokens.matches(variant)
-            scores[words] = np.maximum(scores[words], self.scores[known])
-        scores[scores == 0] = -WORD_COST
+        distinct, codes = np.unique(tokens, return_inverse=True)
+        seen, known = self.tokens.matches(distinct)
+        scores = np.full(len(distinct), -np.inf)
+        scores[seen] = self.scores[known]
+        scores = scores[codes].reshape(tokens.shape).max(axis=0)
+        scores[scores == -np.inf] = -MARGIN
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield stop - start, maximal_segments(scores[start:stop])
 

@@ -1,9 +1,10 @@
 """Finding toxic passages, and scoring documents by how unlikely those are in clean text.
 
 Tokens get log-odds from labelled documents, under a Dirichlet prior that pulls rare ones to zero.
-Other words cost a little, so a running sum drifts down in clean text, and toxic passages are its
-maximal-scoring segments. A short outburst in a long text is therefore not averaged away. An
-extreme-value law for clean texts turns segment scores into p-values and a document's probability.
+Every word adds its own log-odds, less a margin, to a running sum. That falls in ordinary text, and
+faster over words typical of clean text; toxic passages are its maximal-scoring segments. A short
+outburst in a long text is therefore not averaged away. An extreme-value law for clean texts turns
+segment scores into p-values and a document's probability.
 """
 
 from collections.abc import Iterator
@@ -16,17 +17,14 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.frames import bounded_sample, broadcast, digest, store, with_fields
 from clickrank.llm.kernels.arrays import KeySet, steps
-from clickrank.llm.kernels.segments import Calibration, Lexicon, calibrate, distinct_tokens
+from clickrank.llm.kernels.segments import MARGIN, Calibration, Lexicon, calibrate, distinct_tokens
 
 # Calibration must see texts that their lexicon has not. View `v` of the examples leaves out fold
 # `v`; the last view leaves out nothing and gives the final lexicon.
 FOLDS = 4
 VIEWS = range(FOLDS + 1)
-# Weight of the prior, in documents, and the log-odds that a token must exceed to be evidence.
+# Weight of the prior, in documents.
 PRIOR_DOCUMENTS = 2.0
-MARGIN = 1.5
-# The strongest tokens are broadcast, 28 MB at most; a sample of the default size has far fewer.
-MAX_TOKENS = 1 << 20
 PASSAGES = "array<struct<start_word: int, end_word: int, log_odds: double, p_value: double>>"
 
 
@@ -38,13 +36,20 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 64 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    max_bytes: int = 64 << 20,
+    max_tokens: int = 1 << 22,
 ) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic as 0 or 1). Only texts are inputs of the model.
 
     The fit reads a sample of at most `max_examples` labelled documents and `max_bytes` of text.
     Other labels, and those without a document, are ignored. Equal texts count once, as toxic if
     any label says so. With nothing to learn from, the model gives every text a score of 0.
+
+    Every token of the sample is kept and broadcast, at 28 bytes each. If they are more than
+    `max_tokens`, the fit fails rather than drop any.
     """
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
@@ -64,16 +69,16 @@ def fit_toxicity(
         return ToxicityModel(Lexicon(KeySet(np.zeros(0, np.uint64)), np.zeros(0)), Calibration())
     share = min(max(share, 1e-6), 1 - 1e-6)
 
-    counts = store(_document_counts(examples).where(F.array_max(_evidence(share)) > 0), "tokens")
-    credits = _credits(examples, _lexicons(counts, share))
-    lexicons = _lexicons(credits.join(counts.drop("toxic"), "token"), share)
+    counts = store(_document_counts(examples), "tokens")
+    if (n_tokens := counts.count()) > max_tokens:
+        raise ValueError(f"The sample has {n_tokens} tokens: raise max_tokens or lower max_bytes")
+    suspects = _lexicons(counts.where(F.array_max(_evidence(share)) > 0), share)
+    credited = counts.join(_credits(examples, suspects), "token", "left")
+    lexicons = _lexicons(credited.withColumn("toxic", F.coalesce("credit", "toxic")), share)
     held_out = _held_out_segments(examples, lexicons).toArrow()
     n_words, toxic = (held_out[name].to_numpy() for name in ("n_words", "toxic"))
-    final = lexicons.scores[:, FOLDS]
-    return ToxicityModel(
-        Lexicon(KeySet(lexicons.tokens.keys[final > 0]), final[final > 0]),
-        calibrate(n_words, held_out["scores"].to_pylist(), toxic),
-    )
+    final = lexicons._replace(scores=lexicons.scores[:, FOLDS].copy())
+    return ToxicityModel(final, calibrate(n_words, held_out["scores"].to_pylist(), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0.05) -> DataFrame:
@@ -147,21 +152,15 @@ def _document_counts(examples: DataFrame) -> DataFrame:
 
 def _lexicons(counts: DataFrame, share: float) -> Lexicon:
     """The lexicons of all views as one, with a column of scores for each."""
-    strongest = (
-        counts.select("token", _evidence(share).cast("array<float>").alias("scores"))
-        .where(F.array_max("scores") > 0)
-        .orderBy(F.array_max("scores").desc(), "token")
-        .limit(MAX_TOKENS)
-        .toArrow()
-    )
-    tokens = strongest["token"].to_numpy().view(np.uint64)
-    scores = strongest["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(VIEWS))
+    rated = counts.select("token", _evidence(share).cast("array<float>").alias("scores")).toArrow()
+    tokens = rated["token"].to_numpy().view(np.uint64)
+    scores = rated["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(VIEWS))
     order = np.argsort(tokens)
     return Lexicon(KeySet(tokens[order]), scores[order])
 
 
 def _credits(examples: DataFrame, lexicons: Lexicon) -> DataFrame:
-    """Recount `toxic`, giving a token less of a document the stronger that one's best token is.
+    """Recount `toxic` as `credit`: a token gets less of a document the stronger its best token is.
 
     A label covers a whole text, so its harmless rare words would otherwise share the blame.
     """
@@ -184,7 +183,7 @@ def _credits(examples: DataFrame, lexicons: Lexicon) -> DataFrame:
 
     schema = ", ".join(["token long", *(f"{name} double" for name in names)])
     credited = examples.where("toxic").mapInArrow(credit, schema)
-    return credited.groupBy("token").agg(F.array(*map(F.sum, names)).alias("toxic"))
+    return credited.groupBy("token").agg(F.array(*map(F.sum, names)).alias("credit"))
 
 
 def _held_out_segments(examples: DataFrame, lexicons: Lexicon) -> DataFrame:

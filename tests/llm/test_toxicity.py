@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clickrank.llm import queries
-from clickrank.llm.kernels.segments import calibrate, maximal_segments
+from clickrank.llm.kernels.segments import MARGIN, calibrate, maximal_segments, word_tokens
 from clickrank.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -85,6 +86,45 @@ def test_each_outburst_in_a_long_text_is_a_passage(spark, trained):
     assert row.toxicity > 0.5
 
 
+def test_outbursts_fifty_clean_words_apart_are_two_tight_passages(spark, trained):
+    outburst = " ".join(INSULTS[:3])
+    docs = documents(spark, [f"{outburst} {prose(random.Random(5), 50)} {outburst}"])
+    assert [own[:2] for own in score_toxicity(docs, trained[2]).first().passages] == [(0, 3), (53, 56)]
+
+
+def test_scores_equal_counting_tokens_and_trying_every_passage(spark):
+    # Words this short are their own only tokens.
+    chance, clean = random.Random(3), [a + b for a in "abcd" for b in "aeiou"]
+    texts = [chance.choices(clean, k=12) + ["zx", "qq"][: n % 4 * (n % 4 < 3)] for n in range(120)]
+    truth = [int("zx" in words) for words in texts]
+    docs = documents(spark, map(" ".join, texts))
+    lexicon, law = model = fit_toxicity(docs, labels(spark, list(enumerate(truth))))
+
+    share = sum(len(words) * bad for words, bad in zip(texts, truth)) / sum(map(len, texts))
+    toxic = [set(words) for words, bad in zip(texts, truth) if bad]
+
+    def log_odds(word, in_toxic):
+        in_clean = sum(word in words for words, bad in zip(texts, truth) if not bad)
+        return math.log((1 + in_toxic / 0.25) / (1 + in_clean * share / (1 - share) / 0.25))
+
+    first = {word: log_odds(word, sum(word in own for own in toxic)) for word in [*clean, "zx", "qq"]}
+    credit = sum(math.exp(first["qq"] - first["zx"]) for own in toxic if "qq" in own)
+    expected = {word: x - MARGIN for word, x in (first | {"qq": log_odds("qq", credit)}).items()}
+    _, known = lexicon.tokens.matches(word_tokens(pa.array(list(expected)))[0][0])
+    assert lexicon.scores[known] == pytest.approx(list(expected.values()), abs=1e-5)
+    assert min(expected.values()) < -MARGIN
+
+    words = "ba zx da qq new ce ce bo bi du aa qq".split()
+    segments = by_recursion([expected.get(word, -MARGIN) for word in words], 0, len(words))
+    row = score_toxicity(documents(spark, [" ".join(words)]), model, max_p_value=1).first()
+    assert np.array(row.passages)[:, :3] == pytest.approx(np.array(segments), abs=1e-4)
+    expected_counts = [len(words) * law.rate * math.exp(-law.decay * own[2]) for own in segments]
+    surprise = math.log1p(sum(math.log1p(1 / count) for count in expected_counts))
+    assert row.toxicity == pytest.approx(1 / (1 + math.exp(-law.intercept - law.slope * surprise)))
+    with pytest.raises(ValueError, match="22 tokens: raise max_tokens"):
+        fit_toxicity(docs, labels(spark, list(enumerate(truth))), max_tokens=21)
+
+
 def test_odd_rows(spark, trained):
     docs = odd_documents(spark)
     rows = score_toxicity(docs, trained[2]).collect()
