@@ -1,9 +1,10 @@
 """Finding license names and notices in documents, by an exact set-similarity join. Spark SQL only.
 
-A token is a pair of neighbouring words. Texts are cut into overlapping blocks, and a block matches
-a template if it holds enough of the template's tokens. Tokens are ordered by their frequency in the
-corpus, rarest first. A match must then share a token of both sets' prefixes, and the sets' lengths
-and that token's positions rule out most other candidates before anything is intersected.
+A token is a pair of neighbouring words, and a stretch of text matches a template if it holds enough
+of the template's tokens. Templates are banded by length, and for each band the texts are cut into
+overlapping blocks of its own width. Tokens are ordered by their frequency in the corpus, rarest
+first. A block with a match must then share a token of both sets' prefixes, and the sets' lengths and
+that token's positions rule out most other candidates before anything is intersected.
 
 The texts are read once. Only the tokens that some template has ever leave that scan.
 """
@@ -21,6 +22,9 @@ from clickrank.operators.literals import constant_table
 from clickrank.operators.ordering import number_rows
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Band `b` has the templates whose stretch is at most 2^b tokens long.
+MAX_BANDS = 32
+MATCH = ("start_word", "end_word", "label", "containment")
 
 
 def scan_licenses(
@@ -33,15 +37,20 @@ def scan_licenses(
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z lowered, numbered from
     0. `names` maps phrases to labels. `templates` (label, text) default to the standard notices;
-    those with a null or under two words are ignored. With `w` words in the longest template, a
-    block starts at every multiple of `w` and spans `2w` tokens, so no notice is cut in two.
+    those with a null or under two words are ignored. Texts of any length are scanned whole.
+
+    A match starts at one of a template's tokens, and has `percent` of its distinct tokens within
+    the template's own length plus the remaining percent. It ends with the last token that adds to
+    those. Its fit is the tokens found over those of the template plus any foreign ones in it. Where
+    matches overlap, one gives way to any of better fit, or of the same and longer, so a notice is
+    not also reported as the similar notice of another license.
 
     | Column | Meaning |
     | --- | --- |
     | n_words | 0 for a null text |
     | n_named, first_word, last_word | Places where a phrase starts; the first and last, or null |
     | named_labels | The labels of those phrases, sorted |
-    | matches | (start_word, label, containment) of each block with `percent` of a template |
+    | matches | (start_word, end_word, label, containment) of each match, sorted |
     | labels | The labels of phrases and matches, sorted |
     | score | The best containment; 1 if a phrase is present, 0 if nothing is |
     """
@@ -54,7 +63,7 @@ def scan_licenses(
     usable = usable.select(F.xxhash64("label", "words").alias("template"), "label", "words")
     tokens = _with_tokens(usable).select("template", "label", "at", "token").dropna()
     tokens = store(tokens, "template-tokens")
-    n_tokens, last_pair = tokens.agg(F.count("*"), F.coalesce(F.max("at"), F.lit(0))).first()
+    n_tokens = tokens.count()
 
     vocabulary = store(tokens.select("token").distinct(), "template-vocabulary")
     docs = unique_documents(docs.select("doc_id", "text"))
@@ -63,16 +72,8 @@ def scan_licenses(
     frequencies = hits.select("token").union(vocabulary).groupBy("token").count()
     ranks = store(number_rows(frequencies, ["count", "token"], "rank", n_tokens), "token-ranks")
 
-    stride = last_pair + 2
-    own = whole_division(F.col("at"), stride)
-    blocks = join_small(hits, ranks, "token", "inner")
-    blocks = blocks.withColumn("block", F.explode(integers(F.greatest(own - 1, F.lit(0)), own + 1)))
-    blocks = blocks.groupBy("doc_id", (F.col("block") * stride).alias("start_word"))
-    in_order = F.sort_array(F.collect_set("rank"))
-    sets = join_small(tokens, ranks, "token", "inner").groupBy("template", "label")
-    matches = _contained(
-        sets.agg(in_order.alias("wanted")), blocks.agg(in_order.alias("held")), percent
-    )
+    sets = store(_template_sets(join_small(tokens, ranks, "token", "inner"), percent), "templates")
+    matches = _unbeaten(_stretches(_contained(sets, _blocks(hits, ranks, sets))), sets)
     return _report(found.where(F.col("summary").isNotNull()).select("doc_id", "summary.*"), matches)
 
 
@@ -128,30 +129,109 @@ def _named(names: Mapping[str, str]) -> Column:
     return F.concat(nowhere, *[places(phrase, label) for phrase, label in phrases if phrase])
 
 
-def _contained(templates: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """The blocks whose `held` ranks include `percent` of a template's `wanted` ones."""
-    needed, n_held = F.col("needed"), F.size("held")
-    templates = templates.withColumn("needed", whole_division(F.size("wanted") * percent + 99, 100))
-    prefix = F.slice("wanted", 1, (F.size("wanted") - needed + 1).cast("int"))
-    index = store(templates.withColumn("rank", F.explode(prefix)), "template-index")
-    least = index.agg(F.coalesce(F.min(needed), F.lit(1))).first()[0]
+def _template_sets(tokens: DataFrame, percent: int) -> DataFrame:
+    """Per template: the `reach` of a match, its `band`, its `wanted` keys and how many are `needed`.
 
-    probes = blocks.where(n_held >= least).select(
-        "*", F.posexplode(F.slice("held", 1, n_held - least + 1)).alias("position", "rank")
+    A key is a token's rank within one band, so a single join serves all bands.
+    """
+    length = F.max("at") + 1
+    reach = whole_division(length * (200 - percent), 100).cast("int")
+    keys = F.transform("ranks", lambda rank: rank * MAX_BANDS + F.col("band"))
+    return (
+        tokens.groupBy("template", "label")
+        .agg(reach.alias("reach"), F.sort_array(F.collect_set("rank")).alias("ranks"))
+        .withColumn("band", F.length(F.bin(F.col("reach") - 1)))
+        .select("label", "reach", "band", keys.alias("wanted"))
+        .withColumn("needed", whole_division(F.size("wanted") * percent + 99, 100).cast("int"))
+    )
+
+
+def _blocks(hits: DataFrame, ranks: DataFrame, templates: DataFrame) -> DataFrame:
+    """The `places` and `held` keys of the blocks that have the `least` that their band needs.
+
+    Block `n` of band `b` has the tokens from n * 2^b to (n + 2) * 2^b, and so the whole of every
+    match that starts in its first half.
+    """
+    bands = templates.groupBy("band").agg(F.min("needed").alias("least"))
+    keys = templates.select("band", F.explode("wanted").alias("key")).distinct().join(bands, "band")
+    keys = keys.join(ranks, F.col("rank") == whole_division(F.col("key"), MAX_BANDS))
+    keys = store(keys.select("token", "band", "key", "least"), "band-keys")
+    own = F.expr("shiftright(at, band)")
+    return (
+        join_small(hits, keys, "token", "inner")
+        .withColumn("block", F.explode(integers(F.greatest(own - 1, F.lit(0)), own + 1)))
+        .groupBy("doc_id", "band", "least", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "key"))).alias("places"))
+        .withColumn("held", F.sort_array(F.array_distinct("places.key")))
+        .where(F.size("held") >= F.col("least"))
+    )
+
+
+def _contained(templates: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of a block and a template of which it holds the `needed` number of keys."""
+    needed, n_held = F.col("needed"), F.size("held")
+    prefix = F.slice("wanted", 1, F.size("wanted") - needed + 1)
+    index = store(templates.withColumn("key", F.explode(prefix)).drop("band"), "template-index")
+    probes = blocks.select(
+        "*", F.posexplode(F.slice("held", 1, n_held - F.col("least") + 1)).alias("position", "key")
     )
     common = F.array_intersect("held", "wanted")
     within_reach = n_held - F.col("position") >= needed
-    containment = (F.size(common) / F.size("wanted")).alias("containment")
-    # A pair may meet on several tokens, and counts only where it meets on its first.
+    # A pair may meet on several keys, and counts only where it meets on its first.
+    return join_small(probes, index, "key", "inner").where(
+        within_reach & (F.array_min(common) == F.col("key")) & (F.size(common) >= needed)
+    )
+
+
+def _stretches(candidates: DataFrame) -> DataFrame:
+    """The matches that start in the first half of each candidate's block."""
+    start, keys = F.col("start_word"), F.col("inside.key")
+    own = F.filter("places", lambda place: F.array_contains("wanted", place["key"]))
+    inside = F.filter("own", lambda place: place["at"].between(start, start + F.col("reach") - 1))
+    last_new = F.array_position(keys, F.element_at(F.array_distinct(keys), -1)).cast("int")
+    foreign = F.col("end_word") - start - 1 - last_new
+    # Exploding a one-element array keeps the optimizer from filtering anew for each use.
+    return (
+        candidates.withColumn("own", F.explode(F.array(own)))
+        .withColumn("start_word", F.explode("own.at"))
+        .where("shiftright(start_word, band) = block")
+        .withColumn("inside", F.explode(F.array(inside)))
+        .withColumn("found", F.size(F.array_distinct(keys)))
+        .where(F.col("found") >= F.col("needed"))
+        .withColumn("end_word", F.element_at("inside.at", last_new) + 2)
+        .withColumn("containment", F.col("found") / F.size("wanted"))
+        .withColumn("fit", F.col("found") / (F.size("wanted") + foreign))
+        .select("doc_id", *MATCH, "fit")
+    )
+
+
+def _unbeaten(matches: DataFrame, templates: DataFrame) -> DataFrame:
+    """The matches that no better one overlaps. They are compared in cells as wide as the widest."""
+    widest = templates.agg(F.max("band")).first()[0] or 0
+    first, last = F.shiftright("start_word", widest), F.shiftright(F.col("end_word") - 1, widest)
+    own = F.col("match")
+
+    def merit(match: Column) -> Column:
+        return F.array(match["fit"], match["end_word"] - match["start_word"])
+
+    def beats(rival: Column) -> Column:
+        overlaps = (rival["start_word"] < own["end_word"]) & (own["start_word"] < rival["end_word"])
+        return overlaps & (merit(rival) > merit(own))
+
     return (
-        join_small(probes, index, "rank", "inner")
-        .where(within_reach & (F.array_min(common) == F.col("rank")) & (F.size(common) >= needed))
-        .select("doc_id", "start_word", "label", containment)
+        matches.withColumn("cell", F.explode(F.sequence(first, last)))
+        .groupBy("doc_id", "cell")
+        .agg(F.collect_set(F.struct(*MATCH, "fit")).alias("rivals"))
+        .withColumn("match", F.explode("rivals"))
+        .groupBy("doc_id", "match")
+        .agg(F.bool_or(F.exists("rivals", beats)).alias("beaten"))
+        .where(~F.col("beaten"))
+        .select("doc_id", "match.*")
     )
 
 
 def _report(summaries: DataFrame, matches: DataFrame) -> DataFrame:
-    match = F.struct("start_word", "label", "containment")
+    match = F.struct(*MATCH)
     matches = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("matches"))
     n_named = F.size("named").cast("long")
     score = F.greatest(F.array_max("matches.containment"), (n_named > 0).cast("double"))

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from clickrank.llm import queries
+from clickrank.llm.license_texts import GNU_NOTICE, PERMISSIVE_NOTICES
 from clickrank.llm.licenses import scan_licenses
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -21,8 +22,26 @@ def templates(spark, rows):
     return table(spark, rows, label=pa.string(), text=pa.string())
 
 
+def brute_force(words, notices, percent):
+    pairs, matches = list(zip(words, words[1:])), []
+    for label, notice in notices.items():
+        wanted, reach = set(zip(notice, notice[1:])), (len(notice) - 1) * (200 - percent) // 100
+        for start, pair in enumerate(pairs):
+            common = wanted & set(pairs[start : start + reach])
+            if pair in wanted and 100 * len(common) >= percent * len(wanted):
+                end = max(pairs.index(own, start) for own in common) + 2
+                foreign = sum(own not in wanted for own in pairs[start : end - 1])
+                merit = len(common) / (len(wanted) + foreign), end - start
+                matches.append((start, end, label, len(common) / len(wanted), merit))
+
+    def beats(a, b):
+        return a[0] < b[1] and b[0] < a[1] and a[4] > b[4]
+
+    return sorted(own[:4] for own in matches if not any(beats(rival, own) for rival in matches))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
-def test_matches_equal_those_of_every_block_with_every_template(spark, percent):
+def test_matches_equal_those_of_every_stretch_with_every_template(spark, percent):
     chance, alphabet = random.Random(percent), list("abcdefghijkl")
     notices = {
         f"t{n}": chance.choices(alphabet, k=size) for n, size in enumerate((4, 5, 9, 9, 16, 20))
@@ -36,14 +55,26 @@ def test_matches_equal_those_of_every_block_with_every_template(spark, percent):
     docs = documents(spark, map(" ".join, texts))
     found = by_id(scan_licenses(docs, templates(spark, rows * 2 + unusable), percent))
     for doc_id, words in enumerate(texts):
-        pairs, expected = list(zip(words, words[1:])), []
-        for start in range(0, len(pairs), 20):
-            for label, notice in notices.items():
-                wanted = set(zip(notice, notice[1:]))
-                common = len(wanted & set(pairs[start : start + 40]))
-                if 100 * common >= percent * len(wanted):
-                    expected.append((start, label, common / len(wanted)))
-        assert list(map(tuple, found[doc_id].matches)) == expected
+        assert list(map(tuple, found[doc_id].matches)) == brute_force(words, notices, percent)
+
+
+def test_similar_wording_gets_only_its_own_label(spark):
+    lesser = GNU_NOTICE.format("GNU Lesser General Public License").replace("program", "library")
+    cases = {
+        "We waive all rights to this work. There are no rights reserved.": [],
+        "Data under CC BY 4.0, from a survey run by NC State": ["cc-by"],
+        lesser: ["lgpl"],
+        f"{lesser} Tools: {GNU_NOTICE.format('GNU Affero General Public License')}": ["agpl", "lgpl"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "a Creative Commons Attribution-NonCommercial-ShareAlike license": ["cc-by-nc-sa"],
+        f"All rights reserved. {' '.join(PERMISSIVE_NOTICES['bsd'])}": ["bsd", "rights-reserved"],
+        "All rights reserved. " * 20_000: ["rights-reserved"],
+    }
+    found = by_id(scan_licenses(documents(spark, cases)))
+    assert [found[n].labels for n in range(len(cases))] == list(cases.values())
+    assert len(found[len(cases) - 1].matches) == 20_000
 
 
 def test_names_and_standard_notices(spark):
