@@ -33,11 +33,14 @@ def fit_extractor(
     return fit_content_model(forest, sample["main_text"].to_pylist(), penalty)
 
 
-def starter_labels(pages: DataFrame, max_pages: int = 200, n_layouts: int = 360) -> DataFrame:
+def starter_labels(
+    pages: DataFrame, max_pages: int = 200, max_bytes: int = 8 << 20, n_layouts: int = 1200
+) -> DataFrame:
     """(html, main_text) to train on when nobody has labelled any of the `pages` (page_id, html).
 
-    Of a sample of `max_pages`, those that mark one article with `<article>` or `<main>` are
-    labelled by that markup. `n_layouts` made-up pages stand in for those that do not.
+    Of a sample of at most `max_pages` and `max_bytes` of markup, those that mark one plain article
+    with `<article>` or `<main>` are labelled by that markup, so no label rests on a class or id.
+    `n_layouts` made-up pages stand in for all others.
     """
 
     @F.arrow_udf("string")
@@ -45,7 +48,8 @@ def starter_labels(pages: DataFrame, max_pages: int = 200, n_layouts: int = 360)
         texts = Forest(markup.to_pylist()).marked_articles()
         return pa.array([text or None for text in texts], pa.string())
 
-    sample = bounded_sample(pages.select("page_id", "html"), "page_id", "html", max_pages, 8 << 20)
+    pages = pages.select("page_id", "html")
+    sample = bounded_sample(pages, "page_id", "html", max_pages, max_bytes)
     marked = sample.select("html", marked_text(F.make_valid_utf8("html")).alias("main_text"))
     markup, main_texts = zip(*example_pages(n_layouts))
     return marked.dropna().union(
@@ -58,8 +62,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 
     The text has the blocks that are more likely content than not, in page order, one per line.
     Character references are decoded and white space in a block becomes one space; `<br>` ends a
-    block. Scripts, styles and hidden elements are never text. Unclosed and stray tags are
-    tolerated, and a null or textless page gives an empty text.
+    block. Adverts and controls within a block are cut out of it, and scripts, styles and hidden
+    elements are never text. Unclosed and stray tags are tolerated, and a null or textless page
+    gives an empty text.
     """
 
     @F.arrow_udf("text string, marginals array<double>")
@@ -67,9 +72,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
         results = []
         for step in steps(markup, 1 << 19):
             forest = Forest(markup[step].to_pylist())
-            content, runs = model.marginals(forest), np.flatnonzero(forest.kind == RUN)
+            (texts, content), runs = model.extract(forest), np.flatnonzero(forest.kind == RUN)
             columns = {
-                "text": pa.array(forest.per_page(content >= 0.5), pa.string()),
+                "text": pa.array(texts, pa.string()),
                 "marginals": as_lists(np.searchsorted(runs, forest.bounds), content[runs]),
             }
             results.append(pa.record_batch(columns).to_struct_array())

@@ -3,8 +3,12 @@
 A node's own potential is a sum of weights of its features. Each edge adds a potential for the two
 states of parent and child. Since a page is a tree, one sweep of sum-product messages up to the root
 and one back down give exact marginals. The pages of a batch are swept together, a depth at a time.
+
+One feature is what the node's names suggest, as learned from the same labels. Named inline elements
+are leaves under their run of text: given that the run is content, their names alone decide.
 """
 
+import itertools
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -13,12 +17,29 @@ import numpy as np
 from clickrank.llm.kernels import dom
 from clickrank.llm.kernels.arrays import bounds_of, owners, run_bounds
 from clickrank.llm.kernels.fitting import minimise, sigmoid
+from clickrank.llm.kernels.names import Mention, NameModel, fit_names
 
 RUN, PARAGRAPH, CONTAINER = KINDS = range(3)
-# Every feature is one code below this, and has its own weights for each kind of node.
+# Every feature is one code below this. It has a weight for each kind of node, in furniture or not.
 CODES = 64
+WEIGHT_SETS = 2 * len(KINDS)
 # Less prose than this is not taken for an article when deciding what is furniture.
 ARTICLE_CHARS = 80
+# What a node's tag and names suggest, and the log-odds of furniture at which names start to count.
+PLAIN, STORY, LANDMARK, HEADER, FURNITURE = range(5)
+STORY_LOG_ODDS, FURNITURE_LOG_ODDS = -2.5, 1.5
+# The contexts of a name: any box, one around the article, prose within the article, part of a line,
+# part of a code listing, and the text of a heading.
+BOX, FRAME, CHAPTER, INLINE, CODE, TITLE = range(6)
+# Names are many and each is rare, so their weights are held back less than the others.
+NAME_PENALTY_SHARE = 0.02
+
+
+class Reading(NamedTuple):
+    """What the names suggest: each node's hint, and the runs' texts without furniture in them."""
+
+    hint: np.ndarray
+    texts: list[str]
 
 
 class Forest:
@@ -30,8 +51,10 @@ class Forest:
         self.bounds = bounds_of([len(tree) for tree in trees])
         self.root = self.bounds[owners(self.bounds)]
         self.texts = [node.text for node in nodes]
-        columns = np.array([node[:-1] for node in nodes], np.int64).reshape(-1, 6).T.copy()
-        parent, depth, self.tag, hint, self.chars, self.link_chars = columns
+        self.names = {n: node.names for n, node in enumerate(nodes) if node.names}
+        self.pieces = {n: node.pieces for n, node in enumerate(nodes) if node.pieces}
+        columns = np.array([node[:5] for node in nodes], np.int64).reshape(-1, 5).T.copy()
+        parent, depth, self.tag, self.chars, self.link_chars = columns
         self.parent = self.root + np.maximum(parent, 0)
         self.kind = np.select(
             [self.chars > 0, self.tag < len(dom.PARAGRAPHS)], KINDS[:2], CONTAINER
@@ -42,13 +65,13 @@ class Forest:
         for level in reversed(self.levels):
             np.maximum.at(self.stop, self.parent[level], self.stop[level])
 
-        landmark = np.isin(self.tag, [dom.BLOCKS["article"], dom.BLOCKS["main"]])
-        misnamed = self._misnamed(hint == dom.FURNITURE, landmark)
-        self.hint = np.select([~misnamed, landmark], [hint, dom.LANDMARK], dom.PLAIN)
-        announced = self._announced(self.hint == dom.FURNITURE)
-        self.hint[announced & ~announced[self.parent]] = dom.FURNITURE
-        self.in_furniture = self.inside(self.hint == dom.FURNITURE)
-        self.in_landmark = self.inside((self.hint == dom.LANDMARK) & ~self.in_furniture)
+        self.landmark = self.tagged("article", "main") & (self.kind == CONTAINER)
+        roles = {("role", "main"), ("role", "article")}
+        self.landmark[[n for n, names in self.names.items() if roles.intersection(names)]] = True
+
+    def tagged(self, *tags: str) -> np.ndarray:
+        """The elements with one of the tags, and their own runs."""
+        return np.isin(self.tag, [dom.BLOCKS[tag] for tag in tags])
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
@@ -63,24 +86,71 @@ class Forest:
         """The marked nodes without a marked descendant."""
         return marked & (self.below(marked) == 1)
 
-    def per_page(self, chosen: np.ndarray) -> list[str]:
-        """Each page's chosen runs of text, one per line."""
+    def per_page(self, chosen: np.ndarray, texts: list[str]) -> list[str]:
+        """The texts of each page's chosen runs, one per line."""
         runs = np.flatnonzero(chosen & (self.kind == RUN))
         cuts = np.searchsorted(runs, self.bounds).tolist()
-        lines = [self.texts[run] for run in runs.tolist()]
-        return ["\n".join(lines[start:stop]) for start, stop in zip(cuts, cuts[1:])]
+        lines = [texts[run] for run in runs.tolist()]
+        return ["\n".join(filter(None, lines[start:stop])) for start, stop in zip(cuts, cuts[1:])]
 
     def marked_articles(self) -> list[str]:
-        """Each page's text by its markup alone; empty unless that points to a single article."""
-        articles = self.innermost((self.hint == dom.LANDMARK) & ~self.in_furniture)
-        single = self.below(articles)[self.root] == 1
-        return self.per_page(self.inside(articles) & single & ~self.in_furniture)
+        """Each page's text by its markup alone; empty unless that leaves no doubt.
 
-    def features(self) -> np.ndarray:
+        There must be a single article, and nothing in it that is named or set off in a box.
+        """
+        articles = self.innermost(self.landmark)
+        doubtful = self.tagged("div", "section") & ~articles
+        doubtful[[*self.names, *self.pieces]] = True
+        plain = articles & (self.below(doubtful) == doubtful)
+        single = self.below(articles)[self.root] == 1
+        set_aside = self.inside(self.tagged("nav", "aside", "footer"))
+        headed = self.below(self.tagged("h1", "h2")) > 0
+        return self.per_page(self.inside(plain & headed) & single & ~set_aside, self.texts)
+
+    def mentions(self) -> tuple[list[Mention], np.ndarray, np.ndarray]:
+        """All names in their contexts, with the node of each and its piece there, or else -1."""
+        contexts = self._contexts().tolist()
+        found = [(Mention(contexts[n], *name), n, -1) for n in self.names for name in self.names[n]]
+        for n, pieces in self.pieces.items():
+            is_line = any(piece.text.strip() and not piece.names for piece in pieces)
+            outside_code = INLINE if is_line or self.tag[n] in dom.HEADINGS else contexts[n]
+            for place, piece in enumerate(pieces):
+                context = CODE if piece.is_code else outside_code
+                found += [(Mention(context, *name), n, place) for name in piece.names]
+
+        titles = np.isin(self.tag, dom.HEADINGS[1:]) & (self.kind == RUN) & (self.link_chars == 0)
+        found += [(Mention(TITLE, "heading", self.texts[n]), n, -1) for n in np.flatnonzero(titles)]
+        nodes, places = np.array([own[1:] for own in found], np.int64).reshape(-1, 2).T
+        return [own[0] for own in found], nodes, places
+
+    def read(self, names: NameModel) -> Reading:
+        """Apply what has been learned about names. Of an element's names, the worst counts."""
+        mentions, nodes, places = self.mentions()
+        log_odds, whole = names.log_odds(mentions), places < 0
+        is_furniture = log_odds > FURNITURE_LOG_ODDS
+        hint = np.full(len(self.texts), PLAIN)
+        hint[nodes[whole & (log_odds < STORY_LOG_ODDS) & (self.kind[nodes] != RUN)]] = STORY
+        hint[self.landmark] = LANDMARK
+        hint[self.tagged("header") & (self.kind == CONTAINER)] = HEADER
+        hint[nodes[whole & is_furniture]] = FURNITURE
+        announced = self._announced(hint == FURNITURE)
+        hint[announced & ~announced[self.parent]] = FURNITURE
+
+        cut = set(zip(nodes[~whole & is_furniture].tolist(), places[~whole & is_furniture].tolist()))
+        texts = list(self.texts)
+        for n in {n for n, _ in cut}:
+            kept = (piece.text for at, piece in enumerate(self.pieces[n]) if (n, at) not in cut)
+            texts[n] = " ".join("".join(kept).split())
+            hint[n] = hint[n] if texts[n] else FURNITURE
+        return Reading(hint, texts)
+
+    def features(self, hint: np.ndarray) -> np.ndarray:
         """For each node, the index of one weight per feature."""
+        in_furniture = self.inside(hint == FURNITURE)
+        in_landmark = self.inside((hint == LANDMARK) & ~in_furniture)
         chars, links = self.below(self.chars), self.below(self.link_chars)
-        own_prose = (self.chars - self.link_chars) * ~self.in_furniture
-        in_headline = self.inside((self.tag == dom.BLOCKS["h1"]) & ~self.in_furniture)
+        own_prose = (self.chars - self.link_chars) * ~in_furniture
+        in_headline = self.inside(self.tagged("h1") & ~in_furniture)
         prose = self.below(own_prose * ~in_headline)
         share = prose / np.maximum(prose[self.root], 1)
         length = np.digitize(chars, (12, 30, 70, 160, 400))
@@ -90,70 +160,75 @@ class Forest:
         headed = self.below(own_prose * in_headline) > 0
         in_core = self.inside(self.innermost(container & (share > 0.6)))
         in_headed = self.inside(self.innermost(container & headed & (share > 0.1)))
-        in_header, in_story = (self.inside(self.hint == hint) for hint in (dom.HEADER, dom.STORY))
-        has_landmark, has_story = (
-            self.below(a)[self.root] > 0 for a in (self.in_landmark, in_story)
-        )
-        in_article = self.inside(self.tag == dom.BLOCKS["article"])
+        in_header, in_story = (self.inside(hint == kind) for kind in (HEADER, STORY))
+        has_landmark, has_story = (self.below(a)[self.root] > 0 for a in (in_landmark, in_story))
+        in_article = self.inside(self.tagged("article"))
+        # Comments and teasers tend to open with a link, to their author or their page.
+        runs = np.append(np.flatnonzero(self.kind == RUN), 0)
+        opens_with_link = linked[runs[np.searchsorted(runs[:-1], np.arange(len(chars)))]] == 4
+        in_post = self.inside(self.innermost(container & opens_with_link & (linked < 4)) & ~headed)
 
         def together(*flags: np.ndarray) -> np.ndarray:
-            return sum(flag * (1 << bit) for bit, flag in enumerate((self.in_furniture, *flags)))
+            return sum(flag * (1 << bit) for bit, flag in enumerate(flags))
 
         codes = [
             self.tag,
-            self.hint,
-            together(),
-            together(self.in_furniture[self.parent]),
-            together(in_header, in_headline, self.in_landmark | in_headed),
-            together(self.in_landmark, has_landmark, in_story, has_story),
+            hint,
+            together(in_furniture[self.parent]),
+            together(in_header, in_headline, in_landmark | in_headed),
+            together(in_landmark, has_landmark, in_story, has_story),
             together(in_core, in_headed, headed[self.root], in_article, in_headline),
+            together(in_post, in_landmark, in_headed, in_article),
             length * 5 + linked,
             linked[self.parent[self.parent]] * 2 + in_headed,
             np.digitize(share, (0.001, 0.05, 0.2, 0.6, 0.95, 0.999)),
         ]
-        return (
-            np.column_stack(codes) + CODES * np.arange(len(codes))
-        ) * len(KINDS) + self.kind[:, None]
+        features = np.column_stack(codes) + CODES * np.arange(len(codes))
+        return features * WEIGHT_SETS + (2 * self.kind + in_furniture)[:, None]
 
-    def states(self, main_texts: Sequence[str]) -> np.ndarray:
-        """The labels that go with each page's main text.
+    def states(self, main_texts: Sequence[str]) -> tuple[np.ndarray, set[tuple[int, int]]]:
+        """The labels that go with each page's main text, and the (run, piece) that it leaves out.
 
         Its lines are matched to runs in order and as closely together as they allow. An element is
         content if it holds such a run and lies within the smallest container of them all.
         """
-        chosen = np.zeros(len(self.texts), bool)
+        chosen, cut = np.zeros(len(self.texts), bool), set()
         for start, stop, main_text in zip(self.bounds, self.bounds[1:], main_texts):
             lines = [" ".join(words) for line in main_text.split("\n") if (words := line.split())]
-            forward = self._match(lines, range(start, stop))
+            texts = dict(enumerate(self.texts[start:stop], start))
+            shortened = sorted(set(lines) - set(texts.values()))
+            for n, line in itertools.product(self.pieces.keys() & texts.keys(), shortened):
+                if left_out := _left_out(self.pieces[n], line):
+                    texts[n] = line
+                    cut |= {(n, place) for place in left_out}
+            forward = _match(lines, range(start, stop), texts)
             backward = range(max(forward, default=start), start, -1)
-            chosen[self._match([self.texts[run] for run in reversed(forward)], backward)] = True
+            chosen[_match([texts[run] for run in reversed(forward)], backward, texts)] = True
         held = self.below(chosen)
         smallest = self.innermost((self.kind == CONTAINER) & (held == held[self.root]))
-        return self.inside(smallest) & (held > 0)
+        return self.inside(smallest) & (held > 0), cut
 
-    def _misnamed(self, furniture: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-        """The supposed furniture that frames the article, as a form around the whole page does.
-
-        That is an article with the headline, or anything with the headline and most of the text.
-        A lesser heading will do for a form or a plain box that holds the page's only prose.
-        """
+    def _contexts(self) -> np.ndarray:
+        """The kind of place in which each node stands, told from the page's structure alone."""
         own = self.chars - self.link_chars
-        unlinked = self.below(own)
+        unlinked, headline = self.below(own), self.below(own * self.tagged("h1"))
         most = 2 * unlinked > unlinked[self.root]
-        framed = self.below(np.isin(self.tag, [dom.BLOCKS["h1"], dom.BLOCKS["main"]])) > 0
-        elsewhere = self.below(own * ~self.inside(furniture))[self.root]
-        announces = self.below(furniture & (self.kind == RUN))
-        headings = self.below(np.isin(self.tag, dom.HEADINGS) & (self.kind == RUN))
-        alone = (
-            np.isin(self.tag, [dom.BLOCKS["form"], dom.BLOCKS["div"]])
-            & (headings == headings[self.root])
-            & (headings > announces)
-            & (unlinked >= np.maximum(20 * elsewhere, 2 * ARTICLE_CHARS))
-        )
-        return furniture & (framed & landmark | most & (framed | alone))
+        frame = (headline > 0) | most & (self.below(self.tagged("h1", "main")) > 0)
+
+        is_heading = np.isin(self.tag, dom.HEADINGS)
+        headings = self.below(is_heading & (self.kind == RUN))
+        nearly_all = unlinked >= np.maximum(0.8 * unlinked[self.root], 2 * ARTICLE_CHARS)
+        sole = nearly_all & (headings > 0) & (headings == headings[self.root])
+
+        has_body = (self.kind == CONTAINER) & (unlinked - headline >= ARTICLE_CHARS)
+        core = self.innermost(has_body & most & (headline[self.root] == 0))
+        in_article = self.inside(self.innermost(has_body & (headline > 0)) | core | self.landmark)
+        is_prose = 2 * unlinked > self.below(self.chars)
+        chapter = sole | is_prose & (in_article | self.tagged("section"))
+        return np.select([frame | sole & self.tagged("form"), chapter], [FRAME, CHAPTER], BOX)
 
     def _announced(self, furniture: np.ndarray) -> np.ndarray:
-        """Each heading such as "12 comments" and, if it follows some prose, the nodes under it.
+        """Each heading such as "12 comments" and, once the article has begun, the nodes under it.
 
         A heading reaches to the next one of at least its rank, or to the end of its parent.
         """
@@ -162,7 +237,8 @@ class Forest:
         starts = self.parent[furniture & (self.kind == RUN)]
         reach = np.zeros_like(self.stop)
         reach[starts] = self.stop[starts]
-        starts = starts[before[starts] - before[self.root[starts]] >= ARTICLE_CHARS]
+        openings = np.maximum.accumulate(np.where(self.tagged("h1"), self.parent, self.root))
+        starts = starts[before[starts] - before[openings[starts]] >= ARTICLE_CHARS]
         for rank in np.unique(self.tag[starts]):
             own = starts[self.tag[starts] == rank]
             peers = np.flatnonzero(is_heading & (self.tag <= rank) & (self.kind != RUN))
@@ -170,13 +246,28 @@ class Forest:
             reach[own] = np.minimum(following, self.stop[self.parent[own]])
         return np.maximum.accumulate(reach) >= self.stop
 
-    def _match(self, lines: list[str], nodes: range) -> list[int]:
-        present, matched = {self.texts[node] for node in nodes}, []
-        lines = [line for line in lines if line in present]
-        for node in nodes:
-            if len(matched) < len(lines) and self.texts[node] == lines[len(matched)]:
-                matched.append(node)
-        return matched
+
+def _match(lines: list[str], nodes: range, texts: dict[int, str]) -> list[int]:
+    present, matched = {texts[node] for node in nodes}, []
+    lines = [line for line in lines if line in present]
+    for node in nodes:
+        if len(matched) < len(lines) and texts[node] == lines[len(matched)]:
+            matched.append(node)
+    return matched
+
+
+def _left_out(pieces: Sequence[dom.Piece], line: str) -> list[int]:
+    """The places of the named pieces without which the others spell the line; none if they don't."""
+    rest, places = "".join(line.split()), []
+    for place, piece in enumerate(pieces):
+        letters = "".join(piece.text.split())
+        if rest.startswith(letters):
+            rest = rest[len(letters) :]
+        elif piece.names:
+            places.append(place)
+        else:
+            return []
+    return [] if rest else places
 
 
 class Beliefs(NamedTuple):
@@ -203,21 +294,36 @@ def sum_product(forest: Forest, own: np.ndarray, coupling: np.ndarray) -> Belief
 
 
 class ContentModel(NamedTuple):
-    """The coupling of each kind of child to its parent, and the weights of the features."""
+    """What names suggest, each kind of child's coupling to its parent, and the features' weights."""
 
+    names: NameModel
     couplings: np.ndarray
     weights: np.ndarray
 
-    def marginals(self, forest: Forest) -> np.ndarray:
-        own = self.weights[forest.features()].sum(axis=1)
-        return sum_product(forest, own, self.couplings[forest.kind]).content
+    def extract(self, forest: Forest) -> tuple[list[str], np.ndarray]:
+        """Each page's main text, and each node's probability of being content."""
+        hint, texts = forest.read(self.names)
+        own = self.weights[forest.features(hint)].sum(axis=1)
+        content = sum_product(forest, own, self.couplings[forest.kind]).content
+        return forest.per_page(content >= 0.5, texts), content
 
 
 def fit_content_model(forest: Forest, main_texts: Sequence[str], penalty: float) -> ContentModel:
     """Maximise the likelihood of the labels, less `penalty` times half the squared weights."""
-    features, states = forest.features(), forest.states(main_texts)
+    states, cut = forest.states(main_texts)
+    mentions, nodes, places = forest.mentions()
+    is_cut = np.array([own in cut for own in zip(nodes.tolist(), places.tolist())], bool)
+    is_empty = forest.below(states) == 0
+    # A name deep inside furniture is not what made it so.
+    holders = np.where(forest.kind[nodes] == RUN, forest.parent[nodes], nodes)
+    around = forest.parent[forest.parent[holders]]
+    telling = np.flatnonzero(~is_empty[around] | (around == forest.root[around]))
+    is_furniture = (is_empty[nodes] | is_cut)[telling]
+    names = fit_names([mentions[n] for n in telling], is_furniture, NAME_PENALTY_SHARE * penalty)
+
+    features = forest.features(forest.read(names).hint)
     agreeing = states & states[forest.parent] & (forest.parent != np.arange(len(states)))
-    n_weights = features.shape[1] * CODES * len(KINDS)
+    n_weights = features.shape[1] * CODES * WEIGHT_SETS
 
     def totals(content: np.ndarray, with_parent: np.ndarray) -> np.ndarray:
         by_feature = np.bincount(features.ravel(), np.repeat(content, features.shape[1]), n_weights)
@@ -231,5 +337,5 @@ def fit_content_model(forest: Forest, main_texts: Sequence[str], penalty: float)
         value = beliefs.log_normaliser - observed @ point + penalty / 2 * (point @ point)
         return value, totals(beliefs.content, beliefs.with_parent) - observed + penalty * point
 
-    best = minimise(loss, np.zeros(len(observed)), max_steps=150, tolerance=1e-4)
-    return ContentModel(*np.split(best, [len(KINDS)]))
+    best = minimise(loss, np.zeros(len(observed)), max_steps=300, tolerance=1e-5)
+    return ContentModel(names, *np.split(best, [len(KINDS)]))

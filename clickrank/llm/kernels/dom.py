@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,33 +23,13 @@ UNREADABLE = set("script style title noscript template textarea select iframe sv
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr")}
 ENDS |= dict.fromkeys(("td", "th"), ("td", "th"))
 
-# What a tag, or a word of a class, id or role, suggests about an element. The highest counts.
-PLAIN, STORY, LANDMARK, HEADER, FURNITURE = range(5)
-HINTS = {
-    **dict.fromkeys("content post entry story text".split(), STORY),
-    **dict.fromkeys("main article".split(), LANDMARK),
-    **dict.fromkeys("header masthead".split(), HEADER),
-    **dict.fromkeys(
-        "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar "
-        "footer foot contentinfo copyright legal disclaimer byline meta tags "
-        "aside sidebar side rail complementary related recommended teaser share social "
-        "notice cookie cookies consent gdpr alert banner dialog modal popup "
-        "ad ads advert adverts advertisement promo sponsor sponsored "
-        "form button label search login newsletter subscribe signup "
-        "comment comments discussion reply replies".split(),
-        FURNITURE,
-    ),
-}
+# Tags that count among their element's names, and those whose text is program code.
+TELLING_TAGS = set("nav aside footer form menu dialog button label".split())
+CODE_TAGS = ("pre", "code")
 # Names that describe an element's surroundings or topic, such as "has-sidebar", and not its part.
-INDIRECT_NAME = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_A-Z]\S*")
-# Headings that announce reader comments or other pages.
-FURNITURE_HEADING = re.compile(
-    r"""(\d+\ )?((reader|user|visitor)\S{0,2}\ )?
-        (comments?|responses|replies|kommentare?|comentarios?|commentaires?)[\W\d]*
-      | (leave|add|post|write)\ a\ (reply|comment)\W*
-      | (related|popular|recent|more)\ (articles|posts|stories)\W*""",
-    re.IGNORECASE | re.VERBOSE,
-)
+INDIRECT_NAME = re.compile(r"(?:has|with|without|no|tag|category)[-_A-Z]")
+# An element also goes by up to this many names of the inline elements or wrappers around it.
+INHERITED_NAMES = 8
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -58,29 +38,46 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits, and no character has such a code.
 ENDLESS_REFERENCE = re.compile(r"&#\d{99,};?")
 
 
+# The source of a name, which is "tag", "class", "id" or "role", and its text.
+Name = tuple[str, str]
+
+
+class Piece(NamedTuple):
+    """Part of a run, as it was written, with the names of the inline elements around it."""
+
+    text: str
+    names: tuple[Name, ...]
+    is_code: bool
+
+
 class Node(NamedTuple):
-    """An element, or a run of text with its element's tag. A parent precedes its children."""
+    """An element, or a run of text with its element's tag. A parent precedes its children.
+
+    A run with named inline elements keeps the `pieces` that it is made of.
+    """
 
     parent: int
     depth: int
     tag: int
-    hint: int
     chars: int = 0
     link_chars: int = 0
     text: str = ""
+    names: tuple[Name, ...] = ()
+    pieces: tuple[Piece, ...] = ()
 
 
 class _Open(NamedTuple):
     tag: str
     node: int
     block_at: int
-    in_link: bool
-    hidden: bool
+    in_link: bool = False
+    in_code: bool = False
+    hidden: bool = False
+    inline_names: tuple[Name, ...] = ()
 
 
 def parse(page: str | None) -> list[Node]:
@@ -95,7 +92,23 @@ def parse(page: str | None) -> list[Node]:
         elif tag and tag not in VOID:
             tree.open(tag, attributes)
     tree.end_run()
-    return tree.nodes
+    return _unwrapped(tree.nodes)
+
+
+def _unwrapped(nodes: list[Node]) -> list[Node]:
+    """The tree with each `div` that holds just one container replaced by that, under both names."""
+    n_children = Counter(node.parent for node in nodes)
+    kept, places = nodes[:1], [0]
+    for node in nodes[1:]:
+        around = kept[places[node.parent]]
+        is_container = not node.text and node.tag >= len(PARAGRAPHS)
+        if is_container and around.tag == BLOCKS["div"] and n_children[node.parent] == 1:
+            names = node.names + around.names[-INHERITED_NAMES:]
+            kept[-1] = around._replace(tag=node.tag, names=names)
+        else:
+            kept.append(Node(places[node.parent], around.depth + 1, *node[2:]))
+        places.append(len(kept) - 1)
+    return kept
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -115,62 +128,59 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[at:], False, "", ""
 
 
-def _describe(tag: str, attributes: str) -> tuple[int, bool]:
-    """An element's hint, and whether it is hidden."""
-    hint, hidden = HINTS.get(tag, PLAIN), False
+def _describe(tag: str, attributes: str) -> tuple[tuple[Name, ...], bool]:
+    """An element's names, and whether it is hidden."""
+    names, hidden = [("tag", tag)] if tag in TELLING_TAGS else [], False
     # A heading's id is usually made from its text.
     naming = ("class", "role") if BLOCKS.get(tag) in HEADINGS else ("class", "role", "id")
-    for name, value in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in naming and tag not in ("html", "body"):
-            words = NAME_WORD.findall(INDIRECT_NAME.sub("", value))
-            named = max((HINTS.get(word.lower(), PLAIN) for word in words), default=PLAIN)
-            hint = max(hint, STORY if named == LANDMARK and name != "role" else named)
-        hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "")
-    return hint, hidden
+    for source, value in ATTRIBUTE.findall(attributes):
+        source = source.lower()
+        if source in naming and tag not in ("html", "body"):
+            listed = value.strip("\"'").split()
+            names += [(source, name) for name in listed if not INDIRECT_NAME.match(name)]
+        styled_away = source == "style" and "display:none" in value.replace(" ", "")
+        hidden |= source == "hidden" or styled_away
+    return tuple(names), hidden
 
 
 class _Builder:
     def __init__(self) -> None:
-        self.nodes = [Node(-1, 0, BLOCKS["body"], PLAIN)]
-        self.stack = [_Open("", 0, 0, False, False)]
+        self.nodes = [Node(-1, 0, BLOCKS["body"])]
+        self.stack = [_Open("", 0, 0)]
         self.opened_at: dict[str, list[int]] = defaultdict(list)
-        self.run: list[str] = []
+        self.run: list[Piece] = []
         self.link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if text and not self.stack[-1].hidden and (self.run or not text.isspace()):
-            self.run.append(
-                html.unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
-            )
-            self.link_chars += len(self.run[-1].strip()) if self.stack[-1].in_link else 0
+        around = self.stack[-1]
+        if text and not around.hidden and (self.run or not text.isspace()):
+            text = html.unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+            self.run.append(Piece(text, around.inline_names, around.in_code))
+            self.link_chars += len(text.strip()) if around.in_link else 0
 
     def end_run(self) -> None:
-        if self.run and (text := " ".join("".join(self.run).split())):
+        if self.run and (text := " ".join("".join(piece.text for piece in self.run).split())):
             at = self.stack[-1].node
-            parent, links = self.nodes[at], min(self.link_chars, len(text))
-            announces = parent.tag in HEADINGS[1:] and FURNITURE_HEADING.fullmatch(text)
-            hint = FURNITURE if announces and not links else PLAIN
-            self.nodes.append(Node(at, parent.depth + 1, parent.tag, hint, len(text), links, text))
+            parent, sizes = self.nodes[at], (len(text), min(self.link_chars, len(text)))
+            pieces = tuple(self.run) if any(piece.names for piece in self.run) else ()
+            self.nodes.append(Node(at, parent.depth + 1, parent.tag, *sizes, text, (), pieces))
         self.run, self.link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        hint, hidden = _describe(tag, attributes)
-        # An inline element that is furniture counts as a block, unless it stands inside a sentence.
-        is_block = tag in BLOCKS or hint == FURNITURE and not self.run
+        names, hidden = _describe(tag, attributes)
         if tag in BLOCKS:
             self.end_run()
             while self.stack[self.stack[-1].block_at].tag in ("p", *ENDS.get(tag, ())):
                 self._pop_to(self.stack[-1].block_at)
-        _, node, block_at, in_link, in_hidden = self.stack[-1]
-        if is_block:
-            self.nodes.append(
-                Node(node, self.nodes[node].depth + 1, BLOCKS.get(tag, BLOCKS["div"]), hint)
-            )
-            node, block_at = len(self.nodes) - 1, len(self.stack)
+        _, node, block_at, in_link, in_code, in_hidden, inherited = self.stack[-1]
+        names += inherited[:INHERITED_NAMES]
+        if tag in BLOCKS:
+            self.nodes.append(Node(node, self.nodes[node].depth + 1, BLOCKS[tag], names=names))
+            node, block_at, names = len(self.nodes) - 1, len(self.stack), ()
         in_link = "href" in attributes.lower() if tag == "a" else in_link
+        in_code, hidden = in_code or tag in CODE_TAGS, hidden or in_hidden
         self.opened_at[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, node, block_at, in_link, hidden or in_hidden))
+        self.stack.append(_Open(tag, node, block_at, in_link, in_code, hidden, names))
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:

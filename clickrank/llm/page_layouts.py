@@ -2,13 +2,48 @@
 
 Pages that label themselves all have good markup. These add the other kinds: layouts told only by
 class names, by nothing at all, or by a table, with comments and adverts next to or in the article.
-A few pages have no article.
+A few pages have no article. Many have names that mislead: a section about "side" effects, a form
+around the whole page, a "comment" in a code listing.
 """
 
 import random
 from collections.abc import Iterator
 
+from clickrank.llm.kernels.names import LAYOUT_WORDS
+
 STYLES = ("tags", "tags", "classes", "classes", "bare", "table")
+# Words that sites commonly use in the names of each part of a page.
+NAMES = {
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar",
+    "header": "header masthead",
+    "footer": "footer foot contentinfo copyright legal disclaimer",
+    "sidebar": "aside sidebar side rail complementary",
+    "related": "related recommended teaser",
+    "share": "share social byline meta tags",
+    "notice": "notice cookie cookies consent gdpr alert banner dialog modal popup",
+    "ad": "ad ads advert adverts advertisement promo sponsor sponsored",
+    "form": "form search login newsletter subscribe signup",
+    "comments": "comment comments discussion reply replies",
+    "story": "content post entry story text article main",
+}
+FURNITURE = " ".join(NAMES[part] for part in NAMES if part not in ("header", "story")).split()
+# Names of furniture that are also things to write about.
+TOPICS = (
+    "navigation menu pagination toolbar foot copyright legal disclaimer side rail related "
+    "recommended share social meta tags notice cookie cookies consent gdpr alert banner dialog "
+    "modal form search login discussion reply replies responses"
+).split()
+# Headings that announce reader comments or other pages; {} is a number.
+THREAD_TITLES = (
+    "{} comments|{} comment|Comments|Comments ({})|Reader comments|Reader comments ({})|"
+    "User comments|{} responses|{} replies|Leave a reply|Leave a comment|Add a comment|"
+    "Kommentare|{} Kommentare|Comentarios|{} comentarios|Commentaires|{} commentaires"
+).split("|")
+TEASER_TITLES = [
+    f"{kind} {pages}"
+    for kind in ("Related", "Popular", "Recent", "More")
+    for pages in ("articles", "posts", "stories")
+]
 
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -32,15 +67,17 @@ class _Page:
         top = self.part(
             "header", "header", self.link(3) + self.maybe(0.4, f"<p>{self.words(8)}</p>")
         )
-        notice = self.maybe(0.4, self.part("div", "cookie-notice", self.blurb()))
+        notice = self.maybe(0.4, self.part("div", "notice", self.blurb()))
         sidebar = self.part(
             "aside", "sidebar", self.title() + self.maybe(0.5, self.blurb()) + self.links(8)
         )
         controls = f"<p>{self.words(12)}</p><input><button>{self.words(2)}</button>"
+        controls = self.maybe(0.5, f"<label>{self.words(3)}</label>") + controls
         form = f"<form>{self.title()}{controls}</form>"
         footer = self.part("footer", "footer", self.blurb() + self.maybe(0.5, self.links()))
-        if self.style == "tags" and self.chance.random() < 0.15:
-            parts = [top, menu, sidebar, form, footer]
+        if self.style in ("tags", "classes") and self.chance.random() < 0.15:
+            about = self.part("aside", "sidebar", f"{self.title(1)}<p>{self.words(150)}</p>")
+            parts = [top, menu, about, form, footer, self.comments()]
             return "".join(self.chance.sample(parts, self.chance.choice([1, 1, 2, 4])))
         column = (
             self.advert(0.3)
@@ -50,7 +87,7 @@ class _Page:
             + self.maybe(0.3, form)
         )
         columns = [
-            self.chance.choice([column, self.part("main", "main", column)]),
+            self.chance.choice([column, self.part("main", "story", column)]),
             self.maybe(0.7, sidebar),
         ]
         self.chance.shuffle(columns)
@@ -64,33 +101,74 @@ class _Page:
             + menu
             + self.advert(0.4)
             + middle
+            + self.insets(in_article=False)
             + self.maybe(0.9, footer)
         )
-        return "<body>" + self.chance.choice([body] * 8 + [f"<div>{body}</div>"] * 3 + [column])
+        frames = [f"<form>{body}</form>", f"<div {self.misleading()}>{body}</div>", column]
+        return "<body>" + self.chance.choice([body] * 7 + [f"<div>{body}</div>"] * 2 + frames)
 
     def article(self) -> str:
-        headline = self.line("h1", 10) if self.chance.random() < 0.85 else ""
+        rank = self.chance.choice(["h1"] * 7 + ["h2", "h2", ""])
+        headline = self.line(rank, 10) if rank else ""
         if self.style == "tags" and self.chance.random() < 0.3:
             headline = f"<header>{headline}</header>"
-        headline += self.maybe(0.1, self.heading("2 comments"))
+        elif self.chance.random() < 0.2:
+            headline = self.part("div", "header" if rank == "h1" else "", headline)
+        headline += self.maybe(0.1 * (rank == "h1"), self.heading("2 comments"))
         tag = self.chance.choice(["p"] * 6 + ["div", "br"])
-        sections = [
-            "".join(self.block(tag) for _ in range(self.chance.randint(1, 7))) + self.advert(0.2)
-            for _ in range(self.chance.choice([1, 1, 2, 3]))
-        ]
-        wrapper = self.chance.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"])
-        text = "".join(map(wrapper.format, sections))
-        text = self.chance.choice([text, text, self.part("div", "text", text)])
+        wrapper = self.chance.choice(["", "", "section", "section", "div"])
+        if self.chance.random() < 0.3:
+            n_lines = self.chance.choice([1, 1, 2, 3, 5] * 3 + [80])
+            text = "".join(self.line("p", self.chance.choice([2, 20, 200])) for _ in range(n_lines))
+        else:
+            text = "".join(self.section(wrapper, tag) for _ in range(self.chance.choice([1, 2, 5])))
+        text = self.chance.choice([text, text, f"<div>{text}</div>", self.part("div", "story", text)])
         text += self.maybe(0.3, self.part("div", "share", self.links()))
         text += self.maybe(0.2, self.comments(announced=1))
         if self.chance.random() < 0.1:
-            return f"<div>{headline}{self.part('article', 'post', text)}</div>"
-        return self.part("article", "post", headline + text)
+            return f"<div>{headline}{self.part('article', 'story', text)}</div>"
+        return self.part(self.chance.choice(["article"] * 3 + ["main"]), "story", headline + text)
+
+    def section(self, wrapper: str, tag: str) -> str:
+        title = ""
+        if self.chance.random() < 0.5:
+            topic = " ".join(self.about(self.chance.choice([*TOPICS, *TOPICS[-4:] * 5])))
+            self.main_lines.append(topic.capitalize())
+            title = self.heading(topic.capitalize())
+        text = title + "".join(self.block(tag) for _ in range(self.chance.choice([1, 1, 2, 3, 5])))
+        text += self.maybe(0.15, self.part("div", "ad", self.link(9))) + self.insets(in_article=True)
+        name = self.chance.choice(["", self.named("story"), *[self.misleading()] * 3])
+        return f"<{wrapper} {name}>{text}</{wrapper}>" if wrapper else text
+
+    def insets(self, in_article: bool) -> str:
+        count = self.chance.choice([0, 0, 3, 9]) if self.style in ("tags", "classes") else 0
+        return "".join(self.inset(in_article) for _ in range(count))
+
+    def inset(self, in_article: bool) -> str:
+        """Furniture that only its name tells from prose."""
+        word = self.chance.choice(FURNITURE)
+        # Within an article, an id or a topic beside an unknown word is more likely a section's name.
+        is_topic = in_article and word in TOPICS
+        source = "class" if is_topic else self.chance.choice(["class", "class", "id"])
+        kinds = [FURNITURE, NAMES["story"].split()]
+        if not (is_topic or in_article and source == "id"):
+            kinds.append([self.rare_word()])
+        words = [word, self.chance.choice(self.chance.choice(kinds))]
+        words = self.chance.choice([[word], words, words[::-1]])
+        name = f'{source}="{"-".join(words)}{self.layout_word()}"'
+        tag = self.chance.choice([f"div {name}"] * 50 + ["aside", "footer", "form", "nav", "dialog"])
+        text = self.words(self.chance.choice([6, 6, 40]))
+        return f"<{tag}>{self.title(0.2)}<p>{text}</p></{tag.split()[0]}>"
 
     def block(self, tag: str) -> str:
         kind = self.chance.choice(
             [tag] * 12 + ["h2", "h3", "blockquote", "pre", "ul", "ol", "table"]
         )
+        if kind == "pre":
+            remark, code = self.words(6), self.maybe(0.7, self.words(20))
+            self.main_lines.append(f"{remark} {code}".strip())
+            name = "-".join(self.about(self.chance.choice(["comment", "meta", "tag", "keyword"])))
+            return f'<pre><code><span class="{name}">{remark}</span> {code}</code></pre>'
         if kind in ("ul", "ol"):
             return f"<{kind}>{''.join(self.line('li', 15) for _ in range(3))}</{kind}>"
         if kind == "table":
@@ -106,7 +184,9 @@ class _Page:
         ]
         if self.chance.random() >= announced:
             return self.part("div", "comments", self.title() + "".join(posts))
-        thread = self.heading(f"{len(posts)} comments") + "".join(posts)
+        if self.chance.random() < 0.3:
+            posts = [f"<p>{self.words(60)}</p>" for _ in posts]
+        thread = self.heading(self.chance.choice(THREAD_TITLES).format(len(posts))) + "".join(posts)
         frames = ["{}", "<section>{}</section>", self.part("div", "comments", "{}")]
         return self.chance.choice(frames).format(thread)
 
@@ -115,19 +195,49 @@ class _Page:
             self.part("article", "", f"{self.heading(self.link(8))}<p>{self.words(30)}</p>")
             for _ in range(self.chance.randint(2, 5))
         ]
-        return self.part("section", "related", self.title() + "".join(others))
+        title = self.chance.choice([self.title(), self.heading(self.chance.choice(TEASER_TITLES))])
+        return self.part("section", "related", title + "".join(others))
 
     def line(self, tag: str, most_words: int) -> str:
         text, linked = self.words(most_words), self.maybe(0.15 * (tag != "h1"), self.words(4))
         self.main_lines.append(f"{text} {linked}".strip())
-        inner = f'{text} <a href="/">{linked}</a>'
+        if self.chance.random() < 0.1:
+            first, _, rest = text.partition(" ")
+            name = "-".join(self.about(self.chance.choice(["label", "comment", *TOPICS])))
+            text = f'<span class="{name}">{first}</span> {rest}'
+        inner = f'{text} {self.maybe(0.08, self.intrusion())} <a href="/">{linked}</a>'
         return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
 
     def part(self, tag: str, name: str, inner: str) -> str:
         if self.style == "tags" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        is_named = self.style in ("tags", "classes") and self.chance.random() < 0.85
-        return f'<div class="{name if is_named else ""}">{inner}</div>'
+        is_named = name and self.style in ("tags", "classes") and self.chance.random() < 0.85
+        meaningless = self.maybe(0.5, f'class="{self.rare_word()}{self.layout_word()}"')
+        return f"<div {self.named(name) if is_named else meaningless}>{inner}</div>"
+
+    def named(self, part: str, source: str = "") -> str:
+        name, kindred = self.chance.choices(NAMES[part].split(), k=2)
+        name = self.chance.choice([name, f"{kindred}-{name}", f"{self.rare_word()}-{name}"])
+        name += self.layout_word()
+        return f'{source or self.chance.choice(["class", "class", "id"])}="{name}"'
+
+    def misleading(self) -> str:
+        if self.chance.random() < 0.3:
+            return f'id="{self.chance.choice(FURNITURE)}-{self.rare_word()}"'
+        words = self.about(self.chance.choice(TOPICS))
+        return f'{self.chance.choice(["id", "id", "class"][: len(words) + 1])}="{"-".join(words)}"'
+
+    def about(self, topic: str) -> list[str]:
+        first = self.chance.choice([topic] * 4 + [self.rare_word()])
+        words = [first, *[self.rare_word() for _ in range(self.chance.randint(0, 2))]]
+        return self.chance.sample(words, len(words))
+
+    def layout_word(self) -> str:
+        return self.maybe(0.4, f"-{self.chance.choice(LAYOUT_WORDS)}")
+
+    def intrusion(self) -> str:
+        tag = self.chance.choice(["button", *[f"span {self.named('ad', 'class')}"] * 3])
+        return f"<{tag}>{self.words(6)}</{tag.split()[0]}>"
 
     def advert(self, probability: float) -> str:
         offer = self.chance.choice([self.link(9), self.blurb()])
@@ -145,8 +255,8 @@ class _Page:
     def link(self, most_words: int) -> str:
         return f'<a href="/">{self.words(most_words)}</a>'
 
-    def title(self) -> str:
-        return self.maybe(0.6, self.heading(self.words(3)))
+    def title(self, probability: float = 0.6) -> str:
+        return self.maybe(probability, self.heading(self.words(3)))
 
     def heading(self, text: str) -> str:
         tag = self.chance.choice(["h2", "h3", "h3", "h4"])
@@ -156,5 +266,8 @@ class _Page:
         lengths = [self.chance.randint(2, 9) for _ in range(self.chance.randint(1, most))]
         return " ".join("".join(self.chance.choices("aeioulmnrst", k=length)) for length in lengths)
 
+    def rare_word(self) -> str:
+        return "".join(self.chance.choices("aeioulmnrst", k=8))
+
     def maybe(self, probability: float, markup: str) -> str:
         return markup if self.chance.random() < probability else ""

@@ -149,10 +149,60 @@ def test_a_page_of_furniture_alone_has_no_text(spark, model):
     assert extracted(spark, model, markups) == [""] * 4
 
 
-def test_only_a_page_with_a_single_article_labels_itself():
-    marked = PAGE.format("article class='tag-social'", "article")
-    forest = Forest([marked, PAGE.format("div", "div"), "<article>a</article><article>b</article>"])
-    assert forest.marked_articles() == ["\n".join(STORY), "", ""]
+@pytest.mark.parametrize(
+    "markup, lines",
+    [
+        *[
+            (f"<section {name}>{title and '<h2>Trial</h2>'}<p>{STORY[3]}</section>", [title, STORY[3]])
+            for name in ("id=side-effects", "id=binary-search", "id=legal-status", "id=discussion")
+            for title in ("Trial", "")
+        ],
+        (f"<h2>Responses</h2><p>{STORY[3]}", ["Responses", STORY[3]]),
+        (f"<h2>Related work</h2><p>{STORY[3]}", ["Related work", STORY[3]]),
+        ("<pre><code><span class=hljs-comment># Add up</span> x = 1</code></pre>", ["# Add up x = 1"]),
+        ("<p><span class=label>Note:</span> the ferry is free.", ["Note: the ferry is free."]),
+        ("<p>The ferry <span class=ad>Buy boots!</span> is free.", ["The ferry is free."]),
+        ("<p>The ferry <button><i>Book</i> now</button> is free.", ["The ferry is free."]),
+        ("<p><span class=sponsored>Buy the boots that everybody is talking about.</span>", []),
+        (f"<div class=newsletter-box><h3>Stay in touch</h3><p>{COMMENT}</div>", []),
+    ],
+    ids=range(16),
+)
+def test_within_an_article_the_place_of_a_name_decides(spark, model, markup, lines):
+    page = f"<article><h1>Rivers</h1><p>{STORY[1]}</p>{markup}<p>{STORY[1]}</article>"
+    expected = "\n".join(filter(None, ["Rivers", STORY[1], *lines, STORY[1]]))
+    assert extracted(spark, model, [page]) == [expected]
+
+
+def test_only_a_page_with_a_single_plain_article_labels_itself():
+    plain = "<nav>a</nav><article class=post><h1>b</h1><p>c <i>d</i></article>"
+    doubtful = [plain.replace("<i>", "<i class=ad>"), plain.replace("<p>", "<div>"), plain * 2]
+    forest = Forest([plain, *doubtful, PAGE.format("article", "article"), PAGE.format("div", "div")])
+    assert forest.marked_articles() == ["b\nc d", *[""] * 5]
+
+
+def test_a_sites_own_names_are_learned_from_its_labels(spark):
+    def page(n):
+        boxes = [f"<p class=ad>story {n} <b id=zork>buy</b> ends", f"<p class=blurp>other {n} text"]
+        return f"<div>{''.join(boxes[:: n % 2 * 2 - 1])}</div>"
+
+    rows = [(page(n), f"story {n} ends") for n in range(20)]
+    learned = fit_extractor(table(spark, rows, html=pa.string(), main_text=pa.string()))
+    assert extracted(spark, learned, [page(50), page(51)]) == ["story 50 ends", "story 51 ends"]
+
+
+def test_the_text_is_that_of_a_sum_over_all_labellings_of_the_page(spark, model):
+    markup = f"<nav><a href=/>Home</a></nav><div><h1>Rivers</h1><p>{STORY[1]}<p class=ad>Buy</div>"
+    forest = Forest([markup])
+    own = model.weights[forest.features(forest.read(model.names).hint)].sum(axis=1)
+    states = np.array(list(itertools.product([0, 1], repeat=len(own))))
+    coupled = (states * states[:, forest.parent])[:, 1:] @ model.couplings[forest.kind[1:]]
+    weights = np.exp(states @ own + coupled)
+    blocks = [block for block in zip(forest.texts, weights @ states / weights.sum()) if block[0]]
+    found = extract_main_text(pages(spark, [markup]), model).first()
+    assert found.marginals == pytest.approx([chance for _, chance in blocks])
+    assert found.text.split("\n") == [text for text, chance in blocks if chance >= 0.5]
+    assert found.text == f"Rivers\n{STORY[1]}"
 
 
 def test_held_out_layouts_of_every_style(spark, model):
