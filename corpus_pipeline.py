@@ -19,6 +19,7 @@ from clickrank.llm.mixing import mixed_documents
 from clickrank.llm.near_duplicates import drop_near_duplicates
 from clickrank.llm.quality import drop_low_quality
 from clickrank.llm.queries import quality_model, read_table, standard_mix
+from clickrank.llm.remnants import drop_formerly_contaminated, first_of_each_family, former_families
 from clickrank.session import build_session
 
 
@@ -36,13 +37,16 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the first of each group of near duplicates, as they are now or were before line dedup."""
+    families = former_families(docs, read_table(spark, sf_dir, "documents"))
+    return first_of_each_family(drop_near_duplicates(docs), families)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a long line that is left of one."""
-    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that held a benchmark item before line dedup, or hold a long line of one."""
+    originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    docs = drop_formerly_contaminated(docs, originals, benchmark)
+    return drop_contaminated(docs, with_long_lines(benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
