@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickrank.llm.frames import store
-from clickrank.llm.queries import read_table
-from tests.llm.corpus import odd_documents, stored
+from clickrank.llm.queries import benchmark_leaks, near_duplicates, read_table
+from tests.llm.corpus import by_id, odd_documents, stored
 
 
 def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, sample_dir):
@@ -53,7 +53,7 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name, stage):
     assert stage(spark, store(docs.limit(0), name), sample_dir).collect() == []
 
 
-def test_the_whole_run_leaves_no_benchmark_item_and_little_junk(spark, sample_dir):
+def test_the_whole_run_leaves_no_benchmark_item_no_near_copy_and_little_junk(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     junk = {row["doc_id"] for row in stored(sample_dir, "labels") if row["quality"] == 0}
     assert len(rows) > len(stored(sample_dir, "documents")) / 2
@@ -61,3 +61,6 @@ def test_the_whole_run_leaves_no_benchmark_item_and_little_junk(spark, sample_di
     assert not any(
         item["text"] in row.text for item in stored(sample_dir, "benchmark") for row in rows
     )
+    kept, groups = {row.doc_id for row in rows}, by_id(near_duplicates(spark, sample_dir))
+    assert len({groups[doc_id].component_id for doc_id in kept}) == len(kept)
+    assert not kept & set(by_id(benchmark_leaks(spark, sample_dir).where("contaminated")))
