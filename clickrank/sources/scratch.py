@@ -26,6 +26,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+class Generations:
+    """For a chain of steps that each store their result: only the latest step's tables are kept."""
+
+    def __init__(self) -> None:
+        self._kept = ExitStack()
+        if (scope := _scope.get()) is not None:
+            scope.callback(lambda: self._kept.close())
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """When the block ends, the scratch folders that this thread made in the last one go."""
+        earlier, self._kept = self._kept, ExitStack()
+        with earlier:
+            earlier.callback(_scope.reset, _scope.set(self._kept))
+            yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """A new folder that all executors can reach.
 

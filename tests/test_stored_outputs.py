@@ -15,8 +15,9 @@ from clickrank.queries import inputs_sql
 from clickrank.queries.shared_sql import LINES
 from clickrank.sources.commits import CommitLog, ConflictingWriter, NothingCommitted
 from clickrank.sources.csv_files import write_delivery
+from clickrank.sources.folders import Folder
 from clickrank.sources.model_store import load_model
-from clickrank.sources.scratch import CHECKPOINT_DIR, scratch_folder
+from clickrank.sources.scratch import CHECKPOINT_DIR, Generations, scratch_folder, scratch_scope
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.datasets import START, frame
 
@@ -26,6 +27,18 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(shared)
 
 
+def test_a_chain_of_steps_keeps_the_scratch_of_two_at_most(spark):
+    folders = []
+    with scratch_scope():
+        generations = Generations()
+        for _ in range(3):
+            with generations.next():
+                folders.append(Folder(spark, scratch_folder(spark, "step")))
+                assert all(folder.exists() for folder in folders[-2:])
+        assert [folder.exists() for folder in folders] == [False, False, True]
+    assert not folders[-1].exists()
+
+
 def test_replaced_and_abandoned_commits_are_listed_but_kept(spark, tmp_path, stopped_before_commit):
     commits, paths = CommitLog(spark, str(tmp_path)), []
 
