@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickrank.config import Limit
 from clickrank.kernels.blocks import USERS
 from clickrank.kernels.scoring import USERS_PER_STEP
+from clickrank.operators.joins import join_small
 from clickrank.operators.literals import empty_table
 from clickrank.operators.ordering import number_rows
 from clickrank.operators.similarity import mirrored
@@ -64,14 +65,16 @@ class ItemBlocks:
         n_shards = max(math.ceil(n_users / Limit.TASK_ROWS.of(spark)), for_all_cores)
         shard = F.pmod(F.hash("user_id"), F.lit(n_shards)).alias("shard")
 
-        # Both item tables are spread out before they multiply, so that no task writes much more
-        # than a shard reads.
         wanted = users.select(shard, F.explode("clicked.slot").alias("slot")).distinct()
+        clicked = materialize(wanted.select("slot").distinct(), "clicked-items")
+        links = join_small(self.links, clicked, "slot", "left_semi")
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+        # Both item tables are spread out before they multiply, so that no task writes much more
+        # than a shard reads.
         sides = [
             users.select(shard, F.lit(USERS).alias("block"), F.struct("*").alias("user")),
             self.items.repartition(n_shards, "item.slot").withColumn("shard", every_shard),
-            self.links.repartition(n_shards, "slot").join(wanted.hint("shuffle_hash"), "slot"),
+            links.repartition(n_shards, "slot").join(wanted.hint("shuffle_hash"), "slot"),
         ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
         return rows.repartitionById(n_shards, "shard").sortWithinPartitions("block", "slot")

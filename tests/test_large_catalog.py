@@ -83,7 +83,8 @@ def test_scores_and_ranks_of_pairs_in_different_blocks(spark, grid, clicks, scor
     order = list(unclicked_best_first(scores[7], clicks[7]))
     items = [order[0], order[500], min(order), max(order), np.flatnonzero(clicks[7])[0]]
     pairs = frame(spark, "user_id string, item_id string", [("7", f"{n:05}") for n in items])
-    expected = [(f"{n:05}", order.index(n) + 1 if n in order else None, scores[7, n]) for n in items]
+    ranks = {item: rank for rank, item in enumerate(order, 1)}
+    expected = [(f"{n:05}", ranks.get(n), scores[7, n]) for n in items]
     assert_rows(grid.scores_at(grid.ranks_at(pairs)).select("item_id", "rank", "score"), expected)
     assert grid.scores_at(pairs.limit(0)).isEmpty()
 
