@@ -106,7 +106,7 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the log by day once, add any files not seen before, and print the sends per day."""
     store = SendArchive(spark, args.archive)
-    if not store.version:
+    if not store.versions:
         store.start_from(_delivered_log(spark, args))
     if args.files:
         log = _archived_log(spark, args)

@@ -18,7 +18,8 @@ def compare_distributions(train: DataFrame, test: DataFrame, features: Sequence[
     """Per `feature`: both sides' rows, mean and population deviation, `distance` and `drift`.
 
     A row counts as often as its `imps` say. The distance is the area between the two cumulative
-    distribution functions, and the drift is that in training deviations. No rows if a side is empty.
+    distribution functions, and the drift is that in training deviations. An empty side gives no
+    rows.
 
     The distinct values are cut into ranges. Each is summed in parallel from the totals of the
     ranges before it, so no task orders all the values of a feature.
@@ -31,8 +32,8 @@ def compare_distributions(train: DataFrame, test: DataFrame, features: Sequence[
 
     both = stacked(train, "train").unionByName(stacked(test, "test"), allowMissingColumns=True)
     levels = both.groupBy("feature", "value").agg(*map(total, SIDES))
-    levels = levels.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id())
-    levels = materialize(levels, "levels")
+    ranged = levels.repartitionByRange("feature", "value")
+    levels = materialize(ranged.withColumn("range", F.spark_partition_id()), "levels")
 
     in_range, value = Window.partitionBy("feature", "range").orderBy("value"), F.col("value")
 

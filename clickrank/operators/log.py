@@ -23,7 +23,7 @@ class Days:
 
     rows: DataFrame
     sizes: DataFrame
-    version: int
+    version: str | None
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,7 @@ class Splits:
 
     `positions` holds each period's range among the valid rows in time order, and `cuts` the
     sends at their ends. `recent`, if any, has at least the valid rows from the day of the first
-    cut, stored by `stretch`: a number that rises with time, and that a day with a cut has to itself.
+    cut, stored by `stretch`: a number that rises with time. A day with a cut has its own.
     """
 
     log: SendLog
@@ -143,7 +143,7 @@ class Splits:
         return self.log.with_rows(rows)
 
     def sliced(self, ends: Sequence[int]) -> SendLog:
-        """The rows before the last of some ascending cuts, with the next cut in the column `split`."""
+        """The rows before the last of some ascending cuts, with the next cut as their `split`."""
         slices = {end: range(start, end) for start, end in zip([0, *ends], ends)}
         return replace(self, positions=slices).labelled(ends)
 

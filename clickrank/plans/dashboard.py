@@ -17,10 +17,10 @@ from clickrank.operators.scoring import ClickModel
 from clickrank.operators.splits import split_by_time
 from clickrank.plans.training import Holdout, train
 from clickrank.schemas import ITEM_ATTRIBUTES, PAIR, SEND_COLUMNS
-from clickrank.sources.archive import SendArchive
+from clickrank.sources.archive import SendArchive, WrongArchive
 from clickrank.sources.commits import CommitLog
 from clickrank.sources.csv_files import read_export
-from clickrank.sources.model_store import NoSavedSplit, SavedModel
+from clickrank.sources.model_store import SavedModel
 from clickrank.sources.scratch import materialize
 
 # Chosen users: a list of ids, or any table with a user_id. Unknown ids and repeats are ignored.
@@ -98,7 +98,7 @@ def customer_sends(model_folder: str, archive: SendArchive, users: Users) -> Dat
     """
     saved, chosen = _saved_for(archive.spark, model_folder, users)
     if not saved.log_version:
-        raise NoSavedSplit(f"The model in {model_folder} was not trained on an archive")
+        raise WrongArchive(f"The model in {model_folder} was not trained on an archive")
     segments = saved.statistics.profiles.select("user_id", cohorts.segment(F.col("user_imps")))
     dimensions = materialize(segments.join(chosen, "user_id", "left_semi"), "chosen"), saved.items
 
@@ -125,7 +125,7 @@ def explain_users(
 def cold_user_preferences(
     spark: SparkSession, folder: str, user_ids: Sequence[str] | None = None
 ) -> DataFrame:
-    """The preference panels of the given cold test users, or of all, from saved statistics alone."""
+    """The preference panels of the given cold test users, or of all, from saved statistics."""
     saved = SavedModel.latest(spark, folder, user_ids)
     return reports.cold_preferences(saved.statistics, saved.test)
 

@@ -129,10 +129,11 @@ def ensure_trained_model(log: SendLog, folder: str, config: ModelConfig = DEFAUL
 
 
 def ensure_rates(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> None:
-    """Save the history's click rates with the split, unless the folder has statistics or a model."""
+    """Save the history's click rates with the split, unless the folder has statistics."""
     if not has_model(log.spark, folder):
         holdout = Holdout.of(log, config)
-        save_statistics(holdout.statistics().rates_only(), folder, flat=False, splits=holdout.splits)
+        rates = holdout.statistics().rates_only()
+        save_statistics(rates, folder, flat=False, splits=holdout.splits)
 
 
 def train_and_save(log: SendLog, folder: str, config: ModelConfig = DEFAULTS) -> bool:

@@ -32,7 +32,7 @@ def update_model(model_folder: str, archive: SendArchive, users: DataFrame) -> b
     complete. Returns whether there was anything to add.
     """
     saved = SavedModel.latest(archive.spark, model_folder)
-    unseen = archive.read(users, saved.items, since=saved.log_version)
+    unseen = archive.unseen(users, saved.items, saved.log_version)
     version = unseen.days.version
     if saved.has_split:
         unseen = SendLog(unseen.rows.unionByName(saved.test.rows), users, saved.items)
@@ -54,12 +54,12 @@ def monitor_model(
     spark, saved = archive.spark, SavedModel.latest(archive.spark, model_folder)
     commits, dimensions = CommitLog(spark, output_folder), (saved.users, saved.items)
     stored = commits.read("daily", DAILY_QUALITY)
-    progress = commits.read("progress", "model string, log_version bigint")
+    progress = commits.read("progress", "model string, log_version string")
     judged_until = dict(progress.collect()).get(saved.name)
-    unseen = archive.read(*dimensions, since=saved.log_version)
+    unseen = archive.unseen(*dimensions, saved.log_version)
     version = unseen.days.version
     if judged_until == version:
-        return stored
+        return stored if version else stored.limit(0)
 
     if judged_until is None:
         kept = stored.limit(0)

@@ -54,7 +54,7 @@ def validate(log: SendLog, folder: str, strict: bool = False) -> Validated:
 def set_aside(log: SendLog, folder: str) -> DataFrame:
     """Store and return just the invalid rows, with the `rules` that each breaks.
 
-    Unlike `validate` this leaves the valid rows where they are, for jobs that check them in passing.
+    Unlike `validate` this leaves the valid rows in place, for jobs that check them in passing.
     """
     with CommitLog(log.spark, folder).commit(replace=True) as commit:
         commit.write({"quarantine": with_broken_rules(log).where(F.col("rules").isNotNull())})

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import cohorts, metrics, reports, sketches, splits
 from clickrank.operators.splits import split_by_time
+from clickrank.sources.archive import SendArchive
+from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 
 
@@ -29,6 +31,15 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.split_summary(split_by_time(Tables(spark, data_dir).log()))
 
 
+def split_archived_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Archive the log and the deliveries by day, and summarise the splits of all of it."""
+    tables = Tables(spark, data_dir)
+    archive = SendArchive(spark, store or scratch_folder(spark, "archive"))
+    archive.start_from(tables.log())
+    archive.add_lines(tables.read("log_lines"), *tables.dimensions())
+    return reports.split_summary(split_by_time(archive.read(*tables.dimensions())))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of table sizes, the overall click rate and the activity of the test users."""
     return reports.dataset_profile(split_by_time(Tables(spark, data_dir).log()))

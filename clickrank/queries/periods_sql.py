@@ -1,6 +1,6 @@
 """What the queries about time order and splits return, in SQL."""
 
-from clickrank.queries.shared_sql import COUNTS, SPLITS
+from clickrank.queries.shared_sql import COUNTS, SPLITS, on_grown_log
 
 CHRONOLOGICAL_POSITION = f"{SPLITS} SELECT pos, user_id, item_id, clicked, ts FROM numbered"
 
@@ -13,6 +13,8 @@ FROM (VALUES ('p1'), ('p2'), ('test')) splits(split) LEFT JOIN labelled USING (s
 GROUP BY split
 """
 
+SPLIT_ARCHIVED_LOG = on_grown_log(SPLIT_SUMMARY)
+
 DATASET_PROFILE = f"""{SPLITS}
 SELECT (SELECT count(*) FROM ad_users) AS n_users, (SELECT count(*) FROM ad_items) AS n_items,
        (SELECT count(*) FROM interactions) AS n_raw_rows, *

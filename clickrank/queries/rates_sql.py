@@ -40,6 +40,29 @@ def _preferences(attribute: str) -> str:
 TOP_CATEGORIES_BY_AGE = _preferences("category")
 TOP_PRICES_BY_AGE = _preferences("price_bucket")
 
+COLD_USER_PREFERENCES = f"""{SPLITS},
+labels AS (
+    SELECT DISTINCT attribute, label
+    FROM (UNPIVOT ad_items ON category, price_bucket INTO NAME attribute VALUE label)
+),
+tastes AS (
+    SELECT age_bucket, 'category' AS attribute, category AS label, ctr
+    FROM {rates_by("age_bucket", "category")}
+    UNION ALL
+    SELECT age_bucket, 'price_bucket', price_bucket, ctr
+    FROM {rates_by("age_bucket", "price_bucket")}
+),
+panels AS (
+    SELECT user_id, age_bucket, attribute, label, coalesce(ctr, {PRIOR}) AS ctr
+    FROM (FROM audience JOIN ad_users USING (user_id), labels WHERE segment = 'cold')
+    LEFT JOIN tastes USING (age_bucket, attribute, label)
+)
+SELECT *, row_number() OVER (
+    PARTITION BY user_id, attribute ORDER BY round(ctr, 9) DESC, label
+)::INT AS rank
+FROM panels WHERE ctr IS NOT NULL
+"""
+
 FIT_STATS = f"""{SPLITS},
 memberships AS (
     SELECT 'global' AS statistic, '' AS subject, '' AS label, clicked FROM history

@@ -218,3 +218,14 @@ parsed AS (
     FROM fields
 ),
 new_sends AS (SELECT * FROM parsed WHERE outcome = 'accepted')"""
+
+
+def on_grown_log(statement: str) -> str:
+    """The statement over a log that has gained the accepted sends of the delivered lines."""
+    return f"""
+    WITH {LINES},
+    interactions AS (
+        FROM main.interactions UNION ALL SELECT user_id, item_id, clicked, ts FROM new_sends
+    )
+    FROM ({statement})
+    """

@@ -1,4 +1,4 @@
-"""Jobs on a saved trained model while the log goes on growing."""
+"""Jobs on a saved model while the log goes on growing."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from clickrank.operators.diagnostics import DAILY_QUALITY
 from clickrank.operators.literals import empty_table
 from clickrank.operators.reports import lists_with_features
 from clickrank.plans import dashboard, upkeep
+from clickrank.plans.serving import ensure_serving_model, publish_recommendations
 from clickrank.plans.training import Holdout, ensure_trained_model
 from clickrank.schemas import NUMERIC_FEATURES, SENDS
 from clickrank.sources.archive import SendArchive
@@ -34,7 +35,8 @@ def lookup_customer_sends(
     tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "lookup")
     archive, model = SendArchive(spark, f"{folder}/log"), f"{folder}/model"
     archive.start_from(tables.log())
-    if not ensure_trained_model(archive.read(*tables.dimensions(), until=1), model):
+    first_version = archive.read(*tables.dimensions(), until=archive.versions[0])
+    if not ensure_trained_model(first_version, model):
         return empty_table(spark, CUSTOMER_SENDS)
     archive.add_lines(tables.read("log_lines"), *tables.dimensions())
     chosen = tables.read("user_requests") if user_ids is None else user_ids
@@ -55,6 +57,17 @@ def update_saved_model(spark: SparkSession, data_dir: str, store: str | None = N
     return lists_with_features(updated, updated.users)
 
 
+def update_serving_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Fold the deliveries into a saved model with the serving weights, and publish its lists."""
+    tables, folder = Tables(spark, data_dir), store or scratch_folder(spark, "serving")
+    archive, model = SendArchive(spark, f"{folder}/deliveries"), f"{folder}/model"
+    users, items = tables.dimensions()
+    ensure_serving_model(tables.log(), tables.weights(), model)
+    archive.add_lines(tables.read("log_lines"), users, items)
+    upkeep.update_model(model, archive, users)
+    return publish_recommendations(spark, model, f"{folder}/lists")
+
+
 def monitor_deployed_model(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

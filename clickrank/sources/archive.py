@@ -6,8 +6,6 @@ filter on users skips most of each. Additions are never merged, and the archive
 read as it was at any earlier version, or from one onwards.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,10 @@ from clickrank.sources.commits import Commit, CommitLog
 VALID, INVALID = "sends/valid=true", "sends/valid=false"
 
 
+class WrongArchive(FileNotFoundError):
+    """What a model has seen cannot be told apart in this archive, so sends might count twice."""
+
+
 class SendArchive:
     """A send is valid or rejected for good, by the users and items known when it was added."""
 
@@ -29,13 +31,13 @@ class SendArchive:
         self._commits = CommitLog(spark, folder)
 
     @property
-    def version(self) -> int:
-        """The number of completed additions."""
-        return self._commits.next_number()
+    def versions(self) -> list[str]:
+        """A name for the archive after each completed addition, which no other archive has."""
+        return [commit.name for commit in self._commits.current()]
 
     def start_from(self, log: SendLog) -> None:
         """Add an existing log, unless the archive has been started."""
-        if not self.version:
+        if not self.versions:
             checked = with_broken_rules(log).withColumn("reason", F.array_join("rules", ","))
             self._add(checked.drop("rules"))
 
@@ -48,16 +50,29 @@ class SendArchive:
             self._add(classified.withColumn("line", rejected_text))
 
     def read(
-        self, users: DataFrame, items: DataFrame, since: int = 0, until: float = math.inf
+        self, users: DataFrame, items: DataFrame, since: str | None = None, until: str | None = None
     ) -> SendLog:
-        """The valid sends that the archive had at version `until` but not at version `since`."""
-        commits = [own for own in self._commits.current() if since <= own.number < until]
+        """The valid sends, or those added after version `since` and up to version `until`."""
+        commits = self._commits.current()
+        sizes = {commit.name: size for size, commit in enumerate(commits, 1)} | {None: None}
+        if since not in sizes or until not in sizes:
+            raise WrongArchive(f"{self._commits.root} is not the archive that the model has seen")
+        commits = commits[sizes[since] : sizes[until]]
         rows = self._scan(commits, VALID, SENDS)
-        sizes = self._commits.read("days", "day int, count bigint", commits)
-        version = commits[-1].number + 1 if commits else since
-        days = Days(rows, sizes.groupBy("day").agg(total("count")), version)
+        counts = self._commits.read("days", "day int, count bigint", commits)
+        version = commits[-1].name if commits else since
+        days = Days(rows, counts.groupBy("day").agg(total("count")), version)
         return SendLog(rows.drop("day"), users, items, validated=True, days=days)
 
+    def unseen(self, users: DataFrame, items: DataFrame, seen: str | None) -> SendLog:
+        """The sends that are new to a model which has `seen` a version, or was fitted elsewhere.
+
+        For the latter the archive must hold deliveries only, and no log that the model may know.
+        """
+        if seen is None and not all(commit.has("files") for commit in self._commits.current()[:1]):
+            raise WrongArchive(f"{self._commits.root} starts with a log; train the model on it")
+        return self.read(users, items, since=seen)
+
     def rejected(self) -> DataFrame:
         """The invalid sends and lines, with the `reason`, and for lines their place and text."""
         rows = self._scan(self._commits.current(), INVALID, f"{SENDS}, {LOG_LINES}, reason string")
@@ -77,5 +92,7 @@ class SendArchive:
         with self._commits.commit(replace=False) as commit:
             laid_out.write.partitionBy("valid", "day").parquet(commit.path("sends"))
             stored = commit.read("sends", "file_name string, valid boolean, day int")
-            days = stored.where("valid").groupBy("day").count()
-            commit.write({"days": days, "files": stored.select("file_name").dropna().distinct()})
+            tables = {"days": stored.where("valid").groupBy("day").count()}
+            if "file_name" in checked.columns:
+                tables["files"] = stored.select("file_name").distinct()
+            commit.write(tables)

@@ -61,8 +61,8 @@ class SavedModel:
         return self.commit.name
 
     @property
-    def log_version(self) -> int:
-        """The version of its archive that the model has taken in; 0 if it has seen none."""
+    def log_version(self) -> str | None:
+        """The version of its archive that the model has taken in, if it has seen one."""
         return self._settings.log_version
 
     @property
@@ -148,7 +148,7 @@ def save_statistics(
     folder: str,
     flat: bool = True,
     splits: Splits | None = None,
-    log_version: int = 0,
+    log_version: str | None = None,
     **notes: DataFrame,
 ) -> None:
     """Store the rates, click counts, similarities and factors, compact and by default also flat.
@@ -159,7 +159,7 @@ def save_statistics(
     if splits is not None:
         notes["boundaries"] = splits.boundaries()
         notes["test_sends"] = clustered(splits.test.valid(), "user_id")
-        log_version = splits.log.days.version if splits.log.days else 0
+        log_version = splits.log.days.version if splits.log.days else None
     flat_tables = _flat_tables(stats) if flat else {}
     _save(_compact_tables(stats, log_version) | flat_tables | notes, folder)
 
@@ -181,7 +181,7 @@ def save_model(
     folder: str,
     flat: bool = True,
     splits: Splits | None = None,
-    log_version: int = 0,
+    log_version: str | None = None,
     **notes: DataFrame,
 ) -> None:
     """`save_statistics`, together with the weights and the labels."""
@@ -213,7 +213,7 @@ def _factor_tables(factors: Factors, catalog: Catalog) -> dict[str, DataFrame]:
     }
 
 
-def _compact_tables(stats: Statistics, log_version: int) -> dict[str, DataFrame]:
+def _compact_tables(stats: Statistics, log_version: str | None) -> dict[str, DataFrame]:
     settings = constant_table(
         stats.profiles.sparkSession,
         catalog_size=[stats.catalog.size],
@@ -221,7 +221,7 @@ def _compact_tables(stats: Statistics, log_version: int) -> dict[str, DataFrame]
         beta=[float(stats.smoothing.beta)],
         zero_click=[stats.smoothing.zero_click],
         svd_rank=[stats.svd_rank],
-        log_version=[log_version],
+        log_version=pa.array([log_version], pa.string()),
     )
     return {
         "settings": settings,

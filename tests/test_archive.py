@@ -9,7 +9,7 @@ from clickrank.config import ModelConfig
 from clickrank.operators.lines import well_formed_sends
 from clickrank.operators.log import SendLog
 from clickrank.operators.splits import Splits, split_by_time
-from clickrank.sources.archive import SendArchive
+from clickrank.sources.archive import SendArchive, WrongArchive
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import START
 
@@ -33,10 +33,10 @@ def test_every_send_is_added_once_and_earlier_versions_stay_readable(
         archive.add_lines(lines, *dimensions)
 
     old, new = odd.log().valid(), SendLog(well_formed_sends(lines), *dimensions).valid()
-    assert archive.version == 3
-    assert_rows(archive.read(*dimensions, until=1).rows, old)
-    assert_rows(archive.read(*dimensions, since=1).rows, new)
-    assert split_by_time(archive.read(*dimensions, since=1, until=2)).test.rows.isEmpty()
+    first, second, _ = archive.versions
+    assert_rows(archive.read(*dimensions, until=first).rows, old)
+    assert_rows(archive.unseen(*dimensions, first).rows, new)
+    assert split_by_time(archive.read(*dimensions, first, second)).test.rows.isEmpty()
     plain = split_by_time(SendLog(old.union(new), *dimensions))
     assert_rows(split_by_time(archive.read(*dimensions)).labelled().rows, plain.labelled().rows)
 
@@ -47,12 +47,19 @@ def test_every_send_is_added_once_and_earlier_versions_stay_readable(
     assert line in [row[4:] for row in rejected]
 
 
+@pytest.mark.parametrize("seen", [None, "0000000000-from-0-0123456789ab"])
+def test_a_model_from_elsewhere_is_not_offered_the_whole_log_as_new(archive, odd, seen):
+    with pytest.raises(WrongArchive):
+        archive.unseen(*odd.dimensions(), seen)
+
+
 @pytest.mark.parametrize("config", [ModelConfig(), ModelConfig(history_share=0.5, p1_share=0.3)])
 def test_a_split_reads_only_the_days_with_a_cut_and_a_period_only_its_own(
     archive, odd, tmp_path, config
 ):
     plain = split_by_time(odd.log(), config)
-    days = [(date.fromisoformat(cut.ts[:10]) - date(1970, 1, 1)).days for cut in plain.cuts.values()]
+    dates = [date.fromisoformat(cut.ts[:10]) for cut in plain.cuts.values()]
+    days = [(own - date(1970, 1, 1)).days for own in dates]
 
     def spoil_all_days_but(kept):
         # Made-up damage, which fails any job that opens the file.

@@ -47,11 +47,12 @@ def test_a_saved_model_lists_what_the_batch_run_exported(spark, delivery, tmp_pa
     assert "|Garden" in run("preferences", model, tmp_path / "panel", "--user", "new1")
 
 
-def test_a_model_is_looked_after_while_its_archive_grows(delivery, tmp_path, run):
+def test_a_model_is_looked_after_while_its_archive_grows(odd, delivery, tmp_path, run):
     archive, model, inbox = (tmp_path / name for name in ("archive", "model", "inbox"))
     inbox.mkdir()
     (inbox / "friday.csv").write_text(f"{HEADER}\nidle,i01,1,2025-04-04 10:00:00\n")
-    assert "|2025-03-29|5 " in run("archive", delivery, archive)
+    on_last_day = odd.log().valid().where("date(ts) = '2025-03-29'").count()
+    assert f"|2025-03-29|{on_last_day} " in run("archive", delivery, archive)
     run("fit", delivery, model, "--archive", archive)
     assert "|2025-04-04|1 " in run("archive", delivery, archive, "--files", inbox)
     assert "|new  |cold" in run("lookup", archive, model, tmp_path / "sends", "idle")
