@@ -5,28 +5,39 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.frames import store
 from clickrank.operators.joins import lookup
+from clickrank.sources.scratch import Generations
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for the two-column `links`, where the root is the smallest reachable node.
 
     Roots have no row of their own. This alternates the large-star and small-star steps of Kiveris
-    et al., which need a logarithmic number of rounds in practice and never add to the edges.
+    et al., which need a logarithmic number of passes in practice and never add to the edges.
     """
     ends = [links[name] for name in links.columns]
-    edges = _stored(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    generations = Generations()
+    with generations.next():
+        edges = _stored(edges)
     while not _is_settled(edges):
-        # Large star: each node hands its larger neighbours to its smallest one.
-        moved = lookup(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
-        edges = _stored(moved.select("node", F.coalesce("lowest", "root").alias("root")))
-        # Small star: each node hands its other smaller neighbours to the smallest.
-        own = F.col("root") == F.col("lowest")
-        moved = lookup(edges, _lowest(edges), ["node"], "inner")
-        node = F.when(own, F.col("node")).otherwise(F.col("root"))
-        edges = _stored(moved.select(node.alias("node"), F.col("lowest").alias("root")))
+        with generations.next():
+            edges = _small_star(_large_star(edges))
     return edges
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours to its smallest one."""
+    moved = lookup(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
+    return _stored(moved.select("node", F.coalesce("lowest", "root").alias("root")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its other smaller neighbours to the smallest."""
+    moved = lookup(edges, _lowest(edges), ["node"], "inner")
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return _stored(moved.select(node.alias("node"), F.col("lowest").alias("root")))
+
+
 def _stored(edges: DataFrame) -> DataFrame:
     return store(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
 

@@ -2,8 +2,10 @@
 
 import itertools
 import pickle
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,19 +19,39 @@ from clickrank.sources.scratch import materialize, materialize_all
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ID_BITMAP_WORDS = 1 << 20
 
+# Per session, the number of threads in `store` and the setting that the first of them found.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared scratch folder and free the shuffle files that led to them.
 
     Later steps restart from the table, so the executors' disks hold one step's shuffles at a time.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch only per session, so it stays on until the last writer has finished.
+
+    Another job that starts meanwhile also frees its shuffles when it ends, which changes no result.
+    """
+    with _writers_lock:
+        count, before = _writers.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
+        _writers[spark] = count + 1, before
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(RELEASE_SHUFFLES, before)
+        with _writers_lock:
+            count, before = _writers.pop(spark)
+            if count > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
@@ -59,10 +81,11 @@ def gather_by_block(
 
     def results() -> Iterator[DataFrame]:
         for start in range(0, max(total, 1), block_size):
-            block = rows.where(F.col("offset").between(start, start + block_size - 1))
-            shared = broadcast(spark, prepare(block.toArrow()))
-            yield results_of(shared)
-            shared.destroy()
+            block = rows.where(F.col("offset").between(start, start + block_size - 1)).toArrow()
+            if len(block) or not total:
+                shared = broadcast(spark, prepare(block))
+                yield results_of(shared)
+                shared.destroy()
 
     return materialize_all(spark, results(), "block-results")
 

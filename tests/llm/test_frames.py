@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from clickrank.llm.frames import (
     store,
     unique_documents,
 )
+from clickrank.session import run_together
 from tests.llm.corpus import ODD_IDS, by_id, documents, odd_documents, table
 
 
@@ -43,9 +45,10 @@ def test_the_id_bitmap_passes_every_wanted_document_and_few_others(spark):
     assert possibly_among(docs, wanted.limit(0)).isEmpty()
 
 
-def test_storing_leaves_the_session_as_it_was(spark):
+def test_storing_from_several_threads_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(RELEASE_SHUFFLES)
-    assert store(spark.range(10).repartition(2), "test").count() == 10
+    writes = [partial(store, spark.range(10**n).repartition(2), "test") for n in (1, 3, 6)]
+    assert [rows.count() for rows in run_together(spark, *writes)] == [10, 10**3, 10**6]
     assert spark.conf.get(RELEASE_SHUFFLES) == before
 
 
