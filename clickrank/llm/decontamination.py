@@ -62,7 +62,8 @@ def with_leaks(
 
     hits = gather_by_block(items, ["item_id", "text"], block_bytes, indexed, hits_of)
     leaks = hits.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    rows = lookup(docs.select(key, F.struct("*").alias("row")), store(leaks, "leaks"), ["key"], "left")
+    keyed = docs.select(key, F.struct("*").alias("row"))
+    rows = lookup(keyed, store(leaks, "leaks"), ["key"], "left")
     found = F.coalesce("leaks", F.array().cast(LEAKS))
     return rows.select(F.col("row").withField(f"`{name}`", found).alias("row")).select("row.*")
 

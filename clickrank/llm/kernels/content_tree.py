@@ -136,8 +136,8 @@ class Forest:
         announced = self._announced(hint == FURNITURE)
         hint[announced & ~announced[self.parent]] = FURNITURE
 
-        cut = set(zip(nodes[~whole & is_furniture].tolist(), places[~whole & is_furniture].tolist()))
-        texts = list(self.texts)
+        inline = ~whole & is_furniture
+        cut, texts = set(zip(nodes[inline].tolist(), places[inline].tolist())), list(self.texts)
         for n in {n for n, _ in cut}:
             kept = (piece.text for at, piece in enumerate(self.pieces[n]) if (n, at) not in cut)
             texts[n] = " ".join("".join(kept).split())
@@ -257,7 +257,7 @@ def _match(lines: list[str], nodes: range, texts: dict[int, str]) -> list[int]:
 
 
 def _left_out(pieces: Sequence[dom.Piece], line: str) -> list[int]:
-    """The places of the named pieces without which the others spell the line; none if they don't."""
+    """The places of the named pieces without which the others spell the line, if any do."""
     rest, places = "".join(line.split()), []
     for place, piece in enumerate(pieces):
         letters = "".join(piece.text.split())
@@ -294,7 +294,7 @@ def sum_product(forest: Forest, own: np.ndarray, coupling: np.ndarray) -> Belief
 
 
 class ContentModel(NamedTuple):
-    """What names suggest, each kind of child's coupling to its parent, and the features' weights."""
+    """What names suggest, each kind of child's coupling to its parent, and feature weights."""
 
     names: NameModel
     couplings: np.ndarray

@@ -34,7 +34,7 @@ class Mention(NamedTuple):
     name: str
 
     def hashes(self) -> list[int]:
-        """A hash of all words together, then one of each. A heading is prose, and only counts whole."""
+        """A hash of all words together, then one of each. A heading counts only as a whole."""
         words = ["0" if word.isdigit() else word.lower() for word in NAME_WORD.findall(self.name)]
         if self.source == "heading":
             return [self._hash(words)]
@@ -42,7 +42,7 @@ class Mention(NamedTuple):
         return [self._hash(part) for part in (words, *sorted(set(words))) if part]
 
     def features(self, known: Container[int]) -> list[int]:
-        """The known hashes, and one more if known words stand beside others, as in "side-effects"."""
+        """The known hashes, and one more if known words mix with others: "side-effects"."""
         hashes = self.hashes()
         is_mixed = len({word in known for word in hashes[1:]}) == 2
         return [own for own in hashes if own in known] + [self._hash("?")] * is_mixed

@@ -97,7 +97,7 @@ class Bucket:
 
 
 class _Cones:
-    """Per query, the ranges that a direction within its cosine has in the query's focus coordinates.
+    """Per query, the ranges of its focus coordinates that directions within its cosine have.
 
     `sizes` counts the vectors in the narrowest range, from which the candidates are drawn.
     """

@@ -29,7 +29,7 @@ class Run(NamedTuple):
 
 
 class LastEnds:
-    """A link-cut tree over the suffix links. The root of each splay tree holds its path's colour."""
+    """A link-cut tree over the suffix links. A splay tree's root holds its path's colour."""
 
     def __init__(self, capacity: int) -> None:
         self.up, self.left, self.right = ([NONE] * capacity for _ in range(3))
@@ -47,7 +47,7 @@ class LastEnds:
         self.left[node], self.up[new] = new, node
 
     def access(self, leaf: int, end: int) -> list[tuple[int, int]]:
-        """Colour the path from a new leaf to the root. Gives (deepest state, colour) of its parts."""
+        """Colour the path above a new leaf. Gives each part's deepest state and colour."""
         up, right, colour = self.up, self.right, self.colour
         segments, below, node = [], leaf, up[leaf]
         while node != NONE:
@@ -124,9 +124,10 @@ def all_runs(words: Sequence[Hashable]) -> Iterator[Run]:
     """
     automaton = SuffixAutomaton(len(words))
     for end, word in enumerate(words):
+        is_last = end + 1 == len(words)
         for state, previous in automaton.append(word):
             period, common = end - previous, automaton.longest[state]
-            if period <= common and (end + 1 == len(words) or words[end + 1] != words[previous + 1]):
+            if period <= common and (is_last or words[end + 1] != words[previous + 1]):
                 yield Run(previous + 1 - common, common + period, period)
 
 

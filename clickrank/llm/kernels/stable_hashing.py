@@ -123,7 +123,9 @@ class Routes(NamedTuple):
     crowded: np.ndarray
     pieces: np.ndarray
 
-    def visits(self, batches: Iterator[pa.RecordBatch], plan: ProbePlan) -> Iterator[pa.RecordBatch]:
+    def visits(
+        self, batches: Iterator[pa.RecordBatch], plan: ProbePlan
+    ) -> Iterator[pa.RecordBatch]:
         """Each query's row once for every `shard` that it probes, with its `keys` there."""
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
@@ -166,7 +168,7 @@ class Reranker:
         ids, keys, order = entries["vec_id"].to_numpy(), entries["key"].to_numpy(), wanted.argsort()
         vectors = as_matrix(entries["embedding"], self.dimension, np.float64)
         askers, bounds = pc.list_parent_indices(probed).to_numpy()[order], run_bounds(keys)
-        spans = (np.searchsorted(wanted[order], keys[bounds[:-1]], end) for end in ("left", "right"))
+        spans = (wanted[order].searchsorted(keys[bounds[:-1]], end) for end in ("left", "right"))
         for start, stop, first, last in zip(bounds, bounds[1:], *spans):
             if first < last:
                 self._show(askers[first:last], ids[start:stop], vectors[start:stop])

@@ -47,8 +47,8 @@ def search_documents(
         impact = 10^9 * tf / (1000 * tf + k1_tenths * (100 - b_percent + b_percent * n * N / L))
 
     A score sums weight times impact over the item's distinct terms. Only positive scores are
-    listed, and ties go to the smaller doc_id. Texts of any length are read whole; a null or termless
-    one, of a document or of an item, is in no result. Item ids are made unique as those of
+    listed, and ties go to the smaller doc_id. Texts of any length are read whole; a null or
+    termless one, of a document or of an item, is in no result. Item ids are made unique as those of
     documents are. Items are broadcast `block_terms` terms at a time, which changes no result.
     """
     if min(k, block_terms) < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:

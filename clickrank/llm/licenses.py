@@ -3,8 +3,8 @@
 A token is a pair of neighbouring words, and a stretch of text matches a template if it holds enough
 of the template's tokens. Templates are banded by length, and for each band the texts are cut into
 overlapping blocks of its own width. Tokens are ordered by their frequency in the corpus, rarest
-first. A block with a match must then share a token of both sets' prefixes, and the sets' lengths and
-that token's positions rule out most other candidates before anything is intersected.
+first. A block with a match must then share a token of both sets' prefixes, and the sets' lengths
+and that token's positions rule out most other candidates before anything is intersected.
 
 The texts are read once. Only the tokens that some template has ever leave that scan.
 """
@@ -130,7 +130,7 @@ def _named(names: Mapping[str, str]) -> Column:
 
 
 def _template_sets(tokens: DataFrame, percent: int) -> DataFrame:
-    """Per template: the `reach` of a match, its `band`, its `wanted` keys and how many are `needed`.
+    """Per template: the `reach` of a match, its `band`, its `wanted` keys and the number `needed`.
 
     A key is a token's rank within one band, so a single join serves all bands.
     """

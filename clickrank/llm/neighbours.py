@@ -148,7 +148,7 @@ class VectorIndex:
             reranker.show_buckets(visitors["keys"], shard)
             return pa.table(reranker.found())
 
-        # Spread out first, because each row is about to become as many as the shards that it visits.
+        # Spread out first, because each row is about to be copied for every shard that it visits.
         spread = queries.repartition(routes.n_shards, "vec_id")
         visits = spread.mapInArrow(route, f"{queries.schema.toDDL()}, keys array<long>, shard int")
         found = search_shards(store(visits, "visits"), entries, self._task_rows, rerank, FOUND)
@@ -211,8 +211,9 @@ class VectorIndex:
         count = min(self.settings.sample_queries, n_queries)
         sample = store(drawn(queries, n_queries, count), "sampled-queries")
         truth = store(self.scan(sample, count), "true-neighbours")
-        pairs = truth.join(self.vectors, "vec_id").join(sample.toDF("query_id", "query"), "query_id")
-        if not (pairs := pairs.toArrow().sort_by("query_id")):
+        pairs = truth.join(sample.toDF("query_id", "query"), "query_id")
+        pairs = pairs.join(self.vectors, "vec_id").toArrow().sort_by("query_id")
+        if not pairs:
             return None
         others = drawn(self.vectors, self.size, 10 * self.settings.sample_queries).toArrow()
         bounds = run_bounds(pairs["query_id"].to_numpy())

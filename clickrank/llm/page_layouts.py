@@ -122,7 +122,8 @@ class _Page:
             text = "".join(self.line("p", self.chance.choice([2, 20, 200])) for _ in range(n_lines))
         else:
             text = "".join(self.section(wrapper, tag) for _ in range(self.chance.choice([1, 2, 5])))
-        text = self.chance.choice([text, text, f"<div>{text}</div>", self.part("div", "story", text)])
+        boxed = [f"<div>{text}</div>", self.part("div", "story", text)]
+        text = self.chance.choice([text, text, *boxed])
         text += self.maybe(0.3, self.part("div", "share", self.links()))
         text += self.maybe(0.2, self.comments(announced=1))
         if self.chance.random() < 0.1:
@@ -136,7 +137,8 @@ class _Page:
             self.main_lines.append(topic.capitalize())
             title = self.heading(topic.capitalize())
         text = title + "".join(self.block(tag) for _ in range(self.chance.choice([1, 1, 2, 3, 5])))
-        text += self.maybe(0.15, self.part("div", "ad", self.link(9))) + self.insets(in_article=True)
+        text += self.maybe(0.15, self.part("div", "ad", self.link(9)))
+        text += self.insets(in_article=True)
         name = self.chance.choice(["", self.named("story"), *[self.misleading()] * 3])
         return f"<{wrapper} {name}>{text}</{wrapper}>" if wrapper else text
 
@@ -147,7 +149,7 @@ class _Page:
     def inset(self, in_article: bool) -> str:
         """Furniture that only its name tells from prose."""
         word = self.chance.choice(FURNITURE)
-        # Within an article, an id or a topic beside an unknown word is more likely a section's name.
+        # Within an article, an id or a topic beside an unknown word tends to name a section.
         is_topic = in_article and word in TOPICS
         source = "class" if is_topic else self.chance.choice(["class", "class", "id"])
         kinds = [FURNITURE, NAMES["story"].split()]
@@ -156,7 +158,7 @@ class _Page:
         words = [word, self.chance.choice(self.chance.choice(kinds))]
         words = self.chance.choice([[word], words, words[::-1]])
         name = f'{source}="{"-".join(words)}{self.layout_word()}"'
-        tag = self.chance.choice([f"div {name}"] * 50 + ["aside", "footer", "form", "nav", "dialog"])
+        tag = self.chance.choice([f"div {name}"] * 50 + "aside footer form nav dialog".split())
         text = self.words(self.chance.choice([6, 6, 40]))
         return f"<{tag}>{self.title(0.2)}<p>{text}</p></{tag.split()[0]}>"
 
@@ -215,11 +217,11 @@ class _Page:
         meaningless = self.maybe(0.5, f'class="{self.rare_word()}{self.layout_word()}"')
         return f"<div {self.named(name) if is_named else meaningless}>{inner}</div>"
 
-    def named(self, part: str, source: str = "") -> str:
+    def named(self, part: str) -> str:
         name, kindred = self.chance.choices(NAMES[part].split(), k=2)
         name = self.chance.choice([name, f"{kindred}-{name}", f"{self.rare_word()}-{name}"])
         name += self.layout_word()
-        return f'{source or self.chance.choice(["class", "class", "id"])}="{name}"'
+        return f'{self.chance.choice(["class", "class", "id"])}="{name}"'
 
     def misleading(self) -> str:
         if self.chance.random() < 0.3:
@@ -236,7 +238,7 @@ class _Page:
         return self.maybe(0.4, f"-{self.chance.choice(LAYOUT_WORDS)}")
 
     def intrusion(self) -> str:
-        tag = self.chance.choice(["button", *[f"span {self.named('ad', 'class')}"] * 3])
+        tag = self.chance.choice(["button", *[f"span {self.named('ad')}"] * 3])
         return f"<{tag}>{self.words(6)}</{tag.split()[0]}>"
 
     def advert(self, probability: float) -> str:

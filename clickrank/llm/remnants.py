@@ -21,8 +21,8 @@ def remnants(docs: DataFrame, originals: DataFrame, ids: DataFrame) -> DataFrame
     """
 
     def lines_of(rows: DataFrame, name: str) -> DataFrame:
-        lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-        return possibly_among(rows.select("doc_id", "text"), ids).select("doc_id", lines.alias(name))
+        lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias(name)
+        return possibly_among(rows.select("doc_id", "text"), ids).select("doc_id", lines)
 
     both = lines_of(docs, "left").join(lines_of(originals, "whole"), "doc_id")
     traced = both.where(F.size(F.array_except("left", "whole")) == 0)

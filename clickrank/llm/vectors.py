@@ -38,12 +38,14 @@ def euclidean_length() -> Column:
 
 def shape(vectors: DataFrame) -> tuple[int, int]:
     """The number of vectors and the most components that one has, or 1."""
-    return tuple(vectors.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first())
+    widest = F.greatest(F.max(F.size("embedding")), F.lit(1))
+    return tuple(vectors.agg(F.count("*"), widest).first())
 
 
 def shard_count(spark: SparkSession, n_rows: int, task_rows: int) -> int:
     """Enough shards for none to exceed `task_rows` on average, and for every core to have work."""
-    return max(math.ceil(n_rows / task_rows), SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / task_rows), SHARDS_PER_CORE * cores)
 
 
 def search_shards(

@@ -1,0 +1,83 @@
+"""Made-up pages, written by hand after the extractor, to measure it on. Do not tune it to them.
+
+`{n}` stands for the n-th block of the main text, and `{other}` for prose that is not part of it.
+"""
+
+MAIN = [
+    "How the harbour got its wall",
+    "For three centuries the town's boats lay open to every storm that came in from the west.",
+    "The first stones were laid in spring, by forty men who worked only between the tides, and who "
+    "were paid partly in coin and partly in salted fish.",
+    "Building",
+    "It took nine years.",
+    "Granite from the northern quarry",
+    "Oak piles, driven by hand",
+    "The wall still stands, although the sea has twice broken through near its outer end.",
+]
+OTHER = "Our readers tell us that nothing beats a walk by the water on a bright winter morning."
+LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>History</a><li><a href=/c>Contact us</a></ul>"
+
+LAYOUTS = {
+    "blog": """<div id=page class=site><header id=masthead class=site-header><p class=site-title>
+        <a href=/>Coast Notes</a><p class=site-description>Words from the shore</header>
+        <nav class=main-navigation>{links}</nav><div id=primary class=content-area><main id=main>
+        <article class="post-17 post type-post status-publish hentry category-social">
+        <header class=entry-header><h1 class=entry-title>{0}</h1><div class=entry-meta>Posted on
+        <a href=/d>3 May</a></div></header><div class=entry-content><p>{1}<p>{2}<h2>{3}</h2><p>{4}
+        <div class=sharedaddy><h3>Share this:</h3>{links}</div></div><footer class=entry-footer>
+        Filed under <a href=/h>History</a></footer></article><div id=comments class=comments-area>
+        <h2>One thought on this</h2><ol class=comment-list><li><article class=comment-body>
+        <p>{other}</article></ol></div></main></div><aside id=secondary><p>{other}</aside></div>""",
+    "wiki": """<div id=content class=mw-body><h1 id=firstHeading>{0}</h1><div id=bodyContent>
+        <div class=mw-parser-output><p>{1}<div id=toc role=navigation><h2>Contents</h2>{links}</div>
+        <h2><span class=mw-headline id=Legal_status>{3}</span></h2><p>{2}<ul><li>{5}<li>{6}</ul>
+        <p>{7}</div><div id=catlinks>{links}</div></div></div><div id=mw-navigation>{links}</div>
+        <div id=footer role=contentinfo><ul><li>{other}</ul></div>""",
+    "manual": """<div class=related role=navigation>{links}</div><div class=document>
+        <div class=body role=main><section id=the-wall><h1>{0}</h1><p>{1}<section id=search-and-rescue>
+        <h2>{3}</h2><p>{2}<div class="admonition note"><p>{4}</div><div class=highlight><pre>
+        <span class=c1>{5}</span></pre></div></section></section></div><div class=sphinxsidebar>
+        <h3>Quick search</h3>{links}</div></div><div class=footer>{other}</div>""",
+    "news": """<div class=consent-overlay><p>{other}<button>Agree</button></div><header>{links}
+        </header><main><article><h1>{0}</h1><p class=standfirst>{1}<div class=byline>By a reporter
+        </div><div class=article__body><p>{2}<div class=ad-unit--mpu><span>Advertisement</span></div>
+        <p>{4}<aside class=pull-related><h3>Read next</h3>{links}</aside><p>{7}</div></article>
+        <section class=most-read><h2>Most read</h2>{links}</section></main><footer>{other}</footer>""",
+    "utility classes": """<div class="flex flex-col"><div class="sticky top-0 z-10">{links}</div>
+        <div class="mx-auto max-w-2xl"><h1 class="text-3xl font-bold">{0}</h1><div class="prose mt-4">
+        <p>{1}<p>{2}<h2>{3}</h2><ul><li>{5}<li>{6}</ul><p>{7}</div></div>
+        <div class="border-t py-8 text-sm">{links}<p>Made by the sea</div></div>""",
+    "old table": """<center><table><tr><td colspan=2><a href=/>The Harbour Pages</a><tr><td width=120>
+        <a href=/a>Home</a><br><a href=/b>Boats</a><br><a href=/c>Guestbook</a><td><h2>{0}</h2>
+        <font size=2>{1}<br><br>{2}<br><br>{7}</font><tr><td colspan=2><a href=/m>Mail me</a></table>""",
+    "server form": """<form id=aspnetForm><div id=ctl00_Header>{links}</div><div id=ctl00_MainContent>
+        <h1><span id=ctl00_lblTitle>{0}</span></h1><span id=ctl00_lblBody><p>{1}<p>{2}<p>{7}</p></span>
+        </div><div id=ctl00_Footer>{other}</div></form>""",
+    "recipe": """<nav>{links}</nav><article><h1>{0}</h1><p>{1}<div class=recipe-card><h2>{3}</h2>
+        <ul class=ingredients><li><label><input type=checkbox>{5}</label><li>{6}</ul>
+        <ol class=steps><li>{2}<li>{4}</ol></div><div class=author-bio><h3>About me</h3><p>{other}
+        </div></article><footer>{links}</footer>""",
+    "paper": """<header>{links}</header><main><h1>{0}</h1><section id=abstract><p>{1}</section>
+        <section id=related-work><h2>{3}</h2><p>{2}</section><section id=discussion><p>{7}<figure>
+        <img src=a.png><figcaption>{5}</figcaption></figure></section></main><div id=cookie-law-info-bar>
+        <span>{other}<a href=/ok>Accept</a></span></div>""",
+    "notice board": """<div class=navbar>{links}</div><div class=container><div class=row>
+        <div class=col-md-8><h1>{0}</h1><p class=lead>{1}<p>{2}<blockquote><p>{4}</blockquote><p>{7}
+        <div class=well><h4>Leave a Comment:</h4><form><button>Submit</button></form></div>
+        <div class=media><h4><a href=/u>Sam</a></h4>{other}</div></div><div class=col-md-4>
+        <div class=well><h4>Categories</h4>{links}</div></div></div></div>""",
+    "newsletter": """<div class=topBar-x91>{links}</div><article class="newsletter-post post">
+        <div class=post-header><h1>{0}</h1><h3 class=subtitle>{4}</h3></div><div class="body markup">
+        <p>{1}<div class=subscription-widget-wrap><p>{other}<form><button>Subscribe</button></form>
+        </div><p>{2}<p><span>{7}</span></div></article><div class=footer-wrap>{links}</div>""",
+    "flat": """<a href=/>Back to the index</a><h1>{0}</h1><p>{1}<p>{2}<h2>{3}</h2><p>{4}<p>{7}<hr>
+        <a href=/p>Previous</a> | <a href=/n>Next</a>""",
+}
+
+PAGES = {
+    name: (
+        layout.format(*MAIN, other=OTHER, links=LINKS),
+        [block for n, block in enumerate(MAIN) if f"{{{n}}}" in layout],
+    )
+    for name, layout in LAYOUTS.items()
+}

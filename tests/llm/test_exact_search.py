@@ -58,9 +58,10 @@ def test_leaders_ignore_the_order_of_arrival_and_repeats(pairs, k):
         assert [n for asked, n, _ in zip(*leaders.settle()) if asked == query] == expected
 
 
-@settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.integers(1, 6), st.sampled_from([0, 0.1, 1]), st.sampled_from([0.5, 3, 1e4]), st.integers(1, 9))
-def test_pruning_loses_neither_a_best_vector_nor_a_tie(dimension, length_spread, scale, k):
+@pytest.mark.parametrize("scale", [0.5, 3, 1e4])
+@settings(max_examples=25, deadline=None, derandomize=True, database=None)
+@given(st.integers(1, 6), st.sampled_from([0, 0.1, 1]), st.integers(1, 9))
+def test_pruning_loses_neither_a_best_vector_nor_a_tie(scale, dimension, length_spread, k):
     assert_kernel_is_exact(made_up(2500, dimension, length_spread, k, scale), 30, k)
 
 
@@ -110,7 +111,8 @@ def test_scores_too_large_for_a_double_are_exact_and_for_a_long_are_clamped(spar
     rows = [[2**30, 1], [2**30, 2], [2**30, 3], [2**40, 0], [-(2**63), 0]]
     vectors = embeddings(spark, enumerate(rows))
     found = listed(largest_products(vectors.where("vec_id = 0"), vectors))
-    assert [row[2:] for row in found] == [(3, LONG.max), (2, 2**60 + 3), (1, 2**60 + 2), (4, LONG.min)]
+    expected = [(3, LONG.max), (2, 2**60 + 3), (1, 2**60 + 2), (4, LONG.min)]
+    assert [row[2:] for row in found] == expected
 
 
 def test_odd_rows(spark):

@@ -15,6 +15,7 @@ from clickrank.llm.kernels.content_tree import Forest, sum_product
 from clickrank.llm.kernels.dom import parse
 from clickrank.llm.page_layouts import STYLES, example_pages
 from tests.llm.corpus import LONG_TEXT, by_id, stored, table
+from tests.llm.held_out_pages import PAGES
 
 # A made-up news page.
 STORY = [
@@ -153,13 +154,13 @@ def test_a_page_of_furniture_alone_has_no_text(spark, model):
     "markup, lines",
     [
         *[
-            (f"<section {name}>{title and '<h2>Trial</h2>'}<p>{STORY[3]}</section>", [title, STORY[3]])
+            (f"<section {name}>{heading}<p>{STORY[3]}</section>", [title, STORY[3]])
             for name in ("id=side-effects", "id=binary-search", "id=legal-status", "id=discussion")
-            for title in ("Trial", "")
+            for heading, title in (("<h2>Trial</h2>", "Trial"), ("", ""))
         ],
         (f"<h2>Responses</h2><p>{STORY[3]}", ["Responses", STORY[3]]),
         (f"<h2>Related work</h2><p>{STORY[3]}", ["Related work", STORY[3]]),
-        ("<pre><code><span class=hljs-comment># Add up</span> x = 1</code></pre>", ["# Add up x = 1"]),
+        ("<pre><code><span class=hljs-comment># Add</span> x = 1</code></pre>", ["# Add x = 1"]),
         ("<p><span class=label>Note:</span> the ferry is free.", ["Note: the ferry is free."]),
         ("<p>The ferry <span class=ad>Buy boots!</span> is free.", ["The ferry is free."]),
         ("<p>The ferry <button><i>Book</i> now</button> is free.", ["The ferry is free."]),
@@ -177,7 +178,7 @@ def test_within_an_article_the_place_of_a_name_decides(spark, model, markup, lin
 def test_only_a_page_with_a_single_plain_article_labels_itself():
     plain = "<nav>a</nav><article class=post><h1>b</h1><p>c <i>d</i></article>"
     doubtful = [plain.replace("<i>", "<i class=ad>"), plain.replace("<p>", "<div>"), plain * 2]
-    forest = Forest([plain, *doubtful, PAGE.format("article", "article"), PAGE.format("div", "div")])
+    forest = Forest([plain, *doubtful, *[PAGE.format(tag, tag) for tag in ("article", "div")]])
     assert forest.marked_articles() == ["b\nc d", *[""] * 5]
 
 
@@ -206,12 +207,12 @@ def test_the_text_is_that_of_a_sum_over_all_labellings_of_the_page(spark, model)
 
 
 def test_held_out_layouts_of_every_style(spark, model):
-    markups, truths = zip(*example_pages(240, seed=1))
+    markups, truths = zip(*example_pages(1200, seed=1))
     found = extracted(spark, model, markups)
     assert (model.couplings > 0).all()
     for number, style in enumerate(STYLES):
         ours, right = (
-            {(n, line) for n in range(number, 240, len(STYLES)) for line in texts[n].split("\n")}
+            {(n, line) for n in range(number, 1200, len(STYLES)) for line in texts[n].split("\n")}
             for texts in (found, truths)
         )
         assert len(ours & right) / len(ours | right) > (
@@ -219,6 +220,13 @@ def test_held_out_layouts_of_every_style(spark, model):
         )
 
 
+def test_block_precision_and_recall_on_pages_that_shaped_nothing(spark, model):
+    markups, truths = zip(*PAGES.values())
+    found = [text.split("\n") for text in extracted(spark, model, markups)]
+    right = sum(len(set(ours) & set(truth)) for ours, truth in zip(found, truths))
+    assert right >= 0.97 * sum(map(len, truths)) and right >= 0.83 * sum(map(len, found))
+
+
 def test_labels_decide_what_is_content(spark):
     markups = [
         f"<article><p>story {n}</p></article><aside><p>note {n}</p></aside>" for n in range(30)

@@ -97,7 +97,8 @@ def test_odd_rows(spark):
     docs = odd_documents(spark).withColumns(clashing | {"item_id": F.lit(1)})
     items = item_table(spark, rows * 2).withColumns(clashing | {"doc_id": F.lit(1)})
     texts = {doc_id: text for doc_id, text, _ in ODD_ROWS[1:]}
-    assert listed(search_documents(docs, items)) == brute_force(texts, {3: "version", -4: LONG_TEXT})
+    expected = brute_force(texts, {3: "version", -4: LONG_TEXT})
+    assert listed(search_documents(docs, items)) == expected
     assert listed(search_documents(docs.where("doc_id IN (1, 2, 3)"), items)) == []
     assert listed(search_documents(docs.limit(0), items)) == []
     assert listed(search_documents(docs, items.limit(0))) == []

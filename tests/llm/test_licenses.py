@@ -60,11 +60,12 @@ def test_matches_equal_those_of_every_stretch_with_every_template(spark, percent
 
 def test_similar_wording_gets_only_its_own_label(spark):
     lesser = GNU_NOTICE.format("GNU Lesser General Public License").replace("program", "library")
+    affero = GNU_NOTICE.format("GNU Affero General Public License")
     cases = {
         "We waive all rights to this work. There are no rights reserved.": [],
         "Data under CC BY 4.0, from a survey run by NC State": ["cc-by"],
         lesser: ["lgpl"],
-        f"{lesser} Tools: {GNU_NOTICE.format('GNU Affero General Public License')}": ["agpl", "lgpl"],
+        f"{lesser} Tools: {affero}": ["agpl", "lgpl"],
         "SPDX-License-Identifier: MPL-2.0": ["mpl"],
         "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
         "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],

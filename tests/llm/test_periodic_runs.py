@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -109,7 +110,7 @@ def test_odd_rows(spark):
     marked = with_periodic_runs(docs)
     assert marked.columns == docs.columns
     expected = [(n, *summary((text or "").encode().split(), [])) for n, text, _ in ODD_ROWS]
-    assert sorted(map(tuple, summarise_runs(marked).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(map(tuple, summarise_runs(marked).collect())) == Counter(expected)
     assert summarise_runs(with_periodic_runs(docs.limit(0))).collect() == []
 
 

@@ -1,5 +1,7 @@
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,40 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_ratings():
     assert model.thresholds == pytest.approx(thresholds, abs=0.08)
 
 
+def spelled_out_features(text):
+    words, found = text.split(), Counter()
+    halves = [0, *(min((len(word) + 1) // 2, 12) for word in words)]
+    for n, word in enumerate(words):
+        ends = word[0] + word[:2][-1] + word[-2:][0] + word[-1]
+        shape = re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", ends)))
+        echoes = [lag for lag in (1, 2, 3) if n >= lag and words[n - lag] == word]
+        found.update([word, ("shape", *shape), ("rhythm", *halves[n : n + 2]), ("echo", *echoes)])
+    return {name: (count / len(words)) ** 0.5 for name, count in found.items()}
+
+
+def test_grades_equal_those_of_plain_gradient_ascent_on_unhashed_features(spark):
+    chance, words = random.Random(0), "a the river Bridge 1999 BUY!! $$$ unbelievably".split()
+    grades = np.arange(60) % 3
+    texts = [" ".join(chance.choices(words[2 - grade : 8 - grade], k=9)) for grade in grades]
+    described = [spelled_out_features(text) for text in texts]
+    names = list({name for own in described for name in own})
+    inputs = np.array([[own.get(name, 0) for name in names] for own in described])
+    weights, cuts, rows = np.zeros(len(names)), np.array([-1.0, 1.0]), np.arange(len(texts))
+    for _ in range(5000):
+        tails = 1 / (1 + np.exp(np.r_[-np.inf, cuts, np.inf] - (inputs @ weights)[:, None]))
+        at_least, above = tails[rows, grades], tails[rows, grades + 1]
+        lower, upper = (tail * (1 - tail) / (at_least - above) for tail in (at_least, above))
+        weights += 0.01 * ((lower - upper) @ inputs - weights)
+        cuts += 0.01 * (np.bincount(grades, upper)[:-1] - np.bincount(grades, lower)[1:])
+
+    docs = documents(spark, texts)
+    model = fit_quality(docs, ratings(spark, list(enumerate(grades.tolist()))), penalty=1)
+    graded = grade_documents(docs, model).orderBy("doc_id")
+    found = graded.select("expected_grade", "tail_probability")
+    expected = np.column_stack([tails[:, 1:].sum(axis=1), tails[:, 1]])
+    assert np.array(found.collect()) == pytest.approx(expected, abs=0.02)
+
+
 def test_unrated_documents_get_their_grade_and_tails_never_cross(rated):
     docs, grades, model = rated
     results = [by_id(grade_documents(docs, model, min_grade=grade)) for grade in (*GRADES, 8)]

@@ -89,7 +89,8 @@ def test_each_outburst_in_a_long_text_is_a_passage(spark, trained):
 def test_outbursts_fifty_clean_words_apart_are_two_tight_passages(spark, trained):
     outburst = " ".join(INSULTS[:3])
     docs = documents(spark, [f"{outburst} {prose(random.Random(5), 50)} {outburst}"])
-    assert [own[:2] for own in score_toxicity(docs, trained[2]).first().passages] == [(0, 3), (53, 56)]
+    passages = score_toxicity(docs, trained[2]).first().passages
+    assert [passage[:2] for passage in passages] == [(0, 3), (53, 56)]
 
 
 def test_scores_equal_counting_tokens_and_trying_every_passage(spark):
@@ -107,7 +108,7 @@ def test_scores_equal_counting_tokens_and_trying_every_passage(spark):
         in_clean = sum(word in words for words, bad in zip(texts, truth) if not bad)
         return math.log((1 + in_toxic / 0.25) / (1 + in_clean * share / (1 - share) / 0.25))
 
-    first = {word: log_odds(word, sum(word in own for own in toxic)) for word in [*clean, "zx", "qq"]}
+    first = {w: log_odds(w, sum(w in own for own in toxic)) for w in [*clean, "zx", "qq"]}
     credit = sum(math.exp(first["qq"] - first["zx"]) for own in toxic if "qq" in own)
     expected = {word: x - MARGIN for word, x in (first | {"qq": log_odds("qq", credit)}).items()}
     _, known = lexicon.tokens.matches(word_tokens(pa.array(list(expected)))[0][0])
