@@ -21,6 +21,7 @@ from clickrank.llm.quality import drop_low_quality
 from clickrank.llm.queries import quality_model, read_table, standard_mix
 from clickrank.llm.remnants import drop_formerly_contaminated, first_of_each_family, former_families
 from clickrank.session import build_session
+from clickrank.sources.scratch import Generations
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +38,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates, as they are now or were before line dedup."""
+    """Keep the first of each group of near duplicates, now or before line dedup."""
     families = former_families(docs, read_table(spark, sf_dir, "documents"))
     return first_of_each_family(drop_near_duplicates(docs), families)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that held a benchmark item before line dedup, or hold a long line of one."""
+    """Drop what held a benchmark item before line dedup, or still holds a long line of one."""
     originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     docs = drop_formerly_contaminated(docs, originals, benchmark)
     return drop_contaminated(docs, with_long_lines(benchmark))
@@ -65,9 +66,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, generations = read_table(spark, sf_dir, "documents"), Generations()
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with generations.next():
+            docs = store(stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
