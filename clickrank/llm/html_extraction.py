@@ -34,7 +34,7 @@ def fit_extractor(
 
 
 def starter_labels(
-    pages: DataFrame, max_pages: int = 200, max_bytes: int = 8 << 20, n_layouts: int = 1200
+    pages: DataFrame, max_pages: int = 200, max_bytes: int = 8 << 20, n_layouts: int = 1800
 ) -> DataFrame:
     """(html, main_text) to train on when nobody has labelled any of the `pages` (page_id, html).
 

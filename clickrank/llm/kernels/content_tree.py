@@ -167,6 +167,11 @@ class Forest:
         runs = np.append(np.flatnonzero(self.kind == RUN), 0)
         opens_with_link = linked[runs[np.searchsorted(runs[:-1], np.arange(len(chars)))]] == 4
         in_post = self.inside(self.innermost(container & opens_with_link & (linked < 4)) & ~headed)
+        # A line of links is part of the text if the same container has prose before and after it.
+        before = bounds_of(own_prose * (linked < 3))
+        follows, until = before[:-1] > before[self.parent], before[self.stop]
+        amid = follows & (until < until[self.parent])
+        in_flow = self.inside(amid & ~container & container[self.parent])
 
         def together(*flags: np.ndarray) -> np.ndarray:
             return sum(flag * (1 << bit) for bit, flag in enumerate(flags))
@@ -179,6 +184,7 @@ class Forest:
             together(in_landmark, has_landmark, in_story, has_story),
             together(in_core, in_headed, headed[self.root], in_article, in_headline),
             together(in_post, in_landmark, in_headed, in_article),
+            together(linked >= 3, opens_with_link, in_flow, in_landmark, in_headline),
             length * 5 + linked,
             linked[self.parent[self.parent]] * 2 + in_headed,
             np.digitize(share, (0.001, 0.05, 0.2, 0.6, 0.95, 0.999)),

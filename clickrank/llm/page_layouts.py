@@ -12,17 +12,19 @@ from collections.abc import Iterator
 from clickrank.llm.kernels.names import LAYOUT_WORDS
 
 STYLES = ("tags", "tags", "classes", "classes", "bare", "table")
+# Blocks of an article that hold others.
+COMPOUND_BLOCKS = {"figure": ["figcaption"], "details": ["summary", "p"], "dl": ["dt", "dd"] * 2}
 # Words that sites commonly use in the names of each part of a page.
 NAMES = {
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar",
     "header": "header masthead",
     "footer": "footer foot contentinfo copyright legal disclaimer",
     "sidebar": "aside sidebar side rail complementary",
     "related": "related recommended teaser",
-    "share": "share social byline meta tags",
+    "share": "share sharing social byline bio meta tags",
     "notice": "notice cookie cookies consent gdpr alert banner dialog modal popup",
     "ad": "ad ads advert adverts advertisement promo sponsor sponsored",
-    "form": "form search login newsletter subscribe signup",
+    "form": "form search login newsletter subscribe subscription signup",
     "comments": "comment comments discussion reply replies",
     "story": "content post entry story text article main",
 }
@@ -63,6 +65,9 @@ class _Page:
         if self.chance.random() < 0.06:
             tag = self.chance.choice(["p", "br"])
             return "".join(self.line(tag, 40) for _ in range(self.chance.randint(1, 3)))
+        if self.style == "bare" and self.chance.random() < 0.2:
+            above, below = self.chance.choices(["", self.link(4), self.links()], k=2)
+            return f"{above}{self.line('h1', 10)}{self.section('', 'p')}<hr>{below}"
         menu = self.part("nav", "menu", self.links())
         top = self.part(
             "header", "header", self.link(3) + self.maybe(0.4, f"<p>{self.words(8)}</p>")
@@ -88,7 +93,7 @@ class _Page:
         )
         columns = [
             self.chance.choice([column, self.part("main", "story", column)]),
-            self.maybe(0.7, sidebar),
+            self.maybe(0.7, sidebar) or self.maybe(self.style == "table", self.links()),
         ]
         self.chance.shuffle(columns)
         if self.style == "table":
@@ -124,7 +129,7 @@ class _Page:
             text = "".join(self.section(wrapper, tag) for _ in range(self.chance.choice([1, 2, 5])))
         boxed = [f"<div>{text}</div>", self.part("div", "story", text)]
         text = self.chance.choice([text, text, *boxed])
-        text += self.maybe(0.3, self.part("div", "share", self.links()))
+        text += self.maybe(0.3, self.part("div", "share", self.title(0.3) + self.links()))
         text += self.maybe(0.2, self.comments(announced=1))
         if self.chance.random() < 0.1:
             return f"<div>{headline}{self.part('article', 'story', text)}</div>"
@@ -137,7 +142,8 @@ class _Page:
             self.main_lines.append(topic.capitalize())
             title = self.heading(topic.capitalize())
         text = title + "".join(self.block(tag) for _ in range(self.chance.choice([1, 1, 2, 3, 5])))
-        text += self.maybe(0.15, self.part("div", "ad", self.link(9)))
+        offers = self.chance.choice([self.link(9), self.links()])
+        text += self.maybe(0.25, self.part("div", "ad", offers))
         text += self.insets(in_article=True)
         name = self.chance.choice(["", self.named("story"), *[self.misleading()] * 3])
         return f"<{wrapper} {name}>{text}</{wrapper}>" if wrapper else text
@@ -164,8 +170,17 @@ class _Page:
 
     def block(self, tag: str) -> str:
         kind = self.chance.choice(
-            [tag] * 12 + ["h2", "h3", "blockquote", "pre", "ul", "ol", "table"]
+            [tag] * 14 + "h2 h3 blockquote pre ul ol table figure details dl a".split()
         )
+        if kind in COMPOUND_BLOCKS:
+            parts = "".join(self.line(part, 20) for part in COMPOUND_BLOCKS[kind])
+            return f"<{kind}>{parts}</{kind}>"
+        if kind == "a":
+            opening, titles = self.line("p", 40), [self.words(6) for _ in range(3)]
+            self.main_lines += titles
+            frame = self.chance.choice(["<p>{}<p>{}<p>{}", "<ul><li>{}<li>{}<li>{}</ul>"])
+            links = frame.format(*[f'<a href="/">{title}</a>' for title in titles])
+            return opening + links + self.line("p", 40)
         if kind == "pre":
             remark, code = self.words(6), self.maybe(0.7, self.words(20))
             self.main_lines.append(f"{remark} {code}".strip())
@@ -252,7 +267,8 @@ class _Page:
 
     def links(self, most_words: int = 2) -> str:
         links = [self.link(most_words) for _ in range(self.chance.randint(2, 7))]
-        return self.chance.choice([" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
+        listed = f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self.chance.choice([" | ".join(links), "<br>".join(links), listed, listed])
 
     def link(self, most_words: int) -> str:
         return f'<a href="/">{self.words(most_words)}</a>'

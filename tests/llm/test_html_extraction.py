@@ -15,7 +15,7 @@ from clickrank.llm.kernels.content_tree import Forest, sum_product
 from clickrank.llm.kernels.dom import parse
 from clickrank.llm.page_layouts import STYLES, example_pages
 from tests.llm.corpus import LONG_TEXT, by_id, stored, table
-from tests.llm.held_out_pages import PAGES
+from tests.llm.handwritten_pages import STUDIED, UNSEEN, page_and_blocks
 
 # A made-up news page.
 STORY = [
@@ -162,12 +162,15 @@ def test_a_page_of_furniture_alone_has_no_text(spark, model):
         (f"<h2>Related work</h2><p>{STORY[3]}", ["Related work", STORY[3]]),
         ("<pre><code><span class=hljs-comment># Add</span> x = 1</code></pre>", ["# Add x = 1"]),
         ("<p><span class=label>Note:</span> the ferry is free.", ["Note: the ferry is free."]),
+        ("<ul><li><a href=/t>Timetable</a><li><a href=/f>Fares</a></ul>", ["Timetable", "Fares"]),
+        ("<figure><img src=a><figcaption>The ferry</figcaption></figure>", ["The ferry"]),
+        ("<div class=x9><a href=/t>Post it</a> | <a href=/f>Mail it</a></div>", []),
         ("<p>The ferry <span class=ad>Buy boots!</span> is free.", ["The ferry is free."]),
         ("<p>The ferry <button><i>Book</i> now</button> is free.", ["The ferry is free."]),
         ("<p><span class=sponsored>Buy the boots that everybody is talking about.</span>", []),
         (f"<div class=newsletter-box><h3>Stay in touch</h3><p>{COMMENT}</div>", []),
     ],
-    ids=range(16),
+    ids=range(19),
 )
 def test_within_an_article_the_place_of_a_name_decides(spark, model, markup, lines):
     page = f"<article><h1>Rivers</h1><p>{STORY[1]}</p>{markup}<p>{STORY[1]}</article>"
@@ -220,11 +223,12 @@ def test_held_out_layouts_of_every_style(spark, model):
         )
 
 
-def test_block_precision_and_recall_on_pages_that_shaped_nothing(spark, model):
-    markups, truths = zip(*PAGES.values())
+@pytest.mark.parametrize("layouts, precision, recall", [(STUDIED, 0.97, 0.97), (UNSEEN, 0.9, 0.9)])
+def test_block_precision_and_recall_on_handwritten_pages(spark, model, layouts, precision, recall):
+    markups, truths = zip(*map(page_and_blocks, layouts.values()))
     found = [text.split("\n") for text in extracted(spark, model, markups)]
     right = sum(len(set(ours) & set(truth)) for ours, truth in zip(found, truths))
-    assert right >= 0.97 * sum(map(len, truths)) and right >= 0.83 * sum(map(len, found))
+    assert right >= precision * sum(map(len, found)) and right >= recall * sum(map(len, truths))
 
 
 def test_labels_decide_what_is_content(spark):
