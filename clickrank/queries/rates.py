@@ -76,7 +76,8 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and store all statistics of the history, and return the stored rates."""
     folder = store or scratch_folder(spark, "statistics")
-    save_statistics(Holdout.of(Tables(spark, data_dir).log()).statistics().with_factors(), folder)
+    holdout = Holdout.of(Tables(spark, data_dir).log())
+    save_statistics(holdout.statistics().with_factors(), folder, splits=holdout.splits)
     return stack_rate_tables(load_rate_tables(spark, folder))
 
 
