@@ -49,14 +49,14 @@ class ItemBlocks:
         placed = number_rows(costed, ["slot"], "offset", at_most, copies="cost").select(
             F.expr(f"int(offset div {cells or 1}) AS block"), F.struct(*items.columns).alias("item")
         )
-        placed = materialize(placed, "item-blocks", lasting=True)
+        placed = materialize(placed, "blocks", lasting=True)
         links = (
             pairs.join(placed.select("block", "item.slot"), "slot")
             .groupBy("block", "other_slot")
             .agg(F.sort_array(F.collect_list(F.struct("slot", "sim"))).alias("neighbours"))
             .withColumnRenamed("other_slot", "slot")
         )
-        return cls(placed, materialize(links, "item-links", lasting=True))
+        return cls(placed, materialize(links, "links", lasting=True))
 
     def after(self, users: DataFrame) -> DataFrame:
         """A partition per shard of the stored `users`: their rows as `user`, then every block."""
@@ -66,7 +66,7 @@ class ItemBlocks:
         shard = F.pmod(F.hash("user_id"), F.lit(n_shards)).alias("shard")
 
         wanted = users.select(shard, F.explode("clicked.slot").alias("slot")).distinct()
-        clicked = materialize(wanted.select("slot").distinct(), "clicked-items")
+        clicked = materialize(wanted.select("slot").distinct(), "clicked")
         links = join_small(self.links, clicked, "slot", "left_semi")
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
         # Both item tables are spread out before they multiply, so that no task writes much more
