@@ -80,12 +80,13 @@ def gather_by_block(
     rows = store(number_rows(rows, order, "offset", n_rows, copies="size"), "blocks")
 
     def results() -> Iterator[DataFrame]:
-        for start in range(0, max(total, 1), block_size):
+        start = 0
+        while start < max(total, 1):
             block = rows.where(F.col("offset").between(start, start + block_size - 1)).toArrow()
-            if len(block) or not total:
-                shared = broadcast(spark, prepare(block))
-                yield results_of(shared)
-                shared.destroy()
+            shared = broadcast(spark, prepare(block))
+            yield results_of(shared)
+            shared.destroy()
+            start += sum(block["size"].to_pylist()) or 1
 
     return materialize_all(spark, results(), "block-results")
 

@@ -136,9 +136,9 @@ def test_a_benchmark_of_many_blocks_gives_the_same_rows_and_stores_no_document(s
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_columns)
-    in_blocks, at_once = with_leaks(docs, items, block_bytes=400), with_leaks(docs, items)
+    in_blocks, at_once = with_leaks(docs, items, block_bytes=50), with_leaks(docs, items)
     assert sorted(map(str, in_blocks.collect())) == sorted(map(str, at_once.collect()))
-    assert written.count({"key", "leak"}) > 2
+    assert written.count({"key", "leak"}) == 3
     assert all("item_id" in columns for columns in written if {"text", "row"} & columns)
 
 
