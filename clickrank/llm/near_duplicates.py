@@ -45,7 +45,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     percent: int = 80,
     tile_rows: int = 512,
-    bucket_shingles: int = 2 << 20,
+    bucket_shingles: int = 1 << 20,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document.
 
