@@ -124,9 +124,14 @@ def _shared_shingles(texts: DataFrame, packs: DataFrame, width: int, n_buckets:
     def count(bucket: pa.Table) -> pa.Table:
         return count_bucket(bucket, *common.value, n_buckets)
 
-    schema = "bucket int, holders array<long>, shingles array<long>"
-    pairs = _buckets(texts.mapInArrow(to_buckets, schema), n_buckets)
-    return pairs.applyInArrow(count, f"{schema}, counts array<int>")
+    def shared_in(half: int) -> DataFrame:
+        schema = "bucket int, holders array<long>, shingles array<long>"
+        pairs = texts.mapInArrow(to_buckets, schema).where(F.col("bucket") % 2 == half)
+        shared = _buckets(pairs, n_buckets).applyInArrow(count, f"{schema}, counts array<int>")
+        return store(shared, "shared-shingles")
+
+    # All shingles take twice the room of the texts, so only half are on the disks at a time.
+    return shared_in(0).union(shared_in(1))
 
 
 def _signed(shared: DataFrame, distinct: DataFrame, n_buckets: int, percent: int) -> DataFrame:
