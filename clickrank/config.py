@@ -43,8 +43,8 @@ DEFAULTS = ModelConfig()
 class Limit(Enum):
     """Sizes up to which work fits one task or one broadcast.
 
-    Beyond a limit the operator switches to a distributed method with the same result. The last two
-    bound the fitted model itself, and a job that would exceed them fails instead.
+    Beyond a limit the operator switches to a distributed method with the same result. The last
+    three bound the fitted model or a single record, and a job that would exceed them fails instead.
     A limit is overridden by setting its key in the Spark configuration.
     """
 
@@ -58,12 +58,16 @@ class Limit(Enum):
     UNSALTED_BYTES = ("spark.clickrank.maxUnsaltedBytes", 4 * 1024 * 1024)
     # Input size up to which its distinct keys may be broadcast to filter a far larger table.
     FILTER_BYTES = ("spark.clickrank.maxFilterBytes", 32 * 1024 * 1024)
+    # CSV files with line breaks in values that are singled out by name for the slower reader.
+    NAMED_FILES = ("spark.clickrank.maxNamedFiles", 1000)
     # Classifier inputs for which every task can hold a Hessian.
     NEWTON_INPUTS = ("spark.clickrank.maxNewtonInputs", 512)
     # Cells of the block of item vectors that the factorisation of a large catalog refines: 512 MB.
     FACTOR_CELLS = ("spark.clickrank.maxFactorCells", 1 << 26)
     # Distinct labels that the classifier keeps a weight for.
     MODEL_LABELS = ("spark.clickrank.maxModelLabels", 2_000_000)
+    # Lines that one CSV record may run over before its quote counts as never closed.
+    RECORD_LINES = ("spark.clickrank.maxRecordLines", 100_000)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.config import Limit
 from clickrank.functions.csv_lines import parse_time
 from clickrank.operators.log import SendLog
 from clickrank.session import run_together
 from clickrank.sources.commits import Commit, CommitLog
+from clickrank.sources.csv_records import has_odd_quotes, read_records
 
 # UTF-8 with RFC 4180 quoting. Nothing is trimmed, and a null is an empty, unquoted field.
 DIALECT = {
@@ -20,7 +22,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 DAMAGED = "damaged_record"
-# A file with a quoted line break is read by one task, so written files are kept this short.
+# Other tools cannot split a file with a quoted line break, so written files are kept this short.
 RECORDS_PER_FILE = 2_000_000
 
 
@@ -59,24 +61,36 @@ class CsvLayout:
     ) -> DataFrame:
         """The same records whatever the files' sizes.
 
-        A quoted line break leaves a line with an odd number of quotes. Files without such a line
-        are split among tasks at line ends, and only the others are each read by one task.
+        A quoted line break leaves a line with an odd number of quotes. Files without such a line go
+        to Spark's reader, and the others to `read_records`. If those are too many to name, all do.
         """
         lines = spark.read.text(path)
         if not lines.inputFiles():
             raise FileNotFoundError(f"{path} holds no completely written CSV file")
-        file = F.col("_metadata.file_path")
-        unbalanced = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-        whole = [name for (name,) in lines.where(unbalanced).select(file).distinct().collect()]
+        file, most = F.col("_metadata.file_path"), Limit.NAMED_FILES.of(spark)
+        broken = lines.where(has_odd_quotes(F.col("value"))).select(file).distinct().take(most + 1)
         schema = ", ".join(f"{head} string" for head in [*self.headings.values(), *extra])
-
-        def scan(multi_line: bool) -> DataFrame:
-            reader = spark.read.options(**DIALECT, **options, multiLine=multi_line)
-            return reader.csv(path, schema, enforceSchema=False)
-
-        if not whole:
-            return scan(False)
-        return scan(False).where(~file.isin(whole)).union(scan(True).where(file.isin(whole)))
+        options = DIALECT | options
+        if len(broken) > most:
+            return self._parsed(read_records(spark, path, F.lit(True)), schema, options)
+        plain = spark.read.options(**options).csv(path, schema, enforceSchema=False)
+        if not broken:
+            return plain
+        is_broken = file.isin([name for (name,) in broken])
+        rejoined = self._parsed(read_records(spark, path, is_broken), schema, options)
+        return plain.where(~is_broken).union(rejoined)
+
+    def _parsed(self, records: DataFrame, schema: str, options: dict[str, str | bool]) -> DataFrame:
+        """The fields of the records but for blank ones and each file's header, which is checked."""
+        fields = F.from_csv("record", schema, options)
+        found = F.array(*[F.lower(fields[head]) for head in self.headings.values()])
+        is_header = found == F.lit([head.lower() for head in self.headings.values()])
+        other_header = F.raise_error(F.concat("file_name", F.lit(" has another header")))
+        has_content = F.col("record").rlike(r"[^\x00-\x20]")
+        is_data = F.when(F.col("line_no") > 1, has_content).when(is_header, False)
+        data = records.where(is_data.otherwise(other_header))
+        # A generator is evaluated once per record, whichever of the fields are used.
+        return data.select(F.inline(F.array(fields)))
 
 
 USERS_CSV = CsvLayout("users.csv", {"user_id": "USER_ID", "age_bucket": "AGE_BUCKET"})

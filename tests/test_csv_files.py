@@ -1,11 +1,14 @@
 """CSV deliveries and raw log lines. All file contents, damaged ones included, are made up."""
 
+import csv
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from clickrank import schemas
+from clickrank.config import Limit
 from clickrank.operators.lines import parse_lines
 from clickrank.operators.log import SendLog
 from clickrank.sources.csv_files import (
@@ -55,7 +58,49 @@ def test_quoted_line_breaks_survive_however_files_are_split(spark, tmp_path, ove
         file_with(tmp_path, "\n".join(lines), f"{name} é.csv")
     lists = LISTS_CSV.read(spark, str(tmp_path))
     assert_rows(lists, [(f"{name}{n}", value) for name, value in values.items() for n in range(30)])
-    assert (lists.rdd.getNumPartitions() > len(values)) == (task_bytes == 100)
+    # Unsplit, there is a task per file and one for the records of several lines.
+    assert (lists.rdd.getNumPartitions() > len(values) + 1) == (task_bytes == 100)
+
+
+@pytest.mark.parametrize("named_files", [0, 5])
+def test_records_of_several_lines_equal_those_that_were_written(
+    spark, tmp_path, override, named_files
+):
+    override("spark.sql.files.maxPartitionBytes", 2000)
+    override(Limit.NAMED_FILES, named_files)
+    draw, rows = random.Random(0), []
+    for name, characters in ("broken", '\n\n\r"",, aé'), ("plain", '", a'), ("feeds", '\n"'):
+        values = ["".join(draw.choices(characters, k=draw.randint(1, 5))) for _ in range(900)]
+        own = list(zip(values[::3], values[1::3], values[2::3]))
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([ITEMS_CSV.headings.values(), *own])
+        rows += own
+    assert_rows(ITEMS_CSV.read(spark, str(tmp_path)), rows)
+
+
+def test_one_file_with_line_breaks_and_stray_quotes_is_read_by_many_tasks(
+    spark, tmp_path, override
+):
+    override("spark.sql.files.maxPartitionBytes", 1000)
+    rows = [(f"{n:04}", ['5" wide', "a\n\nb", "plain"][n % 3]) for n in range(400)]
+    lines = [f'{user},"{age}"' if "\n" in age else f"{user},{age}" for user, age in rows]
+    users = USERS_CSV.read(spark, file_with(tmp_path, "\n\n".join(["USER_ID,AGE_BUCKET", *lines])))
+    assert users.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_rows(users, rows)
+
+
+def test_files_with_line_breaks_are_checked_like_any_other(spark, tmp_path, override):
+    send = f'"u\n\n1",i,1,{TIME}'
+    damaged = file_with(tmp_path, f'{HEADER}\n{send}\nu,i\nu,"i,1,{TIME}')
+    nulls = (None,) * 4
+    assert_rows(read_sends(spark, damaged), [("u\n\n1", "i", 1, PARSED_TIME), nulls, nulls])
+    with pytest.raises(Exception, match="another header"):
+        USERS_CSV.read(spark, file_with(tmp_path, 'USER_ID,AGE\n"7\n",a', "other.csv")).collect()
+    with pytest.raises(Exception, match="MALFORMED"):
+        USERS_CSV.read(spark, file_with(tmp_path, 'USER_ID,AGE_BUCKET\n"7\n"', "cut.csv")).collect()
+    override(Limit.RECORD_LINES, 2)
+    with pytest.raises(Exception, match=Limit.RECORD_LINES.key):
+        read_sends(spark, damaged).collect()
 
 
 def test_a_send_whose_ids_hold_line_breaks_is_still_valid_after_delivery(spark, tmp_path):
