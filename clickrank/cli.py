@@ -80,6 +80,9 @@ def customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the lists, ranked test clicks and histories of test users under a saved model."""
+    if args.archive:
+        store = SendArchive(spark, args.archive)
+        return dashboard.archived_customer_report(args.model, store, args.output, args.user, args.k)
     log = _delivered_log(spark, args)
     return dashboard.customer_report(args.model, log, args.output, args.user, args.k)
 
@@ -128,16 +131,16 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fold unseen sends into a saved model, keeping its weights, and print its global rate."""
-    users = _archived_log(spark, args).users
-    upkeep.update_model(args.model, SendArchive(spark, args.archive), users)
+    """Fold new sends and items into a saved model, keeping its weights; print its global rate."""
+    log = _archived_log(spark, args)
+    upkeep.update_model(args.model, SendArchive(spark, args.archive), log.users, log.items)
     return load_model(spark, args.model).stats.rate_tables()["global"]
 
 
 def promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain on an archive, and replace the saved model's weights if the new ones recall more."""
-    serving = load_model(spark, args.model).weights
-    return retraining.promote_better(_archived_log(spark, args), serving, args.model, _config(args))
+    store, log = SendArchive(spark, args.archive), _archived_log(spark, args)
+    return retraining.promote_from_archive(store, log.users, log.items, args.model, _config(args))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -184,6 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     length.add_argument("-k", type=int, default=LIST_LENGTH, help="items per list")
     users = argparse.ArgumentParser(add_help=False)
     users.add_argument("--user", action="append", help="only this user; may be repeated")
+    archived = argparse.ArgumentParser(add_help=False)
+    archived.add_argument("--archive", help="read the sends from this archive, not the delivery")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--beta", type=float, default=DEFAULTS.smoothing.beta, help="smoothing")
     model.add_argument(
@@ -199,13 +204,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(validate, "delivery", "output").add_argument(
         "--strict", action="store_true", help="fail on any invalid row or bad key"
     )
-    command(fit, "delivery", "model", options=[model]).add_argument(
-        "--archive", help="read the sends from this archive, not from the delivery"
-    )
+    command(fit, "delivery", "model", options=[model, archived])
     command(publish, "model", "output", options=[length])
     command(cohorts, "delivery", "export")
     command(customers, "model", "output", options=[length, users])
-    command(report, "delivery", "model", "output", options=[length, users])
+    command(report, "delivery", "model", "output", options=[length, users, archived])
     command(preferences, "model", "output", options=[users])
     command(explain, "model", "output", options=[length]).add_argument("user", nargs="+")
     command(retrain, "delivery", "files", "model", "output", options=[model])

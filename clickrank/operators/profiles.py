@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.lists import or_empty
 from clickrank.operators.encoding import Catalog
+from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
 from clickrank.schemas import FACETS, PAIR, USER_ATTRIBUTES
 from clickrank.sources.scratch import materialize
@@ -25,8 +26,8 @@ def build_profiles(
 ) -> dict[str, DataFrame]:
     """A stored profile of every registered user for each period, all from one pass over the log.
 
-    A period is a condition on the log's rows; periods may overlap. Besides user_id and age_bucket
-    a profile has:
+    A period is a condition on the log's rows, or the number of times that each counts, which may be
+    negative. Periods may overlap. Besides user_id and age_bucket a profile has:
 
     * `user_imps` and `user_clicks`;
     * `user_tastes`, a map from the code of each label sent to its `imps` and `clicks`;
@@ -52,7 +53,8 @@ def build_profiles(
 def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The profiles, without `sent`, of two slices of a log together. A user may be in just one.
 
-    A user keeps the attributes of the later profile. If that has a click, `former_clicked` holds
+    Negative counts of the later profile withdraw sends, and entries that fall to zero go. A user
+    keeps the attributes of the later profile. If that changes a click count, `former_clicked` holds
     the user's earlier row of the click matrix; otherwise it is null.
     """
 
@@ -63,6 +65,8 @@ def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
     tastes = f"map_zip_with(old.user_tastes, new.user_tastes, (code, a, b) -> {counts})"
     rows = "map_from_entries(old.clicked), map_from_entries(new.clicked)"
     cells = f"map_values(map_zip_with({rows}, (s, a, b) -> struct(s slot, {added('a', 'b')} n)))"
+    tastes = f"map_filter({tastes}, (code, counts) -> counts.imps > 0)"
+    cells = f"filter({cells}, cell -> cell.n > 0)"
     both = earlier.alias("old").join(later.alias("new"), "user_id", "full")
     return both.selectExpr(
         "user_id",
@@ -70,16 +74,30 @@ def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
         *[f"{added(f'old.{n}', f'new.{n}')} AS {n}" for n in ("user_imps", "user_clicks")],
         f"coalesce({tastes}, old.user_tastes, new.user_tastes) AS user_tastes",
         f"coalesce({cells}, old.clicked, new.clicked) AS clicked",
-        "if(new.user_clicks > 0, coalesce(old.clicked, array()), NULL) AS former_clicked",
+        "if(size(new.clicked) > 0, coalesce(old.clicked, array()), NULL) AS former_clicked",
     )
 
 
+def renumbered(profiles: DataFrame, slots: DataFrame, codes: DataFrame) -> DataFrame:
+    """Profiles without `sent`, with each `slot` and `code` replaced by its `moved` number."""
+    cells = join_small(profiles.select("user_id", F.inline("clicked")), slots, "slot", "inner")
+    cells = cells.selectExpr("user_id", "struct(moved AS slot, n) AS cell")
+    tastes = profiles.selectExpr("user_id", "explode(user_tastes) AS (code, counts)")
+    tastes = join_small(tastes, codes, "code", "inner")
+    tastes = tastes.selectExpr("user_id", "struct(moved, counts) AS taste")
+    entries = cells.unionByName(tastes, allowMissingColumns=True).groupBy("user_id")
+    gathered = entries.agg(*[F.collect_list(name).alias(f"{name}s") for name in ("cell", "taste")])
+    fields = {"clicked": or_empty("cells"), "user_tastes": F.map_from_entries(or_empty("tastes"))}
+    return profiles.join(gathered, "user_id", "left").withColumns(fields).select(profiles.columns)
+
+
 def _pairs_per_user(log: SendLog, catalog: Catalog, periods: Mapping[str, Column]) -> DataFrame:
     """user_id and `pairs`: per item sent, its slot, its label codes and each period's counts."""
     counts = {}
     for period, inside in periods.items():
-        counts[f"{period}_imps"] = F.count_if(inside)
-        counts[f"{period}_clicks"] = F.count_if(inside & (F.col("clicked") == 1))
+        times = F.coalesce(inside.cast("long"), F.lit(0))
+        counts[f"{period}_imps"] = F.sum(times)
+        counts[f"{period}_clicks"] = F.sum(F.when(F.col("clicked") == 1, times).otherwise(0))
     pairs = log.complete().groupBy(*PAIR).agg(*[n.alias(name) for name, n in counts.items()])
     return (
         catalog.with_slots(pairs, *LABEL_CODES)
@@ -101,11 +119,12 @@ def _profile_fields(period: str) -> list[tuple[str, str]]:
     counts = f"struct({_sum(f'g.pairs.{imps}')} AS imps, {_sum(f'g.pairs.{clicks}')} AS clicks)"
     tastes = f"transform(by_label, g -> struct(g.code, {counts} AS counts))"
     sent = f"arrays_zip(pairs.slot, pairs.{imps}, pairs.{clicks})"
-    clicked = f"filter(pairs, pair -> pair.{clicks} > 0)"
+    clicked = f"filter(pairs, pair -> pair.{clicks} != 0)"
+    tastes = f"filter({tastes}, taste -> taste.counts.imps != 0 OR taste.counts.clicks != 0)"
     return [
         ("user_imps", _sum(f"pairs.{imps}")),
         ("user_clicks", _sum(f"pairs.{clicks}")),
-        ("user_tastes", f"map_from_entries(filter({tastes}, taste -> taste.counts.imps > 0))"),
+        ("user_tastes", f"map_from_entries({tastes})"),
         ("sent", f"CAST({sent} AS array<struct<slot: int, imps: bigint, clicks: bigint>>)"),
         ("clicked", f"transform({clicked}, pair -> struct(pair.slot AS slot, pair.{clicks} AS n))"),
     ]

@@ -34,7 +34,7 @@ def cosine_similarity(
 
 
 def revised_similarity(similarity: DataFrame, former: ClickMatrix, now: ClickMatrix) -> DataFrame:
-    """`cosine_similarity` once some users' `former` rows have gained clicks and become these.
+    """`cosine_similarity` once some users' `former` rows have become those of `now`.
 
     Only those users are multiplied. Their old share of each dot product gives way to the new one,
     which is exact because the products are whole numbers.
@@ -42,7 +42,8 @@ def revised_similarity(similarity: DataFrame, former: ClickMatrix, now: ClickMat
     cell = ["slot", "other_slot"]
     withdrawn = column_products(former).withColumn("dot", -F.col("dot"))
     shares = similarity.select(*cell, "dot").union(withdrawn).union(column_products(now))
-    products = materialize(shares.groupBy(*cell).agg(F.sum("dot").alias("dot")), "products")
+    products = shares.groupBy(*cell).agg(F.sum("dot").alias("dot")).where(F.col("dot") > 0)
+    products = materialize(products, "products")
     diagonal = products.where("slot = other_slot").selectExpr("slot", "dot AS squared_norm")
     return _normalised(products, materialize(diagonal, "norms"))
 

@@ -11,6 +11,7 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from fractions import Fraction
 from functools import reduce
 
@@ -55,6 +56,11 @@ class Cut:
     copies: range
     stretch: int | None = None
 
+    @property
+    def day(self) -> int:
+        """The `send_day` that the cut lies in."""
+        return (date.fromisoformat(self.ts[:10]) - date(1970, 1, 1)).days
+
     def values(self) -> dict[str, Column]:
         ids = {name: F.lit(getattr(self, name)) for name in LOG_ORDER[1:]}
         return {**ids, "ts": F.lit(self.ts).cast("timestamp_ntz")}

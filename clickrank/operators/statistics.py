@@ -1,8 +1,8 @@
 """Stage one of training: everything that the history says about users, items and age groups.
 
 The log is reduced once, to one profile row per user. Every rate table and both collaborative
-models are then derived from the profiles. Profiles of different slices of time add up, so newer
-sends can be taken in without the older ones.
+models are then derived from the profiles. Profiles of different slices of time add up, which
+lets `revision` take in newer sends without the older ones.
 """
 
 from collections.abc import Mapping
@@ -20,9 +20,9 @@ from clickrank.operators.factors import Factors, factorize
 from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
-from clickrank.operators.profiles import build_profiles, merge_profiles
+from clickrank.operators.profiles import build_profiles
 from clickrank.operators.rates import overall_rate, with_rate
-from clickrank.operators.similarity import cosine_similarity, revised_similarity
+from clickrank.operators.similarity import cosine_similarity
 from clickrank.schemas import FACETS, STATISTIC_KEYS
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
@@ -130,37 +130,6 @@ def fit_periods(
     return dict(zip(profiles, run_together(log.spark, *steps)))
 
 
-def with_sends(stats: Statistics, log: SendLog) -> Statistics:
-    """The statistics that fitting on their history and the valid rows of `log` would give.
-
-    The history is not read, and the result does not depend on how additions are batched or ordered.
-    """
-    catalog = stats.catalog
-    added = build_profiles(log, catalog, {"added": F.lit(True)})["added"]
-    merged = materialize(merge_profiles(stats.profiles, added), "profiles")
-    changed = merged.where(F.col("former_clicked").isNotNull())
-    former = ClickMatrix(catalog, changed.selectExpr("user_id", "former_clicked AS clicked"))
-
-    def similarity() -> DataFrame | None:
-        if stats.similarity is not None:
-            return revised_similarity(stats.similarity, former, ClickMatrix(catalog, changed))
-
-    so_far = catalog.items.select("slot", "item_imps", "item_clicks")
-    counts = so_far.union(added.select(F.inline("sent"))).groupBy("slot")
-    counts = counts.agg(total("item_imps"), total("item_clicks"))
-    items = catalog.items.drop("item_imps", "item_clicks").join(counts, "slot")
-    items, ages, revised = run_together(
-        log.spark,
-        lambda: materialize(items, "items"),
-        lambda: materialize(_age_tastes(merged), "ages"),
-        similarity,
-    )
-    global_ctr = overall_rate(items.selectExpr("item_imps AS imps", "item_clicks AS clicks"))
-    profiles, counted = merged.drop("former_clicked"), Catalog(items, catalog.size)
-    updated = Statistics(profiles, counted, ages, global_ctr, stats.smoothing, revised)
-    return updated if stats.factors is None else updated.with_factors(stats.svd_rank)
-
-
 def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `rate_tables` as one, keyed by `statistic`, `subject` and `label`."""
 
@@ -172,12 +141,24 @@ def stack_rate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [uniform(name, table) for name, table in tables.items()])
 
 
+def age_tastes(profiles: DataFrame) -> DataFrame:
+    """age_bucket and `age_tastes`, the sum of its users' tastes, of each group with history."""
+    return (
+        profiles.dropna(subset="age_bucket")
+        .selectExpr("age_bucket", "explode(user_tastes) AS (code, counts)")
+        .groupBy("age_bucket", "code")
+        .agg(F.expr("struct(sum(counts.imps) AS imps, sum(counts.clicks) AS clicks) AS counts"))
+        .groupBy("age_bucket")
+        .agg(F.expr("map_from_entries(collect_list(struct(code, counts))) AS age_tastes"))
+    )
+
+
 def _summarise(profiles: DataFrame, catalog: Catalog, smoothing: Smoothing) -> Statistics:
     """Sum the profiles over users. The sums are stored, so that their size decides their joins."""
     items, ages, global_ctr = run_together(
         profiles.sparkSession,
         lambda: materialize(_with_item_counts(catalog.items, profiles), "items"),
-        lambda: materialize(_age_tastes(profiles), "ages"),
+        lambda: materialize(age_tastes(profiles), "ages"),
         lambda: overall_rate(profiles.selectExpr("user_imps AS imps", "user_clicks AS clicks")),
     )
     norms = items.select("slot", "squared_norm")
@@ -196,17 +177,6 @@ def _with_item_counts(items: DataFrame, profiles: DataFrame) -> DataFrame:
     return items.join(counts, "slot", "left").fillna(0, list(sums))
 
 
-def _age_tastes(profiles: DataFrame) -> DataFrame:
-    return (
-        profiles.dropna(subset="age_bucket")
-        .selectExpr("age_bucket", "explode(user_tastes) AS (code, counts)")
-        .groupBy("age_bucket", "code")
-        .agg(F.expr("struct(sum(counts.imps) AS imps, sum(counts.clicks) AS clicks) AS counts"))
-        .groupBy("age_bucket")
-        .agg(F.expr("map_from_entries(collect_list(struct(code, counts))) AS age_tastes"))
-    )
-
-
 def _by_label(owners: DataFrame, tastes: str, labels: DataFrame) -> DataFrame:
     """One row per owner and label, with `imps` and `clicks`."""
     entries = owners.selectExpr("*", f"explode({tastes}) AS (code, counts)")

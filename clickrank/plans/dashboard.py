@@ -89,6 +89,19 @@ def customer_report(
     return reports.lists_with_clicks(commit.read("lists"), commit.read("test_clicks"))
 
 
+def archived_customer_report(
+    model_folder: str,
+    archive: SendArchive,
+    output_folder: str,
+    user_ids: Sequence[str] | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """`customer_report` on the archive as the model saw it, so no late send enters a history."""
+    saved = SavedModel.latest(archive.spark, model_folder, user_ids)
+    log = archive.read(saved.users, saved.items, until=_seen_version(saved))
+    return customer_report(model_folder, log, output_folder, user_ids, k)
+
+
 def customer_sends(model_folder: str, archive: SendArchive, users: Users) -> DataFrame:
     """Every valid send of the chosen users in the archive that the saved model was trained on.
 
@@ -97,13 +110,12 @@ def customer_sends(model_folder: str, archive: SendArchive, users: Users) -> Dat
     item's `model_rank` for the user, unless they had clicked that item before.
     """
     saved, chosen = _saved_for(archive.spark, model_folder, users)
-    if not saved.log_version:
-        raise WrongArchive(f"The model in {model_folder} was not trained on an archive")
+    version = _seen_version(saved)
     segments = saved.statistics.profiles.select("user_id", cohorts.segment(F.col("user_imps")))
     dimensions = materialize(segments.join(chosen, "user_id", "left_semi"), "chosen"), saved.items
 
-    old = saved.splits(archive.read(*dimensions, until=saved.log_version)).labelled().rows
-    new = archive.read(*dimensions, since=saved.log_version).rows.withColumn("split", F.lit("new"))
+    old = saved.splits(archive.read(*dimensions, until=version)).labelled().rows
+    new = archive.read(*dimensions, since=version).rows.withColumn("split", F.lit("new"))
     log = SendLog(old.unionByName(new), *dimensions, validated=True).of_users(saved.user_ids)
     sends = materialize(log.valid(*ITEM_ATTRIBUTES, "segment"), "sends")
 
@@ -141,6 +153,12 @@ def train_and_explain(holdout: Holdout, k: int = LIST_LENGTH) -> DataFrame:
     return signal_shares(model, segmented, keep=["segment"])
 
 
+def _seen_version(saved: SavedModel) -> str:
+    if not saved.log_version:
+        raise WrongArchive(f"The model in {saved.commit.root} was not trained on an archive")
+    return saved.log_version
+
+
 def _saved_for(spark: SparkSession, folder: str, users: Users) -> tuple[SavedModel, DataFrame]:
     """The saved model, narrowed to the users if they are a list, and their distinct ids."""
     if isinstance(users, DataFrame):

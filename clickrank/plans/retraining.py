@@ -11,12 +11,14 @@ from clickrank.operators.scoring import ClickModel
 from clickrank.operators.weights import Weights
 from clickrank.plans.evaluation import headline_metrics
 from clickrank.plans.ingestion import ingest_lines
-from clickrank.plans.training import Holdout, train
+from clickrank.plans.refitting import refit_fold
+from clickrank.plans.training import Fold, Holdout, fit_folds, train
 from clickrank.plans.validation import set_aside
 from clickrank.schemas import SEND_COLUMNS
 from clickrank.session import run_together
+from clickrank.sources.archive import SendArchive
 from clickrank.sources.commits import CommitLog
-from clickrank.sources.model_store import save_model
+from clickrank.sources.model_store import SavedModel, save_model
 from clickrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,22 @@ def retrain_and_promote(
     return promote_better(SendLog(sends, log.users, log.items), serving, f"{folder}/model", config)
 
 
+def promote_from_archive(
+    archive: SendArchive,
+    users: DataFrame,
+    items: DataFrame,
+    model_folder: str,
+    config: ModelConfig = DEFAULTS,
+) -> DataFrame:
+    """`promote_better` on an archive, against the weights of the model that the folder holds.
+
+    If that model has seen the archive, its counts stand in for all but the latest days.
+    """
+    saved = SavedModel.latest(archive.spark, model_folder)
+    holdout = Holdout.of(archive.read(users, items), config)
+    return _promote(holdout, refit_fold(holdout, archive, saved), saved.weights, model_folder)
+
+
 def promote_better(
     log: SendLog, serving: Weights, model_folder: str, config: ModelConfig = DEFAULTS
 ) -> DataFrame:
@@ -49,14 +67,19 @@ def promote_better(
     once both are written.
     """
     holdout = Holdout.of(log, config)
-    retrained = train(holdout)
-    current = ClickModel(retrained.stats, serving) if retrained else holdout.model_with(serving)
+    return _promote(holdout, fit_folds([holdout])[0], serving, model_folder)
+
+
+def _promote(holdout: Holdout, fold: Fold, serving: Weights, model_folder: str) -> DataFrame:
+    spark, retrained = holdout.splits.log.spark, train(holdout, fold)
+    stats = retrained.stats if retrained else fold.history
+    current = ClickModel.of(stats, serving, holdout.config.svd_rank)
     models = {"retrained": retrained, "current": current}
 
     def judged(name: str) -> DataFrame:
         return headline_metrics(models[name], holdout).select(F.lit(name).alias("model"), "*")
 
-    new, old = run_together(log.spark, lambda: judged("retrained"), lambda: judged("current"))
+    new, old = run_together(spark, lambda: judged("retrained"), lambda: judged("current"))
     comparison = materialize(new.union(old), "comparison")
     recall = dict(comparison.select("model", "recall").collect())
     better = None not in recall.values() and recall["retrained"] > recall["current"]
@@ -64,4 +87,4 @@ def promote_better(
     logger.info("Publishing the %s model; recall: %s", winner, recall)
     comparison = comparison.withColumn("published", F.col("model") == winner)
     save_model(models[winner], model_folder, False, holdout.splits, comparison=comparison)
-    return CommitLog(log.spark, model_folder).latest().read("comparison")
+    return CommitLog(spark, model_folder).latest().read("comparison")

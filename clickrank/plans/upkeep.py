@@ -13,8 +13,9 @@ from clickrank.operators.drift import compare_distributions
 from clickrank.operators.features import pair_features
 from clickrank.operators.literals import constant_table
 from clickrank.operators.log import SendLog
+from clickrank.operators.revision import with_items, with_sends
 from clickrank.operators.scoring import ClickModel
-from clickrank.operators.statistics import Statistics, with_sends
+from clickrank.operators.statistics import Statistics
 from clickrank.plans.training import Holdout, fit_folds
 from clickrank.schemas import NUMERIC_FEATURES, PAIR
 from clickrank.session import run_together
@@ -23,22 +24,25 @@ from clickrank.sources.commits import CommitLog
 from clickrank.sources.model_store import SavedModel, save_model
 
 
-def update_model(model_folder: str, archive: SendArchive, users: DataFrame) -> bool:
+def update_model(
+    model_folder: str, archive: SendArchive, users: DataFrame, items: DataFrame | None = None
+) -> bool:
     """Fold into the saved model its held-out sends and those of the archive that it has not seen.
 
     The weights stay, and every statistic becomes that of the longer history, though no send already
-    in the model is read. New `users` are taken in. The catalog is fixed by training, so sends of
-    newer items wait for the next one. The updated model replaces the earlier one only once it is
-    complete. Returns whether there was anything to add.
+    in the model is read. New `users` and `items` are taken in; a label that training has not seen
+    weighs nothing, and known items keep their labels. The updated model replaces the earlier one
+    only once it is complete. Returns whether there were any sends or items to add.
     """
     saved = SavedModel.latest(archive.spark, model_folder)
-    unseen = archive.unseen(users, saved.items, saved.log_version)
-    version = unseen.days.version
+    items = saved.items if items is None else items
+    unseen = archive.unseen(users, items, saved.log_version)
+    stats, version = with_items(saved.statistics, items), unseen.days.version
     if saved.has_split:
-        unseen = SendLog(unseen.rows.unionByName(saved.test.rows), users, saved.items)
-    elif version == saved.log_version:
+        unseen = SendLog(unseen.rows.unionByName(saved.test.rows), users, items)
+    elif version == saved.log_version and stats is saved.statistics:
         return False
-    model = ClickModel(with_sends(saved.statistics, unseen), saved.weights)
+    model = ClickModel(with_sends(stats, unseen), saved.weights)
     save_model(model, model_folder, flat=saved.is_flat, log_version=version)
     return True
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.operators.diagnostics import DAILY_QUALITY
 from clickrank.operators.literals import empty_table
 from clickrank.operators.reports import lists_with_features
+from clickrank.operators.statistics import stack_rate_tables
 from clickrank.plans import dashboard, upkeep
+from clickrank.plans.refitting import refit_fold
+from clickrank.plans.retraining import promote_from_archive
 from clickrank.plans.serving import ensure_serving_model, publish_recommendations
 from clickrank.plans.training import Holdout, ensure_trained_model
 from clickrank.schemas import NUMERIC_FEATURES, SENDS
 from clickrank.sources.archive import SendArchive
-from clickrank.sources.model_store import load_model
+from clickrank.sources.model_store import SavedModel, has_model, load_model, save_model
 from clickrank.sources.scratch import scratch_folder
 from clickrank.sources.tables import Tables
 
@@ -50,9 +53,9 @@ def update_saved_model(spark: SparkSession, data_dir: str, store: str | None = N
     users, items = tables.dimensions()
     if not ensure_trained_model(tables.log(), model):
         return empty_table(spark, DESCRIBED_LISTS)
-    upkeep.update_model(model, archive, users)
+    upkeep.update_model(model, archive, users, items)
     archive.add_lines(tables.read("log_lines"), users, items)
-    upkeep.update_model(model, archive, users)
+    upkeep.update_model(model, archive, users, items)
     updated = load_model(spark, model)
     return lists_with_features(updated, updated.users)
 
@@ -64,10 +67,28 @@ def update_serving_model(spark: SparkSession, data_dir: str, store: str | None =
     users, items = tables.dimensions()
     ensure_serving_model(tables.log(), tables.weights(), model)
     archive.add_lines(tables.read("log_lines"), users, items)
-    upkeep.update_model(model, archive, users)
+    upkeep.update_model(model, archive, users, items)
     return publish_recommendations(spark, model, f"{folder}/lists")
 
 
+def refit_grown_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The click rates of the grown log's history, from the saved ones and the latest days alone."""
+    tables = Tables(spark, data_dir)
+    archive, model = _served_and_grown(tables, store or scratch_folder(spark, "refit"))
+    holdout = Holdout.of(archive.read(*tables.dimensions()))
+    fold = refit_fold(holdout, archive, SavedModel.latest(spark, model))
+    return stack_rate_tables(fold.history.rate_tables())
+
+
+def retrain_from_saved_model(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Retrain on the grown log without reading its earlier days, and publish the better weights."""
+    tables = Tables(spark, data_dir)
+    archive, model = _served_and_grown(tables, store or scratch_folder(spark, "retraining"))
+    return promote_from_archive(archive, *tables.dimensions(), model)
+
+
 def monitor_deployed_model(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
@@ -83,3 +104,14 @@ def monitor_deployed_model(
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution moves between training and scoring."""
     return upkeep.feature_drift(Holdout.of(Tables(spark, data_dir).log()))
+
+
+def _served_and_grown(tables: Tables, folder: str) -> tuple[SendArchive, str]:
+    """An archive of the log and the deliveries, and a serving model saved before those came."""
+    archive, model = SendArchive(tables.spark, f"{folder}/log"), f"{folder}/model"
+    archive.start_from(tables.log())
+    if not has_model(tables.spark, model):
+        holdout = Holdout.of(archive.read(*tables.dimensions()))
+        save_model(holdout.model_with(tables.weights()), model, flat=False, splits=holdout.splits)
+    archive.add_lines(tables.read("log_lines"), *tables.dimensions())
+    return archive, model

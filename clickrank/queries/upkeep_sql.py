@@ -1,6 +1,9 @@
 """What the queries on a growing log return, in SQL, where they need no training."""
 
+from clickrank.queries.rates_sql import FIT_STATS
 from clickrank.queries.recommendations_sql import RECOMMEND_FROM_SAVED_MODEL
 from clickrank.queries.shared_sql import on_grown_log
 
 UPDATE_SERVING_MODEL = on_grown_log(RECOMMEND_FROM_SAVED_MODEL)
+
+REFIT_GROWN_STATS = on_grown_log(FIT_STATS)

@@ -56,6 +56,8 @@ def test_a_model_is_looked_after_while_its_archive_grows(odd, delivery, tmp_path
     run("fit", delivery, model, "--archive", archive)
     assert "|2025-04-04|1 " in run("archive", delivery, archive, "--files", inbox)
     assert "|new  |cold" in run("lookup", archive, model, tmp_path / "sends", "idle")
+    one_user = tmp_path / "report", "--user", "new1", "--archive", archive
+    assert "|new1" in run("report", delivery, model, *one_user)
     assert "|2025-04-04|cold" in run("monitor", archive, model, tmp_path / "quality")
     assert "|2001|" in run("update", delivery, archive, model)
     assert cli.main(["preferences", str(model), str(tmp_path / "panel")]) == 1

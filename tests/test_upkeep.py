@@ -16,7 +16,8 @@ from clickrank.operators.drift import compare_distributions
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.lines import well_formed_sends
 from clickrank.operators.log import SendLog
-from clickrank.operators.statistics import fit_statistics, stack_rate_tables, with_sends
+from clickrank.operators.revision import with_sends
+from clickrank.operators.statistics import fit_statistics, stack_rate_tables
 from clickrank.plans import dashboard
 from clickrank.plans import upkeep as plans
 from clickrank.plans.training import ensure_trained_model
