@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.ordering import number_rows
-from clickrank.sources.scratch import materialize, materialize_all
+from clickrank.sources.scratch import Generations, materialize, materialize_all
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ID_BITMAP_WORDS = 1 << 20
@@ -33,6 +33,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def store_only(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`store` the rows that `compute` gives, and free the tables that it stored on the way."""
+    generations = Generations()
+    with generations.next():
+        rows = compute()
+    with generations.next():
+        return store(rows, purpose)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark has this switch only per session, so it stays on until the last writer has finished.

@@ -17,6 +17,7 @@ from clickrank.llm.frames import (
     possibly_among,
     spare_name,
     store,
+    store_only,
     unique_documents,
     whole_division,
     with_fields,
@@ -55,10 +56,13 @@ def _cleaned(docs: DataFrame, name: str, max_edits: int, min_chars: int) -> Data
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     docs, lines = unique_documents(docs), spare_name()
-    repeated = _repeated_lines(docs.select("doc_id", "text"), max_edits, min_chars)
-    numbers = F.sort_array(F.collect_set("place.line_no"))
-    per_document = store(repeated.groupBy("place.doc_id").agg(numbers.alias(name)), "removed-lines")
 
+    def removed_lines() -> DataFrame:
+        repeated = _repeated_lines(docs.select("doc_id", "text"), max_edits, min_chars)
+        numbers = F.sort_array(F.collect_set("place.line_no"))
+        return repeated.groupBy("place.doc_id").agg(numbers.alias(name))
+
+    per_document = store_only(removed_lines, "removed-lines")
     kept = F.array_except(integers(0, F.array_size(lines)), name)
     rebuilt = F.array_join(F.transform(kept, lambda n: F.get(lines, n)), "\n")
     result = F.struct(

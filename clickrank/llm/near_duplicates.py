@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickrank.llm.components import connected_components
-from clickrank.llm.frames import broadcast, integers, store, unique_documents, whole_division
+from clickrank.llm.frames import (
+    broadcast,
+    integers,
+    store,
+    store_only,
+    unique_documents,
+    whole_division,
+)
 from clickrank.llm.kernels.arrays import KeySet
 from clickrank.llm.kernels.shingles import (
     BITMAP_WORDS,
@@ -90,12 +97,20 @@ def near_duplicate_groups(
     )
 
 
+def later_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The stored (doc_id, component_id) of all but the first of the `near_duplicate_groups`."""
+
+    def later() -> DataFrame:
+        groups = near_duplicate_groups(docs, shingle_words, percent)
+        return groups.where(F.col("doc_id") != F.col("component_id")).drop("n_shingles")
+
+    return store_only(later, "near-duplicates")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest doc_id of each of the `near_duplicate_groups`, unchanged."""
     docs = unique_documents(docs)
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(store(later, "near-duplicates"), "doc_id", "left_anti")
+    return docs.join(later_copies(docs, shingle_words, percent), "doc_id", "left_anti")
 
 
 def _shared_shingles(texts: DataFrame, packs: DataFrame, width: int, n_buckets: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.decontamination import with_leaks
 from clickrank.llm.frames import possibly_among, store
-from clickrank.llm.near_duplicates import near_duplicate_groups
+from clickrank.llm.near_duplicates import later_copies
 from clickrank.operators.joins import lookup
 
 
@@ -31,7 +31,7 @@ def remnants(docs: DataFrame, originals: DataFrame, ids: DataFrame) -> DataFrame
 
 def former_families(docs: DataFrame, originals: DataFrame) -> DataFrame:
     """(doc_id, component_id) of the remnants whose originals had a near duplicate."""
-    later = near_duplicate_groups(originals).where(F.col("doc_id") != F.col("component_id"))
+    later = later_copies(originals)
     both_ends = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
     members = store(later.select(both_ends, "component_id").distinct(), "families")
     return store(remnants(docs, originals, members), "former-families")

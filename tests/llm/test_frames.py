@@ -10,6 +10,7 @@ from clickrank.llm.frames import (
     bounded_sample,
     possibly_among,
     store,
+    store_only,
     unique_documents,
 )
 from clickrank.session import run_together
@@ -52,6 +53,14 @@ def test_storing_from_several_threads_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(RELEASE_SHUFFLES) == before
 
 
+def test_only_the_result_of_several_stored_steps_stays_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickrank.sources.scratch._shared_root", lambda _: str(tmp_path))
+    given = store(spark.range(10), "given")
+    result = store_only(lambda: store(given.where("id < 5"), "step").where("id > 1"), "result")
+    assert sorted(folder.name.split("-")[1] for folder in tmp_path.iterdir()) == ["given", "result"]
+    assert (given.count(), result.count()) == (10, 3)
+
+
 @pytest.mark.parametrize("n_nodes", [0, 60])
 def test_components_of_a_shuffled_path_and_a_star(spark, n_nodes):
     path = random.Random(0).sample(range(n_nodes), n_nodes)
