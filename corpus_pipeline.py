@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given. An empty table
 passes through as an empty table, and each operator states what it does with nulls and repeats.
+Unless the session sets the size of Arrow batches, the stages lower it for the rest of the session.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -23,9 +24,12 @@ from clickrank.llm.remnants import drop_formerly_contaminated, first_of_each_fam
 from clickrank.session import build_session
 from clickrank.sources.scratch import Generations
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than not, and those without words."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -39,12 +43,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near duplicates, now or before line dedup."""
+    _use_small_batches(spark)
     families = former_families(docs, read_table(spark, sf_dir, "documents"))
     return first_of_each_family(drop_near_duplicates(docs), families)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what held a benchmark item before line dedup, or still holds a long line of one."""
+    _use_small_batches(spark)
     originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     docs = drop_formerly_contaminated(docs, originals, benchmark)
     return drop_contaminated(docs, with_long_lines(benchmark))
@@ -82,5 +88,14 @@ def main() -> None:
     run(build_session(), args.tables).write.parquet(args.output)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Batches of text lie outside the heap, in the JVM and in Python, and their memory is kept.
+
+    The setting is not put back, since a stage's result is only computed when its caller writes it.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "2MB")
+
+
 if __name__ == "__main__":
     main()
