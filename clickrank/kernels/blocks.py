@@ -1,6 +1,6 @@
 """Scoring one shard of users while the blocks of a large catalog stream through its task.
 
-A task holds its users, one block, and the users' results so far. Blocks come in id order.
+A task holds its users, one block, and the users' results so far. Blocks come in any order.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,6 +17,7 @@ from clickrank.kernels.sparse import SparseMatrix, sparse_rows
 
 # The block number under which a shard's users arrive, ahead of all items.
 USERS = -1
+CELL = np.dtype([("slot", "<i4"), ("neighbour", "<i4"), ("sim", "<f8")])
 
 ListKernel = Callable[[Block, pa.RecordBatch], pa.ListArray]
 RowKernel = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
@@ -38,12 +39,15 @@ class BlockReader(NamedTuple):
         """Apply the reduction to the users and blocks in one shard's rows."""
         sections = _by_block(batches)
         for number, rows in sections:
-            if number == USERS:
-                users = pa.RecordBatch.from_struct_array(rows["user"].combine_chunks())
-                yield from reduction(users, (self._block(rows) for _, rows in sections))
+            if number != USERS:
+                if any(later == USERS for later, _ in sections):
+                    raise ValueError("A shard's users must come before its blocks")
+                return
+            users = pa.RecordBatch.from_struct_array(rows["user"].combine_chunks())
+            yield from reduction(users, (self._block(rows) for _, rows in sections))
 
     def _block(self, rows: pa.Table) -> Block:
-        items = pa.Table.from_struct_array(rows["item"].drop_null())
+        items = pa.Table.from_struct_array(rows["item"].filter(rows["slot"].is_null()))
         block = build_block({"items": items}, self.catalog_size, self.cf_weight, self.svd_weight)
         similarity = None
         if links := rows.filter(pc.is_valid(rows["slot"])):
@@ -54,6 +58,62 @@ class BlockReader(NamedTuple):
         return block._replace(similarity=similarity, factors=self.factors)
 
 
+def dealt(
+    batches: Iterator[pa.RecordBatch], first_slots: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """A triangle of similarities mirrored, as bytes of `cells` for each neighbour's `block`."""
+    numbers = np.array(sorted(first_slots), np.int32)
+    edges = [*sorted(first_slots.values()), np.inf]
+    for batch in batches:
+        slot, other, sim = (column.to_numpy() for column in batch.columns)
+        forward = np.rec.fromarrays([slot, other, sim], CELL)
+        backward = np.rec.fromarrays([other, slot, sim], CELL)[slot != other]
+        cells = np.concatenate([forward, backward])
+        cells = cells[np.argsort(cells["neighbour"])]
+        starts = np.searchsorted(cells["neighbour"], edges)
+        rows = pa.record_batch({"block": numbers, "cells": _as_bytes(cells, starts)})
+        yield rows.filter(np.diff(starts) > 0)
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Block by block, the items, and the cells that were `dealt` to it as a row per `slot`.
+
+    A row's `slots` and `sims` are plain bytes, which Spark hands on without reading each value.
+    """
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    for number in pc.unique(rows["block"]):
+        own = rows.filter(pc.equal(rows["block"], number))
+        items = own.select(["block", "item"]).filter(own["cells"].is_null())
+        cells = np.frombuffer(b"".join(own["cells"].drop_null().to_pylist()), CELL)
+        cells = cells[np.isin(cells["neighbour"], pc.struct_field(items["item"], "slot"))]
+        slots, neighbours, sims = (cells[name] for name in CELL.names)
+        order = np.argsort(slots.astype(np.int64) << 32 | neighbours)
+        starts = np.flatnonzero(np.diff(slots[order], prepend=-1, append=-2))
+        lists = {
+            "block": pa.repeat(number, len(starts) - 1),
+            "slot": slots[order[starts[:-1]]],
+            "slots": _as_bytes(neighbours[order].astype("<i4"), starts),
+            "sims": _as_bytes(sims[order].astype("<f8"), starts),
+        }
+        parts = [items, pa.table(lists)]
+        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with `neighbours`, a list of (slot, sim), in place of the bytes of `packed`."""
+    for batch in batches:
+        slots, sims = (batch[name].drop_null().to_pylist() for name in ("slots", "sims"))
+        fields = np.frombuffer(b"".join(slots), "<i4"), np.frombuffer(b"".join(sims), "<f8")
+        sizes = pc.binary_length(batch["slots"]).fill_null(0).to_numpy() // fields[0].itemsize
+        starts = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+        entries = pa.StructArray.from_arrays(fields, ["slot", "sim"])
+        neighbours = pa.ListArray.from_arrays(starts, entries)
+        others = {name: batch[name] for name in batch.schema.names if name not in ("slots", "sims")}
+        yield pa.record_batch({**others, "neighbours": neighbours})
+
+
 def per_user(
     users: pa.RecordBatch, blocks: Iterator[Block], kernel: ListKernel, merge: Merge
 ) -> Iterator[pa.RecordBatch]:
@@ -70,9 +130,11 @@ def per_block(
 
 
 def best_of(earlier: pa.ListArray, later: pa.ListArray, k: int) -> pa.ListArray:
-    """The `k` entries of highest `score` in both lists. Of equals, the earlier one wins."""
+    """The `k` entries of highest `score` in both lists. Of equals, the smaller item_id wins."""
     rows, entries = _stacked(earlier, later)
-    order = np.lexsort((-np.rint(entries.field("score").to_numpy() * RANK_SCALE), rows))
+    worse = 0.0 - np.rint(entries.field("score").to_numpy() * RANK_SCALE)
+    keys = pa.record_batch({"row": rows, "worse": worse, "item_id": entries.field("item_id")})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names]).to_numpy()
     places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
     return _regrouped(rows, entries, order[places < k], len(earlier))
 
@@ -91,14 +153,23 @@ def ahead_in_both(earlier: pa.ListArray, later: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(earlier.offsets, entries)
 
 
+def _as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    return pa.array([values[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+
+
 def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            runs = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
-            for number, start, size in zip(*runs):
-                yield number, batch.slice(start, size)
+            numbers = batch["block"].to_numpy()
+            starts = np.flatnonzero(np.diff(numbers, prepend=USERS - 1))
+            for start, stop in zip(starts, [*starts[1:], len(numbers)]):
+                yield numbers[start], batch.slice(start, stop - start)
 
+    seen = set()
     for number, own in groupby(pieces(), key=lambda piece: piece[0]):
+        if number in seen:
+            raise ValueError(f"The rows of block {number} must come together")
+        seen.add(number)
         yield number, pa.Table.from_batches([batch for _, batch in own])
 
 

@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PRODUCTS_PER_STEP = 1 << 16
+# Adding a whole row beats scattering its non-zeros once one cell in this many is filled.
+CROWDED = 16
+DENSE_ROW_CELLS = 1 << 24
 
 
 class SparseRows(NamedTuple):
@@ -62,11 +65,19 @@ class SparseRows(NamedTuple):
     def times(self, span: slice, matrix: "SparseMatrix") -> np.ndarray:
         """`self[span] @ matrix` as a dense matrix, at the cost of the non-zeros that meet."""
         owners, rows, values = self.entries(span)
-        product, firsts = np.zeros((span.stop - span.start) * matrix.width), owners * matrix.width
+        place_of_row, dense = matrix.crowded_rows()
+        crowded = place_of_row[rows] >= 0
+        product = np.zeros((span.stop - span.start, matrix.width))
+        places, weights = place_of_row[rows[crowded]], values[crowded].astype(float)
+        starts = np.searchsorted(owners[crowded], np.arange(len(product) + 1)).tolist()
+        for own, start, stop in zip(product, starts, starts[1:]):
+            if start < stop:
+                np.dot(weights[start:stop], dense[places[start:stop]], out=own)
+        firsts, rows, values = owners[~crowded] * matrix.width, rows[~crowded], values[~crowded]
         for places, entries in matrix.rows.entries_of(rows):
             cells = firsts[places] + matrix.rows.columns[entries]
-            np.add.at(product, cells, values[places] * matrix.rows.values[entries])
-        return product.reshape(-1, matrix.width)
+            np.add.at(product.ravel(), cells, values[places] * matrix.rows.values[entries])
+        return product
 
 
 class SparseMatrix:
@@ -81,6 +92,20 @@ class SparseMatrix:
         self._cells = cells[order]
         starts = np.searchsorted(self._cells, np.arange(height + 1) * self.width)
         self.rows = SparseRows(starts, columns[order], values[order])
+        self._crowded = None
+
+    def crowded_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's place among the fullest rows, or -1, and those rows as a dense matrix."""
+        if self._crowded is None:
+            sizes = np.diff(self.rows.starts)
+            fullest = np.argsort(-sizes, kind="stable")[: DENSE_ROW_CELLS // self.width]
+            fullest = fullest[sizes[fullest] * CROWDED >= self.width]
+            place_of_row, dense = np.full(len(sizes), -1), np.zeros((len(fullest), self.width))
+            place_of_row[fullest] = np.arange(len(fullest))
+            for places, entries in self.rows.entries_of(fullest):
+                dense[places, self.rows.columns[entries]] = self.rows.values[entries]
+            self._crowded = place_of_row, dense
+        return self._crowded
 
     def __getitem__(self, at: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         wanted = at[0].astype(np.int64) * self.width + at[1]

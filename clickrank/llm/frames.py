@@ -2,10 +2,8 @@
 
 import itertools
 import pickle
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,24 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.ordering import number_rows
-from clickrank.sources.scratch import Generations, materialize, materialize_all
+from clickrank.sources.scratch import RELEASE_SHUFFLES as RELEASE_SHUFFLES
+from clickrank.sources.scratch import Generations, materialize_all, store
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ID_BITMAP_WORDS = 1 << 20
 
-# Per session, the number of threads in `store` and the setting that the first of them found.
-_writers: dict[SparkSession, tuple[int, str]] = {}
-_writers_lock = threading.Lock()
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared scratch folder and free the shuffle files that led to them.
-
-    Later steps restart from the table, so the executors' disks hold one step's shuffles at a time.
-    """
-    with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows, purpose)
-
 
 def store_only(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """`store` the rows that `compute` gives, and free the tables that it stored on the way."""
@@ -42,27 +27,6 @@ def store_only(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
         return store(rows, purpose)
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark has this switch only per session, so it stays on until the last writer has finished.
-
-    Another job that starts meanwhile also frees its shuffles when it ends, which changes no result.
-    """
-    with _writers_lock:
-        count, before = _writers.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
-        _writers[spark] = count + 1, before
-        spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _writers_lock:
-            count, before = _writers.pop(spark)
-            if count > 1:
-                _writers[spark] = count - 1, before
-            else:
-                spark.conf.set(RELEASE_SHUFFLES, before)
-
-
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a model of bounded size together with its classes, which executors may lack."""
 

@@ -22,11 +22,10 @@ from clickrank.kernels.blocks import BlockReader, ListKernel, Merge, Reduction,
 from clickrank.kernels.scoring import Block, build_block, factor_matrix
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import Factors
-from clickrank.operators.item_blocks import ItemBlocks
+from clickrank.operators.item_blocks import ItemBlocks, store_users
 from clickrank.operators.ordering import rank_within
 from clickrank.schemas import PAIR
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
 
 SCORES = ", ".join(f"{name} double" for name in scoring.SCORE_FIELDS)
 TRAITS = "array<struct<code: int, value: double>>"
@@ -164,7 +163,7 @@ class ScoreGrid:
         users = self._described(users)
         if self.fits_broadcast:
             return users.withColumn("entries", call.against(self._only_block))
-        users = materialize(users, "users")
+        users = store_users(users)
         merged = partial(blocks.per_user, kernel=call.kernel, merge=call.merge)
         schema = f"user_id string, entries array<struct<{call.entry}>>"
         entries = self._over_blocks(users.select("user_id", *call.inputs()), merged, schema)
@@ -181,7 +180,7 @@ class ScoreGrid:
         users = self._described(users).select("user_id", *USER_SIDE)
         if not self.fits_broadcast:
             each = partial(blocks.per_block, kernel=kernel)
-            return combine(self._over_blocks(materialize(users, "users"), each, schema))
+            return combine(self._over_blocks(store_users(users), each, schema))
         matrices = self._only_block
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,9 +192,10 @@ class ScoreGrid:
         size, factors, weights = self.catalog.size, self._factors, (self.cf_weight, self.svd_weight)
 
         def score_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return BlockReader(size, factors.value, *weights).reduce(batches, reduction)
+            reader = BlockReader(size, factors.value, *weights)
+            return reader.reduce(blocks.unpacked(batches), reduction)
 
-        return self._item_blocks.after(users).mapInArrow(score_shard, schema)
+        return self._item_blocks.per_shard(users, lambda rows: rows.mapInArrow(score_shard, schema))
 
     @property
     def _spark(self) -> SparkSession:

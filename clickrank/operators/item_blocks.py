@@ -1,40 +1,51 @@
 """The item side of a catalog that is too large to broadcast, as sparse blocks made by executors.
 
-Blocks are sized by their non-zero similarities. Users are dealt to shards, and each shard is sent
-only the similarities of the items that its own users have clicked, so a few users need very few.
+Blocks are sized by their non-zero similarities, and stored once. Users are dealt to shards, and the
+task of each shard scans those same files, so no block is ever copied to disk for a shard.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from clickrank.config import Limit
-from clickrank.kernels.blocks import USERS
-from clickrank.kernels.scoring import USERS_PER_STEP
-from clickrank.operators.joins import join_small
+from clickrank.kernels.blocks import USERS, dealt, packed, unpacked
 from clickrank.operators.literals import empty_table
 from clickrank.operators.ordering import number_rows
 from clickrank.operators.similarity import mirrored
-from clickrank.sources.scratch import materialize
+from clickrank.sources.scratch import materialize, store
 
 # A non-zero and its indexes take the memory of this many cells of a dense matrix.
 CELLS_PER_NON_ZERO = 4
+# Shards are made of whole files, and this many to a shard keep them about equal.
+FILES_PER_SHARD = 16
+# A file of one row group is read in one piece, however its scan is split.
+ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1}
+PACKED_LINKS = "slot int, slots binary, sims binary"
+NEIGHBOURS = "array<struct<slot: int, sim: double>>"
+
+
+def store_users(users: DataFrame) -> DataFrame:
+    """The users in files that are small enough for `ItemBlocks.per_shard` to deal out."""
+    file_rows = math.ceil(Limit.TASK_ROWS.of(users.sparkSession) / FILES_PER_SHARD)
+    return store(users, "users", maxRecordsPerFile=file_rows)
 
 
 @dataclass(frozen=True)
 class ItemBlocks:
-    """Stored blocks of consecutive items, each within `Limit.DENSE_CELLS`.
+    """Stored blocks of consecutive items, each within `Limit.DENSE_CELLS` and within one file.
 
     Attributes:
-        items: `block` and `item`, a struct of slot, item_id and traits.
-        links: For a `block` and any `slot`, the (slot, sim) of its `neighbours` in that block.
+        rows: Each has a `block` and either an `item`, a struct of slot, item_id and traits, or one
+            of the `links`, packed as the bytes `slots` and `sims`.
     """
 
-    items: DataFrame
-    links: DataFrame
+    rows: DataFrame
 
     @classmethod
     def of(cls, items: DataFrame, similarity: DataFrame | None, at_most: int) -> "ItemBlocks":
@@ -42,39 +53,76 @@ class ItemBlocks:
         spark = items.sparkSession
         if similarity is None:
             similarity = empty_table(spark, "slot int, other_slot int, sim double")
-        pairs, cells = mirrored(materialize(similarity, "similarity")), Limit.DENSE_CELLS.of(spark)
+        similarity = store(similarity.select("slot", "other_slot", "sim"), "similarity")
+        pairs, cells = mirrored(similarity), Limit.DENSE_CELLS.of(spark)
         # The least cost keeps a block narrow enough for its dense traits and scores.
         cost = F.greatest(CELLS_PER_NON_ZERO * F.col("count"), F.lit(math.isqrt(cells) or 1))
         costed = items.join(pairs.groupBy("slot").count(), "slot", "left").withColumn("cost", cost)
         placed = number_rows(costed, ["slot"], "offset", at_most, copies="cost").select(
             F.expr(f"int(offset div {cells or 1}) AS block"), F.struct(*items.columns).alias("item")
         )
-        placed = materialize(placed, "blocks", lasting=True)
-        links = (
-            pairs.join(placed.select("block", "item.slot"), "slot")
-            .groupBy("block", "other_slot")
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "sim"))).alias("neighbours"))
-            .withColumnRenamed("other_slot", "slot")
-        )
-        return cls(placed, materialize(links, "links", lasting=True))
-
-    def after(self, users: DataFrame) -> DataFrame:
-        """A partition per shard of the stored `users`: their rows as `user`, then every block."""
-        spark, n_users = users.sparkSession, users.count()
-        for_all_cores = min(spark.sparkContext.defaultParallelism, n_users // USERS_PER_STEP + 1)
-        n_shards = max(math.ceil(n_users / Limit.TASK_ROWS.of(spark)), for_all_cores)
-        shard = F.pmod(F.hash("user_id"), F.lit(n_shards)).alias("shard")
-
-        wanted = users.select(shard, F.explode("clicked.slot").alias("slot")).distinct()
-        clicked = materialize(wanted.select("slot").distinct(), "clicked")
-        links = join_small(self.links, clicked, "slot", "left_semi")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-        # Both item tables are spread out before they multiply, so that no task writes much more
-        # than a shard reads.
-        sides = [
-            users.select(shard, F.lit(USERS).alias("block"), F.struct("*").alias("user")),
-            self.items.repartition(n_shards, "item.slot").withColumn("shard", every_shard),
-            links.repartition(n_shards, "slot").join(wanted.hint("shuffle_hash"), "slot"),
-        ]
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
-        return rows.repartitionById(n_shards, "shard").sortWithinPartitions("block", "slot")
+        placed = materialize(placed, "places")
+        firsts = dict(placed.groupBy("block").agg(F.min("item.slot")).collect())
+        deal = partial(dealt, first_slots=firsts)
+        links = similarity.mapInArrow(lambda batches: deal(batches), "block int, cells binary")
+        rows = placed.unionByName(links, allowMissingColumns=True)
+        rows = _with_blanks(rows.repartitionById(max(len(firsts), 1), "block"), "item")
+        schema = StructType([*placed.schema.toNullable(), *StructType.fromDDL(PACKED_LINKS)])
+        return cls(store(rows.mapInArrow(packed, schema), "blocks", lasting=True, **ONE_ROW_GROUP))
+
+    @property
+    def links(self) -> DataFrame:
+        """For a `block` and any `slot`, the (slot, sim) of its `neighbours` in that block."""
+        rows = self.rows.where(F.col("slot").isNotNull()).drop("item")
+        return rows.mapInArrow(unpacked, f"block int, slot int, neighbours {NEIGHBOURS}")
+
+    def per_shard(self, users: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `score` makes of each shard of the users, who must come from `store_users`.
+
+        It is given one partition: the shard's rows as `user`, and then block after block, with the
+        similarities of just the items that some user has clicked.
+        """
+        clicked = users.select(F.explode("clicked.slot").alias("slot")).distinct()
+        clicked = materialize(clicked.withColumn("wanted", F.lit(True)), "clicked")
+        blocks = self.rows.join(F.broadcast(clicked), "slot", "left")
+        blocks = blocks.where("wanted OR slot IS NULL").drop("wanted")
+
+        def scored(shard: DataFrame) -> DataFrame:
+            own = shard.select(F.lit(USERS).alias("block"), F.struct("*").alias("user"))
+            rows = own.unionByName(blocks, allowMissingColumns=True).coalesce(1)
+            # Spark runs a union in one task if it knows that every part has just one partition.
+            return score(_with_blanks(rows, "user", "item")).coalesce(2)
+
+        return _union([scored(shard) for shard in _shards(users)])
+
+
+def _with_blanks(rows: DataFrame, *structs: str) -> DataFrame:
+    """Give null structs empty lists: a run of null lists takes quadratic time to reach Python."""
+
+    def blank(kind: StructType) -> Column:
+        fields = [F.array() if isinstance(f.dataType, ArrayType) else F.lit(None) for f in kind]
+        return F.struct(*fields).cast(kind.toNullable())
+
+    kinds = {name: rows.schema[name].dataType for name in structs}
+    return rows.withColumns({name: F.coalesce(name, blank(kind)) for name, kind in kinds.items()})
+
+
+def _shards(users: DataFrame) -> list[DataFrame]:
+    """Parts of about `Limit.TASK_ROWS` users at most, each of which scans only its own files."""
+    spark, file = users.sparkSession, F.col("_metadata.file_name")
+    sizes = dict(users.groupBy(file).count().collect())
+    cores = spark.sparkContext.defaultParallelism
+    per_core = math.ceil(sum(sizes.values()) / (cores * Limit.TASK_ROWS.of(spark)))
+    n_shards = min(cores * per_core, len(sizes))
+    files, loads = [[] for _ in range(n_shards)], [0] * n_shards
+    for name in sorted(sizes, key=sizes.get, reverse=True):
+        lightest = loads.index(min(loads))
+        files[lightest].append(name)
+        loads[lightest] += sizes[name]
+    return [users.where(file.isin(own)) for own in files] or [users]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """By halves, which keeps the plan shallow."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -11,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# Per session, the number of threads in `store` and the setting that the first of them found.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
@@ -56,19 +62,28 @@ def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) ->
 
 
 def materialize(
-    rows: DataFrame, purpose: str, lasting: bool = False, by: str | None = None
+    rows: DataFrame, purpose: str, lasting: bool = False, by: str | None = None, **options: int
 ) -> DataFrame:
     """Compute the rows once and return them as a table in a scratch folder, parted `by` a column.
 
     Unlike a cache, the table survives lost executors, and gives the optimizer a true size and
-    columns to prune.
+    columns to prune. The `options` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose, lasting)}/rows"
-    rows.write.parquet(path, partitionBy=by)
+    rows.write.options(**options).parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store(rows: DataFrame, purpose: str, **options: int) -> DataFrame:
+    """Write the rows to the shared scratch folder and free the shuffle files that led to them.
+
+    Later steps restart from the table, so the executors' disks hold one step's shuffles at a time.
+    """
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose, **options)
+
+
 def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
     """One scratch table of one or more parts, each written before the next is asked for."""
     path = f"{scratch_folder(spark, purpose)}/rows"
@@ -77,6 +92,27 @@ def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], purpose: st
     return spark.read.schema(part.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch only per session, so it stays on until the last writer has finished.
+
+    Another job that starts meanwhile also frees its shuffles when it ends, which changes no result.
+    """
+    with _writers_lock:
+        count, before = _writers.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
+        _writers[spark] = count + 1, before
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            count, before = _writers.pop(spark)
+            if count > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

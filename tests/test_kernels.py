@@ -117,6 +117,12 @@ def test_sparse_blocks_in_turn_give_the_lists_of_one_dense_block(clicks, width,
         assert found["entries"].to_pylist() == kernel(whole, users).to_pylist()
 
 
+def test_a_tie_goes_to_the_smaller_id_whichever_block_comes_first():
+    lists = [pa.array([[{"item_id": name, "score": 1.0}]]) for name in ("é", "z")]
+    for earlier, later in lists, lists[::-1]:
+        assert blocks.best_of(earlier, later, 1).to_pylist() == [[{"item_id": "z", "score": 1.0}]]
+
+
 @random_cases
 @given(click_matrices(), st.integers(1, 5))
 def test_finalists_include_the_best_users_and_stay_few(clicks, k):

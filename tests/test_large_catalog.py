@@ -4,12 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.factors import Factors
 from clickrank.operators.grid import ScoreGrid
-from clickrank.operators.item_blocks import CELLS_PER_NON_ZERO, ItemBlocks
+from clickrank.operators.item_blocks import CELLS_PER_NON_ZERO, ItemBlocks, store_users
 from clickrank.operators.matrix import ClickMatrix
 from clickrank.operators.ranking import by_rank
 from clickrank.operators.similarity import cosine_similarity
@@ -97,3 +98,25 @@ def test_blocks_are_sized_by_their_non_zeros(grid, override):
     on_diagonal = grid.similarity.where("slot = other_slot").count()
     assert sum(sizes) == 2 * grid.similarity.count() - on_diagonal
     assert len(sizes) < 120 and max(sizes) < 200**2 / CELLS_PER_NON_ZERO + on_diagonal
+
+
+def test_every_shard_reads_the_blocks_in_its_own_task_and_without_a_shuffle(
+    spark, grid, override, capsys
+):
+    override(Limit.TASK_ROWS, 100)
+    ids = spark.range(N_USERS).selectExpr("string(id) AS user_id")
+    blocks = ItemBlocks.of(grid.catalog.items, grid.similarity, N_ITEMS)
+    rows = blocks.per_shard(store_users(grid.describe_users(ids)), lambda rows: rows)
+    rows.explain()
+    assert " Exchange" not in capsys.readouterr().out
+    counts = F.count("user.user_id"), F.count("item.slot")
+    tasks = rows_of(rows.groupBy(F.spark_partition_id()).agg(*counts))
+    assert sum(users for _, users, _ in tasks) == N_USERS
+    assert all(users <= 110 and items == N_ITEMS for _, users, items in tasks)
+
+
+def test_blocks_stay_whole_when_their_scan_is_split(spark, grid, clicks, scores, override):
+    override("spark.sql.files.maxPartitionBytes", 20_000)
+    ranks = by_rank(grid.top_items(frame(spark, "user_id string", [("7",)]), 10))
+    best = unclicked_best_first(scores[7], clicks[7])[:10]
+    assert_rows(ranks.select("rank", "item_id"), [(n, f"{i:05}") for n, i in enumerate(best, 1)])
