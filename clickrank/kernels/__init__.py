@@ -1,6 +1,6 @@
-"""Matrix arithmetic on Arrow batches, for the three steps that SQL would do one cell at a time.
+"""Arithmetic on Arrow batches, for the few steps that SQL would do one cell at a time.
 
-Spark partitions, shuffles and sums; these functions only multiply the rows of one batch. They
+Spark partitions, shuffles and sums; these functions only combine the rows of one batch. They
 import nothing from the rest of the package and travel with the task, so executors need NumPy and
 PyArrow but no installed copy of this library.
 """

@@ -76,6 +76,19 @@ def join_per_user(rows: DataFrame, per_user: DataFrame, how: str) -> DataFrame:
     return rows.join(per_user, "user_id", how)
 
 
+def with_hot_rows_counted(
+    facts: DataFrame, keys: Sequence[str], known_hot: Callable[[], DataFrame | None]
+) -> DataFrame:
+    """Add `copies`, and merge the equal rows of the `hot_keys` ahead of a shuffle by key."""
+    single = facts.withColumn("copies", F.lit(1).cast("long"))
+    is_large = _input_bytes(facts) > Limit.UNSALTED_BYTES.of(facts.sparkSession)
+    if not is_large or (hot := known_hot()) is None:
+        return single
+    hot, is_hot = F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash")
+    counted = facts.join(hot, is_hot, "left_semi").groupBy(*facts.columns).count()
+    return single.join(hot, is_hot, "left_anti").union(counted)
+
+
 def _salted(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
 ) -> DataFrame:

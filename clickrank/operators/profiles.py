@@ -1,29 +1,48 @@
 """Reducing the log to one row per user.
 
-Sends are counted per user and item before a row is assembled, so no row can outgrow the catalog,
-however much of the log one user holds. Everything else about the user is summed within that row,
-which spares a shuffle and a join for each statistic.
+Sends and users meet in one shuffle, and a task sums each user's sends for all periods as they pass.
+A row has one entry per item, so none can outgrow the catalog. A user with too many sends for one
+task has them counted per item before that shuffle.
 """
 
 from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickrank.functions.lists import or_empty
+from clickrank.functions.scores import total
+from clickrank.kernels.tallies import tally
 from clickrank.operators.encoding import Catalog
-from clickrank.operators.joins import join_small
+from clickrank.operators.joins import join_small, with_hot_rows_counted
 from clickrank.operators.log import SendLog
-from clickrank.schemas import FACETS, PAIR, USER_ATTRIBUTES
-from clickrank.sources.scratch import materialize
+from clickrank.schemas import FACETS, USER_ATTRIBUTES
+from clickrank.sources.scratch import store
 
 USER_COLUMNS = ("user_id", *USER_ATTRIBUTES)
 LABEL_CODES = tuple(facet.code for facet in FACETS)
+USER_FIELDS = {
+    "user_imps": "bigint",
+    "user_clicks": "bigint",
+    "user_tastes": "map<int, struct<imps: bigint, clicks: bigint>>",
+    "clicked": "array<struct<slot: int, n: bigint>>",
+}
+ITEM_FIELDS = {"item_imps": "bigint", "item_clicks": "bigint", "squared_norm": "double"}
+
+
+class Profiles(NamedTuple):
+    """One period's `users`, and the slot and `ITEM_FIELDS` of the `items` that they were sent."""
+
+    users: DataFrame
+    items: DataFrame
 
 
 def build_profiles(
     log: SendLog, catalog: Catalog, periods: Mapping[str, Column]
-) -> dict[str, DataFrame]:
+) -> dict[str, Profiles]:
     """A stored profile of every registered user for each period, all from one pass over the log.
 
     A period is a condition on the log's rows, or the number of times that each counts, which may be
@@ -31,27 +50,38 @@ def build_profiles(
 
     * `user_imps` and `user_clicks`;
     * `user_tastes`, a map from the code of each label sent to its `imps` and `clicks`;
-    * `sent`, an array of (slot, imps, clicks);
     * `clicked`, an array of (slot, n), which is the user's row of the click matrix.
     """
-    fields = {period: _profile_fields(period) for period in periods}
-    users = (
-        log.users.join(_pairs_per_user(log, catalog, periods), "user_id", "left")
-        .withColumn("pairs", or_empty("pairs"))
-        .withColumn("by_label", F.concat(*map(_grouped_by_label, LABEL_CODES)))
+
+    def declared(fields: dict[str, str]) -> str:
+        return ", ".join(f"{period}_{name} {fields[name]}" for period in periods for name in fields)
+
+    users = log.users.select(*USER_COLUMNS)
+    sums = StructType.fromDDL(f"{declared(USER_FIELDS)}, slot int, {declared(ITEM_FIELDS)}")
+    summed = partial(tally, user_columns=USER_COLUMNS, labels=LABEL_CODES, periods=list(periods))
+    rows = (
+        users.unionByName(_coded_sends(log, catalog, periods), allowMissingColumns=True)
+        .repartition("user_id")
+        .sortWithinPartitions("user_id")
+        .mapInArrow(lambda rows: summed(rows), StructType([*users.schema, *sums]).toNullable())
     )
-    columns = [f"{sql} AS {period}_{name}" for period in periods for name, sql in fields[period]]
-    stored = materialize(users.selectExpr(*USER_COLUMNS, *columns), "profiles")
+    stored = store(rows, "profiles")
 
-    def of_period(period: str) -> DataFrame:
-        own = [f"{period}_{name} AS {name}" for name, _ in fields[period]]
-        return stored.selectExpr(*USER_COLUMNS, *own)
+    def of_period(period: str) -> Profiles:
+        def own(fields: dict[str, str]) -> list[str]:
+            return [f"{period}_{name} AS {name}" for name in fields]
+
+        shares = stored.where("slot IS NOT NULL").selectExpr("slot", *own(ITEM_FIELDS))
+        return Profiles(
+            stored.where("slot IS NULL").selectExpr(*USER_COLUMNS, *own(USER_FIELDS)),
+            shares.groupBy("slot").agg(*map(total, ITEM_FIELDS)),
+        )
 
     return {period: of_period(period) for period in periods}
 
 
 def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The profiles, without `sent`, of two slices of a log together. A user may be in just one.
+    """The profiles of two slices of a log together. A user may be in just one.
 
     Negative counts of the later profile withdraw sends, and entries that fall to zero go. A user
     keeps the attributes of the later profile. If that changes a click count, `former_clicked` holds
@@ -79,7 +109,7 @@ def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def renumbered(profiles: DataFrame, slots: DataFrame, codes: DataFrame) -> DataFrame:
-    """Profiles without `sent`, with each `slot` and `code` replaced by its `moved` number."""
+    """The profiles with each `slot` and `code` replaced by its `moved` number."""
     cells = join_small(profiles.select("user_id", F.inline("clicked")), slots, "slot", "inner")
     cells = cells.selectExpr("user_id", "struct(moved AS slot, n) AS cell")
     tastes = profiles.selectExpr("user_id", "explode(user_tastes) AS (code, counts)")
@@ -91,44 +121,9 @@ def renumbered(profiles: DataFrame, slots: DataFrame, codes: DataFrame) -> DataF
     return profiles.join(gathered, "user_id", "left").withColumns(fields).select(profiles.columns)
 
 
-def _pairs_per_user(log: SendLog, catalog: Catalog, periods: Mapping[str, Column]) -> DataFrame:
-    """user_id and `pairs`: per item sent, its slot, its label codes and each period's counts."""
-    counts = {}
-    for period, inside in periods.items():
-        times = F.coalesce(inside.cast("long"), F.lit(0))
-        counts[f"{period}_imps"] = F.sum(times)
-        counts[f"{period}_clicks"] = F.sum(F.when(F.col("clicked") == 1, times).otherwise(0))
-    pairs = log.complete().groupBy(*PAIR).agg(*[n.alias(name) for name, n in counts.items()])
-    return (
-        catalog.with_slots(pairs, *LABEL_CODES)
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("slot", *LABEL_CODES, *counts)).alias("pairs"))
-    )
-
-
-def _grouped_by_label(code: str) -> Column:
-    """A user's `pairs` parted by one of the label codes, as an array of (code, pairs)."""
-    labels = f"array_compact(array_distinct(pairs.{code}))"
-    group = f"struct(label AS code, filter(pairs, pair -> pair.{code} = label) AS pairs)"
-    return F.expr(f"transform({labels}, label -> {group})")
-
-
-def _profile_fields(period: str) -> list[tuple[str, str]]:
-    """Name and SQL of each field of one period's profile, from `pairs` and `by_label`."""
-    imps, clicks = f"{period}_imps", f"{period}_clicks"
-    counts = f"struct({_sum(f'g.pairs.{imps}')} AS imps, {_sum(f'g.pairs.{clicks}')} AS clicks)"
-    tastes = f"transform(by_label, g -> struct(g.code, {counts} AS counts))"
-    sent = f"arrays_zip(pairs.slot, pairs.{imps}, pairs.{clicks})"
-    clicked = f"filter(pairs, pair -> pair.{clicks} != 0)"
-    tastes = f"filter({tastes}, taste -> taste.counts.imps != 0 OR taste.counts.clicks != 0)"
-    return [
-        ("user_imps", _sum(f"pairs.{imps}")),
-        ("user_clicks", _sum(f"pairs.{clicks}")),
-        ("user_tastes", f"map_from_entries({tastes})"),
-        ("sent", f"CAST({sent} AS array<struct<slot: int, imps: bigint, clicks: bigint>>)"),
-        ("clicked", f"transform({clicked}, pair -> struct(pair.slot AS slot, pair.{clicks} AS n))"),
-    ]
-
-
-def _sum(counts: str) -> str:
-    return f"aggregate(array_remove({counts}, 0L), 0L, (so_far, n) -> so_far + n)"
+def _coded_sends(log: SendLog, catalog: Catalog, periods: Mapping[str, Column]) -> DataFrame:
+    """Sends of known items with their slot, label codes, `copies` and weight in each period."""
+    times = [F.coalesce(own.cast("long"), F.lit(0)).alias(name) for name, own in periods.items()]
+    sends = catalog.with_slots(log.complete(), *LABEL_CODES)
+    sends = sends.select("user_id", "slot", *LABEL_CODES, F.col("clicked").cast("int"), *times)
+    return with_hot_rows_counted(sends, ["user_id"], lambda: log.hot_users)

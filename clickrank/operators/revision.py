@@ -16,7 +16,13 @@ from clickrank.operators.encoding import Catalog
 from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
-from clickrank.operators.profiles import LABEL_CODES, build_profiles, merge_profiles, renumbered
+from clickrank.operators.profiles import (
+    LABEL_CODES,
+    Profiles,
+    build_profiles,
+    merge_profiles,
+    renumbered,
+)
 from clickrank.operators.rates import overall_rate
 from clickrank.operators.similarity import cosine_similarity, revised_similarity
 from clickrank.operators.statistics import Statistics, age_tastes
@@ -95,10 +101,10 @@ def with_items(stats: Statistics, items: DataFrame) -> Statistics:
     )
 
 
-def _revised(stats: Statistics, difference: DataFrame) -> Statistics:
+def _revised(stats: Statistics, difference: Profiles) -> Statistics:
     catalog = stats.catalog
-    merged = materialize(merge_profiles(stats.profiles, difference), "profiles")
-    counts = catalog.items.select("slot", *ITEM_COUNTS).union(difference.select(F.inline("sent")))
+    merged = materialize(merge_profiles(stats.profiles, difference.users), "profiles")
+    counts = catalog.items.select("slot", *ITEM_COUNTS).union(difference.items.drop("squared_norm"))
     counts = counts.groupBy("slot").agg(*map(total, ITEM_COUNTS))
     items, ages, similarity = run_together(
         merged.sparkSession,

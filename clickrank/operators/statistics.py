@@ -20,7 +20,7 @@ from clickrank.operators.factors import Factors, factorize
 from clickrank.operators.joins import join_per_user, join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
-from clickrank.operators.profiles import build_profiles
+from clickrank.operators.profiles import ITEM_FIELDS, Profiles, build_profiles
 from clickrank.operators.rates import overall_rate, with_rate
 from clickrank.operators.similarity import cosine_similarity
 from clickrank.schemas import FACETS, STATISTIC_KEYS
@@ -33,7 +33,7 @@ class Statistics:
     """Counts and collaborative structures fitted on one history.
 
     Attributes:
-        profiles: One row per registered user, as from `build_profiles` but without `sent`.
+        profiles: One row per registered user, as from `build_profiles`.
         catalog: The items, each with its `item_imps` and `item_clicks`.
         ages: One row per age_bucket with history, with `age_tastes`, the sum of its `user_tastes`.
         global_ctr: The history's click rate; None if the history is empty.
@@ -153,28 +153,19 @@ def age_tastes(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(profiles: DataFrame, catalog: Catalog, smoothing: Smoothing) -> Statistics:
+def _summarise(period: Profiles, catalog: Catalog, smoothing: Smoothing) -> Statistics:
     """Sum the profiles over users. The sums are stored, so that their size decides their joins."""
+    profiles, items = period.users, catalog.items.join(period.items, "slot", "left")
     items, ages, global_ctr = run_together(
         profiles.sparkSession,
-        lambda: materialize(_with_item_counts(catalog.items, profiles), "items"),
+        lambda: materialize(items.fillna(0, list(ITEM_FIELDS)), "items"),
         lambda: materialize(age_tastes(profiles), "ages"),
         lambda: overall_rate(profiles.selectExpr("user_imps AS imps", "user_clicks AS clicks")),
     )
     norms = items.select("slot", "squared_norm")
     similarity = cosine_similarity(ClickMatrix(catalog, profiles), squared_norms=norms)
     counted = Catalog(items.drop("squared_norm"), catalog.size)
-    return Statistics(profiles.drop("sent"), counted, ages, global_ctr, smoothing, similarity)
-
-
-def _with_item_counts(items: DataFrame, profiles: DataFrame) -> DataFrame:
-    sums = {"item_imps": "imps", "item_clicks": "clicks", "squared_norm": "double(clicks) * clicks"}
-    counts = (
-        profiles.select(F.inline("sent"))
-        .groupBy("slot")
-        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
-    )
-    return items.join(counts, "slot", "left").fillna(0, list(sums))
+    return Statistics(profiles, counted, ages, global_ctr, smoothing, similarity)
 
 
 def _by_label(owners: DataFrame, tastes: str, labels: DataFrame) -> DataFrame:
