@@ -1,13 +1,16 @@
 """One task's share of the item-by-item product of the click matrix with itself."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from clickrank.kernels.sparse import spans, sparse_rows
+from clickrank.kernels.sparse import SparseRows, ranges, spans, sparse_rows
 
 USERS_PER_STEP = 32
+# Users with more clicked items are multiplied as dense matrices, and the others pair by pair.
+FEW_CLICKS = 256
 # Cells gathered before equal ones are added up.
 MAX_PENDING = 2_000_000
 CELLS_PER_SHARE = 1 << 16
@@ -27,9 +30,15 @@ def partial_gram(
     parts, pending = [], 0
     for batch in batches:
         clicks = sparse_rows(batch["clicked"], "slot", "n")
-        for span in spans(batch.num_rows, USERS_PER_STEP):
-            parts.append(_products(*clicks.compact(span), width, corner, count_users))
-            pending += len(parts[-1][0])
+        is_heavy = np.diff(clicks.starts) > FEW_CLICKS
+        heavy = sparse_rows(batch["clicked"].filter(is_heavy), "slot", "n")
+        dense = (
+            _products(*heavy.compact(span), width, corner, count_users)
+            for span in spans(is_heavy.sum(), USERS_PER_STEP)
+        )
+        for part in chain(_pairwise(clicks, ~is_heavy, width, corner, count_users), dense):
+            parts.append(part)
+            pending += len(part[0])
             if pending > max(MAX_PENDING, len(parts[0][0])):
                 parts, pending = [_added_up(parts, width)], 0
     if parts:
@@ -39,6 +48,25 @@ def partial_gram(
         yield pa.record_batch({"slot": slots[:, 0], "other_slot": slots[:, 1], **measures})
 
 
+def _pairwise(
+    clicks: SparseRows, chosen: np.ndarray, width: int, corner: tuple[int, int], count_users: bool
+) -> Iterator[Cells]:
+    """What the `chosen` users add to the tile, at the cost of one product per pair of clicks."""
+    users, slots, counts = clicks.entries(slice(0, len(chosen)))
+    keys = users.astype(np.int64) << 32 | slots
+    order = np.argsort(keys, kind="stable")
+    keys, slots, counts = keys[order], slots[order].astype(np.int64), counts[order].astype(float)
+    top, left = corner
+    down = np.flatnonzero(chosen[users] & (top <= slots) & (slots < top + width))
+    origins = keys[down] - slots[down]
+    firsts = np.maximum(down, np.searchsorted(keys, origins + left))
+    for places, across in ranges(firsts, np.searchsorted(keys, origins + left + width)):
+        own = down[places]
+        products = counts[own] * counts[across]
+        measures = [products, np.sign(products)] if count_users else [products]
+        yield (slots[own] - top) * width + slots[across] - left, np.array(measures)
+
+
 def _products(
     slots: np.ndarray, counts: np.ndarray, width: int, corner: tuple[int, int], count_users: bool
 ) -> Cells:
@@ -56,9 +84,10 @@ def _added_up(parts: list[Cells], width: int) -> Cells:
     """One entry per cell: by direct addressing if they are many, and by sorting if they are few."""
     cells, values = (np.concatenate(side, axis=-1) for side in zip(*parts))
     if 20 * len(cells) > width * width:
-        distinct, places = np.arange(width * width), cells
-    else:
-        distinct, places = np.unique(cells, return_inverse=True)
+        sums = [np.bincount(cells, row) for row in values]
+        filled = np.flatnonzero(sums[0] > 0)
+        return filled, np.array([row[filled] for row in sums])
+    distinct, places = np.unique(cells, return_inverse=True)
     sums = np.array([np.bincount(places, row, len(distinct)) for row in values])
     return distinct[sums[0] > 0], sums[:, sums[0] > 0]
 

@@ -45,12 +45,7 @@ class SparseRows(NamedTuple):
 
     def entries_of(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For all entries of the `rows`, some at a time: their place in `rows`, and their index."""
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        cuts = np.flatnonzero(np.diff(sizes.cumsum() // PRODUCTS_PER_STEP)) + 1
-        for part in np.split(np.arange(len(rows)), cuts):
-            places = np.repeat(part, sizes[part])
-            shifts = self.starts[rows[part] + 1] - sizes[part].cumsum()
-            yield places, np.arange(len(places)) + np.repeat(shifts, sizes[part])
+        return ranges(self.starts[rows], self.starts[rows + 1])
 
     def cells_of_product(
         self, matrix: "np.ndarray | SparseMatrix", rows: np.ndarray, columns: np.ndarray
@@ -129,6 +124,16 @@ def sparse_rows(
     return SparseRows(np.concatenate([[0], np.cumsum(lengths)]), keys.to_numpy(), values)
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For all numbers in the given ranges, some at a time: the range's place, and the number."""
+    sizes = stops - starts
+    cuts = np.flatnonzero(np.diff(sizes.cumsum() // PRODUCTS_PER_STEP)) + 1
+    for part in np.split(np.arange(len(sizes)), cuts):
+        places = np.repeat(part, sizes[part])
+        shifts = stops[part] - sizes[part].cumsum()
+        yield places, np.arange(len(places)) + np.repeat(shifts, sizes[part])
+
+
 def spans(length: int, step: int) -> Iterator[slice]:
     """Consecutive slices of at most `step` that cover `range(length)`."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))

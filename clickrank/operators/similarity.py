@@ -107,7 +107,9 @@ def column_products(matrix: ClickMatrix, count_users: bool = False) -> DataFrame
     size, width = matrix.catalog.size, math.isqrt(Limit.DENSE_CELLS.of(rows.sparkSession))
     if size <= width:
         one_tile = partial(partial_gram, width=size, corner=(0, 0), count_users=count_users)
-        shares = rows.select("clicked").mapInArrow(lambda batches: one_tile(batches), schema)
+        # Every task emits up to a whole tile, so there are no more of them than cores.
+        clicks = rows.select("clicked").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        shares = clicks.mapInArrow(lambda batches: one_tile(batches), schema)
     else:
         shares = _shares_by_tile(rows, width, count_users, schema)
     # A task emits each cell once, so there is nothing to combine before the shuffle.
