@@ -16,6 +16,10 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 100_000
 # How many times larger than the facts a table must be for filtering it first to pay.
 LOPSIDED = 100
+# How many times larger than a table the facts must be for hashing it to beat sorting both.
+FACTS_PER_HASHED = 3
+# A table's stored bytes per shuffle partition up to which a task may hold them as a hash table.
+HASHED_BYTES = 4 * 1024 * 1024
 
 
 def lookup(
@@ -30,7 +34,8 @@ def lookup(
     `how` is "inner", "left", "left_semi" or "left_anti". A table under the session's broadcast
     threshold is broadcast by Spark. Otherwise hot keys are found in a sample, unless `known_hot`
     supplies those `hot_keys`; their fact rows are spread over as many tasks as they need, and only
-    their table rows are copied to match.
+    their table rows are copied to match. The facts are not sorted if each task's part of the table
+    is small enough to hash.
     """
     keys = list(keys)
     if _fits_broadcast(table):
@@ -38,7 +43,11 @@ def lookup(
     table, hot = narrowed(table, facts, keys), None
     if _input_bytes(facts) > Limit.UNSALTED_BYTES.of(facts.sparkSession):
         hot = known_hot() if known_hot else hot_keys(facts, keys)
-    return facts.join(table, keys, how) if hot is None else _salted(facts, table, keys, how, hot)
+    hashed = _fits_hash_join(table, facts)
+    if hot is not None:
+        facts, table = _salted(facts, table, keys, hot)
+        keys.append("_salt")
+    return facts.join(table.hint("shuffle_hash") if hashed else table, keys, how).drop("_salt")
 
 
 def narrowed(table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,8 +99,8 @@ def with_hot_rows_counted(
 
 
 def _salted(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
-) -> DataFrame:
+    facts: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     def with_spread(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
 
@@ -102,7 +111,7 @@ def _salted(
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
     salted = with_spread(facts).select(*facts.columns, salt)
     copies = with_spread(table).select(*table.columns, every_salt)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted, copies
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -133,6 +142,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= threshold
 
 
+def _fits_hash_join(table: DataFrame, facts: DataFrame) -> bool:
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(partitions * HASHED_BYTES, _input_bytes(facts) / FACTS_PER_HASHED)
+    return _estimated_bytes(table) <= most
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
