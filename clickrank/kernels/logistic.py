@@ -5,6 +5,26 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+EXAMPLES_PER_PACK = 1024
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of many `examples` each, as Arrow's bytes, with their total `imps` and `clicks`."""
+    for batch in batches:
+        for start in range(0, len(batch), EXAMPLES_PER_PACK):
+            pack, sink = batch.slice(start, EXAMPLES_PER_PACK), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, pack.schema) as stream:
+                stream.write_batch(pack)
+            totals = {name: [pack[name].sum().as_py()] for name in ("imps", "clicks")}
+            yield pa.record_batch({"examples": [sink.getvalue().to_pybytes()], **totals})
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples in rows of `packed`."""
+    for batch in batches:
+        for pack in batch["examples"]:
+            yield from pa.ipc.open_stream(pack.as_buffer())
+
 
 def partial_derivatives(
     batches: Iterable[pa.RecordBatch],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickrank.config import DEFAULTS, Limit
 from clickrank.functions.scores import total
-from clickrank.kernels.logistic import partial_derivatives
+from clickrank.kernels.logistic import packed, partial_derivatives, unpacked
 from clickrank.operators.encoding import Vocabulary
 from clickrank.operators.literals import constant_table
 from clickrank.operators.weights import Weights
@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 # is quadratic by then, so what remains after the step is far smaller still.
 TOLERANCE = 1e-7
 FIRST_INDICATOR = 1 + len(NUMERIC_FEATURES)
+# A scan may hold a whole row group of packed examples at once.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,17 @@ def fit_click_models(
         examples = vocabulary.encode(examples, attribute, place, f"{attribute}_input")
     indicators = [F.col(f"{attribute}_input").alias(attribute) for attribute in ATTRIBUTES]
     encoded = examples.select("imps", "clicks", *NUMERIC_FEATURES, *indicators)
-    encoded = materialize(encoded, "examples")
+    width = FIRST_INDICATOR + sum(vocabulary.sizes.values())
+    by_newton = width <= Limit.NEWTON_INPUTS.of(encoded.sparkSession)
+    if by_newton:
+        # Handing rows to Python costs more than a pass's arithmetic, so it is done only once.
+        encoded = encoded.mapInArrow(packed, "examples binary, imps long, clicks long")
+    encoded = materialize(encoded, "examples", **SMALL_ROW_GROUPS)
     imps, clicks = encoded.agg(total("imps"), total("clicks")).first()
     if not 0 < clicks < imps:
         return []
 
-    width = FIRST_INDICATOR + sum(vocabulary.sizes.values())
-    if width <= Limit.NEWTON_INPUTS.of(encoded.sparkSession):
+    if by_newton:
         start = np.zeros(width)
         start[0] = np.log(clicks / (imps - clicks))
         searches = [_NewtonSearch(v.c, v.uses(vocabulary), start) for v in variants]
@@ -131,8 +137,9 @@ def _fit_by_newton(
 def _summed_derivatives(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
     """One pass. The tasks' shares are summed by a shuffle, so one Hessian per model comes back."""
     numeric, indicators = list(NUMERIC_FEATURES), list(ATTRIBUTES)
-    shares = encoded.mapInArrow(
-        lambda batches: partial_derivatives(batches, numeric, indicators, weights),
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    shares = encoded.coalesce(cores).mapInArrow(
+        lambda batches: partial_derivatives(unpacked(batches), numeric, indicators, weights),
         "cell int, value double",
     )
     sums = shares.groupBy("cell").agg(total("value")).toArrow().sort_by("cell")
