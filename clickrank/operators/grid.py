@@ -61,6 +61,14 @@ class _ListCall:
         return score_users.asNondeterministic()(F.struct(*self.inputs()))
 
 
+_SCORES_AT = _ListCall(scoring.scores_at, blocks.all_of, f"target int, {SCORES}", ["slot"])
+
+
+def _top_items(k: int) -> _ListCall:
+    kernel, merge = partial(scoring.top_items, k=k), partial(blocks.best_of, k=k)
+    return _ListCall(kernel, merge, f"item_id string, {SCORES}")
+
+
 @dataclass(frozen=True)
 class ScoreGrid:
     """The score `user traits . item traits + cf_weight * cf_score + svd_weight * svd_score`.
@@ -92,17 +100,28 @@ class ScoreGrid:
 
     def top_items(self, users: DataFrame, k: int) -> DataFrame:
         """Add `ranked`: up to `k` of (item_id, score, cf_score, svd_score), best first."""
-        kernel, merge = partial(scoring.top_items, k=k), partial(blocks.best_of, k=k)
-        call = _ListCall(kernel, merge, f"item_id string, {SCORES}")
-        return self._with_entries(users, call).withColumnRenamed("entries", "ranked")
+        return self._with_entries(users, _top_items(k)).withColumnRenamed("entries", "ranked")
 
     def scores_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct rows of `pairs` with `score`, `cf_score` and `svd_score`.
 
         Columns besides user_id and item_id must not vary within a pair.
         """
-        call = _ListCall(scoring.scores_at, blocks.all_of, f"target int, {SCORES}", ["slot"])
-        return self._by_target(self._with_entries(self._with_targets(pairs), call)).drop("slot")
+        users = self._with_entries(self._with_targets(pairs), _SCORES_AT)
+        return self._by_target(users).drop("slot")
+
+    def scores_with_top_items(self, pairs: DataFrame, k: int) -> DataFrame:
+        """`scores_at` and `top_items` from one look-up of each user who has a pair.
+
+        Gives user_id, `ranked` and `pairs`, an array of the pairs' other columns and their `score`.
+        """
+        targets = self._with_targets(pairs.withColumn("own_id", F.col("item_id")))
+        fields = ["own_id AS item_id", *[f"{name} AS {name}" for name in pairs.drop(*PAIR).columns]]
+        pair = ", ".join([*[f"targets[e.target].{field}" for field in fields], "e.score AS score"])
+        users = self._with_entries(targets, _SCORES_AT).selectExpr(
+            "user_id", *USER_SIDE, f"transform(entries, e -> struct({pair})) AS pairs"
+        )
+        return self._called(users, _top_items(k)).selectExpr("user_id", "entries ranked", "pairs")
 
     def ranks_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with their `rank` in the user's whole ranking; null if clicked."""
@@ -160,7 +179,10 @@ class ScoreGrid:
 
     def _with_entries(self, users: DataFrame, call: _ListCall) -> DataFrame:
         """Add `entries`, the call's list over the whole catalog, to rows with a unique user_id."""
-        users = self._described(users)
+        return self._called(self._described(users), call)
+
+    def _called(self, users: DataFrame, call: _ListCall) -> DataFrame:
+        """`_with_entries` for users who have been described."""
         if self.fits_broadcast:
             return users.withColumn("entries", call.against(self._only_block))
         users = store_users(users)

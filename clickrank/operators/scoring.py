@@ -105,6 +105,10 @@ class ClickModel:
         scored = self.grid.scores_at(self.stats.if_fitted(pairs))
         return scored.select(*pairs.columns, "score", *profile_columns)
 
+    def score_and_recommend(self, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """Per user, their distinct `pairs` with the logit as `score`, and their `ranked` items."""
+        return self.grid.scores_with_top_items(self.stats.if_fitted(pairs), k)
+
     def score_sends(self, log: SendLog) -> DataFrame:
         """Every valid send, repeats kept, with `logit` and `prob`."""
         return with_probability(for_each_send(log, self.score_pairs))

@@ -140,10 +140,9 @@ def headline_metrics(model: ClickModel | None, holdout: Holdout, k: int = LIST_L
         unknown = [f"double(NULL) AS {name}" for name in HEADLINE_METRICS]
         metrics = holdout.test.audience().selectExpr("count(*) AS users", *unknown)
     else:
-        pairs = _scored_pairs(model, holdout.test)
-        listed = model.recommend(pairs.groupBy("user_id").agg(*click_totals()), k)
-        auc = roc_auc(pairs).select("auc").scalar()
-        metrics = mean_metrics(judge_rankings(listed, k)).withColumn("auc", auc)
+        judged = _judged_users(model, holdout.test, k)
+        auc = roc_auc(judged.select(F.inline("pairs"))).select("auc").scalar()
+        metrics = mean_metrics(judged).withColumn("auc", auc)
     return metrics.selectExpr(f"{test.start}L AS history_rows", f"{len(test)}L AS test_rows", "*")
 
 
@@ -196,6 +195,17 @@ def _scored_pairs(model: ClickModel, test: SendLog) -> DataFrame:
     return materialize(model.score_pairs(test.counts(*PAIR)), "scores")
 
 
+def _judged_users(model: ClickModel, test: SendLog, k: int) -> DataFrame:
+    """Per test user, the `recall` and `ndcg` of their list, and their scored `pairs`."""
+    users = model.score_and_recommend(test.counts(*PAIR), k).selectExpr(
+        "ranked",
+        "aggregate(pairs.clicks, 0L, (so_far, n) -> so_far + n) AS clicks",
+        "filter(pairs, pair -> pair.clicks > 0).item_id AS clicked_items",
+        "arrays_zip(pairs.score, pairs.imps, pairs.clicks) AS pairs",
+    )
+    return materialize(judge_rankings(users, k).select("recall", "ndcg", "pairs"), "scores")
+
+
 def _with_rankings(users: DataFrame, rankings: DataFrame) -> DataFrame:
     return users.join(rankings, "user_id", "left")
 
