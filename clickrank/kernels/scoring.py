@@ -5,7 +5,7 @@
 with `cf_score = clicks @ similarity` and `svd_score = clicks @ factors @ factors.T`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,19 @@ class Step(NamedTuple):
         keys[self.clicked] = -np.inf
         return keys
 
+    def best_columns(self, k: int) -> np.ndarray:
+        """Each user's `k` best unclicked columns, filled up with -1.
+
+        `argmax` takes the first of equals: the smallest id.
+        """
+        keys = self.rank_keys()
+        rows, best = np.arange(len(keys)), np.empty((len(keys), k), dtype=np.int64)
+        for place in range(k):
+            columns = keys.argmax(axis=1)
+            best[:, place] = np.where(keys[rows, columns] > -np.inf, columns, -1)
+            keys[rows, columns] = -np.inf
+        return best
+
 
 def build_block(
     parts: dict[str, pa.Table], catalog_size: int, cf_weight: float, svd_weight: float
@@ -89,45 +102,42 @@ def factor_matrix(vectors: pa.Table | None, catalog_size: int) -> np.ndarray | N
 
 def score_steps(block: Block, users: pa.RecordBatch) -> Iterator[Step]:
     """Score the users a few at a time, so that the matrices stay in the processor's cache."""
-    clicks = sparse_rows(users["clicked"], "slot", "n")
-    traits = sparse_rows(users["traits"], "code", "value", block.trait_codes)
-    loadings = None if block.factors is None else block.factors[block.slots].T.copy()
-    for span in spans(users.num_rows, USERS_PER_STEP):
-        used, values = traits.compact(span)
-        score = values @ block.traits[used]
-        cf_score = svd_score = np.broadcast_to(0.0, score.shape)
-        slots, counts = clicks.compact(span)
-        if block.similarity is not None:
-            similarity, is_dense = block.similarity, isinstance(block.similarity, np.ndarray)
-            cf_score = counts @ similarity[slots] if is_dense else clicks.times(span, similarity)
-            score += block.cf_weight * cf_score
-        if loadings is not None:
-            svd_score = counts @ block.factors[slots] @ loadings
-            score += block.svd_weight * svd_score
-        rows, clicked_slots, _ = clicks.entries(span)
-        columns = block.column_of_slot[clicked_slots]
-        fields = dict(zip(SCORE_FIELDS, (score, cf_score, svd_score)))
-        yield Step(span, fields, (rows[columns >= 0], columns[columns >= 0]))
+    return (step for (step,) in _steps_of_each([block], users))
 
 
 def top_items(block: Block, users: pa.RecordBatch, k: int) -> pa.ListArray:
-    """Each user's `k` best unclicked items. `argmax` takes the first of equals: the smallest id."""
+    """Each user's `k` best unclicked items."""
     k = min(k, len(block.slots))
     best = np.zeros((users.num_rows, k), dtype=np.int64)
-    found = np.zeros(best.shape, dtype=bool)
     fields = {name: np.zeros(best.shape) for name in SCORE_FIELDS}
     for step in score_steps(block, users):
-        keys = step.rank_keys()
-        rows = np.arange(len(keys))
-        for place in range(k):
-            best[step.span, place] = columns = keys.argmax(axis=1)
-            found[step.span, place] = keys[rows, columns] > -np.inf
-            keys[rows, columns] = -np.inf
+        best[step.span] = columns = step.best_columns(k)
         for name, matrix in step.fields.items():
-            fields[name][step.span] = matrix[rows[:, None], best[step.span]]
-    starts = np.concatenate([[0], found.sum(axis=1).cumsum()])
-    scores = {name: values[found] for name, values in fields.items()}
-    return _lists(starts, {"item_id": block.item_ids.take(best[found]), **scores})
+            fields[name][step.span] = np.take_along_axis(matrix, columns, axis=1)
+    ids = _id_lists(block, best)
+    scores = {name: values[best >= 0] for name, values in fields.items()}
+    return _lists(ids.offsets.to_numpy(), {"item_id": ids.values, **scores})
+
+
+def side_by_side(blocks: Sequence[Block], users: pa.RecordBatch, k: int) -> pa.StructArray:
+    """Under block n, `scores_n` of each user's `targets`, and `items_n`, the ids of `top_items`.
+
+    Each block holds the whole catalog. All use the first one's similarities and factors.
+    """
+    best = np.zeros((len(blocks), users.num_rows, min(k, len(blocks[0].slots))), dtype=np.int64)
+    for steps in _steps_of_each(blocks, users):
+        best[:, steps[0].span] = [step.best_columns(best.shape[2]) for step in steps]
+    shared = scores_at(blocks[0], users)
+    score, cf_score, svd_score = (shared.values.field(name).to_numpy() for name in SCORE_FIELDS)
+    results = {}
+    for n, block in enumerate(blocks):
+        if n:
+            own = scores_at(block._replace(similarity=None, factors=None), users)
+            collaborative = block.cf_weight * cf_score + block.svd_weight * svd_score
+            score = own.values.field("score").to_numpy() + collaborative
+        results[f"scores_{n}"] = pa.ListArray.from_arrays(shared.offsets, score)
+        results[f"items_{n}"] = _id_lists(block, best[n])
+    return pa.StructArray.from_arrays(list(results.values()), names=list(results))
 
 
 def top_users(block: Block, users: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -215,6 +225,41 @@ def items_ahead(block: Block, users: pa.RecordBatch) -> pa.ListArray:
     return _lists(targets.starts, {"target": targets.places(), "ahead": np.concatenate(ahead)})
 
 
+def _steps_of_each(blocks: Sequence[Block], users: pa.RecordBatch) -> Iterator[list[Step]]:
+    """`score_steps` for blocks of the same items, all with the first one's collaborative scores."""
+    first, clicks = blocks[0], sparse_rows(users["clicked"], "slot", "n")
+    traits = [sparse_rows(users["traits"], "code", "value", own.trait_codes) for own in blocks]
+    loadings = None if first.factors is None else first.factors[first.slots].T.copy()
+    for span in spans(users.num_rows, USERS_PER_STEP):
+        cf_score = svd_score = np.broadcast_to(0.0, (span.stop - span.start, len(first.slots)))
+        if isinstance(first.similarity, np.ndarray):
+            cf_score = clicks.times_dense(span, first.similarity)
+        elif first.similarity is not None:
+            cf_score = clicks.times(span, first.similarity)
+        if loadings is not None:
+            slots, counts = clicks.compact(span)
+            svd_score = counts @ first.factors[slots] @ loadings
+        rows, clicked_slots, _ = clicks.entries(span)
+        columns = first.column_of_slot[clicked_slots]
+        clicked, steps = (rows[columns >= 0], columns[columns >= 0]), []
+        for block, own in zip(blocks, traits):
+            used, values = own.compact(span)
+            score = values @ block.traits[used]
+            if first.similarity is not None:
+                score += block.cf_weight * cf_score
+            if loadings is not None and block.svd_weight:
+                score += block.svd_weight * svd_score
+            steps.append(Step(span, dict(zip(SCORE_FIELDS, (score, cf_score, svd_score))), clicked))
+        yield steps
+
+
+def _id_lists(block: Block, columns: np.ndarray) -> pa.ListArray:
+    """Each row's columns, apart from -1, as a list of item ids."""
+    found = columns >= 0
+    starts = np.concatenate([[0], found.sum(axis=1).cumsum()])
+    return pa.ListArray.from_arrays(starts.astype(np.int32), block.item_ids.take(columns[found]))
+
+
 def _lists(starts: np.ndarray, fields: dict[str, np.ndarray | pa.Array]) -> pa.ListArray:
     entries = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     return pa.ListArray.from_arrays(starts.astype(np.int32), entries)

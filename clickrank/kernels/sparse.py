@@ -1,6 +1,7 @@
 """Arrow list columns read as sparse matrices."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ PRODUCTS_PER_STEP = 1 << 16
 # Adding a whole row beats scattering its non-zeros once one cell in this many is filled.
 CROWDED = 16
 DENSE_ROW_CELLS = 1 << 24
+# One product for several rows beats one for each once a column has this many entries on average.
+SHARED = 4
 
 
 class SparseRows(NamedTuple):
@@ -57,17 +60,22 @@ class SparseRows(NamedTuple):
             np.add.at(cells, places, self.values[entries] * factors)
         return cells
 
+    def times_dense(self, span: slice, matrix: np.ndarray) -> np.ndarray:
+        """`self[span] @ matrix`, row by row unless the rows have many columns in common."""
+        _, columns, values = self.entries(span)
+        if len(columns) > SHARED * len(np.unique(columns)):
+            used, dense = self.compact(span)
+            return dense @ matrix[used]
+        starts = self.starts[span.start : span.stop + 1]
+        return _weighted_sums(matrix, starts - starts[0], columns, values)
+
     def times(self, span: slice, matrix: "SparseMatrix") -> np.ndarray:
         """`self[span] @ matrix` as a dense matrix, at the cost of the non-zeros that meet."""
         owners, rows, values = self.entries(span)
         place_of_row, dense = matrix.crowded_rows()
         crowded = place_of_row[rows] >= 0
-        product = np.zeros((span.stop - span.start, matrix.width))
-        places, weights = place_of_row[rows[crowded]], values[crowded].astype(float)
-        starts = np.searchsorted(owners[crowded], np.arange(len(product) + 1)).tolist()
-        for own, start, stop in zip(product, starts, starts[1:]):
-            if start < stop:
-                np.dot(weights[start:stop], dense[places[start:stop]], out=own)
+        starts = np.searchsorted(owners[crowded], np.arange(span.stop - span.start + 1))
+        product = _weighted_sums(dense, starts, place_of_row[rows[crowded]], values[crowded])
         firsts, rows, values = owners[~crowded] * matrix.width, rows[~crowded], values[~crowded]
         for places, entries in matrix.rows.entries_of(rows):
             cells = firsts[places] + matrix.rows.columns[entries]
@@ -137,3 +145,14 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray,
 def spans(length: int, step: int) -> Iterator[slice]:
     """Consecutive slices of at most `step` that cover `range(length)`."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
+
+
+def _weighted_sums(
+    matrix: np.ndarray, starts: np.ndarray, rows: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each stretch between two `starts`, the weighted sum of those `rows` of the matrix."""
+    sums, weights = np.zeros((len(starts) - 1, matrix.shape[1])), weights.astype(float)
+    for own, (start, stop) in zip(sums, pairwise(starts.tolist())):
+        if start < stop:
+            np.dot(weights[start:stop], matrix.take(rows[start:stop], axis=0), out=own)
+    return sums

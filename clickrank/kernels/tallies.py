@@ -1,4 +1,4 @@
-"""Sums over the sends of each user, for rows that Spark has shuffled and sorted by user."""
+"""Sums over the sends of each user, for rows that Spark has shuffled and grouped by user."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -22,10 +22,16 @@ class Sums(NamedTuple):
     def of(cls, users: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> "Sums":
         """Add up the counts, leaving out those whose key is negative."""
         cells = users.astype(np.int64) << 32 | keys
-        order = np.argsort(cells)[np.count_nonzero(keys < 0) :]
-        starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-        sums = [np.add.reduceat(own.take(order, axis=1), starts, axis=1) for own in counts]
-        return cls(users[order[starts]], keys[order[starts]], *sums)
+        order = np.argsort(cells, kind="stable")[np.count_nonzero(keys < 0) :]
+        lasts = np.flatnonzero(np.diff(cells[order], append=-1))
+        running = [own.take(order, axis=1).cumsum(axis=1).take(lasts, axis=1) for own in counts]
+        rows = order[lasts]
+        return cls(users[rows], keys[rows], *[np.diff(own, prepend=0) for own in running])
+
+    def where(self, period: int, kept: np.ndarray) -> "Sums":
+        """One period's sums, as flat arrays, at the columns in which `kept` is not zero."""
+        at = np.flatnonzero(kept)
+        return Sums(self.users[at], self.keys[at], self.imps[period][at], self.clicks[period][at])
 
 
 def tally(
@@ -33,13 +39,19 @@ def tally(
     user_columns: Sequence[str],
     labels: Sequence[str],
     periods: Sequence[str],
+    sorted_by: str = "user_id",
 ) -> Iterator[pa.RecordBatch]:
     """A profile for each row without a `slot`, and rows with each item's share of those profiles.
 
     A row with a slot stands for `copies` sends, each of which counts as often in a period as that
-    period's column says.
+    period's column says. All rows of a user have one value of `sorted_by`, which others may share.
+    If there is a column `earlier`, the rows that fill it are profiles to add every period to.
     """
-    for rows in _whole_users(batches):
+    for rows in _whole_users(batches, sorted_by):
+        earlier = None
+        if "earlier" in rows.column_names:
+            is_new = rows["earlier"].is_null().to_numpy()
+            rows, earlier = rows.drop_columns("earlier").filter(is_new), rows.filter(~is_new)
         ids = pc.dictionary_encode(rows["user_id"].combine_chunks(), null_encoding="encode")
         owners, n_users = ids.indices.to_numpy(), len(ids.dictionary)
         is_user = rows["slot"].is_null().to_numpy()
@@ -63,36 +75,83 @@ def tally(
             terms = {"item_imps": imps, "item_clicks": clicks, "squared_norm": clicks**2.0}
             for name, values in terms.items():
                 items[f"{period}_{name}"] = _added(places, values * listed[pairs.users], len(slots))
+        if earlier is not None:
+            profiles = _merged(earlier, pa.table(profiles), user_columns, periods)
         parts = [pa.table(profiles), pa.table(items)]
         yield from pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()
 
 
 def _profile_fields(pairs: Sums, tastes: Sums, period: int, n_users: int) -> dict[str, pa.Array]:
-    def starts(users: np.ndarray) -> np.ndarray:
-        return np.searchsorted(users, np.arange(n_users + 1)).astype(np.int32)
-
-    imps, clicks = tastes.imps[period], tastes.clicks[period]
-    sent, clicked = np.flatnonzero(imps | clicks), np.flatnonzero(pairs.clicks[period])
-    counts = pa.StructArray.from_arrays([imps[sent], clicks[sent]], ["imps", "clicks"])
-    cells = [pairs.keys[clicked], pairs.clicks[period][clicked]]
-    cells = pa.StructArray.from_arrays(cells, ["slot", "n"])
+    sent, clicks = tastes.imps[period] | tastes.clicks[period], pairs.clicks[period]
     return {
         "user_imps": _added(pairs.users, pairs.imps[period], n_users),
-        "user_clicks": _added(pairs.users, pairs.clicks[period], n_users),
-        "user_tastes": pa.MapArray.from_arrays(
-            starts(tastes.users[sent]), tastes.keys[sent], counts
-        ),
-        "clicked": pa.ListArray.from_arrays(starts(pairs.users[clicked]), cells),
+        "user_clicks": _added(pairs.users, clicks, n_users),
+        "user_tastes": _taste_maps(tastes.where(period, sent), n_users),
+        "clicked": _click_rows(pairs.where(period, clicks), n_users),
     }
 
 
+def _merged(
+    earlier: pa.Table, later: pa.Table, user_columns: Sequence[str], periods: Sequence[str]
+) -> dict[str, pa.Array]:
+    """The `earlier` profiles plus those of each period in `later`. Either may lack a user."""
+    sides = {"old": earlier.select([*user_columns, "earlier"]).flatten(), "new": later}
+    ids = [pa.table({"id": own["user_id"], at: np.arange(len(own))}) for at, own in sides.items()]
+    places = ids[0].join(ids[1], "id", join_type="full outer", use_threads=False)
+    old, new = (own.take(places[at]) for at, own in sides.items())
+    is_listed = places["new"].is_valid()
+    merged = {name: pc.if_else(is_listed, new[name], old[name]) for name in user_columns}
+    for period in periods:
+        fields = _merged_fields(old, new, period)
+        merged |= {f"{period}_{name}": values for name, values in fields.items()}
+    return merged
+
+
+def _merged_fields(old: pa.Table, new: pa.Table, period: str) -> dict[str, pa.Array]:
+    def both(name: str) -> list[pa.Array]:
+        return [own.combine_chunks() for own in (old[f"earlier.{name}"], new[f"{period}_{name}"])]
+
+    former, change = both("clicked")
+    tastes, cells = _entry_sums(both("user_tastes")), _entry_sums([former, change])
+    unchanged = pa.array(np.diff(change.offsets) == 0)
+    return {
+        "user_imps": pc.add(*[own.fill_null(0) for own in both("user_imps")]),
+        "user_clicks": pc.add(*[own.fill_null(0) for own in both("user_clicks")]),
+        "user_tastes": _taste_maps(tastes.where(0, tastes.imps[0] > 0), len(new)),
+        "clicked": _click_rows(cells.where(0, cells.clicks[0] > 0), len(new)),
+        "former_clicked": pa.ListArray.from_arrays(former.offsets, former.values, mask=unchanged),
+    }
+
+
+def _entry_sums(sides: Sequence[pa.ListArray]) -> Sums:
+    """Add up columns of tastes, or of clicked items, whose `n` then serves as both counts."""
+    users = [np.repeat(np.arange(len(own)), np.diff(own.offsets)) for own in sides]
+    entries = [pa.Table.from_struct_array(own.values).flatten().columns for own in sides]
+    keys, *counts = (np.concatenate([own.to_numpy() for own in field]) for field in zip(*entries))
+    return Sums.of(np.concatenate(users), keys, counts[0][None], counts[-1][None])
+
+
+def _taste_maps(sums: Sums, n_users: int) -> pa.MapArray:
+    counts = pa.StructArray.from_arrays([sums.imps, sums.clicks], ["imps", "clicks"])
+    return pa.MapArray.from_arrays(_starts(sums.users, n_users), sums.keys, counts)
+
+
+def _click_rows(sums: Sums, n_users: int) -> pa.ListArray:
+    cells = pa.StructArray.from_arrays([sums.keys, sums.clicks], ["slot", "n"])
+    return pa.ListArray.from_arrays(_starts(sums.users, n_users), cells)
+
+
+def _starts(users: np.ndarray, n_users: int) -> np.ndarray:
+    return np.searchsorted(users, np.arange(n_users + 1)).astype(np.int32)
+
+
 def _added(places: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
     sums = np.zeros(size, values.dtype)
     np.add.at(sums, places, values)
     return pa.array(sums)
 
 
-def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_users(batches: Iterable[pa.RecordBatch], sorted_by: str) -> Iterator[pa.Table]:
     """The rows in steps that never end within a user."""
     held, fresh = [], 0
     for batch in batches:
@@ -100,7 +159,7 @@ def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         fresh += len(batch)
         if fresh >= ROWS_PER_STEP:
             rows = pa.Table.from_batches(held)
-            ids = rows["user_id"]
+            ids = rows[sorted_by]
             cut = len(rows) - pc.sum(pc.equal(ids, ids[-1]), min_count=0).as_py()
             held, fresh = rows.slice(cut).to_batches(), 0
             if cut:

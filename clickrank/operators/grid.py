@@ -123,6 +123,27 @@ class ScoreGrid:
         )
         return self._called(users, _top_items(k)).selectExpr("user_id", "entries ranked", "pairs")
 
+    def side_by_side(self, rivals: Sequence["ScoreGrid"], pairs: DataFrame, k: int) -> DataFrame:
+        """`scores_with_top_items` for this grid, number 0, and its `rivals`, all from one look-up.
+
+        Rivals bring only their item traits and weights, so users are described once and their
+        clicks multiplied once. The grid must fit a broadcast and have no shortlist. Gives user_id,
+        `pairs`, and for each grid n the pairs' `scores_n` and `items_n`, the ids of the `k` best.
+        """
+        grids = [self, *[replace(rival, similarity=None, factors=None) for rival in rivals]]
+        matrices, kernel = [grid._only_block for grid in grids], partial(scoring.side_by_side, k=k)
+        fields = map("scores_{0} array<double>, items_{0} array<string>".format, range(len(grids)))
+
+        @F.arrow_udf(", ".join(fields))
+        def score_users(rows: pa.Array) -> pa.Array:
+            sides = [Block(*own.value) for own in matrices]
+            return kernel(sides, pa.RecordBatch.from_struct_array(rows))
+
+        users = self._described(self._with_targets(pairs, "item_id"))
+        results = score_users.asNondeterministic()(F.struct(*_SCORES_AT.inputs()))
+        scored = users.withColumn("results", results)
+        return scored.selectExpr("user_id", "targets AS pairs", "results.*")
+
     def ranks_at(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with their `rank` in the user's whole ranking; null if clicked."""
         pairs, known = pairs.select(*PAIR), ["slot"]
@@ -163,9 +184,9 @@ class ScoreGrid:
     def _described(self, users: DataFrame) -> DataFrame:
         return _with_traits(self.describe_users(users))
 
-    def _with_targets(self, pairs: DataFrame) -> DataFrame:
+    def _with_targets(self, pairs: DataFrame, *ids: str) -> DataFrame:
         """Gather each user's pairs, at most one per item, as `targets`."""
-        target = F.struct("slot", *pairs.drop(*PAIR).columns)
+        target = F.struct("slot", *ids, *pairs.drop(*PAIR).columns)
         per_user = self.catalog.with_slots(pairs).groupBy("user_id")
         return per_user.agg(F.collect_set(target).alias("targets"))
 

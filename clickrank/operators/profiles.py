@@ -41,7 +41,7 @@ class Profiles(NamedTuple):
 
 
 def build_profiles(
-    log: SendLog, catalog: Catalog, periods: Mapping[str, Column]
+    log: SendLog, catalog: Catalog, periods: Mapping[str, Column], earlier: DataFrame | None = None
 ) -> dict[str, Profiles]:
     """A stored profile of every registered user for each period, all from one pass over the log.
 
@@ -51,19 +51,31 @@ def build_profiles(
     * `user_imps` and `user_clicks`;
     * `user_tastes`, a map from the code of each label sent to its `imps` and `clicks`;
     * `clicked`, an array of (slot, n), which is the user's row of the click matrix.
+
+    Any `earlier` profiles join the same shuffle and are added to those of every period. A user may
+    be on just one side, and keeps the log's attributes if on both. Entries that fall to zero go.
+    If a period changes a click count, `former_clicked` holds the user's earlier row of the click
+    matrix; otherwise it is null.
     """
 
     def declared(fields: dict[str, str]) -> str:
         return ", ".join(f"{period}_{name} {fields[name]}" for period in periods for name in fields)
 
-    users = log.users.select(*USER_COLUMNS)
-    sums = StructType.fromDDL(f"{declared(USER_FIELDS)}, slot int, {declared(ITEM_FIELDS)}")
+    users, user_fields = log.users.select(*USER_COLUMNS), USER_FIELDS
+    parts = users.unionByName(_coded_sends(log, catalog, periods), allowMissingColumns=True)
+    if earlier is not None:
+        known = earlier.select(*USER_COLUMNS, F.struct(*USER_FIELDS).alias("earlier"))
+        parts = parts.unionByName(known, allowMissingColumns=True)
+        user_fields = USER_FIELDS | {"former_clicked": USER_FIELDS["clicked"]}
+    sums = StructType.fromDDL(f"{declared(user_fields)}, slot int, {declared(ITEM_FIELDS)}")
+    schema = StructType([*users.schema, *sums]).toNullable()
     summed = partial(tally, user_columns=USER_COLUMNS, labels=LABEL_CODES, periods=list(periods))
     rows = (
-        users.unionByName(_coded_sends(log, catalog, periods), allowMissingColumns=True)
-        .repartition("user_id")
-        .sortWithinPartitions("user_id")
-        .mapInArrow(lambda rows: summed(rows), StructType([*users.schema, *sums]).toNullable())
+        parts.repartition("user_id")
+        # Numbers sort faster than texts, and `tally` tells the users of one hash apart.
+        .withColumn("user_hash", F.shiftrightunsigned(F.hash("user_id"), 1))
+        .sortWithinPartitions("user_hash")
+        .mapInArrow(lambda rows: summed(rows, sorted_by="user_hash"), schema)
     )
     stored = store(rows, "profiles")
 
@@ -73,41 +85,13 @@ def build_profiles(
 
         shares = stored.where("slot IS NOT NULL").selectExpr("slot", *own(ITEM_FIELDS))
         return Profiles(
-            stored.where("slot IS NULL").selectExpr(*USER_COLUMNS, *own(USER_FIELDS)),
+            stored.where("slot IS NULL").selectExpr(*USER_COLUMNS, *own(user_fields)),
             shares.groupBy("slot").agg(*map(total, ITEM_FIELDS)),
         )
 
     return {period: of_period(period) for period in periods}
 
 
-def merge_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The profiles of two slices of a log together. A user may be in just one.
-
-    Negative counts of the later profile withdraw sends, and entries that fall to zero go. A user
-    keeps the attributes of the later profile. If that changes a click count, `former_clicked` holds
-    the user's earlier row of the click matrix; otherwise it is null.
-    """
-
-    def added(a: str, b: str) -> str:
-        return f"nvl({a}, 0L) + nvl({b}, 0L)"
-
-    counts = f"struct({added('a.imps', 'b.imps')} imps, {added('a.clicks', 'b.clicks')} clicks)"
-    tastes = f"map_zip_with(old.user_tastes, new.user_tastes, (code, a, b) -> {counts})"
-    rows = "map_from_entries(old.clicked), map_from_entries(new.clicked)"
-    cells = f"map_values(map_zip_with({rows}, (s, a, b) -> struct(s slot, {added('a', 'b')} n)))"
-    tastes = f"map_filter({tastes}, (code, counts) -> counts.imps > 0)"
-    cells = f"filter({cells}, cell -> cell.n > 0)"
-    both = earlier.alias("old").join(later.alias("new"), "user_id", "full")
-    return both.selectExpr(
-        "user_id",
-        *[f"nvl2(new.user_imps, new.{name}, old.{name}) AS {name}" for name in USER_ATTRIBUTES],
-        *[f"{added(f'old.{n}', f'new.{n}')} AS {n}" for n in ("user_imps", "user_clicks")],
-        f"coalesce({tastes}, old.user_tastes, new.user_tastes) AS user_tastes",
-        f"coalesce({cells}, old.clicked, new.clicked) AS clicked",
-        "if(size(new.clicked) > 0, coalesce(old.clicked, array()), NULL) AS former_clicked",
-    )
-
-
 def renumbered(profiles: DataFrame, slots: DataFrame, codes: DataFrame) -> DataFrame:
     """The profiles with each `slot` and `code` replaced by its `moved` number."""
     cells = join_small(profiles.select("user_id", F.inline("clicked")), slots, "slot", "inner")

@@ -16,13 +16,7 @@ from clickrank.operators.encoding import Catalog
 from clickrank.operators.joins import join_small
 from clickrank.operators.log import SendLog
 from clickrank.operators.matrix import ClickMatrix
-from clickrank.operators.profiles import (
-    LABEL_CODES,
-    Profiles,
-    build_profiles,
-    merge_profiles,
-    renumbered,
-)
+from clickrank.operators.profiles import LABEL_CODES, Profiles, build_profiles, renumbered
 from clickrank.operators.rates import overall_rate
 from clickrank.operators.similarity import cosine_similarity, revised_similarity
 from clickrank.operators.statistics import Statistics, age_tastes
@@ -50,9 +44,9 @@ def revise_periods(
     A change is 1 for a row that joins the history, -1 for a row of the history that leaves it, and
     0 for any other.
     """
-    differences = build_profiles(log, stats.catalog, changes)
-    steps = [partial(_revised, stats, difference) for difference in differences.values()]
-    return dict(zip(differences, run_together(log.spark, *steps)))
+    periods = build_profiles(log, stats.catalog, changes, earlier=stats.profiles)
+    steps = [partial(_revised, stats, period) for period in periods.values()]
+    return dict(zip(periods, run_together(log.spark, *steps)))
 
 
 def altered_items(catalog: Catalog, items: DataFrame) -> DataFrame:
@@ -101,10 +95,9 @@ def with_items(stats: Statistics, items: DataFrame) -> Statistics:
     )
 
 
-def _revised(stats: Statistics, difference: Profiles) -> Statistics:
-    catalog = stats.catalog
-    merged = materialize(merge_profiles(stats.profiles, difference.users), "profiles")
-    counts = catalog.items.select("slot", *ITEM_COUNTS).union(difference.items.drop("squared_norm"))
+def _revised(stats: Statistics, period: Profiles) -> Statistics:
+    catalog, merged = stats.catalog, period.users
+    counts = catalog.items.select("slot", *ITEM_COUNTS).union(period.items.drop("squared_norm"))
     counts = counts.groupBy("slot").agg(*map(total, ITEM_COUNTS))
     items, ages, similarity = run_together(
         merged.sparkSession,

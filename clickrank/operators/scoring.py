@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from clickrank.operators.weights import Weights
 from clickrank.schemas import FACETS, INTERCEPT, ITEM_ATTRIBUTES, USER_ATTRIBUTES
 
 # Trait codes: two that carry each side's own terms, and two for every label code.
-USER_TERMS, ITEM_TERMS = -1, -2
+# Models that are scored side by side carry their user terms under the codes from USER_TERMS down.
+ITEM_TERMS, USER_TERMS = -1, -2
 AGE_LEAN, USER_LEAN = "2 * {}", "2 * {} + 1"
 
 
@@ -109,6 +110,18 @@ class ClickModel:
         """Per user, their distinct `pairs` with the logit as `score`, and their `ranked` items."""
         return self.grid.scores_with_top_items(self.stats.if_fitted(pairs), k)
 
+    def side_by_side(
+        self, rivals: Sequence[Weights], pairs: DataFrame, k: int = LIST_LENGTH
+    ) -> DataFrame:
+        """`ScoreGrid.side_by_side` for this model and for other weights on its statistics."""
+        others = [ClickModel(self.stats, weights) for weights in rivals]
+        grids = [
+            replace(other.grid, described_items=other._items_with_traits(USER_TERMS - n))
+            for n, other in enumerate(others, 1)
+        ]
+        shared = replace(self.grid, describe_users=partial(self._with_user_traits, others=others))
+        return shared.side_by_side(grids, self.stats.if_fitted(pairs), k)
+
     def score_sends(self, log: SendLog) -> DataFrame:
         """Every valid send, repeats kept, with `logit` and `prob`."""
         return with_probability(for_each_send(log, self.score_pairs))
@@ -136,9 +149,9 @@ class ClickModel:
             F.when(F.col("candidates") > 0, F.col("max_prob")).alias("max_prob"),
         )
 
-    def _items_with_traits(self) -> DataFrame:
+    def _items_with_traits(self, user_terms: int = USER_TERMS) -> DataFrame:
         weights = self.weights
-        traits = [trait(USER_TERMS, 1), trait(ITEM_TERMS, self._own_terms("item", ITEM_ATTRIBUTES))]
+        traits = [trait(user_terms, 1), trait(ITEM_TERMS, self._own_terms("item", ITEM_ATTRIBUTES))]
         for facet in FACETS:
             own, age = weights[facet.user_feature], weights[facet.age_feature]
             traits.append(trait(AGE_LEAN.format(facet.code), sql_double(own + age)))
@@ -148,13 +161,12 @@ class ClickModel:
             "*", f"filter(array({', '.join(traits)}), t -> t.code IS NOT NULL) AS traits"
         )
 
-    def _with_user_traits(self, users: DataFrame) -> DataFrame:
+    def _with_user_traits(self, users: DataFrame, others: Sequence["ClickModel"] = ()) -> DataFrame:
         """A taste is the global rate, plus the age group's lean from it, plus the user's from that.
 
         The global rate is among the user's own terms, so an unseen label needs no trait.
         """
-        weights, prior = self.weights, sql_double(self.stats.global_ctr)
-        rate = self.stats.rate_sql("t.value.")
+        prior, rate = sql_double(self.stats.global_ctr), self.stats.rate_sql("t.value.")
         age_lean = trait(AGE_LEAN.format("t.key"), f"{rate} - {prior}")
         user_lean = trait(USER_LEAN.format("t.key"), f"{rate} - nvl(age_rates[t.key], {prior})")
         ages = self.stats.ages.selectExpr(
@@ -162,20 +174,29 @@ class ClickModel:
             f"transform_values(age_tastes, (code, n) -> {self.stats.rate_sql('n.')}) AS age_rates",
             f"transform(map_entries(age_tastes), t -> {age_lean}) AS age_leans",
         )
-        taste_weight = sum(weights[f.user_feature] + weights[f.age_feature] for f in FACETS)
-        own_terms = (
-            f"{sql_double(weights[INTERCEPT])} + {sql_double(taste_weight)} * {prior}"
-            f" + {self._own_terms('user', USER_ATTRIBUTES)}"
-        )
+        profiled = replace(self.stats, ages=ages).with_profiles(users)
+        weighted, own_terms = profiled, []
+        for n, model in enumerate([self, *others]):
+            weighted = model._with_user_terms(weighted, f"user_terms_{n}")
+            own_terms.append(trait(USER_TERMS - n, f"user_terms_{n}"))
         traits = f"""concat(
-            array({trait(USER_TERMS, own_terms)}, {trait(ITEM_TERMS, 1)}),
+            array({", ".join(own_terms)}, {trait(ITEM_TERMS, 1)}),
             coalesce(age_leans, array()),
             coalesce(transform(map_entries(user_tastes), t -> {user_lean}), array())
         )"""
-        profiled = replace(self.stats, ages=ages).with_profiles(users)
-        weighted = weights.attach(profiled, *USER_ATTRIBUTES)
         return weighted.selectExpr(*profiled.columns, f"{traits} AS traits")
 
+    def _with_user_terms(self, profiled: DataFrame, name: str) -> DataFrame:
+        """Add `name`, the part of the logit that is the same for all of a user's items."""
+        weights, prior = self.weights, sql_double(self.stats.global_ctr)
+        taste_weight = sum(weights[f.user_feature] + weights[f.age_feature] for f in FACETS)
+        terms = (
+            f"{sql_double(weights[INTERCEPT])} + {sql_double(taste_weight)} * {prior}"
+            f" + {self._own_terms('user', USER_ATTRIBUTES)}"
+        )
+        weighted = weights.attach(profiled, *USER_ATTRIBUTES)
+        return weighted.selectExpr(*profiled.columns, f"{terms} AS {name}")
+
     def _own_terms(self, side: str, attributes: Sequence[str]) -> str:
         """SQL for the terms of the logit that depend on the "user" alone or the "item" alone."""
         rate = f"{sql_double(self.weights[f'{side}_ctr'])} * {self.stats.rate_sql(f'{side}_')}"

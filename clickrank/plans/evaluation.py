@@ -19,6 +19,7 @@ from clickrank.operators.encoding import Catalog
 from clickrank.operators.log import SendLog
 from clickrank.operators.metrics import (
     click_totals,
+    judge_lists,
     judge_rankings,
     mean_metrics,
     mean_metrics_by_segment,
@@ -34,6 +35,10 @@ from clickrank.sources.scratch import materialize
 
 METRICS_SCHEMA = "strategy string, metric string, value double, users bigint"
 HEADLINE_METRICS = ("recall", "ndcg", "auc")
+CLICKS_OF_PAIRS = (
+    "aggregate(pairs.clicks, 0L, (so_far, n) -> so_far + n) AS clicks",
+    "filter(pairs, pair -> pair.clicks > 0).item_id AS clicked_items",
+)
 CONTENDERS = (
     ("catalog", "hybrid"),
     ("catalog", "popularity"),
@@ -135,15 +140,26 @@ def headline_metrics(model: ClickModel | None, holdout: Holdout, k: int = LIST_L
 
     The three metrics are null without a model or a history.
     """
+    return headline_metrics_of_each([model], holdout, k)[0]
+
+
+def headline_metrics_of_each(
+    models: Sequence[ClickModel | None], holdout: Holdout, k: int = LIST_LENGTH
+) -> list[DataFrame]:
+    """Each model's `headline_metrics`. Those that share their statistics are judged in one pass."""
     test = holdout.splits.positions["test"]
-    if model is None or not test.start:
-        unknown = [f"double(NULL) AS {name}" for name in HEADLINE_METRICS]
-        metrics = holdout.test.audience().selectExpr("count(*) AS users", *unknown)
-    else:
-        judged = _judged_users(model, holdout.test, k)
-        auc = roc_auc(judged.select(F.inline("pairs"))).select("auc").scalar()
-        metrics = mean_metrics(judged).withColumn("auc", auc)
-    return metrics.selectExpr(f"{test.start}L AS history_rows", f"{len(test)}L AS test_rows", "*")
+    usable = {n: model for n, model in enumerate(models) if model is not None and test.start}
+    judged = dict(zip(usable, _judged_by_each(list(usable.values()), holdout.test, k)))
+
+    def metrics(n: int) -> DataFrame:
+        if n not in judged:
+            unknown = [f"double(NULL) AS {name}" for name in HEADLINE_METRICS]
+            return holdout.test.audience().selectExpr("count(*) AS users", *unknown)
+        auc = roc_auc(judged[n].select(F.inline("pairs"))).select("auc").scalar()
+        return mean_metrics(judged[n]).withColumn("auc", auc)
+
+    sizes = f"{test.start}L AS history_rows", f"{len(test)}L AS test_rows"
+    return [metrics(n).selectExpr(*sizes, "*") for n in range(len(models))]
 
 
 def rolling_backtest(
@@ -195,13 +211,29 @@ def _scored_pairs(model: ClickModel, test: SendLog) -> DataFrame:
     return materialize(model.score_pairs(test.counts(*PAIR)), "scores")
 
 
+def _judged_by_each(models: Sequence[ClickModel], test: SendLog, k: int) -> list[DataFrame]:
+    """Each model's `_judged_users`: side by side if one broadcast of the items serves them all."""
+    if not models or not all(m.stats is models[0].stats and m.grid.fits_broadcast for m in models):
+        return run_together(test.spark, *[partial(_judged_users, m, test, k) for m in models])
+    users = models[0].side_by_side([m.weights for m in models[1:]], test.counts(*PAIR), k)
+    users, numbers = users.selectExpr("*", *CLICKS_OF_PAIRS), range(len(models))
+    for n in numbers:
+        users = judge_lists(users.withColumn("items", F.col(f"items_{n}")), k)
+        users = users.withColumnsRenamed({"recall": f"recall_{n}", "ndcg": f"ndcg_{n}"})
+    results = [f"{name}_{n}" for n in numbers for name in ("recall", "ndcg", "scores")]
+    stored = materialize(users.select("pairs.imps", "pairs.clicks", *results), "scores")
+    return [
+        stored.withColumnRenamed(f"scores_{n}", "score").selectExpr(
+            f"recall_{n} AS recall", f"ndcg_{n} AS ndcg", "arrays_zip(score, imps, clicks) AS pairs"
+        )
+        for n in numbers
+    ]
+
+
 def _judged_users(model: ClickModel, test: SendLog, k: int) -> DataFrame:
     """Per test user, the `recall` and `ndcg` of their list, and their scored `pairs`."""
     users = model.score_and_recommend(test.counts(*PAIR), k).selectExpr(
-        "ranked",
-        "aggregate(pairs.clicks, 0L, (so_far, n) -> so_far + n) AS clicks",
-        "filter(pairs, pair -> pair.clicks > 0).item_id AS clicked_items",
-        "arrays_zip(pairs.score, pairs.imps, pairs.clicks) AS pairs",
+        "ranked", *CLICKS_OF_PAIRS, "arrays_zip(pairs.score, pairs.imps, pairs.clicks) AS pairs"
     )
     return materialize(judge_rankings(users, k).select("recall", "ndcg", "pairs"), "scores")
 

@@ -9,7 +9,7 @@ from clickrank.config import DEFAULTS, ModelConfig
 from clickrank.operators.log import SendLog
 from clickrank.operators.scoring import ClickModel
 from clickrank.operators.weights import Weights
-from clickrank.plans.evaluation import headline_metrics
+from clickrank.plans.evaluation import headline_metrics_of_each
 from clickrank.plans.ingestion import ingest_lines
 from clickrank.plans.refitting import refit_fold
 from clickrank.plans.training import Fold, Holdout, fit_folds, train
@@ -75,11 +75,8 @@ def _promote(holdout: Holdout, fold: Fold, serving: Weights, model_folder: str)
     stats = retrained.stats if retrained else fold.history
     current = ClickModel.of(stats, serving, holdout.config.svd_rank)
     models = {"retrained": retrained, "current": current}
-
-    def judged(name: str) -> DataFrame:
-        return headline_metrics(models[name], holdout).select(F.lit(name).alias("model"), "*")
-
-    new, old = run_together(spark, lambda: judged("retrained"), lambda: judged("current"))
+    metrics = headline_metrics_of_each(list(models.values()), holdout)
+    new, old = (row.select(F.lit(name).alias("model"), "*") for name, row in zip(models, metrics))
     comparison = materialize(new.union(old), "comparison")
     recall = dict(comparison.select("model", "recall").collect())
     better = None not in recall.values() and recall["retrained"] > recall["current"]

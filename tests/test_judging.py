@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.operators.ranking import by_rank
+from clickrank.operators.scoring import ClickModel
 from clickrank.operators.statistics import Statistics
 from clickrank.plans import evaluation
-from clickrank.plans.training import Holdout
+from clickrank.plans.retraining import promote_better
+from clickrank.plans.training import Holdout, train
 from clickrank.schemas import PAIR
 from tests.comparison import assert_rows
 
@@ -36,3 +38,28 @@ def test_headline_metrics_look_up_each_profile_once(odd, holdout, monkeypatch):
     expected = apart["catalog", "recall"], apart["catalog", "ndcg"], apart["impressions", "auc"]
     assert_rows(metrics, [expected])
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("k", [3, 1000])
+def test_models_side_by_side_score_and_rank_as_they_do_alone(odd, holdout, k):
+    trained, pairs = train(holdout), holdout.test.counts(*PAIR)
+    models = [ClickModel(trained.stats, odd.weights()), trained]
+    together = models[0].side_by_side([trained.weights], pairs, k)
+    for n, model in enumerate(models):
+        scores = together.selectExpr("user_id", f"inline(arrays_zip(pairs.item_id, scores_{n}))")
+        assert_rows(scores, model.score_pairs(pairs).select(*PAIR, "score"))
+        alone = model.recommend(holdout.test.audience(), k).select("user_id", "ranked.item_id")
+        assert dict(together.select("user_id", f"items_{n}").collect()) == dict(alone.collect())
+
+
+def test_a_promotion_gathers_the_test_users_once_for_both_models(odd, tmp_path, monkeypatch):
+    looked_up, join = [], Statistics.with_profiles
+
+    def recording(stats, rows):
+        looked_up.append(id(stats.profiles))
+        return join(stats, rows)
+
+    monkeypatch.setattr(Statistics, "with_profiles", recording)
+    comparison = promote_better(odd.log(), odd.weights(), str(tmp_path))
+    assert comparison.dropna().count() == 2
+    assert len(looked_up) == len(set(looked_up)) == 2

@@ -169,3 +169,13 @@ def test_kernels_load_where_the_package_is_missing():
     task = cloudpickle.dumps((blocks.BlockReader, scoring.top_items, gram.partial_gram))
     load = "import pickle, sys; sys.modules['clickrank'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
+@pytest.mark.parametrize("density", [0, 0.02, 0.9])
+def test_sparse_rows_times_a_dense_matrix_at_any_density(density):
+    draws = np.random.default_rng(0)
+    counts = draws.integers(1, 5, (40, 60)) * (draws.random((40, 60)) < density)
+    rows, columns = np.nonzero(counts)
+    own = sparse.SparseRows(np.searchsorted(rows, np.arange(41)), columns, counts[rows, columns])
+    matrix, span = draws.random((60, 50)), slice(5, 35)
+    np.testing.assert_allclose(own.times_dense(span, matrix), counts[span] @ matrix, 1e-12)

@@ -1,6 +1,7 @@
 """Profiles against plain counting, and the work that they take."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from clickrank.config import Limit
 from clickrank.kernels import tallies
-from clickrank.operators import profiles
+from clickrank.operators import profiles, revision
 from clickrank.operators.encoding import Catalog
 from clickrank.operators.joins import hot_keys, with_hot_rows_counted
+from clickrank.operators.log import SendLog
+from clickrank.operators.statistics import fit_statistics
+from clickrank.schemas import ITEMS, SENDS, USERS
 from tests.comparison import assert_rows
+from tests.datasets import START, frame
 from tests.test_queries_match_sql import check
 
 
@@ -68,3 +73,55 @@ def test_hot_users_change_no_statistic(spark, odd, odd_dir, override):
     override(Limit.TASK_ROWS, 40)
     assert odd.log().hot_users is not None
     check(spark, "fit_stats", odd_dir)
+
+
+def test_users_of_one_hash_keep_their_own_sums(monkeypatch):
+    monkeypatch.setattr(tallies, "ROWS_PER_STEP", 1)
+    rows = [(1, "a", 0), (1, "b", None), (1, "a", 1), (1, "b", 0), (1, "a", None), (2, "c", None)]
+    ones = dict.fromkeys(["code", "clicked", "copies", "p"], [1] * len(rows))
+    table = pa.table(dict(zip(["hash", "user_id", "slot"], zip(*rows))) | ones)
+    found = tallies.tally(table.to_batches(1), ["user_id"], ["code"], ["p"], sorted_by="hash")
+    found = [row for row in pa.Table.from_batches(found).to_pylist() if row["slot"] is None]
+    assert [(row["user_id"], row["p_user_imps"]) for row in found] == [("b", 1), ("a", 2), ("c", 0)]
+
+
+def test_revising_several_periods_reads_the_earlier_profiles_once(spark, odd):
+    log, rows_read = odd.log(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    stats = fit_statistics(log, Catalog.of(log.items)).rates_only()
+    watched = replace(stats, profiles=stats.profiles.mapInArrow(counted, stats.profiles.schema))
+    revised = revision.revise_periods(watched, log, {"same": F.lit(0), "double": F.lit(1)})
+    assert rows_read.value == stats.profiles.count()
+    doubled = stats.user_counts.selectExpr("user_id", "2 * imps", "2 * clicks")
+    assert_rows(revised["same"].user_counts, stats.user_counts)
+    assert_rows(revised["double"].user_counts, doubled)
+
+
+@pytest.mark.parametrize("one_task", [True, False])
+def test_earlier_profiles_are_added_for_users_on_either_side(spark, override, one_task):
+    override("spark.sql.adaptive.coalescePartitions.enabled", one_task)
+    items = frame(spark, ITEMS, [("x", "Toys", None), ("y", "Yard", None)])
+    catalog = Catalog.of(items)
+
+    def log_of(age, user_ids, *sends):
+        users = frame(spark, USERS, [(user, age) for user in user_ids])
+        return SendLog(frame(spark, SENDS, [(*send, START) for send in sends]), users, items)
+
+    old = log_of("old", ["both", "idle", "left"], ("both", "x", 1), ("left", "x", 1))
+    new = log_of("new", ["both", "idle", "came", None], *[(u, "y", 1) for u in ("came", "left")])
+    new = new.with_rows(new.rows.union(frame(spark, SENDS, [("both", "x", 1, START)])))
+    earlier = profiles.build_profiles(old, catalog, {"p": F.lit(True)})["p"].users
+    change = F.expr("if(item_id = 'x', -1, 1)")
+    merged = profiles.build_profiles(new, catalog, {"p": change}, earlier)["p"].users
+    assert [tuple(row) for row in merged.orderBy("user_id").collect()] == [
+        (None, "new", 0, 0, {}, [], None),
+        ("both", "new", 0, 0, {}, [], [(0, 1)]),
+        ("came", "new", 1, 1, {1: (1, 1)}, [(1, 1)], []),
+        ("idle", "new", 0, 0, {}, [], None),
+        ("left", "old", 1, 1, {0: (1, 1)}, [(0, 1)], None),
+    ]
