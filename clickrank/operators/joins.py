@@ -114,14 +114,20 @@ def _salted(
     return salted, copies
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Hashes of the keys with too many rows for one task, and the number of tasks each needs."""
+def hot_keys(
+    facts: DataFrame,
+    keys: Sequence[str],
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame | None:
+    """Hashes of the keys with too many rows for one task, and the number of tasks each needs.
+
+    If the keys have yet to be read from each row, pass `parse`, which only the sample goes through.
+    """
     spark = facts.sparkSession
     task_rows = Limit.TASK_ROWS.of(spark)
     samples_per_task = min(SAMPLES_PER_TASK, task_rows)
     found = (
-        facts.select(*keys)
-        .sample(samples_per_task / task_rows, seed=0)
+        parse(facts.sample(samples_per_task / task_rows, seed=0))
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("samples"))
         .where(F.col("samples") > samples_per_task)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.csv_lines import FIELD_COUNT, parse_time, split_fields
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import hot_keys, lookup
 from clickrank.operators.validation import with_known_ids
 from clickrank.schemas import SEND_COLUMNS
 
@@ -60,7 +60,7 @@ def classify_lines(lines: DataFrame, users: DataFrame, items: DataFrame) -> Data
         .otherwise("accepted")
     )
     return (
-        with_known_ids(parsed, users, items)
+        with_known_ids(parsed, users, items, lambda: hot_keys(lines, ["user_id"], parse_lines))
         .withColumns({"outcome": outcome, "reason": F.coalesce("reason", unknown)})
         .select(*parsed.columns, "outcome")
     )

@@ -1,5 +1,7 @@
 """The rules that inputs must meet before training."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,18 @@ LOG_RULES = {
 }
 
 
-def with_known_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def with_known_ids(
+    rows: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    hot_users: Callable[[], DataFrame | None] | None = None,
+) -> DataFrame:
     """Add `known_user` and `known_item`: whether each id is in its table, byte for byte."""
     item_ids = items.selectExpr("item_id", "true AS known_item").distinct()
     users = narrowed(users, rows, ["user_id"])
     user_ids = users.selectExpr("user_id", "true AS known_user").distinct()
-    flagged = lookup(join_small(rows, item_ids, "item_id", "left"), user_ids, ["user_id"], "left")
+    flagged = join_small(rows, item_ids, "item_id", "left")
+    flagged = lookup(flagged, user_ids, ["user_id"], "left", hot_users)
     return flagged.fillna(False, ["known_user", "known_item"])
 
 
@@ -32,7 +40,8 @@ def with_broken_rules(log: SendLog) -> DataFrame:
     """Every row of the log with `rules`, the `LOG_RULES` that it breaks; null for a valid row."""
     names = [f"if({broken}, array('{rule}'), array())" for rule, broken in LOG_RULES.items()]
     rules = f"if({' OR '.join(LOG_RULES.values())}, {' || '.join(names)}, NULL) AS rules"
-    return with_known_ids(log.rows, log.users, log.items).selectExpr(*SEND_COLUMNS, rules)
+    flagged = with_known_ids(log.rows, log.users, log.items, lambda: log.hot_users)
+    return flagged.selectExpr(*SEND_COLUMNS, rules)
 
 
 def log_violations(rows: DataFrame, invalid: DataFrame) -> DataFrame:

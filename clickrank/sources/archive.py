@@ -17,6 +17,8 @@ from clickrank.schemas import LOG_LINES, SENDS
 from clickrank.sources.commits import Commit, CommitLog
 
 VALID, INVALID = "sends/valid=true", "sends/valid=false"
+# These values seldom repeat within one file, so a dictionary of them costs both time and space.
+PLAIN_COLUMNS = {f"parquet.enable.dictionary#{name}": "false" for name in ("user_id", "ts")}
 
 
 class WrongArchive(FileNotFoundError):
@@ -85,14 +87,23 @@ class SendArchive:
         return reader.schema(f"{schema}, day int").parquet(*paths)
 
     def _add(self, checked: DataFrame) -> None:
-        valid = F.col("reason").isNull()
-        rows = checked.withColumns({"valid": valid, "day": F.when(valid, send_day())})
-        # Rebalancing cuts a busy day into as many files as it needs.
-        laid_out = rows.hint("rebalance", "day").sortWithinPartitions("valid", "day", "user_id")
         with self._commits.commit(replace=False) as commit:
-            laid_out.write.partitionBy("valid", "day").parquet(commit.path("sends"))
+            writer = _laid_out(checked).write.options(**PLAIN_COLUMNS)
+            writer.partitionBy("valid", "day").parquet(commit.path("sends"))
             stored = commit.read("sends", "file_name string, valid boolean, day int")
             tables = {"days": stored.where("valid").groupBy("day").count()}
             if "file_name" in checked.columns:
                 tables["files"] = stored.select("file_name").distinct()
             commit.write(tables)
+
+
+def _laid_out(checked: DataFrame) -> DataFrame:
+    """The rows with `valid` and `day`, each task's in the order of those and then of user_id."""
+    valid = F.col("reason").isNull()
+    # Rebalancing cuts a busy day into as many files as it needs.
+    days = checked.withColumn("day", F.when(valid, send_day())).hint("rebalance", "day")
+    # A sort is quick only if its first column tells rows apart, which a task's few days do not.
+    # So users are sorted first, which leaves little to do for the order that the folders need.
+    by_user = days.sortWithinPartitions("user_id")
+    placed = by_user.withColumns({"valid": valid, "place": F.monotonically_increasing_id()})
+    return placed.sortWithinPartitions("valid", "day", "place").drop("place")

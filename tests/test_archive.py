@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickrank.config import ModelConfig
@@ -82,3 +83,17 @@ def test_saved_boundaries_split_a_log_alike(odd):
     assert restored.positions == splits.positions
     assert_rows(restored.labelled().valid(), splits.labelled().valid())
     assert_rows(restored.p2.valid(), splits.p2.valid())
+
+
+def test_files_are_sorted_by_user_and_keep_no_dictionary_of_users_or_times(spark, odd, tmp_path):
+    log = odd.log()
+    repeated = log.with_rows(log.rows.crossJoin(spark.range(20)).drop("id"))
+    SendArchive(spark, str(tmp_path)).start_from(repeated)
+    files = [pq.ParquetFile(own) for own in tmp_path.glob("*/sends/valid=true/day=*/*.parquet")]
+    assert sum(file.metadata.num_rows for file in files) == 20 * log.valid().count()
+    for file in files:
+        users = file.read(["user_id"])["user_id"].to_pylist()
+        assert users == sorted(users)
+        columns = file.metadata.row_group(0).to_dict()["columns"]
+        coded = {own["path_in_schema"] for own in columns if own["has_dictionary_page"]}
+        assert not coded & {"user_id", "ts"}

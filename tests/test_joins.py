@@ -3,7 +3,7 @@
 import pytest
 
 from clickrank.config import Limit
-from clickrank.operators import joins
+from clickrank.operators import joins, lines
 from tests.comparison import assert_rows
 
 
@@ -25,3 +25,20 @@ def test_facts_are_sorted_only_if_the_table_is_too_large_to_hash(
     monkeypatch.setattr(joins, "HASHED_BYTES", 1)
     joins.lookup(facts, table, ["key"], how).explain()
     assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_only_a_sample_of_the_lines_is_parsed_to_find_hot_users(spark, odd, override, monkeypatch):
+    override("spark.sql.autoBroadcastJoinThreshold", -1)
+    override(Limit.UNSALTED_BYTES, 0)
+    override(Limit.TASK_ROWS, 1000)
+    delivered, parse = odd.read("log_lines"), lines.parse_lines
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(lines, "parse_lines", lambda r: parse(r.mapInArrow(counted, r.schema)))
+    n_lines = len(lines.classify_lines(delivered, *odd.dimensions()).collect())
+    assert delivered.count() == n_lines < parsed.value < 1.5 * n_lines
